@@ -35,3 +35,8 @@ def literal(value: object) -> str:
 def literals(values: Iterable[object]) -> str:
     """A comma-separated list of constants, as inside ``IN (...)``."""
     return ", ".join(literal(value) for value in values)
+
+
+def computed_once(expression: str, name: str) -> str:
+    """A costly column, behind a generator so that Catalyst does not copy it into later filters."""
+    return f"explode_outer(array({expression})) AS {quoted(name)}"

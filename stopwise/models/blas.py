@@ -1,0 +1,39 @@
+"""Keeping numpy's small matrix solves from competing with Spark for the machine."""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+
+# The names under which OpenBLAS builds export their thread setting.
+_SETTING_NAMES = ("scipy_openblas_{}_num_threads64_", "openblas_{}_num_threads")
+
+_lock = threading.Lock()
+_earlier_settings: list[int] = []
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Hold OpenBLAS to one thread, as Spark does in its tasks. Other libraries are left alone.
+
+    Its threads wait for each other by spinning. Beside a busy JVM that made a solve of 20
+    milliseconds take up to 750.
+    """
+    library = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+    names = [name for name in _SETTING_NAMES if hasattr(library, name.format("set"))]
+    if not names:
+        yield
+        return
+    get_threads, set_threads = (getattr(library, names[0].format(verb)) for verb in ("get", "set"))
+    with _lock:
+        _earlier_settings.append(get_threads())
+        set_threads(1)
+    try:
+        yield
+    finally:
+        with _lock:
+            set_threads(_earlier_settings.pop())

@@ -1,0 +1,129 @@
+"""The work of one forest task: growing Gini trees on a cell's rows, and letting them vote.
+
+Several trees grow together, a level at a time. They share one node table, whose first rows are the
+roots and in which a node's right child follows its left one.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+NODE = np.dtype(
+    [("left", "i4"), ("feature", "i4"), ("threshold", "f8"), ("n_rows", "i4"), ("answer", "i4")]
+)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin anew at each start."""
+    sums = np.cumsum(values)
+    return sums - np.repeat(sums[starts] - values[starts], np.diff(starts, append=len(values)))
+
+
+class Cell:
+    """Training rows, with every value replaced by its rank within its feature."""
+
+    def __init__(self, x: np.ndarray, labels: np.ndarray, class_weights: np.ndarray) -> None:
+        self.x, self.labels, self.class_weights = x, labels, class_weights
+        self.label_bits, self.rank_bits = len(class_weights).bit_length(), len(x).bit_length()
+        self.values = np.zeros(x.shape[::-1])
+        self.codes = np.zeros(x.shape, np.int64)
+        for feature, column in enumerate(x.T):
+            values, ranks = np.unique(column, return_inverse=True)
+            self.values[feature, : len(values)] = values
+            self.codes[:, feature] = ranks << self.label_bits | labels
+
+    def grow(
+        self, n_trees: int, share: float, mtry: int, min_n: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The trees' node table, and each feature's total decrease of weighted impurity."""
+        (n, n_features), n_classes = self.x.shape, len(self.class_weights)
+        size = max(1, round(share * n))
+        rows = np.concatenate([random.permutation(n)[:size] for _ in range(n_trees)])
+        at, n_level, n_nodes = np.repeat(np.arange(n_trees), size), n_trees, 0
+        levels, importance = [], np.zeros(n_features)
+        while n_level:
+            cells = np.bincount(at * n_classes + self.labels[rows], minlength=n_level * n_classes)
+            counts = cells.reshape(n_level, n_classes)
+            totals = counts * self.class_weights
+            level = np.zeros(n_level, NODE)
+            level["left"], level["n_rows"], level["answer"] = -1, counts.sum(1), totals.argmax(1)
+            levels.append(level)
+            n_nodes += n_level
+
+            is_open = (level["n_rows"] >= min_n) & (counts.max(axis=1) < level["n_rows"])
+            if not (is_open.any() and n_features):
+                break
+            rows, at = rows[is_open[at]], at[is_open[at]]
+            offered = random.random((n_level, n_features)).argsort(axis=1)[:, :mtry]
+            nodes, features, thresholds, gains = self._best_splits(rows, at, offered, totals)
+            level["left"][nodes] = n_nodes + 2 * np.arange(len(nodes))
+            level["feature"][nodes], level["threshold"][nodes] = features, thresholds
+            importance += np.bincount(features, gains, n_features)
+
+            splits = level["left"][at] >= 0
+            rows, at = rows[splits], at[splits]
+            at, n_level = _child(level, at, self.x, rows) - n_nodes, 2 * len(nodes)
+        return np.concatenate(levels), importance
+
+    def _best_splits(
+        self, rows: np.ndarray, at: np.ndarray, offered: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The nodes that can be split, with the feature, threshold and gain of their best split.
+
+        One sort lines up the rows of every (node, offered feature) by value. The Gini score of a
+        cut needs each side's sum of squared class weights, and those follow from running sums.
+        """
+        mtry, code_bits = offered.shape[1], self.rank_bits + self.label_bits
+        keys = self.codes.ravel().take(offered[at] + rows[:, None] * self.x.shape[1])
+        keys |= (np.arange(offered.size).reshape(offered.shape) << code_bits)[at]
+        keys = np.sort(keys, axis=None)
+        firsts = _run_starts(keys)
+        keys, repeats = keys[firsts], np.diff(firsts, append=len(keys))
+        label = (keys & (1 << self.label_bits) - 1).astype(np.int16)
+        value, lineup = keys >> self.label_bits, keys >> code_bits
+        node, weight, starts = lineup // mtry, repeats * self.class_weights[label], _run_starts(lineup)
+
+        by_class = label.argsort(kind="stable")
+        class_starts = _run_starts((lineup << self.label_bits | label)[by_class])
+        of_class = np.empty(len(keys))
+        of_class[by_class] = _running_sums(weight[by_class], class_starts)
+
+        cuts = np.flatnonzero((value[1:] != value[:-1]) & (lineup[1:] == lineup[:-1]))
+        if not len(cuts):
+            return cuts, cuts, cuts, cuts
+        left = _running_sums(weight, starts)[cuts]
+        left_squares = _running_sums(weight * (2 * of_class - weight), starts)[cuts]
+        crossed = _running_sums(weight * totals[node, label], starts)[cuts]
+        node, whole, squares = node[cuts], totals.sum(axis=1), (totals * totals).sum(axis=1)
+        right_squares = squares[node] - 2 * crossed + left_squares
+        score = left_squares / left + right_squares / (whole[node] - left)
+
+        firsts = _run_starts(node)
+        highest = np.repeat(np.maximum.reduceat(score, firsts), np.diff(firsts, append=len(node)))
+        best = np.flatnonzero(score == highest)
+        best = best[_run_starts(node[best])]
+        node, cut = node[best], cuts[best]
+        feature, rank_mask = offered.ravel()[lineup[cut]], (1 << self.rank_bits) - 1
+        low, high = (self.values[feature, value[i] & rank_mask] for i in (cut, cut + 1))
+        middle = low / 2 + high / 2
+        gain = np.maximum(score[best] - squares[node] / whole[node], 0)
+        return node, feature, np.where(middle < high, middle, low), gain
+
+
+def _child(nodes: np.ndarray, at: np.ndarray, x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return nodes["left"][at] + (x[rows, nodes["feature"][at]] > nodes["threshold"][at])
+
+
+def votes(nodes: np.ndarray, n_trees: int, x: np.ndarray, min_n: int, n_classes: int) -> np.ndarray:
+    """Per row, the trees that answer each class if nodes below ``min_n`` rows are not split."""
+    rows, at = np.tile(np.arange(len(x)), n_trees), np.repeat(np.arange(n_trees), len(x))
+    is_split = (nodes["left"] >= 0) & (nodes["n_rows"] >= min_n)
+    moving = np.arange(len(at))
+    while len(moving := moving[is_split[at[moving]]]):
+        at[moving] = _child(nodes, at[moving], x, rows[moving])
+    cells = np.bincount(rows * n_classes + nodes["answer"][at], minlength=len(x) * n_classes)
+    return cells.reshape(len(x), n_classes)

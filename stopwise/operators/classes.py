@@ -68,20 +68,22 @@ class Classes:
     def n_rows(self) -> int:
         return sum(self.sizes)
 
-    @property
-    def majority(self) -> str | None:
-        """The commonest label, the first on ties."""
-        return self.labels[self.sizes.index(max(self.sizes))] if self.labels else None
-
     @property
     def balanced_weights(self) -> list[float]:
         """Weights that give all classes the same total, and average 1 over the rows."""
-        return [self.n_rows / (len(self) * size) for size in self.sizes]
+        present = [size for size in self.sizes if size]
+        return [self.n_rows / (len(present) * size) if size else 0.0 for size in self.sizes]
 
     @property
     def median_weights(self) -> list[float]:
         """Weights that give every class the total of the median class."""
-        return [statistics.median(self.sizes) / size for size in self.sizes]
+        median = statistics.median([size for size in self.sizes if size] or [0])
+        return [median / size if size else 0.0 for size in self.sizes]
+
+    @property
+    def ml_metadata(self) -> dict:
+        """Column metadata that spares MLlib a pass to find the number of classes."""
+        return {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self))}}
 
     @property
     def labels_sql(self) -> str:

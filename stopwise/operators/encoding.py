@@ -175,10 +175,13 @@ class OneHot:
         ranked = self.with_ranks(df).withColumn("positions", F.expr(self.positions_sql))
         return ranked.drop(*(f"{name}_rank" for name in self.maps))
 
-    def names(self, spark: SparkSession) -> list[str]:
-        """``NAME=level`` for each indicator."""
+    def require_model_width(self) -> None:
         if self.width > MAX_MODEL_INDICATORS:
             raise ValueError(f"{self.width} indicators are too many; pool or target-encode levels")
+
+    def names(self, spark: SparkSession) -> list[str]:
+        """``NAME=level`` for each indicator."""
+        self.require_model_width()
         names = []
         for (name, found), n_omitted in zip(self.maps.items(), self._omitted):
             levels = found.entries if found.location is None else dict(found.table(spark).collect())

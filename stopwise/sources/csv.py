@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
 from stopwise.functions.missing import DELIVERY_TOKENS, EXPORT_TOKENS, finite, without_codes
-from stopwise.functions.sql import literal, quoted
+from stopwise.functions.sql import computed_once, literal, quoted
 from stopwise.functions.text import is_integer, is_number
 from stopwise.operators.columns import map_columns, melt_text, name_columns, with_expressions
 from stopwise.session import concurrently
@@ -113,8 +113,7 @@ def _is_record(fields: Sequence[str]) -> str:
 def _split_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The lines other than headers, with ``raw`` fields and any ``problem`` of their structure."""
     found = f"regexp_extract_all(concat(line, ','), {literal(_FIELD)}, 1)"
-    # Going through a generator keeps Catalyst from copying the match into every filter above it.
-    cut = lines.where(_is_record(fields)).selectExpr("*", f"explode_outer(array({found})) AS raw")
+    cut = lines.where(_is_record(fields)).selectExpr("*", computed_once(found, "raw"))
     consumed = "octet_length(array_join(raw, ','))"
     problem = f"""CASE WHEN {consumed} <> octet_length(line) THEN 'broken quoting'
         WHEN size(raw) <> {len(fields)} THEN 'wrong number of fields' END"""

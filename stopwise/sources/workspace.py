@@ -120,11 +120,16 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_folder(spark, folder) if _VERSION.fullmatch(name)]
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """An unused path that sorts after all of the folder's versions."""
+    numbers = [int(_VERSION.fullmatch(name)[1]) for name in _versions(spark, folder)]
+    return f"{folder}/v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """A path to write to. It replaces the folder's current version if the block ends well."""
-    numbers = [int(_VERSION.fullmatch(name)[1]) for name in _versions(spark, folder)]
-    version = f"{folder}/v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    version = next_version(spark, folder)
     yield version
     write_json(spark, f"{version}/{_COMPLETE}", {})
 
