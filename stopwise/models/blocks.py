@@ -32,7 +32,7 @@ _SMALLEST_SHARD = 10_000
 # Summaries that one task adds up, and that may be collected for one key without a further stage.
 _FAN_IN = 64
 _COLLECTED = 4
-_SUMS = "key long, part int, sums binary"
+_SUMS = StructType().add("key", "long").add("part", "integer").add("sums", "binary")
 
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -111,7 +111,7 @@ def encode_folds(learner: Learner, folds: Sequence[Fold], recipes: Sequence[Reci
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of (fold, block) in which each fold lies in ``n_shards`` partitions of its own.
+    """A table of (fold, block) in which each fold lies in ``n_shards`` partitions.
 
     It is cached while it is used as a context manager.
     """
@@ -131,21 +131,27 @@ class Blocks:
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(math.ceil(cores / len(folds)), math.ceil(n_rows / _SMALLEST_SHARD))
         n_shards = max(2, worthwhile, math.ceil(n_rows / rows_per_shard))
-        first = min(fold.number for fold in folds)
-        n_partitions = (max(fold.number for fold in folds) - first + 1) * n_shards
-        shard = F.expr(f"int((fold - {first}) * {n_shards} + pmod(draw, {n_shards}))")
+        n_pieces = n_shards * len(folds)
+        # A few tasks more than there are cores would make every pass wait for a second wave.
+        n_partitions = cores if cores < n_pieces < 2 * cores else n_pieces
+        piece = F.expr(f"int(pmod(fold * {n_shards} + pmod(draw, {n_shards}), {n_partitions}))")
+
+        def cut(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = as_block(pa.Table.from_batches(batches))
+            for fold in np.unique(rows["fold"]):
+                yield _packed(convert(subset(rows, rows["fold"] == fold)))
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting: list[pa.RecordBatch] = []
             for batch in batches:
                 waiting.append(batch)
                 if sum(map(len, waiting)) >= BLOCK_ROWS:
-                    yield _packed(convert(as_block(pa.Table.from_batches(waiting))))
+                    yield from cut(waiting)
                     waiting = []
             if waiting:
-                yield _packed(convert(as_block(pa.Table.from_batches(waiting))))
+                yield from cut(waiting)
 
-        dealt = encoded.repartitionById(n_partitions, shard).sortWithinPartitions("draw")
+        dealt = encoded.repartitionById(n_partitions, piece).sortWithinPartitions("fold", "draw")
         return cls(dealt.mapInArrow(task, "fold int, block binary"), n_shards)
 
     def __enter__(self) -> Blocks:

@@ -17,7 +17,7 @@ from stopwise.models import boosting_runs, shapley
 from stopwise.models.base import Fold, Learner, Model, Scores, Settings, Validator, fold_scores
 from stopwise.models.blocks import ROWS_PER_SHARD, Block, Blocks, encode_folds, score_rows
 from stopwise.models.boosting_runs import Outcome
-from stopwise.models.boosting_trees import NODE, Fit, Layout, Walk, softmax
+from stopwise.models.boosting_trees import NODE, Fit, Layout, softmax, tree_values
 from stopwise.operators.recipes import Recipe, boosting_recipe
 from stopwise.session import concurrently
 from stopwise.sources import workspace
@@ -46,7 +46,7 @@ class BoostedModel(Model):
 
         def margins(slots: np.ndarray) -> np.ndarray:
             start = np.tile(base[:, None], len(slots))
-            return sum((Walk(layout, slots, len(base)).values(nodes) for nodes in rounds), start)
+            return sum((tree_values(layout, nodes, slots, len(base)) for nodes in rounds), start)
 
         return margins
 

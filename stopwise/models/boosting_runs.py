@@ -69,6 +69,11 @@ def _with_margins(fit: Fit, block: Block) -> Block:
     return block | {"margins": np.tile(fit.base_margins[:, None], len(block["label"]))}
 
 
+def _after_round(fit: Fit, nodes: np.ndarray, block: Block) -> Block:
+    steps = trees.tree_values(fit.layout, nodes, block["slots"], len(fit.class_weights))
+    return block | {"margins": block["margins"] + steps}
+
+
 class _SpreadRows:
     """A fold in blocks all over the cluster. Its margins are written anew after every round."""
 
@@ -95,8 +100,8 @@ class _SpreadRows:
         size = _SLOTS_PER_PIECE // max(fit.layout.n_slots, 1) + 1
 
         def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-            walk = Walk(fit.layout, block["slots"], len(fit.class_weights))
-            histograms = walk.histograms(nodes, wanted, fit.gradients(block, round_no))
+            walk = Walk(fit.layout, block["slots"], fit.gradients(block, round_no))
+            histograms = walk.histograms(nodes, wanted)
             for first in range(0, len(wanted), size):
                 yield first, histograms[first : first + size].view(float)
 
@@ -110,12 +115,7 @@ class _SpreadRows:
 
     def add_round(self, nodes: np.ndarray) -> np.ndarray:
         fit = self.fit
-
-        def advance(block: Block) -> Block:
-            steps = Walk(fit.layout, block["slots"], len(fit.class_weights)).values(nodes)
-            return block | {"margins": block["margins"] + steps}
-
-        self._rewrite(advance)
+        self._rewrite(partial(_after_round, fit, nodes))
         return self.blocks.total(lambda block: [(0, fit.progress(block))])[0].reshape(2, -1)
 
 
@@ -128,17 +128,16 @@ class _CopiedRows:
     def best_splits(self, round_no: int, nodes: np.ndarray, frontier: np.ndarray) -> np.ndarray:
         fit = self.fit
         if self.walk is None:
-            self.walk = Walk(fit.layout, self.block["slots"], len(fit.class_weights))
-            self.gradients = fit.gradients(self.block, round_no)
+            self.walk = Walk(fit.layout, self.block["slots"], fit.gradients(self.block, round_no))
             self.offered = fit.offered_splits(round_no)
-            histograms = self.walk.histograms(nodes, frontier, self.gradients)
+            histograms = self.walk.histograms(nodes, frontier)
         else:
             parents = np.flatnonzero(nodes["left"][self.frontier] >= 0)
             first_child = len(nodes) - 2 * len(parents)
             families, family = np.unique((frontier - first_child) // 2, return_inverse=True)
             left = first_child + 2 * families
             lighter = left + (nodes["cover"][left + 1] < nodes["cover"][left])
-            histograms = self.walk.histograms(nodes, lighter, self.gradients)[family]
+            histograms = self.walk.histograms(nodes, lighter)[family]
             heavier = frontier != lighter[family]
             above = self.histograms[parents[families[family[heavier]]]]
             histograms[heavier] = above - histograms[heavier]
@@ -146,8 +145,7 @@ class _CopiedRows:
         return trees.best_splits(fit, histograms, self.offered[nodes["label"][frontier]])
 
     def add_round(self, nodes: np.ndarray) -> np.ndarray:
-        self.block["margins"] += self.walk.values(nodes)
-        self.walk = None
+        self.block, self.walk = _after_round(self.fit, nodes, self.block), None
         return self.fit.progress(self.block)
 
 

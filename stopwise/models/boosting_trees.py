@@ -1,8 +1,9 @@
 """The arithmetic of softmax boosting on one block of rows (Chen and Guestrin 2016).
 
 Every input column is cut into slots, and every split asks whether a row's slot lies in a range. A
-gradient and its hessian are kept together as one complex number. Both are rounded to a fixed grid,
-so that their sums do not depend on how the rows are divided over tasks.
+gradient and its hessian are kept together as one complex number. Both are rounded to a grid, up or
+down at random and without bias (Shi et al. 2022). Their sums are then exact, however the rows are
+divided over tasks, and the many that round to 0 cost nothing.
 
 The trees of a round, one per class, share a node table whose first rows are the roots and in which
 a node's right child follows its left one.
@@ -24,7 +25,8 @@ NODE = np.dtype(
 SPLIT = np.dtype([("split", "f8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
 
 LEAF_PENALTY = 1.0
-_GRID = 2.0**26
+_GRID = 2.0**6
+_LOSS_GRID = 2.0**26
 _SMALLEST_GAIN = 1e-6
 # Array elements that are worked on at a time, so that temporaries stay in the processor's cache.
 _CHUNK = 1 << 15
@@ -101,15 +103,20 @@ class Fit:
     def gradients(self, block: Block, round_no: int) -> np.ndarray:
         """Per class and row. Held-out rows, and those that a tree did not draw, have 0."""
         p, n_classes = softmax(block["margins"]), len(self.class_weights)
+        random = np.random.default_rng([self.seed, round_no, 1])
+
+        def uniform() -> np.ndarray:
+            odd = random.integers(2**62, size=(n_classes, 1)) * 2 + 1
+            return block["draw"] * odd * 2.0**-64 + 0.5
+
         weight = np.where(block["held_out"], 0.0, self.class_weights[block["label"]] * _GRID)
         if self.subsample < 1:
-            random = np.random.default_rng([self.seed, round_no, 1])
-            odd = random.integers(2**63, size=(n_classes, 1), dtype=np.uint64) * 2 + 1
-            weight = weight * (block["draw"].view(np.uint64) * odd < int(self.subsample * 2**64))
-        pairs = np.empty(p.shape, complex)
-        pairs.real = np.rint(weight * (p - (block["label"] == np.arange(n_classes)[:, None])))
-        pairs.imag = np.rint(weight * 2 * p * (1 - p))
-        return pairs / _GRID
+            weight = weight * (uniform() < self.subsample)
+        pairs, nudge = np.empty(p.shape, complex), uniform()
+        is_class = block["label"] == np.arange(n_classes)[:, None]
+        pairs.real = np.floor(weight * (p - is_class) + nudge) / _GRID
+        pairs.imag = np.floor(weight * 2 * p * (1 - p) + nudge) / _GRID
+        return pairs
 
     def progress(self, block: Block) -> np.ndarray:
         """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
@@ -117,7 +124,7 @@ class Fit:
         shifted = margins - margins.max(axis=0)
         loss = np.log(np.exp(shifted).sum(axis=0)) - shifted[label, np.arange(len(label))]
         weight = np.where(block["held_out"], 1.0, self.class_weights[label])
-        loss, answers = np.rint(weight * loss * _GRID) / _GRID, margins.argmax(axis=0)
+        loss, answers = np.rint(weight * loss * _LOSS_GRID) / _LOSS_GRID, margins.argmax(axis=0)
         sides = []
         for side in (~block["held_out"], block["held_out"]):
             counts = confusion(label[side], answers[side], len(margins))
@@ -131,46 +138,62 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+class _Router:
+    """Moves rows from nodes to their children. A leaf leads to itself."""
+
+    def __init__(self, layout: Layout, nodes: np.ndarray, slots: np.ndarray) -> None:
+        split, self.is_split = nodes["split"], nodes["left"] >= 0
+        self.slots, self.column = slots.ravel(), layout.column[split]
+        self.low = layout.low[split].astype(slots.dtype)
+        self.span = (self.is_split * (layout.high[split] - layout.low[split])).astype(slots.dtype)
+        self.right = np.where(self.is_split, nodes["left"] + 1, np.arange(len(nodes)))
+
+    def step(self, at: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+        # Slots are unsigned, so one below the range wraps around to above it.
+        slot = self.slots.take(row_starts + self.column.take(at))
+        return self.right.take(at) - (slot - self.low.take(at) < self.span.take(at))
+
+
+def tree_values(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int) -> np.ndarray:
+    """What a round's trees add to the margins, per class and row."""
+    router, values = _Router(layout, nodes, slots), np.empty((n_classes, len(slots)))
+    step = _CHUNK // n_classes + 1
+    for first in range(0, len(slots), step):
+        rows = np.arange(first, min(first + step, len(slots)))
+        at, starts = np.arange(n_classes).repeat(len(rows)), np.tile(rows * slots.shape[1], n_classes)
+        moving = np.flatnonzero(router.is_split.take(at))
+        while len(moving):
+            here, own = at.take(moving), starts.take(moving)
+            at[moving] = here = router.step(router.step(router.step(here, own), own), own)
+            moving = moving.take(np.flatnonzero(router.is_split.take(here)))
+        values[:, rows[0] : rows[-1] + 1] = nodes["value"].take(at).reshape(n_classes, -1)
+    return values
+
+
 class Walk:
-    """Where the rows of a block stand in each tree of a round, as the trees grow level by level."""
-
-    def __init__(self, layout: Layout, slots: np.ndarray, n_classes: int) -> None:
-        self.layout, self.slots, self.n_classes = layout, slots, n_classes
-        self.node = np.repeat(np.arange(n_classes), len(slots))
-        # The (class, row) pairs that have reached the deepest level, and their rows and nodes.
-        self.pairs, self.at = np.arange(len(self.node)), self.node.copy()
-        self.rows = np.tile(np.arange(len(slots)), n_classes)
-        self.level = range(n_classes)
-
-    def follow(self, nodes: np.ndarray) -> Walk:
-        left, split = nodes["left"].astype(np.intp), nodes["split"]
-        column, low, high = self.layout.column[split], self.layout.low[split], self.layout.high[split]
-        while n_split := np.count_nonzero(left[self.level.start : self.level.stop] >= 0):
-            moves = np.flatnonzero((left >= 0)[self.at])
-            self.pairs, self.rows, at = self.pairs[moves], self.rows[moves], self.at[moves]
-            slot = self.slots.ravel()[self.rows * self.slots.shape[1] + column[at]]
-            self.node[self.pairs] = self.at = left[at] + ((slot < low[at]) | (slot >= high[at]))
-            self.level = range(self.level.stop, self.level.stop + 2 * n_split)
-        return self
-
-    def values(self, nodes: np.ndarray) -> np.ndarray:
-        """What the finished trees add to the margins."""
-        return nodes["value"][self.follow(nodes).node].reshape(self.n_classes, -1)
-
-    def histograms(self, nodes: np.ndarray, wanted: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-        """The summed gradients per slot, for the wanted nodes of the deepest level."""
-        self.follow(nodes)
+    """A block's non-zero gradients, following a round's trees down as they grow."""
+
+    def __init__(self, layout: Layout, slots: np.ndarray, gradients: np.ndarray) -> None:
+        self.layout, self.slots = layout, slots
+        self.at, self.rows = np.nonzero(gradients != 0)
+        self.gradients = gradients[self.at, self.rows]
+
+    def histograms(self, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The summed gradients per slot, for some of the trees' present leaves."""
         n_slots, n_columns = self.layout.n_slots, self.slots.shape[1]
+        router = _Router(self.layout, nodes, self.slots)
+        while router.is_split.take(self.at).any():
+            self.at = router.step(self.at, self.rows * n_columns)
+
         offset_of = np.full(len(nodes), -1)
         offset_of[wanted] = np.arange(len(wanted)) * n_slots
-        chosen = np.flatnonzero((offset_of >= 0)[self.at])
-        chosen = chosen[gradients.ravel()[self.pairs[chosen]] != 0]
-        rows, offsets = self.rows[chosen], offset_of[self.at[chosen]]
-        values = gradients.ravel()[self.pairs[chosen]]
-        sums, step = np.zeros(len(wanted) * n_slots, complex), _CHUNK // max(n_columns, 1) + 1
+        chosen = np.flatnonzero((offset_of >= 0).take(self.at))
+        rows, offsets, values = self.rows[chosen], offset_of[self.at[chosen]], self.gradients[chosen]
+        sums, step = np.zeros(len(wanted) * n_slots, complex), _CHUNK // max(2 * n_columns, 1) + 1
         for i in range(0, len(rows), step):
-            places = self.slots[rows[i : i + step]] + offsets[i : i + step, None]
-            np.add.at(sums, places.ravel(), values[i : i + step].repeat(n_columns))
+            places = offsets[i : i + step].repeat(n_columns)
+            places += self.slots.take(rows[i : i + step], axis=0).ravel()
+            np.add.at(sums, places, values[i : i + step].repeat(n_columns))
         return sums.reshape(len(wanted), n_slots)
 
 

@@ -40,7 +40,7 @@ MAX_TOP_DEPTH = 16
 # Row-feature pairs that a task sorts at once.
 _SORT_SIZE = 400_000
 _TREES = """grove int, leaf int, shard int, n_shards int, n_trees int, nodes binary,
-    importance array<double>"""
+    importance array<double>, class_totals array<double>"""
 
 
 def _routed(
@@ -132,8 +132,11 @@ class ForestModel(Model):
     def importance(self, features: Sequence[str]) -> DataFrame:
         """Each feature's share of the impurity that all splits remove, and its rank."""
         places = [list(features).index(name) for name in self.recipe.sources]
+        parts = self.trees.select("importance")
+        if self.tops is not None:
+            parts = parts.union(self._importance_of_tops())
         totals = (
-            self.trees.select(F.posexplode("importance").alias("i", "decrease"))
+            parts.select(F.posexplode("importance").alias("i", "decrease"))
             .groupBy(F.expr(f"CAST({literal(places)} AS array<int>)[i] AS column_no"))
             .agg(F.sum("decrease").alias("decrease"))
         )
@@ -144,6 +147,19 @@ class ForestModel(Model):
             .withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
         )
 
+    def _importance_of_tops(self) -> DataFrame:
+        """Per grove: the impurity removed between root and leaves, shared out as MLlib reports."""
+        weights = self.trees.selectExpr("grove", "leaf", "posexplode(class_totals) AS (label, w)")
+        purity = (
+            weights.groupingSets([["grove", "label", "leaf"], ["grove", "label"]], "grove", "label", "leaf")
+            .agg(F.sum("w").alias("w"))
+            .groupBy("grove", "leaf")
+            .agg(F.expr("sum(w * w) / sum(w) AS purity"))
+        )
+        removed = purity.groupBy("grove").agg(F.expr("sum(IF(leaf IS NULL, -purity, purity)) AS total"))
+        shares = literal([tree.featureImportances.toArray().tolist() for tree in self.tops.trees])
+        return removed.selectExpr(f"transform({shares}[grove], share -> share * greatest(total, 0))")
+
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         self.trees.write.parquet(f"{folder}/trees")
         if self.tops is not None:
@@ -249,6 +265,7 @@ class RandomForest(Learner):
             at_once = max(1, _SORT_SIZE // (len(rows) * mtry))
             sizes = [min(at_once, wanted - done) for done in range(0, wanted, at_once)]
             grown = [cell.grow(n, SAMPLE_SHARE, mtry, min_n, random) for n in sizes]
+            per_tree = SAMPLE_SHARE * weights * np.bincount(cell.labels, minlength=len(weights))
             place["n_shards"] = rows["n_shards"][0].as_py()
             return pa.table(
                 {name: np.int32([value] * len(sizes)) for name, value in place.items()}
@@ -256,6 +273,7 @@ class RandomForest(Learner):
                     "n_trees": np.int32(sizes),
                     "nodes": [nodes.tobytes() for nodes, _ in grown],
                     "importance": [importance for _, importance in grown],
+                    "class_totals": [n * per_tree for n in sizes],
                 }
             )
 

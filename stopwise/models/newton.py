@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ TOLERANCE = 1e-4
 # Step lengths that are tried together in one pass. Curvature is measured at the first.
 _STEPS = np.array([1.0, 2.0, 0.5, 0.2])
 _MEMORY = 10
+_SOLVER_THREADS = 5
 _CURVATURE_BYTES_PER_PASS = 64 << 20
 
 
@@ -85,17 +87,23 @@ class _Descent:
         penalised = np.arange(problem.start.shape[1]) > 0
         self.l1, self.l2 = problem.l1 * penalised, problem.l2 * penalised
         self.weights, self.candidates = problem.start, problem.start[None]
-        self.objective, self.reach, self.n_stalled = np.inf, 1.0, 0
+        self.objective, self.reach = np.inf, 1.0
+        self.n_passes = self.n_stalled = 0
         self.gradient = self.curvature = None
         self.wants_curvature = True
         self.history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
 
     @property
-    def converged(self) -> bool:
-        return self.n_stalled >= 2 or self.reach < 1e-6
+    def finished(self) -> bool:
+        return self.n_stalled >= 2 or self.reach < 1e-6 or self.n_passes >= MAX_PASSES
+
+    @property
+    def request(self) -> tuple[Problem, np.ndarray, bool]:
+        return self.problem, self.candidates, self.wants_curvature
 
     def advance(self, summary: np.ndarray) -> None:
         """Move to the best candidate if it is an improvement, and choose the next candidates."""
+        self.n_passes += 1
         tried = self.candidates
         losses, gradients, curvature = np.split(
             summary / self.problem.n_rows, [len(tried), len(tried) + tried.size]
@@ -118,7 +126,7 @@ class _Descent:
             self.n_stalled = self.n_stalled + 1 if progress < self.tolerance else 0
             self.reach = min(1.0, 2 * self.reach * _STEPS[best])
             self.weights, self.gradient, self.objective = tried[best], gradient, objectives[best]
-        if not self.converged:
+        if not self.finished:
             self.candidates = self._next_candidates()
 
     def _next_candidates(self) -> np.ndarray:
@@ -182,15 +190,11 @@ def minimise(
     descents = [_Descent(problem, tolerance) for problem in problems]
     largest = max(4 * problem.start.size * problem.start.shape[1] for problem in problems)
     at_once = max(1, _CURVATURE_BYTES_PER_PASS // largest)
-    passes = [0] * len(descents)
-    while waiting := [i for i, d in enumerate(descents) if not d.converged and passes[i] < MAX_PASSES]:
-        requests = {
-            i: (problems[i], descents[i].candidates, descents[i].wants_curvature)
-            for i in waiting[:at_once]
-        }
-        for i, summary in blocks.total(_summariser(requests)).items():
-            descents[i].advance(summary)
-            passes[i] += 1
+    with ThreadPoolExecutor(_SOLVER_THREADS) as pool:
+        while waiting := [i for i, descent in enumerate(descents) if not descent.finished][:at_once]:
+            summaries = blocks.total(_summariser({i: descents[i].request for i in waiting}))
+            for step in [pool.submit(descents[i].advance, summaries[i]) for i in waiting]:
+                step.result()
     return [descent.weights for descent in descents]
 
 
