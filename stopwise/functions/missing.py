@@ -33,11 +33,14 @@ def exported(text: str) -> str:
     return without_codes(text, EXPORT_TOKENS)
 
 
-def answered(text: str, tokens: Sequence[str] = ANSWER_TOKENS) -> str:
+def answered(text: str) -> str:
     """Null if the text is a token padded with any Unicode white space; else the untrimmed text."""
     padding = r"\p{IsWhite_Space}*+"
-    pattern = rf"^{padding}(?:{'|'.join(map(re.escape, tokens))}){padding}\z"
-    return f"IF({text} RLIKE {literal(pattern)}, NULL, {text})"
+    pattern = rf"^{padding}(?:{'|'.join(map(re.escape, ANSWER_TOKENS))}){padding}\z"
+    # The pattern is slow, and nearly every text can be cleared by its first two characters.
+    openings = literals(token[:2] for token in ANSWER_TOKENS)
+    suspect = f"{text} < '!' OR {text} > '~' OR left({text}, 2) IN ({openings})"
+    return f"IF(({suspect}) AND {text} RLIKE {literal(pattern)}, NULL, {text})"
 
 
 def as_stored(value: str) -> str:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.functions.sql import quoted
 from stopwise.operators.classes import Classes
 from stopwise.operators.recipes import Recipe
 from stopwise.operators.sampling import SEED
@@ -21,6 +22,9 @@ Scores = dict[str, float]
 # Takes several settings at once, so that they can share work, and gives each its scores per fold.
 Validator = Callable[[Sequence[Settings]], list[list[Scores]]]
 
+_SMALLEST_TASK = 5_000
+_ROWS_PER_SPLIT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -98,6 +102,13 @@ class Learner(ABC):
             raise ValueError(f"no row has a value in {self.target} to learn from")
         return classes
 
+    def spread(self, train: DataFrame, n_rows: int) -> DataFrame:
+        """Let all cores work on a table that is too small to be read in that many pieces."""
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        if n_rows > cores * _ROWS_PER_SPLIT:
+            return train
+        return train.repartition(min(cores, n_rows // _SMALLEST_TASK + 2), quoted(self.key))
+
     def folds(self, folded: DataFrame) -> list[Fold]:
         """The folds that have rows. All share one class numbering, even if one lacks a class."""
         classes = self.classes(folded)

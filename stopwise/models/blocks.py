@@ -28,10 +28,10 @@ Block = dict[str, np.ndarray]
 
 BLOCK_ROWS = 50_000
 ROWS_PER_SHARD = 500_000
-_SMALLEST_SHARD = 10_000
+_SMALLEST_SHARD = 4_000
 # Summaries that one task adds up, and that may be collected for one key without a further stage.
 _FAN_IN = 64
-_COLLECTED = 4
+_COLLECTED = 8
 _SUMS = StructType().add("key", "long").add("part", "integer").add("sums", "binary")
 
 
@@ -164,7 +164,9 @@ class Blocks:
     def rewrite(self, change: Callable[[Block], Block], folder: str) -> Blocks:
         """The changed blocks, written to a new table so that lineage does not pile up."""
         schema = self.table.schema
-        changed = self.table.mapInArrow(lambda rows: map(_packed, map(change, unpack(rows))), schema)
+        changed = self.table.mapInArrow(
+            lambda rows: map(_packed, map(change, unpack(rows))), schema
+        )
         changed.write.option("maxRecordsPerFile", 8).parquet(folder)
         table = self.table.sparkSession.read.schema(schema).parquet(folder)
         return replace(self, table=table, n_shards=table.rdd.getNumPartitions())
@@ -174,7 +176,7 @@ class Blocks:
         summarise: Callable[[Block], Iterable[tuple[int, np.ndarray]]],
         finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, sums: sums,
     ) -> dict[int, np.ndarray]:
-        """Add up the blocks' float vectors by key. ``finish`` can shrink each total where it lies."""
+        """Add up the blocks' float vectors by key. ``finish`` shrinks a total where it lies."""
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}

@@ -1,4 +1,4 @@
-"""Multiclass gradient-boosted trees on log loss. MLlib's boosted classifier knows two classes only."""
+"""Multiclass gradient-boosted trees on log loss. MLlib's own know two classes only."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ class BoostedModel(Model):
     """Adds ``probability``, one entry per class, to its answers.
 
     ``rounds`` holds a node table per kept round. Its size is bounded by the rounds, classes and
-    depth, not by the training rows. ``log`` lists (round, metric, rows, log loss) for all rounds run.
+    depth, not by the training rows. ``log`` lists (round, metric, rows, loss) for all rounds run.
     """
 
     layout: Layout
@@ -58,11 +58,15 @@ class BoostedModel(Model):
             "probability array<double>",
         )
         likeliest = argmax_class("probability", self.classes.labels_sql)
-        return scored.selectExpr("* EXCEPT (probability)", f"{likeliest} AS predicted", "probability")
+        return scored.selectExpr(
+            "* EXCEPT (probability)", f"{likeliest} AS predicted", "probability"
+        )
 
     def explain(self, df: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
         """Per row and ``label``: the margin, as a ``bias`` plus one Shapley value per feature."""
-        layout, margins, rounds, n_classes = self.layout, self._margins(), self.rounds, len(self.classes)
+        layout, margins, rounds, n_classes = self.layout, self._margins(), self.rounds, len(
+            self.classes
+        )
         bias = self.base_margins + sum(shapley.expected_values(n, n_classes) for n in rounds)
         in_order = [self.recipe.sources.index(name) for name in features]
 
@@ -95,8 +99,12 @@ class BoostedModel(Model):
             for total, amounts in zip(sums, (splits["gain"], splits["cover"], None)):
                 total += np.bincount(self.layout.feature[splits["split"]], amounts, len(names))
         rows = [(names[i], *(sums[:, i] / sums.sum(axis=1))) for i in np.flatnonzero(sums[2])]
-        shares = from_rows(spark, rows, "feature string, gain double, cover double, frequency double")
-        return shares.withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("gain"), "feature")))
+        shares = from_rows(
+            spark, rows, "feature string, gain double, cover double, frequency double"
+        )
+        return shares.withColumn(
+            "rank_no", F.row_number().over(Window.orderBy(F.desc("gain"), "feature"))
+        )
 
     def training_curve(self, spark: SparkSession) -> DataFrame:
         """Log loss after every round: weighted on training rows, plain on the held-out ones."""
@@ -104,7 +112,9 @@ class BoostedModel(Model):
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         nodes, sizes = np.concatenate(self.rounds), [len(nodes) for nodes in self.rounds]
-        table = pa.table({"node": np.arange(len(nodes))} | {name: nodes[name] for name in NODE.names})
+        table = pa.table(
+            {"node": np.arange(len(nodes))} | {name: nodes[name] for name in NODE.names}
+        )
         spark.createDataFrame(table).write.parquet(f"{folder}/nodes")
         layout = {name: getattr(self.layout, name) for name in ("cuts", "has_gaps", "widths")}
         shape = {"layout": layout, "base": list(self.base_margins), "sizes": sizes, "log": self.log}
@@ -143,7 +153,8 @@ class BoostedTrees(Learner):
         rows, n_rows = train[columns].withColumn("fold", F.lit(1)), classes.n_rows
         if held_out is not None:
             known = held_out[columns].where(f"{classes.number_sql} IS NOT NULL")
-            rows, n_rows = rows.unionByName(known.withColumn("fold", F.lit(0))), n_rows + known.count()
+            rows = rows.unionByName(known.withColumn("fold", F.lit(0)))
+            n_rows += known.count()
         with self._runner([Fold(0, rows, classes)], n_rows) as (recipes, run):
             [(fit, outcome)] = run([settings], keep_trees=True)
         log = [
@@ -171,7 +182,10 @@ class BoostedTrees(Learner):
         """The folds' recipes, and a function that fits every fold with each of some settings."""
         recipes = concurrently(
             folds[0].rows.sparkSession,
-            [partial(boosting_recipe, f.train, self.features, f.classes, self.max_levels) for f in folds],
+            [
+                partial(boosting_recipe, f.train, self.features, f.classes, self.max_levels)
+                for f in folds
+            ],
         )
         encoded = encode_folds(self, folds, recipes).persist()
         is_small = n_rows * (len(self.features) + len(folds[0].classes)) <= self.small_fold_values
@@ -198,7 +212,9 @@ class BoostedTrees(Learner):
         classes = fold.classes
         weights = np.array(classes.balanced_weights) if self.balanced else np.ones(len(classes))
         totals = np.maximum(weights * classes.sizes, 0.5)
-        return Fit(fold.number, layout, weights, np.log(totals / totals.sum()), self.seed, **settings)
+        return Fit(
+            fold.number, layout, weights, np.log(totals / totals.sum()), self.seed, **settings
+        )
 
 
 def _layouts(encoded: DataFrame, folds: list[Fold], recipes: list[Recipe]) -> dict[int, Layout]:

@@ -31,7 +31,7 @@ from stopwise.sources import workspace
 SMALL_FOLD_VALUES = 16_000_000
 
 # Histogram slots that a task fills in one pass, and that are shuffled as one piece.
-_SLOTS_PER_PASS = 8_000_000
+_SLOTS_PER_PASS = 3_000_000
 _SLOTS_PER_PIECE = 125_000
 
 
@@ -138,9 +138,9 @@ class _CopiedRows:
             left = first_child + 2 * families
             lighter = left + (nodes["cover"][left + 1] < nodes["cover"][left])
             histograms = self.walk.histograms(nodes, lighter)[family]
-            heavier = frontier != lighter[family]
-            above = self.histograms[parents[families[family[heavier]]]]
-            histograms[heavier] = above - histograms[heavier]
+            for i in np.flatnonzero(frontier != lighter[family]):
+                above = self.histograms[parents[families[family[i]]]]
+                np.subtract(above, histograms[i], out=histograms[i])
         self.frontier, self.histograms = frontier, histograms
         return trees.best_splits(fit, histograms, self.offered[nodes["label"][frontier]])
 

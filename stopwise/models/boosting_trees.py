@@ -20,7 +20,14 @@ from stopwise.models.base import confusion
 from stopwise.models.blocks import Block
 
 NODE = np.dtype(
-    [("label", "i4"), ("left", "i4"), ("split", "i4"), ("value", "f8"), ("cover", "f8"), ("gain", "f8")]
+    [
+        ("label", "i4"),
+        ("left", "i4"),
+        ("split", "i4"),
+        ("value", "f8"),
+        ("cover", "f8"),
+        ("gain", "f8"),
+    ]
 )
 SPLIT = np.dtype([("split", "f8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
 
@@ -35,9 +42,9 @@ _CHUNK = 1 << 15
 class Layout:
     """The slots of all columns in one sequence, and the splits that can be made on them.
 
-    A column's first slot is for a missing number, or for a level without an indicator. Split s sends
-    a row left if its slot in ``column[s]`` is in ``[low[s], high[s])``; ``feature[s]`` is the number
-    or indicator that this tests.
+    A column's first slot is for a missing number, or for a level without an indicator. Split s
+    sends a row left if its slot in ``column[s]`` is in ``[low[s], high[s])``; ``feature[s]`` is the
+    number or indicator that this tests.
     """
 
     def __init__(
@@ -95,10 +102,10 @@ class Fit:
     def offered_splits(self, round_no: int) -> np.ndarray:
         """For the tree of each class, which splits use the features that it drew."""
         n_features = max(1, self.layout.n_features)
-        drawn = np.arange(n_features) < max(1, round(self.colsample_bytree * n_features))
+        last = max(1, round(self.colsample_bytree * n_features)) - 1
         random = np.random.default_rng([self.seed, round_no, 0])
-        per_tree = random.permuted(np.tile(drawn, (len(self.class_weights), 1)), axis=1)
-        return per_tree[:, self.layout.feature]
+        lots = random.random((len(self.class_weights), n_features))
+        return (lots <= np.partition(lots, last)[:, [last]]).take(self.layout.feature, axis=1)
 
     def gradients(self, block: Block, round_no: int) -> np.ndarray:
         """Per class and row. Held-out rows, and those that a tree did not draw, have 0."""
@@ -160,7 +167,9 @@ def tree_values(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes:
     step = _CHUNK // n_classes + 1
     for first in range(0, len(slots), step):
         rows = np.arange(first, min(first + step, len(slots)))
-        at, starts = np.arange(n_classes).repeat(len(rows)), np.tile(rows * slots.shape[1], n_classes)
+        at, starts = np.arange(n_classes).repeat(len(rows)), np.tile(
+            rows * slots.shape[1], n_classes
+        )
         moving = np.flatnonzero(router.is_split.take(at))
         while len(moving):
             here, own = at.take(moving), starts.take(moving)
@@ -188,7 +197,9 @@ class Walk:
         offset_of = np.full(len(nodes), -1)
         offset_of[wanted] = np.arange(len(wanted)) * n_slots
         chosen = np.flatnonzero((offset_of >= 0).take(self.at))
-        rows, offsets, values = self.rows[chosen], offset_of[self.at[chosen]], self.gradients[chosen]
+        rows, offsets, values = self.rows[chosen], offset_of[self.at[chosen]], self.gradients[
+            chosen
+        ]
         sums, step = np.zeros(len(wanted) * n_slots, complex), _CHUNK // max(2 * n_columns, 1) + 1
         for i in range(0, len(rows), step):
             places = offsets[i : i + step].repeat(n_columns)
@@ -207,13 +218,22 @@ def best_splits(fit: Fit, histograms: np.ndarray, offered: np.ndarray) -> np.nda
         running = np.zeros((len(part), layout.n_slots + 1), complex)
         np.cumsum(histograms[i : i + step], axis=1, out=running[:, 1:])
         total = running[:, layout.starts[:2][-1:]]
-        left = running.take(layout.high, axis=1) - running.take(layout.low, axis=1)
-        right = total - left
-        score = _strength(left) + _strength(right)
-        score *= (left.imag >= lightest) & (right.imag >= lightest) & offered[i : i + step]
-        best = (np.arange(len(part)), score.argmax(axis=1))
-        part["split"], part["left"], part["total"] = best[1], left[best], total[:, 0]
-        part["gain"] = score[best] - _strength(total[:, 0])
+        left = running.take(layout.high, axis=1)
+        left -= running.take(layout.low, axis=1)
+        # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
+        g, h = left.real.copy(), left.imag + LEAF_PENALTY
+        other = total.imag + 2 * LEAF_PENALTY - h
+        allowed = np.minimum(h, other) >= lightest + LEAF_PENALTY
+        g -= h * (total.real / (total.imag + 2 * LEAF_PENALTY))
+        g *= g
+        g /= h * other
+        g *= allowed & offered[i : i + step]
+        best = (np.arange(len(part)), g.argmax(axis=1))
+        left, total = left[best], total[:, 0]
+        part["split"], part["left"], part["total"] = best[1], left, total
+        part["gain"] = (g[best] > 0) * (
+            _strength(left) + _strength(total - left) - _strength(total)
+        )
     return found
 
 

@@ -51,7 +51,9 @@ def _routed(
         return encoded.selectExpr("*", f"posexplode(array_repeat(0, {n_groves})) AS (grove, leaf)")
     reached = tops.transform(encoded.withColumn("features", array_to_vector("x")))
     leaves = vector_to_array("leaves").cast("array<int>")
-    return reached.select(*map(quoted, encoded.columns), F.posexplode(leaves).alias("grove", "leaf"))
+    return reached.select(
+        *map(quoted, encoded.columns), F.posexplode(leaves).alias("grove", "leaf")
+    )
 
 
 def _encoded(recipe: Recipe, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -85,7 +87,7 @@ class ForestModel(Model):
     def answers(
         self, df: DataFrame, keep: Sequence[str], variants: Sequence[tuple[int, int]]
     ) -> DataFrame:
-        """The class number ``predicted`` by each ``variant``: (groves used, smallest node split)."""
+        """The class number ``predicted`` by each ``variant``: (groves used, ``min_n``)."""
         encoded = _encoded(self.recipe, df, keep)
         kept = encoded.drop("x").schema
         row, n_classes = list(map(quoted, kept.names)), len(self.classes)
@@ -116,7 +118,11 @@ class ForestModel(Model):
             "shard", F.pmod(F.hash("grove", *row), "n_wanted")
         )
         repeated = self.trees.join(shards, ["grove", "leaf"]).selectExpr(
-            "grove", "leaf", "explode(sequence(shard, n_wanted - 1, n_shards)) AS shard", "n_trees", "nodes"
+            "grove",
+            "leaf",
+            "explode(sequence(shard, n_wanted - 1, n_shards)) AS shard",
+            "n_trees",
+            "nodes",
         )
         schema = StructType([*kept, *StructType.fromDDL("variant int, answer int, n int")])
         return (
@@ -144,21 +150,29 @@ class ForestModel(Model):
         return (
             name_columns(totals, features, ["decrease"])
             .select(F.col("column_name").alias("feature"), F.zeroifnull(share).alias("importance"))
-            .withColumn("rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+            .withColumn(
+                "rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+            )
         )
 
     def _importance_of_tops(self) -> DataFrame:
         """Per grove: the impurity removed between root and leaves, shared out as MLlib reports."""
         weights = self.trees.selectExpr("grove", "leaf", "posexplode(class_totals) AS (label, w)")
         purity = (
-            weights.groupingSets([["grove", "label", "leaf"], ["grove", "label"]], "grove", "label", "leaf")
+            weights.groupingSets(
+                [["grove", "label", "leaf"], ["grove", "label"]], "grove", "label", "leaf"
+            )
             .agg(F.sum("w").alias("w"))
             .groupBy("grove", "leaf")
             .agg(F.expr("sum(w * w) / sum(w) AS purity"))
         )
-        removed = purity.groupBy("grove").agg(F.expr("sum(IF(leaf IS NULL, -purity, purity)) AS total"))
+        removed = purity.groupBy("grove").agg(
+            F.expr("sum(IF(leaf IS NULL, -purity, purity)) AS total")
+        )
         shares = literal([tree.featureImportances.toArray().tolist() for tree in self.tops.trees])
-        return removed.selectExpr(f"transform({shares}[grove], share -> share * greatest(total, 0))")
+        return removed.selectExpr(
+            f"transform({shares}[grove], share -> share * greatest(total, 0))"
+        )
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         self.trees.write.parquet(f"{folder}/trees")
@@ -180,7 +194,7 @@ def _read_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Settings: ``trees``, the features tried per split ``mtry``, the smallest node split ``min_n``.
+    """Settings: ``trees``, ``mtry`` features per split, and ``min_n`` rows to split a node.
 
     A class weighs the median class size over its own. With ``trees_per_grove=1`` no two trees share
     anything, at the price of shuffling the rows once per tree.
@@ -197,9 +211,11 @@ class RandomForest(Learner):
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
-        """One forest per fold and ``mtry`` serves all sizes: the rest are its first groves, cut short."""
+        """Grow one forest per fold and ``mtry``. Smaller ones are its first groves, cut short."""
         spark, folds = folded.sparkSession, self.folds(folded)
-        recipes = concurrently(spark, [partial(forest_recipe, f.train, self.features) for f in folds])
+        recipes = concurrently(
+            spark, [partial(forest_recipe, f.train, self.features) for f in folds]
+        )
 
         def score(fold: Fold, recipe: Recipe, trials: list[Settings]) -> list[dict]:
             trees, min_n = max(t["trees"] for t in trials), min(t["min_n"] for t in trials)
@@ -240,7 +256,7 @@ class RandomForest(Learner):
         min_n: int,
     ) -> ForestModel:
         keep = [f"{classes.number_sql} AS label", f"xxhash64({quoted(self.key)}) AS draw"]
-        encoded = _encoded(recipe, train, keep)
+        encoded = _encoded(recipe, self.spread(train, classes.n_rows), keep)
         mtry = max(1, min(mtry, len(recipe.sources)))
         n_groves = math.ceil(trees / self.trees_per_grove)
         needs_tops = classes.n_rows > self.cell_rows and recipe.sources

@@ -28,13 +28,14 @@ class Cell:
 
     def __init__(self, x: np.ndarray, labels: np.ndarray, class_weights: np.ndarray) -> None:
         self.x, self.labels, self.class_weights = x, labels, class_weights
-        self.label_bits, self.rank_bits = len(class_weights).bit_length(), len(x).bit_length()
+        self.label_bits = len(class_weights).bit_length()
         self.values = np.zeros(x.shape[::-1])
-        self.codes = np.zeros(x.shape, np.int64)
+        self.codes = np.zeros(x.shape, np.int32)
         for feature, column in enumerate(x.T):
             values, ranks = np.unique(column, return_inverse=True)
             self.values[feature, : len(values)] = values
             self.codes[:, feature] = ranks << self.label_bits | labels
+        self.rank_bits = int(self.codes.max(initial=0) >> self.label_bits).bit_length()
 
     def grow(
         self, n_trees: int, share: float, mtry: int, min_n: int, random: np.random.Generator
@@ -78,14 +79,19 @@ class Cell:
         cut needs each side's sum of squared class weights, and those follow from running sums.
         """
         mtry, code_bits = offered.shape[1], self.rank_bits + self.label_bits
-        keys = self.codes.ravel().take(offered[at] + rows[:, None] * self.x.shape[1])
-        keys |= (np.arange(offered.size).reshape(offered.shape) << code_bits)[at]
-        keys = np.sort(keys, axis=None)
+        key_type = np.int32 if offered.size << code_bits < 2**31 else np.int64
+        places = offered.take(at, axis=0).ravel()
+        places += (rows * self.x.shape[1]).repeat(mtry)
+        keys = np.arange(offered.size, dtype=key_type).reshape(offered.shape) << code_bits
+        keys = keys.take(at, axis=0).ravel()
+        keys |= self.codes.ravel().take(places)
+        keys.sort()
         firsts = _run_starts(keys)
         keys, repeats = keys[firsts], np.diff(firsts, append=len(keys))
         label = (keys & (1 << self.label_bits) - 1).astype(np.int16)
         value, lineup = keys >> self.label_bits, keys >> code_bits
-        node, weight, starts = lineup // mtry, repeats * self.class_weights[label], _run_starts(lineup)
+        node, starts = lineup // mtry, _run_starts(lineup)
+        weight = repeats * self.class_weights.take(label)
 
         by_class = label.argsort(kind="stable")
         class_starts = _run_starts((lineup << self.label_bits | label)[by_class])
@@ -97,8 +103,10 @@ class Cell:
             return cuts, cuts, cuts, cuts
         left = _running_sums(weight, starts)[cuts]
         left_squares = _running_sums(weight * (2 * of_class - weight), starts)[cuts]
-        crossed = _running_sums(weight * totals[node, label], starts)[cuts]
-        node, whole, squares = node[cuts], totals.sum(axis=1), (totals * totals).sum(axis=1)
+        crossed = _running_sums(weight * totals.take(node * totals.shape[1] + label), starts)[cuts]
+        node, whole, squares = node[cuts].astype(int), totals.sum(axis=1), (totals * totals).sum(
+            axis=1
+        )
         right_squares = squares[node] - 2 * crossed + left_squares
         score = left_squares / left + right_squares / (whole[node] - left)
 

@@ -96,7 +96,9 @@ class LinearModel(Model):
 
 @dataclass(frozen=True)
 class _LinearLearner(Learner):
-    tolerance: float = newton.TOLERANCE
+    # A trial only has to be ranked, and one unit of total loss is far below the noise of folds.
+    tolerance: float = 0.02
+    trial_tolerance: float = 1.0
     model_type = LinearModel
 
     @abstractmethod
@@ -104,7 +106,9 @@ class _LinearLearner(Learner):
 
     @abstractmethod
     def _problems(
-        self, encoded: DataFrame, folds: list[Fold], recipes: list[Recipe], trials: Sequence[Settings]
+        self, encoded: DataFrame, folds: list[Fold], recipes: list[Recipe], trials: Sequence[
+            Settings
+        ]
     ) -> list[newton.Problem]:
         """One problem per trial and fold, trial by trial."""
 
@@ -127,7 +131,7 @@ class _LinearLearner(Learner):
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
             problems = self._problems(encoded, folds, recipes, trials)
             problems = [self._warm_start(problem, solved) for problem in problems]
-            solutions = newton.minimise(blocks, problems, self.tolerance)
+            solutions = newton.minimise(blocks, problems, self.trial_tolerance)
             problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
             solved.extend(problems)
             scores = [fold_scores(counts) for counts in _held_out_confusions(blocks, problems)]
@@ -202,7 +206,9 @@ class KernelSvm(_LinearLearner):
     def _problems(self, encoded, folds, recipes, trials) -> list[newton.Problem]:
         rank = F.row_number().over(Window.partitionBy("fold").orderBy("draw"))
         ranked = encoded.where("NOT held_out").withColumn("rank_no", rank)
-        sample = as_block(ranked.where(F.col("rank_no") <= self.n_landmarks).toArrow().sort_by("draw"))
+        sample = as_block(
+            ranked.where(F.col("rank_no") <= self.n_landmarks).toArrow().sort_by("draw")
+        )
         kernels = {
             (fold.number, gamma): Inputs.of(recipe).with_kernel(
                 gamma, subset(sample, sample["fold"] == fold.number)

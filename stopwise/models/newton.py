@@ -19,13 +19,14 @@ from stopwise.models.blas import one_blas_thread
 from stopwise.models.blocks import Block, Blocks, subset
 
 MAX_PASSES = 10_000
-TOLERANCE = 1e-4
+# Tolerances apply to the loss summed over the rows, counting at most this many of them.
+TOLERANCE_ROWS = 100_000
 
 # Step lengths that are tried together in one pass. Curvature is measured at the first.
-_STEPS = np.array([1.0, 2.0, 0.5, 0.2])
+_STEPS = np.array([1.0, 2.0, 0.6, 0.3, 0.1])
 _MEMORY = 10
 _SOLVER_THREADS = 5
-_CURVATURE_BYTES_PER_PASS = 64 << 20
+_CURVATURE_BYTES_PER_PASS = 48 << 20
 
 
 def softmax_loss(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -123,7 +124,8 @@ class _Descent:
             if measured:
                 self.curvature = _symmetric(curvature, *self.weights.shape)
             self.wants_curvature = progress > 0.002 or (self.wants_curvature and not measured)
-            self.n_stalled = self.n_stalled + 1 if progress < self.tolerance else 0
+            gained = (self.objective - objectives[best]) * min(self.problem.n_rows, TOLERANCE_ROWS)
+            self.n_stalled = self.n_stalled + 1 if gained < self.tolerance else 0
             self.reach = min(1.0, 2 * self.reach * _STEPS[best])
             self.weights, self.gradient, self.objective = tried[best], gradient, objectives[best]
         if not self.finished:
@@ -143,15 +145,18 @@ class _Descent:
             shares.append(scale * np.vdot(s, direction))
             direction -= shares[-1] * y
         # Weights close to zero are stiffened, or the step would throw them across it.
-        near_zero = np.minimum(self.l1, 3 * abs(slope)) / (abs(w) + 1e-3)
-        direction = self._newton_step(direction, self.l2 + near_zero + 1e-9, free)
+        near_zero = np.minimum(self.l1, 3 * abs(slope)) / (abs(w) + 1e-2)
+        damping = 1e-9 + 0.003 * abs(slope).max(axis=1, keepdims=True)
+        direction = self._newton_step(direction, self.l2 + near_zero + damping, free)
         for (s, y, scale), share in zip(pairs, reversed(shares)):
             direction += s * (share - scale * np.vdot(y, direction))
 
         moved = w - self.reach * _STEPS[:, None, None] * direction
         return np.where((moved * side < 0) & (self.l1 > 0), 0.0, moved)
 
-    def _newton_step(self, force: np.ndarray, stiffness: np.ndarray, free: np.ndarray) -> np.ndarray:
+    def _newton_step(
+        self, force: np.ndarray, stiffness: np.ndarray, free: np.ndarray
+    ) -> np.ndarray:
         """Solve each class's curvature, plus a diagonal, for its free weights.
 
         A softmax ignores any shift that all classes share. Its curvature resists only a class's
@@ -183,15 +188,17 @@ def _symmetric(upper: np.ndarray, n_classes: int, width: int) -> np.ndarray:
 
 
 @one_blas_thread()
-def minimise(
-    blocks: Blocks, problems: Sequence[Problem], tolerance: float = TOLERANCE
-) -> list[np.ndarray]:
-    """The weights that solve each problem on the rows of its fold that are not held out."""
+def minimise(blocks: Blocks, problems: Sequence[Problem], tolerance: float) -> list[np.ndarray]:
+    """The weights that solve each problem on the rows of its fold that are not held out.
+
+    A problem is solved once two steps in a row each gain less than the tolerance.
+    """
     descents = [_Descent(problem, tolerance) for problem in problems]
     largest = max(4 * problem.start.size * problem.start.shape[1] for problem in problems)
     at_once = max(1, _CURVATURE_BYTES_PER_PASS // largest)
     with ThreadPoolExecutor(_SOLVER_THREADS) as pool:
-        while waiting := [i for i, descent in enumerate(descents) if not descent.finished][:at_once]:
+        while unfinished := [i for i, descent in enumerate(descents) if not descent.finished]:
+            waiting = unfinished[:at_once]
             summaries = blocks.total(_summariser({i: descents[i].request for i in waiting}))
             for step in [pool.submit(descents[i].advance, summaries[i]) for i in waiting]:
                 step.result()

@@ -25,7 +25,9 @@ def expected_values(nodes: np.ndarray, n_classes: int) -> np.ndarray:
     return np.bincount(leaves["label"], share * leaves["value"], n_classes)
 
 
-def contributions(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int) -> np.ndarray:
+def contributions(
+    layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int
+) -> np.ndarray:
     """Per class, input column and row: the Shapley values of the column's features, summed."""
     inner = np.flatnonzero(nodes["left"] >= 0)
     index = np.arange(len(nodes))

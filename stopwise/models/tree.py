@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from stopwise.functions.sql import computed_once, literal
 from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores
 from stopwise.operators.classes import Classes
 from stopwise.operators.recipes import Recipe, tree_recipe
-from stopwise.session import concurrently
+from stopwise.session import cached, concurrently
 from stopwise.sources import workspace
 
 MAX_DEPTH = 30
@@ -31,19 +30,6 @@ MAX_BINS = 128
 FINEST_CP = 1e-4
 
 
-def _with_vectors(recipe: Recipe, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` expressions and an MLlib ``features`` vector of numbers and indicators."""
-    recipe.one_hot.require_model_width()
-    parts, start = ["numbers" if recipe.width else "array(0D)"], 0
-    for i, width in enumerate(recipe.one_hot.widths):
-        # A column's indicators are a window onto a constant row of zeros with a 1 in the middle.
-        row = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
-        parts.append(f"slice({row}, {width + 1} - greatest(positions[{i}] - {start}, -1), {width})")
-        start += width
-    features = array_to_vector(F.expr(f"concat({', '.join(parts)})"))
-    return recipe.encode(df, keep).withColumn("features", features).drop("numbers", "positions")
-
-
 @dataclass(frozen=True)
 class _GrownTree:
     """A tree's leaves from left to right: their depth, and their rows of each class."""
@@ -76,7 +62,9 @@ class _GrownTree:
 
         return visit(0, 0)[0]
 
-    def leaf_table(self, cp: float, max_depth: int, minsplit: int = 2, **_: float) -> dict[str, list]:
+    def leaf_table(
+        self, cp: float, max_depth: int, minsplit: int = 2, **_: float
+    ) -> dict[str, list]:
         """For each grown leaf: the pruned leaf that it falls in, its answer and its rows."""
         table: dict[str, list] = {"leaf_id": [], "answer": [], "leaf_rows": []}
         for leaf_id, joined in enumerate(self.prune(cp, max_depth, minsplit)):
@@ -98,7 +86,7 @@ class TreeModel(Model):
     leaves: dict[str, list[int]]
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        routed = self.tree.transform(_with_vectors(self.recipe, df, keep))
+        routed = self.tree.transform(self.recipe.assemble(df, keep))
         routed = routed.selectExpr("* EXCEPT (features, leaf)", computed_once("leaf", "leaf"))
         found = {name: f"{literal(values)}[int(leaf)]" for name, values in self.leaves.items()}
         return routed.selectExpr(
@@ -120,7 +108,7 @@ class TreeModel(Model):
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
-    """Settings: ``cp``, ``max_depth``, the smallest leaf ``minbucket``, and perhaps ``minsplit``."""
+    """Settings: ``cp``, ``max_depth``, the smallest leaf ``minbucket``, and ``minsplit``."""
 
     model_type = TreeModel
 
@@ -128,14 +116,15 @@ class DecisionTree(Learner):
         fold = Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
         recipe = tree_recipe(train, self.features)
         smallest_leaf = _smallest_leaf(fold.classes, settings)
-        grown = self._grow(_rows(fold, recipe), fold.classes, smallest_leaf, settings["max_depth"])
+        with cached(self._vectors(fold, recipe)) as rows:
+            grown = self._grow(rows, fold.classes, smallest_leaf, settings["max_depth"])
         return TreeModel(recipe, fold.classes, grown.tree, grown.leaf_table(**settings))
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
         spark, folds = folded.sparkSession, self.folds(folded)
         recipes = concurrently(spark, [partial(tree_recipe, f.train, self.features) for f in folds])
-        rows = [_rows(fold, recipe).persist() for fold, recipe in zip(folds, recipes)]
+        rows = concurrently(spark, [partial(self._vectors, *pair) for pair in zip(folds, recipes)])
         grown: dict[tuple[int, int], _GrownTree] = {}
 
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
@@ -151,11 +140,14 @@ class DecisionTree(Learner):
                 for settings, trial in zip(trials, needs)
             ]
 
-        try:
+        with ExitStack() as held:
+            for fold_rows in rows:
+                held.enter_context(cached(fold_rows))
             yield validate
-        finally:
-            for cached in rows:
-                cached.unpersist()
+
+    def _vectors(self, fold: Fold, recipe: Recipe) -> DataFrame:
+        keep = [f"{fold.held_out_sql} AS held_out", f"{fold.classes.number_sql} AS label"]
+        return recipe.assemble(self.spread(fold.rows, fold.classes.n_rows), keep)
 
     def _grow(
         self, rows: DataFrame, classes: Classes, smallest_leaf: int, max_depth: int = MAX_DEPTH
@@ -172,7 +164,9 @@ class DecisionTree(Learner):
         ).fit(rows.where("NOT held_out").withMetadata("label", classes.ml_metadata))
         # The description indents every node by its depth, and lists the leaves from left to right.
         lines = tree.toDebugString.splitlines()
-        depths = [line.index("Predict") - 2 for line in lines if line.lstrip().startswith("Predict")]
+        depths = [
+            line.index("Predict") - 2 for line in lines if line.lstrip().startswith("Predict")
+        ]
         counts = np.zeros((2, len(depths), len(classes)), dtype=int)
         tallies = tree.transform(rows).groupBy("held_out", "leaf", "label").count()
         for held_out, leaf, label, n in tallies.collect():
@@ -180,11 +174,6 @@ class DecisionTree(Learner):
         return _GrownTree(tree, depths, *counts)
 
 
-def _rows(fold: Fold, recipe: Recipe) -> DataFrame:
-    keep = [f"{fold.held_out_sql} AS held_out", f"{fold.classes.number_sql} AS label"]
-    return _with_vectors(recipe, fold.rows, keep)
-
-
 def _smallest_leaf(classes: Classes, settings: Settings) -> int:
     """A split saves at most as many errors as its smaller side has rows.
 

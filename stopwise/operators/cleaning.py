@@ -38,18 +38,10 @@ def normalize_null_tokens(df: DataFrame, rule: Rule = answered) -> DataFrame:
     return map_columns(df, text_columns(df), rule)
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into nulls. Integer columns keep their type."""
-    return map_columns(df, _floating_columns(df), finite)
-
-
 def zero_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and infinities into 0. Null stays null."""
-    return map_columns(df, _floating_columns(df), lambda x: f"IF(abs({x}) >= double('inf'), 0, {x})")
-
-
-def _floating_columns(df: DataFrame) -> list[str]:
-    return [name for name, kind in df.dtypes if kind in ("float", "double")]
+    floating = [name for name, kind in df.dtypes if kind in ("float", "double")]
+    return map_columns(df, floating, lambda x: f"IF(abs({x}) >= double('inf'), 0, {x})")
 
 
 def _drop(df: DataFrame, columns: Sequence[str], reason: str) -> DataFrame:

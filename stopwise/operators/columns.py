@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from stopwise.functions.sql import literal, quoted
 
 Rule = Callable[[str], str]
 
+MELT_WIDTH = 20
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [
@@ -53,7 +56,9 @@ def select_columns(
     if absent := [name for name in chosen if name not in df.columns]:
         raise ValueError(f"no such columns: {', '.join(absent)}")
     if kind is not None:
-        kinds = {"numeric": numeric_columns, "categorical": categorical_columns, "text": text_columns}
+        kinds = {
+            "numeric": numeric_columns, "categorical": categorical_columns, "text": text_columns
+        }
         of_kind = kinds[kind](df)
         chosen = [name for name in chosen if name in of_kind]
     if patterns is not None:
@@ -92,9 +97,18 @@ def map_columns(df: DataFrame, columns: Iterable[str], rule: Rule) -> DataFrame:
 def _melt(
     df: DataFrame, columns: Sequence[str], kind: str, rule: Rule, keep: Sequence[str]
 ) -> DataFrame:
-    values = ", ".join(f"{kind}({quoted(name)})" for name in columns)
-    cells = f"posexplode(CAST(array({values}) AS array<{kind}>)) AS (column_no, value)"
-    return df.selectExpr(*keep, cells).withColumn("value", F.expr(rule("value")))
+    def group(first: int) -> DataFrame:
+        values = ", ".join(
+            f"{kind}({quoted(name)})" for name in columns[first : first + MELT_WIDTH]
+        )
+        cells = f"posexplode(CAST(array({values}) AS array<{kind}>)) AS (_place, _cell)"
+        return df.selectExpr(*keep, cells).selectExpr(
+            "* EXCEPT (_place, _cell)",
+            f"_place + {first} AS column_no",
+            f"{rule('_cell')} AS value",
+        )
+
+    return reduce(DataFrame.union, map(group, range(0, len(columns) or 1, MELT_WIDTH)))
 
 
 def melt_numbers(
@@ -102,8 +116,9 @@ def melt_numbers(
 ) -> DataFrame:
     """One row per cell: the ``keep`` expressions, ``column_no`` and ``value`` after the rule.
 
-    In this form one small aggregate serves any number of columns in one scan, and stays inside
-    whole-stage code generation.
+    In this form one small aggregate serves any number of columns. They are read ``MELT_WIDTH`` at a
+    time, which keeps the scans inside whole-stage code generation. From a columnar file no value is
+    read twice; a wide table in a row format, or behind a costly plan, should be written out first.
     """
     return _melt(df, columns, "double", rule, keep)
 

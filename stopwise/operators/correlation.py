@@ -177,7 +177,9 @@ class Collinearity:
             (step, merge.first, merge.second, merge.n_members, merge.height)
             for step, merge in enumerate(self.merges, 1)
         ]
-        schema = "step int, first_cluster string, second_cluster string, n_members int, height double"
+        schema = (
+            "step int, first_cluster string, second_cluster string, n_members int, height double"
+        )
         return from_rows(self.spark, rows, schema)
 
     def clusters(self, max_distance: float = 0.2) -> DataFrame:

@@ -100,7 +100,9 @@ class TargetEncode:
     def fit(cls, train: DataFrame, columns: Sequence[str], classes: Classes) -> TargetEncode:
         def means(name: str) -> LevelMap:
             by_level = train.groupBy(F.col(quoted(name)).cast("string").alias("level"))
-            return LevelMap.of(by_level.agg(F.expr(f"avg({classes.number_sql}) AS number")).dropna())
+            return LevelMap.of(
+                by_level.agg(F.expr(f"avg({classes.number_sql}) AS number")).dropna()
+            )
 
         maps = concurrently(train.sparkSession, [partial(means, name) for name in columns])
         total = sum(number * size for number, size in enumerate(classes.sizes))
@@ -111,7 +113,9 @@ class TargetEncode:
         return [f"{name}_te" for name in self.maps]
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return fill_gaps(map_levels(df, self.maps, "_te"), dict.fromkeys(self.outputs, self.overall))
+        return fill_gaps(
+            map_levels(df, self.maps, "_te"), dict.fromkeys(self.outputs, self.overall)
+        )
 
 
 @dataclass(frozen=True)
@@ -158,17 +162,23 @@ class OneHot:
         return sum(self.widths)
 
     def with_ranks(self, df: DataFrame) -> DataFrame:
-        """Add the columns that ``positions_sql`` reads. They are the same for every layout."""
+        """Add the columns that the expressions below read. They are the same for every layout."""
         return map_levels(df, self.maps, "_rank")
 
+    @property
+    def indexes_sql(self) -> list[str]:
+        """For each column, which of its own indicators is 1; null if none is."""
+        ranks = (quoted(f"{name}_rank") for name in self.maps)
+        return [
+            f"IF({rank} > 0, {rank} - 1, NULL)" if n else rank
+            for rank, n in zip(ranks, self._omitted)
+        ]
+
     @property
     def positions_sql(self) -> str:
         """An array with, for each column, the position of the indicator that is 1, or -1."""
         starts = accumulate(self.widths, initial=0)
-        positions = [
-            f"IF({quoted(name + '_rank')} >= {n}, {quoted(name + '_rank')} + {start} - {n}, -1)"
-            for name, start, n in zip(self.maps, starts, self._omitted)
-        ]
+        positions = [f"coalesce({i} + {start}, -1)" for i, start in zip(self.indexes_sql, starts)]
         return f"CAST(array({', '.join(positions)}) AS array<int>)"
 
     def transform(self, df: DataFrame) -> DataFrame:

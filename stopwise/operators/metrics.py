@@ -152,7 +152,7 @@ def run_documents(counts: DataFrame) -> DataFrame:
     )
     per_class = f"""struct(label, {_PRECISION} AS class_precision, {_RECALL} AS class_recall,
         {_F1} AS f1, answers)"""
-    by_label = "(a, b) -> CASE WHEN a.label < b.label THEN -1 WHEN a.label > b.label THEN 1 ELSE 0 END"
+    by_label = "(a, b) -> int(a.label > b.label) - int(a.label < b.label)"
     documents = (
         class_tallies(counts, ["model"])
         .join(rows, ["model", "label"], "left")
@@ -253,7 +253,8 @@ def majority_baseline(train: DataFrame, test: DataFrame, target: str) -> DataFra
 
     majority = class_sizes(train).selectExpr("min(struct(-n_rows, truth)).truth").first()[0]
     answer = F.lit(majority).cast("string")
-    tallies = class_tallies(class_sizes(test).withColumn("predicted", answer)).dropna(subset="label")
+    counts = class_sizes(test).withColumn("predicted", answer)
+    tallies = class_tallies(counts).dropna(subset="label")
     return headline_scores(tallies).select(
         answer.alias("majority_label"),
         "n_rows",

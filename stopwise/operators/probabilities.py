@@ -14,7 +14,7 @@ SMALLEST_PROBABILITY = 1e-16
 
 
 def label_scores(scores: DataFrame, models: DataFrame, truths: DataFrame, key: str) -> DataFrame:
-    """Give every score row its model's ``class_labels``, its ``truth`` and whether it is ``usable``.
+    """Give every score row its model's ``class_labels``, its ``truth`` and a ``usable`` flag.
 
     A row is usable if its ``probability`` holds one finite number for each label of a known model.
     """

@@ -7,6 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,34 @@ class Recipe:
             *keep, f"CAST(array({numbers}) AS array<double>) AS numbers", "positions"
         )
 
+    def assemble(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The ``keep`` expressions and ``features``: numbers and indicators as an MLlib vector."""
+        self.one_hot.require_model_width()
+        numbers = {f"_number{i}": finite(quoted(name)) for i, name in enumerate(self.numbers)}
+        # One index more than a column has indicators stands for "none", and the encoder drops it.
+        levels = {
+            f"_level{i}": (
+                f"coalesce({index}, {width})", {"type": "nominal", "num_vals": width + 1}
+            )
+            for i, (index, width) in enumerate(zip(self.one_hot.indexes_sql, self.one_hot.widths))
+            if width
+        }
+        numbers = numbers if numbers or levels else {"_number0": "0D"}
+        rows = self.one_hot.with_ranks(self.prepare(df)).select(
+            *map(F.expr, [*keep, *(f"{sql} AS {name}" for name, sql in numbers.items())]),
+            *(
+                F.expr(sql).alias(name, metadata={"ml_attr": a})
+                for name, (sql, a) in levels.items()
+            ),
+        )
+        vectors = [f"{name}_vector" for name in levels]
+        if levels:
+            encoder = OneHotEncoder(inputCols=list(levels), outputCols=vectors)
+            rows = encoder.fit(rows).transform(rows)
+        parts = [*numbers, *vectors]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        return assembler.transform(rows).drop(*parts, *levels).withMetadata("features", {})
+
     @property
     def width(self) -> int:
         return len(self.numbers) + self.one_hot.width

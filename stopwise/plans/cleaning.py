@@ -12,7 +12,13 @@ from stopwise.functions.missing import answered
 from stopwise.functions.sql import quoted
 from stopwise.operators import cleaning, profile
 from stopwise.operators.classes import drop_missing_target
-from stopwise.operators.columns import drop_matching, matching, numeric_columns, text_columns
+from stopwise.operators.columns import (
+    drop_matching,
+    matching,
+    numeric_columns,
+    select_columns,
+    text_columns,
+)
 from stopwise.operators.duplicates import distinct_rows
 from stopwise.plans.inputs import read_survey, with_target
 from stopwise.sources import workspace
@@ -30,7 +36,9 @@ def _fill_vehicles(df: DataFrame) -> DataFrame:
     columns = matching(df.columns, presets.VEHICLE_COLUMNS)
     numbers = matching(numeric_columns(df), presets.VEHICLE_COLUMNS)
     flagged = cleaning.imputation_flags(df, numbers)
-    walked = cleaning.impute_positive_median(flagged, matching(numbers, presets.VEHICLE_WALK_COLUMNS))
+    walked = cleaning.impute_positive_median(
+        flagged, matching(numbers, presets.VEHICLE_WALK_COLUMNS)
+    )
     return cleaning.fill_structural(walked, columns, presets.NO_VEHICLE)
 
 
@@ -64,6 +72,19 @@ def _publish_distinct(df: DataFrame, folder: str) -> DataFrame:
     return distinct
 
 
+def _labelled_and_dense(survey: DataFrame) -> DataFrame:
+    survey = with_target(survey)
+    n_unlabelled = survey.where(f"{answered(presets.TARGET)} IS NULL").count()
+    log.info("Removed %d rows without a travel mode", n_unlabelled)
+    labelled = cleaning.normalize_null_tokens(drop_missing_target(survey, presets.TARGET))
+    return cleaning.drop_sparse_columns(labelled)
+
+
+def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the stops that have a travel mode, and the columns that most of them answer."""
+    return _labelled_and_dense(read_survey(spark, data_dir))
+
+
 def fill_vehicle_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the vehicle columns of stops made without a vehicle, and flag each filled number."""
     filled = _fill_vehicles(read_survey(spark, data_dir))
@@ -83,6 +104,14 @@ def impute_commonest_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_mode(_identified(survey, columns), columns)
 
 
+def impute_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a complete numeric table for analysis: constant columns go, gaps take the mean."""
+    survey = read_survey(spark, data_dir)
+    varying = cleaning.drop_constant_columns(select_columns(survey, kind="numeric"))
+    columns = drop_matching(varying, presets.INDEX_COLUMNS).columns
+    return cleaning.impute_mean(_identified(survey, columns), columns)
+
+
 def drop_rows_near_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the few rows that have gaps in otherwise complete columns."""
     kept = cleaning.drop_rows_near_complete(read_survey(spark, data_dir))
@@ -131,14 +160,12 @@ def clean_table(survey: DataFrame) -> DataFrame:
 
     Codes become nulls only after the gaps are filled, so they remain visible as gaps.
     """
-    survey = with_target(survey)
-    n_unlabelled = survey.where(f"{answered(presets.TARGET)} IS NULL").count()
-    log.info("Removed %d rows without a travel mode", n_unlabelled)
-    labelled = cleaning.normalize_null_tokens(drop_missing_target(survey, presets.TARGET))
-    filled = _repair_timing(_fill_vehicles(cleaning.drop_sparse_columns(labelled)))
+    filled = _repair_timing(_fill_vehicles(_labelled_and_dense(survey)))
     filled = cleaning.impute_mode(filled, _journey_categories(filled))
     complete = cleaning.drop_rows_near_complete(filled)
-    decoded = cleaning.null_numeric_sentinels(complete, _non_negative(complete), presets.NUMERIC_CODES)
+    decoded = cleaning.null_numeric_sentinels(
+        complete, _non_negative(complete), presets.NUMERIC_CODES
+    )
     decoded = cleaning.null_string_sentinels(decoded, presets.TEXT_CODES)
     typed = cleaning.coerce_numeric_text(decoded, _numeric_text(decoded))
     folder = workspace.new_folder(survey.sparkSession, "cleaning")

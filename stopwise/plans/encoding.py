@@ -88,9 +88,13 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace person, destination zone and suburb by the mean class number of each."""
     survey = with_target(read_survey(spark, data_dir))
     labelled = drop_missing_target(survey, presets.TARGET)
-    encoder = TargetEncode.fit(labelled, presets.WIDE_COLUMNS, Classes.fit(labelled, presets.TARGET))
+    encoder = TargetEncode.fit(
+        labelled, presets.WIDE_COLUMNS, Classes.fit(labelled, presets.TARGET)
+    )
     row = [presets.STOP_KEY, presets.ROW_NUMBER]
-    return encoder.transform(survey.select(*row, *presets.WIDE_COLUMNS)).select(*row, *encoder.outputs)
+    return encoder.transform(survey.select(*row, *presets.WIDE_COLUMNS)).select(
+        *row, *encoder.outputs
+    )
 
 
 def mixed_encode(spark: SparkSession, data_dir: str) -> DataFrame:

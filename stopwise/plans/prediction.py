@@ -59,7 +59,9 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_model("random_forest", stops).importance(feature_columns(stops))
 
 
-def boosting_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def boosting_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rank the encoded features of the boosted trees by gain, and publish the ranking as CSV."""
     out_dir = out_dir or workspace.new_folder(spark, "importance")
     model = fit_model("boosted_trees", read_labelled_stops(spark, data_dir))
@@ -102,7 +104,9 @@ def boosting_shapley_values(
 def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every labelled stop with a tree that did not see it, and score the five folds."""
     stops = read_labelled_stops(spark, data_dir)
-    folded = workspace.checkpoint(sampling.stratified_folds(stops, presets.TARGET, presets.STOP_KEY))
+    folded = workspace.checkpoint(
+        sampling.stratified_folds(stops, presets.TARGET, presets.STOP_KEY)
+    )
     learner = learner_for("decision_tree", stops)
 
     def answer(fold: Fold) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise import presets
 from stopwise.operators import correlation, duplicates, profile, sketches
-from stopwise.operators.columns import numeric_columns
+from stopwise.operators.columns import numeric_columns, text_columns
 from stopwise.operators.distribution import Distribution
 from stopwise.plans.inputs import read_survey, with_target
 from stopwise.session import concurrently
@@ -31,6 +31,12 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.categorical_profile(read_survey(spark, data_dir))
 
 
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten commonest values of every text column, where stray codes and spellings show."""
+    survey = read_survey(spark, data_dir)
+    return profile.top_values(survey, text_columns(survey), 10)
+
+
 def mad_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the extreme values of every numeric column by robust z-score."""
     return profile.mad_outliers(read_survey(spark, data_dir))
@@ -99,7 +105,9 @@ def quality_report(df: DataFrame, out_dir: str) -> DataFrame:
             spark,
             [
                 lambda: publish(profile.numeric_profile(df, values), f"{out_dir}/numeric_profile"),
-                lambda: publish(profile.mad_outliers(df, distribution=values), f"{out_dir}/outliers"),
+                lambda: publish(
+                    profile.mad_outliers(df, distribution=values), f"{out_dir}/outliers"
+                ),
             ],
         )
 
@@ -135,6 +143,6 @@ def stack_sections(**sections: DataFrame) -> DataFrame:
 
 
 def profile_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the raw survey's shape, gaps, outliers, wide, zero-filled and near-duplicate columns."""
+    """Report the raw survey's shape, gaps, outliers, and wide, zero-filled or twin columns."""
     out_dir = out_dir or workspace.new_folder(spark, "profile")
     return quality_report(read_survey(spark, data_dir), out_dir)

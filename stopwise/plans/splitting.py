@@ -20,7 +20,9 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stops 80/20 with exact sizes in every class, rounding up and rounding down."""
-    placed = sampling.random_positions(_labels(spark, data_dir), presets.STOP_KEY, "split", ["label"])
+    placed = sampling.random_positions(
+        _labels(spark, data_dir), presets.STOP_KEY, "split", ["label"]
+    )
     return placed.select(
         presets.STOP_KEY,
         "label",

@@ -50,7 +50,7 @@ NUMERIC_TEXT_COLUMNS = (
 # Columns whose extreme values are real, and are not clamped.
 LONG_TAILED_COLUMNS = ("dist", "time", "duration", "fare", "cost", "amount")
 
-# Columns that give the travel mode away: other names for it, and traces of using a vehicle or ticket.
+# Columns that give the travel mode away: other names for it, and traces of a vehicle or ticket.
 LEAK_COLUMNS = ("trip_linkmode", "trip_mode1", "stop_fullmode")
 MODE_PROXY_COLUMNS = (*VEHICLE_COLUMNS, r"^trip_mode\d", "^stop_(parkcost|tickettype|fare)$")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 from stopwise.functions.missing import DELIVERY_TOKENS, EXPORT_TOKENS, finite, without_codes
 from stopwise.functions.sql import computed_once, literal, quoted
 from stopwise.functions.text import is_integer, is_number
-from stopwise.operators.columns import map_columns, melt_text, name_columns, with_expressions
+from stopwise.operators.columns import map_columns, name_columns, with_expressions
 from stopwise.session import concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import publish
@@ -68,7 +68,9 @@ def read_csv(
     if schema is not None:
         types = {field.name: field.dataType.simpleString() for field in schema}
     else:
-        cells = melt_text(text, text.columns, _as_representable)
+        cells = raw.selectExpr("posexplode(array(*)) AS (column_no, field)").withColumn(
+            "value", F.expr(_as_representable(without_codes("field", null_tokens)))
+        )
         inferred = _field_types(cells, text.columns).collect()
         types = {row.field: _SPARK_TYPES[row.inferred_type] for row in inferred}
     casts = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
@@ -77,7 +79,8 @@ def read_csv(
 
 def _as_representable(value: str) -> str:
     """Let NaN, infinities and integers beyond 64 bits count as decimal numbers."""
-    too_long = f"{is_integer(value)} AND try_cast({value} AS bigint) IS NULL"
+    is_long_integer = f"length({value}) > 18 AND {is_integer(value)}"
+    too_long = f"{is_long_integer} AND try_cast({value} AS bigint) IS NULL"
     return f"IF(array_contains({literal(_SPECIAL_NUMBERS)}, {value}) OR {too_long}, '0.0', {value})"
 
 
@@ -154,7 +157,9 @@ def parse_lines(
     lines: DataFrame, schema: StructType, null_tokens: Sequence[str] = DELIVERY_TOKENS
 ) -> DataFrame:
     """Every line but headers and empty ones, with its typed ``record`` or else its ``problem``."""
-    texts = {field.name: _field_text(f"get(raw, {i})", null_tokens) for i, field in enumerate(schema)}
+    texts = {
+        field.name: _field_text(f"get(raw, {i})", null_tokens) for i, field in enumerate(schema)
+    }
     values = {field.name: _typed(texts[field.name], field) for field in schema}
     bad_values = [
         f"IF({texts[name]} IS NOT NULL AND {values[name]} IS NULL, {literal('bad ' + name)}, NULL)"

@@ -20,8 +20,8 @@ def arriving_files(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
     """The rows of the files that appear anywhere under the inbox."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
@@ -49,5 +49,7 @@ def backfill(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], fol
             for n in due:
                 workspace.move(spark, f"{staging}/rows/delivery={n}", f"{inbox}/backfill-{n}")
             if due:
-                stream = arriving_files(spark, inbox, table.schema, math.ceil(n_files / n_deliveries))
+                stream = arriving_files(
+                    spark, inbox, table.schema, math.ceil(n_files / n_deliveries)
+                )
                 catch_up(job(stream), f"{folder}/checkpoint")

@@ -25,7 +25,8 @@ class DailyConfusion:
 
     @property
     def _table(self) -> UpsertTable:
-        schema = "scored_on date, model string, role string, truth string, predicted string, n_rows long"
+        schema = """scored_on date, model string, role string, truth string, predicted string,
+            n_rows long"""
         return UpsertTable(f"{self.folder}/counts", schema, [*_DAY, "truth", "predicted"])
 
     def writer(self, predictions: DataFrame) -> DataStreamWriter:
@@ -71,7 +72,9 @@ class Leaderboard:
             touched = self.tuning_trials.where(recent).join(arrived, "search_id", "semi")
             values = read_if_present(spark, f"{self.folder}/values", self._VALUES).where(recent)
             stored = self.read(spark).where(recent)
-            scored = trials.trial_scores(touched["search_id", "objective", "trial_id", "trial_no"], values)
+            scored = trials.trial_scores(
+                touched["search_id", "objective", "trial_id", "trial_no"], values
+            )
             leaders = trials.best_trials(scored).select(stored.columns)
             self._leaders.upsert(leaders.join(stored, stored.columns, "anti"), batch_id)
         finally:
@@ -81,7 +84,9 @@ class Leaderboard:
         return self._leaders.read(spark)
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_confusion_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep daily confusion counts per model while predictions arrive, late ones included."""
     counts = DailyConfusion(out_dir or workspace.new_folder(spark, "confusion-stream"))
     backfill(read_table(spark, data_dir, "stop_predictions"), counts.writer, counts.folder)

@@ -64,7 +64,9 @@ class QualityMonitor:
                 F.when(is_number, F.avg("value")).alias("mean"),
             )
         )
-        return figures.drop("column_no").writeStream.outputMode("update").foreachBatch(self._table.upsert)
+        return figures.drop("column_no").writeStream.outputMode("update").foreachBatch(
+            self._table.upsert
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
@@ -90,7 +92,7 @@ class PreparedStops:
             F.expr(finite("stop_travtime")).alias("stop_travtime"),
             *(F.expr(sql).alias(name) for name, sql in MODEL_FEATURES.items()),
         )
-        # Streaming de-duplication has no step before its shuffle, so floods of copies are thinned here.
+        # Streaming de-duplication does nothing before its shuffle, so copies are thinned here.
         thinned = prepared.mapInPandas(
             lambda batches: (rows.drop_duplicates("digest") for rows in batches), prepared.schema
         )
@@ -118,7 +120,9 @@ class ScoredStops:
     model: Model
 
     def writer(self, stops: DataFrame) -> DataStreamWriter:
-        answers = self.model.predict(stops, STOP_AND_TRUTH)[[presets.STOP_KEY, "truth", "predicted"]]
+        answers = self.model.predict(stops, STOP_AND_TRUTH)[
+            [presets.STOP_KEY, "truth", "predicted"]
+        ]
         return answers.writeStream.format("parquet").option("path", f"{self.folder}/answers")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -126,14 +130,18 @@ class ScoredStops:
         return read_if_present(spark, f"{self.folder}/answers", schema)
 
 
-def stream_survey_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_survey_quality(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the quality figures of every column current while survey returns arrive."""
     monitor = QualityMonitor(out_dir or workspace.new_folder(spark, "quality-stream"))
     backfill(read_survey(spark, data_dir), monitor.writer, monitor.folder)
     return monitor.read(spark)
 
 
-def stream_prepare_stops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_prepare_stops(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Clean arriving stops, derive the model features, and store each different stop once."""
     stops = PreparedStops(out_dir or workspace.new_folder(spark, "prepare-stream"))
     backfill(read_survey(spark, data_dir), stops.writer, stops.folder)
@@ -147,7 +155,9 @@ def stream_score_stops(spark: SparkSession, data_dir: str, out_dir: str | None =
     waves = Waves.read(spark, data_dir)
     learner, settings = learner_for("decision_tree", waves.train), GOOD_SETTINGS["decision_tree"]
     folder = f"{out_dir}/model"
-    store.fit_or_load(spark, learner, folder, lambda _: (learner.fit(waves.train, settings), settings))
+    store.fit_or_load(
+        spark, learner, folder, lambda _: (learner.fit(waves.train, settings), settings)
+    )
     scored = ScoredStops(out_dir, store.load_result(spark, learner, folder).model)
     backfill(waves.holdout, scored.writer, out_dir)
     return scored.read(spark)

@@ -6,9 +6,14 @@ import pandas as pd
 import pytest
 
 from stopwise import presets
-from stopwise.operators import cleaning
-from stopwise.plans import features, report
-from stopwise.plans.cleaning import clean_survey, distinct_stops
+from stopwise.operators import cleaning, profile
+from stopwise.plans import features, ingestion, report
+from stopwise.plans.cleaning import (
+    clean_survey,
+    distinct_stops,
+    drop_sparse_columns,
+    impute_numeric_means,
+)
 from stopwise.sources.splits import load_split
 from stopwise.sources.tables import read_published
 from tests.support import INF, NAN, assert_rows, column, table
@@ -29,7 +34,9 @@ def test_codes_become_null_only_where_every_negative_is_a_code(spark):
 
 def test_capping_keeps_nulls_and_spares_columns_without_spread(spark):
     df = table(spark, "a int, b double", *zip([1, 2, 3, 4, 100, None], [0, 0, 0, 0, 9, NAN]))
-    assert values(cleaning.cap_iqr(df, df.columns)) == [[1, 2, 3, 4, 7, None], [0, 0, 0, 0, 9, None]]
+    assert values(cleaning.cap_iqr(df, df.columns)) == [
+        [1, 2, 3, 4, 7, None], [0, 0, 0, 0, 9, None]
+    ]
 
 
 def test_imputers_change_only_the_gaps(spark):
@@ -49,7 +56,9 @@ def test_columns_are_dropped_on_the_threshold(spark):
 
 
 def test_rows_are_dropped_for_one_gap_in_a_thousand_but_not_for_two(spark, caplog):
-    df = spark.range(1000).selectExpr("IF(id = 0, double('nan'), id) AS a", "IF(id > 997, NULL, 'x') AS b")
+    df = spark.range(1000).selectExpr(
+        "IF(id = 0, double('nan'), id) AS a", "IF(id > 997, NULL, 'x') AS b"
+    )
     with caplog.at_level(logging.INFO, "stopwise"):
         assert cleaning.drop_rows_near_complete(df).count() == 999
     assert "Dropped 1 rows" in caplog.text
@@ -101,7 +110,9 @@ def clean_with_pandas(df):
     for name in named(df, "", "object"):
         df[name] = df[name].mask(df[name].isin(presets.TEXT_CODES))
     for name in ("veh_vehyear", "veh_engine", "veh_seats", "trip_stated_dist"):
-        df[name] = df[name].str.replace(",", "").str.extract(r"(-?[0-9]*\.?[0-9]+)")[0].astype(float)
+        df[name] = df[name].str.replace(",", "").str.extract(r"(-?[0-9]*\.?[0-9]+)")[0].astype(
+            float
+        )
     df = df.drop(columns="row_idx").drop_duplicates()
     for name in named(df, "^(?!.*(dist|time|duration|fare|cost|amount))", "number"):
         q1, q3 = df[name][np.isfinite(df[name])].quantile([0.25, 0.75])
@@ -115,6 +126,35 @@ def test_the_whole_cleaning_sequence_equals_a_pandas_version(spark, small_dir):
     cleaned = clean_survey(spark, small_dir)
     assert cleaned.columns == list(expected)
     assert_rows(cleaned, as_rows(expected))
+    gaps = [(name, n, 100 * n / len(expected)) for name, n in expected.isna().sum().items() if n]
+    assert_rows(profile.remaining_missing(cleaned), gaps)
+
+
+def test_sparse_columns_are_judged_on_labelled_stops(spark, tiny_dir):
+    rates = profile.missing_rates(
+        spark.read.parquet(f"{tiny_dir}/survey_stops.parquet"), "stop_mainmode"
+    )
+    dense = rates.where("NOT sparse").collect()
+    kept = drop_sparse_columns(spark, tiny_dir)
+    assert set(kept.columns) == {row.column_name for row in dense} and len(dense) < 179
+    assert kept.count() == dense[0].n_rows
+
+
+def test_mean_filling_equals_a_pandas_version(spark, tiny_dir):
+    raw = pd.read_parquet(f"{tiny_dir}/survey_stops.parquet").set_index(["stopid", "row_idx"])
+    numbers = raw.select_dtypes("number").replace([INF, -INF], NAN).loc[
+        :, lambda df: df.nunique() > 1
+    ]
+    expected = numbers.fillna(numbers.mean()).reset_index()
+    assert_rows(impute_numeric_means(spark, tiny_dir), as_rows(expected))
+
+
+def test_the_exported_survey_reads_back_with_its_types(spark, tiny_dir):
+    survey = spark.read.parquet(f"{tiny_dir}/survey_stops.parquet")
+    expected = [
+        [None if value in ("", "NA") else value for value in row] for row in survey.collect()
+    ]
+    assert_rows(ingestion.export_survey_csv(spark, tiny_dir), expected)
 
 
 def test_the_policy_table_keeps_availability_and_drops_usage(spark, tiny_dir, tmp_path):
@@ -122,7 +162,9 @@ def test_the_policy_table_keeps_availability_and_drops_usage(spark, tiny_dir, tm
     derived = [*features.POLICY_FEATURES, *features.ACCESS_FEATURES]
     assert list(policy)[-9:] == derived
     assert {"stopid", "stop_mainmode", "hh_cars", "hh_totalvehs", "pers_carlicence"} < set(policy)
-    gone = {"veh_vehtype", "stop_vehoccup", "stop_vehnum_imputed", "stop_fullmode", "persid", "hh_batch"}
+    gone = {
+        "veh_vehtype", "stop_vehoccup", "stop_vehnum_imputed", "stop_fullmode", "persid", "hh_batch"
+    }
     assert not gone & set(policy)
     assert policy.stop_mainmode.notna().all() and len(policy) > 700
     assert all(policy[name].value_counts().max() < 0.94 * len(policy) for name in list(policy)[:-9])
@@ -132,7 +174,9 @@ def test_the_policy_table_keeps_availability_and_drops_usage(spark, tiny_dir, tm
 def test_the_model_base_equals_a_pandas_version_and_is_split_by_class(spark, tiny_dir, tmp_path):
     base = features.prepare_model_base(spark, tiny_dir, str(tmp_path))
     raw = pd.read_parquet(f"{tiny_dir}/survey_stops.parquet")
-    raw = raw.drop(columns=["stopid", "row_idx", *presets.LEAK_COLUMNS]).replace(["", "NA", "N/A"], None)
+    raw = raw.drop(
+        columns=["stopid", "row_idx", *presets.LEAK_COLUMNS]
+    ).replace(["", "NA", "N/A"], None)
     labelled = raw.stop_mainmode.notna()
     raw = raw.fillna(raw.median(numeric_only=True)).replace([INF, -INF], 0)
     expected = raw.fillna(dict.fromkeys(named(raw, "", "object"), "Missing"))[labelled]
@@ -140,7 +184,9 @@ def test_the_model_base_equals_a_pandas_version_and_is_split_by_class(spark, tin
 
     saved = load_split(spark, f"{tmp_path}/model_base")
     sizes = expected.stop_mainmode.value_counts()
-    assert dict(saved.side("test").groupBy("stop_mainmode").count().collect()) == dict(sizes[sizes > 4] // 5)
+    assert dict(
+        saved.side("test").groupBy("stop_mainmode").count().collect()
+    ) == dict(sizes[sizes > 4] // 5)
     assert saved.metadata["features"][-3:] == list(features.MODEL_FEATURES)
     assert "time_category" in saved.metadata["categorical_features"]
 

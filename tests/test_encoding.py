@@ -43,12 +43,18 @@ def test_a_level_of_exactly_one_percent_is_kept(spark):
 
 def test_columns_with_too_many_levels_to_collect_are_joined_and_saved(spark, tmp_path):
     n = levels.INLINE_LEVELS + 100
-    train = spark.range(n).selectExpr("id", "format_string('v%04d', id) AS t", "string(id % 3) AS y")
-    rows = train.unionByName(table(spark, "id long, t string, y string", (-1, "new", None), (-2, None, None)))
+    train = spark.range(n).selectExpr(
+        "id", "format_string('v%04d', id) AS t", "string(id % 3) AS y"
+    )
+    rows = train.unionByName(
+        table(spark, "id long, t string, y string", (-1, "new", None), (-2, None, None))
+    )
     with settings(spark, SHUFFLED_JOINS):
         one_hot = OneHot.fit(train, levels.count_levels(train, ["t"]), "drop_first")
     assert one_hot.maps["t"].entries is None and one_hot.width == n - 1
-    assert_rows(one_hot.transform(rows)["id", "positions"], [(i, [max(i - 1, -1)]) for i in range(-2, n)])
+    assert_rows(
+        one_hot.transform(rows)["id", "positions"], [(i, [max(i - 1, -1)]) for i in range(-2, n)]
+    )
 
     recipes.boosting_recipe(train, ["t"], Classes.fit(train, "y")).save(spark, str(tmp_path))
     encoded = recipes.Recipe.load(spark, str(tmp_path)).encode(rows, ["id"])
@@ -62,13 +68,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     side = spark.range(1000).selectExpr("int(id) AS k", "-id AS v")
     assert len(hot_keys(rows, F.xxhash64("k"), rows_per_task=100)) == 2
     with settings(spark, SHUFFLED_JOINS):
-        assert_rows(lookup(rows, side, "k", how, rows_per_task=100), rows.join(side, "k", how).collect())
+        assert_rows(
+            lookup(rows, side, "k", how, rows_per_task=100), rows.join(side, "k", how).collect()
+        )
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     rows = spark.range(0, 3000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) AS k")
     with settings(spark, SHUFFLED_JOINS):
-        joined = lookup(rows, spark.range(3000).selectExpr("id AS k", "-id AS v"), "k", rows_per_task=100)
+        joined = lookup(
+            rows, spark.range(3000).selectExpr("id AS k", "-id AS v"), "k", rows_per_task=100
+        )
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in placed if row.k == 7}) >= 4
 
@@ -86,7 +96,22 @@ def unique_names(stems):
 
 
 def test_suffixes_skip_the_names_that_other_levels_have(spark):
-    rivals = ["a b", "a-b", "a.b", "a+b", "a/b", "a*b", "a.b.1", "a b 3", "a.b.3", "a.b.4", "a.b.02", "A b"]
+    rivals = [
+        "a b",
+        "a-b",
+        "a.b",
+        "a+b",
+        "a/b",
+        "a*b",
+        "a.b.1",
+        "a b 3",
+        "a.b.3",
+        "a.b.4",
+        "a.b.02",
+        "A b",
+    ]
     df = column(spark, "t string", [*rivals, "a b", "", "X", "1", "X1", "a.b.3.1", None])
     stems = dict(df.dropna().selectExpr("t", safe_name("t")).collect())
-    assert_rows(levels.sanitize_levels(df, ["t"]), [("t", *pair) for pair in unique_names(stems).items()])
+    assert_rows(
+        levels.sanitize_levels(df, ["t"]), [("t", *pair) for pair in unique_names(stems).items()]
+    )

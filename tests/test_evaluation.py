@@ -14,7 +14,9 @@ TRUTH, ANSWERS = "aaaabbc", "aaabbaa"
 
 
 def counts_of(spark, truth, answers):
-    return metrics.confusion_counts(table(spark, "truth string, predicted string", *zip(truth, answers)))
+    return metrics.confusion_counts(
+        table(spark, "truth string, predicted string", *zip(truth, answers))
+    )
 
 
 def test_the_conventions_for_rare_classes_disagree(spark):
@@ -24,7 +26,9 @@ def test_the_conventions_for_rare_classes_disagree(spark):
 
 
 def test_searches_and_reports_score_alike(spark):
-    report = metrics.headline_scores(metrics.class_tallies(counts_of(spark, TRUTH, ANSWERS))).first()
+    report = metrics.headline_scores(
+        metrics.class_tallies(counts_of(spark, TRUTH, ANSWERS))
+    ).first()
     truth, answers = (np.array(["abc".index(label) for label in text]) for text in (TRUTH, ANSWERS))
     scores = fold_scores(confusion(truth, answers, 3))
     assert report.weighted_f1 == pytest.approx(0.523810, abs=1e-6)
@@ -65,12 +69,22 @@ def stop_by_hand(rounds, patience):
 def test_early_stopping_carries_the_best_round_across_stretches(spark):
     random = np.random.default_rng(3)
     fits = {
-        fit: [(i, 1 / i, round(2 / i + random.random(), 1)) for i in range(1, 80) if random.random() < 0.8]
+        fit: [
+            (i, 1 / i, round(2 / i + random.random(), 1))
+            for i in range(1, 80)
+            if random.random() < 0.8
+        ]
         for fit in range(12)
     }
     rows = [(fit, *entry) for fit, rounds in fits.items() for entry in rounds]
     unusable = [(0, 90, 0.1, NAN), (99, 1, 0.1, None)]
-    log = table(spark, "fit_id long, iter int, train_mlogloss double, test_mlogloss double", *rows, *rows[::3], *unusable)
+    log = table(
+        spark,
+        "fit_id long, iter int, train_mlogloss double, test_mlogloss double",
+        *rows,
+        *rows[::3],
+        *unusable,
+    )
     assert_rows(
         trials.early_stopping(log, [3, 20, 100], stretch_bits=2),
         [(fit, p, *stop_by_hand(rounds, p)) for fit, rounds in fits.items() for p in (3, 20, 100)],
@@ -78,26 +92,43 @@ def test_early_stopping_carries_the_best_round_across_stretches(spark):
 
 
 def test_each_model_gets_one_document_and_a_rerun_replaces_it(spark, tiny_dir, tmp_path):
-    first, second = (evaluation.export_run_metrics(spark, tiny_dir, str(tmp_path)) for _ in range(2))
+    first, second = (
+        evaluation.export_run_metrics(spark, tiny_dir, str(tmp_path)) for _ in range(2)
+    )
     assert_rows(second, first.collect())
     latest = max(tmp_path.glob("metrics/v*"))
     documents = [json.loads(path.read_text()) for path in latest.glob("*/*.json")]
     assert sorted(d["model"] for d in documents) == sorted({row.model for row in second.collect()})
-    assert all(len(c["confusion_row"]) == len(d["classes"]) for d in documents for c in d["classes"])
+    assert all(
+        len(c["confusion_row"]) == len(d["classes"]) for d in documents for c in d["classes"]
+    )
 
 
 def test_each_models_file_has_a_column_per_class(spark, tiny_dir, tmp_path):
     answers = evaluation.export_predictions(spark, tiny_dir, str(tmp_path))
     for model, labels in spark.read.parquet(f"{tiny_dir}/saved_models.parquet").collect():
-        files = [path.read_text().splitlines() for path in tmp_path.glob(f"predictions/*/*={model}/*.csv")]
-        header = ["stopid", "truth", "predicted", *(f"p{i}_{name}" for i, name in enumerate(labels, 1))]
+        files = [
+            path.read_text().splitlines()
+            for path in tmp_path.glob(f"predictions/*/*={model}/*.csv")
+        ]
+        header = [
+            "stopid", "truth", "predicted", *(f"p{i}_{name}" for i, name in enumerate(labels, 1))
+        ]
         assert files and all(next(csv.reader(lines)) == header for lines in files)
-        assert sum(len(lines) - 1 for lines in files) == answers.where(answers.model == model).count()
+        assert sum(len(lines) - 1 for lines in files) == answers.where(
+            answers.model == model
+        ).count()
 
 
 def test_winners_are_published_with_their_settings(spark, tiny_dir, tmp_path):
     winners = by(tuning_records.select_best_trial(spark, tiny_dir, str(tmp_path)), "trial_id")
-    lines = [line for path in tmp_path.glob("best_trials/*/*.json") for line in path.read_text().splitlines()]
+    lines = [
+        line
+        for path in tmp_path.glob("best_trials/*/*.json")
+        for line in path.read_text().splitlines()
+    ]
     documents = [json.loads(line) for line in lines]
-    assert {d["trial_id"]: d["score"] for d in documents} == {i: row.score for i, row in winners.items()}
+    assert {d["trial_id"]: d["score"] for d in documents} == {
+        i: row.score for i, row in winners.items()
+    }
     assert all(d["settings"] for d in documents)

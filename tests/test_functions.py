@@ -23,8 +23,8 @@ def test_literals_and_names_survive_the_parser(spark):
 
 
 def test_answers_are_missing_whatever_pads_them(spark):
-    stand_ins = dict.fromkeys(["", " \t", " NA　", "n/a\n", "\x85Missing", None])
-    kept = {value: value for value in ["MISSING", "na", " Work ", "NA NA", "​NA"]}
+    stand_ins = dict.fromkeys(["", " \t", " NA\u3000", "n/a\n", "\x85Missing", None])
+    kept = {value: value for value in ["MISSING", "na", " Work ", "NA NA", "\u200bNA"]}
     check(spark, "string", missing.answered, stand_ins | kept)
 
 
@@ -36,7 +36,9 @@ def test_finite_and_not_nan(spark):
 
 def test_first_number(spark):
     expected = {"yr 2011": 2011, "2,400 cc": 2400, "2-3 km": 2, ".5": 0.5, "-99": -99, "1e5": 1}
-    check(spark, "string", text.first_number, expected | {"a-.5": -0.5, "not sure": None, "٣": None})
+    check(
+        spark, "string", text.first_number, expected | {"a-.5": -0.5, "not sure": None, "٣": None}
+    )
 
 
 def test_safe_name(spark):
@@ -66,7 +68,9 @@ def exact_tail(successes, trials, rate):
     return sum(math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in hits)
 
 
-@pytest.mark.parametrize("case", [(0, 5, 0.3), (4, 7, 0.5), (1, 9, 0.9), (9, 9, 1), (1900, 2000, 0.25)])
+@pytest.mark.parametrize(
+    "case", [(0, 5, 0.3), (4, 7, 0.5), (1, 9, 0.9), (9, 9, 1), (1900, 2000, 0.25)]
+)
 def test_binomial_tail_equals_the_exact_sum_however_small(case):
     exact = exact_tail(*case)
     expected = math.log10(exact.numerator) - math.log10(exact.denominator)

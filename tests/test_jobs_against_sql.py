@@ -13,7 +13,9 @@ from tests.support import INF, NAN, assert_matches_sql, sql_file
 RESTATED = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
 # Made-up values with which the tables are deliberately corrupted.
-ODD_TEXT = [None, "", " ", "NA", " n/a\t", "MISSING", "other", "unknown", "it's ${x}\\", "😀", "￮"]
+ODD_TEXT = [
+    None, "", " ", "NA", "\u00a0n/a\t", "MISSING", "other", "unknown", "it's ${x}\\", "😀", "￮"
+]
 ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 0.0, -1.0, 0.5]
 
 # Per table: the columns that are left as they are, and whether a third of its rows are copies.
@@ -26,7 +28,9 @@ INTACT = {
     "stop_truths": ({"stopid"}, False),
     "stop_scores": ({"stopid", "model"}, True),
     "saved_models": ({"model", "class_labels"}, False),
-    "tuning_trials": ({"trial_id", "search_id", "trial_no", "model", "objective", "started_at"}, False),
+    "tuning_trials": (
+        {"trial_id", "search_id", "trial_no", "model", "objective", "started_at"}, False
+    ),
     "fold_metrics": ({"trial_id", "fold", "role", "metric", "logged_at"}, True),
     "training_log": ({"fit_id", "iter"}, True),
 }

@@ -101,9 +101,13 @@ def test_block_totals_are_the_same_through_several_stages(spark):
 
 
 def test_the_elastic_net_reaches_the_optimum_that_mllib_finds(spark, train):
-    model = replace(MODELS["elastic_net"][0], tolerance=1e-10).fit(train, {"penalty": 0.02, "mixture": 0.5})
+    model = replace(MODELS["elastic_net"][0], tolerance=1e-10).fit(
+        train, {"penalty": 0.02, "mixture": 0.5}
+    )
     rows = as_block(model.recipe.encode(train, [f"{model.classes.number_sql} AS label"]).toArrow())
-    matrix = table(spark, "x array<double>, label int", *zip(model.inputs(rows)[:, 1:], rows["label"]))
+    matrix = table(
+        spark, "x array<double>, label int", *zip(model.inputs(rows)[:, 1:], rows["label"])
+    )
     mllib = LogisticRegression(regParam=0.02, elasticNetParam=0.5, standardization=False, tol=1e-9)
     expected = mllib.fit(matrix.coalesce(1).withColumn("features", array_to_vector("x")))
     assert model.weights[:, 1:] == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-3)
@@ -143,7 +147,9 @@ def weighted_gini(labels, weights):
 
 def test_every_forest_split_is_the_best_one_by_brute_force():
     random = np.random.default_rng(0)
-    x, labels, weights = random.integers(0, 7, (120, 4)) / 3, random.integers(0, 3, 120), np.array([1, 0.3, 5])
+    x, labels, weights = random.integers(0, 7, (120, 4)) / 3, random.integers(0, 3, 120), np.array(
+        [1, 0.3, 5]
+    )
     nodes, importance = forest_trees.Cell(x, labels, weights).grow(1, 1.0, 4, 2, random)
     decreases, waiting = np.zeros(4), [(0, np.arange(120))]
     while waiting:
@@ -157,7 +163,9 @@ def test_every_forest_split_is_the_best_one_by_brute_force():
 
         if node["left"] >= 0:
             left = x[rows, node["feature"]] <= node["threshold"]
-            options = [gain(values <= cut) for values in x[rows].T for cut in np.unique(values)[:-1]]
+            options = [
+                gain(values <= cut) for values in x[rows].T for cut in np.unique(values)[:-1]
+            ]
             assert gain(left) == pytest.approx(max(options))
             decreases[node["feature"]] += gain(left)
             waiting += [(node["left"], rows[left]), (node["left"] + 1, rows[~left])]
@@ -170,7 +178,9 @@ def test_a_forest_over_many_cells_uses_every_row_and_bounds_each_task(spark, tra
     copies = spark.range(1000, 1300).selectExpr("id", "'left'", "0D", "-2D", "'green'", "1", "NULL")
     learner = replace(MODELS["forest"][0], cell_rows=100, trees_per_grove=5)
     model = learner.fit(train.union(copies), {"trees": 42, "mtry": 2, "min_n": 2})
-    roots = [np.frombuffer(row.nodes, forest_trees.NODE)[: row.n_trees] for row in model.trees.collect()]
+    roots = [
+        np.frombuffer(row.nodes, forest_trees.NODE)[: row.n_trees] for row in model.trees.collect()
+    ]
     sampled = np.concatenate(roots)["n_rows"]
     assert sampled.max() <= 100 and sampled.sum() == pytest.approx(42 * 0.7 * 900, rel=0.01)
 
@@ -179,7 +189,9 @@ def test_a_forest_over_many_cells_uses_every_row_and_bounds_each_task(spark, tra
     shares = {row.feature: row.importance for row in model.importance(TASK[2]).collect()}
     assert sum(shares.values()) == pytest.approx(1) and shares["flat"] == shares["nothing"] == 0
     whole = MODELS["forest"][0].fit(train.union(copies), {"trees": 42, "mtry": 2, "min_n": 2})
-    assert shares == pytest.approx(dict(whole.importance(TASK[2])["feature", "importance"].collect()), abs=0.1)
+    assert shares == pytest.approx(
+        dict(whole.importance(TASK[2])["feature", "importance"].collect()), abs=0.1
+    )
 
 
 def test_boosting_grows_the_same_trees_spread_over_tasks_as_in_one(train, holdout):
@@ -187,14 +199,18 @@ def test_boosting_grows_the_same_trees_spread_over_tasks_as_in_one(train, holdou
     learner = MODELS["boosting"][0]
     together = learner.fit(train, settings, holdout)
     spread = replace(learner, small_fold_values=0, rows_per_shard=100).fit(train, settings, holdout)
-    assert [nodes.tolist() for nodes in spread.rounds] == [nodes.tolist() for nodes in together.rounds]
+    assert [nodes.tolist() for nodes in spread.rounds] == [
+        nodes.tolist() for nodes in together.rounds
+    ]
     assert [entry[3] for entry in spread.log] == pytest.approx([entry[3] for entry in together.log])
 
 
 def test_a_boosted_stump_has_the_best_split_and_newton_leaves(spark):
     x, y = [1.0, 2.0, 3.0, 4.0, 5.0, None, None] * 4, list("aabbbaa") * 4
     rows = table(spark, "id int, y string, x double", *zip(range(28), y, x))
-    model = BoostedTrees("y", "id", ["x"], balanced=False).fit(rows, {"max_depth": 1, "rounds": 1, "eta": 0.5})
+    model = BoostedTrees("y", "id", ["x"], balanced=False).fit(
+        rows, {"max_depth": 1, "rounds": 1, "eta": 0.5}
+    )
     root, _, left, right = model.rounds[0][:4]
     p = 4 / 7
     g, h = np.array([16 * (p - 1), 12 * p]), np.array([16, 12]) * 2 * p * (1 - p)
@@ -223,17 +239,23 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(train):
         if layout.feature[split] in known:
             goes_left = layout.low[split] <= row[layout.column[split]] < layout.high[split]
             return expected(left + (not goes_left), row, known)
-        return sum(nodes[c]["cover"] * expected(c, row, known) for c in (left, left + 1)) / nodes[at]["cover"]
+        return sum(
+            nodes[c]["cover"] * expected(c, row, known) for c in (left, left + 1)
+        ) / nodes[at]["cover"]
 
     wanted, n = np.zeros((3, slots.shape[1], len(slots))), len(columns)
     for label, i in np.ndindex(3, len(slots)):
         for feature, size in ((feature, size) for feature in columns for size in range(n)):
             for known in combinations(columns.keys() - {feature}, size):
-                change = expected(label, slots[i], {*known, feature}) - expected(label, slots[i], known)
+                change = expected(label, slots[i], {*known, feature}) - expected(
+                    label, slots[i], known
+                )
                 wanted[label, columns[feature], i] += change / (n * math.comb(n - 1, size))
     assert nodes.dtype == boosting_trees.NODE and len(nodes) > 30
     assert shapley.contributions(layout, nodes, slots, 3) == pytest.approx(wanted, abs=1e-12)
-    assert shapley.expected_values(nodes, 3) == pytest.approx([expected(k, None, ()) for k in range(3)])
+    assert shapley.expected_values(nodes, 3) == pytest.approx(
+        [expected(k, None, ()) for k in range(3)]
+    )
 
 
 def test_the_store_fits_only_when_it_must(spark, train, tmp_path):
@@ -241,9 +263,13 @@ def test_the_store_fits_only_when_it_must(spark, train, tmp_path):
     model, fits = learner.fit(train, settings), []
 
     def request(force=False):
-        return store.fit_or_load(spark, learner, str(tmp_path), lambda v: fits.append(v) or (model, settings), force)
+        return store.fit_or_load(
+            spark, learner, str(tmp_path), lambda v: fits.append(v) or (model, settings), force
+        )
 
-    assert [request().origin, request().origin, request(force=True).origin] == ["trained", "cached", "trained"]
+    assert [
+        request().origin, request().origin, request(force=True).origin
+    ] == ["trained", "cached", "trained"]
     assert request().folder == fits[1] and request().settings == settings
     max(tmp_path.glob("*/settings.json")).unlink()
     assert request().origin == "trained" and len(fits) == 3

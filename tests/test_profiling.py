@@ -35,13 +35,18 @@ def test_quantiles_are_exact_across_many_slices_with_a_hot_value(spark):
 
 def test_numeric_profile_of_odd_columns(spark):
     rows = [(1, None, 0.1), (2, NAN, 0.1), (3, INF, 0.1), (4, None, None), (None, None, None)]
-    found = by(profile.numeric_profile(table(spark, "`a.b` int, none double, same double", *rows)), "column_name")
+    found = by(
+        profile.numeric_profile(table(spark, "`a.b` int, none double, same double", *rows)),
+        "column_name",
+    )
     assert found["a.b"][3:] == pytest.approx((20, 4, 0, 0, 2.5, 1.290994, 1, 1.75, 2.5, 3.25, 4))
     assert found["none"][1:] == (0, 5, 100, 0, 0, 0, *[None] * 7)
     assert (found["same"].mean, found["same"].sd) == (0.1, 0)
 
 
-@pytest.mark.parametrize("report", [profile.numeric_profile, profile.categorical_profile, profile.mad_outliers])
+@pytest.mark.parametrize(
+    "report", [profile.numeric_profile, profile.categorical_profile, profile.mad_outliers]
+)
 def test_an_empty_table_still_has_a_row_per_column(spark, report):
     assert [row.n_values for row in report(table(spark, "x int, t string")).collect()] == [0]
 
@@ -64,7 +69,9 @@ def test_top_values_break_ties_by_code_point_and_skip_gaps(spark):
 
 
 def test_digest_tells_rows_apart_exactly_as_grouping_does(spark):
-    rows = product([None, "", "null", 'a","b'], [None, "", "b"], [None, NAN, 0.0, -0.0], [2**60, 2**60 + 1])
+    rows = product(
+        [None, "", "null", 'a","b'], [None, "", "b"], [None, NAN, 0.0, -0.0], [2**60, 2**60 + 1]
+    )
     df = table(spark, "a string, b string, x double, n long", *rows)
     assert df.select(duplicates.row_digest(df)).distinct().count() == df.distinct().count() == 72
 
@@ -86,19 +93,25 @@ def test_correlation_uses_each_pairs_own_rows_without_losing_precision(spark):
     for (a, b), row in found.items():
         both = np.isfinite(columns[a] + columns[b])
         assert row.n_rows == both.sum()
-        assert row.r == pytest.approx(np.corrcoef(columns[a][both], columns[b][both])[0, 1], abs=1e-7)
+        assert row.r == pytest.approx(
+            np.corrcoef(columns[a][both], columns[b][both])[0, 1], abs=1e-7
+        )
 
 
 def test_average_linkage_is_not_single_linkage():
     strength = np.array([[1, 0.9, 0.6], [0.9, 1, 0.85], [0.6, 0.85, 1]])
     merges = correlation.average_linkage("abc", 1 - strength)
-    assert [(m.first, m.second, round(m.height, 9)) for m in merges] == [("a", "b", 0.1), ("a", "c", 0.275)]
+    assert [(m.first, m.second, round(m.height, 9)) for m in merges] == [
+        ("a", "b", 0.1), ("a", "c", 0.275)
+    ]
 
 
 def test_collinearity_equals_brute_force_clustering(spark, small_dir, numbers):
     varying = numbers.drop(columns="row_idx").loc[:, lambda df: df.nunique() > 1]
     strength = varying.fillna(varying.mean()).corr().abs().to_dict()
-    clusters = {a: [a] for a in sorted(strength) if any(r >= 0.2 for b, r in strength[a].items() if b != a)}
+    clusters = {
+        a: [a] for a in sorted(strength) if any(r >= 0.2 for b, r in strength[a].items() if b != a)
+    }
 
     def distance(pair):
         return np.mean([1 - strength[a][b] for a in clusters[pair[0]] for b in clusters[pair[1]]])
@@ -145,7 +158,9 @@ def test_approximate_cardinality_keeps_its_error_bound(spark, small_dir, survey)
     found = by(profiling.approx_high_cardinality(spark, small_dir), "column_name")
     assert set(found) == set(survey.select_dtypes("object"))
     for name, row in found.items():
-        assert row.n_distinct == pytest.approx(len(set(survey[name]) - {None, "", "NA"}), rel=0.05, abs=2)
+        assert row.n_distinct == pytest.approx(
+            len(set(survey[name]) - {None, "", "NA"}), rel=0.05, abs=2
+        )
         assert row.n_distinct <= row.n_rows == len(survey)
         assert row.high_cardinality == (row.n_distinct > 100 or round(row.distinct_pct, 2) > 50)
 
@@ -158,7 +173,9 @@ def test_approximate_outliers_are_exact_for_the_reported_estimates(spark, small_
             assert row[2:] == (None,) * 4
             continue
         distances = abs(values - row.median)
-        assert within_rank_error(row.median, values, 0.5) and within_rank_error(row.mad, distances, 0.5)
+        assert within_rank_error(row.median, values, 0.5) and within_rank_error(
+            row.mad, distances, 0.5
+        )
         assert row.n_outliers == ((distances / row.mad > 7).sum() if row.mad else None)
 
 
@@ -171,7 +188,11 @@ def test_eta_squared_ignores_shift_and_scale(spark):
 
 def test_cramers_v_is_undefined_for_ids_and_constants(spark):
     pairs = [("p", "a")] * 30 + [("p", "b")] * 10 + [("q", "a")] * 10 + [("q", "b")] * 30
-    df = table(spark, "t string, y string, id string, flat boolean", *[(*p, str(i), True) for i, p in enumerate(pairs)])
+    df = table(
+        spark,
+        "t string, y string, id string, flat boolean",
+        *[(*p, str(i), True) for i, p in enumerate(pairs)],
+    )
     found = by(association.cramers_v(df, "y"), "feature")
     assert found["t"][1:] == pytest.approx((80, 2, 2, 20, 0.490290), abs=1e-6)
     assert found["id"][4:] == (pytest.approx(80), None)

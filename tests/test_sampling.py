@@ -19,12 +19,16 @@ def stops(spark):
 
 
 def test_sliced_positions_equal_those_of_one_window_per_class(stops):
-    one_window = F.row_number().over(Window.partitionBy("y").orderBy(sampling.draw("id", "test"))) - 1
+    one_window = F.row_number().over(
+        Window.partitionBy("y").orderBy(sampling.draw("id", "test"))
+    ) - 1
     placed = sampling.random_positions(stops, "id", "test", ["y"])
     assert_rows(placed["id", "position"], stops.select("id", one_window).collect())
 
 
-@pytest.mark.parametrize(("rounding", "expected"), [("ceil", [1603, 8, 7, 1]), ("floor", [1602, 8, 6, 0])])
+@pytest.mark.parametrize(
+    ("rounding", "expected"), [("ceil", [1603, 8, 7, 1]), ("floor", [1602, 8, 6, 0])]
+)
 def test_split_sizes_are_exact(stops, rounding, expected):
     split = sampling.stratified_split(stops, "y", "id", rounding=rounding).collect()
     trained = Counter(row.y for row in split if row.split == "train")
@@ -34,7 +38,9 @@ def test_split_sizes_are_exact(stops, rounding, expected):
 def test_fold_sizes_are_exact(stops):
     sizes = Counter(row[1:] for row in sampling.stratified_folds(stops, "y", "id").collect())
     for label, n in SIZES.items():
-        assert sorted(sizes[label, fold] for fold in range(1, 6)) == [(n + i) // 5 for i in range(5)]
+        assert sorted(sizes[label, fold] for fold in range(1, 6)) == [
+            (n + i) // 5 for i in range(5)
+        ]
     sizes = Counter(row.fold for row in sampling.random_folds(stops, "id").collect())
     assert sizes == {1: 405, 2: 405, 3: 404, 4: 404, 5: 404}
 
@@ -73,7 +79,11 @@ def test_a_flood_of_copies_gets_keys_of_its_own(spark):
 def test_the_jobs_cover_every_labelled_stop(spark, small_dir, tiny_dir):
     stops = spark.read.parquet(f"{small_dir}/model_stops.parquet").dropna(subset="stop_mainmode")
     for job in (splitting.stratified_split, splitting.stratified_folds, splitting.random_folds):
-        assert_rows(job(spark, small_dir)["stopid", "label"], stops["stopid", "stop_mainmode"].collect())
+        assert_rows(
+            job(spark, small_dir)["stopid", "label"], stops["stopid", "stop_mainmode"].collect()
+        )
     sample = splitting.sample_stops(spark, small_dir)
     assert sample.distinct().count() == 1000 and sample.exceptAll(stops[sample.columns]).isEmpty()
-    assert splitting.sample_stops(spark, tiny_dir).count() == splitting.random_folds(spark, tiny_dir).count()
+    assert splitting.sample_stops(spark, tiny_dir).count() == splitting.random_folds(
+        spark, tiny_dir
+    ).count()

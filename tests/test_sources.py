@@ -43,7 +43,10 @@ def test_every_delivered_line_is_skipped_rejected_or_accepted(spark, tmp_path, c
         with caplog.at_level(logging.INFO, "stopwise"):
             assert_rows(csv.ingest_delivery(spark, str(delivery), schema, out), ACCEPTED.values())
     assert_rows(read_published(spark, f"{out}/accepted"), ACCEPTED.values())
-    assert_rows(read_published(spark, f"{out}/quarantine"), [("stops.csv", *pair) for pair in REJECTED.items()])
+    assert_rows(
+        read_published(spark, f"{out}/quarantine"),
+        [("stops.csv", *pair) for pair in REJECTED.items()],
+    )
     assert "Of 23 lines, 3 were skipped, 12 rejected and 8 accepted" in caplog.text
 
 
@@ -72,7 +75,9 @@ def test_an_export_reads_back_exactly(spark, tmp_path, declared):
     texts = [" padded ", 'say "hi", \\', "two\nlines", "two\r\nlines", "#1 😀", None]
     rows = list(zip(texts, [0.1, NAN, -INF, 1e-300, None, 1.0], [1, None, -5, 2**60, 0, 0]))
     df = table(spark, "`a.b` string, x double, n long", *rows)
-    loaded = csv.read_csv(spark, csv.publish_csv(df, str(tmp_path)), df.schema if declared else None)
+    loaded = csv.read_csv(
+        spark, csv.publish_csv(df, str(tmp_path)), df.schema if declared else None
+    )
     assert loaded.dtypes == df.dtypes
     assert_rows(loaded, rows)
 
