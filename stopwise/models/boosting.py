@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.derived import argmax_class
+from stopwise.functions.missing import finite
+from stopwise.functions.sql import literal
 from stopwise.models import boosting_runs, shapley
 from stopwise.models.base import Fold, Learner, Model, Scores, Settings, Validator, fold_scores
 from stopwise.models.blocks import ROWS_PER_SHARD, Block, Blocks, encode_folds, score_rows
 from stopwise.models.boosting_runs import Outcome
 from stopwise.models.boosting_trees import NODE, Fit, Layout, softmax, tree_values
+from stopwise.operators.distribution import Distribution
 from stopwise.operators.recipes import Recipe, boosting_recipe
 from stopwise.session import concurrently
 from stopwise.sources import workspace
@@ -187,7 +191,8 @@ class BoostedTrees(Learner):
                 for f in folds
             ],
         )
-        encoded = encode_folds(self, folds, recipes).persist()
+        encoded = encode_folds(self, folds, recipes)
+        layouts = _layouts(encoded, folds, recipes)
         is_small = n_rows * (len(self.features) + len(folds[0].classes)) <= self.small_fold_values
         run_all = boosting_runs.run_side_by_side if is_small else boosting_runs.run_spread
 
@@ -199,44 +204,40 @@ class BoostedTrees(Learner):
             fits = [self._fit(f, layouts[f.number], settings) for settings in trials for f in folds]
             return list(zip(fits, run_all(blocks, fits, keep_trees)))
 
-        try:
-            layouts = _layouts(encoded, folds, recipes)
-            with Blocks.pack(encoded, folds, to_slots, self.rows_per_shard) as blocks:
-                blocks.table.count()
-                encoded.unpersist()
-                yield recipes, run
-        finally:
-            encoded.unpersist()
+        with Blocks.pack(encoded, folds, to_slots, self.rows_per_shard) as blocks:
+            yield recipes, run
 
     def _fit(self, fold: Fold, layout: Layout, settings: Settings) -> Fit:
         classes = fold.classes
         weights = np.array(classes.balanced_weights) if self.balanced else np.ones(len(classes))
         totals = np.maximum(weights * classes.sizes, 0.5)
-        return Fit(
-            fold.number, layout, weights, np.log(totals / totals.sum()), self.seed, **settings
-        )
+        base_margins = np.log(totals / totals.sum())
+        return Fit(fold.number, layout, weights, base_margins, self.seed, **settings)
 
 
 def _layouts(encoded: DataFrame, folds: list[Fold], recipes: list[Recipe]) -> dict[int, Layout]:
-    """Each fold's slots, from quantile sketches of its training rows."""
-    sketches = (
+    """Each fold's slots, from the exact quantiles of its training rows."""
+    names = [name for recipe in recipes for name in recipe.numbers]
+    starts = accumulate((len(recipe.numbers) for recipe in recipes), initial=0)
+    first = {fold.number: start for fold, start in zip(folds, starts)}
+    cells = (
         encoded.where("NOT held_out")
-        .select("fold", F.posexplode("numbers").alias("column_no", "value"))
-        .withColumn("value", F.expr("nanvl(value, NULL)"))
-        .groupBy("fold", "column_no")
-        .agg(
-            F.array_distinct(F.percentile_approx("value", CUT_QUANTILES)).alias("cuts"),
-            F.expr("count(value) < count(*) AS has_gaps"),
-        )
+        .selectExpr(f"{literal(first)}[fold] AS first", "posexplode(numbers) AS (i, number)")
+        .selectExpr("first + i AS column_no", f"{finite('number')} AS value")
     )
-    found = {(row.fold, row.column_no): row for row in sketches.collect()}
-    layouts = {}
-    for fold, recipe in zip(folds, recipes):
-        columns = [found[fold.number, j] for j in range(len(recipe.numbers))]
-        cuts, has_gaps = [row.cuts or [] for row in columns], [row.has_gaps for row in columns]
-        layouts[fold.number] = Layout(cuts, has_gaps, recipe.one_hot.widths)
+    distribution = Distribution.of_cells(cells, names)
+    gaps = distribution.counts.where("value IS NULL").select("column_no", "value")
+    found: list[set] = [set() for _ in names]
+    for column_no, value in distribution.cut_points(CUT_QUANTILES).union(gaps).collect():
+        found[column_no].add(value)
+
+    def layout(fold: Fold, recipe: Recipe) -> Layout:
         recipe.one_hot.require_model_width()
-    return layouts
+        own = found[first[fold.number] :][: len(recipe.numbers)]
+        cuts, has_gaps = [sorted(values - {None}) for values in own], [None in v for v in own]
+        return Layout(cuts, has_gaps, recipe.one_hot.widths)
+
+    return {fold.number: layout(fold, recipe) for fold, recipe in zip(folds, recipes)}
 
 
 def _scores(outcome: Outcome) -> Scores:

@@ -56,7 +56,7 @@ def _boost(fit: Fit, rows: _SpreadRows | _CopiedRows) -> tuple[list[np.ndarray],
             if not len(frontier):
                 break
         rounds.append(nodes)
-        progress.append(rows.add_round(nodes))
+        progress.append(rows.add_round(round_no, nodes))
         improved = not n_kept or progress[-1][watched, 0] < progress[n_kept - 1][watched, 0]
         if fit.patience is None or improved:
             n_kept = round_no
@@ -65,13 +65,18 @@ def _boost(fit: Fit, rows: _SpreadRows | _CopiedRows) -> tuple[list[np.ndarray],
     return rounds[:n_kept], np.array(progress), n_kept
 
 
-def _with_margins(fit: Fit, block: Block) -> Block:
-    return block | {"margins": np.tile(fit.base_margins[:, None], len(block["label"]))}
+def _with_margins(fit: Fit, margins: np.ndarray, next_round: int, block: Block) -> Block:
+    block = block | {"margins": margins}
+    return block | fit.gradients(block, next_round)
 
 
-def _after_round(fit: Fit, nodes: np.ndarray, block: Block) -> Block:
+def _at_start(fit: Fit, block: Block) -> Block:
+    return _with_margins(fit, np.tile(fit.base_margins[:, None], len(block["label"])), 1, block)
+
+
+def _after_round(fit: Fit, round_no: int, nodes: np.ndarray, block: Block) -> Block:
     steps = trees.tree_values(fit.layout, nodes, block["slots"], len(fit.class_weights))
-    return block | {"margins": block["margins"] + steps}
+    return _with_margins(fit, block["margins"] + steps, round_no + 1, block)
 
 
 class _SpreadRows:
@@ -80,7 +85,7 @@ class _SpreadRows:
     def __init__(self, fit: Fit, blocks: Blocks) -> None:
         self.fit, self.held = fit, ExitStack()
         self.blocks = Blocks(blocks.table.where(F.col("fold") == fit.fold), blocks.n_shards)
-        self._rewrite(partial(_with_margins, fit))
+        self._rewrite(partial(_at_start, fit))
 
     def _rewrite(self, change) -> None:
         with ExitStack() as new:
@@ -100,8 +105,7 @@ class _SpreadRows:
         size = _SLOTS_PER_PIECE // max(fit.layout.n_slots, 1) + 1
 
         def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-            walk = Walk(fit.layout, block["slots"], fit.gradients(block, round_no))
-            histograms = walk.histograms(nodes, wanted)
+            histograms = Walk(fit.layout, block).histograms(nodes, wanted)
             for first in range(0, len(wanted), size):
                 yield first, histograms[first : first + size].view(float)
 
@@ -113,9 +117,9 @@ class _SpreadRows:
         pieces = self.blocks.total(summarise, choose)
         return np.concatenate([pieces[first] for first in sorted(pieces)]).view(trees.SPLIT)
 
-    def add_round(self, nodes: np.ndarray) -> np.ndarray:
+    def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
         fit = self.fit
-        self._rewrite(partial(_after_round, fit, nodes))
+        self._rewrite(partial(_after_round, fit, round_no, nodes))
         return self.blocks.total(lambda block: [(0, fit.progress(block))])[0].reshape(2, -1)
 
 
@@ -123,12 +127,12 @@ class _CopiedRows:
     """A small fold inside a task. Of two children, the heavier one's histogram is a subtraction."""
 
     def __init__(self, fit: Fit, block: Block) -> None:
-        self.fit, self.block, self.walk = fit, _with_margins(fit, block), None
+        self.fit, self.block, self.walk = fit, _at_start(fit, block), None
 
     def best_splits(self, round_no: int, nodes: np.ndarray, frontier: np.ndarray) -> np.ndarray:
         fit = self.fit
         if self.walk is None:
-            self.walk = Walk(fit.layout, self.block["slots"], fit.gradients(self.block, round_no))
+            self.walk = Walk(fit.layout, self.block)
             self.offered = fit.offered_splits(round_no)
             histograms = self.walk.histograms(nodes, frontier)
         else:
@@ -144,8 +148,8 @@ class _CopiedRows:
         self.frontier, self.histograms = frontier, histograms
         return trees.best_splits(fit, histograms, self.offered[nodes["label"][frontier]])
 
-    def add_round(self, nodes: np.ndarray) -> np.ndarray:
-        self.block, self.walk = _after_round(self.fit, nodes, self.block), None
+    def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
+        self.block, self.walk = _after_round(self.fit, round_no, nodes, self.block), None
         return self.fit.progress(self.block)
 
 

@@ -74,7 +74,7 @@ class Layout:
         own = np.zeros((len(numbers), len(self.starts) - 1), np.int64)
         for j, limits in enumerate(self.cuts):
             values = numbers[:, j]
-            own[:, j] = np.where(np.isnan(values), 0, np.searchsorted(limits, values) + 1)
+            own[:, j] = np.where(np.isfinite(values), np.searchsorted(limits, values) + 1, 0)
         firsts = np.cumsum([0, *self.widths])[:-1]
         own[:, len(self.cuts) :] = np.where(positions < 0, 0, positions - firsts + 1)
         return (own + self.starts[:-1]).astype(np.min_scalar_type(self.n_slots))
@@ -107,8 +107,8 @@ class Fit:
         lots = random.random((len(self.class_weights), n_features))
         return (lots <= np.partition(lots, last)[:, [last]]).take(self.layout.feature, axis=1)
 
-    def gradients(self, block: Block, round_no: int) -> np.ndarray:
-        """Per class and row. Held-out rows, and those that a tree did not draw, have 0."""
+    def gradients(self, block: Block, round_no: int) -> Block:
+        """The non-zero ``gradients`` of the rows that each tree draws, and their ``places``."""
         p, n_classes = softmax(block["margins"]), len(self.class_weights)
         random = np.random.default_rng([self.seed, round_no, 1])
 
@@ -119,11 +119,10 @@ class Fit:
         weight = np.where(block["held_out"], 0.0, self.class_weights[block["label"]] * _GRID)
         if self.subsample < 1:
             weight = weight * (uniform() < self.subsample)
-        pairs, nudge = np.empty(p.shape, complex), uniform()
-        is_class = block["label"] == np.arange(n_classes)[:, None]
-        pairs.real = np.floor(weight * (p - is_class) + nudge) / _GRID
-        pairs.imag = np.floor(weight * 2 * p * (1 - p) + nudge) / _GRID
-        return pairs
+        is_class, nudge = block["label"] == np.arange(n_classes)[:, None], uniform()
+        g, h = np.floor(weight * (p - is_class) + nudge), np.floor(2 * weight * p * (1 - p) + nudge)
+        places = np.flatnonzero((g != 0) | (h != 0))
+        return {"gradients": (g.take(places) + 1j * h.take(places)) / _GRID, "places": places}
 
     def progress(self, block: Block) -> np.ndarray:
         """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
@@ -182,10 +181,11 @@ def tree_values(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes:
 class Walk:
     """A block's non-zero gradients, following a round's trees down as they grow."""
 
-    def __init__(self, layout: Layout, slots: np.ndarray, gradients: np.ndarray) -> None:
-        self.layout, self.slots = layout, slots
-        self.at, self.rows = np.nonzero(gradients != 0)
-        self.gradients = gradients[self.at, self.rows]
+    def __init__(self, layout: Layout, block: Block) -> None:
+        self.layout, self.slots = layout, block["slots"]
+        # An unpickled array has its own copy of the dtype, which makes ``np.add.at`` far slower.
+        self.gradients = block["gradients"].view(complex)
+        self.at, self.rows = np.divmod(block["places"], len(self.slots))
 
     def histograms(self, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The summed gradients per slot, for some of the trees' present leaves."""

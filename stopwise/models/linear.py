@@ -18,6 +18,7 @@ from stopwise.models.base import Fold, Learner, Model, Settings, Validator, conf
 from stopwise.models.blas import one_blas_thread
 from stopwise.models.blocks import Block, Blocks, as_block, encode_folds, score_rows, subset
 from stopwise.operators.recipes import Recipe, elastic_net_recipe, svm_recipe
+from stopwise.operators.sampling import draw_limit
 from stopwise.session import concurrently
 from stopwise.sources import workspace
 
@@ -205,7 +206,8 @@ class KernelSvm(_LinearLearner):
     @one_blas_thread()
     def _problems(self, encoded, folds, recipes, trials) -> list[newton.Problem]:
         rank = F.row_number().over(Window.partitionBy("fold").orderBy("draw"))
-        ranked = encoded.where("NOT held_out").withColumn("rank_no", rank)
+        limit = draw_limit(self.n_landmarks, min(fold.classes.n_rows for fold in folds))
+        ranked = encoded.where(f"NOT held_out AND draw <= {limit}").withColumn("rank_no", rank)
         sample = as_block(
             ranked.where(F.col("rank_no") <= self.n_landmarks).toArrow().sort_by("draw")
         )

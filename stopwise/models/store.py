@@ -32,7 +32,7 @@ def fingerprint(df: DataFrame) -> str:
     """A name for a table's content that does not depend on the order of its rows."""
     # The hash skips nulls, so it is also told where they are.
     values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, df.columns))
-    totals = df.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(20)))").first()
+    totals = df.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(28)))").first()
     return signature(df.dtypes, *map(str, totals))
 
 

@@ -211,6 +211,6 @@ def cap_iqr(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     for name, row in collect_per_column(quartiles, columns).items():
         reach = k * (row["q3"] - row["q1"])
         if 0 < reach < math.inf:
-            x, low, high = capped[name], literal(row["q1"] - reach), literal(row["q3"] + reach)
-            capped[name] = f"IF({x} IS NULL, NULL, least(greatest({quoted(name)}, {low}), {high}))"
+            x, low, high = quoted(name), literal(row["q1"] - reach), literal(row["q3"] + reach)
+            capped[name] = f"IF({x} <= double('inf'), least(greatest({x}, {low}), {high}), NULL)"
     return with_expressions(df, capped)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.missing import finite
+from stopwise.functions.sql import literal
 from stopwise.operators.columns import Rule, collect_per_column, melt_numbers, per_column
 from stopwise.operators.ranking import in_slices, slice_offsets
 
@@ -48,34 +49,54 @@ class Distribution:
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], rule: Rule = finite) -> Distribution:
-        counts = value_counts(melt_numbers(df, columns, rule))
-        return cls(columns, in_slices(counts, "column_no", "value"))
+        return cls.of_cells(melt_numbers(df, columns, rule), columns)
+
+    @classmethod
+    def of_cells(cls, cells: DataFrame, columns: Sequence[str]) -> Distribution:
+        return cls(columns, in_slices(value_counts(cells), "column_no", "value"))
 
     def quantiles(self, **shares: float) -> DataFrame:
         """One row per column that has values: ``column_no``, ``n_values`` and each named quantile.
 
         Quantile q interpolates the sorted values at position q * (n - 1), counted from 0.
         """
-        values = self.counts.where("value IS NOT NULL")
         positions = {name: f"{float(share)}D * (group_size - 1)" for name, share in shares.items()}
         holds_a_position = " OR ".join(
             f"(slice_offset <= ceil({position}) AND floor({position}) < slice_offset + slice_size)"
             for position in positions.values()
         )
-        # At most two slices per column and quantile.
-        wanted = slice_offsets(values, ["column_no"], F.sum("n")).where(holds_a_position)
+        return (
+            self._running_counts(holds_a_position)
+            .groupBy("column_no")
+            .agg(
+                F.max("group_size").alias("n_values"),
+                *(_value_at(position).alias(name) for name, position in positions.items()),
+            )
+        )
+
+    def cut_points(self, shares: Sequence[float]) -> DataFrame:
+        """``column_no`` and each ``value`` at which the column's running count passes a share."""
+
+        def passes(before: str, after: str) -> str:
+            mark = "share * group_size"
+            return f"exists({literal(shares)}, share -> {before} <= {mark} AND {mark} < {after})"
+
+        counts = self._running_counts(passes("slice_offset", "slice_offset + slice_size"))
+        return counts.where(passes("n_so_far - n", "n_so_far")).select("column_no", "value")
+
+    def _running_counts(self, slice_is_wanted: str) -> DataFrame:
+        """The value counts of some slices, with ``n_so_far`` and ``group_size`` of their column."""
+        values = self.counts.where("value IS NOT NULL")
+        # Callers want at most two slices per column and quantile, which bounds the broadcast.
+        wanted = slice_offsets(values, ["column_no"], F.sum("n")).where(slice_is_wanted)
         so_far = (
             Window.partitionBy("column_no", "slice")
             .orderBy("value")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        ranked = values.join(F.broadcast(wanted), ["column_no", "slice"]).withColumn(
+        return values.join(F.broadcast(wanted), ["column_no", "slice"]).withColumn(
             "n_so_far", F.col("slice_offset") + F.sum("n").over(so_far)
         )
-        return ranked.groupBy("column_no").agg(
-            F.max("group_size").alias("n_values"),
-            *(_value_at(position).alias(name) for name, position in positions.items()),
-        )
 
     def medians(self, min_values: int = 1) -> dict[str, float]:
         """The median of every column that has enough values."""

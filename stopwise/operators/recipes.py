@@ -44,8 +44,8 @@ class Recipe:
         return df
 
     def encode(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The ``keep`` expressions, ``numbers`` with NaN for gaps, and indicator ``positions``."""
-        numbers = ", ".join(f"nvl({finite(quoted(name))}, double('nan'))" for name in self.numbers)
+        """The ``keep`` expressions, ``numbers`` with NaN for null, and indicator ``positions``."""
+        numbers = ", ".join(f"nvl({quoted(name)}, double('nan'))" for name in self.numbers)
         return self.one_hot.transform(self.prepare(df)).selectExpr(
             *keep, f"CAST(array({numbers}) AS array<double>) AS numbers", "positions"
         )
@@ -94,15 +94,19 @@ class Recipe:
 
     def sparse_matrix(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per row and ``slot``: ``feature`` and ``value``, without the indicators that are 0."""
-        cells = [
-            f"struct({slot}, {literal(name)}, {finite(quoted(name))})"
-            for slot, name in enumerate(self.numbers)
-        ] + [
-            f"struct(nullif(positions[{i}], -1) + {len(self.numbers)}, "
-            f"concat({literal(name + '=')}, {quoted(name)}), 1D)"
-            for i, name in enumerate(self.one_hot.maps)
-        ]
-        return _stack_cells(self.one_hot.transform(self.prepare(df)), keep, cells)
+        n, names = len(self.numbers), literal([*self.numbers, *self.one_hot.maps])
+        levels = ", ".join(f"string({quoted(name)})" for name in self.one_hot.maps)
+        return (
+            self.encode(df, [*keep, f"array({levels}) AS levels"])
+            .selectExpr(*keep, "levels", "posexplode(concat(numbers, positions)) AS (i, x)")
+            .where(f"i < {n} OR x >= 0")
+            .selectExpr(
+                *keep,
+                f"IF(i < {n}, i, int(x) + {n}) AS slot",
+                f"concat_ws('=', {names}[i], get(levels, i - {n})) AS feature",
+                f"IF(i < {n}, {finite('x')}, 1D) AS value",
+            )
+        )
 
     def dense_matrix(self, df: DataFrame, keep: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Per row and ``slot``: ``feature`` and ``value``, each input expanded where it stands."""
@@ -148,12 +152,6 @@ class Recipe:
         return cls(steps=steps, one_hot=restore("OneHot", document.pop("one_hot")), **document)
 
 
-def _stack_cells(df: DataFrame, keep: Sequence[str], cells: Sequence[str]) -> DataFrame:
-    kind = "array<struct<slot int, feature string, value double>>"
-    stacked = df.selectExpr(*keep, f"inline(CAST(array({', '.join(cells)}) AS {kind}))")
-    return stacked.where("slot IS NOT NULL")
-
-
 def _by_kind(train: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     numeric = set(numeric_columns(train))
     return [f for f in features if f in numeric], [f for f in features if f not in numeric]

@@ -98,6 +98,17 @@ def random_folds(df: DataFrame, key: str, k: int = FOLDS, seed: int = SEED) -> D
     return placed.withColumn("fold", fold).drop("position", "group_size")
 
 
+def draw_limit(n: int, n_rows: int) -> int:
+    """A bound that the n lowest of so many draws stay under, but for a chance below 1e-30.
+
+    Filtering by it first spares a top-n step from gathering n rows from every task of the scan.
+    """
+    return min(2**63 - 1, (2 * n + 100) * 2**64 // max(n_rows, 1) - 2**63)
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
-    """Exactly n rows, or all if there are fewer. Every task keeps only its n lowest draws."""
-    return df.orderBy(draw(key, "sample", seed), quoted(key)).limit(n)
+    """Exactly n rows, or all if there are fewer: those with the lowest draws."""
+    drawn, n_rows = draw(key, "sample", seed), df.count()
+    lowest = df.where(drawn <= draw_limit(n, n_rows))
+    candidates = lowest if lowest.count() >= min(n, n_rows) else df
+    return candidates.orderBy(drawn, quoted(key)).limit(n)

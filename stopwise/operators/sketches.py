@@ -1,4 +1,7 @@
-"""Approximate profiles. Each task sends one fixed-size sketch per column, whatever it has read."""
+"""Approximate profiles. Each task sends one fixed-size sketch per column, whatever it has read.
+
+Sketches are merged in two steps, so that no reducer gets one from every task of a huge scan.
+"""
 
 from __future__ import annotations
 
@@ -19,30 +22,56 @@ from stopwise.operators.columns import (
     per_column,
 )
 
-# Quantiles are off by at most 1/5000 in rank; distinct counts have a standard error of 0.6%.
-QUANTILE_ACCURACY = 5000
+# Quantiles are within 0.04% in rank and distinct counts within 1.5%, 99 times out of 100.
+KLL_SIZE = 8000
 HLL_LOG_BUCKETS = 15
 
-_N_DISTINCT = f"""least(count(value), hll_sketch_estimate(
-    hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {HLL_LOG_BUCKETS})))"""
+_TASKS_PER_MERGE = 500
+
+# Each figure with how it is taken from values, and how partial figures are merged.
+_FIGURES = {
+    "n_rows": ("count(*)", "sum"),
+    "n_values": ("count(value)", "sum"),
+    "min_value": ("min(value)", "min"),
+    "max_value": ("max(value)", "max"),
+    "total": ("sum(value)", "sum"),
+    "levels": (
+        f"hll_sketch_agg(IF(value IS NULL, NULL, xxhash64(value)), {HLL_LOG_BUCKETS})",
+        "hll_union_agg",
+    ),
+    "ranks": (f"kll_sketch_agg_double(value, {KLL_SIZE})", "kll_merge_agg_double"),
+}
+_N_DISTINCT = "least(n_values, hll_sketch_estimate(levels)) AS n_distinct"
+
+
+def _sketch(cells: DataFrame, *figures: str) -> DataFrame:
+    merge = F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
+    return (
+        cells.withColumn("merge_no", merge)
+        .groupBy("column_no", "merge_no")
+        .agg(*(F.expr(_FIGURES[name][0]).alias(name) for name in figures))
+        .groupBy("column_no")
+        .agg(*(F.expr(f"{_FIGURES[name][1]}({name})").alias(name) for name in figures))
+    )
+
+
+def _quantile(share: float, name: str) -> str:
+    return f"kll_sketch_get_quantile_double(ranks, {share}D) AS {name}"
 
 
 def approx_numeric_profile(df: DataFrame) -> DataFrame:
     """Exact count, range and mean of numeric columns, with estimated quartiles and levels."""
     columns = numeric_columns(df)
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    figures = (
-        melt_numbers(df, columns)
-        .where("value IS NOT NULL")
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean"),
-            F.expr(_N_DISTINCT).alias("n_distinct"),
-            *(quartiles[i].alias(name) for i, name in enumerate(("p25", "median", "p75"))),
-        )
+    cells = melt_numbers(df, columns).where("value IS NOT NULL")
+    exact = ["n_values", "min_value", "max_value"]
+    figures = _sketch(cells, *exact, "total", "levels", "ranks").selectExpr(
+        "column_no",
+        *exact,
+        "total / n_values AS mean",
+        _N_DISTINCT,
+        _quantile(0.25, "p25"),
+        _quantile(0.5, "median"),
+        _quantile(0.75, "p75"),
     )
     return name_columns(figures, columns, ["n_values", "n_distinct"])
 
@@ -50,11 +79,8 @@ def approx_numeric_profile(df: DataFrame) -> DataFrame:
 def approx_high_cardinality(df: DataFrame) -> DataFrame:
     """The estimated number of levels of non-numeric columns, and whether they are too many."""
     columns = categorical_columns(df)
-    counts = (
-        melt_text(df, columns, exported)
-        .groupBy("column_no")
-        .agg(F.count("*").alias("n_rows"), F.expr(_N_DISTINCT).alias("n_distinct"))
-    )
+    sketches = _sketch(melt_text(df, columns, exported), "n_rows", "n_values", "levels")
+    counts = sketches.selectExpr("column_no", "n_rows", _N_DISTINCT)
     return profile.flag_high_cardinality(name_columns(counts, columns, ["n_rows", "n_distinct"]))
 
 
@@ -75,9 +101,6 @@ def approx_mad_outliers(
 
 
 def _approx_medians(cells: DataFrame, columns: Sequence[str], min_values: int) -> dict[str, float]:
-    medians = cells.groupBy("column_no").agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median"),
-    )
-    found = collect_per_column(medians.where(F.col("n_values") >= min_values), columns)
+    enough = _sketch(cells, "n_values", "ranks").where(F.col("n_values") >= max(1, min_values))
+    found = collect_per_column(enough.selectExpr("column_no", _quantile(0.5, "median")), columns)
     return {name: row["median"] for name, row in found.items()}

@@ -157,9 +157,9 @@ def parse_lines(
     lines: DataFrame, schema: StructType, null_tokens: Sequence[str] = DELIVERY_TOKENS
 ) -> DataFrame:
     """Every line but headers and empty ones, with its typed ``record`` or else its ``problem``."""
-    texts = {
-        field.name: _field_text(f"get(raw, {i})", null_tokens) for i, field in enumerate(schema)
-    }
+    unquoted = f"transform(raw, field -> {_field_text('field', null_tokens)})"
+    records = _split_records(lines, schema.names).selectExpr("*", computed_once(unquoted, "texts"))
+    texts = {name: f"get(texts, {i})" for i, name in enumerate(schema.names)}
     values = {field.name: _typed(texts[field.name], field) for field in schema}
     bad_values = [
         f"IF({texts[name]} IS NOT NULL AND {values[name]} IS NULL, {literal('bad ' + name)}, NULL)"
@@ -167,7 +167,7 @@ def parse_lines(
         if schema[name].dataType.typeName() != "string"
     ]
     record = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
-    return _split_records(lines, schema.names).selectExpr(
+    return records.selectExpr(
         *map(quoted, lines.columns),
         f"coalesce({', '.join(['problem', *bad_values])}) AS problem",
         f"struct({record}) AS record",

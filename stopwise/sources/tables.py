@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 from stopwise.sources import workspace
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    return workspace.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    location = workspace.require(spark, f"{data_dir}/{name}.parquet", f"table {name}")
-    return spark.read.parquet(location)
+    return spark.read.parquet(table_location(spark, data_dir, name))
 
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

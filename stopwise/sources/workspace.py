@@ -56,6 +56,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """The rows as a Parquet table for the length of the block, to be read often and by column."""
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

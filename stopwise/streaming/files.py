@@ -6,22 +6,22 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from stopwise.sources import workspace
+from stopwise.sources.tables import table_location
 
-# The deliveries that arrive before each run of a backfill.
-BACKFILL_RUNS = ((0, 1), (2,))
+BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def arriving_files(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
 ) -> DataFrame:
-    """The rows of the files that appear anywhere under the inbox."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    """The rows of the files that appear in the inbox."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
@@ -33,23 +33,38 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def backfill(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], folder: str) -> None:
-    """Feed a stored table to a streaming job in several deliveries, restarting the job on the way.
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+) -> None:
+    """Feed a stored table to a streaming job in several batches, from ``folder/checkpoint`` on.
 
-    The job's ``inbox`` and ``checkpoint`` stay in the folder, so it can go on with live files.
+    A table of several files is its own inbox. One that has too few is cut into files, which are
+    handed to ``folder/inbox`` in two deliveries. Either way, a second call only does what is left.
     """
-    spark, n_deliveries = table.sparkSession, sum(map(len, BACKFILL_RUNS))
-    inbox = f"{folder}/inbox"
-    with workspace.scratch_folder(spark, "backfill") as staging:
-        dealt = table.withColumn("delivery", F.expr(f"pmod(hash(*), {n_deliveries})"))
-        dealt.write.partitionBy("delivery").parquet(f"{staging}/rows")
-        n_files = workspace.count_files(spark, f"{staging}/rows/*/*.parquet")
-        for deliveries in BACKFILL_RUNS:
-            due = [n for n in deliveries if workspace.exists(spark, f"{staging}/rows/delivery={n}")]
-            for n in due:
-                workspace.move(spark, f"{staging}/rows/delivery={n}", f"{inbox}/backfill-{n}")
-            if due:
-                stream = arriving_files(
-                    spark, inbox, table.schema, math.ceil(n_files / n_deliveries)
-                )
-                catch_up(job(stream), f"{folder}/checkpoint")
+    location = table_location(spark, data_dir, table)
+    rows = spark.read.parquet(location)
+
+    def run(inbox: str, n_files: int) -> None:
+        files_per_batch = min(MAX_FILES_PER_BATCH, math.ceil(n_files / BACKFILL_BATCHES))
+        stream = arriving_files(spark, inbox, rows.schema, files_per_batch)
+        catch_up(job(stream), f"{folder}/checkpoint")
+
+    n_files = workspace.count_files(spark, f"{location}/*.parquet")
+    if n_files >= BACKFILL_BATCHES:
+        run(location, n_files)
+        return
+
+    pending = workspace.current_version(spark, f"{folder}/pending")
+    if pending is None:
+        with workspace.new_version(spark, f"{folder}/pending") as pending:
+            rows_per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pending)
+    names = [name for name in workspace.list_folder(spark, pending) if name.endswith(".parquet")]
+    for delivery in [names[:-1], names[-1:]] if len(names) > 1 else [names]:
+        for name in delivery:
+            workspace.move(spark, f"{pending}/{name}", f"{folder}/inbox/{name}")
+        run(f"{folder}/inbox", workspace.count_files(spark, f"{folder}/inbox/*.parquet"))

@@ -89,7 +89,7 @@ def stream_confusion_counts(
 ) -> DataFrame:
     """Keep daily confusion counts per model while predictions arrive, late ones included."""
     counts = DailyConfusion(out_dir or workspace.new_folder(spark, "confusion-stream"))
-    backfill(read_table(spark, data_dir, "stop_predictions"), counts.writer, counts.folder)
+    backfill(spark, data_dir, "stop_predictions", counts.writer, counts.folder)
     return counts.read(spark)
 
 
@@ -97,5 +97,5 @@ def stream_best_trials(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep the leading trial of every running search current while fold results arrive."""
     folder = out_dir or workspace.new_folder(spark, "leader-stream")
     board = Leaderboard(folder, read_table(spark, data_dir, "tuning_trials"))
-    backfill(read_table(spark, data_dir, "fold_metrics"), board.writer, folder)
+    backfill(spark, data_dir, "fold_metrics", board.writer, folder)
     return board.read(spark)

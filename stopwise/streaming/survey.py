@@ -23,7 +23,7 @@ from stopwise.operators.columns import (
 from stopwise.operators.duplicates import row_digest
 from stopwise.plans.catalogue import GOOD_SETTINGS, STOP_AND_TRUTH, learner_for
 from stopwise.plans.features import MODEL_FEATURES
-from stopwise.plans.inputs import Waves, read_survey
+from stopwise.plans.inputs import Waves
 from stopwise.sources import workspace
 from stopwise.streaming.files import backfill
 from stopwise.streaming.upserts import UpsertTable, read_if_present
@@ -135,7 +135,7 @@ def stream_survey_quality(
 ) -> DataFrame:
     """Keep the quality figures of every column current while survey returns arrive."""
     monitor = QualityMonitor(out_dir or workspace.new_folder(spark, "quality-stream"))
-    backfill(read_survey(spark, data_dir), monitor.writer, monitor.folder)
+    backfill(spark, data_dir, "survey_stops", monitor.writer, monitor.folder)
     return monitor.read(spark)
 
 
@@ -144,7 +144,7 @@ def stream_prepare_stops(
 ) -> DataFrame:
     """Clean arriving stops, derive the model features, and store each different stop once."""
     stops = PreparedStops(out_dir or workspace.new_folder(spark, "prepare-stream"))
-    backfill(read_survey(spark, data_dir), stops.writer, stops.folder)
+    backfill(spark, data_dir, "survey_stops", stops.writer, stops.folder)
     log.info("Dropped %d rows without a travel mode", stops.read(spark, "dropped").count())
     return stops.read(spark)
 
@@ -159,5 +159,5 @@ def stream_score_stops(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, learner, folder, lambda _: (learner.fit(waves.train, settings), settings)
     )
     scored = ScoredStops(out_dir, store.load_result(spark, learner, folder).model)
-    backfill(waves.holdout, scored.writer, out_dir)
+    backfill(spark, data_dir, "holdout_stops", scored.writer, out_dir)
     return scored.read(spark)
