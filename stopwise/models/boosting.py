@@ -20,7 +20,7 @@ from stopwise.models import boosting_runs, shapley
 from stopwise.models.base import Fold, Learner, Model, Scores, Settings, Validator, fold_scores
 from stopwise.models.blocks import ROWS_PER_SHARD, Block, Blocks, encode_folds, score_rows
 from stopwise.models.boosting_runs import Outcome
-from stopwise.models.boosting_trees import NODE, Fit, Layout, softmax, tree_values
+from stopwise.models.boosting_trees import NODE, Fit, Layout, find_leaves, softmax
 from stopwise.operators.distribution import Distribution
 from stopwise.operators.recipes import Recipe, boosting_recipe
 from stopwise.session import concurrently
@@ -50,7 +50,8 @@ class BoostedModel(Model):
 
         def margins(slots: np.ndarray) -> np.ndarray:
             start = np.tile(base[:, None], len(slots))
-            return sum((tree_values(layout, nodes, slots, len(base)) for nodes in rounds), start)
+            steps = (n["value"].take(find_leaves(layout, n, slots, len(base))) for n in rounds)
+            return sum(steps, start)
 
         return margins
 

@@ -49,12 +49,13 @@ def _boost(fit: Fit, rows: _SpreadRows | _CopiedRows) -> tuple[list[np.ndarray],
     rounds, progress, n_kept = [], [], 0
     for round_no in range(1, fit.rounds + 1):
         frontier = np.arange(n_classes)
-        nodes = trees.leaves(fit, frontier, np.zeros(n_classes, complex))
+        nodes = trees.new_leaves(frontier)
         for _ in range(fit.max_depth):
             found = rows.best_splits(round_no, nodes, frontier)
             nodes, frontier = trees.add_level(fit, nodes, frontier, found)
             if not len(frontier):
                 break
+        nodes = trees.with_values(fit, nodes, rows.leaf_sums(round_no, nodes))
         rounds.append(nodes)
         progress.append(rows.add_round(round_no, nodes))
         improved = not n_kept or progress[-1][watched, 0] < progress[n_kept - 1][watched, 0]
@@ -74,8 +75,11 @@ def _at_start(fit: Fit, block: Block) -> Block:
     return _with_margins(fit, np.tile(fit.base_margins[:, None], len(block["label"])), 1, block)
 
 
-def _after_round(fit: Fit, round_no: int, nodes: np.ndarray, block: Block) -> Block:
-    steps = trees.tree_values(fit.layout, nodes, block["slots"], len(fit.class_weights))
+def _reached(fit: Fit, nodes: np.ndarray, block: Block) -> np.ndarray:
+    return trees.find_leaves(fit.layout, nodes, block["slots"], len(fit.class_weights))
+
+
+def _after_round(fit: Fit, round_no: int, steps: np.ndarray, block: Block) -> Block:
     return _with_margins(fit, block["margins"] + steps, round_no + 1, block)
 
 
@@ -117,9 +121,22 @@ class _SpreadRows:
         pieces = self.blocks.total(summarise, choose)
         return np.concatenate([pieces[first] for first in sorted(pieces)]).view(trees.SPLIT)
 
+    def leaf_sums(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
+        fit = self.fit
+
+        def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+            reached = _reached(fit, nodes, block)
+            yield 0, fit.leaf_sums(block, round_no, reached, len(nodes)).view(float)
+
+        return self.blocks.total(summarise)[0].view(complex)
+
     def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
         fit = self.fit
-        self._rewrite(partial(_after_round, fit, round_no, nodes))
+
+        def advance(block: Block) -> Block:
+            return _after_round(fit, round_no, nodes["value"][_reached(fit, nodes, block)], block)
+
+        self._rewrite(advance)
         return self.blocks.total(lambda block: [(0, fit.progress(block))])[0].reshape(2, -1)
 
 
@@ -148,8 +165,13 @@ class _CopiedRows:
         self.frontier, self.histograms = frontier, histograms
         return trees.best_splits(fit, histograms, self.offered[nodes["label"][frontier]])
 
+    def leaf_sums(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
+        self.reached = _reached(self.fit, nodes, self.block)
+        return self.fit.leaf_sums(self.block, round_no, self.reached, len(nodes))
+
     def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
-        self.block, self.walk = _after_round(self.fit, round_no, nodes, self.block), None
+        steps = nodes["value"].take(self.reached)
+        self.block, self.walk = _after_round(self.fit, round_no, steps, self.block), None
         return self.fit.progress(self.block)
 
 

@@ -1,9 +1,11 @@
 """The arithmetic of softmax boosting on one block of rows (Chen and Guestrin 2016).
 
 Every input column is cut into slots, and every split asks whether a row's slot lies in a range. A
-gradient and its hessian are kept together as one complex number. Both are rounded to a grid, up or
-down at random and without bias (Shi et al. 2022). Their sums are then exact, however the rows are
-divided over tasks, and the many that round to 0 cost nothing.
+gradient and its hessian are kept together as one complex number, on a fine grid that makes their
+sums exact however the rows are divided over tasks.
+
+Splits are chosen on gradients rounded to a much coarser grid, at random and without bias, so that
+most become 0 and cost nothing (Shi et al. 2022). Leaf values and gains come from the exact ones.
 
 The trees of a round, one per class, share a node table whose first rows are the roots and in which
 a node's right child follows its left one.
@@ -32,8 +34,8 @@ NODE = np.dtype(
 SPLIT = np.dtype([("split", "f8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
 
 LEAF_PENALTY = 1.0
-_GRID = 2.0**6
-_LOSS_GRID = 2.0**26
+_COARSE_GRID = 2.0**6
+_FINE_GRID = 2.0**26
 _SMALLEST_GAIN = 1e-6
 # Array elements that are worked on at a time, so that temporaries stay in the processor's cache.
 _CHUNK = 1 << 15
@@ -107,22 +109,38 @@ class Fit:
         lots = random.random((len(self.class_weights), n_features))
         return (lots <= np.partition(lots, last)[:, [last]]).take(self.layout.feature, axis=1)
 
-    def gradients(self, block: Block, round_no: int) -> Block:
-        """The non-zero ``gradients`` of the rows that each tree draws, and their ``places``."""
-        p, n_classes = softmax(block["margins"]), len(self.class_weights)
-        random = np.random.default_rng([self.seed, round_no, 1])
-
-        def uniform() -> np.ndarray:
-            odd = random.integers(2**62, size=(n_classes, 1)) * 2 + 1
-            return block["draw"] * odd * 2.0**-64 + 0.5
+    def _uniform(self, block: Block, round_no: int, purpose: int) -> np.ndarray:
+        """A random number per class and row that depends only on the row's key and the seed."""
+        random = np.random.default_rng([self.seed, round_no, purpose])
+        odd = random.integers(2**62, size=(len(self.class_weights), 1)) * 2 + 1
+        return block["draw"] * odd * 2.0**-64 + 0.5
 
-        weight = np.where(block["held_out"], 0.0, self.class_weights[block["label"]] * _GRID)
+    def _derivatives(self, block: Block, round_no: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per class and row. Held-out rows, and those that a tree did not draw, have 0."""
+        p = softmax(block["margins"])
+        weight = np.where(block["held_out"], 0.0, self.class_weights[block["label"]])
         if self.subsample < 1:
-            weight = weight * (uniform() < self.subsample)
-        is_class, nudge = block["label"] == np.arange(n_classes)[:, None], uniform()
-        g, h = np.floor(weight * (p - is_class) + nudge), np.floor(2 * weight * p * (1 - p) + nudge)
+            weight = weight * (self._uniform(block, round_no, 1) < self.subsample)
+        is_class = block["label"] == np.arange(len(p))[:, None]
+        return weight * (p - is_class), 2 * weight * p * (1 - p)
+
+    def gradients(self, block: Block, round_no: int) -> Block:
+        """The coarse ``gradients`` that are not 0, and their ``places`` by class and row."""
+        nudge = self._uniform(block, round_no, 2)
+        g, h = (np.floor(x * _COARSE_GRID + nudge) for x in self._derivatives(block, round_no))
         places = np.flatnonzero((g != 0) | (h != 0))
-        return {"gradients": (g.take(places) + 1j * h.take(places)) / _GRID, "places": places}
+        pairs = g.take(places) + 1j * h.take(places)
+        return {"gradients": pairs / _COARSE_GRID, "places": places}
+
+    def leaf_sums(
+        self, block: Block, round_no: int, reached: np.ndarray, n_nodes: int
+    ) -> np.ndarray:
+        """The exact gradients, summed by the leaf that each class and row has ``reached``."""
+        g, h = (
+            np.bincount(reached.ravel(), np.rint(x * _FINE_GRID).ravel(), n_nodes)
+            for x in self._derivatives(block, round_no)
+        )
+        return (g + 1j * h) / _FINE_GRID
 
     def progress(self, block: Block) -> np.ndarray:
         """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
@@ -130,7 +148,7 @@ class Fit:
         shifted = margins - margins.max(axis=0)
         loss = np.log(np.exp(shifted).sum(axis=0)) - shifted[label, np.arange(len(label))]
         weight = np.where(block["held_out"], 1.0, self.class_weights[label])
-        loss, answers = np.rint(weight * loss * _LOSS_GRID) / _LOSS_GRID, margins.argmax(axis=0)
+        loss, answers = np.rint(weight * loss * _FINE_GRID) / _FINE_GRID, margins.argmax(axis=0)
         sides = []
         for side in (~block["held_out"], block["held_out"]):
             counts = confusion(label[side], answers[side], len(margins))
@@ -160,9 +178,9 @@ class _Router:
         return self.right.take(at) - (slot - self.low.take(at) < self.span.take(at))
 
 
-def tree_values(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int) -> np.ndarray:
-    """What a round's trees add to the margins, per class and row."""
-    router, values = _Router(layout, nodes, slots), np.empty((n_classes, len(slots)))
+def find_leaves(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int) -> np.ndarray:
+    """The leaf that each row reaches in the tree of each class."""
+    router, reached = _Router(layout, nodes, slots), np.empty((n_classes, len(slots)), int)
     step = _CHUNK // n_classes + 1
     for first in range(0, len(slots), step):
         rows = np.arange(first, min(first + step, len(slots)))
@@ -174,8 +192,8 @@ def tree_values(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes:
             here, own = at.take(moving), starts.take(moving)
             at[moving] = here = router.step(router.step(router.step(here, own), own), own)
             moving = moving.take(np.flatnonzero(router.is_split.take(here)))
-        values[:, rows[0] : rows[-1] + 1] = nodes["value"].take(at).reshape(n_classes, -1)
-    return values
+        reached[:, rows[0] : rows[-1] + 1] = at.reshape(n_classes, -1)
+    return reached
 
 
 class Walk:
@@ -210,7 +228,7 @@ class Walk:
 
 def best_splits(fit: Fit, histograms: np.ndarray, offered: np.ndarray) -> np.ndarray:
     """For each node, the offered split that lowers the loss most, the first on ties."""
-    layout, lightest = fit.layout, max(fit.min_child_weight, 1 / _GRID)
+    layout, lightest = fit.layout, max(fit.min_child_weight, 1 / _COARSE_GRID)
     found = np.zeros(len(histograms), SPLIT)
     step = _CHUNK // (2 * len(layout.low)) + 1
     for i in range(0, len(found), step):
@@ -241,11 +259,9 @@ def _strength(sums: np.ndarray) -> np.ndarray:
     return sums.real * sums.real / (sums.imag + LEAF_PENALTY)
 
 
-def leaves(fit: Fit, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """New leaves, each with a damped Newton step as its value."""
+def new_leaves(labels: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(labels), NODE)
-    nodes["label"], nodes["left"], nodes["cover"] = labels, -1, sums.imag
-    nodes["value"] = -fit.eta * sums.real / (sums.imag + LEAF_PENALTY)
+    nodes["label"], nodes["left"] = labels, -1
     return nodes
 
 
@@ -253,13 +269,25 @@ def add_level(
     fit: Fit, nodes: np.ndarray, frontier: np.ndarray, found: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Make the splits that gain enough. Returns the nodes, and the new ones that could split."""
-    nodes = nodes.copy()
-    nodes[frontier] = leaves(fit, nodes["label"][frontier], found["total"])
     gains = found["gain"] > max(fit.gamma, _SMALLEST_GAIN)
     parents, found = frontier[gains], found[gains]
-    nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-    nodes["split"][parents], nodes["gain"][parents] = found["split"], found["gain"]
-    sums = np.stack([found["left"], found["total"] - found["left"]], axis=1).ravel()
-    children = leaves(fit, nodes["label"][parents].repeat(2), sums)
-    heavy = np.flatnonzero(children["cover"] >= 2 * fit.min_child_weight)
-    return np.concatenate([nodes, children]), len(nodes) + heavy
+    children = new_leaves(nodes["label"][parents].repeat(2))
+    children["cover"] = np.column_stack(
+        [found["left"], found["total"] - found["left"]]
+    ).imag.ravel()
+    grown = np.concatenate([nodes, children])
+    grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+    grown["split"][parents] = found["split"]
+    return grown, len(nodes) + np.flatnonzero(children["cover"] >= 2 * fit.min_child_weight)
+
+
+def with_values(fit: Fit, nodes: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
+    """The finished trees, with a damped Newton step, the cover and the gain of every node."""
+    nodes, sums, inner = nodes.copy(), leaf_sums.copy(), np.flatnonzero(nodes["left"] >= 0)
+    left = nodes["left"][inner]
+    for _ in range(fit.max_depth):
+        sums[inner] = sums[left] + sums[left + 1]
+    strength = _strength(sums)
+    nodes["value"], nodes["cover"] = -fit.eta * sums.real / (sums.imag + LEAF_PENALTY), sums.imag
+    nodes["gain"][inner] = np.maximum(strength[left] + strength[left + 1] - strength[inner], 0)
+    return nodes
