@@ -35,7 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     offered = {"out_dir": options.out, "force": getattr(options, "force", False)}
     accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
-    result = job(build_session(), options.data_dir, **accepted)
+    try:
+        result = job(build_session(), options.data_dir, **accepted)
+    except FileNotFoundError as error:
+        raise SystemExit(f"stopwise: {error}") from None
     if options.out:
         result = publish(result, f"{options.out}/results/{options.job}")
     result.show(options.show, truncate=40)

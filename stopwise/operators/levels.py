@@ -145,19 +145,19 @@ def sanitize_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     same_stem = Window.partitionBy("column_no", "stem")
     claim = same_stem.orderBy(F.col("level") != F.col("stem"), "level")
     claims = named.withColumn("turn", F.row_number().over(claim) - 1)
+    # A name that ends in a number is also entered, as a taken suffix, under what precedes it.
+    entries = claims.selectExpr(
+        "column_no",
+        f"""stack(2, stem, level, bigint(turn), bigint(NULL),
+            regexp_extract(stem, {_SUFFIXED}, 1), NULL, NULL,
+            IF(turn = 0, try_cast(regexp_extract(stem, {_SUFFIXED}, 2) AS bigint), NULL)
+        ) AS (stem, level, turn, suffix)""",
+    ).where("level IS NOT NULL OR suffix IS NOT NULL")
     # The i-th taken suffix t has t - i free ones below it, so it pushes every later turn up by one.
-    taken = (
-        claims.where(f"turn = 0 AND stem RLIKE {_SUFFIXED}")
-        .selectExpr(
-            "column_no",
-            f"regexp_extract(stem, {_SUFFIXED}, 1) AS stem",
-            f"try_cast(regexp_extract(stem, {_SUFFIXED}, 2) AS bigint) AS suffix",
-        )
-        .withColumn("turn", F.col("suffix") - F.row_number().over(same_stem.orderBy("suffix")) + 1)
-    )
+    first_pushed = F.col("suffix") - F.count("suffix").over(same_stem.orderBy("suffix")) + 1
     pushed = F.count("suffix").over(same_stem.orderBy("turn"))
     return (
-        claims.unionByName(taken, allowMissingColumns=True)
+        entries.withColumn("turn", F.coalesce("turn", first_pushed))
         .withColumn("number", F.col("turn") + pushed)
         .where("level IS NOT NULL")
         .select(

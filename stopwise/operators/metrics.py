@@ -46,15 +46,18 @@ def class_tallies(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts with a row for every cell of each group's square matrix, zeros included."""
-    empty_cells = (
-        counts.select(*by, F.explode(F.array("truth", "predicted")).alias("label"))
-        .groupBy(*by)
-        .agg(F.collect_set("label").alias("labels"))
-        .select(*by, "labels", F.explode("labels").alias("truth"))
-        .select(*by, "truth", F.explode("labels").alias("predicted"), F.lit(0).alias("n_rows"))
+    group = Window.partitionBy(*by)
+    labels = F.array_union(*(F.collect_set(side).over(group) for side in ("truth", "predicted")))
+    is_first = F.row_number().over(group.orderBy("truth", "predicted")) == 1
+    # One row of each group is spread over the whole matrix, adding 0 to the cells of the others.
+    return (
+        counts.withColumn("labels", F.when(is_first, labels))
+        .withColumn("down", F.expr("explode(coalesce(labels, array(truth)))"))
+        .withColumn("across", F.expr("explode(coalesce(labels, array(predicted)))"))
+        .groupBy(*by, "down", "across")
+        .agg(F.expr("sum(IF(down = truth AND across = predicted, n_rows, 0)) AS n_rows"))
+        .withColumnsRenamed({"down": "truth", "across": "predicted"})
     )
-    cells = counts.unionByName(empty_cells).groupBy(*by, "truth", "predicted")
-    return cells.agg(F.sum("n_rows").alias("n_rows"))
 
 
 def class_diagnostics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -183,10 +186,9 @@ def _significance(n: int, right: int, rate: float, mcnemar: float | None, n_pair
 
 def overall_agreement(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy against chance: Cohen's kappa, an exact interval, and binomial and McNemar tests."""
-    pairs = (
-        counts.where("truth <> predicted")
-        .groupBy(*by, F.least("truth", "predicted"), F.greatest("truth", "predicted"))
-        .agg(F.expr("pow(sum(IF(truth < predicted, n_rows, -n_rows)), 2) / sum(n_rows) AS term"))
+    imbalance = "pow(sum(IF(truth < predicted, n_rows, -n_rows)), 2)"
+    pairs = counts.groupBy(*by, F.array_sort(F.array("truth", "predicted"))).agg(
+        F.expr(f"{imbalance} / sum(IF(truth = predicted, NULL, n_rows)) AS term")
     )
     totals = (
         class_tallies(counts, by)
@@ -222,26 +224,22 @@ def overall_agreement(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def prediction_diversity(counts: DataFrame) -> DataFrame:
     """Per ``model``, fold means that show whether it collapses onto the common classes."""
-    tallies = class_tallies(counts, ["model", "fold"])
-    classes = counts.groupBy("model").agg(F.expr("int(count(DISTINCT truth)) AS n_classes"))
-    folds = tallies.groupBy("model", "fold").agg(
+    classes = F.expr("size(collect_set(IF(support > 0, label, NULL)) OVER (PARTITION BY model))")
+    tallies = class_tallies(counts, ["model", "fold"]).withColumn("n_classes", classes)
+    folds = tallies.groupBy("model", "fold", "n_classes").agg(
         F.expr("count_if(n_predicted > 0) AS n_answers"),
         F.expr("count_if(support > 0) AS n_present"),
         F.expr(f"100 * min({_RECALL}) AS recall_min"),
         F.expr(f"100 * max({_RECALL}) AS recall_max"),
         F.expr("100 * max(n_predicted) / sum(n_predicted) AS majority"),
     )
-    return (
-        folds.join(classes, "model")
-        .groupBy("model")
-        .agg(
-            F.expr("int(count(*)) AS n_folds"),
-            F.expr("max(n_classes) AS n_classes"),
-            F.expr("int(rint(avg(n_answers))) AS classes_predicted"),
-            F.expr("avg(IF(n_present < n_classes, 0, recall_min)) AS recall_min_pct"),
-            F.expr("avg(recall_max) AS recall_max_pct"),
-            F.expr("avg(majority) AS majority_pct"),
-        )
+    return folds.groupBy("model").agg(
+        F.expr("int(count(*)) AS n_folds"),
+        F.expr("max(n_classes) AS n_classes"),
+        F.expr("int(rint(avg(n_answers))) AS classes_predicted"),
+        F.expr("avg(IF(n_present < n_classes, 0, recall_min)) AS recall_min_pct"),
+        F.expr("avg(recall_max) AS recall_max_pct"),
+        F.expr("avg(majority) AS majority_pct"),
     )
 
 

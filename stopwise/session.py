@@ -37,6 +37,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A copy of the session for a stream with little state, as each partition is a state store."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.shuffle.partitions", min(configured, at_most))
+    return session
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at the same time, in the caller's job group, and list the results."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

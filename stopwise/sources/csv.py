@@ -104,9 +104,13 @@ def _field_types(cells: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The ``line``s of a delivery's UTF-8 files, each with its ``file_name``."""
+    """The ``line``s of a delivery's UTF-8 files, each with its ``file_name``.
+
+    A file may also come in parts, in a folder called ``file_name=NAME``.
+    """
     lines = spark.read.text(workspace.require(spark, location, "CSV delivery"))
-    return lines.selectExpr("_metadata.file_name AS file_name", "value AS line")
+    name = "string(file_name)" if "file_name" in lines.columns else "_metadata.file_name"
+    return lines.selectExpr(f"{name} AS file_name", "value AS line")
 
 
 def _is_record(fields: Sequence[str]) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopwise.operators import metrics, trials
+from stopwise.session import with_few_partitions
 from stopwise.sources import workspace
 from stopwise.sources.tables import read_table
 from stopwise.streaming.files import backfill
@@ -89,7 +90,8 @@ def stream_confusion_counts(
 ) -> DataFrame:
     """Keep daily confusion counts per model while predictions arrive, late ones included."""
     counts = DailyConfusion(out_dir or workspace.new_folder(spark, "confusion-stream"))
-    backfill(spark, data_dir, "stop_predictions", counts.writer, counts.folder)
+    session = with_few_partitions(spark, 16)
+    backfill(session, data_dir, "stop_predictions", counts.writer, counts.folder)
     return counts.read(spark)
 
 

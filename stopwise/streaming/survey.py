@@ -24,6 +24,7 @@ from stopwise.operators.duplicates import row_digest
 from stopwise.plans.catalogue import GOOD_SETTINGS, STOP_AND_TRUTH, learner_for
 from stopwise.plans.features import MODEL_FEATURES
 from stopwise.plans.inputs import Waves
+from stopwise.session import with_few_partitions
 from stopwise.sources import workspace
 from stopwise.streaming.files import backfill
 from stopwise.streaming.upserts import UpsertTable, read_if_present
@@ -135,7 +136,8 @@ def stream_survey_quality(
 ) -> DataFrame:
     """Keep the quality figures of every column current while survey returns arrive."""
     monitor = QualityMonitor(out_dir or workspace.new_folder(spark, "quality-stream"))
-    backfill(spark, data_dir, "survey_stops", monitor.writer, monitor.folder)
+    session = with_few_partitions(spark, 4)
+    backfill(session, data_dir, "survey_stops", monitor.writer, monitor.folder)
     return monitor.read(spark)
 
 

@@ -205,6 +205,27 @@ def test_boosting_grows_the_same_trees_spread_over_tasks_as_in_one(train, holdou
     assert [entry[3] for entry in spread.log] == pytest.approx([entry[3] for entry in together.log])
 
 
+@pytest.mark.parametrize(
+    ("learner", "settings"),
+    [
+        (BoostedTrees(*TASK, small_fold_values=0), {"max_depth": 2, "rounds": 2, "subsample": 0.8}),
+        (ElasticNet(*TASK), {"penalty": 0.05, "mixture": 0.5}),
+    ],
+)
+def test_a_fit_is_the_same_if_cached_blocks_are_lost_before_every_pass(
+    spark, train, holdout, monkeypatch, learner, settings
+):
+    undisturbed = learner.fit(train, settings).predict(holdout, KEEP).collect()
+    total = Blocks.total
+
+    def lose_blocks_first(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(Blocks, "total", lose_blocks_first)
+    assert_rows(learner.fit(train, settings).predict(holdout, KEEP), undisturbed)
+
+
 def test_a_boosted_stump_has_the_best_split_and_newton_leaves(spark):
     x, y = [1.0, 2.0, 3.0, 4.0, 5.0, None, None] * 4, list("aabbbaa") * 4
     rows = table(spark, "id int, y string, x double", *zip(range(28), y, x))

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
+from stopwise.plans import ingestion
 from stopwise.sources import csv, workspace
 from stopwise.sources.tables import publish, read_published, read_table
 from tests.support import INF, NAN, assert_rows, column, table
@@ -50,6 +51,13 @@ def test_every_delivered_line_is_skipped_rejected_or_accepted(spark, tmp_path, c
     assert "Of 23 lines, 3 were skipped, 12 rejected and 8 accepted" in caplog.text
 
 
+def test_quarantined_lines_name_the_file_that_they_came_in(spark, small_dir, tmp_path):
+    ingestion.ingest_survey_csv(spark, small_dir, str(tmp_path))
+    quarantine = read_published(spark, f"{tmp_path}/quarantine")["file_name", "line"]
+    archive = read_table(spark, small_dir, "stop_csv_lines")["file_name", "line"]
+    assert quarantine.count() > 0 and quarantine.exceptAll(archive).isEmpty()
+
+
 def test_absent_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="CSV delivery not found"):
         csv.read_lines(spark, str(tmp_path / "absent"))

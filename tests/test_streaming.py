@@ -4,7 +4,7 @@ from pyspark.errors import StreamingQueryException
 from stopwise.plans.prediction import tree_predict
 from stopwise.streaming import survey
 from stopwise.streaming.files import arriving_files, catch_up
-from stopwise.streaming.monitoring import Leaderboard
+from stopwise.streaming.monitoring import Leaderboard, stream_confusion_counts
 from stopwise.streaming.upserts import UpsertTable
 from tests.support import NAN, assert_rows, table
 
@@ -60,3 +60,18 @@ def test_stops_that_arrive_again_after_a_backfill_are_not_added(spark, tiny_dir,
 def test_streamed_answers_equal_those_of_a_batch(spark, small_dir):
     streamed = survey.stream_score_stops(spark, small_dir)
     assert_rows(streamed, tree_predict(spark, small_dir)[streamed.columns].collect())
+
+
+def test_a_table_of_several_files_is_followed_in_place(spark, tiny_dir, tmp_path):
+    predictions = spark.read.parquet(f"{tiny_dir}/stop_predictions.parquet")
+    stored, out = f"{tmp_path}/stop_predictions.parquet", f"{tmp_path}/out"
+    for part in predictions.randomSplit([1.0, 1.0], seed=0):
+        part.repartition(3).write.mode("append").parquet(stored)
+        counts = stream_confusion_counts(spark, str(tmp_path), out)
+    assert_rows(counts, stream_confusion_counts(spark, tiny_dir).collect())
+    assert not (tmp_path / "out" / "inbox").exists()
+
+
+def test_a_second_backfill_counts_nothing_again(spark, tiny_dir, tmp_path):
+    first = stream_confusion_counts(spark, tiny_dir, str(tmp_path)).collect()
+    assert_rows(stream_confusion_counts(spark, tiny_dir, str(tmp_path)), first)
