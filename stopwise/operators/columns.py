@@ -85,8 +85,8 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     """Replace or append columns, given as SQL text, in one projection."""
     if not expressions:
         return df
-    everything = {name: quoted(name) for name in df.columns} | dict(expressions)
-    return df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in everything.items()))
+    changed = {name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()}
+    return df.selectExpr(*({name: quoted(name) for name in df.columns} | changed).values())
 
 
 def map_columns(df: DataFrame, columns: Iterable[str], rule: Rule) -> DataFrame:

@@ -127,10 +127,8 @@ def null_numeric_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_text_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the words and codes for "no answer" into nulls in every text attribute."""
-    survey = read_survey(spark, data_dir)
-    chosen = _identified(survey, text_columns(survey, [presets.STOP_KEY, *presets.GROUP_KEYS]))
-    without_words = cleaning.normalize_null_tokens(chosen)
+    """Turn the words and codes for "no answer" into nulls in every text column."""
+    without_words = cleaning.normalize_null_tokens(read_survey(spark, data_dir))
     return cleaning.null_string_sentinels(without_words, presets.TEXT_CODES)
 
 

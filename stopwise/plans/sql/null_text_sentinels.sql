@@ -1,27 +1,6 @@
-WITH chosen AS (
-    SELECT stopid, row_idx,
-        stop_mainmode, stop_fullmode, stop_origpurp1, stop_origpurp2, stop_origplace,
-        stop_origsuburb, stop_origregion, stop_destpurp1, stop_destpurp2, stop_destplace,
-        stop_destsuburb, stop_destregion, stop_company, stop_vehonorangeform, stop_vehparked,
-        stop_tickettype, stop_remark, trip_linkmode, trip_stated_dist, trip_origpurp,
-        trip_origplace, trip_origsuburb, trip_destpurp, trip_destplace, trip_destsuburb,
-        trip_homebased, trip_frequency, trip_mode1, trip_mode2, trip_mode3, trip_mode4, trip_mode5,
-        trip_mode6, trip_mode7, trip_mode8, trip_mode9, pers_agegroup, pers_sex, pers_relationship,
-        pers_carlicence, pers_mbikelicence, pers_otherlicence, pers_nolicence, pers_mainact,
-        pers_fullwork, pers_reducedwork, pers_casualwork, pers_anywork, pers_studying, pers_retired,
-        pers_occupation, pers_industry, pers_workplace, pers_workfromhome, pers_persinc,
-        pers_disability, pers_concession, pers_transitpass, pers_cycledwork, pers_cycledschool,
-        pers_cycledshops, pers_additionaltravel, pers_proxy, pers_startplace, hh_hhinc,
-        hh_structure, hh_dwelltype, hh_residency, hh_parking, hh_charger, hh_internet, hh_language,
-        hh_suburb, hh_region, hh_areatype, hh_travdate, hh_returndate, hh_method, hh_interviewer,
-        hh_batch, hh_consent, hh_followup, veh_vehtype, veh_make, veh_vehyear, veh_engine,
-        veh_seats, veh_gearbox, veh_petrol, veh_diesel, veh_gas, veh_electric, veh_hybrid,
-        veh_owner, veh_runningcost
-    FROM survey_stops
-)
-SELECT stopid, row_idx,
-    IF(COLUMNS(* EXCLUDE (stopid, row_idx)) IN ('997', '998', '999', '-1', '-99', '-999')
-        OR COLUMNS(* EXCLUDE (stopid, row_idx))
-            SIMILAR TO '[\t-\r\x{85}\pZ]*(|Missing|missing|N/A|NA|n/a)[\t-\r\x{85}\pZ]*',
-        NULL, COLUMNS(* EXCLUDE (stopid, row_idx)))
-FROM chosen
+SELECT IF(typeof(COLUMNS(*)) = 'VARCHAR' AND (
+        COLUMNS(*)::VARCHAR IN ('997', '998', '999', '-1', '-99', '-999')
+        OR COLUMNS(*)::VARCHAR
+            SIMILAR TO '[\t-\r\x{85}\pZ]*(|Missing|missing|N/A|NA|n/a)[\t-\r\x{85}\pZ]*'),
+    NULL, COLUMNS(*))
+FROM survey_stops
