@@ -69,9 +69,8 @@ class BoostedModel(Model):
 
     def explain(self, df: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
         """Per row and ``label``: the margin, as a ``bias`` plus one Shapley value per feature."""
-        layout, margins, rounds, n_classes = self.layout, self._margins(), self.rounds, len(
-            self.classes
-        )
+        layout, margins = self.layout, self._margins()
+        rounds, n_classes = self.rounds, len(self.classes)
         bias = self.base_margins + sum(shapley.expected_values(n, n_classes) for n in rounds)
         in_order = [self.recipe.sources.index(name) for name in features]
 

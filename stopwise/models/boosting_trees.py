@@ -215,9 +215,8 @@ class Walk:
         offset_of = np.full(len(nodes), -1)
         offset_of[wanted] = np.arange(len(wanted)) * n_slots
         chosen = np.flatnonzero((offset_of >= 0).take(self.at))
-        rows, offsets, values = self.rows[chosen], offset_of[self.at[chosen]], self.gradients[
-            chosen
-        ]
+        rows, values = self.rows[chosen], self.gradients[chosen]
+        offsets = offset_of[self.at[chosen]]
         sums, step = np.zeros(len(wanted) * n_slots, complex), _CHUNK // max(2 * n_columns, 1) + 1
         for i in range(0, len(rows), step):
             places = offsets[i : i + step].repeat(n_columns)
@@ -272,9 +271,8 @@ def add_level(
     gains = found["gain"] > max(fit.gamma, _SMALLEST_GAIN)
     parents, found = frontier[gains], found[gains]
     children = new_leaves(nodes["label"][parents].repeat(2))
-    children["cover"] = np.column_stack(
-        [found["left"], found["total"] - found["left"]]
-    ).imag.ravel()
+    sides = np.column_stack([found["left"], found["total"] - found["left"]])
+    children["cover"] = sides.imag.ravel()
     grown = np.concatenate([nodes, children])
     grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
     grown["split"][parents] = found["split"]

@@ -104,9 +104,8 @@ class Cell:
         left = _running_sums(weight, starts)[cuts]
         left_squares = _running_sums(weight * (2 * of_class - weight), starts)[cuts]
         crossed = _running_sums(weight * totals.take(node * totals.shape[1] + label), starts)[cuts]
-        node, whole, squares = node[cuts].astype(int), totals.sum(axis=1), (totals * totals).sum(
-            axis=1
-        )
+        node = node[cuts].astype(int)
+        whole, squares = totals.sum(axis=1), (totals * totals).sum(axis=1)
         right_squares = squares[node] - 2 * crossed + left_squares
         score = left_squares / left + right_squares / (whole[node] - left)
 

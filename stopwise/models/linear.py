@@ -97,6 +97,8 @@ class LinearModel(Model):
 
 @dataclass(frozen=True)
 class _LinearLearner(Learner):
+    """Poses each fold and setting as a problem for ``newton.minimise``."""
+
     tolerance: float = 0.02
     model_type = LinearModel
 
@@ -105,9 +107,11 @@ class _LinearLearner(Learner):
 
     @abstractmethod
     def _problems(
-        self, encoded: DataFrame, folds: list[Fold], recipes: list[Recipe], trials: Sequence[
-            Settings
-        ]
+        self,
+        encoded: DataFrame,
+        folds: list[Fold],
+        recipes: list[Recipe],
+        trials: Sequence[Settings],
     ) -> list[newton.Problem]:
         """One problem per trial and fold, trial by trial."""
 

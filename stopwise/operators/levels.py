@@ -13,6 +13,7 @@ from stopwise.functions.text import safe_name
 from stopwise.operators.columns import melt_text, per_column, with_expressions
 from stopwise.operators.distribution import commonest, value_counts
 from stopwise.operators.joins import lookup
+from stopwise.session import cached
 from stopwise.sources import workspace
 
 # Up to this many levels of a column are collected; more stay in a table.
@@ -70,16 +71,13 @@ class LevelMap:
     def of(cls, table: DataFrame) -> LevelMap:
         """Learn the map from a table of ``level`` and ``number``."""
         spark = table.sparkSession
-        table = table.selectExpr("level", "double(number) AS number").persist()
-        try:
+        with cached(table.selectExpr("level", "double(number) AS number")) as table:
             size = table.count()
             if size <= INLINE_LEVELS:
                 return cls(size, entries=dict(sorted(table.collect())))
             location = workspace.new_folder(spark, "levels")
             table.write.parquet(location)
             return cls(size, location=location)
-        finally:
-            table.unpersist()
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema("level string, number double").parquet(self.location)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stopwise.operators import metrics, trials
-from stopwise.session import with_few_partitions
+from stopwise.session import cached, with_few_partitions
 from stopwise.sources import workspace
 from stopwise.sources.tables import read_table
 from stopwise.streaming.files import backfill
@@ -64,8 +64,7 @@ class Leaderboard:
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.tuning_trials.sparkSession
         objectives = self.tuning_trials.selectExpr("trial_id", "objective AS metric", "search_id")
-        arrived = trials.fold_values(batch).join(objectives, ["trial_id", "metric"]).persist()
-        try:
+        with cached(trials.fold_values(batch).join(objectives, ["trial_id", "metric"])) as arrived:
             arrived.write.mode("append").parquet(f"{self.folder}/values")
             # Running searches have recent ids, so this range lets the scans skip older files.
             low, high = arrived.select(F.min("search_id"), F.max("search_id")).first()
@@ -78,8 +77,6 @@ class Leaderboard:
             )
             leaders = trials.best_trials(scored).select(stored.columns)
             self._leaders.upsert(leaders.join(stored, stored.columns, "anti"), batch_id)
-        finally:
-            arrived.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._leaders.read(spark)

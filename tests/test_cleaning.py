@@ -110,9 +110,8 @@ def clean_with_pandas(df):
     for name in named(df, "", "object"):
         df[name] = df[name].mask(df[name].isin(presets.TEXT_CODES))
     for name in ("veh_vehyear", "veh_engine", "veh_seats", "trip_stated_dist"):
-        df[name] = df[name].str.replace(",", "").str.extract(r"(-?[0-9]*\.?[0-9]+)")[0].astype(
-            float
-        )
+        found = df[name].str.replace(",", "").str.extract(r"(-?[0-9]*\.?[0-9]+)")
+        df[name] = found[0].astype(float)
     df = df.drop(columns="row_idx").drop_duplicates()
     for name in named(df, "^(?!.*(dist|time|duration|fare|cost|amount))", "number"):
         q1, q3 = df[name][np.isfinite(df[name])].quantile([0.25, 0.75])
@@ -174,9 +173,8 @@ def test_the_policy_table_keeps_availability_and_drops_usage(spark, tiny_dir, tm
 def test_the_model_base_equals_a_pandas_version_and_is_split_by_class(spark, tiny_dir, tmp_path):
     base = features.prepare_model_base(spark, tiny_dir, str(tmp_path))
     raw = pd.read_parquet(f"{tiny_dir}/survey_stops.parquet")
-    raw = raw.drop(
-        columns=["stopid", "row_idx", *presets.LEAK_COLUMNS]
-    ).replace(["", "NA", "N/A"], None)
+    raw = raw.drop(columns=["stopid", "row_idx", *presets.LEAK_COLUMNS])
+    raw = raw.replace(["", "NA", "N/A"], None)
     labelled = raw.stop_mainmode.notna()
     raw = raw.fillna(raw.median(numeric_only=True)).replace([INF, -INF], 0)
     expected = raw.fillna(dict.fromkeys(named(raw, "", "object"), "Missing"))[labelled]
@@ -184,9 +182,8 @@ def test_the_model_base_equals_a_pandas_version_and_is_split_by_class(spark, tin
 
     saved = load_split(spark, f"{tmp_path}/model_base")
     sizes = expected.stop_mainmode.value_counts()
-    assert dict(
-        saved.side("test").groupBy("stop_mainmode").count().collect()
-    ) == dict(sizes[sizes > 4] // 5)
+    tested = saved.side("test").groupBy("stop_mainmode").count()
+    assert dict(tested.collect()) == dict(sizes[sizes > 4] // 5)
     assert saved.metadata["features"][-3:] == list(features.MODEL_FEATURES)
     assert "time_category" in saved.metadata["categorical_features"]
 

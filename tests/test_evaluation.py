@@ -26,9 +26,8 @@ def test_the_conventions_for_rare_classes_disagree(spark):
 
 
 def test_searches_and_reports_score_alike(spark):
-    report = metrics.headline_scores(
-        metrics.class_tallies(counts_of(spark, TRUTH, ANSWERS))
-    ).first()
+    tallies = metrics.class_tallies(counts_of(spark, TRUTH, ANSWERS))
+    report = metrics.headline_scores(tallies).first()
     truth, answers = (np.array(["abc".index(label) for label in text]) for text in (TRUTH, ANSWERS))
     scores = fold_scores(confusion(truth, answers, 3))
     assert report.weighted_f1 == pytest.approx(0.523810, abs=1e-6)
@@ -115,9 +114,8 @@ def test_each_models_file_has_a_column_per_class(spark, tiny_dir, tmp_path):
             "stopid", "truth", "predicted", *(f"p{i}_{name}" for i, name in enumerate(labels, 1))
         ]
         assert files and all(next(csv.reader(lines)) == header for lines in files)
-        assert sum(len(lines) - 1 for lines in files) == answers.where(
-            answers.model == model
-        ).count()
+        n_answers = answers.where(answers.model == model).count()
+        assert sum(len(lines) - 1 for lines in files) == n_answers
 
 
 def test_winners_are_published_with_their_settings(spark, tiny_dir, tmp_path):

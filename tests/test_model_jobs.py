@@ -39,9 +39,8 @@ def test_every_model_beats_the_majority_class_on_the_holdout(spark, small_dir, n
     assert_beats_majority(rows.values())
     if name == "tree":
         leaves = {(row.leaf_id, row.predicted, row.leaf_rows) for row in rows.values()}
-        assert len(leaves) == len({leaf[0] for leaf in leaves}) and min(
-            leaf[2] for leaf in leaves
-        ) >= 25
+        assert len(leaves) == len({leaf[0] for leaf in leaves})
+        assert min(leaf[2] for leaf in leaves) >= 25
     if name == "boosting":
         assert all(row.predicted == labels[np.argmax(row.probability)] for row in rows.values())
         assert [sum(row.probability) for row in rows.values()] == pytest.approx([1] * len(rows))
@@ -64,9 +63,8 @@ def test_importances_are_ranked_shares(spark, tiny_dir, tmp_path):
 
     boosted = prediction.boosting_importance(spark, tiny_dir, str(tmp_path)).toPandas()
     assert list(boosted[["gain", "cover", "frequency"]].sum()) == pytest.approx([1, 1, 1])
-    assert boosted.sort_values(
-        "rank_no"
-    ).gain.is_monotonic_decreasing and boosted.in_top.sum() == 20
+    assert boosted.sort_values("rank_no").gain.is_monotonic_decreasing
+    assert boosted.in_top.sum() == 20
     assert "hh_surveyyear" not in set(boosted.feature) and list(tmp_path.glob("*/*/*.csv"))
 
 
@@ -75,19 +73,16 @@ def test_the_training_curve_has_all_rounds_and_falls(spark, tiny_dir):
     sizes = class_sizes(spark, tiny_dir)
     holdout = Waves.read(spark, tiny_dir).holdout
     assert len(curve) == 200 and curve["train_mlogloss", 1].n_rows == sum(sizes.values())
-    assert curve["test_mlogloss", 100].n_rows == holdout.where(
-        holdout.stop_mainmode.isin(*sizes)
-    ).count()
-    assert 0 < curve["train_mlogloss", 100].value < curve["train_mlogloss", 1].value < math.log(
-        len(sizes)
-    )
+    n_known = holdout.where(holdout.stop_mainmode.isin(*sizes)).count()
+    assert curve["test_mlogloss", 100].n_rows == n_known
+    first, last = (curve["train_mlogloss", i].value for i in (1, 100))
+    assert 0 < last < first < math.log(len(sizes))
 
 
 def test_shapley_values_add_up_to_the_margins(spark, tiny_dir, tmp_path):
     rows = by(prediction.boosting_shapley_values(spark, tiny_dir, str(tmp_path)), "stopid", "label")
-    sizes, constant = class_sizes(spark, tiny_dir), Waves.read(spark, tiny_dir).features.index(
-        "hh_surveyyear"
-    )
+    sizes = class_sizes(spark, tiny_dir)
+    constant = Waves.read(spark, tiny_dir).features.index("hh_surveyyear")
     assert len(rows) == sum(sizes.values()) * len(sizes) and list(tmp_path.glob("*/*/*.csv"))
     assert len({(row.label, row.bias) for row in rows.values()}) == len(sizes)
     for row in rows.values():
@@ -141,9 +136,8 @@ def test_a_search_reports_its_best_trial_and_is_run_once(
     best = max(trials, key=lambda trial: trial["mean"][objective])
     assert [len(trial.folds) for trial in trials] == [5] * n_trials
     reported = dict(list(rows[0].asDict().items())[4:])
-    assert reported.items() <= (
-        best.settings.asDict() | {"cv_score": best["mean"][objective]}
-    ).items()
+    recorded = best.settings.asDict() | {"cv_score": best["mean"][objective]}
+    assert reported.items() <= recorded.items()
 
     forbid_fitting()
     assert_rows(job(spark, tiny_dir, str(tmp_path)), rows)

@@ -147,9 +147,8 @@ def weighted_gini(labels, weights):
 
 def test_every_forest_split_is_the_best_one_by_brute_force():
     random = np.random.default_rng(0)
-    x, labels, weights = random.integers(0, 7, (120, 4)) / 3, random.integers(0, 3, 120), np.array(
-        [1, 0.3, 5]
-    )
+    x, labels = random.integers(0, 7, (120, 4)) / 3, random.integers(0, 3, 120)
+    weights = np.array([1, 0.3, 5])
     nodes, importance = forest_trees.Cell(x, labels, weights).grow(1, 1.0, 4, 2, random)
     decreases, waiting = np.zeros(4), [(0, np.arange(120))]
     while waiting:
@@ -260,9 +259,8 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(train):
         if layout.feature[split] in known:
             goes_left = layout.low[split] <= row[layout.column[split]] < layout.high[split]
             return expected(left + (not goes_left), row, known)
-        return sum(
-            nodes[c]["cover"] * expected(c, row, known) for c in (left, left + 1)
-        ) / nodes[at]["cover"]
+        both = sum(nodes[c]["cover"] * expected(c, row, known) for c in (left, left + 1))
+        return both / nodes[at]["cover"]
 
     wanted, n = np.zeros((3, slots.shape[1], len(slots))), len(columns)
     for label, i in np.ndindex(3, len(slots)):
@@ -288,9 +286,8 @@ def test_the_store_fits_only_when_it_must(spark, train, tmp_path):
             spark, learner, str(tmp_path), lambda v: fits.append(v) or (model, settings), force
         )
 
-    assert [
-        request().origin, request().origin, request(force=True).origin
-    ] == ["trained", "cached", "trained"]
+    origins = [request().origin, request().origin, request(force=True).origin]
+    assert origins == ["trained", "cached", "trained"]
     assert request().folder == fits[1] and request().settings == settings
     max(tmp_path.glob("*/settings.json")).unlink()
     assert request().origin == "trained" and len(fits) == 3

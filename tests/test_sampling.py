@@ -19,9 +19,8 @@ def stops(spark):
 
 
 def test_sliced_positions_equal_those_of_one_window_per_class(stops):
-    one_window = F.row_number().over(
-        Window.partitionBy("y").orderBy(sampling.draw("id", "test"))
-    ) - 1
+    whole_class = Window.partitionBy("y").orderBy(sampling.draw("id", "test"))
+    one_window = F.row_number().over(whole_class) - 1
     placed = sampling.random_positions(stops, "id", "test", ["y"])
     assert_rows(placed["id", "position"], stops.select("id", one_window).collect())
 
@@ -84,6 +83,5 @@ def test_the_jobs_cover_every_labelled_stop(spark, small_dir, tiny_dir):
         )
     sample = splitting.sample_stops(spark, small_dir)
     assert sample.distinct().count() == 1000 and sample.exceptAll(stops[sample.columns]).isEmpty()
-    assert splitting.sample_stops(spark, tiny_dir).count() == splitting.random_folds(
-        spark, tiny_dir
-    ).count()
+    n_labelled = splitting.random_folds(spark, tiny_dir).count()
+    assert splitting.sample_stops(spark, tiny_dir).count() == n_labelled

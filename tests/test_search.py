@@ -28,9 +28,8 @@ def test_the_grids_have_their_sizes():
     drawn = catalogue.BOOSTING_RANDOM_SEARCH.propose([])
     assert len({tuple(settings.values()) for settings in drawn}) == 20
     assert len(replace(catalogue.BOOSTING_RANDOM_SEARCH, n_drawn=None).propose([])) == 144
-    assert len(catalogue.svm_search(30).propose([])) == len(
-        catalogue.forest_search(31).propose([])
-    ) == 12
+    assert len(catalogue.svm_search(30).propose([])) == 12
+    assert len(catalogue.forest_search(31).propose([])) == 12
     assert catalogue.forest_search(31).values["mtry"] == [5, 11]
     assert len(catalogue.forest_search(1).propose([])) == 6
 
