@@ -89,9 +89,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    system, path = _locate(spark, pattern)
-    return len(system.globStatus(path) or ())
+def file_stamp(spark: SparkSession, location: str) -> list[int] | None:
+    """The size and time of a file, which change when it is replaced; None for a folder."""
+    system, path = _locate(spark, location)
+    status = system.getFileStatus(path)
+    return [status.getLen(), status.getModificationTime()] if status.isFile() else None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -42,29 +42,36 @@ def backfill(
 ) -> None:
     """Feed a stored table to a streaming job in several batches, from ``folder/checkpoint`` on.
 
-    A table of several files is its own inbox. One that has too few is cut into files, which are
-    handed to ``folder/inbox`` in two deliveries. Either way, a second call only does what is left.
+    A folder is followed in place, partitions included, however few files it has. A table that is one
+    file cannot grow, so it is cut into files that are handed to ``folder/inbox`` in two deliveries.
+    Either way, a second call only does what is left. If that one file has been replaced since, the
+    call fails, as it cannot know which rows are new.
     """
     location = table_location(spark, data_dir, table)
-    rows = spark.read.parquet(location)
+    rows, stamp = spark.read.parquet(location), workspace.file_stamp(spark, location)
 
     def run(inbox: str, n_files: int) -> None:
         files_per_batch = min(MAX_FILES_PER_BATCH, math.ceil(n_files / BACKFILL_BATCHES))
         stream = arriving_files(spark, inbox, rows.schema, files_per_batch)
         catch_up(job(stream), f"{folder}/checkpoint")
 
-    n_files = workspace.count_files(spark, f"{location}/*.parquet")
-    if n_files >= BACKFILL_BATCHES:
-        run(location, n_files)
-        return
+    def parquet_files(place: str) -> list[str]:
+        return [name for name in workspace.list_folder(spark, place) if name.endswith(".parquet")]
 
     pending = workspace.current_version(spark, f"{folder}/pending")
+    if pending and workspace.read_json(spark, f"{pending}/_source.json") != stamp:
+        raise ValueError(f"{location} was replaced after {folder} took it in; use a new folder")
+    if stamp is None:
+        run(location, len(rows.inputFiles()))
+        return
+
     if pending is None:
         with workspace.new_version(spark, f"{folder}/pending") as pending:
             rows_per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pending)
-    names = [name for name in workspace.list_folder(spark, pending) if name.endswith(".parquet")]
+            workspace.write_json(spark, f"{pending}/_source.json", stamp)
+    names = parquet_files(pending)
     for delivery in [names[:-1], names[-1:]] if len(names) > 1 else [names]:
         for name in delivery:
             workspace.move(spark, f"{pending}/{name}", f"{folder}/inbox/{name}")
-        run(f"{folder}/inbox", workspace.count_files(spark, f"{folder}/inbox/*.parquet"))
+        run(f"{folder}/inbox", len(parquet_files(f"{folder}/inbox")))

@@ -114,7 +114,7 @@ class PreparedStops:
 class ScoredStops:
     """A model's answer for every arriving stop, appended exactly once.
 
-    Any model that scores row by row will do. The forest does not, as its trees are a table.
+    Any model will do but an ensemble too large to be scored in one step.
     """
 
     folder: str

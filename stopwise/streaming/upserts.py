@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from stopwise.sources import workspace
 from stopwise.sources.tables import from_rows
 
+BATCHES_PER_SNAPSHOT = 50
+
 
 def read_if_present(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A table that a stream writes to; empty until its first batch."""
@@ -24,7 +26,8 @@ class UpsertTable:
     """A batch appends the rows that it changed, and readers take the latest row of each key.
 
     So a batch costs what it changes, not what the table holds. A batch that is run again after a
-    failure only appends the same rows once more, which changes nothing.
+    failure only appends the same rows once more, which changes nothing. Now and then the whole
+    table is written as a snapshot, and readers skip the batches that it covers.
     """
 
     folder: str
@@ -32,11 +35,21 @@ class UpsertTable:
     keys: Sequence[str]
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.mode("append").parquet(self.folder)
+        stamp, spark = F.lit(batch_id).cast("long").alias("batch_id"), changed.sparkSession
+        era, place = divmod(batch_id, BATCHES_PER_SNAPSHOT)
+        changed.select("*", stamp).write.mode("append").parquet(f"{self.folder}/era={era}")
+        if place == BATCHES_PER_SNAPSHOT - 1:
+            with workspace.new_version(spark, f"{self.folder}/_snapshots") as version:
+                self.read(spark).select("*", stamp).write.parquet(version)
+                workspace.write_json(spark, f"{version}/_era.json", era)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        changes = read_if_present(spark, self.folder, f"{self.schema}, batch_id long")
+        schema = f"{self.schema}, batch_id long"
+        snapshot = workspace.current_version(spark, f"{self.folder}/_snapshots")
+        era = workspace.read_json(spark, f"{snapshot}/_era.json") + 1 if snapshot else 0
+        changes = read_if_present(spark, f"{self.folder}/era={era}", schema)
+        if snapshot:
+            changes = changes.union(spark.read.schema(schema).parquet(snapshot))
         values = F.struct(*changes.drop(*self.keys, "batch_id").columns)
         latest = changes.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("latest"))
         return latest.select(*self.keys, "latest.*")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stopwise.plans.prediction import tree_predict
-from stopwise.streaming import survey
+from stopwise.streaming import survey, upserts
 from stopwise.streaming.files import arriving_files, catch_up
 from stopwise.streaming.monitoring import Leaderboard, stream_confusion_counts
 from stopwise.streaming.upserts import UpsertTable
@@ -62,14 +62,36 @@ def test_streamed_answers_equal_those_of_a_batch(spark, small_dir):
     assert_rows(streamed, tree_predict(spark, small_dir)[streamed.columns].collect())
 
 
-def test_a_table_of_several_files_is_followed_in_place(spark, tiny_dir, tmp_path):
+def batch_counts(spark, stored):
+    answered = spark.read.parquet(stored).where("truth IS NOT NULL AND predicted IS NOT NULL")
+    day = answered.scored_at.cast("date")
+    return answered.groupBy(day, "model", "role", "truth", "predicted").count().collect()
+
+
+@pytest.mark.parametrize("partition_by", [[], ["role"]])
+def test_a_folder_is_followed_in_place_as_it_grows(spark, tiny_dir, tmp_path, partition_by):
     predictions = spark.read.parquet(f"{tiny_dir}/stop_predictions.parquet")
     stored, out = f"{tmp_path}/stop_predictions.parquet", f"{tmp_path}/out"
-    for part in predictions.randomSplit([1.0, 1.0], seed=0):
-        part.repartition(3).write.mode("append").parquet(stored)
+    for part, n_files in zip(predictions.randomSplit([1.0] * 3, seed=0), (1, 1, 2)):
+        part.repartition(n_files).write.mode("append").partitionBy(*partition_by).parquet(stored)
         counts = stream_confusion_counts(spark, str(tmp_path), out)
-    assert_rows(counts, stream_confusion_counts(spark, tiny_dir).collect())
-    assert not (tmp_path / "out" / "inbox").exists()
+        assert_rows(counts.drop("truth_share"), batch_counts(spark, stored))
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"checkpoint", "counts"}
+
+
+def test_a_single_file_that_was_replaced_is_refused(spark, tiny_dir, small_dir, tmp_path):
+    stream_confusion_counts(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="was replaced"):
+        stream_confusion_counts(spark, small_dir, str(tmp_path))
+
+
+def test_readers_start_from_the_latest_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    stored = UpsertTable(str(tmp_path), "k string, v int", ["k"])
+    for batch_id, key in [(0, "a"), (1, "b"), (1, "b"), (2, "a"), (3, "c"), (4, "b")]:
+        stored.upsert(table(spark, "k string, v int", (key, batch_id)), batch_id)
+    assert_rows(stored.read(spark), [("a", 2), ("b", 4), ("c", 3)])
+    assert not any("era=0" in file or "era=1" in file for file in stored.read(spark).inputFiles())
 
 
 def test_a_second_backfill_counts_nothing_again(spark, tiny_dir, tmp_path):
