@@ -98,14 +98,20 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_gaps(df, {name: means.get(name) for name in columns})
 
 
-def impute_mode(df: DataFrame, columns: Sequence[str], sparse_rate: float = 0.5) -> DataFrame:
-    """Fill null text with the commonest value, except in columns that are too sparse to fill."""
-    commonest = {
+def commonest_texts(
+    df: DataFrame, columns: Sequence[str], sparse_rate: float = 0.5
+) -> dict[str, str]:
+    """The commonest value of each text column that has gaps, but is not too sparse to fill."""
+    return {
         name: levels.commonest
         for name, levels in count_levels(df, columns, at_most=1).items()
         if levels.n_missing and levels.n_missing / levels.n_rows < sparse_rate
     }
-    return fill_gaps(df, commonest)
+
+
+def impute_mode(df: DataFrame, columns: Sequence[str], sparse_rate: float = 0.5) -> DataFrame:
+    """Fill null text with the commonest value, except in columns that are too sparse to fill."""
+    return fill_gaps(df, commonest_texts(df, columns, sparse_rate))
 
 
 def impute_level(df: DataFrame, columns: Sequence[str], level: str = "Missing") -> DataFrame:

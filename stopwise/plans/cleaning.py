@@ -21,6 +21,7 @@ from stopwise.operators.columns import (
 )
 from stopwise.operators.duplicates import distinct_rows
 from stopwise.plans.inputs import read_survey, with_target
+from stopwise.session import concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import publish
 
@@ -72,17 +73,16 @@ def _publish_distinct(df: DataFrame, folder: str) -> DataFrame:
     return distinct
 
 
-def _labelled_and_dense(survey: DataFrame) -> DataFrame:
+def _labelled(survey: DataFrame) -> DataFrame:
     survey = with_target(survey)
     n_unlabelled = survey.where(f"{answered(presets.TARGET)} IS NULL").count()
     log.info("Removed %d rows without a travel mode", n_unlabelled)
-    labelled = cleaning.normalize_null_tokens(drop_missing_target(survey, presets.TARGET))
-    return cleaning.drop_sparse_columns(labelled)
+    return cleaning.normalize_null_tokens(drop_missing_target(survey, presets.TARGET))
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stops that have a travel mode, and the columns that most of them answer."""
-    return _labelled_and_dense(read_survey(spark, data_dir))
+    return cleaning.drop_sparse_columns(_labelled(read_survey(spark, data_dir)))
 
 
 def fill_vehicle_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,18 +156,28 @@ def cap_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_table(survey: DataFrame) -> DataFrame:
     """All cleaning steps in order, each learning from the result of the one before.
 
-    Codes become nulls only after the gaps are filled, so they remain visible as gaps.
+    Codes become nulls only after the gaps are filled, so they remain visible as gaps. The costly
+    search for null tokens runs once: its result is written out for the later steps to read.
     """
-    filled = _repair_timing(_fill_vehicles(_labelled_and_dense(survey)))
-    filled = cleaning.impute_mode(filled, _journey_categories(filled))
-    complete = cleaning.drop_rows_near_complete(filled)
-    decoded = cleaning.null_numeric_sentinels(
-        complete, _non_negative(complete), presets.NUMERIC_CODES
-    )
-    decoded = cleaning.null_string_sentinels(decoded, presets.TEXT_CODES)
-    typed = cleaning.coerce_numeric_text(decoded, _numeric_text(decoded))
-    folder = workspace.new_folder(survey.sparkSession, "cleaning")
-    distinct = _publish_distinct(typed, folder).drop("n_copies")
+    spark = survey.sparkSession
+    with workspace.scratch_table(_labelled(survey), "labelled") as labelled:
+        dense = cleaning.drop_sparse_columns(labelled)
+        # The journey's categories are neither read nor changed by the other two fills.
+        repaired, commonest = concurrently(
+            spark,
+            [
+                lambda: _repair_timing(_fill_vehicles(dense)),
+                lambda: cleaning.commonest_texts(dense, _journey_categories(dense)),
+            ],
+        )
+        complete = cleaning.drop_rows_near_complete(cleaning.fill_gaps(repaired, commonest))
+        decoded = cleaning.null_numeric_sentinels(
+            complete, _non_negative(complete), presets.NUMERIC_CODES
+        )
+        decoded = cleaning.null_string_sentinels(decoded, presets.TEXT_CODES)
+        typed = cleaning.coerce_numeric_text(decoded, _numeric_text(decoded))
+        folder = workspace.new_folder(spark, "cleaning")
+        distinct = _publish_distinct(typed, folder).drop("n_copies")
     return cleaning.cap_iqr(distinct, _short_tailed(distinct))
 
 

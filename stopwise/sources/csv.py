@@ -18,7 +18,6 @@ from stopwise.functions.missing import DELIVERY_TOKENS, EXPORT_TOKENS, finite, w
 from stopwise.functions.sql import computed_once, literal, quoted
 from stopwise.functions.text import is_integer, is_number
 from stopwise.operators.columns import map_columns, name_columns, with_expressions
-from stopwise.session import concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import publish
 
@@ -179,27 +178,27 @@ def parse_lines(
 
 
 def ingest_lines(lines: DataFrame, schema: StructType, out_dir: str) -> DataFrame:
-    """Publish the good lines as the table ``accepted`` and the bad ones as ``quarantine``."""
-    seen, refused = Observation(), Observation()
-    tally = lines.observe(
-        seen, F.count("*").alias("n"), F.expr(f"count_if({_is_record(schema.names)}) AS records")
-    )
-    good = parse_lines(tally, schema).where("problem IS NULL").select("record.*")
-    bad = parse_lines(lines, schema).where("problem IS NOT NULL").drop("record")
-    bad = bad.observe(refused, F.count("*").alias("n"))
-    accepted, _ = concurrently(
-        lines.sparkSession,
-        [
-            lambda: publish(good, f"{out_dir}/accepted"),
-            lambda: publish(bad, f"{out_dir}/quarantine"),
-        ],
+    """Parse the lines once, publish them as ``delivery``, and return the accepted records.
+
+    The table is partitioned by ``status``. Good lines lie typed under ``accepted``, and bad ones
+    under ``quarantine`` as they came, with their ``problem``.
+    """
+    seen, parsed = Observation(), Observation()
+    records = parse_lines(lines.observe(seen, F.count("*")), schema)
+    is_good = F.isnull("problem")
+    table = records.observe(parsed, F.count("*"), F.count("problem")).select(
+        F.when(is_good, F.col("record")).alias("record"),
+        *(F.when(~is_good, F.col(quoted(name))).alias(name) for name in lines.columns),
+        "problem",
+        F.when(is_good, "accepted").otherwise("quarantine").alias("status"),
     )
-    n_lines, n_records, n_rejected = seen.get["n"], seen.get["records"], refused.get["n"]
+    delivery = publish(table, f"{out_dir}/delivery", partition_by=["status"])
+    [n_lines], [n_records, n_rejected] = seen.get.values(), parsed.get.values()
     log.info(
         "Of %d lines, %d were skipped, %d rejected and %d accepted",
         *(n_lines, n_lines - n_records, n_rejected, n_records - n_rejected),
     )
-    return accepted
+    return delivery.where("status = 'accepted'").select("record.*")
 
 
 def ingest_delivery(

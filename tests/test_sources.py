@@ -43,9 +43,10 @@ def test_every_delivered_line_is_skipped_rejected_or_accepted(spark, tmp_path, c
     for _ in range(2):
         with caplog.at_level(logging.INFO, "stopwise"):
             assert_rows(csv.ingest_delivery(spark, str(delivery), schema, out), ACCEPTED.values())
-    assert_rows(read_published(spark, f"{out}/accepted"), ACCEPTED.values())
+    stored = read_published(spark, f"{out}/delivery")
+    assert_rows(stored.where("status = 'accepted'").select("record.*"), ACCEPTED.values())
     assert_rows(
-        read_published(spark, f"{out}/quarantine"),
+        stored.where("status = 'quarantine'")["file_name", "line", "problem"],
         [("stops.csv", *pair) for pair in REJECTED.items()],
     )
     assert "Of 23 lines, 3 were skipped, 12 rejected and 8 accepted" in caplog.text
@@ -53,7 +54,8 @@ def test_every_delivered_line_is_skipped_rejected_or_accepted(spark, tmp_path, c
 
 def test_quarantined_lines_name_the_file_that_they_came_in(spark, small_dir, tmp_path):
     ingestion.ingest_survey_csv(spark, small_dir, str(tmp_path))
-    quarantine = read_published(spark, f"{tmp_path}/quarantine")["file_name", "line"]
+    [folder] = tmp_path.glob("delivery/*/status=quarantine")
+    quarantine = spark.read.parquet(str(folder))["file_name", "line"]
     archive = read_table(spark, small_dir, "stop_csv_lines")["file_name", "line"]
     assert quarantine.count() > 0 and quarantine.exceptAll(archive).isEmpty()
 
