@@ -22,7 +22,7 @@ Scores = dict[str, float]
 # Takes several settings at once, so that they can share work, and gives each its scores per fold.
 Validator = Callable[[Sequence[Settings]], list[list[Scores]]]
 
-_SMALLEST_TASK = 5_000
+_SMALLEST_TASK = 10_000
 _ROWS_PER_SPLIT = 1_000_000
 
 
@@ -78,12 +78,18 @@ class Fold:
 
 @dataclass(frozen=True)
 class Learner(ABC):
-    """How to learn ``target`` from ``features``. Rows need a class and a unique ``key``."""
+    """How to learn ``target`` from ``features``. Rows need a class and a unique ``key``.
+
+    Trials that agree in the ``shared_settings`` are validated together, as they share their work.
+    A search runs ``trials_at_once`` such families, or else single trials, at the same time.
+    """
 
     target: str
     key: str
     features: Sequence[str]
     seed: int = SEED
+    shared_settings = None
+    trials_at_once = 1
 
     @property
     @abstractmethod
@@ -102,13 +108,6 @@ class Learner(ABC):
             raise ValueError(f"no row has a value in {self.target} to learn from")
         return classes
 
-    def spread(self, train: DataFrame, n_rows: int) -> DataFrame:
-        """Let all cores work on a table that is too small to be read in that many pieces."""
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        if n_rows > cores * _ROWS_PER_SPLIT:
-            return train
-        return train.repartition(min(cores, n_rows // _SMALLEST_TASK + 2), quoted(self.key))
-
     def folds(self, folded: DataFrame) -> list[Fold]:
         """The folds that have rows. All share one class numbering, even if one lacks a class."""
         classes = self.classes(folded)
@@ -121,6 +120,14 @@ class Learner(ABC):
         return [Fold(fold, folded, replace(classes, sizes=sizes[fold])) for fold in sorted(sizes)]
 
 
+def spread(rows: DataFrame, n_rows: int, key: str) -> DataFrame:
+    """Deal out a table that is too small to be read in several pieces, to two tasks or more."""
+    cores = max(2, rows.sparkSession.sparkContext.defaultParallelism)
+    if n_rows > cores * _ROWS_PER_SPLIT:
+        return rows
+    return rows.repartition(min(cores, n_rows // _SMALLEST_TASK + 2), quoted(key))
+
+
 def confusion(truth: np.ndarray, predicted: np.ndarray, n_classes: int) -> np.ndarray:
     """Counts with a row per true class and a column per answer."""
     cells = np.bincount(truth * n_classes + predicted, minlength=n_classes**2)

@@ -1,38 +1,32 @@
 """Encoded rows as blocks of numpy arrays, for learners that pass over their data many times.
 
-A block holds a bounded number of rows, and is one row of a cached DataFrame. A pass summarises
-every block where it lies and adds the summaries up in stages, so that no task receives more than a
-few of them. Rows are dealt to blocks by a hash of their key, so a lost block is rebuilt the same.
+Such a fit makes hundreds of passes, each of which only adds up a few arrays. As in MLlib's own
+learners, the rows are therefore stacked into blocks where they lie and cached as an RDD, and a pass
+is one ``treeReduce``, which needs no query to be planned.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopwise.functions.sql import quoted
 from stopwise.models.base import Fold, Learner
 from stopwise.operators.recipes import Recipe
+from stopwise.sources import workspace
 
 Block = dict[str, np.ndarray]
 
-BLOCK_ROWS = 50_000
-ROWS_PER_SHARD = 500_000
-_SMALLEST_SHARD = 4_000
-# Summaries that one task adds up, and that may be collected for one key without a further stage.
-_FAN_IN = 64
-_COLLECTED = 8
-_SUMS = StructType().add("key", "long").add("part", "integer").add("sums", "binary")
+# The most sums that meet in one place.
+_FAN_IN = 16
 
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,33 +51,21 @@ def as_block(rows: pa.RecordBatch | pa.Table) -> Block:
     return {name: as_array(column) for name, column in zip(rows.schema.names, rows.columns)}
 
 
-def subset(block: Block, chosen: np.ndarray) -> Block:
+def subset(block: Block, chosen: np.ndarray | slice) -> Block:
     return {name: values[chosen] for name, values in block.items()}
 
 
-def concatenate(blocks: Sequence[Block]) -> Block:
-    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-
-
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for packed in batch["block"]:
-            yield pickle.loads(packed.as_buffer())
-
-
-def _packed(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"fold": block["fold"][:1], "block": [pickle.dumps(block)]})
-
-
 def score_rows(
-    encoded: DataFrame, score: Callable[[Block], dict[str, np.ndarray]], schema: str
+    encoded: DataFrame,
+    score: Callable[[Block], Block],
+    schema: str,
+    inputs: Sequence[str] = ("numbers", "positions"),
 ) -> DataFrame:
-    """Replace ``numbers`` and ``positions`` by the columns that a model computes from them."""
-    inputs = ["numbers", "positions"]
+    """Replace the ``inputs`` by the columns that a model computes from them."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = batch.drop_columns(inputs)
+            scored = batch.drop_columns(list(inputs))
             for name, values in score(as_block(batch.select(inputs))).items():
                 scored = scored.append_column(name, as_column(values))
             yield scored
@@ -111,106 +93,59 @@ def encode_folds(learner: Learner, folds: Sequence[Fold], recipes: Sequence[Reci
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of (fold, block) in which each fold lies in ``n_shards`` partitions.
-
-    It is cached while it is used as a context manager.
-    """
+    """An RDD of blocks. It is cached while it is used as a context manager."""
 
-    table: DataFrame
-    n_shards: int
+    rdd: RDD
 
     @classmethod
-    def pack(
-        cls,
-        encoded: DataFrame,
-        folds: Sequence[Fold],
-        convert: Callable[[Block], Block] = lambda block: block,
-        rows_per_shard: int = ROWS_PER_SHARD,
-    ) -> Blocks:
-        n_rows = max(fold.classes.n_rows for fold in folds)
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(math.ceil(cores / len(folds)), math.ceil(n_rows / _SMALLEST_SHARD))
-        n_shards = max(2, worthwhile, math.ceil(n_rows / rows_per_shard))
-        n_pieces = n_shards * len(folds)
-        # A few tasks more than there are cores would make every pass wait for a second wave.
-        n_partitions = cores if cores < n_pieces < 2 * cores else n_pieces
-        piece = F.expr(f"int(pmod(fold * {n_shards} + pmod(draw, {n_shards}), {n_partitions}))")
-
-        def cut(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = as_block(pa.Table.from_batches(batches))
-            for fold in np.unique(rows["fold"]):
-                yield _packed(convert(subset(rows, rows["fold"] == fold)))
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting: list[pa.RecordBatch] = []
+    def pack(cls, encoded: DataFrame) -> Blocks:
+        """One block per Arrow batch, in the partition where its rows are."""
+
+        def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                waiting.append(batch)
-                if sum(map(len, waiting)) >= BLOCK_ROWS:
-                    yield from cut(waiting)
-                    waiting = []
-            if waiting:
-                yield from cut(waiting)
+                stream = bytes(batch.schema.serialize()) + bytes(batch.serialize())
+                yield pa.record_batch({"stream": [stream]})
 
-        dealt = encoded.repartitionById(n_partitions, piece).sortWithinPartitions("fold", "draw")
-        return cls(dealt.mapInArrow(task, "fold int, block binary"), n_shards)
+        workspace.shared_folder(encoded.sparkSession)
+        streams = encoded.mapInArrow(serialise, "stream binary").rdd
+        return cls(streams.map(lambda row: as_block(pa.ipc.open_stream(row[0]).read_all())))
 
     def __enter__(self) -> Blocks:
-        self.table.persist()
+        self.rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.table.unpersist()
+        self.rdd.unpersist()
 
-    def rewrite(self, change: Callable[[Block], Block], folder: str) -> Blocks:
-        """The changed blocks, written to a new table so that lineage does not pile up."""
-        schema = self.table.schema
-        changed = self.table.mapInArrow(
-            lambda rows: map(_packed, map(change, unpack(rows))), schema
-        )
-        changed.write.option("maxRecordsPerFile", 8).parquet(folder)
-        table = self.table.sparkSession.read.schema(schema).parquet(folder)
-        return replace(self, table=table, n_shards=table.rdd.getNumPartitions())
-
-    def total(
-        self,
-        summarise: Callable[[Block], Iterable[tuple[int, np.ndarray]]],
-        finish: Callable[[int, np.ndarray], np.ndarray] = lambda key, sums: sums,
-    ) -> dict[int, np.ndarray]:
-        """Add up the blocks' float vectors by key. ``finish`` shrinks a total where it lies."""
-
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums: dict[int, np.ndarray] = {}
-            for block in unpack(batches):
-                for key, values in summarise(block):
-                    sums[key] = sums[key] + values if key in sums else values
-            for key, values in sums.items():
-                yield _sums_row(key, TaskContext.get().partitionId(), values)
-
-        def stage(partial: DataFrame, n_parts: int) -> DataFrame:
-            def add(group: tuple, rows: pa.Table) -> pa.Table:
-                key, part = group[0].as_py(), group[1].as_py()
-                sums = _add(rows) if n_parts > 1 else finish(key, _add(rows))
-                return pa.Table.from_batches([_sums_row(key, part, sums)])
-
-            return partial.groupBy("key", F.pmod("part", n_parts)).applyInArrow(add, _SUMS)
-
-        partial, n_parts = self.table.mapInArrow(task, _SUMS), self.n_shards
-        staged = n_parts > _COLLECTED
-        while staged and n_parts > 1:
-            n_parts = math.ceil(n_parts / _FAN_IN)
-            partial = stage(partial, n_parts)
-        totals: dict[int, np.ndarray] = {}
-        rows = partial.toArrow()
-        for key, sums in zip(rows["key"].to_pylist(), rows["sums"]):
-            totals[key] = totals.get(key, 0) + np.frombuffer(sums.as_buffer())
-        return totals if staged else {key: finish(key, sums) for key, sums in totals.items()}
-
-
-def _sums_row(key: int, part: int, sums: np.ndarray) -> pa.RecordBatch:
-    packed = np.asarray(sums, np.float64).tobytes()
-    return pa.record_batch({"key": [key], "part": np.int32([part]), "sums": [packed]})
-
-
-def _add(rows: pa.Table) -> np.ndarray:
-    in_order = np.argsort(rows["part"].to_numpy())
-    return sum(np.frombuffer(rows["sums"][i].as_buffer()) for i in in_order)
+    def total(self, summarise: Callable[[Block], Mapping]) -> dict:
+        """Add up, key by key, the arrays that the blocks are summarised as."""
+        depth = max(1, math.ceil(math.log(self.rdd.getNumPartitions(), _FAN_IN)))
+
+        def of_partition(blocks: Iterator[Block]) -> Iterator[dict]:
+            yield _without_zeros(reduce(_add_by_key, map(summarise, blocks), {}))
+
+        def add(one: dict, other: dict) -> dict:
+            return _add_by_key(_with_zeros(one), _with_zeros(other))
+
+        return _with_zeros(self.rdd.mapPartitions(of_partition).treeReduce(add, depth))
+
+
+def _add_by_key(sums: Mapping, more: Mapping) -> dict:
+    return {**sums, **{key: sums[key] + v if key in sums else v for key, v in more.items()}}
+
+
+def _without_zeros(sums: Mapping) -> dict:
+    """One partition's sums for the journey. Those of a tree's deep nodes are mostly zeros."""
+    return {
+        key: (values.shape, np.packbits(filled := values != 0), values.take(np.flatnonzero(filled)))
+        for key, values in sums.items()
+    }
+
+
+def _with_zeros(sums: Mapping) -> dict:
+    def restore(shape: tuple, filled: np.ndarray, values: np.ndarray) -> np.ndarray:
+        restored = np.zeros(shape, values.dtype)
+        restored.ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] = values
+        return restored
+
+    return {key: restore(*v) if isinstance(v, tuple) else v for key, v in sums.items()}

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.derived import argmax_class
 from stopwise.functions.missing import finite
 from stopwise.functions.sql import literal
-from stopwise.models import boosting_runs, shapley
-from stopwise.models.base import Fold, Learner, Model, Scores, Settings, Validator, fold_scores
-from stopwise.models.blocks import ROWS_PER_SHARD, Block, Blocks, encode_folds, score_rows
-from stopwise.models.boosting_runs import Outcome
-from stopwise.models.boosting_trees import NODE, Fit, Layout, find_leaves, softmax
+from stopwise.models import shapley
+from stopwise.models.base import (
+    Fold,
+    Learner,
+    Model,
+    Scores,
+    Settings,
+    Validator,
+    fold_scores,
+    spread,
+)
+from stopwise.models.blocks import Block, Blocks, encode_folds
+from stopwise.models.boosting_runs import Outcome, SpreadRows, boost, try_side_by_side
+from stopwise.models.boosting_trees import Fit, Layout, Router, softmax
+from stopwise.models.ensemble import Ensemble, EnsembleWriter
+from stopwise.operators import sampling
 from stopwise.operators.distribution import Distribution
 from stopwise.operators.recipes import Recipe, boosting_recipe
-from stopwise.session import concurrently
+from stopwise.session import cached, concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import from_rows
 
@@ -36,30 +46,21 @@ CUT_QUANTILES = sorted([*(i / 64 for i in range(64)), *_TAIL, *(1 - share for sh
 class BoostedModel(Model):
     """Adds ``probability``, one entry per class, to its answers.
 
-    ``rounds`` holds a node table per kept round. Its size is bounded by the rounds, classes and
-    depth, not by the training rows. ``log`` lists (round, metric, rows, loss) for all rounds run.
+    ``rounds`` has the trees of the kept rounds, and ``log`` lists (round, metric, rows, loss) for
+    all rounds that were run.
     """
 
     layout: Layout
     base_margins: np.ndarray
-    rounds: list[np.ndarray]
+    rounds: Ensemble
     log: list[Sequence]
 
-    def _margins(self) -> Callable[[np.ndarray], np.ndarray]:
-        layout, base, rounds = self.layout, self.base_margins, self.rounds
-
-        def margins(slots: np.ndarray) -> np.ndarray:
-            start = np.tile(base[:, None], len(slots))
-            steps = (n["value"].take(find_leaves(layout, n, slots, len(base))) for n in rounds)
-            return sum(steps, start)
-
-        return margins
-
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        layout, margins = self.layout, self._margins()
-        scored = score_rows(
+        layout, base = self.layout, self.base_margins
+        scored = self.rounds.score(
             self.recipe.encode(df, keep),
-            lambda block: {"probability": softmax(margins(layout.slots(block))).T},
+            lambda rounds, block: _steps(layout, rounds, layout.slots(block), len(base)).T,
+            lambda steps: {"probability": softmax((base + steps).T).T},
             "probability array<double>",
         )
         likeliest = argmax_class("probability", self.classes.labels_sql)
@@ -69,39 +70,45 @@ class BoostedModel(Model):
 
     def explain(self, df: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
         """Per row and ``label``: the margin, as a ``bias`` plus one Shapley value per feature."""
-        layout, margins = self.layout, self._margins()
-        rounds, n_classes = self.rounds, len(self.classes)
-        bias = self.base_margins + sum(shapley.expected_values(n, n_classes) for n in rounds)
+        layout, base, n_classes = self.layout, self.base_margins, len(self.classes)
         in_order = [self.recipe.sources.index(name) for name in features]
 
-        def score(block: Block) -> dict[str, np.ndarray]:
+        def add(rounds: list[Block], block: Block) -> np.ndarray:
             slots = layout.slots(block)
+            expected = sum(shapley.expected_values(nodes, n_classes) for nodes in rounds)
             values = sum(shapley.contributions(layout, n, slots, n_classes) for n in rounds)
-            raw = margins(slots)
+            steps = _steps(layout, rounds, slots, n_classes)
+            totals = np.stack(np.broadcast_arrays(steps, expected[:, None]), axis=1)
+            return np.hstack([totals, values]).reshape(-1, len(slots)).T
+
+        def finish(sums: np.ndarray) -> Block:
+            sums = sums.reshape(len(sums), n_classes, -1)
             return {
-                "margin": raw.T,
-                "probability": softmax(raw).T,
-                "bias": np.tile(bias, (len(slots), 1)),
-                "contributions": values[:, in_order].transpose(2, 0, 1),
+                "margin": base + sums[..., 0],
+                "probability": softmax((base + sums[..., 0]).T).T,
+                "bias": base + sums[..., 1],
+                "contributions": sums[..., 2:][..., in_order],
             }
 
         schema = """margin array<double>, probability array<double>, bias array<double>,
             contributions array<array<double>>"""
         figures = "label, margin, probability, bias, contributions"
         return (
-            score_rows(self.recipe.encode(df, keep), score, schema)
+            self.rounds.score(self.recipe.encode(df, keep), add, finish, schema)
             .withColumn("label", F.expr(self.classes.labels_sql))
             .selectExpr(f"* EXCEPT ({figures})", f"inline(arrays_zip({figures}))")
         )
 
     def importance(self, spark: SparkSession) -> DataFrame:
-        """For each feature that is split on: its shares of gain, cover and splits, and its rank."""
+        """For each feature that is split on: its shares of gain, cover and splits, and its rank.
+
+        Cover is the weight of the training rows that pass through a split.
+        """
         names = self.recipe.feature_names(spark)
         sums = np.zeros((3, len(names)))
-        for nodes in self.rounds:
-            splits = nodes[nodes["left"] >= 0]
-            for total, amounts in zip(sums, (splits["gain"], splits["cover"], None)):
-                total += np.bincount(self.layout.feature[splits["split"]], amounts, len(names))
+        splits = self.rounds.nodes.where(F.col("left") >= 0).groupBy("split")
+        for split, *amounts in sorted(splits.agg(*map(F.sum, ("gain", "cover", F.lit(1)))).collect()):
+            sums[:, self.layout.feature[split]] += amounts
         rows = [(names[i], *(sums[:, i] / sums.sum(axis=1))) for i in np.flatnonzero(sums[2])]
         shares = from_rows(
             spark, rows, "feature string, gain double, cover double, frequency double"
@@ -115,23 +122,15 @@ class BoostedModel(Model):
         return from_rows(spark, self.log, "iter int, metric string, n_rows bigint, value double")
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
-        nodes, sizes = np.concatenate(self.rounds), [len(nodes) for nodes in self.rounds]
-        table = pa.table(
-            {"node": np.arange(len(nodes))} | {name: nodes[name] for name in NODE.names}
-        )
-        spark.createDataFrame(table).write.parquet(f"{folder}/nodes")
+        self.rounds.save(folder)
         layout = {name: getattr(self.layout, name) for name in ("cuts", "has_gaps", "widths")}
-        shape = {"layout": layout, "base": list(self.base_margins), "sizes": sizes, "log": self.log}
+        shape = {"layout": layout, "base": list(self.base_margins), "log": self.log}
         workspace.write_json(spark, f"{folder}/boosting.json", shape)
 
     @classmethod
     def _load_parameters(cls, spark: SparkSession, folder: str) -> tuple:
         shape = workspace.read_json(spark, f"{folder}/boosting.json")
-        table = spark.read.parquet(f"{folder}/nodes").toArrow().sort_by("node")
-        nodes = np.zeros(len(table), NODE)
-        for name in NODE.names:
-            nodes[name] = table[name].to_numpy()
-        rounds = np.split(nodes, np.cumsum(shape["sizes"])[:-1])
+        rounds = Ensemble.load(spark, folder)
         return Layout(**shape["layout"]), np.array(shape["base"]), rounds, shape["log"]
 
 
@@ -141,71 +140,81 @@ class BoostedTrees(Learner):
 
     With ``balanced``, all classes get the same total weight. Text with over ``max_levels`` levels
     is target-encoded, and other text becomes indicators.
+
+    A model always learns from all rows, spread over the cluster, at one pass per level and round.
+    A search needs a hundred such fits, so it compares its settings on a random sample of about
+    ``search_rows`` labelled rows at most, with a task for each setting and fold. With
+    ``search_rows=None`` each of those fits is spread over all rows as well.
     """
 
     balanced: bool = True
     max_levels: int | None = 50
-    small_fold_values: int = boosting_runs.SMALL_FOLD_VALUES
-    rows_per_shard: int = ROWS_PER_SHARD
+    search_rows: int | None = 100_000
     model_type = BoostedModel
+    trials_at_once = 4
 
     def fit(
         self, train: DataFrame, settings: Settings, held_out: DataFrame | None = None
     ) -> BoostedModel:
         """The loss of ``held_out`` rows is logged. It steers nothing unless ``watch`` says so."""
         classes, columns = self.classes(train), [self.key, self.target, *self.features]
-        rows, n_rows = train[columns].withColumn("fold", F.lit(1)), classes.n_rows
+        rows = train[columns].withColumn("fold", F.lit(1))
         if held_out is not None:
             known = held_out[columns].where(f"{classes.number_sql} IS NOT NULL")
             rows = rows.unionByName(known.withColumn("fold", F.lit(0)))
-            n_rows += known.count()
-        with self._runner([Fold(0, rows, classes)], n_rows) as (recipes, run):
-            [(fit, outcome)] = run([settings], keep_trees=True)
+        fold = Fold(0, rows, classes)
+        [recipe], encoded, layouts = self._encode([fold])
+
+        fit, writer = self._fit(fold, layouts[0], settings), EnsembleWriter(train.sparkSession)
+        with self._spread(encoded, fold) as blocks:
+            outcome = boost(fit, blocks, writer.append)
         log = [
             (round_no, metric, int(side[2:].sum()), side[0] / side[1] if side[1] else None)
             for round_no, sides in enumerate(outcome.progress, 1)
             for metric, side in zip(("train_mlogloss", "test_mlogloss"), sides)
         ]
-        return BoostedModel(recipes[0], classes, fit.layout, fit.base_margins, outcome.rounds, log)
+        rounds = writer.finish(outcome.n_kept)
+        return BoostedModel(recipe, classes, fit.layout, fit.base_margins, rounds, log)
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
         """Each fold stops early on its held-out rows, and is scored at its best round."""
+        if self.search_rows is not None:
+            share = self.search_rows / max(folded.count(), 1)
+            folded = sampling.thin_out(folded, self.key, share, self.seed)
         folds = self.folds(folded)
+        _, encoded, layouts = self._encode(folds)
+
+        def on_all_rows(fit: Fit, fold: Fold) -> Outcome:
+            with self._spread(encoded, fold) as blocks:
+                return boost(fit, blocks)
 
         def validate(trials: Sequence[Settings]) -> list[list[Scores]]:
             watching = [settings | {"watch": "held_out"} for settings in trials]
-            scores = [_scores(outcome) for _, outcome in run(watching, keep_trees=False)]
+            runs = [(self._fit(f, layouts[f.number], each), f) for each in watching for f in folds]
+            if self.search_rows is None:
+                steps = [partial(on_all_rows, *run) for run in runs]
+                outcomes = concurrently(folded.sparkSession, steps)
+            else:
+                outcomes = try_side_by_side(encoded, [fit for fit, _ in runs])
+            scores = list(map(_scores, outcomes))
             return [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))]
 
-        with self._runner(folds, folded.count()) as (_, run):
+        with cached(encoded):
             yield validate
 
-    @contextmanager
-    def _runner(self, folds: list[Fold], n_rows: int) -> Iterator[tuple[list[Recipe], Callable]]:
-        """The folds' recipes, and a function that fits every fold with each of some settings."""
-        recipes = concurrently(
-            folds[0].rows.sparkSession,
-            [
-                partial(boosting_recipe, f.train, self.features, f.classes, self.max_levels)
-                for f in folds
-            ],
-        )
+    def _encode(self, folds: list[Fold]) -> tuple[list[Recipe], DataFrame, dict[int, Layout]]:
+        steps = [
+            partial(boosting_recipe, f.train, self.features, f.classes.number_sql, self.max_levels)
+            for f in folds
+        ]
+        recipes = concurrently(folds[0].rows.sparkSession, steps)
         encoded = encode_folds(self, folds, recipes)
-        layouts = _layouts(encoded, folds, recipes)
-        is_small = n_rows * (len(self.features) + len(folds[0].classes)) <= self.small_fold_values
-        run_all = boosting_runs.run_side_by_side if is_small else boosting_runs.run_spread
+        return recipes, encoded, _layouts(encoded, folds, recipes)
 
-        def to_slots(block: Block) -> Block:
-            kept = {name: block[name] for name in ("fold", "held_out", "label", "draw")}
-            return kept | {"slots": layouts[block["fold"][0]].slots(block)}
-
-        def run(trials: Sequence[Settings], keep_trees: bool) -> list[tuple[Fit, Outcome]]:
-            fits = [self._fit(f, layouts[f.number], settings) for settings in trials for f in folds]
-            return list(zip(fits, run_all(blocks, fits, keep_trees)))
-
-        with Blocks.pack(encoded, folds, to_slots, self.rows_per_shard) as blocks:
-            yield recipes, run
+    def _spread(self, encoded: DataFrame, fold: Fold) -> closing[SpreadRows]:
+        own = encoded.where(F.col("fold") == fold.number)
+        return closing(SpreadRows(Blocks.pack(spread(own, fold.classes.n_rows, "draw"))))
 
     def _fit(self, fold: Fold, layout: Layout, settings: Settings) -> Fit:
         classes = fold.classes
@@ -215,6 +224,11 @@ class BoostedTrees(Learner):
         return Fit(fold.number, layout, weights, base_margins, self.seed, **settings)
 
 
+def _steps(layout: Layout, rounds: list[Block], slots: np.ndarray, n_classes: int) -> np.ndarray:
+    """What some rounds add to the margin of each class and row."""
+    return sum(n["value"].take(Router(layout, n).leaves(slots, n_classes)) for n in rounds)
+
+
 def _layouts(encoded: DataFrame, folds: list[Fold], recipes: list[Recipe]) -> dict[int, Layout]:
     """Each fold's slots, from the exact quantiles of its training rows."""
     names = [name for recipe in recipes for name in recipe.numbers]

@@ -1,207 +1,147 @@
-"""Running boosting fits on Spark.
+"""Growing boosted trees from sums over blocks of rows.
 
-Rows stay where they are, in blocks. For each level of a round's trees, tasks add up gradient
-histograms, Spark shuffles them by node, and only each node's best split comes back.
-
-That is one pass per level, well over a thousand for a model, and on a small table the histograms
-outweigh the rows. So if a fold is checked to be below ``SMALL_FOLD_VALUES``, Spark spreads the fits
-over tasks instead and gives each a copy of its fold. Both ways grow the same trees.
+Rows stay where they are. For each level of a round's trees, one pass adds up gradient histograms
+of the smaller child of every split, and the larger child's follow by subtraction. Leaf values come
+from the same sums, and a round's losses come with the first pass of the next round.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.sql import literal
 from stopwise.models import boosting_trees as trees
-from stopwise.models.blocks import Block, Blocks, concatenate, unpack
-from stopwise.models.boosting_trees import Fit, Walk
-from stopwise.session import concurrently
-from stopwise.sources import workspace
-
-# Rows times (columns + classes). That is 32 MB of slots at the most.
-SMALL_FOLD_VALUES = 16_000_000
+from stopwise.models.blocks import Block, Blocks, as_block
+from stopwise.models.boosting_trees import Fit
 
-# Histogram slots that a task fills in one pass, and that are shuffled as one piece.
-_SLOTS_PER_PASS = 3_000_000
-_SLOTS_PER_PIECE = 125_000
+ROUNDS_PER_CHECKPOINT = 5
+# Histogram slots that one pass fills. More nodes than that are grown part by part, depth first.
+SLOTS_PER_PASS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """The node tables of the kept rounds, and ``Fit.progress`` after every round that was run."""
+class Outcome(NamedTuple):
+    """``Fit.progress`` after every round that was run, and how many of the rounds to keep."""
 
-    rounds: list[np.ndarray]
     progress: np.ndarray
     n_kept: int
 
 
-def _boost(fit: Fit, rows: _SpreadRows | _CopiedRows) -> tuple[list[np.ndarray], np.ndarray, int]:
-    n_classes, watched = len(fit.class_weights), ["train", "held_out"].index(fit.watch)
-    rounds, progress, n_kept = [], [], 0
-    for round_no in range(1, fit.rounds + 1):
-        frontier = np.arange(n_classes)
-        nodes = trees.new_leaves(frontier)
-        for _ in range(fit.max_depth):
-            found = rows.best_splits(round_no, nodes, frontier)
-            nodes, frontier = trees.add_level(fit, nodes, frontier, found)
-            if not len(frontier):
-                break
-        nodes = trees.with_values(fit, nodes, rows.leaf_sums(round_no, nodes))
-        rounds.append(nodes)
-        progress.append(rows.add_round(round_no, nodes))
-        improved = not n_kept or progress[-1][watched, 0] < progress[n_kept - 1][watched, 0]
-        if fit.patience is None or improved:
-            n_kept = round_no
-        elif round_no - n_kept >= fit.patience:
-            break
-    return rounds[:n_kept], np.array(progress), n_kept
-
-
-def _with_margins(fit: Fit, margins: np.ndarray, next_round: int, block: Block) -> Block:
-    block = block | {"margins": margins}
-    return block | fit.gradients(block, next_round)
-
-
-def _at_start(fit: Fit, block: Block) -> Block:
-    return _with_margins(fit, np.tile(fit.base_margins[:, None], len(block["label"])), 1, block)
-
-
-def _reached(fit: Fit, nodes: np.ndarray, block: Block) -> np.ndarray:
-    return trees.find_leaves(fit.layout, nodes, block["slots"], len(fit.class_weights))
-
-
-def _after_round(fit: Fit, round_no: int, steps: np.ndarray, block: Block) -> Block:
-    return _with_margins(fit, block["margins"] + steps, round_no + 1, block)
-
+class SpreadRows:
+    """Blocks all over the cluster. Only their latest state stays cached."""
 
-class _SpreadRows:
-    """A fold in blocks all over the cluster. Its margins are written anew after every round."""
+    def __init__(self, blocks: Blocks) -> None:
+        self._blocks, self._n_changes = blocks, 0
+        self._latest, self._earlier = ExitStack(), ExitStack()
 
-    def __init__(self, fit: Fit, blocks: Blocks) -> None:
-        self.fit, self.held = fit, ExitStack()
-        self.blocks = Blocks(blocks.table.where(F.col("fold") == fit.fold), blocks.n_shards)
-        self._rewrite(partial(_at_start, fit))
+    def change(self, function: Callable[[Block], Block]) -> None:
+        self._earlier.enter_context(self._latest.pop_all())
+        self._blocks = self._latest.enter_context(Blocks(self._blocks.rdd.map(function)))
+        if self._n_changes % ROUNDS_PER_CHECKPOINT == 0:
+            self._blocks.rdd.checkpoint()
+        self._n_changes += 1
 
-    def _rewrite(self, change) -> None:
-        with ExitStack() as new:
-            spark = self.blocks.table.sparkSession
-            folder = new.enter_context(workspace.scratch_folder(spark, "margins"))
-            self.blocks = new.enter_context(self.blocks.rewrite(change, f"{folder}/blocks"))
-            self.held.close()
-            self.held = new.pop_all()
+    def total(self, summarise: Callable[[Block], Mapping]) -> Mapping:
+        with self._earlier:
+            return self._blocks.total(summarise)
 
-    def best_splits(self, round_no: int, nodes: np.ndarray, frontier: np.ndarray) -> np.ndarray:
-        at_once = _SLOTS_PER_PASS // max(self.fit.layout.n_slots, 1) + 1
-        parts = [frontier[i : i + at_once] for i in range(0, len(frontier), at_once)]
-        return np.concatenate([self._one_pass(round_no, nodes, wanted) for wanted in parts])
+    def close(self) -> None:
+        self._earlier.close()
+        self._latest.close()
 
-    def _one_pass(self, round_no: int, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        fit = self.fit
-        size = _SLOTS_PER_PIECE // max(fit.layout.n_slots, 1) + 1
 
-        def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-            histograms = Walk(fit.layout, block).histograms(nodes, wanted)
-            for first in range(0, len(wanted), size):
-                yield first, histograms[first : first + size].view(float)
+class _SampledRows:
+    """The bounded sample on which a task tries one setting of a search."""
 
-        def choose(first: int, sums: np.ndarray) -> np.ndarray:
-            offered = fit.offered_splits(round_no)[nodes["label"][wanted[first : first + size]]]
-            histograms = sums.view(complex).reshape(len(offered), fit.layout.n_slots)
-            return trees.best_splits(fit, histograms, offered).view(float)
+    def __init__(self, block: Block) -> None:
+        self._block = block
 
-        pieces = self.blocks.total(summarise, choose)
-        return np.concatenate([pieces[first] for first in sorted(pieces)]).view(trees.SPLIT)
+    def change(self, function: Callable[[Block], Block]) -> None:
+        self._block = function(self._block)
 
-    def leaf_sums(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
-        fit = self.fit
+    def total(self, summarise: Callable[[Block], Mapping]) -> Mapping:
+        return summarise(self._block)
 
-        def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-            reached = _reached(fit, nodes, block)
-            yield 0, fit.leaf_sums(block, round_no, reached, len(nodes)).view(float)
 
-        return self.blocks.total(summarise)[0].view(complex)
+def boost(
+    fit: Fit, rows: SpreadRows | _SampledRows, take: Callable[[np.ndarray], None] = lambda _: None
+) -> Outcome:
+    """Run the rounds, and hand the node table of each to ``take``."""
+    watched, progress, n_kept = ["train", "held_out"].index(fit.watch), [], 0
+    rows.change(fit.at_start)
+    sums = rows.total(fit.summary)
+    rows_below = np.cumsum([0, *sums["slot_rows"]])
+    left_rows = rows_below[fit.layout.high] - rows_below[fit.layout.low]
+    # Which child is smaller is only a matter of speed, so the root's shares serve for all nodes.
+    right_is_smaller = 2 * left_rows > sums["progress"][0, 2:].sum()
 
-    def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
-        fit = self.fit
-
-        def advance(block: Block) -> Block:
-            return _after_round(fit, round_no, nodes["value"][_reached(fit, nodes, block)], block)
-
-        self._rewrite(advance)
-        return self.blocks.total(lambda block: [(0, fit.progress(block))])[0].reshape(2, -1)
-
-
-class _CopiedRows:
-    """A small fold inside a task. Of two children, the heavier one's histogram is a subtraction."""
-
-    def __init__(self, fit: Fit, block: Block) -> None:
-        self.fit, self.block, self.walk = fit, _at_start(fit, block), None
-
-    def best_splits(self, round_no: int, nodes: np.ndarray, frontier: np.ndarray) -> np.ndarray:
-        fit = self.fit
-        if self.walk is None:
-            self.walk = Walk(fit.layout, self.block)
-            self.offered = fit.offered_splits(round_no)
-            histograms = self.walk.histograms(nodes, frontier)
-        else:
-            parents = np.flatnonzero(nodes["left"][self.frontier] >= 0)
-            first_child = len(nodes) - 2 * len(parents)
-            families, family = np.unique((frontier - first_child) // 2, return_inverse=True)
-            left = first_child + 2 * families
-            lighter = left + (nodes["cover"][left + 1] < nodes["cover"][left])
-            histograms = self.walk.histograms(nodes, lighter)[family]
-            for i in np.flatnonzero(frontier != lighter[family]):
-                above = self.histograms[parents[families[family[i]]]]
-                np.subtract(above, histograms[i], out=histograms[i])
-        self.frontier, self.histograms = frontier, histograms
-        return trees.best_splits(fit, histograms, self.offered[nodes["label"][frontier]])
-
-    def leaf_sums(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
-        self.reached = _reached(self.fit, nodes, self.block)
-        return self.fit.leaf_sums(self.block, round_no, self.reached, len(nodes))
-
-    def add_round(self, round_no: int, nodes: np.ndarray) -> np.ndarray:
-        steps = nodes["value"].take(self.reached)
-        self.block, self.walk = _after_round(self.fit, round_no, steps, self.block), None
-        return self.fit.progress(self.block)
-
-
-def run_spread(blocks: Blocks, fits: Sequence[Fit], keep_trees: bool) -> list[Outcome]:
-    """Run each fit over all tasks."""
-
-    def run(fit: Fit) -> Outcome:
-        rows = _SpreadRows(fit, blocks)
-        try:
-            rounds, progress, n_kept = _boost(fit, rows)
-        finally:
-            rows.held.close()
-        return Outcome(rounds if keep_trees else [], progress, n_kept)
-
-    return concurrently(blocks.table.sparkSession, [partial(run, fit) for fit in fits])
-
-
-def run_side_by_side(blocks: Blocks, fits: Sequence[Fit], keep_trees: bool) -> list[Outcome]:
-    """Run each fit in a task of its own. The caller must have checked that the folds are small."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        number = batches[0]["fit"][0].as_py()
-        rows = _CopiedRows(fits[number], concatenate(list(unpack(batches))))
-        rounds, progress, n_kept = _boost(fits[number], rows)
-        outcome = pickle.dumps((rounds if keep_trees else [], progress, n_kept))
-        yield pa.record_batch({"fit": [number], "outcome": [outcome]})
+    for round_no in range(1, fit.rounds + 1):
+        nodes = _grow(fit, rows, round_no, sums["roots"], right_is_smaller)
+        rows.change(partial(fit.after_round, round_no, nodes))
+        sums = rows.total(fit.summary)
+        take(trees.with_cover(nodes, sums["leaf_weights"], fit.max_depth))
+        progress.append(sums["progress"])
+        improved = not n_kept or progress[-1][watched, 0] < progress[n_kept - 1][watched, 0]
+        if fit.patience is None or improved:
+            n_kept = round_no
+        elif round_no - n_kept >= fit.patience:
+            break
+    return Outcome(np.array(progress), n_kept)
+
+
+def _grow(
+    fit: Fit,
+    rows: SpreadRows | _SampledRows,
+    round_no: int,
+    roots: np.ndarray,
+    right_is_smaller: np.ndarray,
+) -> np.ndarray:
+    offered, at_once = fit.offered_splits(round_no), SLOTS_PER_PASS // roots.shape[1] + 1
+    frontier = np.arange(len(roots))
+    nodes = fit.leaves(frontier, roots[:, : fit.layout.starts[1]].sum(axis=1))
+    waiting = [(frontier, roots, 1)]
+    while waiting:
+        frontier, histograms, depth = waiting.pop()
+        found = trees.best_splits(fit, histograms, offered[nodes["label"][frontier]])
+        nodes, split = trees.add_level(fit, nodes, frontier, found)
+
+        sides = np.column_stack([found["left"], found["total"] - found["left"]])
+        can_split = split[:, None] & (sides.imag >= 2 * fit.min_child_weight)
+        parents = np.flatnonzero(can_split.any(axis=1))
+        if depth == fit.max_depth or not len(parents):
+            continue
+        left, small = nodes["left"][frontier[parents]], right_is_smaller[found["split"][parents]]
+        router = trees.Router(fit.layout, nodes)
+        counted = rows.total(partial(trees.histograms, router, left + small))["nodes"]
+
+        children = np.concatenate([left + small, left + ~small])
+        both = np.concatenate([counted, histograms[parents] - counted])
+        going = np.flatnonzero(can_split[np.tile(parents, 2), children - np.tile(left, 2)])
+        for part in np.split(going, range(at_once, len(going), at_once)):
+            waiting.append((children[part], both[part], depth + 1))
+    return nodes
+
+
+def try_side_by_side(sample: DataFrame, fits: Sequence[Fit]) -> list[Outcome]:
+    """Give each fit of a search a task, and its fold of a sample that the caller has bounded."""
+
+    def task(number: tuple, rows: pa.Table) -> pa.Table:
+        block = as_block(rows.drop_columns("fit"))
+        progress, n_kept = boost(fits[number[0].as_py()], _SampledRows(block))
+        return pa.table({"fit": number, "progress": [progress.tolist()], "n_kept": [n_kept]})
 
     of_fold = {fit.fold: [i for i, f in enumerate(fits) if f.fold == fit.fold] for fit in fits}
-    copies = blocks.table.withColumn("fit", F.expr(f"explode({literal(of_fold)}[fold])"))
-    done = copies.repartitionById(len(fits), "fit").mapInArrow(task, "fit long, outcome binary")
-    outcomes = done.toArrow().sort_by("fit")["outcome"]
-    return [Outcome(*pickle.loads(packed.as_buffer())) for packed in outcomes]
+    copies = sample.withColumn("fit", F.expr(f"explode({literal(of_fold)}[fold])"))
+    done = (
+        copies.repartitionById(len(fits), "fit")
+        .groupBy("fit")
+        .applyInArrow(task, "fit int, progress array<array<array<double>>>, n_kept long")
+    )
+    return [Outcome(np.array(row.progress), row.n_kept) for row in sorted(done.collect())]

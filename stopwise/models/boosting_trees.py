@@ -1,11 +1,8 @@
 """The arithmetic of softmax boosting on one block of rows (Chen and Guestrin 2016).
 
 Every input column is cut into slots, and every split asks whether a row's slot lies in a range. A
-gradient and its hessian are kept together as one complex number, on a fine grid that makes their
-sums exact however the rows are divided over tasks.
-
-Splits are chosen on gradients rounded to a much coarser grid, at random and without bias, so that
-most become 0 and cost nothing (Shi et al. 2022). Leaf values and gains come from the exact ones.
+gradient and its hessian are kept together as one complex number, to 26 binary places, which makes
+their sums the same however the rows are divided over tasks.
 
 The trees of a round, one per class, share a node table whose first rows are the roots and in which
 a node's right child follows its left one.
@@ -15,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -31,11 +29,10 @@ NODE = np.dtype(
         ("gain", "f8"),
     ]
 )
-SPLIT = np.dtype([("split", "f8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
+SPLIT = np.dtype([("split", "i8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
 
 LEAF_PENALTY = 1.0
-_COARSE_GRID = 2.0**6
-_FINE_GRID = 2.0**26
+_GRID = 2.0**26
 _SMALLEST_GAIN = 1e-6
 # Array elements that are worked on at a time, so that temporaries stay in the processor's cache.
 _CHUNK = 1 << 15
@@ -54,7 +51,7 @@ class Layout:
     ) -> None:
         self.cuts, self.has_gaps, self.widths = cuts, has_gaps, widths
         sizes = [len(limits) + 2 for limits in cuts] + [width + 1 for width in widths]
-        self.starts = np.cumsum([0, *sizes])
+        self.starts = np.cumsum([0, *(sizes or [1])])
         self.n_slots = int(self.starts[-1])
         self.n_features = len(cuts) + sum(widths)
         splits = []
@@ -68,7 +65,8 @@ class Layout:
             slot = self.starts[j] + 1
             splits += [(j, feature + i, slot + i, slot + i + 1) for i in range(width)]
             feature += width
-        self.column, self.feature, self.low, self.high = np.array(splits or [(0, 0, 0, 0)]).T.copy()
+        table = np.array(splits or [(0, 0, 0, 0)], np.int32)
+        self.column, self.feature, self.low, self.high = table.T.copy()
 
     def slots(self, block: Block) -> np.ndarray:
         """The slot of every row in every column."""
@@ -78,7 +76,8 @@ class Layout:
             values = numbers[:, j]
             own[:, j] = np.where(np.isfinite(values), np.searchsorted(limits, values) + 1, 0)
         firsts = np.cumsum([0, *self.widths])[:-1]
-        own[:, len(self.cuts) :] = np.where(positions < 0, 0, positions - firsts + 1)
+        texts = slice(len(self.cuts), len(self.cuts) + len(self.widths))
+        own[:, texts] = np.where(positions < 0, 0, positions - firsts + 1)
         return (own + self.starts[:-1]).astype(np.min_scalar_type(self.n_slots))
 
 
@@ -101,6 +100,10 @@ class Fit:
     patience: int | None = None
     watch: str = "train"
 
+    def __post_init__(self) -> None:
+        if self.max_depth < 1 or self.rounds < 1:
+            raise ValueError("boosting needs a depth and a number of rounds of at least 1")
+
     def offered_splits(self, round_no: int) -> np.ndarray:
         """For the tree of each class, which splits use the features that it drew."""
         n_features = max(1, self.layout.n_features)
@@ -109,38 +112,49 @@ class Fit:
         lots = random.random((len(self.class_weights), n_features))
         return (lots <= np.partition(lots, last)[:, [last]]).take(self.layout.feature, axis=1)
 
-    def _uniform(self, block: Block, round_no: int, purpose: int) -> np.ndarray:
-        """A random number per class and row that depends only on the row's key and the seed."""
-        random = np.random.default_rng([self.seed, round_no, purpose])
-        odd = random.integers(2**62, size=(len(self.class_weights), 1)) * 2 + 1
-        return block["draw"] * odd * 2.0**-64 + 0.5
-
-    def _derivatives(self, block: Block, round_no: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per class and row. Held-out rows, and those that a tree did not draw, have 0."""
-        p = softmax(block["margins"])
-        weight = np.where(block["held_out"], 0.0, self.class_weights[block["label"]])
+    def at_start(self, encoded: Block) -> Block:
+        """What a fit holds of a block: its slots, and the margins and gradients by class and row."""
+        block = {name: encoded[name] for name in ("held_out", "label", "draw")}
+        margins = np.tile(self.base_margins[:, None], len(block["label"]))
+        return self._for_round(1, block | {"slots": self.layout.slots(encoded), "margins": margins})
+
+    def after_round(self, round_no: int, nodes: np.ndarray, block: Block) -> Block:
+        reached = Router(self.layout, nodes).leaves(block["slots"], len(self.class_weights))
+        weights = np.tile(self._row_weights(block), len(reached))
+        changed = {
+            "margins": block["margins"] + nodes["value"].take(reached),
+            "leaf_weights": np.bincount(reached.ravel(), weights, len(nodes)),
+        }
+        return self._for_round(round_no + 1, block | changed)
+
+    def _row_weights(self, block: Block) -> np.ndarray:
+        return _on_grid(np.where(block["held_out"], 0.0, self.class_weights[block["label"]]))
+
+    def _for_round(self, round_no: int, block: Block) -> Block:
+        """Set the gradients. They are 0 for held-out rows and those that a tree does not draw."""
+        p, weight = softmax(block["margins"]), self._row_weights(block)
         if self.subsample < 1:
-            weight = weight * (self._uniform(block, round_no, 1) < self.subsample)
+            random = np.random.default_rng([self.seed, round_no, 1])
+            odd = random.integers(2**62, size=(len(p), 1)) * 2 + 1
+            weight = weight * (block["draw"] * odd * 2.0**-64 + 0.5 < self.subsample)
         is_class = block["label"] == np.arange(len(p))[:, None]
-        return weight * (p - is_class), 2 * weight * p * (1 - p)
-
-    def gradients(self, block: Block, round_no: int) -> Block:
-        """The coarse ``gradients`` that are not 0, and their ``places`` by class and row."""
-        nudge = self._uniform(block, round_no, 2)
-        g, h = (np.floor(x * _COARSE_GRID + nudge) for x in self._derivatives(block, round_no))
-        places = np.flatnonzero((g != 0) | (h != 0))
-        pairs = g.take(places) + 1j * h.take(places)
-        return {"gradients": pairs / _COARSE_GRID, "places": places}
-
-    def leaf_sums(
-        self, block: Block, round_no: int, reached: np.ndarray, n_nodes: int
-    ) -> np.ndarray:
-        """The exact gradients, summed by the leaf that each class and row has ``reached``."""
-        g, h = (
-            np.bincount(reached.ravel(), np.rint(x * _FINE_GRID).ravel(), n_nodes)
-            for x in self._derivatives(block, round_no)
-        )
-        return (g + 1j * h) / _FINE_GRID
+        pairs = np.stack([weight * (p - is_class), 2 * weight * p * (1 - p)], axis=-1)
+        return block | {"gradients": _on_grid(pairs), "walk": None}
+
+    def summary(self, block: Block) -> dict[str, np.ndarray]:
+        """How the last round ended, and the histograms with which the next one begins."""
+        sums = {"progress": self.progress(block), "roots": _root_histograms(self.layout, block)}
+        if "leaf_weights" in block:
+            return sums | {"leaf_weights": block["leaf_weights"]}
+        trained = block["slots"][~block["held_out"]].ravel()
+        return sums | {"slot_rows": np.bincount(trained, minlength=self.layout.n_slots)}
+
+    def leaves(self, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """New leaves, each with a damped Newton step for its summed gradients."""
+        nodes = np.zeros(len(labels), NODE)
+        nodes["label"], nodes["left"] = labels, -1
+        nodes["value"] = -self.eta * sums.real / (sums.imag + LEAF_PENALTY)
+        return nodes
 
     def progress(self, block: Block) -> np.ndarray:
         """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
@@ -148,7 +162,7 @@ class Fit:
         shifted = margins - margins.max(axis=0)
         loss = np.log(np.exp(shifted).sum(axis=0)) - shifted[label, np.arange(len(label))]
         weight = np.where(block["held_out"], 1.0, self.class_weights[label])
-        loss, answers = np.rint(weight * loss * _FINE_GRID) / _FINE_GRID, margins.argmax(axis=0)
+        loss, answers = _on_grid(weight * loss), margins.argmax(axis=0)
         sides = []
         for side in (~block["held_out"], block["held_out"]):
             counts = confusion(label[side], answers[side], len(margins))
@@ -156,85 +170,99 @@ class Fit:
         return np.array(sides)
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * _GRID) * (1 / _GRID)
+
+
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from margins that have a row per class."""
     odds = np.exp(margins - margins.max(axis=0))
     return odds / odds.sum(axis=0)
 
 
-class _Router:
-    """Moves rows from nodes to their children. A leaf leads to itself."""
+class Router:
+    """Moves rows down the trees of a round. A leaf leads to itself."""
 
-    def __init__(self, layout: Layout, nodes: np.ndarray, slots: np.ndarray) -> None:
-        split, self.is_split = nodes["split"], nodes["left"] >= 0
-        self.slots, self.column = slots.ravel(), layout.column[split]
-        self.low = layout.low[split].astype(slots.dtype)
-        self.span = (self.is_split * (layout.high[split] - layout.low[split])).astype(slots.dtype)
-        self.right = np.where(self.is_split, nodes["left"] + 1, np.arange(len(nodes)))
+    def __init__(self, layout: Layout, nodes: np.ndarray | Block) -> None:
+        split, self.is_split, self.n_slots = nodes["split"], nodes["left"] >= 0, layout.n_slots
+        slot_type, self.column = np.min_scalar_type(layout.n_slots), layout.column[split]
+        self.low = layout.low[split].astype(slot_type)
+        self.span = (self.is_split * (layout.high[split] - layout.low[split])).astype(slot_type)
+        self.right = np.where(self.is_split, nodes["left"] + 1, np.arange(len(split)))
 
-    def step(self, at: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-        # Slots are unsigned, so one below the range wraps around to above it.
-        slot = self.slots.take(row_starts + self.column.take(at))
-        return self.right.take(at) - (slot - self.low.take(at) < self.span.take(at))
+    def descend(self, slots: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
+        """Move each of the rows on from the node ``at`` to a leaf."""
+        moving = np.flatnonzero(self.is_split.take(at))
+        here, starts = at.take(moving), rows.take(moving) * slots.shape[1]
+        while len(moving):
+            # Slots are unsigned, so one below the range wraps around to above it.
+            slot = slots.take(starts + self.column.take(here))
+            here = self.right.take(here) - (slot - self.low.take(here) < self.span.take(here))
+            at[moving], going = here, np.flatnonzero(self.is_split.take(here))
+            moving, here, starts = moving.take(going), here.take(going), starts.take(going)
 
+    def leaves(self, slots: np.ndarray, n_classes: int) -> np.ndarray:
+        """The leaf that each row reaches in the tree of each class."""
+        at, rows = np.indices((n_classes, len(slots)))
+        self.descend(slots, rows.ravel(), at.ravel())
+        return at
 
-def find_leaves(layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int) -> np.ndarray:
-    """The leaf that each row reaches in the tree of each class."""
-    router, reached = _Router(layout, nodes, slots), np.empty((n_classes, len(slots)), int)
-    step = _CHUNK // n_classes + 1
-    for first in range(0, len(slots), step):
-        rows = np.arange(first, min(first + step, len(slots)))
-        at, starts = np.arange(n_classes).repeat(len(rows)), np.tile(
-            rows * slots.shape[1], n_classes
-        )
-        moving = np.flatnonzero(router.is_split.take(at))
-        while len(moving):
-            here, own = at.take(moving), starts.take(moving)
-            at[moving] = here = router.step(router.step(router.step(here, own), own), own)
-            moving = moving.take(np.flatnonzero(router.is_split.take(here)))
-        reached[:, rows[0] : rows[-1] + 1] = at.reshape(n_classes, -1)
-    return reached
-
-
-class Walk:
-    """A block's non-zero gradients, following a round's trees down as they grow."""
-
-    def __init__(self, layout: Layout, block: Block) -> None:
-        self.layout, self.slots = layout, block["slots"]
-        # An unpickled array has its own copy of the dtype, which makes ``np.add.at`` far slower.
-        self.gradients = block["gradients"].view(complex)
-        self.at, self.rows = np.divmod(block["places"], len(self.slots))
-
-    def histograms(self, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The summed gradients per slot, for some of the trees' present leaves."""
-        n_slots, n_columns = self.layout.n_slots, self.slots.shape[1]
-        router = _Router(self.layout, nodes, self.slots)
-        while router.is_split.take(self.at).any():
-            self.at = router.step(self.at, self.rows * n_columns)
-
-        offset_of = np.full(len(nodes), -1)
-        offset_of[wanted] = np.arange(len(wanted)) * n_slots
-        chosen = np.flatnonzero((offset_of >= 0).take(self.at))
-        rows, values = self.rows[chosen], self.gradients[chosen]
-        offsets = offset_of[self.at[chosen]]
-        sums, step = np.zeros(len(wanted) * n_slots, complex), _CHUNK // max(2 * n_columns, 1) + 1
-        for i in range(0, len(rows), step):
-            places = offsets[i : i + step].repeat(n_columns)
-            places += self.slots.take(rows[i : i + step], axis=0).ravel()
-            np.add.at(sums, places, values[i : i + step].repeat(n_columns))
-        return sums.reshape(len(wanted), n_slots)
+
+def _root_histograms(layout: Layout, block: Block) -> np.ndarray:
+    """All roots hold all rows, so they share one listing of the rows by slot.
+
+    It leaves out each column's fullest slot, which gets what the others leave of the total.
+    """
+    if "by_slot" not in block:
+        trained = np.flatnonzero(~block["held_out"])
+        cells = block["slots"][trained].ravel()
+        counts = np.bincount(cells, minlength=layout.n_slots)
+        fullest = [start + counts[start:stop].argmax() for start, stop in pairwise(layout.starts)]
+        counts[fullest] = 0
+        listed = np.flatnonzero(counts.take(cells))
+        listed = listed[np.argsort(cells[listed], kind="stable")]
+        block["by_slot"] = trained[listed // block["slots"].shape[1]], counts, fullest
+
+    rows, counts, fullest = block["by_slot"]
+    gradients, filled = block["gradients"].view(complex)[..., 0], np.flatnonzero(counts)
+    sums, starts = np.zeros((len(gradients), layout.n_slots), complex), np.cumsum(counts) - counts
+    for of_class, values in zip(sums, gradients):
+        of_class[filled] = np.add.reduceat(values.take(rows), starts[filled])
+    listed_sums = np.add.reduceat(sums, layout.starts[:-1], axis=1)
+    sums[:, fullest] = gradients.sum(axis=1, keepdims=True) - listed_sums
+    return sums
+
+
+def histograms(router: Router, wanted: np.ndarray, block: Block) -> dict[str, np.ndarray]:
+    """A block's summed gradients per slot, for some of the trees' present leaves."""
+    gradients, slots = block["gradients"].view(complex)[..., 0], block["slots"]
+    if block["walk"] is None:
+        at, rows = (index.copy() for index in np.nonzero(gradients != 0))
+        block["walk"] = at, rows, gradients[at, rows]
+    at, rows, values = block["walk"]
+    router.descend(slots, rows, at)
+
+    offset_of = np.full(len(router.right), -1)
+    offset_of[wanted] = np.arange(len(wanted)) * router.n_slots
+    chosen = np.flatnonzero((offset_of >= 0).take(at))
+    sums = np.zeros(len(wanted) * router.n_slots, complex)
+    for part in np.split(chosen, range(_CHUNK // 8, len(chosen), _CHUNK // 8)):
+        offsets, own = offset_of.take(at.take(part)), values.take(part)
+        for column in slots.take(rows.take(part), axis=0).T:
+            np.add.at(sums, offsets + column, own)
+    return {"nodes": sums.reshape(len(wanted), -1)}
 
 
 def best_splits(fit: Fit, histograms: np.ndarray, offered: np.ndarray) -> np.ndarray:
     """For each node, the offered split that lowers the loss most, the first on ties."""
-    layout, lightest = fit.layout, max(fit.min_child_weight, 1 / _COARSE_GRID)
+    layout, lightest = fit.layout, max(fit.min_child_weight, 1 / _GRID)
     found = np.zeros(len(histograms), SPLIT)
     step = _CHUNK // (2 * len(layout.low)) + 1
     for i in range(0, len(found), step):
         part = found[i : i + step]
         running = np.zeros((len(part), layout.n_slots + 1), complex)
         np.cumsum(histograms[i : i + step], axis=1, out=running[:, 1:])
-        total = running[:, layout.starts[:2][-1:]]
+        total = running[:, layout.starts[1:2]]
         left = running.take(layout.high, axis=1)
         left -= running.take(layout.low, axis=1)
         # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
@@ -258,34 +286,23 @@ def _strength(sums: np.ndarray) -> np.ndarray:
     return sums.real * sums.real / (sums.imag + LEAF_PENALTY)
 
 
-def new_leaves(labels: np.ndarray) -> np.ndarray:
-    nodes = np.zeros(len(labels), NODE)
-    nodes["label"], nodes["left"] = labels, -1
-    return nodes
-
-
 def add_level(
     fit: Fit, nodes: np.ndarray, frontier: np.ndarray, found: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Make the splits that gain enough. Returns the nodes, and the new ones that could split."""
-    gains = found["gain"] > max(fit.gamma, _SMALLEST_GAIN)
-    parents, found = frontier[gains], found[gains]
-    children = new_leaves(nodes["label"][parents].repeat(2))
+    """Make the splits that gain enough. Returns all nodes, and which of the frontier were split."""
+    split = found["gain"] > max(fit.gamma, _SMALLEST_GAIN)
+    parents, found = frontier[split], found[split]
     sides = np.column_stack([found["left"], found["total"] - found["left"]])
-    children["cover"] = sides.imag.ravel()
-    grown = np.concatenate([nodes, children])
+    grown = np.concatenate([nodes, fit.leaves(nodes["label"][parents].repeat(2), sides.ravel())])
     grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-    grown["split"][parents] = found["split"]
-    return grown, len(nodes) + np.flatnonzero(children["cover"] >= 2 * fit.min_child_weight)
-
-
-def with_values(fit: Fit, nodes: np.ndarray, leaf_sums: np.ndarray) -> np.ndarray:
-    """The finished trees, with a damped Newton step, the cover and the gain of every node."""
-    nodes, sums, inner = nodes.copy(), leaf_sums.copy(), np.flatnonzero(nodes["left"] >= 0)
-    left = nodes["left"][inner]
-    for _ in range(fit.max_depth):
-        sums[inner] = sums[left] + sums[left + 1]
-    strength = _strength(sums)
-    nodes["value"], nodes["cover"] = -fit.eta * sums.real / (sums.imag + LEAF_PENALTY), sums.imag
-    nodes["gain"][inner] = np.maximum(strength[left] + strength[left + 1] - strength[inner], 0)
+    grown["split"][parents], grown["gain"][parents] = found["split"], found["gain"]
+    return grown, split
+
+
+def with_cover(nodes: np.ndarray, leaf_weights: np.ndarray, max_depth: int) -> np.ndarray:
+    """The finished trees, with the weight of the training rows that pass through each node."""
+    nodes, inner = nodes.copy(), np.flatnonzero(nodes["left"] >= 0)
+    nodes["cover"], left = leaf_weights, nodes["left"][inner]
+    for _ in range(max_depth):
+        nodes["cover"][inner] = nodes["cover"][left] + nodes["cover"][left + 1]
     return nodes

@@ -1,149 +1,79 @@
-"""A class-weighted random forest of fully grown trees.
+"""A class-weighted random forest of independent, fully grown trees.
 
-Such trees have about as many nodes as they have rows, so the forest can be neither collected nor
-broadcast: it is a table. Trees come in groves that share a top (Gieseke and Igel 2018). MLlib grows
-the tops, which cut the rows into cells of bounded size. Spark shuffles the rows to their cells, and
-a task grows the rest of the grove's trees there. Scoring sends rows to the cells in the same way.
+MLlib grows the trees in batches. Each batch is written to the shared folder as a table of nodes, so
+the whole forest is never held in one place. A row's answer follows from its features alone.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopwise.functions.sql import literal, quoted
-from stopwise.models import forest_trees
 from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores
-from stopwise.models.blocks import as_array
+from stopwise.models.blocks import Block
+from stopwise.models.ensemble import Ensemble
+from stopwise.models.mllib_nodes import saved_nodes
+from stopwise.operators import sampling
 from stopwise.operators.classes import Classes
 from stopwise.operators.columns import name_columns
+from stopwise.operators.encoding import OneHot, TargetEncode
 from stopwise.operators.recipes import Recipe, forest_recipe
-from stopwise.session import concurrently
+from stopwise.session import cached, concurrently
 from stopwise.sources import workspace
 
-CELL_ROWS = 20_000
-TREES_PER_GROVE = 25
 SAMPLE_SHARE = 0.7
-MAX_TOP_DEPTH = 16
-
-# Row-feature pairs that a task sorts at once.
-_SORT_SIZE = 400_000
-_TREES = """grove int, leaf int, shard int, n_shards int, n_trees int, nodes binary,
-    importance array<double>, class_totals array<double>"""
-
-
-def _routed(
-    encoded: DataFrame, tops: RandomForestClassificationModel | None, n_groves: int
-) -> DataFrame:
-    """Every row once per ``grove``, with the ``leaf`` of that grove's top that it reaches."""
-    if tops is None:
-        return encoded.selectExpr("*", f"posexplode(array_repeat(0, {n_groves})) AS (grove, leaf)")
-    reached = tops.transform(encoded.withColumn("features", array_to_vector("x")))
-    leaves = vector_to_array("leaves").cast("array<int>")
-    return reached.select(
-        *map(quoted, encoded.columns), F.posexplode(leaves).alias("grove", "leaf")
-    )
+TREES_PER_BATCH = 75
+# MLlib's deepest tree, and its usual number of thresholds per number and of levels per text.
+MAX_DEPTH = 30
+BINS = 32
+# Every task holds counts for all nodes that are being split, so few large tasks are cheapest.
+_ROWS_PER_TASK = 50_000
+_PATHS_AT_ONCE = 1 << 17
 
 
-def _encoded(recipe: Recipe, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` expressions and ``x``. A text feature is one value: the rank of its level."""
-    return recipe.encode(df, keep).selectExpr(
-        "* EXCEPT (numbers, positions)", "concat(numbers, CAST(positions AS array<double>)) AS x"
-    )
+@dataclass(frozen=True)
+class ForestModel(Model):
+    """The batches of trees. A node that splits on text lists its left levels as bits."""
 
+    batches: Ensemble
 
-def _by_cell(df: DataFrame):
-    """Group by cell. Cells are small in bytes but slow to work on, so they are not coalesced."""
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = max(configured, 4 * spark.sparkContext.defaultParallelism)
-    return df.repartition(n_partitions, "grove", "leaf", "shard").groupBy("grove", "leaf", "shard")
+    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The class with the most votes, the first on ties."""
+        predicted = self.classes.label_sql("answers[0]")
+        answers = self.answers(df, keep, [{"trees": np.inf, "min_n": 0}])
+        return answers.selectExpr("* EXCEPT (answers)", f"{predicted} AS predicted")
 
+    def answers(self, df: DataFrame, keep: Sequence[str], forests: Sequence[Settings]) -> DataFrame:
+        """The class numbers that some smaller forests give: the first ``trees``, cut at ``min_n``."""
+        n_classes, firsts = len(self.classes), _first_positions(self.recipe)
 
-@dataclass(frozen=True)
-class ForestModel(Model):
-    """The groves' ``tops``, absent if the training rows fit one cell, and the cells' ``trees``."""
+        def add(batches: list[Block], block: Block) -> np.ndarray:
+            levels = np.where(block["positions"] < 0, -1, block["positions"] - firsts)
+            x = np.hstack([block["numbers"], levels])
+            votes = [sum(_votes(b, x, n_classes, **size) for b in batches) for size in forests]
+            return np.hstack(votes).astype(float)
 
-    tops: RandomForestClassificationModel | None
-    trees: DataFrame
-    n_groves: int
+        def finish(votes: np.ndarray) -> Block:
+            winners = votes.reshape(len(votes), len(forests), n_classes).argmax(axis=2)
+            return {"answers": winners.astype(np.int32)}
 
-    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The majority vote. The ``keep`` expressions must tell the rows apart."""
-        answers = self.answers(df, keep, [(self.n_groves, 0)]).drop("variant")
-        return answers.withColumn("predicted", F.expr(self.classes.label_sql("predicted")))
-
-    def answers(
-        self, df: DataFrame, keep: Sequence[str], variants: Sequence[tuple[int, int]]
-    ) -> DataFrame:
-        """The class number ``predicted`` by each ``variant``: (groves used, ``min_n``)."""
-        encoded = _encoded(self.recipe, df, keep)
-        kept = encoded.drop("x").schema
-        row, n_classes = list(map(quoted, kept.names)), len(self.classes)
-        routed = _routed(encoded, self.tops, self.n_groves)
-
-        def vote(cell: tuple, rows: pa.Table, trees: pa.Table) -> pa.Table:
-            asked = [i for i, (n_groves, _) in enumerate(variants) if cell[0].as_py() < n_groves]
-            counts = np.zeros((len(variants), len(rows), n_classes), np.int32)
-            x = as_array(rows["x"])
-            for packed, n_trees in zip(trees["nodes"], trees["n_trees"].to_pylist()):
-                nodes = np.frombuffer(packed.as_buffer(), forest_trees.NODE)
-                for min_n in {variants[i][1] for i in asked}:
-                    same = [i for i in asked if variants[i][1] == min_n]
-                    counts[same] += forest_trees.votes(nodes, n_trees, x, min_n, n_classes)
-            variant, index, label = np.int32(np.nonzero(counts))
-            voters = dict(zip(kept.names, rows.select(kept.names).take(index).columns))
-            return pa.table(voters | {"variant": variant, "answer": label, "n": counts[counts > 0]})
-
-        # A leaf that draws more rows than its shards can take has its trees repeated over more.
-        shards = (
-            routed.groupBy("grove", "leaf")
-            .agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("n_shards"))
-            .unionByName(self.trees.select("grove", "leaf", "n_shards"))
-            .groupBy("grove", "leaf")
-            .agg(F.max("n_shards").alias("n_wanted"))
-        )
-        dealt = routed.join(shards, ["grove", "leaf"]).withColumn(
-            "shard", F.pmod(F.hash("grove", *row), "n_wanted")
-        )
-        repeated = self.trees.join(shards, ["grove", "leaf"]).selectExpr(
-            "grove",
-            "leaf",
-            "explode(sequence(shard, n_wanted - 1, n_shards)) AS shard",
-            "n_trees",
-            "nodes",
-        )
-        schema = StructType([*kept, *StructType.fromDDL("variant int, answer int, n int")])
-        return (
-            _by_cell(dealt)
-            .cogroup(_by_cell(repeated))
-            .applyInArrow(vote, schema)
-            .groupBy(*row, "variant", "answer")
-            .agg(F.sum("n").alias("n"))
-            .groupBy(*row, "variant")
-            .agg(F.expr("min(struct(-n, answer)).answer AS predicted"))
-        )
+        return self.batches.score(self.recipe.encode(df, keep), add, finish, "answers array<int>")
 
     def importance(self, features: Sequence[str]) -> DataFrame:
         """Each feature's share of the impurity that all splits remove, and its rank."""
         places = [list(features).index(name) for name in self.recipe.sources]
-        parts = self.trees.select("importance")
-        if self.tops is not None:
-            parts = parts.union(self._importance_of_tops())
         totals = (
-            parts.select(F.posexplode("importance").alias("i", "decrease"))
-            .groupBy(F.expr(f"CAST({literal(places)} AS array<int>)[i] AS column_no"))
+            self.batches.nodes.where("feature >= 0")
+            .groupBy(F.expr(f"CAST({literal(places)} AS array<int>)[feature] AS column_no"))
             .agg(F.sum("decrease").alias("decrease"))
         )
         share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy()))
@@ -155,96 +85,95 @@ class ForestModel(Model):
             )
         )
 
-    def _importance_of_tops(self) -> DataFrame:
-        """Per grove: the impurity removed between root and leaves, shared out as MLlib reports."""
-        weights = self.trees.selectExpr("grove", "leaf", "posexplode(class_totals) AS (label, w)")
-        purity = (
-            weights.groupingSets(
-                [["grove", "label", "leaf"], ["grove", "label"]], "grove", "label", "leaf"
-            )
-            .agg(F.sum("w").alias("w"))
-            .groupBy("grove", "leaf")
-            .agg(F.expr("sum(w * w) / sum(w) AS purity"))
-        )
-        removed = purity.groupBy("grove").agg(
-            F.expr("sum(IF(leaf IS NULL, -purity, purity)) AS total")
-        )
-        shares = literal([tree.featureImportances.toArray().tolist() for tree in self.tops.trees])
-        return removed.selectExpr(
-            f"transform({shares}[grove], share -> share * greatest(total, 0))"
-        )
-
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
-        self.trees.write.parquet(f"{folder}/trees")
-        if self.tops is not None:
-            self.tops.save(f"{folder}/tops")
-        shape = {"n_groves": self.n_groves, "has_tops": self.tops is not None}
-        workspace.write_json(spark, f"{folder}/forest.json", shape)
+        self.batches.save(folder)
 
     @classmethod
     def _load_parameters(cls, spark: SparkSession, folder: str) -> tuple:
-        shape = workspace.read_json(spark, f"{folder}/forest.json")
-        tops = RandomForestClassificationModel.load(f"{folder}/tops") if shape["has_tops"] else None
-        return tops, _read_trees(spark, f"{folder}/trees"), shape["n_groves"]
-
-
-def _read_trees(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_TREES).parquet(folder)
+        return (Ensemble.load(spark, folder),)
+
+
+def _first_positions(recipe: Recipe) -> np.ndarray:
+    return np.cumsum([0, *recipe.one_hot.widths])[:-1]
+
+
+def _votes(nodes: Block, x: np.ndarray, n_classes: int, trees: float, min_n: int) -> np.ndarray:
+    """Each row's votes per class from one batch. A node's left child comes right after it."""
+    roots = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
+    roots = roots[nodes["tree"][roots] < trees]
+    splits = (nodes["feature"] >= 0) & (nodes["n_rows"] >= min_n)
+    votes, step = np.zeros((len(x), n_classes), int), _PATHS_AT_ONCE // (len(roots) + 1) + 1
+    for first in range(0, len(x), step):
+        rows, at = (a.ravel() for a in np.meshgrid(np.arange(len(x))[first : first + step], roots))
+        moving = np.flatnonzero(splits[at])
+        while len(moving):
+            here = at[moving]
+            value = x[rows[moving], nodes["feature"][here]]
+            goes_left = value <= nodes["threshold"][here]
+            on_text = np.flatnonzero(np.isnan(nodes["threshold"][here]) & (value >= 0))
+            level = value[on_text].astype(int)
+            goes_left[on_text] = nodes["left_levels"][here[on_text]] >> level & 1
+            at[moving] = np.where(goes_left, here + 1, here + nodes["to_right"][here])
+            moving = moving[splits[at[moving]]]
+        np.add.at(votes.ravel(), rows * n_classes + nodes["answer"][at], 1)
+    return votes
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Settings: ``trees``, ``mtry`` features per split, and ``min_n`` rows to split a node.
 
-    A class weighs the median class size over its own. With ``trees_per_grove=1`` no two trees share
-    anything, at the price of shuffling the rows once per tree.
+    A class weighs the median class size over its own. A fully grown tree is about as large as its
+    training rows, so it learns from a random sample of about ``max_rows`` labelled rows at most.
     """
 
-    cell_rows: int = CELL_ROWS
-    trees_per_grove: int = TREES_PER_GROVE
+    max_rows: int = 200_000
     model_type = ForestModel
+    shared_settings = ("mtry",)
 
     def fit(self, train: DataFrame, settings: Settings) -> ForestModel:
         folder = workspace.new_folder(train.sparkSession, "forest")
-        recipe = forest_recipe(train, self.features)
-        return self._grow(train, recipe, self.classes(train), folder, **settings)
+        classes = self.classes(train)
+        return self._grow(train, self._recipe(train, classes), classes, folder, **settings)
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
-        """Grow one forest per fold and ``mtry``. Smaller ones are its first groves, cut short."""
+        """Grow one forest per fold and ``mtry``. Smaller ones are its first trees, cut short."""
         spark, folds = folded.sparkSession, self.folds(folded)
-        recipes = concurrently(
-            spark, [partial(forest_recipe, f.train, self.features) for f in folds]
-        )
+        recipes = concurrently(spark, [partial(self._recipe, f.train, f.classes) for f in folds])
 
-        def score(fold: Fold, recipe: Recipe, trials: list[Settings]) -> list[dict]:
-            trees, min_n = max(t["trees"] for t in trials), min(t["min_n"] for t in trials)
-            variants = [(math.ceil(t["trees"] / self.trees_per_grove), t["min_n"]) for t in trials]
-            keep = [quoted(self.key), f"{fold.classes.number_sql} AS truth"]
-            counts = np.zeros((len(trials), len(fold.classes), len(fold.classes)), int)
+        def score(fold: Fold, recipe: Recipe, mtry: int, sizes: list[Settings]) -> list[dict]:
+            trees, min_n = max(s["trees"] for s in sizes), min(s["min_n"] for s in sizes)
+            counts = np.zeros((len(sizes), len(fold.classes), len(fold.classes)), int)
             with workspace.scratch_folder(spark, "forest") as folder:
-                settings = {"trees": trees, "mtry": trials[0]["mtry"], "min_n": min_n}
-                model = self._grow(fold.train, recipe, fold.classes, folder, **settings)
-                answers = model.answers(fold.validation, keep, variants)
-                for *cell, n in answers.groupBy("variant", "truth", "predicted").count().collect():
+                model = self._grow(fold.train, recipe, fold.classes, folder, trees, mtry, min_n)
+                answers = model.answers(fold.validation, [f"{fold.classes.number_sql} AS y"], sizes)
+                cells = answers.select(F.posexplode("answers"), "y").groupBy("pos", "y", "col")
+                for *cell, n in cells.count().collect():
                     counts[tuple(cell)] = n
             return [fold_scores(matrix) for matrix in counts]
 
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
-            families: dict[tuple, list[int]] = {}
-            for i, trial in enumerate(trials):
-                odd_size = trial["trees"] if trial["trees"] % self.trees_per_grove else None
-                families.setdefault((trial["mtry"], odd_size), []).append(i)
-            runs = [(*pair, family) for family in families.values() for pair in zip(folds, recipes)]
-            steps = [partial(score, f, r, [trials[i] for i in family]) for f, r, family in runs]
-            results: list[list[dict]] = [[] for _ in trials]
-            for (_, _, family), scores in zip(runs, concurrently(spark, steps)):
-                for i, one_fold in zip(family, scores):
-                    results[i].append(one_fold)
-            return results
+            results = {}
+            for mtry in {trial["mtry"] for trial in trials}:
+                family = [i for i, trial in enumerate(trials) if trial["mtry"] == mtry]
+                sizes = [{name: trials[i][name] for name in ("trees", "min_n")} for i in family]
+                by_fold = [score(fold, recipe, mtry, sizes) for fold, recipe in zip(folds, recipes)]
+                results |= zip(family, map(list, zip(*by_fold)))
+            return [results[i] for i in range(len(trials))]
 
         yield validate
 
+    def _recipe(self, train: DataFrame, classes: Classes) -> Recipe:
+        """Text is nominal. With too many levels, they are ordered by the commonest class's share."""
+        recipe = forest_recipe(train, self.features)
+        narrow = {name: found for name, found in recipe.one_hot.maps.items() if found.size <= BINS}
+        wide = [name for name in recipe.one_hot.maps if name not in narrow]
+        is_commonest = f"int({classes.number_sql} = {np.argmax(classes.sizes)})"
+        shares = TargetEncode.fit(recipe.prepare(train), wide, is_commonest)
+        steps, numbers = [*recipe.steps, shares], recipe.numbers + shares.outputs
+        return replace(recipe, steps=steps, numbers=numbers, one_hot=OneHot(narrow))
+
     def _grow(
         self,
         train: DataFrame,
@@ -255,67 +184,66 @@ class RandomForest(Learner):
         mtry: int,
         min_n: int,
     ) -> ForestModel:
+        spark = train.sparkSession
+
+        def grow_batch(number: int, first: int) -> int:
+            batch = RandomForestClassifier(
+                numTrees=min(TREES_PER_BATCH, trees - first),
+                maxDepth=MAX_DEPTH,
+                maxBins=BINS,
+                featureSubsetStrategy=str(max(1, min(mtry, len(recipe.sources)))),
+                subsamplingRate=SAMPLE_SHARE,
+                bootstrap=False,
+                weightCol="weight",
+                maxMemoryInMB=64,
+                # MLlib adds the partition's number to the seed, so the batches' lie far apart.
+                seed=self.seed + (number << 32),
+            ).fit(rows)
+            with saved_nodes(spark, batch) as nodes:
+                _node_table(nodes, first, min_n).write.parquet(f"{folder}/nodes/set_no={number}")
+            return batch.totalNumNodes
+
+        with cached(self._vectors(train, recipe, classes)) as rows:
+            batches = enumerate(range(0, trees, TREES_PER_BATCH))
+            sizes = concurrently(spark, [partial(grow_batch, *batch) for batch in batches])
+        return ForestModel(recipe, classes, Ensemble(spark.read.parquet(f"{folder}/nodes"), sizes))
+
+    def _vectors(self, train: DataFrame, recipe: Recipe, classes: Classes) -> DataFrame:
+        """MLlib's input, in an order that does not depend on how the rows are stored."""
+        sample = sampling.thin_out(train, self.key, self.max_rows / classes.n_rows, self.seed)
         keep = [f"{classes.number_sql} AS label", f"xxhash64({quoted(self.key)}) AS draw"]
-        encoded = _encoded(recipe, self.spread(train, classes.n_rows), keep)
-        mtry = max(1, min(mtry, len(recipe.sources)))
-        n_groves = math.ceil(trees / self.trees_per_grove)
-        needs_tops = classes.n_rows > self.cell_rows and recipe.sources
-        tops = self._grow_tops(encoded, classes, n_groves, mtry) if needs_tops else None
-        routed = _routed(encoded, tops, n_groves)
-
-        # A leaf that the top could not make small enough is dealt at random over several cells.
-        shards = routed.groupBy("grove", "leaf").agg(
-            F.ceil(F.count("*") / self.cell_rows).cast("int").alias("n_shards")
-        )
-        dealt = routed.join(shards, ["grove", "leaf"]).withColumn(
-            "shard", F.pmod(F.hash("grove", "draw"), "n_shards")
-        )
-        seed, per_grove, weights = self.seed, self.trees_per_grove, np.array(classes.median_weights)
-
-        def grow(key: tuple, rows: pa.Table) -> pa.Table:
-            place = dict(zip(("grove", "leaf", "shard"), (part.as_py() for part in key)))
-            random = np.random.default_rng([seed, *place.values()])
-            rows = rows.sort_by("draw")
-            cell = forest_trees.Cell(as_array(rows["x"]), as_array(rows["label"]), weights)
-            wanted = min(per_grove, trees - place["grove"] * per_grove)
-            at_once = max(1, _SORT_SIZE // (len(rows) * mtry))
-            sizes = [min(at_once, wanted - done) for done in range(0, wanted, at_once)]
-            grown = [cell.grow(n, SAMPLE_SHARE, mtry, min_n, random) for n in sizes]
-            per_tree = SAMPLE_SHARE * weights * np.bincount(cell.labels, minlength=len(weights))
-            place["n_shards"] = rows["n_shards"][0].as_py()
-            return pa.table(
-                {name: np.int32([value] * len(sizes)) for name, value in place.items()}
-                | {
-                    "n_trees": np.int32(sizes),
-                    "nodes": [nodes.tobytes() for nodes, _ in grown],
-                    "importance": [importance for _, importance in grown],
-                    "class_totals": [n * per_tree for n in sizes],
-                }
-            )
-
-        _by_cell(dealt).applyInArrow(grow, _TREES).write.parquet(f"{folder}/trees")
-        grown = _read_trees(train.sparkSession, f"{folder}/trees")
-        return ForestModel(recipe, classes, tops, grown, n_groves)
-
-    def _grow_tops(
-        self, encoded: DataFrame, classes: Classes, n_groves: int, mtry: int
-    ) -> RandomForestClassificationModel:
-        halvings = math.ceil(math.log2(classes.n_rows / self.cell_rows))
-        rows = encoded.select(
-            array_to_vector("x").alias("features"),
+        n_tasks = min(classes.n_rows, self.max_rows) // _ROWS_PER_TASK + 2
+        rows = recipe.encode(sample, keep).repartition(n_tasks, "draw")
+
+        firsts = f"CAST({literal(_first_positions(recipe).tolist())} AS array<int>)"
+        values = f"concat(numbers, zip_with(positions, {firsts}, (p, first) -> double(p - first)))"
+        levels = [
+            {"idx": index, "num_vals": width}
+            for index, width in enumerate(recipe.one_hot.widths, len(recipe.numbers))
+        ]
+        attributes = {"num_attrs": max(1, len(recipe.sources))}
+        attributes |= {"attrs": {"nominal": levels}} if levels else {}
+        features = array_to_vector(F.expr(values if recipe.sources else "array(0D)"))
+        return rows.sortWithinPartitions("draw").select(
+            features.alias("features", metadata={"ml_attr": attributes}),
             F.col("label").alias("label", metadata=classes.ml_metadata),
             F.expr(f"{literal(classes.median_weights)}[label] AS weight"),
         )
-        tops = RandomForestClassifier(
-            numTrees=n_groves,
-            maxDepth=min(MAX_TOP_DEPTH, halvings + 2),
-            maxBins=64,
-            minInstancesPerNode=max(1, self.cell_rows // 4),
-            featureSubsetStrategy=str(mtry),
-            subsamplingRate=SAMPLE_SHARE,
-            bootstrap=False,
-            weightCol="weight",
-            seed=self.seed,
-        ).fit(rows)
-        tops = tops.setLeafCol("leaves").setPredictionCol("")
-        return tops.setProbabilityCol("").setRawPredictionCol("")
+
+
+def _node_table(nodes: DataFrame, first_tree: int, min_n: int) -> DataFrame:
+    """What scoring needs of MLlib's nodes. One with fewer than ``min_n`` rows becomes a leaf."""
+    listed = "IF(split.numCategories > 0, split.leftCategoriesOrThreshold, array())"
+    left_levels = f"aggregate({listed}, 0L, (bits, level) -> bits | shiftleft(1L, int(level)))"
+    return nodes.selectExpr(
+        "shiftleft(bigint(treeID), 32) + id AS node",
+        f"treeID + {first_tree} AS tree",
+        f"IF(leftChild >= 0 AND rawCount >= {min_n}, split.featureIndex, -1) AS feature",
+        """nvl(IF(split.numCategories < 0, get(split.leftCategoriesOrThreshold, 0), NULL),
+            double('nan')) AS threshold""",
+        f"{left_levels} AS left_levels",
+        "rightChild - id AS to_right",
+        "int(prediction) AS answer",
+        "int(rawCount) AS n_rows",
+        "gain * aggregate(impurityStats, 0D, (total, weight) -> total + weight) AS decrease",
+    )

@@ -8,39 +8,56 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.models import newton
-from stopwise.models.base import Fold, Learner, Model, Settings, Validator, confusion, fold_scores
-from stopwise.models.blas import one_blas_thread
+from stopwise.models.base import (
+    Fold,
+    Learner,
+    Model,
+    Settings,
+    Validator,
+    confusion,
+    fold_scores,
+    spread,
+)
 from stopwise.models.blocks import Block, Blocks, as_block, encode_folds, score_rows, subset
 from stopwise.operators.recipes import Recipe, elastic_net_recipe, svm_recipe
 from stopwise.operators.sampling import draw_limit
 from stopwise.session import concurrently
 from stopwise.sources import workspace
+from stopwise.sources.tables import from_rows
+
+# Plain indicators beyond this many are never made into columns of a matrix.
+DENSE_INDICATORS = 256
+INTERCEPT = "(intercept)"
 
 
 @dataclass(frozen=True, eq=False)
 class Inputs:
     """Turns encoded rows into a dense matrix with a leading column of ones.
 
-    With ``landmarks``, a row is described by its radial-kernel similarity to each of them, rotated
-    so that inner products reproduce the kernel (Nyström's method; Williams and Seeger 2001).
+    It takes as many indicators as it has means for, and ``n_sparse`` more stay a list. With
+    ``landmarks``, a row is described by its radial-kernel similarity to each of them, rotated so
+    that inner products reproduce the kernel (Nyström's method; Williams and Seeger 2001).
     """
 
     indicator_means: np.ndarray
     indicator_sds: np.ndarray
+    n_sparse: int = 0
     gamma: float = 0.0
     landmarks: np.ndarray | None = None
     rotation: np.ndarray | None = None
 
     @classmethod
     def of(cls, recipe: Recipe) -> Inputs:
-        moments = recipe.indicator_moments or [(0.0, 1.0)] * recipe.one_hot.width
-        return cls(*np.reshape(moments, (-1, 2)).T)
+        width = recipe.one_hot.width
+        moments = recipe.indicator_moments or [(0.0, 1.0)] * min(width, DENSE_INDICATORS)
+        return cls(*np.reshape(moments, (-1, 2)).T, width - len(moments))
 
     def with_kernel(self, gamma: float, sample: Block) -> Inputs:
         kernel = replace(self, gamma=gamma, landmarks=self._dense(sample))
@@ -49,9 +66,9 @@ class Inputs:
         return replace(kernel, rotation=axes[:, kept] / np.sqrt(sizes[kept]))
 
     def _dense(self, block: Block) -> np.ndarray:
-        # Position -1, for "no indicator", lands in a spare last column.
+        # Position -1, for "no indicator", and the sparse ones land in a spare last column.
         ones = np.zeros((len(block["positions"]), len(self.indicator_means) + 1))
-        np.put_along_axis(ones, block["positions"], 1.0, axis=1)
+        np.put_along_axis(ones, np.minimum(block["positions"], ones.shape[1] - 1), 1.0, axis=1)
         indicators = (ones[:, :-1] - self.indicator_means) / self.indicator_sds
         return np.hstack([block["numbers"], indicators])
 
@@ -65,9 +82,14 @@ class Inputs:
             x = self._similarity(x) @ self.rotation
         return np.hstack([np.ones((len(x), 1)), x])
 
+    def expand(self, block: Block) -> Block:
+        """The ``dense`` and ``sparse`` inputs that ``newton`` works on."""
+        sparse = np.maximum(block["positions"] - len(self.indicator_means), -1)
+        return {"dense": self(block), "sparse": sparse[:, (sparse >= 0).any(axis=0)]}
+
 
-def _answers(inputs: Inputs, weights: np.ndarray, block: Block) -> np.ndarray:
-    return (inputs(block) @ weights.T).argmax(axis=1).astype(np.int32)
+def _answers(weights: np.ndarray, expanded: Block) -> np.ndarray:
+    return newton.scores(weights, expanded).argmax(axis=0).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -78,11 +100,36 @@ class LinearModel(Model):
     weights: np.ndarray
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        answer = partial(_answers, self.inputs, self.weights)
-        encoded = self.recipe.encode(df, keep)
-        scored = score_rows(encoded, lambda block: {"predicted": answer(block)}, "predicted int")
+        inputs, weights = self.inputs, self.weights
+        scored = score_rows(
+            self.recipe.encode(df, keep),
+            lambda block: {"predicted": _answers(weights, inputs.expand(block))},
+            "predicted int",
+        )
         return scored.withColumn("predicted", F.expr(self.classes.label_sql("predicted")))
 
+    def effects(self, df: DataFrame) -> DataFrame:
+        """For a logistic regression: every ``coefficient``, and its average ``marginal_effect``.
+
+        That is the mean over the rows of p(label) times the coefficient less its p-weighted mean
+        over the classes. One pass adds up the products of the class probabilities, which decide it.
+        """
+        inputs, weights, spark = self.inputs, self.weights, df.sparkSession
+
+        def products(block: Block) -> dict[str, np.ndarray]:
+            _, p, _ = newton.softmax_loss(newton.scores(weights, inputs.expand(block)), False)
+            return {"products": p @ p.T}
+
+        sums = Blocks.pack(self.recipe.encode(df)).total(products)["products"]
+        effects = (np.diag(sums.sum(axis=1)) - sums) @ weights / sums.sum()
+        rows = [
+            (label, term, weights[k, j], effects[k, j] if j else None)
+            for j, term in enumerate([INTERCEPT, *self.recipe.feature_names(spark)])
+            for k, label in enumerate(self.classes.labels)
+        ]
+        schema = "label string, term string, coefficient double, marginal_effect double"
+        return from_rows(spark, rows, schema)
+
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         arrays = vars(self.inputs) | {"weights": self.weights}
         lists = {name: np.asarray(a).tolist() for name, a in arrays.items() if a is not None}
@@ -99,66 +146,81 @@ class LinearModel(Model):
 class _LinearLearner(Learner):
     """Poses each fold and setting as a problem for ``newton.minimise``."""
 
-    tolerance: float = 0.02
+    tolerance: float = 1e-5
     model_type = LinearModel
 
     @abstractmethod
     def _recipe(self, train: DataFrame) -> Recipe: ...
 
     @abstractmethod
-    def _problems(
-        self,
-        encoded: DataFrame,
-        folds: list[Fold],
-        recipes: list[Recipe],
-        trials: Sequence[Settings],
-    ) -> list[newton.Problem]:
-        """One problem per trial and fold, trial by trial."""
+    def _problem(self, fold: Fold, recipe: Recipe, inputs: Inputs, **settings) -> newton.Problem: ...
+
+    def _inputs(self, fold: Fold, recipe: Recipe, **settings: float) -> Inputs:
+        return Inputs.of(recipe)
+
+    def _warm_start(self, problem: newton.Problem, solved: list[newton.Problem]) -> newton.Problem:
+        return problem
 
     def fit(self, train: DataFrame, settings: Settings) -> LinearModel:
-        folds = [Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))]
-        recipes = [self._recipe(train)]
-        encoded = encode_folds(self, folds, recipes)
-        problems = self._problems(encoded, folds, recipes, [settings])
-        with Blocks.pack(encoded, folds) as blocks:
-            [weights] = newton.minimise(blocks, problems, self.tolerance)
-        return LinearModel(recipes[0], folds[0].classes, problems[0].expand, weights)
+        fold = Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
+        recipe = self._recipe(train)
+        inputs = self._inputs(fold, recipe, **settings)
+        problem = self._problem(fold, recipe, inputs, **settings)
+        encoded = spread(encode_folds(self, [fold], [recipe]), fold.classes.n_rows, "draw")
+        with _expanded(Blocks.pack(encoded), {0: inputs}) as blocks:
+            [weights] = newton.minimise(blocks, [problem], self.tolerance)
+        return LinearModel(recipe, fold.classes, inputs, weights)
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
-        folds = self.folds(folded)
-        recipes = concurrently(folded.sparkSession, [partial(self._recipe, f.train) for f in folds])
-        encoded = encode_folds(self, folds, recipes)
+        """Each pass serves all folds, and all trials whose inputs are the same."""
+        spark, folds = folded.sparkSession, self.folds(folded)
+        recipes = concurrently(spark, [partial(self._recipe, f.train) for f in folds])
         solved: list[newton.Problem] = []
 
-        def validate(trials: Sequence[Settings]) -> list[list[dict]]:
-            problems = self._problems(encoded, folds, recipes, trials)
-            problems = [self._warm_start(problem, solved) for problem in problems]
-            solutions = newton.minimise(blocks, problems, self.tolerance)
-            problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
+        def validate_alike(trials: list[Settings]) -> Iterator[list[dict]]:
+            steps = [partial(self._inputs, *pair, **trials[0]) for pair in zip(folds, recipes)]
+            inputs = concurrently(spark, steps)
+            problems = [
+                self._warm_start(self._problem(*parts, **settings), solved)
+                for settings in trials
+                for parts in zip(folds, recipes, inputs)
+            ]
+            with _expanded(encoded, {f.number: own for f, own in zip(folds, inputs)}) as blocks:
+                solutions = newton.minimise(blocks, problems, self.tolerance)
+                problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
+                counts = blocks.total(partial(_held_out_confusions, problems))
             solved.extend(problems)
-            scores = [fold_scores(counts) for counts in _held_out_confusions(blocks, problems)]
-            return [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))]
+            for first in range(0, len(problems), len(folds)):
+                yield [fold_scores(counts[first + i]) for i in range(len(folds))]
 
-        with Blocks.pack(encoded, folds) as blocks:
+        def validate(trials: Sequence[Settings]) -> list[list[dict]]:
+            runs = groupby(trials, lambda trial: [trial[n] for n in self.shared_settings or ()])
+            return [scores for _, alike in runs for scores in validate_alike(list(alike))]
+
+        with Blocks.pack(encode_folds(self, folds, recipes)) as encoded:
             yield validate
 
-    def _warm_start(self, problem: newton.Problem, solved: list[newton.Problem]) -> newton.Problem:
-        return problem
 
+def _expanded(encoded: Blocks, inputs: dict[int, Inputs]) -> Blocks:
+    """The blocks as the design of their fold, computed once for all passes."""
+
+    def expand(block: Block) -> Iterator[Block]:
+        for fold in np.unique(block["fold"]):
+            own = subset(block, block["fold"] == fold)
+            kept = {"design": own["fold"], "held_out": own["held_out"], "label": own["label"]}
+            yield kept | inputs[fold].expand(own)
 
-def _held_out_confusions(blocks: Blocks, solved: list[newton.Problem]) -> list[np.ndarray]:
-    n_classes = len(solved[0].start)
+    return Blocks(encoded.rdd.flatMap(expand))
 
-    def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        held_out = subset(block, block["held_out"])
-        for i, problem in enumerate(solved):
-            if problem.fold == block["fold"][0]:
-                answers = _answers(problem.expand, problem.start, held_out)
-                yield i, confusion(held_out["label"], answers, n_classes)
 
-    counts = blocks.total(summarise)
-    return [counts[i].reshape(n_classes, n_classes) for i in range(len(solved))]
+def _held_out_confusions(solved: list[newton.Problem], block: Block) -> dict[int, np.ndarray]:
+    held_out = subset(block, block["held_out"])
+    return {
+        i: confusion(held_out["label"], _answers(problem.start, held_out), len(problem.start))
+        for i, problem in enumerate(solved)
+        if problem.design == block["design"][0]
+    }
 
 
 @dataclass(frozen=True)
@@ -170,15 +232,12 @@ class ElasticNet(_LinearLearner):
     def _recipe(self, train: DataFrame) -> Recipe:
         return elastic_net_recipe(train, self.features, self.id_patterns)
 
-    def _problems(self, encoded, folds, recipes, trials) -> list[newton.Problem]:
-        def problem(fold: Fold, recipe: Recipe, penalty: float, mixture: float) -> newton.Problem:
-            start = np.zeros((len(fold.classes), 1 + recipe.width))
-            start[:, 0] = np.log(np.maximum(fold.classes.sizes, 1e-6) / fold.classes.n_rows)
-            l1, l2 = penalty * mixture, penalty * (1 - mixture)
-            inputs, loss = Inputs.of(recipe), newton.softmax_loss
-            return newton.Problem(fold.number, fold.classes.n_rows, inputs, loss, l1, l2, start)
-
-        return [problem(*pair, **settings) for settings in trials for pair in zip(folds, recipes)]
+    def _problem(self, fold, recipe, inputs, penalty: float, mixture: float) -> newton.Problem:
+        start, n_rows = np.zeros((len(fold.classes), 1 + recipe.width)), fold.classes.n_rows
+        start[:, 0] = np.log(np.maximum(fold.classes.sizes, 1e-6) / n_rows)
+        n_dense = start.shape[1] - inputs.n_sparse
+        l1, l2 = penalty * mixture, penalty * (1 - mixture)
+        return newton.Problem(fold.number, n_rows, n_dense, newton.softmax_loss, l1, l2, start)
 
     def _warm_start(self, problem: newton.Problem, solved: list[newton.Problem]) -> newton.Problem:
         """Start from the same fold's solution for the most similar penalties."""
@@ -188,7 +247,7 @@ class ElasticNet(_LinearLearner):
             pairs = ((problem.l1, other.l1), (problem.l2, other.l2))
             return sum(abs(math.log((a + floor) / (b + floor))) for a, b in pairs)
 
-        same_fold = [other for other in solved if other.fold == problem.fold]
+        same_fold = [other for other in solved if other.design == problem.design]
         return replace(problem, start=min(same_fold, key=distance, default=problem).start)
 
 
@@ -201,31 +260,20 @@ class KernelSvm(_LinearLearner):
     """
 
     n_landmarks: int = 200
+    shared_settings = ("gamma",)
 
     def _recipe(self, train: DataFrame) -> Recipe:
         return svm_recipe(train, self.features)
 
-    @one_blas_thread()
-    def _problems(self, encoded, folds, recipes, trials) -> list[newton.Problem]:
-        rank = F.row_number().over(Window.partitionBy("fold").orderBy("draw"))
-        limit = draw_limit(self.n_landmarks, min(fold.classes.n_rows for fold in folds))
-        ranked = encoded.where(f"NOT held_out AND draw <= {limit}").withColumn("rank_no", rank)
-        sample = as_block(
-            ranked.where(F.col("rank_no") <= self.n_landmarks).toArrow().sort_by("draw")
-        )
-        kernels = {
-            (fold.number, gamma): Inputs.of(recipe).with_kernel(
-                gamma, subset(sample, sample["fold"] == fold.number)
-            )
-            for gamma in {settings["gamma"] for settings in trials}
-            for fold, recipe in zip(folds, recipes)
-        }
-
-        def problem(fold: Fold, cost: float, gamma: float) -> newton.Problem:
-            inputs, n_rows = kernels[fold.number, gamma], fold.classes.n_rows
-            start = np.zeros((len(fold.classes), 1 + inputs.rotation.shape[1]))
-            start[:, 0] = 2 * np.array(fold.classes.sizes) / n_rows - 1
-            loss, l2 = newton.squared_hinge_loss, 1 / (cost * n_rows)
-            return newton.Problem(fold.number, n_rows, inputs, loss, 0.0, l2, start)
-
-        return [problem(fold, **settings) for settings in trials for fold in folds]
+    def _inputs(self, fold: Fold, recipe: Recipe, gamma: float, **_: float) -> Inputs:
+        limit = draw_limit(self.n_landmarks, fold.classes.n_rows)
+        drawn = encode_folds(self, [fold], [recipe]).where(f"NOT held_out AND draw <= {limit}")
+        sample = drawn.orderBy("draw").limit(self.n_landmarks).toArrow()
+        return Inputs.of(recipe).with_kernel(gamma, as_block(sample))
+
+    def _problem(self, fold, recipe, inputs, cost: float, **_: float) -> newton.Problem:
+        n_rows, width = fold.classes.n_rows, 1 + inputs.rotation.shape[1]
+        start = np.zeros((len(fold.classes), width))
+        start[:, 0] = 2 * np.array(fold.classes.sizes) / n_rows - 1
+        loss, l2 = newton.squared_hinge_loss, 1 / (cost * n_rows)
+        return newton.Problem(fold.number, n_rows, width, loss, 0.0, l2, start)

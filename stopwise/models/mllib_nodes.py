@@ -1,0 +1,23 @@
+"""The nodes of MLlib's tree models, read from the tables in which MLlib saves them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.ml.util import JavaMLWritable
+from pyspark.sql import DataFrame, SparkSession
+
+from stopwise.sources import workspace
+
+
+@contextmanager
+def saved_nodes(spark: SparkSession, model: JavaMLWritable) -> Iterator[DataFrame]:
+    """A row per node for the length of the block, with ``treeID`` if the model has several trees.
+
+    Within a tree, ``id`` counts the nodes in pre-order. A leaf has -1 as its ``leftChild``.
+    """
+    with workspace.scratch_folder(spark, "mllib") as folder:
+        model.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data")
+        yield nodes.select("treeID", "nodeData.*") if "treeID" in nodes.columns else nodes

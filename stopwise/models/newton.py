@@ -4,28 +4,26 @@ With the weak penalties and rare classes used here, a first-order method needs h
 for every fit. Here a pass also adds up each class's curvature matrix, which brings that to a few
 dozen, and one pass serves all folds and settings at once. The steps are those of OWL-QN (Andrew and
 Gao 2007), started from the measured curvature instead of the identity.
+
+Only the first inputs are a dense matrix with a full curvature. Further indicators stay sparse and
+get its diagonal, so memory grows with their number and not with its square.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from stopwise.models.blas import one_blas_thread
 from stopwise.models.blocks import Block, Blocks, subset
 
 MAX_PASSES = 10_000
-# Tolerances apply to the loss summed over the rows, counting at most this many of them.
-TOLERANCE_ROWS = 100_000
 
 # Step lengths that are tried together in one pass. Curvature is measured at the first.
 _STEPS = np.array([1.0, 2.0, 0.6, 0.3, 0.1])
 _MEMORY = 10
-_SOLVER_THREADS = 5
 _CURVATURE_BYTES_PER_PASS = 48 << 20
 
 
@@ -50,28 +48,45 @@ def squared_hinge_loss(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.nda
 class Problem:
     """Minimise a fold's mean loss + l1 * sum|w| + l2 / 2 * sum w², sparing the intercepts.
 
-    ``expand`` turns a block into a matrix whose first column is 1. ``start`` has a row per class.
+    It is posed on the blocks with this ``design`` number. A block has a ``dense`` matrix of
+    ``n_dense`` columns, the first of which is 1, and lists in ``sparse`` which of the further inputs
+    are 1, filled up with -1. ``start`` has a row per class.
     """
 
-    fold: int
+    design: int
     n_rows: int
-    expand: Callable[[Block], np.ndarray]
+    n_dense: int
     loss: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
     l1: float
     l2: float
     start: np.ndarray
 
 
-def _summary(
-    x: np.ndarray, labels: np.ndarray, loss: Callable, candidates: np.ndarray, with_curvature: bool
-) -> np.ndarray:
-    """A block's loss and gradient at each candidate, and the curvature at the first."""
-    n_candidates, n_classes, width = candidates.shape
-    scores = (candidates.reshape(-1, width) @ x.T).reshape(n_candidates, n_classes, len(x))
-    losses, slopes, bends = loss(scores, labels == np.arange(n_classes)[:, None])
-    parts = [losses, slopes.reshape(n_candidates * n_classes, len(x)) @ x]
-    if with_curvature:
-        upper = np.triu(np.ones((width, width), bool))
+def scores(weights: np.ndarray, block: Block) -> np.ndarray:
+    """The score of every row of a block under every row of weights."""
+    head, tail = np.hsplit(weights, [block["dense"].shape[1]])
+    tail = np.pad(tail, [(0, 0), (0, 1)])
+    return sum((tail.take(ones, axis=1) for ones in block["sparse"].T), head @ block["dense"].T)
+
+
+def sparse_sums(values: np.ndarray, sparse: np.ndarray, width: int) -> np.ndarray:
+    """For each vector of values, its sum over the rows in which each sparse input is 1."""
+    row, column = np.nonzero(sparse >= 0)
+    sums = [np.bincount(sparse[row, column], vector[row], width) for vector in values]
+    return np.reshape(sums, (len(values), width))
+
+
+def _summary(block: Block, loss: Callable, candidates: np.ndarray, curved: bool) -> np.ndarray:
+    """A block's loss and gradient at each candidate, and if asked the curvature at the first."""
+    (n_candidates, n_classes, width), x = candidates.shape, block["dense"]
+    n_sparse, is_class = width - x.shape[1], block["label"] == np.arange(n_classes)[:, None]
+    found = scores(candidates.reshape(-1, width), block).reshape(n_candidates, n_classes, len(x))
+    losses, slopes, bends = loss(found, is_class)
+    slopes = slopes.reshape(n_candidates * n_classes, len(x))
+    parts = [losses, np.hstack([slopes @ x, sparse_sums(slopes, block["sparse"], n_sparse)])]
+    if curved:
+        parts.append(sparse_sums(bends[0], block["sparse"], n_sparse))
+        upper = np.triu(np.ones((x.shape[1], x.shape[1]), bool))
         for bend in bends[0]:
             # Curvature only shapes the step, so rows that add next to nothing to it are skipped.
             counts = bend > 1e-2 * bend.sum() / max(len(bend), 1)
@@ -90,7 +105,7 @@ class _Descent:
         self.weights, self.candidates = problem.start, problem.start[None]
         self.objective, self.reach = np.inf, 1.0
         self.n_passes = self.n_stalled = 0
-        self.gradient = self.curvature = None
+        self.gradient = self.curvature = self.diagonal = None
         self.wants_curvature = True
         self.history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
 
@@ -122,10 +137,12 @@ class _Descent:
                 self.history.append((tried[best] - self.weights, gradient - self.gradient))
             measured = curvature.size > 0 and objectives[0] < self.objective
             if measured:
-                self.curvature = _symmetric(curvature, *self.weights.shape)
+                sparse = self.weights[:, self.problem.n_dense :]
+                self.diagonal = curvature[: sparse.size].reshape(sparse.shape)
+                upper = curvature[sparse.size :]
+                self.curvature = _symmetric(upper, len(sparse), self.problem.n_dense)
             self.wants_curvature = progress > 0.002 or (self.wants_curvature and not measured)
-            gained = (self.objective - objectives[best]) * min(self.problem.n_rows, TOLERANCE_ROWS)
-            self.n_stalled = self.n_stalled + 1 if gained < self.tolerance else 0
+            self.n_stalled = self.n_stalled + 1 if progress < self.tolerance else 0
             self.reach = min(1.0, 2 * self.reach * _STEPS[best])
             self.weights, self.gradient, self.objective = tried[best], gradient, objectives[best]
         if not self.finished:
@@ -147,13 +164,21 @@ class _Descent:
         # Weights close to zero are stiffened, or the step would throw them across it.
         near_zero = np.minimum(self.l1, 3 * abs(slope)) / (abs(w) + 1e-2)
         damping = 1e-9 + 0.003 * abs(slope).max(axis=1, keepdims=True)
-        direction = self._newton_step(direction, self.l2 + near_zero + damping, free)
+        stiffness = self.l2 + near_zero + damping
+        parts = [np.hsplit(a, [self.problem.n_dense]) for a in (direction, stiffness, free)]
+        dense, sparse = zip(*parts)
+        direction = np.hstack([self._newton_step(*dense), self._diagonal_step(*sparse)])
         for (s, y, scale), share in zip(pairs, reversed(shares)):
             direction += s * (share - scale * np.vdot(y, direction))
 
         moved = w - self.reach * _STEPS[:, None, None] * direction
         return np.where((moved * side < 0) & (self.l1 > 0), 0.0, moved)
 
+    def _diagonal_step(
+        self, force: np.ndarray, stiffness: np.ndarray, free: np.ndarray
+    ) -> np.ndarray:
+        return free * force / (self.diagonal + stiffness)
+
     def _newton_step(
         self, force: np.ndarray, stiffness: np.ndarray, free: np.ndarray
     ) -> np.ndarray:
@@ -162,7 +187,7 @@ class _Descent:
         A softmax ignores any shift that all classes share. Its curvature resists only a class's
         move away from a common centre, which is therefore solved for as well.
         """
-        has_centre = self.problem.loss is softmax_loss
+        has_centre = self.problem.loss.__name__ == softmax_loss.__name__
         step, width = np.zeros_like(force), force.shape[1]
         centre_system, centre_force, followers = 1e-10 * np.eye(width), np.zeros(width), []
         for k, (curvature, own) in enumerate(zip(self.curvature, free)):
@@ -187,31 +212,41 @@ def _symmetric(upper: np.ndarray, n_classes: int, width: int) -> np.ndarray:
     return upper.reshape(n_classes, -1).take(place, axis=1)
 
 
-@one_blas_thread()
 def minimise(blocks: Blocks, problems: Sequence[Problem], tolerance: float) -> list[np.ndarray]:
-    """The weights that solve each problem on the rows of its fold that are not held out.
+    """The weights that solve each problem on the rows of its design that are not held out.
 
-    A problem is solved once two steps in a row each gain less than the tolerance.
+    A problem is solved once two steps in a row each lower its objective by a share below the
+    tolerance.
     """
     descents = [_Descent(problem, tolerance) for problem in problems]
-    largest = max(4 * problem.start.size * problem.start.shape[1] for problem in problems)
+    largest = max(4 * problem.start.size * problem.n_dense for problem in problems)
     at_once = max(1, _CURVATURE_BYTES_PER_PASS // largest)
-    with ThreadPoolExecutor(_SOLVER_THREADS) as pool:
-        while unfinished := [i for i, descent in enumerate(descents) if not descent.finished]:
-            waiting = unfinished[:at_once]
-            summaries = blocks.total(_summariser({i: descents[i].request for i in waiting}))
-            for step in [pool.submit(descents[i].advance, summaries[i]) for i in waiting]:
-                step.result()
+    while unfinished := [i for i, descent in enumerate(descents) if not descent.finished]:
+        requests = {i: descents[i].request for i in unfinished[:at_once]}
+        summaries = blocks.total(_summariser(requests))
+        # A task per problem solves for its next step, on the one core that Spark gives a task.
+        steps = [(descents[i], summary) for i, summary in summaries.items()]
+        states = blocks.rdd.context.parallelize(steps, len(steps)).map(_advanced).collect()
+        for i, state in zip(summaries, states):
+            vars(descents[i]).update(state)
     return [descent.weights for descent in descents]
 
 
+def _advanced(step: tuple[_Descent, np.ndarray]) -> dict:
+    """What a summary changes in the state of a descent."""
+    descent, summary = step
+    before = vars(descent) | {"history": None}
+    descent.advance(summary)
+    return {name: value for name, value in vars(descent).items() if value is not before[name]}
+
+
 def _summariser(requests: dict[int, tuple[Problem, np.ndarray, bool]]) -> Callable:
-    def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        train, expand, x = subset(block, ~block["held_out"]), None, None
-        for i, (problem, candidates, with_curvature) in requests.items():
-            if problem.fold == block["fold"][0]:
-                if problem.expand is not expand:
-                    expand, x = problem.expand, problem.expand(train)
-                yield i, _summary(x, train["label"], problem.loss, candidates, with_curvature)
+    def summarise(block: Block) -> dict[int, np.ndarray]:
+        train = subset(block, ~block["held_out"])
+        return {
+            i: _summary(train, problem.loss, candidates, curved)
+            for i, (problem, candidates, curved) in requests.items()
+            if problem.design == block["design"][0]
+        }
 
     return summarise

@@ -10,31 +10,27 @@ from __future__ import annotations
 
 import numpy as np
 
+from stopwise.models.blocks import Block, subset
 from stopwise.models.boosting_trees import Layout
 
 _NODE_ROWS_AT_ONCE = 100_000
 
 
-def expected_values(nodes: np.ndarray, n_classes: int) -> np.ndarray:
+def expected_values(nodes: Block, n_classes: int) -> np.ndarray:
     """What each tree of a round adds when nothing is known about a row."""
-    leaves = nodes[nodes["left"] < 0]
-    roots = nodes[leaves["label"]]
-    share = np.divide(
-        leaves["cover"], roots["cover"], out=np.ones(len(leaves)), where=roots["left"] >= 0
-    )
+    leaves = subset(nodes, nodes["left"] < 0)
+    share = leaves["cover"] / nodes["cover"][leaves["label"]]
     return np.bincount(leaves["label"], share * leaves["value"], n_classes)
 
 
-def contributions(
-    layout: Layout, nodes: np.ndarray, slots: np.ndarray, n_classes: int
-) -> np.ndarray:
+def contributions(layout: Layout, nodes: Block, slots: np.ndarray, n_classes: int) -> np.ndarray:
     """Per class, input column and row: the Shapley values of the column's features, summed."""
     inner = np.flatnonzero(nodes["left"] >= 0)
-    index = np.arange(len(nodes))
-    parent = np.concatenate([index[:n_classes], inner.repeat(2)])
-    levels = [index[:n_classes]]
-    while n_children := 2 * np.count_nonzero(nodes["left"][levels[-1]] >= 0):
-        levels.append(levels[-1][-1] + 1 + np.arange(n_children))
+    index = np.arange(len(nodes["left"]))
+    parent, levels = index.copy(), [index[:n_classes]]
+    while len(above := levels[-1][nodes["left"][levels[-1]] >= 0]):
+        levels.append((nodes["left"][above, None] + [0, 1]).ravel())
+        parent[levels[-1]] = above.repeat(2)
 
     # A node stands for the branch into it; ``earlier`` is the last one above on the same feature.
     split = nodes["split"][parent]
@@ -42,7 +38,7 @@ def contributions(
     earlier = parent.copy()
     for _ in levels:
         earlier = np.where(feature[earlier] == feature, earlier, parent[earlier])
-    share = np.ones(len(nodes))
+    share = np.ones(len(index))
     for level in levels[1:]:
         share[level] = share[earlier[level]] * nodes["cover"][level] / nodes["cover"][parent[level]]
 
@@ -58,7 +54,7 @@ def contributions(
     credit = (credits[0] - credits[1]).reshape(-1, len(t))
 
     result = np.zeros((n_classes * slots.shape[1], len(slots)))
-    step = _NODE_ROWS_AT_ONCE // len(nodes) + 1
+    step = _NODE_ROWS_AT_ONCE // len(index) + 1
     for first in range(0, len(slots) if len(inner) else 0, step):
         slot = slots[first : first + step].T[column]
         in_range = (slot >= layout.low[split, None]) & (slot < layout.high[split, None])

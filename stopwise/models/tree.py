@@ -7,74 +7,85 @@ one tree per fold and leaf size, and prunes it for each trial without touching t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.sql import computed_once, literal
-from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores
+from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores, spread
+from stopwise.models.mllib_nodes import saved_nodes
 from stopwise.operators.classes import Classes
 from stopwise.operators.recipes import Recipe, tree_recipe
 from stopwise.session import cached, concurrently
 from stopwise.sources import workspace
+from stopwise.sources.tables import from_rows
 
 MAX_DEPTH = 30
 MAX_BINS = 128
-FINEST_CP = 1e-4
+_RULES = """node_id bigint, parent_id bigint, depth int, feature string, comparison string,
+    threshold double, level string, takes_gaps boolean, is_leaf boolean, n_rows bigint,
+    predicted string, purity double, rule string"""
+
+# A node of a pruned tree is a dict. It has the class ``counts`` of its training rows and the number
+# of ``grown`` leaves that it covers, and if it splits, a ``feature``, ``threshold`` and ``children``.
+Node = dict
+
+
+def _leaves(node: Node) -> list[Node]:
+    return [leaf for child in node.get("children", ()) for leaf in _leaves(child)] or [node]
+
+
+def _leaf_table(root: Node) -> dict[str, list[int]]:
+    """For each grown leaf: the pruned leaf that it falls in, its answer and its rows."""
+    leaves = _leaves(root)
+    counts = np.array([leaf["counts"] for leaf in leaves])
+    table = {"leaf_id": range(len(leaves)), "answer": counts.argmax(1), "leaf_rows": counts.sum(1)}
+    covered = [leaf["grown"] for leaf in leaves]
+    return {name: np.repeat(values, covered).tolist() for name, values in table.items()}
 
 
 @dataclass(frozen=True)
 class _GrownTree:
-    """A tree's leaves from left to right: their depth, and their rows of each class."""
+    """A tree's nodes in pre-order, and for its leaves in that order their rows of each class."""
 
     tree: DecisionTreeClassificationModel
-    depths: list[int]
+    nodes: list[Row]
     train: np.ndarray
     held_out: np.ndarray
 
-    def prune(self, cp: float, max_depth: int, minsplit: int) -> list[range]:
-        """The leaves of the pruned tree, each as the run of grown leaves that it joins.
-
-        A branch stays only if it saves more than ``cp`` times the root's errors for each split.
-        """
+    def prune(self, cp: float, max_depth: int, minsplit: int = 2, **_: float) -> Node:
+        """A branch stays only if it saves more than ``cp`` times the root's errors for each split."""
 
         def errors(counts: np.ndarray) -> int:
             return counts.sum() - counts.max()
 
         price = cp * errors(self.train.sum(axis=0))
-
-        def visit(first: int, depth: int) -> tuple[list[range], np.ndarray, float]:
-            if self.depths[first] == depth:
-                return [range(first, first + 1)], self.train[first], errors(self.train[first])
-            left, left_counts, left_cost = visit(first, depth + 1)
-            right, right_counts, right_cost = visit(left[-1].stop, depth + 1)
-            counts, cost = left_counts + right_counts, left_cost + right_cost + price
+        nodes, leaves = iter(self.nodes), iter(self.train)
+
+        def visit(depth: int) -> tuple[Node, float]:
+            node = next(nodes)
+            if node.feature < 0:
+                counts = next(leaves)
+                return {"counts": counts.tolist(), "grown": 1}, errors(counts)
+            (left, left_cost), (right, right_cost) = visit(depth + 1), visit(depth + 1)
+            counts, cost = np.add(left["counts"], right["counts"]), left_cost + right_cost + price
+            joined = {"counts": counts.tolist(), "grown": left["grown"] + right["grown"]}
             if depth < max_depth and counts.sum() >= minsplit and cost < errors(counts):
-                return left + right, counts, cost
-            return [range(first, right[-1].stop)], counts, errors(counts)
-
-        return visit(0, 0)[0]
-
-    def leaf_table(
-        self, cp: float, max_depth: int, minsplit: int = 2, **_: float
-    ) -> dict[str, list]:
-        """For each grown leaf: the pruned leaf that it falls in, its answer and its rows."""
-        table: dict[str, list] = {"leaf_id": [], "answer": [], "leaf_rows": []}
-        for leaf_id, joined in enumerate(self.prune(cp, max_depth, minsplit)):
-            counts = self.train[joined].sum(axis=0)
-            for name, value in zip(table, (leaf_id, counts.argmax(), counts.sum())):
-                table[name] += [int(value)] * len(joined)
-        return table
+                split = {"feature": node.feature, "threshold": node.threshold}
+                return joined | split | {"children": [left, right]}, cost
+            return joined, errors(counts)
+
+        return visit(0)[0]
 
     def held_out_confusion(self, settings: Settings) -> np.ndarray:
-        answers = self.leaf_table(**settings)["answer"]
+        answers = _leaf_table(self.prune(**settings))["answer"]
         return self.held_out.T @ np.eye(self.train.shape[1], dtype=int)[answers]
 
 
@@ -83,12 +94,13 @@ class TreeModel(Model):
     """Adds ``leaf_id`` and that leaf's number of training rows, ``leaf_rows``, to its answers."""
 
     tree: DecisionTreeClassificationModel
-    leaves: dict[str, list[int]]
+    root: Node
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         routed = self.tree.transform(self.recipe.assemble(df, keep))
         routed = routed.selectExpr("* EXCEPT (features, leaf)", computed_once("leaf", "leaf"))
-        found = {name: f"{literal(values)}[int(leaf)]" for name, values in self.leaves.items()}
+        table = _leaf_table(self.root)
+        found = {name: f"{literal(values)}[int(leaf)]" for name, values in table.items()}
         return routed.selectExpr(
             "* EXCEPT (leaf)",
             f"{self.classes.label_sql(found['answer'])} AS predicted",
@@ -96,14 +108,48 @@ class TreeModel(Model):
             f"bigint({found['leaf_rows']}) AS leaf_rows",
         )
 
+    def rules(self, spark: SparkSession) -> DataFrame:
+        """Every node with the condition that leads to it, in the input's own columns and units.
+
+        Of two children, the one with ``takes_gaps`` gets the rows whose value is missing.
+        """
+        [fill], numbers = self.recipe.steps, self.recipe.numbers
+        indicators, node_ids = self.recipe.one_hot.levels(spark), count()
+
+        def conditions(feature: int, threshold: float) -> list[tuple]:
+            if feature >= len(numbers):
+                name, level = indicators[feature - len(numbers)]
+                return [(name, "!=", None, level, True), (name, "=", None, level, False)]
+            name = numbers[feature]
+            low = fill.values[name] <= threshold
+            return [(name, "<=", threshold, None, low), (name, ">", threshold, None, not low)]
+
+        def describe(node: Node, parent_id: int | None, path: list[tuple]) -> Iterator[tuple]:
+            node_id, counts, is_leaf = next(node_ids), node["counts"], "children" not in node
+            answer, n_rows = self.classes.labels[np.argmax(counts)], sum(counts)
+            place = (node_id, parent_id, len(path), *(path[-1] if path else [None] * 5), is_leaf)
+            rule = " and ".join(_in_words(*condition) for condition in path) or "all rows"
+            yield *place, n_rows, answer, max(counts) / n_rows, rule
+            if not is_leaf:
+                sides = conditions(node["feature"], node["threshold"])
+                for child, condition in zip(node["children"], sides):
+                    yield from describe(child, node_id, [*path, condition])
+
+        return from_rows(spark, list(describe(self.root, None, [])), _RULES)
+
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         self.tree.save(f"{folder}/tree")
-        workspace.write_json(spark, f"{folder}/leaves.json", self.leaves)
+        workspace.write_json(spark, f"{folder}/pruned.json", self.root)
 
     @classmethod
     def _load_parameters(cls, spark: SparkSession, folder: str) -> tuple:
         tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
-        return tree, workspace.read_json(spark, f"{folder}/leaves.json")
+        return tree, workspace.read_json(spark, f"{folder}/pruned.json")
+
+
+def _in_words(name: str, comparison: str, threshold: float, level: str, takes_gaps: bool) -> str:
+    test = f"{name} {comparison} {f'{threshold:g}' if level is None else repr(level)}"
+    return f"({test} or missing)" if takes_gaps else test
 
 
 @dataclass(frozen=True)
@@ -111,14 +157,14 @@ class DecisionTree(Learner):
     """Settings: ``cp``, ``max_depth``, the smallest leaf ``minbucket``, and ``minsplit``."""
 
     model_type = TreeModel
+    shared_settings = ("minbucket",)
 
     def fit(self, train: DataFrame, settings: Settings) -> TreeModel:
         fold = Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
         recipe = tree_recipe(train, self.features)
-        smallest_leaf = _smallest_leaf(fold.classes, settings)
         with cached(self._vectors(fold, recipe)) as rows:
-            grown = self._grow(rows, fold.classes, smallest_leaf, settings["max_depth"])
-        return TreeModel(recipe, fold.classes, grown.tree, grown.leaf_table(**settings))
+            grown = self._grow(rows, fold.classes, settings["minbucket"], settings["max_depth"])
+        return TreeModel(recipe, fold.classes, grown.tree, grown.prune(**settings))
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
@@ -128,10 +174,7 @@ class DecisionTree(Learner):
         grown: dict[tuple[int, int], _GrownTree] = {}
 
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
-            needs = [
-                [(i, _smallest_leaf(fold.classes, settings)) for i, fold in enumerate(folds)]
-                for settings in trials
-            ]
+            needs = [[(i, each["minbucket"]) for i in range(len(folds))] for each in trials]
             new = sorted({need for trial in needs for need in trial} - grown.keys())
             steps = [partial(self._grow, rows[i], folds[i].classes, size) for i, size in new]
             grown.update(zip(new, concurrently(spark, steps)))
@@ -147,7 +190,7 @@ class DecisionTree(Learner):
 
     def _vectors(self, fold: Fold, recipe: Recipe) -> DataFrame:
         keep = [f"{fold.held_out_sql} AS held_out", f"{fold.classes.number_sql} AS label"]
-        return recipe.assemble(self.spread(fold.rows, fold.classes.n_rows), keep)
+        return recipe.assemble(spread(fold.rows, fold.classes.n_rows, self.key), keep)
 
     def _grow(
         self, rows: DataFrame, classes: Classes, smallest_leaf: int, max_depth: int = MAX_DEPTH
@@ -162,23 +205,11 @@ class DecisionTree(Learner):
             probabilityCol="",
             rawPredictionCol="",
         ).fit(rows.where("NOT held_out").withMetadata("label", classes.ml_metadata))
-        # The description indents every node by its depth, and lists the leaves from left to right.
-        lines = tree.toDebugString.splitlines()
-        depths = [
-            line.index("Predict") - 2 for line in lines if line.lstrip().startswith("Predict")
-        ]
-        counts = np.zeros((2, len(depths), len(classes)), dtype=int)
+        with saved_nodes(rows.sparkSession, tree) as saved:
+            threshold = "get(split.leftCategoriesOrThreshold, 0) AS threshold"
+            nodes = sorted(saved.selectExpr("id", "split.featureIndex feature", threshold).collect())
+        counts = np.zeros((2, (len(nodes) + 1) // 2, len(classes)), dtype=int)
         tallies = tree.transform(rows).groupBy("held_out", "leaf", "label").count()
         for held_out, leaf, label, n in tallies.collect():
             counts[int(held_out), int(leaf), label] = n
-        return _GrownTree(tree, depths, *counts)
-
-
-def _smallest_leaf(classes: Classes, settings: Settings) -> int:
-    """A split saves at most as many errors as its smaller side has rows.
-
-    Sides too small to pay for their split are therefore not grown, which bounds the size of the
-    tree by ``cp`` rather than by the number of rows.
-    """
-    root_errors = classes.n_rows - max(classes.sizes)
-    return max(int(settings["minbucket"]), math.ceil(min(settings["cp"], FINEST_CP) * root_errors))
+        return _GrownTree(tree, nodes, *counts)

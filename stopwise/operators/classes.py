@@ -98,7 +98,3 @@ class Classes:
     def label_sql(self, number: str) -> str:
         """The label that a class number stands for."""
         return f"get({self.labels_sql}, {number})"
-
-    def value_sql(self, values: Sequence[float], kind: str = "double") -> str:
-        """The entry of a list, one per class, that belongs to a row's class."""
-        return f"get(CAST({literal(list(values))} AS array<{kind}>), {self.number_sql})"

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.missing import finite
 from stopwise.functions.sql import literal, literals, quoted
-from stopwise.operators.classes import Classes
 from stopwise.operators.cleaning import fill_gaps
 from stopwise.operators.columns import with_expressions
 from stopwise.operators.distribution import moments
-from stopwise.operators.levels import LevelMap, Levels, map_levels
+from stopwise.operators.levels import LevelMap, Levels, count_levels, map_levels
 from stopwise.operators.ranking import in_slices, rank_slices
 from stopwise.session import concurrently
 
@@ -97,16 +96,17 @@ class TargetEncode:
     overall: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame, columns: Sequence[str], classes: Classes) -> TargetEncode:
+    def fit(cls, train: DataFrame, columns: Sequence[str], class_number: str) -> TargetEncode:
+        """``class_number`` is an expression over the training rows."""
+        mean = F.expr(f"avg({class_number}) AS number")
+
         def means(name: str) -> LevelMap:
             by_level = train.groupBy(F.col(quoted(name)).cast("string").alias("level"))
-            return LevelMap.of(
-                by_level.agg(F.expr(f"avg({classes.number_sql}) AS number")).dropna()
-            )
+            return LevelMap.of(by_level.agg(mean).dropna())
 
-        maps = concurrently(train.sparkSession, [partial(means, name) for name in columns])
-        total = sum(number * size for number, size in enumerate(classes.sizes))
-        return cls(dict(zip(columns, maps)), total / classes.n_rows if classes.n_rows else None)
+        steps = [lambda: train.agg(mean).first()[0], *(partial(means, name) for name in columns)]
+        overall, *maps = concurrently(train.sparkSession, steps)
+        return cls(dict(zip(columns, maps)), overall)
 
     @property
     def outputs(self) -> list[str]:
@@ -189,11 +189,22 @@ class OneHot:
         if self.width > MAX_MODEL_INDICATORS:
             raise ValueError(f"{self.width} indicators are too many; pool or target-encode levels")
 
-    def names(self, spark: SparkSession) -> list[str]:
-        """``NAME=level`` for each indicator."""
+    def levels(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """The column and level of each indicator."""
         self.require_model_width()
-        names = []
+        pairs = []
         for (name, found), n_omitted in zip(self.maps.items(), self._omitted):
             levels = found.entries if found.location is None else dict(found.table(spark).collect())
-            names += [f"{name}={level}" for level in sorted(levels)[n_omitted:]]
-        return names
+            pairs += [(name, level) for level in sorted(levels)[n_omitted:]]
+        return pairs
+
+    def names(self, spark: SparkSession) -> list[str]:
+        """``NAME=level`` for each indicator."""
+        return [f"{name}={level}" for name, level in self.levels(spark)]
+
+
+def with_class_number(df: DataFrame, train: DataFrame, target: str) -> DataFrame:
+    """Add ``class_number``: the label's place among any number of training classes, else null."""
+    ranked = OneHot.fit(train, count_levels(train, [target])).with_ranks(df)
+    rank = f"{target}_rank"
+    return ranked.withColumn("class_number", F.col(quoted(rank)).cast("int")).drop(rank)

@@ -87,6 +87,22 @@ def class_diagnostics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def class_reports(matrix: DataFrame) -> DataFrame:
+    """From each ``model``'s full ``confusion_matrix``: per class, its row of it and its scores."""
+    in_order = "sort_array(collect_list(struct(predicted, n_rows))).n_rows AS confusion_row"
+    rows = matrix.groupBy("model", F.col("truth").alias("label")).agg(F.expr(in_order))
+    return (
+        class_tallies(matrix, ["model"])
+        .join(rows, ["model", "label"])
+        .selectExpr(
+            *("model", "label", "support", "confusion_row", "n_predicted", "tp AS n_correct"),
+            f"{_PRECISION} AS class_precision",
+            f"{_RECALL} AS class_recall",
+            f"{_F1} AS f1",
+        )
+    )
+
+
 def headline_scores(
     tallies: DataFrame, by: Sequence[str] = (), n_classes: Column | None = None
 ) -> DataFrame:

@@ -242,3 +242,27 @@ def remaining_missing(df: DataFrame) -> DataFrame:
     """The columns that still hold null or NaN, with the count and percent."""
     gaps = missing_counts(df).where("n_missing > 0")
     return gaps.selectExpr("column_name", "n_missing", "100D * n_missing / n_rows AS missing_pct")
+
+
+def describe(df: DataFrame) -> DataFrame:
+    """Every column's ``kind`` and gaps, with the distinct texts or the range and mean of numbers."""
+    numbers, texts = numeric_columns(df), categorical_columns(df)
+    of_numbers = melt_numbers(df, numbers).groupBy("column_no").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - count(value) AS n_missing"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("avg(value) AS mean"),
+    )
+    of_texts = value_counts(melt_text(df, texts)).groupBy("column_no").agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(IF(value IS NULL, n, 0)) AS n_missing"),
+        F.expr("count(value) AS n_distinct"),
+    )
+    text, numeric = (
+        name_columns(figures, names, ["n_rows", "n_missing"]).selectExpr(
+            "column_name", f"'{kind}' AS kind", "* EXCEPT (column_name)"
+        )
+        for kind, figures, names in (("text", of_texts, texts), ("numeric", of_numbers, numbers))
+    )
+    return text.unionByName(numeric, allowMissingColumns=True)

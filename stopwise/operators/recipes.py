@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.missing import finite
 from stopwise.functions.sql import literal, quoted
-from stopwise.operators.classes import Classes
 from stopwise.operators.columns import matching, numeric_columns
 from stopwise.operators.distribution import Distribution
 from stopwise.operators.encoding import Fill, OneHot, Pool, Scale, TargetEncode
@@ -252,7 +251,7 @@ def tree_recipe(train: DataFrame, features: Sequence[str]) -> Recipe:
 
 
 def boosting_recipe(
-    train: DataFrame, features: Sequence[str], classes: Classes, max_levels: int | None = 50
+    train: DataFrame, features: Sequence[str], class_number: str, max_levels: int | None = 50
 ) -> Recipe:
     """Keep numbers and their gaps, target-encode text with too many levels, and encode the rest."""
     numbers, texts = _by_kind(train, features)
@@ -262,6 +261,6 @@ def boosting_recipe(
         for name, found in levels.items()
         if max_levels is not None and (len(found.counts) > max_levels or not found.complete)
     ]
-    means = TargetEncode.fit(train, wide, classes)
+    means = TargetEncode.fit(train, wide, class_number)
     narrow = {name: found for name, found in levels.items() if name not in wide}
     return Recipe([means], numbers + means.outputs, OneHot.fit(train, narrow, "first_full"))

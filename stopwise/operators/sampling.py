@@ -1,8 +1,8 @@
 """Repeatable splits, folds and samples of exact size.
 
 Rows are put in the order of a seeded hash of their key, so the choice depends on the keys and the
-seed alone, never on how the rows are stored. Keys must be unique, or at least equal only for equal
-rows (see ``with_row_key``), and the class must not be null.
+seed alone, never on how the rows are stored. Keys must be unique (see ``with_row_key``), and the
+class must not be null.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.sql import quoted
-from stopwise.operators.joins import ROWS_PER_TASK, hot_keys
+from stopwise.operators.duplicates import row_digest
+from stopwise.operators.joins import ROWS_PER_TASK
 from stopwise.operators.ranking import rank_slices
 from stopwise.sources.workspace import checkpoint
 
@@ -31,16 +32,26 @@ def draw(key: str, purpose: str, seed: int = SEED) -> Column:
 
 
 def with_row_key(df: DataFrame, name: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Add a key to a table that has none: a hash of the whole row.
+    """Add a unique key to a table that has none: a digest of the row and the number of the copy.
 
-    Copies of a row share their key and so stay together, unless there are too many for one task.
+    Equal rows are counted and then written out again, a bounded number per task. So the keys follow
+    from the table's content alone, however its rows are stored and however many copies there are.
     """
-    keyed = df.withColumn(name, F.expr("xxhash64(*)"))
-    hot = hot_keys(keyed, F.col(name), rows_per_task)
-    if not hot:
-        return keyed
-    own_key = F.when(F.col(name).isin(*hot), F.xxhash64(name, F.monotonically_increasing_id()))
-    return checkpoint(keyed.withColumn(name, F.coalesce(own_key, name)))
+    counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    firsts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(rows_per_task))).alias("_first")
+    last = F.least(F.col("_first") + rows_per_task - 1, "_copies")
+    copies = (
+        counted.select("*", F.hex(row_digest(df)).alias("_digest"), firsts)
+        .repartition("_digest", "_first")
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+    )
+    key = F.concat_ws("-", "_digest", "_copy").alias(name)
+    return checkpoint(copies.select(*map(quoted, df.columns), key))
+
+
+def thin_out(df: DataFrame, key: str, share: float, seed: int = SEED) -> DataFrame:
+    """About this share of the rows, chosen by their keys; all of them for a share of 1 or more."""
+    return df.where(draw(key, "thinning", seed) <= min(int(share * 2**64), 2**64 - 1) - 2**63)
 
 
 def random_positions(

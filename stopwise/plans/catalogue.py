@@ -12,10 +12,11 @@ from stopwise.models.boosting import BoostedTrees
 from stopwise.models.forest import RandomForest
 from stopwise.models.linear import ElasticNet, KernelSvm
 from stopwise.models.tree import DecisionTree
+from stopwise.operators import recipes
 from stopwise.plans.inputs import feature_columns
 from stopwise.sources import workspace
 from stopwise.tuning.bayes import BayesSearch, Range
-from stopwise.tuning.search import GridSearch
+from stopwise.tuning.search import GridSearch, Search
 
 # What a prediction is shown with.
 STOP_AND_TRUTH = (presets.STOP_KEY, f"{presets.TARGET} AS truth")
@@ -93,13 +94,27 @@ def svm_search(n_columns: int) -> GridSearch:
     return GridSearch({"cost": (0.5, 1.0, 2.0, 4.0), "gamma": gamma}, "macro_f1")
 
 
-def learner_for(model: str, stops: DataFrame) -> Learner:
-    """The learner of this name, for a table with the columns of the modelling extract."""
-    task = (presets.TARGET, presets.STOP_KEY, feature_columns(stops))
+def search_for(model: str, learner: Learner, train: DataFrame) -> Search:
+    """The search of this model. The two grids depend on how many inputs the training rows give."""
+    if model == "random_forest":
+        return forest_search(len(recipes.forest_recipe(train, learner.features).sources))
+    if model == "svm":
+        return svm_search(recipes.svm_recipe(train, learner.features).width)
+    return {
+        "elastic_net": ELASTIC_NET_SEARCH,
+        "decision_tree": TREE_SEARCH,
+        "boosted_trees": BOOSTING_SEARCH,
+    }[model]
+
+
+def learner_for(model: str, stops: DataFrame, key: str = presets.STOP_KEY) -> Learner:
+    """The learner of this name, for a table of stops in which all other columns are features."""
+    features = [name for name in feature_columns(stops) if name != key]
+    task = (presets.TARGET, key, features)
     return {
         "random_forest": RandomForest(*task),
         "elastic_net": ElasticNet(*task, id_patterns=presets.ID_LIKE_COLUMNS),
-        "svm": KernelSvm(presets.TARGET, presets.STOP_KEY, presets.SVM_FEATURES),
+        "svm": KernelSvm(presets.TARGET, key, [f for f in presets.SVM_FEATURES if f in features]),
         "decision_tree": DecisionTree(*task),
         "boosted_trees": BoostedTrees(*task),
     }[model]

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from stopwise import presets
 from stopwise.functions.sql import literal, quoted
 from stopwise.operators import levels, recipes
-from stopwise.operators.classes import Classes, drop_missing_target
+from stopwise.operators.classes import drop_missing_target
 from stopwise.operators.columns import numeric_columns, text_columns
-from stopwise.operators.encoding import LAYOUTS, OneHot, Pool, Scale, TargetEncode
+from stopwise.operators.encoding import (
+    LAYOUTS,
+    OneHot,
+    Pool,
+    Scale,
+    TargetEncode,
+    with_class_number,
+)
 from stopwise.plans.inputs import Waves, read_survey, with_target
 from stopwise.sources.tables import read_table
 
@@ -49,11 +56,12 @@ def sanitize_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map travel modes to the class numbers learned in training, and back."""
     waves = Waves.read(spark, data_dir)
-    classes = Classes.fit(waves.train, presets.TARGET)
-    numbered = waves.both.selectExpr(
-        *_ROW, f"{presets.TARGET} AS label", f"{classes.number_sql} AS label_index"
+    return with_class_number(waves.both, waves.train, presets.TARGET).selectExpr(
+        *_ROW,
+        f"{presets.TARGET} AS label",
+        "class_number AS label_index",
+        f"IF(class_number IS NULL, NULL, {presets.TARGET}) AS decoded",
     )
-    return numbered.withColumn("decoded", F.expr(classes.label_sql("label_index")))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +96,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace person, destination zone and suburb by the mean class number of each."""
     survey = with_target(read_survey(spark, data_dir))
     labelled = drop_missing_target(survey, presets.TARGET)
-    encoder = TargetEncode.fit(
-        labelled, presets.WIDE_COLUMNS, Classes.fit(labelled, presets.TARGET)
-    )
+    numbered = with_class_number(labelled, labelled, presets.TARGET)
+    encoder = TargetEncode.fit(numbered, presets.WIDE_COLUMNS, "class_number")
     row = [presets.STOP_KEY, presets.ROW_NUMBER]
     return encoder.transform(survey.select(*row, *presets.WIDE_COLUMNS)).select(
         *row, *encoder.outputs
@@ -100,8 +107,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the boosting input: numbers, target-encoded wide text, and indicators."""
     waves = Waves.read(spark, data_dir)
-    classes = Classes.fit(waves.train, presets.TARGET)
-    recipe = recipes.boosting_recipe(waves.train, waves.features, classes)
+    numbered = with_class_number(waves.train, waves.train, presets.TARGET)
+    recipe = recipes.boosting_recipe(numbered, waves.features, "class_number")
     return recipe.sparse_matrix(waves.both, _ROW)
 
 

@@ -11,10 +11,20 @@ from stopwise import presets
 from stopwise.functions.missing import as_stored
 from stopwise.operators.classes import drop_missing_target
 from stopwise.operators.columns import resolve_target
-from stopwise.sources.tables import read_table
+from stopwise.sources import csv, workspace
+from stopwise.sources.tables import publish, read_table
 
 
 def read_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw survey: ``survey_stops.parquet``, or else CSV without a schema.
+
+    The CSV is ``survey_stops.csv``, or ``data_dir`` itself if that is a CSV file or a folder of
+    them. Jobs read the survey many times and by column, so it is parsed once into the shared folder.
+    """
+    if not workspace.exists(spark, f"{data_dir}/survey_stops.parquet"):
+        for location in (f"{data_dir}/survey_stops.csv", data_dir):
+            if any(".csv" in name for name in workspace.list_folder(spark, location)):
+                return publish(csv.read_csv(spark, location), workspace.new_folder(spark, "survey"))
     return read_table(spark, data_dir, "survey_stops")
 
 

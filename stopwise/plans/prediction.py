@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stopwise import presets
 from stopwise.models import store
-from stopwise.models.base import Fold, Model
+from stopwise.models.base import Fold, Learner, Model
 from stopwise.operators import metrics, sampling
-from stopwise.plans.catalogue import GOOD_SETTINGS, STOP_AND_TRUTH, learner_for
+from stopwise.plans.catalogue import GOOD_SETTINGS, STOP_AND_TRUTH, learner_for, results_folder
 from stopwise.plans.inputs import Waves, feature_columns, read_labelled_stops
 from stopwise.session import concurrently
 from stopwise.sources import csv, workspace
@@ -19,8 +19,21 @@ from stopwise.sources import csv, workspace
 TOP_FEATURES = 20
 
 
+def fit_or_reuse(
+    name: str, learner: Learner, train: DataFrame, folder: str, force: bool = False
+) -> store.Result:
+    """The model with its known good settings, from a folder that stands for these training rows."""
+    settings = GOOD_SETTINGS[name]
+    own = f"{folder}/{name}/{store.signature(learner, settings)}"
+    return store.fit_or_load(
+        train.sparkSession, learner, own, lambda _: (learner.fit(train, settings), settings), force
+    )
+
+
 def fit_model(name: str, train: DataFrame) -> Model:
-    return learner_for(name, train).fit(train, GOOD_SETTINGS[name])
+    """The jobs that apply and explain a model share one fit for the same rows."""
+    folder = f"{results_folder(train.sparkSession, None)}/stops-{store.fingerprint(train)}"
+    return fit_or_reuse(name, learner_for(name, train), train, folder).model
 
 
 def _classify_holdout(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +66,17 @@ def boosting_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify_holdout("boosted_trees", spark, data_dir)
 
 
+def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the tree as mode-choice rules, with the stops that each covers and its purity."""
+    return fit_model("decision_tree", read_labelled_stops(spark, data_dir)).rules(spark)
+
+
+def elastic_net_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each attribute raises or lowers the probability of each travel mode."""
+    stops = read_labelled_stops(spark, data_dir)
+    return fit_model("elastic_net", stops).effects(stops)
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the attributes by how much the random forest relies on them."""
     stops = read_labelled_stops(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise import presets
 from stopwise.operators import sampling
-from stopwise.operators.classes import Classes
+from stopwise.operators.joins import lookup
 from stopwise.plans.inputs import read_labelled_stops
 from stopwise.sources import workspace
 from stopwise.sources.splits import save_split
@@ -66,10 +66,11 @@ def sample_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every training stop the two weights that offset class imbalance."""
     labels = _labels(spark, data_dir)
-    classes = Classes.fit(labels, "label")
-    return labels.selectExpr(
-        "*",
-        f"{classes.value_sql(classes.sizes, 'bigint')} AS class_rows",
-        f"{classes.value_sql(classes.balanced_weights)} AS balanced_weight",
-        f"{classes.value_sql(classes.median_weights)} AS median_weight",
+    sizes = workspace.checkpoint(labels.groupBy("label").agg(F.count("*").alias("class_rows")))
+    mean, median = sizes.agg(F.avg("class_rows"), F.median("class_rows")).first()
+    return lookup(labels, sizes, "label").select(
+        *labels.columns,
+        "class_rows",
+        (F.lit(mean) / F.col("class_rows")).alias("balanced_weight"),
+        (F.lit(median) / F.col("class_rows")).alias("median_weight"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,11 +49,28 @@ def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
     return session
 
 
-def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent steps at the same time, in the caller's job group, and list the results."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+def concurrently(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
+    """Run independent steps at the same time, in the caller's job group, and list the results.
+
+    Once a step has failed, no further one is started.
+    """
+    failed = Event()
+
+    def run(step: Callable[[], T]) -> T | None:
+        try:
+            return None if failed.is_set() else step()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        try:
+            return [step.result() for step in running]
+        finally:
+            failed.set()
 
 
 @contextmanager

@@ -30,7 +30,7 @@ def test_an_id_is_refused_as_a_class_column(spark):
 
 def test_target_encoding_gives_unseen_and_null_levels_the_overall_mean(spark):
     train = table(spark, "t string, y string", ("a", "k"), ("a", "l"), ("b", "m"))
-    encoder = TargetEncode.fit(train, ["t"], Classes.fit(train, "y"))
+    encoder = TargetEncode.fit(train, ["t"], Classes.fit(train, "y").number_sql)
     encoded = encoder.transform(column(spark, "t string", ["a", "b", "z", None]))
     assert_rows(encoded, [("a", 0.5), ("b", 2), ("z", 1), (None, 1)])
 
@@ -56,7 +56,7 @@ def test_columns_with_too_many_levels_to_collect_are_joined_and_saved(spark, tmp
         one_hot.transform(rows)["id", "positions"], [(i, [max(i - 1, -1)]) for i in range(-2, n)]
     )
 
-    recipes.boosting_recipe(train, ["t"], Classes.fit(train, "y")).save(spark, str(tmp_path))
+    recipes.boosting_recipe(train, ["t"], Classes.fit(train, "y").number_sql).save(spark, str(tmp_path))
     encoded = recipes.Recipe.load(spark, str(tmp_path)).encode(rows, ["id"])
     assert_rows(encoded, [(i, [float(i % 3 if i >= 0 else 1)], []) for i in range(-2, n)])
 

@@ -1,12 +1,15 @@
-"""The model jobs with their real settings. The full searches run on the smallest tables."""
+"""The model jobs with their real settings and full budgets, on some thousands of stops."""
 
 import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
+from stopwise.models.blocks import as_block
 from stopwise.models.boosting import BoostedTrees
+from stopwise.models.boosting_trees import softmax
 from stopwise.models.forest import RandomForest
 from stopwise.models.linear import ElasticNet, KernelSvm
 from stopwise.models.tree import DecisionTree
@@ -46,22 +49,23 @@ def test_every_model_beats_the_majority_class_on_the_holdout(spark, small_dir, n
         assert [sum(row.probability) for row in rows.values()] == pytest.approx([1] * len(rows))
 
 
-def test_fold_scores_follow_from_the_out_of_fold_answers(spark, tiny_dir):
-    rows = by(prediction.cross_validate_tree(spark, tiny_dir), "stopid").values()
-    assert Counter(row.truth for row in rows) == class_sizes(spark, tiny_dir)
+def test_fold_scores_follow_from_the_out_of_fold_answers(spark, small_dir):
+    rows = by(prediction.cross_validate_tree(spark, small_dir), "stopid").values()
+    assert Counter(row.truth for row in rows) == class_sizes(spark, small_dir)
+    assert_beats_majority(rows)
     for fold in range(1, 6):
         own = [row for row in rows if row.fold == fold]
         expected = accuracy_and_macro_f1([(row.truth, row.predicted) for row in own])
         assert all(row[-2:] == pytest.approx(expected) for row in own)
 
 
-def test_importances_are_ranked_shares(spark, tiny_dir, tmp_path):
-    forest = prediction.forest_importance(spark, tiny_dir).toPandas().sort_values("rank_no")
+def test_importances_are_ranked_shares(spark, small_dir, tmp_path):
+    forest = prediction.forest_importance(spark, small_dir).toPandas().sort_values("rank_no")
     assert len(forest) == 32 and forest.importance.is_monotonic_decreasing
     assert forest.importance.sum() == pytest.approx(1)
     assert forest.set_index("feature").importance["hh_surveyyear"] == 0
 
-    boosted = prediction.boosting_importance(spark, tiny_dir, str(tmp_path)).toPandas()
+    boosted = prediction.boosting_importance(spark, small_dir, str(tmp_path)).toPandas()
     assert list(boosted[["gain", "cover", "frequency"]].sum()) == pytest.approx([1, 1, 1])
     assert boosted.sort_values("rank_no").gain.is_monotonic_decreasing
     assert boosted.in_top.sum() == 20
@@ -79,58 +83,104 @@ def test_the_training_curve_has_all_rounds_and_falls(spark, tiny_dir):
     assert 0 < last < first < math.log(len(sizes))
 
 
-def test_shapley_values_add_up_to_the_margins(spark, tiny_dir, tmp_path):
-    rows = by(prediction.boosting_shapley_values(spark, tiny_dir, str(tmp_path)), "stopid", "label")
-    sizes = class_sizes(spark, tiny_dir)
-    constant = Waves.read(spark, tiny_dir).features.index("hh_surveyyear")
-    assert len(rows) == sum(sizes.values()) * len(sizes) and list(tmp_path.glob("*/*/*.csv"))
+def test_shapley_values_add_up_to_the_margins(spark, small_dir, tmp_path):
+    rows = by(prediction.boosting_shapley_values(spark, small_dir, str(tmp_path)), "stopid", "label")
+    sizes = class_sizes(spark, small_dir)
+    constant = Waves.read(spark, small_dir).features.index("hh_surveyyear")
+    assert len(rows) == 1000 * len(sizes) and list(tmp_path.glob("*/*/*.csv"))
     assert len({(row.label, row.bias) for row in rows.values()}) == len(sizes)
     for row in rows.values():
         assert len(row.contributions) == 32 and row.contributions[constant] == 0
         assert row.bias + sum(row.contributions) == pytest.approx(row.margin, abs=1e-9)
-
-
-def test_only_the_repeated_request_is_served_from_the_store(spark, tiny_dir):
-    runs = prediction.reuse_cached_model(spark, tiny_dir).toPandas()
+    truths = dict(Waves.read(spark, small_dir).train["stopid", "stop_mainmode"].collect())
+    highest = {row.stopid: row.label for row in sorted(rows.values(), key=lambda row: row.margin)}
+    assert_beats_majority([Row(truth=truths[stop], predicted=highest[stop]) for stop in highest])
+
+
+def test_every_rule_covers_the_stops_that_meet_its_conditions(spark, small_dir):
+    stops = Waves.read(spark, small_dir).train.toPandas()
+    covered, answers = {None: stops}, []
+    for node in prediction.tree_rules(spark, small_dir).orderBy("depth").collect():
+        rows = covered[node.parent_id]
+        if node.feature:
+            values = rows[node.feature].replace([np.inf, -np.inf], np.nan)
+            test = {"<=": values.le, ">": values.gt, "=": values.eq, "!=": values.ne}[node.comparison]
+            meets = test(node.threshold if node.level is None else node.level)
+            rows = rows[np.where(values.isna(), node.takes_gaps, meets)]
+        covered[node.node_id], counts = rows, rows.stop_mainmode.value_counts()
+        assert node.n_rows == len(rows) >= 25 and counts[node.predicted] == counts.max()
+        assert node.purity == pytest.approx(counts.max() / len(rows))
+        if node.is_leaf:
+            answers += [Row(truth=truth, predicted=node.predicted) for truth in rows.stop_mainmode]
+    assert len(answers) == len(stops)
+    assert_beats_majority(answers)
+
+
+def test_the_regression_is_calibrated_and_its_effects_cancel_out(spark, small_dir):
+    effects = prediction.elastic_net_effects(spark, small_dir).toPandas()
+    assert effects.groupby("term").marginal_effect.sum().abs().max() < 1e-9
+
+    stops = Waves.read(spark, small_dir).train
+    model = prediction.fit_model("elastic_net", stops)
+    terms = ["(intercept)", *model.recipe.feature_names(spark)]
+    weights = effects.pivot(index="label", columns="term", values="coefficient")[terms]
+    p = softmax(weights.to_numpy() @ model.inputs(as_block(model.recipe.encode(stops).toArrow())).T)
+    assert p.mean(axis=1) == pytest.approx(np.divide(model.classes.sizes, p.shape[1]), abs=0.005)
+
+
+def test_only_the_repeated_request_is_served_from_the_store(spark, small_dir):
+    runs = prediction.reuse_cached_model(spark, small_dir).toPandas()
     assert list(runs.groupby("run_no").origin.max()) == ["trained", "cached", "trained", "trained"]
     answers = runs.pivot(index="stopid", columns="run_no", values="predicted")
     assert answers.notna().all(axis=None) and answers[1].equals(answers[2])
+    truths = dict(Waves.read(spark, small_dir).holdout["stopid", "stop_mainmode"].collect())
+    for _, run in answers.items():
+        assert_beats_majority([Row(truth=truths[stop], predicted=run[stop]) for stop in run.index])
 
 
-def test_a_second_comparison_fits_nothing(spark, tiny_dir, tmp_path, forbid_fitting):
-    first = tuning.train_and_compare_models(spark, tiny_dir, str(tmp_path))
-    tested = {label: n // 5 for label, n in class_sizes(spark, tiny_dir).items()}
+def test_a_second_comparison_fits_nothing(spark, small_dir, tmp_path, forbid_fitting):
+    first = tuning.train_and_compare_models(spark, small_dir, str(tmp_path))
+    tested = {label: n // 5 for label, n in class_sizes(spark, small_dir).items()}
     models = first.toPandas().set_index("label").groupby("model")
     assert len(models) == 5
     for _, rows in models:
         assert dict(rows.support) == tested and rows.n_predicted.sum() == rows.support.sum()
         f1 = (2 * rows.n_correct / (rows.support + rows.n_predicted)).fillna(0)
         assert rows.macro_f1.iloc[0] == pytest.approx(f1.mean())
+        share = rows.support.max() / rows.support.sum()
+        assert rows.accuracy.iloc[0] > share and f1.sum() > 2 * share / (1 + share)
     forbid_fitting()
-    assert_rows(tuning.train_and_compare_models(spark, tiny_dir, str(tmp_path)), first.collect())
-
-
-@pytest.mark.parametrize(
-    ("job", "n_trials", "rounding"),
-    [
-        (tuning.tune_forest_grid, 12, math.ceil),
-        (tuning.tune_elastic_net_bayes, 16, math.ceil),
-        (tuning.tune_svm_grid, 12, math.floor),
-        (tuning.tune_tree_bayes, 22, math.ceil),
-        (tuning.tune_boosting_bayes, 22, math.ceil),
-    ],
-)
+    assert_rows(tuning.train_and_compare_models(spark, small_dir, str(tmp_path)), first.collect())
+
+
+SEARCHES = {
+    "random_forest": (tuning.tune_forest_grid, 12, math.ceil),
+    "elastic_net": (tuning.tune_elastic_net_bayes, 16, math.ceil),
+    "svm": (tuning.tune_svm_grid, 12, math.floor),
+    "decision_tree": (tuning.tune_tree_bayes, 22, math.ceil),
+    "boosted_trees": (tuning.tune_boosting_bayes, 22, math.ceil),
+}
+
+
+@pytest.fixture(scope="module")
+def searched(tmp_path_factory):
+    return tmp_path_factory.mktemp("searches")
+
+
+@pytest.mark.parametrize("name", SEARCHES)
 def test_a_search_reports_its_best_trial_and_is_run_once(
-    spark, tiny_dir, tmp_path, forbid_fitting, job, n_trials, rounding
+    spark, small_dir, searched, forbid_fitting, name
 ):
-    rows = list(by(job(spark, tiny_dir, str(tmp_path)), "stopid").values())
+    job, n_trials, rounding = SEARCHES[name]
+    rows = list(by(job(spark, small_dir, str(searched)), "stopid").values())
+    assert_beats_majority([row for row in rows if row.split == "test"])
     trained = Counter(row.truth for row in rows if row.split == "train")
     assert trained == Counter(
-        {label: rounding(4 * n / 5) for label, n in class_sizes(spark, tiny_dir).items()}
+        {label: rounding(4 * n / 5) for label, n in class_sizes(spark, small_dir).items()}
     )
     assert all((row.predicted is None) == (row.split == "train") for row in rows)
 
-    [history] = tmp_path.glob("*/*/*/trials")
+    [history] = searched.glob(f"*/{name}/*/trials")
     trials = spark.read.json(str(history)).orderBy("trial_no").collect()
     objective = "weighted_f1" if job is tuning.tune_forest_grid else "macro_f1"
     best = max(trials, key=lambda trial: trial["mean"][objective])
@@ -140,7 +190,38 @@ def test_a_search_reports_its_best_trial_and_is_run_once(
     assert reported.items() <= recorded.items()
 
     forbid_fitting()
-    assert_rows(job(spark, tiny_dir, str(tmp_path)), rows)
+    assert_rows(job(spark, small_dir, str(searched)), rows)
+
+
+def test_the_report_counts_the_answers_of_each_search(spark, small_dir, searched, forbid_fitting):
+    report = by(tuning.report_tuned_models(spark, small_dir, str(searched)), "model", "label")
+    labels = sorted(class_sizes(spark, small_dir))
+    assert len(report) == len(SEARCHES) * len(labels)
+    forbid_fitting()
+    for name, (job, _, _) in SEARCHES.items():
+        tested = job(spark, small_dir, str(searched)).where("split = 'test'")
+        counts = Counter(map(tuple, tested["truth", "predicted"].collect()))
+        for label, row in ((label, report[name, label]) for label in labels):
+            assert row.confusion_row == [counts[label, answer] for answer in labels]
+            assert row.n_predicted == sum(counts[truth, label] for truth in labels)
+            right, both = counts[label, label], row.support + row.n_predicted
+            assert (row.n_correct, row.f1) == (right, 2 * right / both if right else None)
+
+
+def test_five_models_share_one_split_of_the_policy_table(spark, tiny_dir, tmp_path, forbid_fitting):
+    answers = tuning.train_on_policy_table(spark, tiny_dir, str(tmp_path))
+    rows = answers.collect()
+    assert answers.columns == ["stopid", "truth", "split", *SEARCHES]
+    tested = [row for row in rows if row.split == "test"]
+    sizes = Counter(row.truth for row in rows)
+    assert Counter(row.truth for row in tested) == Counter({k: n // 5 for k, n in sizes.items()})
+    for name in SEARCHES:
+        assert all((row[name] is None) == (row.split == "train") for row in rows)
+        assert_beats_majority([Row(truth=row.truth, predicted=row[name]) for row in tested])
+    assert list(tmp_path.glob("*/boosted_trees/*/*/feature_importance/*/*.csv"))
+
+    forbid_fitting()
+    assert_rows(tuning.train_on_policy_table(spark, tiny_dir, str(tmp_path)), rows)
 
 
 def test_boosting_from_the_raw_survey(spark, tiny_dir, tmp_path, forbid_fitting):
@@ -159,8 +240,8 @@ def test_boosting_from_the_raw_survey(spark, tiny_dir, tmp_path, forbid_fitting)
     assert len(list(tmp_path.glob("**/model_base/v*"))) == 1
 
 
-def test_the_interrupted_search_has_two_attempts(spark, tiny_dir):
-    trials = tuning.resume_bayes_search(spark, tiny_dir).toPandas().sort_values("trial_no")
+def test_the_interrupted_search_has_two_attempts(spark, small_dir):
+    trials = tuning.resume_bayes_search(spark, small_dir).toPandas().sort_values("trial_no")
     assert list(zip(trials.phase, trials.attempt)) == [("initial", 1)] * 5 + [("guided", 2)] * 11
     assert not trials.duplicated(["penalty", "mixture"]).any()
     assert trials.best_so_far.equals(trials.macro_f1.cummax())

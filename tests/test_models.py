@@ -8,14 +8,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stopwise.models import boosting_trees, forest_trees, shapley, store
-from stopwise.models.base import Fold
+from stopwise.models import boosting_runs, ensemble, forest, linear, shapley, store
 from stopwise.models.blocks import Blocks, as_block
 from stopwise.models.boosting import BoostedTrees
+from stopwise.models.boosting_trees import softmax
 from stopwise.models.forest import RandomForest
 from stopwise.models.linear import ElasticNet, KernelSvm
 from stopwise.models.tree import DecisionTree
-from stopwise.operators.classes import Classes
 from stopwise.operators.sampling import stratified_folds
 from tests.support import INF, NAN, accuracy_and_macro_f1, assert_rows, by, table
 
@@ -89,19 +88,16 @@ def test_cross_validation_equals_fitting_each_fold_alone(train, name):
 
 
 def test_block_totals_are_the_same_through_several_stages(spark):
-    rows = spark.range(1000).selectExpr("0 AS fold", "id AS draw")
-    fold = Fold(0, rows, Classes("y", ["a"], [1000]))
-    with Blocks.pack(rows, [fold], rows_per_shard=14) as blocks:
-        assert blocks.n_shards == 72
-        totals = blocks.total(
-            lambda block: [(k, np.array([(block["draw"] ** k).sum()], float)) for k in (0, 1)],
-            finish=lambda key, sums: -sums,
-        )
-    assert {key: list(sums) for key, sums in totals.items()} == {0: [-1000], 1: [-499500]}
+    rows = spark.range(0, 2000, numPartitions=40).where("id < 1000")
+    totals = Blocks.pack(rows).total(
+        lambda block: {k: np.array([0, (block["id"] ** k).sum()]) for k in (0, 1)}
+    )
+    assert {key: list(sums) for key, sums in totals.items()} == {0: [0, 1000], 1: [0, 499500]}
 
 
-def test_the_elastic_net_reaches_the_optimum_that_mllib_finds(spark, train):
-    model = replace(MODELS["elastic_net"][0], tolerance=1e-10).fit(
+@pytest.mark.parametrize("tolerance, error", [(1e-10, 1e-3), (ElasticNet.tolerance, 2e-2)])
+def test_the_elastic_net_reaches_the_optimum_that_mllib_finds(spark, train, tolerance, error):
+    model = replace(MODELS["elastic_net"][0], tolerance=tolerance).fit(
         train, {"penalty": 0.02, "mixture": 0.5}
     )
     rows = as_block(model.recipe.encode(train, [f"{model.classes.number_sql} AS label"]).toArrow())
@@ -110,10 +106,40 @@ def test_the_elastic_net_reaches_the_optimum_that_mllib_finds(spark, train):
     )
     mllib = LogisticRegression(regParam=0.02, elasticNetParam=0.5, standardization=False, tol=1e-9)
     expected = mllib.fit(matrix.coalesce(1).withColumn("features", array_to_vector("x")))
-    assert model.weights[:, 1:] == pytest.approx(expected.coefficientMatrix.toArray(), abs=1e-3)
+    assert model.weights[:, 1:] == pytest.approx(expected.coefficientMatrix.toArray(), abs=error)
     assert (model.weights == 0).any()
 
 
+def test_sparse_indicators_lead_to_the_same_optimum(train, monkeypatch):
+    learner = replace(MODELS["elastic_net"][0], tolerance=1e-10)
+    dense = learner.fit(train, {"penalty": 0.02, "mixture": 0.5})
+    monkeypatch.setattr(linear, "DENSE_INDICATORS", 1)
+    sparse = learner.fit(train, {"penalty": 0.02, "mixture": 0.5})
+    assert sparse.inputs.n_sparse == 3
+    assert sparse.weights[:, 1:] == pytest.approx(dense.weights[:, 1:], abs=1e-3)
+
+
+def test_a_design_of_thousands_of_indicators_fits(spark):
+    names = [f"t{n}" for n in range(40)]
+    rows = spark.range(12_000).selectExpr(
+        "id", *(f"string(pmod(hash(id, '{name}'), 60)) AS {name}" for name in names)
+    )
+    rows = rows.withColumn("y", F.expr("string(int(t39) % 3)"))
+    model = ElasticNet("y", "id", names).fit(rows, {"penalty": 0.002, "mixture": 0.5})
+    assert model.weights.shape[1] > 2000 and scores(model.predict(rows, KEEP))[0] == 1
+
+
+def test_marginal_effects_are_the_mean_slopes_of_the_probabilities(train):
+    model = MODELS["elastic_net"][0].fit(train, MODELS["elastic_net"][1])
+    x = model.inputs(as_block(model.recipe.encode(train).toArrow()))
+    nudged = x + 1e-7 * np.eye(x.shape[1])[1]
+    slopes = (softmax(model.weights @ nudged.T) - softmax(model.weights @ x.T)).mean(axis=1) / 1e-7
+    effects = by(model.effects(train), "term", "label")
+    found = [effects["a", label].marginal_effect for label in model.classes.labels]
+    assert found == pytest.approx(slopes, abs=1e-6)
+    assert effects["(intercept)", "rare"].marginal_effect is None
+
+
 def test_the_svm_reproduces_its_kernel_and_minimises_its_loss(train):
     model = replace(MODELS["svm"][0], tolerance=1e-10).fit(train, {"cost": 4.0, "gamma": 0.3})
     rows = as_block(model.recipe.encode(train, [f"{model.classes.number_sql} AS label"]).toArrow())
@@ -140,86 +166,130 @@ def test_pruning_keeps_leaves_large_and_counts_their_rows(train):
     assert leaves(cp=0.9).count() == 1
 
 
-def weighted_gini(labels, weights):
-    totals = np.bincount(labels, weights[labels])
-    return totals.sum() - (totals**2).sum() / totals.sum()
-
-
-def test_every_forest_split_is_the_best_one_by_brute_force():
-    random = np.random.default_rng(0)
-    x, labels = random.integers(0, 7, (120, 4)) / 3, random.integers(0, 3, 120)
-    weights = np.array([1, 0.3, 5])
-    nodes, importance = forest_trees.Cell(x, labels, weights).grow(1, 1.0, 4, 2, random)
-    decreases, waiting = np.zeros(4), [(0, np.arange(120))]
-    while waiting:
-        at, rows = waiting.pop()
-        node = nodes[at]
-        assert node["n_rows"] == len(rows)
-
-        def gain(goes_left, own=labels[rows]):
-            sides = weighted_gini(own[goes_left], weights) + weighted_gini(own[~goes_left], weights)
-            return weighted_gini(own, weights) - sides
-
-        if node["left"] >= 0:
-            left = x[rows, node["feature"]] <= node["threshold"]
-            options = [
-                gain(values <= cut) for values in x[rows].T for cut in np.unique(values)[:-1]
-            ]
-            assert gain(left) == pytest.approx(max(options))
-            decreases[node["feature"]] += gain(left)
-            waiting += [(node["left"], rows[left]), (node["left"] + 1, rows[~left])]
-        else:
-            assert len(set(labels[rows])) == 1 or len(np.unique(x[rows], axis=0)) == 1
-    assert importance == pytest.approx(decreases)
-
-
-def test_a_forest_over_many_cells_uses_every_row_and_bounds_each_task(spark, train, holdout):
-    copies = spark.range(1000, 1300).selectExpr("id", "'left'", "0D", "-2D", "'green'", "1", "NULL")
-    learner = replace(MODELS["forest"][0], cell_rows=100, trees_per_grove=5)
-    model = learner.fit(train.union(copies), {"trees": 42, "mtry": 2, "min_n": 2})
-    roots = [
-        np.frombuffer(row.nodes, forest_trees.NODE)[: row.n_trees] for row in model.trees.collect()
-    ]
-    sampled = np.concatenate(roots)["n_rows"]
-    assert sampled.max() <= 100 and sampled.sum() == pytest.approx(42 * 0.7 * 900, rel=0.01)
+def test_the_smallest_leaf_is_the_one_asked_for_on_a_large_table(spark):
+    rows = spark.range(300_000).selectExpr("id", "string(id % 2) AS y", "double(id % 2) AS x")
+    model = DecisionTree("y", "id", ["x"]).fit(rows, {"cp": 0.0001, "max_depth": 2, "minbucket": 3})
+    assert model.tree.getMinInstancesPerNode() == 3
 
-    answers = model.predict(holdout, KEEP)
-    assert len(by(answers, "id")) == 202 and min(scores(answers)) > 0.88
-    shares = {row.feature: row.importance for row in model.importance(TASK[2]).collect()}
+
+@pytest.fixture(scope="module")
+def small_forest(train):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest, "TREES_PER_BATCH", 5)
+        return MODELS["forest"][0].fit(train, {"trees": 12, "mtry": 2, "min_n": 2})
+
+
+def test_every_tree_of_the_forest_has_a_sample_of_its_own(small_forest):
+    roots = small_forest.batches.nodes.where("node % 4294967296 = 0").collect()
+    assert sorted(root.tree for root in roots) == list(range(12))
+    assert len({root.decrease for root in roots}) == 12
+    assert np.mean([root.n_rows for root in roots]) == pytest.approx(0.7 * 600, rel=0.03)
+    shares = dict(small_forest.importance(TASK[2])["feature", "importance"].collect())
     assert sum(shares.values()) == pytest.approx(1) and shares["flat"] == shares["nothing"] == 0
-    whole = MODELS["forest"][0].fit(train.union(copies), {"trees": 42, "mtry": 2, "min_n": 2})
-    assert shares == pytest.approx(
-        dict(whole.importance(TASK[2])["feature", "importance"].collect()), abs=0.1
-    )
+    assert min(shares["a"], shares["b"]) > shares["colour"] > 0
+
 
+def test_a_forest_answer_depends_on_neither_label_nor_other_rows(small_forest, holdout, monkeypatch):
+    answers = small_forest.predict(holdout, KEEP).where("id < 40").drop("truth").collect()
+    monkeypatch.setattr(ensemble, "NODES_AT_ONCE", 1)
+    relabelled = holdout.where("id < 40").withColumn("y", F.lit("rare"))
+    assert_rows(small_forest.predict(relabelled, KEEP).drop("truth"), answers)
 
-def test_boosting_grows_the_same_trees_spread_over_tasks_as_in_one(train, holdout):
-    settings = {"max_depth": 4, "rounds": 3, "subsample": 0.8, "colsample_bytree": 0.8}
-    learner = MODELS["boosting"][0]
-    together = learner.fit(train, settings, holdout)
-    spread = replace(learner, small_fold_values=0, rows_per_shard=100).fit(train, settings, holdout)
-    assert [nodes.tolist() for nodes in spread.rounds] == [
-        nodes.tolist() for nodes in together.rounds
-    ]
-    assert [entry[3] for entry in spread.log] == pytest.approx([entry[3] for entry in together.log])
+
+def test_votes_from_the_node_table_are_those_of_mllibs_trees(train, monkeypatch):
+    learner, grown, fit = MODELS["forest"][0], [], forest.RandomForestClassifier.fit
+    monkeypatch.setattr(
+        forest.RandomForestClassifier, "fit", lambda *given: grown.append(fit(*given)) or grown[-1]
+    )
+    model = learner.fit(train, {"trees": 1, "mtry": 1, "min_n": 2})
+    expected = grown[0].transform(learner._vectors(train, model.recipe, model.classes))
+    answers = model.answers(train, [model.classes.number_sql], [{"trees": 1, "min_n": 2}])
+    assert_rows(answers, expected.selectExpr("label", "array(int(prediction))").collect())
+    assert model.batches.nodes.where("left_levels > 0").count() > 0
+
+
+def test_the_forest_keeps_to_its_row_bound_and_its_smallest_split(train):
+    model = replace(MODELS["forest"][0], max_rows=200).fit(train, {"trees": 3, "mtry": 2, "min_n": 10})
+    splits = model.batches.nodes.where("feature >= 0")
+    smallest, largest = splits.agg(F.min("n_rows"), F.max("n_rows")).first()
+    assert smallest >= 10 and 100 < largest < 180
+
+
+def test_no_boosting_task_holds_all_rows_and_the_trees_do_not_depend_on_that(train, monkeypatch):
+    settings = {"max_depth": 4, "rounds": 7, "subsample": 0.8, "colsample_bytree": 0.8}
+    held, pack = [], Blocks.pack
+
+    def fit(deal):
+        def watched(encoded):
+            blocks = pack(deal(encoded))
+            held.append(blocks.rdd.map(lambda block: len(block["label"])).glom().map(sum).collect())
+            return blocks
+
+        monkeypatch.setattr(Blocks, "pack", watched)
+        return sorted(MODELS["boosting"][0].fit(train, settings).rounds.nodes.collect())
+
+    assert fit(lambda rows: rows) == fit(lambda rows: rows.repartition(7))
+    assert sum(held[0]) == 600 and max(held[0]) < 400 and len(held[1]) == 7
+
+
+def test_a_search_scores_alike_on_its_sample_and_spread_over_all_rows(train):
+    folded, found = stratified_folds(train, "y", "id", k=2), []
+    for search_rows in (600, None):
+        with BoostedTrees(*TASK, search_rows=search_rows).validator(folded) as validate:
+            found.append(validate([{"max_depth": 3, "rounds": 4, "subsample": 0.8}])[0])
+    assert found[0] == [pytest.approx(fold) for fold in found[1]]
+
+
+@pytest.mark.parametrize("slots_per_pass", [boosting_runs.SLOTS_PER_PASS, 200])
+def test_every_boosted_split_is_the_best_by_brute_force(train, monkeypatch, slots_per_pass):
+    monkeypatch.setattr(boosting_runs, "SLOTS_PER_PASS", slots_per_pass)
+    monkeypatch.setattr(ensemble, "NODES_AT_ONCE", slots_per_pass // 10)
+    model = MODELS["boosting"][0].fit(train, {"max_depth": 4, "rounds": 3})
+    keep = ["id", f"{model.classes.number_sql} AS label"]
+    rows, layout = as_block(model.recipe.encode(train, keep).toArrow().sort_by("id")), model.layout
+    slots, weights = layout.slots(rows), np.array(model.classes.balanced_weights)[rows["label"]]
+    goes_left = (layout.low <= slots[:, layout.column]) & (slots[:, layout.column] < layout.high)
+    margins = np.tile(model.base_margins[:, None], 600)
+
+    for nodes in model.rounds.collect(0, 3):
+        p, waiting = softmax(margins), [(k, np.ones(600, bool), 0) for k in range(3)]
+        while waiting:
+            at, here, depth = waiting.pop()
+            k, left, split = nodes["label"][at], nodes["left"][at], nodes["split"][at]
+            g = here * weights * (p[k] - (rows["label"] == k))
+            h = here * weights * 2 * p[k] * (1 - p[k])
+            gains = sum((g @ side) ** 2 / (h @ side + 1) for side in (goes_left, ~goes_left))
+            allowed = np.minimum(h @ goes_left, h @ ~goes_left) >= 1
+            gains = (gains - g.sum() ** 2 / (h.sum() + 1)) * allowed
+            assert nodes["cover"][at] == pytest.approx(weights[here].sum())
+            if left < 0:
+                assert depth == 4 or gains.max() < 1e-5
+                margins[k, here] += -0.3 * g.sum() / (h.sum() + 1)
+                continue
+            assert [gains[split], nodes["gain"][at]] == pytest.approx([gains.max()] * 2, abs=1e-4)
+            sides = here & goes_left[:, split], here & ~goes_left[:, split]
+            waiting += [(left + i, side, depth + 1) for i, side in enumerate(sides)]
+
+    answers = model.predict(train, ["id"]).orderBy("id").collect()
+    assert np.array([r.probability for r in answers]) == pytest.approx(softmax(margins).T, abs=1e-6)
 
 
 @pytest.mark.parametrize(
     ("learner", "settings"),
     [
-        (BoostedTrees(*TASK, small_fold_values=0), {"max_depth": 2, "rounds": 2, "subsample": 0.8}),
+        (BoostedTrees(*TASK), {"max_depth": 2, "rounds": 7, "subsample": 0.8}),
         (ElasticNet(*TASK), {"penalty": 0.05, "mixture": 0.5}),
     ],
 )
 def test_a_fit_is_the_same_if_cached_blocks_are_lost_before_every_pass(
-    spark, train, holdout, monkeypatch, learner, settings
+    train, holdout, monkeypatch, learner, settings
 ):
     undisturbed = learner.fit(train, settings).predict(holdout, KEEP).collect()
     total = Blocks.total
 
-    def lose_blocks_first(*arguments):
-        spark.catalog.clearCache()
-        return total(*arguments)
+    def lose_blocks_first(blocks, summarise):
+        blocks.rdd.unpersist(blocking=True)
+        return total(blocks, summarise)
 
     monkeypatch.setattr(Blocks, "total", lose_blocks_first)
     assert_rows(learner.fit(train, settings).predict(holdout, KEEP), undisturbed)
@@ -231,11 +301,11 @@ def test_a_boosted_stump_has_the_best_split_and_newton_leaves(spark):
     model = BoostedTrees("y", "id", ["x"], balanced=False).fit(
         rows, {"max_depth": 1, "rounds": 1, "eta": 0.5}
     )
-    root, _, left, right = model.rounds[0][:4]
+    [nodes] = model.rounds.collect(0, 1)
     p = 4 / 7
     g, h = np.array([16 * (p - 1), 12 * p]), np.array([16, 12]) * 2 * p * (1 - p)
-    assert [left["value"], right["value"]] == pytest.approx(-0.5 * g / (h + 1))
-    assert root["gain"] == pytest.approx((g * g / (h + 1)).sum())
+    assert nodes["value"][2:4] == pytest.approx(-0.5 * g / (h + 1))
+    assert nodes["gain"][0] == pytest.approx((g * g / (h + 1)).sum())
 
 
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, holdout):
@@ -248,19 +318,19 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, holdo
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(train):
     model = MODELS["boosting"][0].fit(train, {"max_depth": 7, "rounds": 2, "min_child_weight": 0.1})
-    layout, nodes = model.layout, model.rounds[1]
+    layout, [nodes] = model.layout, model.rounds.collect(1, 2)
     slots = layout.slots(as_block(model.recipe.encode(train.where("id < 8")).toArrow()))
     columns = dict(zip(layout.feature, layout.column))
 
     def expected(at, row, known):
-        left, split = nodes[at]["left"], nodes[at]["split"]
+        left, split = nodes["left"][at], nodes["split"][at]
         if left < 0:
-            return nodes[at]["value"]
+            return nodes["value"][at]
         if layout.feature[split] in known:
             goes_left = layout.low[split] <= row[layout.column[split]] < layout.high[split]
             return expected(left + (not goes_left), row, known)
-        both = sum(nodes[c]["cover"] * expected(c, row, known) for c in (left, left + 1))
-        return both / nodes[at]["cover"]
+        both = sum(nodes["cover"][c] * expected(c, row, known) for c in (left, left + 1))
+        return both / nodes["cover"][at]
 
     wanted, n = np.zeros((3, slots.shape[1], len(slots))), len(columns)
     for label, i in np.ndindex(3, len(slots)):
@@ -270,7 +340,7 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(train):
                     label, slots[i], known
                 )
                 wanted[label, columns[feature], i] += change / (n * math.comb(n - 1, size))
-    assert nodes.dtype == boosting_trees.NODE and len(nodes) > 30
+    assert len(nodes["left"]) > 30
     assert shapley.contributions(layout, nodes, slots, 3) == pytest.approx(wanted, abs=1e-12)
     assert shapley.expected_values(nodes, 3) == pytest.approx(
         [expected(k, None, ()) for k in range(3)]

@@ -67,12 +67,17 @@ def test_the_split_is_unrelated_to_id_order_and_to_the_folds(stops):
     assert abs(np.corrcoef(tested, [row.fold for row in rows])[0, 1]) < 0.08
 
 
-def test_a_flood_of_copies_gets_keys_of_its_own(spark):
-    rows = spark.range(900).selectExpr("IF(id < 300, 0, id div 2) AS x", "'a' AS y")
-    keyed = sampling.with_row_key(rows, "key", rows_per_task=100)
-    assert keyed.where("x = 0").select("key").distinct().count() == 300
-    assert keyed.where("x > 0").select("key").distinct().count() == 300
-    assert sampling.stratified_split(keyed, "y", "key").where("split = 'train'").count() == 720
+def test_a_flood_of_copies_splits_the_same_way_however_it_is_stored(spark):
+    rows = spark.range(900).selectExpr("IF(id < 300, NULL, id div 2) AS x", "'a' AS y")
+
+    def split(stored, **options):
+        keyed = sampling.with_row_key(stored, "key", **options)
+        divided = sampling.stratified_split(keyed, "y", "key").collect()
+        return {row.key: (row.x, row.split) for row in divided}
+
+    sides = split(rows)
+    assert len(sides) == 900 and [side for _, side in sides.values()].count("train") == 720
+    assert sides == split(rows.orderBy(F.desc("x")).repartition(7), rows_per_task=70)
 
 
 def test_the_jobs_cover_every_labelled_stop(spark, small_dir, tiny_dir):

@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PythonException
 
 from stopwise.plans import catalogue
 from stopwise.tuning.search import GridSearch, History, best_trial, run_search
@@ -68,3 +69,23 @@ def test_a_failed_trial_is_recorded_and_the_first_of_tied_trials_wins(spark, tmp
     trials = run_search(search, validate, History(spark, str(tmp_path)))
     assert [trial.error is None for trial in trials] == [True, False, True, True]
     assert best_trial(trials, "mlogloss").settings == {"x": 2}
+
+
+@pytest.mark.parametrize("fault", [PythonException("executor lost", "", None), MemoryError()])
+@pytest.mark.parametrize("options", [{}, {"at_once": 3}, {"shared_settings": ["y"]}])
+def test_a_cluster_fault_costs_only_the_unfinished_trials(spark, tmp_path, fault, options):
+    search, finished = GridSearch({"x": (1, 2, 3), "y": (10, 20)}, "macro_f1"), []
+    history, faults = History(spark, str(tmp_path)), [fault]
+
+    def validate(trials):
+        if {"x": 3, "y": 20} in trials and faults:
+            raise faults.pop()
+        finished.extend(trials)
+        return [[{"macro_f1": each["x"] + each["y"]}] * 2 for each in trials]
+
+    with pytest.raises(type(fault)):
+        run_search(search, validate, history, **options)
+    assert len(history.load()) == len(finished) >= 3
+    trials = run_search(search, validate, history, **options)
+    assert len(finished) == 6 and [trial.settings for trial in trials] == search.propose([])
+    assert best_trial(trials, "macro_f1").settings == {"x": 3, "y": 20}
