@@ -179,6 +179,24 @@ def test_approximate_outliers_are_exact_for_the_reported_estimates(spark, small_
         assert row.n_outliers == ((distances / row.mad > 7).sum() if row.mad else None)
 
 
+def test_sketches_keep_their_bounds_on_far_more_values_than_they_hold(spark, tmp_path):
+    made_up = spark.range(0, 250_000, numPartitions=25).selectExpr(
+        "exp(3 * randn(1)) AS long_tailed", "IF(id % 3 = 0, 0, id) AS hot", "string(id % 9999) AS t"
+    )
+    made_up.write.parquet(f"{tmp_path}/survey_stops.parquet")
+    columns = pq.read_table(f"{tmp_path}/survey_stops.parquet").to_pandas()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        described = by(profiling.approx_numeric_profile(spark, str(tmp_path)), "column_name")
+        screened = by(profiling.approx_mad_outliers(spark, str(tmp_path)), "column_name")
+        [text] = profiling.approx_high_cardinality(spark, str(tmp_path)).collect()
+    assert text.n_distinct == pytest.approx(9999, rel=0.05)
+    for name in ("long_tailed", "hot"):
+        values, row = columns[name], described[name]
+        assert row.n_distinct == pytest.approx(values.nunique(), rel=0.05)
+        assert all(map(within_rank_error, row[-3:], [values] * 3, (0.25, 0.5, 0.75)))
+        assert within_rank_error(screened[name].mad, abs(values - screened[name].median), 0.5)
+
+
 def test_eta_squared_ignores_shift_and_scale(spark):
     rows = [(label, x, 1e11 + 3 * x, 0.1) for label, x in zip("aaabbb", range(1, 7))]
     df = table(spark, "y string, x int, moved double, flat double", *rows, (" NA", 99, 0.0, 0.1))
