@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.fs
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stopwise.llm import ragged
 from stopwise.sources import workspace
 
+T = TypeVar("T")
 Keep = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -116,6 +118,21 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(whole_groups, schema)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:
+    """A function that gives tasks ``build(source)``, made once in each Python worker.
+
+    A worker keeps the value of a broadcast from task to task, and the result is stored inside it.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with the scheme and host that Spark would assume, so that tasks can open it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,28 +1,35 @@
 """A byte-level vocabulary, and encoding that tokenises each distinct piece of text only once.
 
-The word pattern of byte-level BPE never looks across a space that a visible character follows.
-Texts can be cut there into pieces, and pieces can be joined in any order, without changing an id.
+The word pattern of byte-level BPE always starts anew at a space that a visible character follows,
+and at a punctuation mark that follows a letter or digit. Texts can be cut there into pieces, and
+pieces can be joined at such places in any order, without changing an id.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stopwise.llm import ragged
 
-CHUNK_BYTES = 4 << 20
-REMEMBERED_BYTES = 20 << 20
+CHUNK_BYTES = 8 << 20
+REMEMBERED_BYTES = 32 << 20
 
 # The bytes that a vocabulary file shows as themselves. The others stand in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes, in UTF-8, of all white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_PLAIN_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_PIECES_PER_RUN = 128
+
+Encode = Callable[[list[str]], np.ndarray]
 
 
 def default_tokenizer() -> str:
@@ -71,15 +78,25 @@ class Vocabulary:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
         self.merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3)
 
+    def joins_words(self) -> bool:
+        """Whether some token reaches from the end of a word into the space after it."""
+        return pc.any(pc.match_substring_regex(self.tokens, r"\S ")).as_py()
+
 
 class PieceEncoder:
-    """Encodes batches of texts with ``encode``, a function from strings to all their ids."""
+    """Encodes batches of texts with ``encode``, a function from strings to all their ids.
 
-    def __init__(self, vocabulary: Vocabulary, encode: Callable[[list[str]], np.ndarray]):
-        self._encode = encode
+    ``encode_words`` may do so faster for strings of nothing but Latin words, each after a space.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, encode: Encode, encode_words: Encode | None = None):
+        self._encode, self._encode_words = encode, encode_words or encode
         self._token_bytes = np.diff(ragged.from_binary(vocabulary.tokens)[0])
         self._visible = np.ones(256, bool)
         self._visible[_SPACE_LEADS + [token.encode()[0] for token in vocabulary.added]] = False
+        marks = set(string.punctuation).difference(*vocabulary.added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
+        self._is_alphanumeric = np.array([bytes([byte]).isalnum() for byte in range(256)])
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -97,8 +114,8 @@ class PieceEncoder:
 
         n_known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, ragged.as_binary(bounds, data)]).dictionary_encode()
-        self._pieces = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[n_known:])])
+        new_ids = self._encode_pieces(coded.dictionary[n_known:])
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
         offsets, ids = ragged.from_lists(self._ids.take(coded.indices[n_known:]))
         return ragged.as_lists(offsets[np.searchsorted(bounds, text_bounds)], ids)
 
@@ -107,14 +124,23 @@ class PieceEncoder:
         cuts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cuts[spaces] = self._visible[data[spaces + 1]]
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+        cuts[marks] = self._is_alphanumeric[data[marks - 1]]
         cuts[[0, -1]] = True
         return cuts
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """Encode pieces in long runs, and tell their ids apart by the tokens' lengths."""
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD)
+        others = self._encode_runs(pieces.filter(pc.invert(is_word)), self._encode)
+        words = self._encode_runs(pieces.filter(is_word), self._encode_words)
+        return pa.concat_arrays([others, words]).take(pc.rank(is_word).to_numpy() - 1)
+
+    def _encode_runs(self, pieces: pa.Array, encode: Encode) -> pa.ListArray:
+        """Encode pieces in runs, and tell their ids apart by the tokens' lengths."""
         bounds, data = ragged.from_binary(pieces)
-        alone = ~self._cuts(data)[bounds[:-1]] | (np.diff(bounds) == 1)
-        runs = ragged.as_binary(np.union1d(bounds[:-1][alone], bounds[[0, -1]]), data)
-        ids = self._encode(runs.cast(pa.string()).to_pylist()).astype(np.int32)
+        opens = ~self._cuts(data)[bounds[:-1]] | (np.diff(bounds) == 1)
+        opens[::_PIECES_PER_RUN] = True
+        runs = ragged.as_binary(bounds[np.append(opens, True)], data)
+        ids = encode(runs.cast(pa.string()).to_pylist()).astype(np.int32)
         token_bounds = ragged.offsets_of(self._token_bytes[ids])
         return ragged.as_lists(np.searchsorted(token_bounds, bounds), ids)

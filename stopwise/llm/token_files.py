@@ -16,6 +16,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stopwise.llm import frames, pfor, pieces, ragged, words
 from stopwise.sources import workspace
@@ -53,7 +55,7 @@ def write_tokens(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(pieces.read_definition(tokenizer))
+    encoder = frames.once_per_worker(spark, _library_encoder, pieces.read_definition(tokenizer))
     order = ["doc_id", "text_hash"]
     texts = docs.select(frames.doc_id(), "text", F.xxhash64("text").alias("text_hash"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -63,7 +65,7 @@ def write_tokens(
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, path = frames.file_system(uri)
-            chunks = _encoded(batches, definition.value, end_id)
+            chunks = _encoded(batches, encoder(), end_id)
             for number, first in enumerate(chunks):
                 name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.pfor"
                 system.create_dir(path)
@@ -146,18 +148,25 @@ class TokenFile:
             )
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Encoded]:
-    """Runs of documents, as their records and all their ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> np.ndarray:
+def _library_encoder(definition: str) -> pieces.PieceEncoder:
+    def encode(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
         # One text at a time keeps the library on this task's core.
         found = (tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts)
         return np.fromiter(itertools.chain.from_iterable(found), np.int32)
 
-    encoder = pieces.PieceEncoder(pieces.Vocabulary(definition), encode)
+    vocabulary, for_texts = pieces.Vocabulary(definition), Tokenizer.from_str(definition)
+    for_texts.no_truncation()
+    for_texts.no_padding()
+    # Half the library's time goes into its word pattern, which words that no merge joins can skip.
+    for_words = Tokenizer(for_texts.model)
+    for_words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=vocabulary.joins_words())
+    return pieces.PieceEncoder(vocabulary, partial(encode, for_texts), partial(encode, for_words))
+
+
+def _encoded(
+    batches: Iterable[pa.RecordBatch], encoder: pieces.PieceEncoder, end_id: int
+) -> Iterator[Encoded]:
+    """Runs of documents, as their records and all their ids."""
     for batch in batches:
         for part in words.text_slices(batch["text"], pieces.CHUNK_BYTES):
             offsets, ids = ragged.from_lists(encoder(batch["text"][part]))
