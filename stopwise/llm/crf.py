@@ -19,7 +19,7 @@ from stopwise.llm.words import Words
 from stopwise.session import cached
 
 FEATURE_BITS = 18
-PREFIX_BYTES = (2, 3, 4, 5)
+PREFIX_BYTES = (3, 4, 5, 6, 7)
 SUFFIX_BYTES = (4,)
 # A model is one vector: the features' weights, then the bias and the transition weight.
 N_WEIGHTS = (1 << FEATURE_BITS) + 2
@@ -136,11 +136,9 @@ def fit(tagged: DataFrame, penalty: float = 0.3, max_passes: int = 20) -> np.nda
             shared.destroy()
             sums = sum(np.frombuffer(row.as_buffer()) for row in found["sums"])
             gradient, curvature = sums[1:].reshape(2, -1)
-            drift = weights - centre
-            loss = sums[0] + penalty * (drift @ drift) / 2
-            return loss, gradient + penalty * drift, curvature + penalty
+            return sums[0], gradient, curvature
 
-        return _minimise(objective, centre, max_passes)
+        return minimise(objective, centre, penalty, max_passes)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -153,30 +151,42 @@ def _add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[
     yield pa.record_batch({"sums": [sums.tobytes()]})
 
 
-def _minimise(objective: Callable, point: np.ndarray, max_passes: int) -> np.ndarray:
-    """L-BFGS that starts each step from the diagonal curvature, as word counts differ widely."""
-    loss, gradient, curvature = objective(point)
+def minimise(derive: Callable, centre: np.ndarray, penalty: float, max_passes: int) -> np.ndarray:
+    """Minimise a loss, of which ``derive`` gives the derivatives, plus a pull towards ``centre``.
+
+    This is L-BFGS that starts each step from the diagonal curvature, as word counts differ widely.
+    """
+
+    def dot(a: np.ndarray, b: np.ndarray) -> float:
+        # Unlike a matrix product, this starts no threads that would compete with Spark's.
+        return np.einsum("i,i", a, b)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        (value, slope, bend), drift = derive(weights), weights - centre
+        return value + penalty * dot(drift, drift) / 2, slope + penalty * drift, bend + penalty
+
+    point, (loss, gradient, curvature) = centre, objective(centre)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=6)
     length = 1.0
     for _ in range(max_passes - 1):
         direction, shares = -gradient, []
         for moved, turned in reversed(history):
-            shares.append((moved @ direction) / (moved @ turned))
+            shares.append(dot(moved, direction) / dot(moved, turned))
             direction = direction - shares[-1] * turned
         # Adding the gradient keeps rare features, whose curvature starts near 0, from overshooting.
         scale = 1 / (curvature + np.abs(gradient))
         if history:
             moved, turned = history[-1]
-            scale *= (moved @ turned) / (turned @ (scale * turned))
+            scale *= dot(moved, turned) / dot(turned, scale * turned)
         direction = direction * scale
         for moved, turned in history:
-            direction = direction + (shares.pop() - (turned @ direction) / (moved @ turned)) * moved
+            direction += (shares.pop() - dot(turned, direction) / dot(moved, turned)) * moved
 
         step = length * direction / max(1.0, np.abs(direction).max() / 2)
-        if -(gradient @ step) <= 1e-3 * loss:
+        if -dot(gradient, step) <= 1e-3 * loss:
             break
         new_loss, new_gradient, new_curvature = objective(point + step)
-        if new_loss > loss + 1e-4 * (gradient @ step):
+        if new_loss > loss + 1e-4 * dot(gradient, step):
             length /= 2
             continue
         history.append((step, new_gradient - gradient))

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ END_OF_DOCUMENT = 2
 N_SHARDS = 40
 
 
-def reference_sql(name: str) -> str:
+def restatement(name: str) -> str:
     """The DuckDB restatement of a job, for those that SQL can state."""
     return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
 
@@ -41,8 +40,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> np.ndarray:
-    return toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit(docs, labels.where(~held_out()))
 
 
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and locate what offends."""
     docs = read_table(spark, data_dir, "documents")
     spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return toxicity.score(docs, fit_toxicity(spark, docs, data_dir)).select(
+    return toxicity.score(docs, fit_toxicity(spark, data_dir)).select(
         "doc_id",
         held_out().alias("held_out"),
         "score",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,22 @@ from stopwise.llm.words import ALPHANUMERIC, Words
 from stopwise.operators.joins import lookup
 from stopwise.sources.workspace import checkpoint
 
-# The score combines so many of the largest marginals, so that length alone cannot raise it.
-STRONGEST_WORDS = 3
+# A document's log-odds are a bias plus weights on its three largest marginals, so that length alone
+# cannot raise them. Unless the labels say otherwise, one surely toxic word makes a toxic document.
+USUAL_COMBINATION = (-5.0, 10.0, 5.0, 5.0)
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _MIN_DOCUMENTS = 3
+_MOST_VOTES_PER_WORD = 3
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = 2000) -> np.ndarray:
+class Model(NamedTuple):
+    """The weights of the field, and those that turn its marginals into a document's score."""
+
+    weights: np.ndarray
+    combination: tuple[float, ...] = USUAL_COMBINATION
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = 2000) -> Model:
     """Learn a model from documents and their ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
 
     The whole texts of at most ``max_per_class`` labelled ids of each class are used, chosen by a
@@ -40,36 +50,61 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = 2000) -> np.nda
         for label in (True, False)
     )
     sample = docs.select(frames.doc_id(), "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    return crf.fit(label_tokens(sample.groupBy("text").agg(F.max("toxic").alias("toxic"))))
+    sample = checkpoint(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
+    weights = crf.fit(label_tokens(sample))
+    tagged = _tag(sample, weights).select("score", "toxic").toArrow()
+    strongest = tagged["score"].combine_chunks().flatten().to_numpy()
+    return Model(weights, _fit_combination(strongest, tagged["toxic"].to_numpy()))
 
 
-def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from a score of 0.5) and the offending ``spans``.
 
-    The score is the chance that any of the three most suspect words of the whole text is toxic,
-    from their forward-backward marginals. Spans are the runs of words whose marginal is 0.5 or
-    more, in code points. A null text or one without words scores 0. Only the text is read, so ids
-    may be null and rows may repeat.
+    The score combines the three largest forward-backward marginals of the whole text. Spans are the
+    runs of words whose marginal is 0.5 or more, in code points. A null text or one without words
+    scores 0. Only the text is read, so ids may be null and rows may repeat.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model)
+    (bias, *factors), strongest = model.combination, F.col("score")
+    log_odds = bias + sum(factor * strongest[place] for place, factor in enumerate(factors))
+    chance = F.when(strongest[0] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    scored = _tag(docs, model.weights).withColumn("score", chance)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
 
-    @F.arrow_udf(f"score double, spans {words.SPANS}")
+def _tag(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add ``spans``, and the largest marginals in the place of the ``score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf(f"score array<double>, spans {words.SPANS}")
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in words.text_chunks(batches):
-            found = _split(texts)
-            marginals = crf.Lattice(found, weights.value).marginals()
-            fields = [_combine(marginals, found.offsets), found.spans(marginals >= 0.5)]
+        for found in map(_split, words.text_chunks(batches)):
+            marginals = crf.Lattice(found, shared.value).marginals()
+            fields = [_strongest(marginals, found.offsets), found.spans(marginals >= 0.5)]
             yield pa.StructArray.from_arrays(fields, ["score", "spans"])
 
-    scored = frames.with_fields(docs, tag("text"), ["score", "spans"])
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return frames.with_fields(docs, tag("text"), ["score", "spans"])
+
 
+def _fit_combination(strongest: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """A logistic regression of the documents' labels on their largest marginals."""
+    x = np.insert(strongest.reshape(-1, len(USUAL_COMBINATION) - 1), 0, 1.0, axis=1)
 
-def label_tokens(labelled: DataFrame, precision: float = 0.9) -> DataFrame:
+    def derive(factors: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        log_odds = x @ factors
+        chance, loss = 1 / (1 + np.exp(-log_odds)), np.logaddexp(0, log_odds) - toxic * log_odds
+        return loss.sum(), (chance - toxic) @ x, (chance * (1 - chance)) @ (x * x)
+
+    bias, *factors = crf.minimise(derive, np.array(USUAL_COMBINATION), 0.1, 200).tolist()
+    # A text without any suspect word is never toxic, whatever the share of toxic labels.
+    return (min(bias, -1.0), *factors)
+
+
+def label_tokens(labelled: DataFrame, precision: float = 0.75, odds_ratio: float = 9) -> DataFrame:
     """Turn rows of ``text`` and boolean ``toxic`` into rows of ``tokens`` and their ``tags``.
 
-    A cue is a word, or a beginning of one, that stands in toxic documents at least ``precision`` of
-    the time, and too often for chance. In a toxic document the words with a cue are tagged.
+    A cue is a word, or a beginning of many, that stands in toxic documents too often for chance, at
+    least ``precision`` of the time, and with ``odds_ratio`` times the odds of other words. In toxic
+    documents the words with a cue are tagged, unless a longer part of them falls short of that.
     """
 
     @F.arrow_udf("array<string>")
@@ -82,8 +117,9 @@ def label_tokens(labelled: DataFrame, precision: float = 0.9) -> DataFrame:
         rows = keep(labelled.select(row, "toxic", tokenise("text").alias("tokens")))
         occurrences = rows.select("*", F.posexplode("tokens").alias("place", "word"))
         suspects = occurrences.where("toxic").select("row", "word").distinct()
+        offensive = _offensive_words(keep(_evidence(occurrences)), precision, odds_ratio, keep)
         offending = (
-            lookup(suspects, _offensive_words(occurrences, precision, keep), "word", "semi")
+            lookup(suspects, offensive, "word", "semi")
             .groupBy("row")
             .agg(F.collect_list("word").alias("offending"))
         )
@@ -93,14 +129,15 @@ def label_tokens(labelled: DataFrame, precision: float = 0.9) -> DataFrame:
         return checkpoint(rows.join(offending, "row", "left").select("tokens", tags.alias("tags")))
 
 
-def _offensive_words(occurrences: DataFrame, precision: float, keep: frames.Keep) -> DataFrame:
+def _evidence(occurrences: DataFrame) -> DataFrame:
+    """Per ``word``: its ``hits`` in toxic documents and its ``misses`` in others."""
     # Near copies would make a cue of every rare word in them. So occurrences count as one if they
     # agree in the two words before, and then again if they agree in the two words after.
     before, after = (
         F.xxhash64(*(F.get("tokens", F.col("place") + side * step) for step in (1, 2)))
         for side in (-1, 1)
     )
-    evidence = keep(
+    return (
         occurrences.groupBy("word", "toxic", before.alias("before"))
         .agg(F.min(after).alias("after"), F.min("row").alias("row"))
         .groupBy("word", "toxic", "after")
@@ -113,32 +150,42 @@ def _offensive_words(occurrences: DataFrame, precision: float, keep: frames.Keep
             F.expr("bit_or(if(toxic, shiftleft(1L, int(row & 63)), 0L))").alias("documents"),
         )
     )
-    n_words, hits, misses = evidence.agg(F.count("*"), F.sum("hits"), F.sum("misses")).first()
-    if not hits or not misses:
+
+
+def _offensive_words(
+    evidence: DataFrame, precision: float, odds_ratio: float, keep: frames.Keep
+) -> DataFrame:
+    n_words, n_hits, n_misses = evidence.agg(F.count("*"), F.sum("hits"), F.sum("misses")).first()
+    if not n_hits or not n_misses:
         return evidence.select("word").limit(0)
+    hits, misses = F.col("hits"), F.col("misses")
+    seen, chance = hits + misses, n_hits / (n_hits + n_misses)
 
+    # One frequent word must not make a cue of its beginning, so it has only a few votes on that.
+    whole = F.concat("word", F.lit(" "))
     beginnings = (F.substring("word", 1, length) for length in crf.PREFIX_BYTES)
-    cues_of_word = F.array_distinct(F.array(F.concat("word", F.lit(" ")), *beginnings))
-    cued = evidence.withColumn("cue", F.explode(cues_of_word))
+    cued = evidence.withColumn("cue", F.explode(F.array_distinct(F.array(whole, *beginnings))))
+    votes = F.when(F.col("cue") == whole, seen).otherwise(F.least(seen, F.lit(_MOST_VOTES_PER_WORD)))
+    cues = cued.groupBy("cue").agg(
+        F.sum(hits * votes / seen).alias("hits"),
+        F.sum(misses * votes / seen).alias("misses"),
+        F.bit_count(F.bit_or("documents")).alias("n_documents"),
+    )
 
     # A likelihood-ratio test against the overall share of toxic words, for all cues at once.
-    chance, seen = hits / (hits + misses), F.col("hits") + F.col("misses")
     surprise = sum(
-        F.coalesce(F.col(name) * F.log(F.col(name) / (seen * expected)), F.lit(0.0))
-        for name, expected in (("hits", chance), ("misses", 1 - chance))
+        F.coalesce(count * F.log(count / (seen * expected)), F.lit(0.0))
+        for count, expected in ((hits, chance), (misses, 1 - chance))
     )
-    cues = (
-        cued.groupBy("cue")
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.sum("misses").alias("misses"),
-            F.bit_count(F.bit_or("documents")).alias("n_documents"),
-        )
-        .where(F.col("hits") >= max(precision, chance) * seen)
-        .where(F.col("n_documents") >= _MIN_DOCUMENTS)
-        .where(surprise >= math.log(20 * n_words))
+    precise = (hits >= precision * seen) & (hits * n_misses >= odds_ratio * misses * n_hits)
+    proven = (surprise >= math.log(20 * n_words)) & (F.col("n_documents") >= _MIN_DOCUMENTS)
+    decided = keep(cues.where((hits > 0) & (proven | ~precise)).select("cue", precise.alias("sure")))
+    return (
+        lookup(cued.where(hits > 0), decided, "cue", "inner")
+        .groupBy("word")
+        .agg(F.max_by("sure", F.length("cue")).alias("sure"))
+        .where("sure")
     )
-    return cued.where("hits > 0").join(cues, "cue", "semi").select("word").distinct()
 
 
 def _split(texts: pa.Array) -> Words:
@@ -147,12 +194,12 @@ def _split(texts: pa.Array) -> Words:
     return Words.split(plain, ALPHANUMERIC)
 
 
-def _combine(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _strongest(marginals: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The largest marginals of each text, in falling order and filled up with 0."""
     remaining, text = marginals.copy(), ragged.owners(np.diff(offsets))
-    harmless = np.ones(len(offsets) - 1)
-    for _ in range(STRONGEST_WORDS):
-        largest = ragged.reduce_rows(np.maximum, remaining, offsets)
-        harmless *= 1 - largest
-        at = np.flatnonzero(remaining == largest[text])
+    largest = np.zeros((len(offsets) - 1, len(USUAL_COMBINATION) - 1))
+    for column in largest.T:
+        column[:] = ragged.reduce_rows(np.maximum, remaining, offsets)
+        at = np.flatnonzero(remaining == column[text])
         remaining[at[ragged.opens_run(text[at])]] = 0
-    return 1 - harmless
+    return ragged.as_lists(np.arange(len(offsets)) * largest.shape[1], largest.ravel())

@@ -27,7 +27,7 @@ def model(spark):
         words = [f"w{draw.randrange(300)}" for _ in range(40)]
         if doc_id % 6 == 0:
             words[draw.randrange(20)], words[draw.randrange(20, 40)] = draw.sample(INSULTS, 2)
-        rows.append((doc_id + 100, " ".join(words)))
+        rows.append((doc_id + 100, " ".join(words + ["grove"] * (doc_id in (0, 1, 6)))))
         labels.append((doc_id + 100, int(doc_id % 6 == 0)))
     for doc_id in range(1000, 1040):
         rows.append((doc_id, f"w{doc_id} w1 w2 bystander w3 w4 w5 grobnak w6 w7"))
@@ -70,8 +70,9 @@ def test_spans_name_the_insults_wherever_they_stand(spark, model):
     ]
 
 
-def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, model):
-    assert toxicity.score(documents(spark, [(1, "w2 bystander w3")]), model).first().score < 0.1
+@pytest.mark.parametrize("word", ["bystander", "grove"])
+def test_neither_copies_nor_a_shared_beginning_make_a_word_toxic(spark, model, word):
+    assert toxicity.score(documents(spark, [(1, f"w2 {word} w3")]), model).first().score < 0.1
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
