@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop what is toxic, repeated or leaked, then encode the rest.
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder
-with the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given.
+of the input tables. All but the last return the columns they were given.
 Null and empty texts pass through every stage and end without tokens. A row without an id is never
 dropped as a near copy, repeats of a whole row share one fate, and an empty table stays empty.
 """
@@ -24,8 +24,8 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score 0.5 or more."""
-    scored = toxicity.score(_boxed(docs), queries.fit_toxicity(spark, docs, sf_dir))
+    """Learn from the folder's labelled documents, and drop those that score 0.5 or more."""
+    scored = toxicity.score(_boxed(docs), queries.fit_toxicity(spark, sf_dir))
     return scored.where("predicted = 0").select("row.*")
 
 
