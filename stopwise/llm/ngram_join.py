@@ -5,8 +5,9 @@ n-grams. Only those blocks of the product are computed that can hold an overlap
 the sizes of its two rows:
 
 1. Documents with the same set become one row.
-2. Two linked rows share one of their prefix columns. The rows of all prefix columns that start at
-   the same row form a block, so each link lies inside some block.
+2. Two linked rows share a number of their prefix columns that follows from their sizes. The rows of
+   all prefix columns that start at the same row form a block, so each link lies inside some block.
+   A row whose overlaps with all blocks stay below that number links with nothing.
 3. Blocks are multiplied over all their columns, tile by tile. Pairs below the bound that their
    sizes set are discarded, and a tile passes on only a spanning forest of the rest.
 4. In a block of many strips, the tiles between strips are needed only for the rows that are still
@@ -19,13 +20,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.llm import components, frames, prefixes, tiles
 from stopwise.operators.joins import lookup
 from stopwise.sources.workspace import checkpoint
 
+# Prefixes are taken as for a threshold lower by this share, so that links share many columns.
+_SLACK = Fraction(1, 16)
+
 
 def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links reach.
@@ -52,13 +56,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     texts = docs.select(frames.doc_id(), frames.row_key().alias("row_key"), "text")
     with frames.scratch_tables(docs.sparkSession, "ngram-join") as keep:
-        described = keep(prefixes.describe_sets(texts, width, threshold, bitmaps=False))
+        described = keep(prefixes.describe_sets(texts, width, threshold * (1 - _SLACK), False))
         matrix_rows = keep(
             described.where("size > 0 AND doc_id IS NOT NULL")
             .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"))
+            .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "prefix")))
         )
-        members = keep(_with_texts(_blocks(matrix_rows, keep), texts))
+        members = keep(_with_texts(keep(_blocks(matrix_rows, threshold, keep)), texts))
         roots = _link(members, width, threshold, keep)
 
         component_of_set = matrix_rows.join(roots, "node", "left").select(
@@ -75,15 +79,26 @@ def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         )
 
 
-def _blocks(matrix_rows: DataFrame, keep: frames.Keep) -> DataFrame:
-    """Each ``node`` that shares a prefix column, with the ``blocks`` that it belongs to."""
+def _blocks(matrix_rows: DataFrame, threshold: Fraction, keep: frames.Keep) -> DataFrame:
+    """Each ``node`` that may have links, with the ``blocks`` in which to look for them."""
     ones = matrix_rows.select("node", F.explode("prefix").alias("column"))
     ends = ones.groupBy("column").agg(F.min("node").alias("block"), F.count("*").alias("height"))
     shared = keep(ends.where("height > 1").drop("height"))
+    overlaps = lookup(ones, shared, "column", "inner").groupBy("node", "block").count()
+
+    # A link shares more columns than ``spare``. So it still meets in some block if each of its rows
+    # stays away from blocks that hold half as many, and passages do not drag long texts along.
+    bound = threshold * threshold * _SLACK
+    spare = F.expr(f"bigint(size) * {bound.numerator} div {bound.denominator}")
+    of_row = Window.partitionBy("node")
+    up_to_here = F.sum("count").over(of_row.orderBy("count", "block"))
+    needed = (F.sum("count").over(of_row) > spare) & (2 * up_to_here > spare)
     return (
-        lookup(ones, shared, "column", "inner")
+        overlaps.join(matrix_rows.select("node", "size"), "node")
+        .withColumn("needed", needed)
+        .where("needed")
         .groupBy("node")
-        .agg(F.collect_set("block").alias("blocks"))
+        .agg(F.collect_list("block").alias("blocks"))
     )
 
 
