@@ -20,6 +20,7 @@ from stopwise.operators.joins import lookup
 
 STRIP_BYTES = 2 << 20
 STRIP_ROWS = 512
+_FEWEST_STRIP_ROWS = 48
 _THIN_COLUMN = 12
 _PANEL_COLUMNS = 2048
 _PAIRS_AT_ONCE = 1 << 20
@@ -34,9 +35,15 @@ def weight() -> Column:
 
 
 def count_strips(members: DataFrame) -> DataFrame:
-    """``block`` and ``n_strips``, for the blocks whose weight needs more than one strip."""
-    counted = members.groupBy("block").agg(F.ceil(F.sum("weight")).alias("n_strips"))
-    return counted.where("n_strips > 1")
+    """``block``, ``n_strips`` and their ``capacity``, for the blocks that need more than one.
+
+    Where full strips would be too few to keep all tasks busy, they are filled only in part.
+    """
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = (members.agg(F.sum("weight")).first()[0] or 0) / n_tasks
+    capacity = min(max(per_task / 2, _FEWEST_STRIP_ROWS / STRIP_ROWS), 1.0)
+    counted = members.groupBy("block").agg(F.ceil(F.sum("weight") / capacity).alias("n_strips"))
+    return counted.where("n_strips > 1").withColumn("capacity", F.lit(capacity))
 
 
 def within_strips(members: DataFrame, strips: DataFrame) -> DataFrame:
@@ -53,8 +60,9 @@ def within_strips(members: DataFrame, strips: DataFrame) -> DataFrame:
 
 def across_strips(probes: DataFrame, members: DataFrame, strips: DataFrame) -> DataFrame:
     """Tiles in which each probe meets every member of its block, for the blocks in ``strips``."""
-    probed = probes.groupBy("block").agg(F.ceil(F.sum("weight")).alias("n_probe_strips"))
-    grid = strips.join(probed, "block")
+    probed = probes.groupBy("block").agg(F.sum("weight").alias("probed"))
+    n_probe_strips = F.ceil(F.col("probed") / F.col("capacity")).alias("n_probe_strips")
+    grid = strips.join(probed, "block").select("block", "n_strips", n_probe_strips)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         places = {own: _strip(own), other: F.col("copy")}
