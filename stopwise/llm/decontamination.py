@@ -109,7 +109,9 @@ def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> tuple[
         return WuManber.build(item_ids, texts, window).to_row()
 
     folder = workspace.new_folder(spark, "benchmark-blocks")
-    blocks = parts.distinct().withColumn("block", block).groupBy("block")
-    blocks.applyInArrow(build, wu_manber.SCHEMA).write.option("maxRecordsPerFile", 1).parquet(folder)
-    names = [name for name in workspace.list_folder(spark, folder) if name.endswith(".parquet")]
-    return frames.full_uri(spark, folder), names if n_bytes > 1 else []
+    dealt = parts.distinct().withColumn("block", block)
+    blocks = dealt.groupBy("block").applyInArrow(build, wu_manber.SCHEMA)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    # Spark may also write a file without rows, so the names come from the rows.
+    files = spark.read.schema(blocks.schema).parquet(folder).select("_metadata.file_name")
+    return frames.full_uri(spark, folder), sorted(row.file_name for row in files.collect())

@@ -8,7 +8,7 @@ from stopwise.llm import decontamination, queries, wu_manber
 from stopwise.llm.words import ALPHANUMERIC, Words
 from stopwise.sources.tables import from_rows
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, in_any_order, with_clashing_columns
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 COLUMNS = ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"]
 
@@ -74,6 +74,11 @@ def test_spans_count_code_points_and_no_match_crosses_documents(spark):
     ]
 
 
+def test_partitions_without_a_block_do_no_harm(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert search(spark, documents(spark, [(1, "a leak")]), [(1, "leak")]).first().n_hit == 1
+
+
 def test_exactly_a_twentieth_is_contaminated(spark):
     rows = [(n, "leak" + " filler" * n) for n in (19, 20)]
     found = search(spark, documents(spark, rows), [(1, "leak")])
