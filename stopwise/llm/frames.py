@@ -87,7 +87,8 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
 
         def keep(df: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            df.write.parquet(path)
+            # These tables hold mostly hashes, for which a dictionary is wasted work.
+            df.write.option("parquet.enable.dictionary", False).parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
         yield keep

@@ -28,7 +28,7 @@ from stopwise.sources.workspace import checkpoint
 # A token's list of about this length is too much for one task, and becomes a block as it is.
 LONGEST_LIST = 100_000
 _SIGHTINGS = 50
-_BROADCAST_TOKENS = 1_000_000
+_POSTINGS_PER_PART = 100_000
 _ANY_WORD = r"[^ \t-\r]"
 
 
@@ -49,12 +49,11 @@ def remove_repeated_lines(
     """
     fraction = prefixes.as_fraction(threshold)
     texts = docs.select(frames.row_key().alias("row_key"), "text")
-    lines = texts.select("row_key", F.posexplode(_lines()).alias("line_no", "text"))
 
     with frames.scratch_tables(docs.sparkSession, "line-dedup") as keep:
         first = F.min(F.struct("row_key", "line_no", "size", "prefix", "bitmap"))
         sets = keep(
-            prefixes.describe_sets(lines, 1, fraction, bitmaps=True)
+            prefixes.describe_sets(texts, 1, fraction, by_line=True)
             .where("size > 0")
             .groupBy("fingerprint.a", "fingerprint.b")
             .agg(first.alias("first"))
@@ -79,29 +78,36 @@ def _lines() -> Column:
 
 def _candidates(sets: DataFrame, threshold: Fraction, keep: frames.Keep) -> DataFrame:
     """Rows (``block``, ``line``) such that every similar pair of sets lies in some block."""
-
-    def postings(rows: DataFrame) -> DataFrame:
-        posted = F.posexplode("prefix").alias("position", "token")
-        return rows.select("line", "size", "bitmap", posted)
+    spark = sets.sparkSession
 
     # A thin sample finds the long lists. It decides only the way that a list takes.
     share = min(1.0, _SIGHTINGS / LONGEST_LIST)
     long_lists = keep(
-        postings(sets.sample(share, seed=0))
-        .groupBy("token")
-        .agg(F.min("line").alias("block"), F.count("*").alias("seen"))
+        sets.sample(share, seed=0)
+        .select("line", F.explode("prefix").alias("hash"))
+        .groupBy(F.shiftrightunsigned("hash", 32).alias("token"))
+        .agg(F.min("line").alias("leader"), F.count("*").alias("seen"))
         .where(F.col("seen") >= share * LONGEST_LIST)
-        .drop("seen")
     )
-    n_long = long_lists.count()
-    if n_long <= _BROADCAST_TOKENS:
-        long_lists = F.broadcast(long_lists)
-
+    slots = long_lists.select(F.shiftright("token", 32 - line_filters.SLOT_BITS)).distinct()
+    is_long = np.zeros(1 << line_filters.SLOT_BITS, bool)
+    is_long[slots.toArrow()[0].to_numpy()] = True
+    long_slots = spark.sparkContext.broadcast(is_long)
+
+    n_postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 0
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = max(int(n_postings) // _POSTINGS_PER_PART, 8 * n_tasks)
+    packed = sets.select("line", "size", "prefix", "bitmap").mapInArrow(
+        lambda batches: (line_filters.post(batch, n_parts, long_slots.value) for batch in batches),
+        line_filters.PACKED,
+    )
     filters = partial(line_filters.candidate_blocks, threshold=threshold)
-    short = postings(sets).join(long_lists, "token", "anti")
-    found = frames.map_groups(short, "token", filters, "block long, line long")
-    if n_long:
-        found = found.union(postings(sets).join(long_lists, "token").select("block", "line"))
+    found = frames.map_groups(packed, "part", filters, "block long, line long")
+    if is_long.any():
+        # The long lists of one group of near copies mostly have one leader, and become one block.
+        leaders = long_lists.select((-1 - F.col("token")).alias("block"), "leader")
+        led = lookup(keep(found), leaders, "block")
+        found = led.select(F.coalesce("leader", "block").alias("block"), "line")
     return found.distinct()
 
 
@@ -156,9 +162,10 @@ def _rewrite(kept: Column, lines: Column) -> Column:
     """The result for one document, given the numbers of its kept lines that have words."""
     none = F.array().cast("array<int>")
     numbers = F.coalesce(F.transform(lines, lambda _, number: number), none)
-    blank = F.filter(numbers, lambda number: ~lines[number].rlike(_ANY_WORD))
+    kept = F.coalesce(kept, none)
+    blank = F.filter(F.array_except(numbers, kept), lambda number: ~lines[number].rlike(_ANY_WORD))
     return frames.let(
-        F.sort_array(F.concat(F.coalesce(kept, none), blank)),
+        F.sort_array(F.concat(kept, blank)),
         lambda staying: F.struct(
             F.size(numbers).alias("n_lines"),
             F.array_except(numbers, staying).alias("removed_lines"),

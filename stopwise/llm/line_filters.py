@@ -12,22 +12,60 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from stopwise.llm import components, ragged
-
+from stopwise.llm import components, prefixes, ragged
+
+# A list is named by half of its token's hash, as a collision only adds candidates.
+POSTING = np.dtype([("line", "<i8"), ("token", "<u4"), ("size", "<i4"), ("position", "<i4")])
+PACKED = "part int, postings binary, bitmaps binary"
+# Lists that are too long to filter are told by so many of the leading bits of their names.
+SLOT_BITS = 22
+_UNFILTERED = -1
 # A list with so many passing pairs per line is a group of near copies, and needs no more tests.
 _ALIKE = 8
 _PAIRS_AT_ONCE = 1 << 18
 
 
-def candidate_blocks(postings: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def post(sets: pa.RecordBatch, n_parts: int, long_slots: np.ndarray) -> pa.RecordBatch:
+    """A posting for every prefix token, packed into one row for each ``part`` of the lists.
+
+    A long list is dealt over all parts.
+    """
+    offsets, tokens = ragged.from_lists(sets["prefix"])
+    row = ragged.owners(np.diff(offsets))
+    postings = np.empty(len(row), POSTING)
+    postings["line"], postings["size"] = (sets[name].to_numpy()[row] for name in ("line", "size"))
+    postings["token"] = tokens.to_numpy().view(np.uint64) >> 32
+    is_long = long_slots[postings["token"] >> (32 - SLOT_BITS)]
+    postings["position"] = np.where(is_long, _UNFILTERED, ragged.ranges(0, np.diff(offsets)))
+
+    parts = ((postings["token"] + is_long * row) % n_parts).astype(np.min_scalar_type(n_parts))
+    order = np.argsort(parts, kind="stable")
+    bounds = ragged.run_offsets(parts[order])
+    bitmap_bounds, bitmaps = ragged.from_binary(sets["bitmap"].take(row[order]))
+    return pa.record_batch(
+        {
+            "part": parts[order[bounds[:-1]]].astype(np.int32),
+            "postings": ragged.as_binary(bounds * POSTING.itemsize, postings.take(order).view("u1")),
+            "bitmaps": ragged.as_binary(bitmap_bounds[bounds], bitmaps),
+        }
+    )
+
+
+def candidate_blocks(parts: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Group the lines that pass with one another, as (``block``, ``line``) and never as pairs.
 
-    ``postings`` holds whole lists in token order. A block is named by its smallest line, so the
-    many lists that find the same group agree on it.
+    A block is named by its smallest line, so the many lists that find the same group agree on it.
+    A long list is passed on whole, as block ``-1 - token``.
     """
-    lists = _Lists(postings, threshold)
+    postings = ragged.from_binary(parts["postings"])[1].view(POSTING)
+    unfiltered = postings[postings["position"] == _UNFILTERED]
+    if len(unfiltered):
+        blocks = -1 - unfiltered["token"].astype(np.int64)
+        yield pa.record_batch({"block": blocks, "line": unfiltered["line"].copy()})
+
+    lists = _Lists(postings, ragged.from_binary(parts["bitmaps"])[1], threshold)
     left, right, alike = lists.passing_pairs()
-    lines = postings["line"].to_numpy()[lists.order]
+    lines = postings["line"][lists.order]
 
     roots = components.smallest_reachable(len(lines), left, right)
     roots[alike] = lists.first[alike]
@@ -42,26 +80,29 @@ def candidate_blocks(postings: pa.RecordBatch, threshold: Fraction) -> Iterator[
 class _Lists:
     """Postings by token and then size, so that a posting's partners are a run right after it."""
 
-    def __init__(self, postings: pa.RecordBatch, threshold: Fraction):
+    def __init__(self, postings: np.ndarray, bitmaps: np.ndarray, threshold: Fraction):
         self._over, self._under = threshold.numerator, threshold.denominator
-        bounds = ragged.run_offsets(postings["token"].to_numpy())
+        sizes = postings["size"].astype(np.int64)
+        order = np.argsort(postings["token"].astype(np.int64) << 31 | sizes)
+        self.order = order[postings["position"][order] != _UNFILTERED]
+
+        bounds = ragged.run_offsets(postings["token"][self.order])
         self._lengths = np.diff(bounds)
-        self._list = ragged.owners(self._lengths)
+        self._list, self._sizes = ragged.owners(self._lengths), sizes[self.order]
         self.first = bounds[self._list]
-
-        keys = self._list << 32 | postings["size"].to_numpy()
-        self.order = np.argsort(keys)
-        keys = keys[self.order]
-        self._sizes = keys & 0xFFFFFFFF
+        keys = self._list << 32 | self._sizes
 
         # Positional and length filter: only the tokens from this position on can be shared, and
         # that overlap is enough for partners up to this size.
-        remaining = self._sizes - postings["position"].to_numpy()[self.order]
+        remaining = self._sizes - postings["position"][self.order]
         self._largest = remaining * (self._over + self._under) // self._over - self._sizes
         reach = self._list << 32 | np.clip(self._largest, 0, 0xFFFFFFFF)
         stops = np.searchsorted(keys, reach, "right")
         self._n_partners = np.maximum(stops - np.arange(1, len(keys) + 1), 0)
-        self._bitmaps = _Bitmaps(postings["bitmap"].take(self.order))
+
+        widths = prefixes.bitmap_words(sizes)
+        starts = ragged.offsets_of(widths)[self.order]
+        self._bitmaps = _Bitmaps(bitmaps.view(np.uint64), starts, widths[self.order])
 
     def passing_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that pass, and the postings of lists that were given up as all alike."""
@@ -90,10 +131,8 @@ class _Lists:
 class _Bitmaps:
     """A bit that only one of two bitmaps has stands for a token that only one of the sets has."""
 
-    def __init__(self, bitmaps: pa.Array):
-        bounds, data = ragged.from_binary(bitmaps)
-        starts, words = bounds[:-1] // 8, data.view(np.uint64)
-        self._widths = np.diff(bounds) // 8
+    def __init__(self, words: np.ndarray, starts: np.ndarray, widths: np.ndarray):
+        self._widths = widths
         self._folded = {}
         for width in np.flatnonzero(np.bincount(self._widths)).tolist():
             wide = np.flatnonzero(self._widths >= width)

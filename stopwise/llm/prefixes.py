@@ -12,6 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,8 @@ from stopwise.llm import ragged, words
 RARITY_BITS = 22
 MAX_BITMAP_WORDS = 32
 _COUNTERS_PER_ROW = 1 << 13
-_DESCRIPTION = "size int, fingerprint struct<a: long, b: long>, prefix array<long>, bitmap binary"
+_OF_SETS = "size int, fingerprint struct<a: long, b: long>, prefix array<long>"
+_OF_LINES = "line_no int, bitmap binary"
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -32,38 +34,46 @@ def as_fraction(threshold: float) -> Fraction:
     return fraction
 
 
-def describe_sets(rows: DataFrame, width: int, threshold: Fraction, bitmaps: bool) -> DataFrame:
+def describe_sets(rows: DataFrame, width: int, threshold: Fraction, by_line: bool) -> DataFrame:
     """Replace ``text`` by what joins need to know of its set of shingles.
 
-    That is its ``size``, a 128-bit ``fingerprint`` that equal sets share, and its ``prefix``. A
-    ``bitmap`` has one hashed bit set per shingle, and a power of two of 64-bit words.
+    That is its ``size``, a 128-bit ``fingerprint`` that equal sets share, and its ``prefix``. With
+    ``by_line`` every line is a set and a row of its own, which also has its ``line_no`` and a
+    ``bitmap``: one hashed bit per shingle, in a power of two of 64-bit words.
     """
     levels = rows.sparkSession.sparkContext.broadcast(_commonness(rows.select("text"), width))
+    passed = rows.drop("text").schema
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        texts, others = chunk["text"], chunk.drop_columns("text")
+        if by_line:
+            line_offsets, texts = ragged.from_lists(pc.split_pattern(texts, "\n"))
+            others = others.take(ragged.owners(np.diff(line_offsets)))
+        sizes, tokens = _ordered_sets(texts, width, levels.value)
+        offsets = ragged.offsets_of(sizes)
+        sums = [
+            ragged.reduce_rows(np.add, values.view(np.int64), offsets)
+            for values in (tokens, tokens * (tokens >> 32))
+        ]
+        spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+        lengths = np.minimum(spare + 1, sizes)
+        prefixes = tokens[ragged.ranges(offsets[:-1], lengths)].view(np.int64)
+        columns = {name: others[name] for name in passed.names} | {
+            "size": sizes.astype(np.int32),
+            "fingerprint": pa.StructArray.from_arrays(sums, ["a", "b"]),
+            "prefix": ragged.as_lists(ragged.offsets_of(lengths), prefixes),
+        }
+        if by_line:
+            columns["line_no"] = ragged.ranges(0, np.diff(line_offsets)).astype(np.int32)
+            columns["bitmap"] = _bitmaps(sizes, tokens)
+        return pa.record_batch(columns)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.text_slices(batch["text"]):
-                sizes, tokens = _ordered_sets(batch["text"][part], width, levels.value)
-                offsets = ragged.offsets_of(sizes)
-                sums = [
-                    ragged.reduce_rows(np.add, values.view(np.int64), offsets)
-                    for values in (tokens, tokens * (tokens >> 32))
-                ]
-                spare = sizes * (threshold.denominator - threshold.numerator)
-                lengths = np.minimum(spare // threshold.denominator + 1, sizes)
-                prefixes = tokens[ragged.ranges(offsets[:-1], lengths)].view(np.int64)
-                columns = {name: batch[name][part] for name in passed.names} | {
-                    "size": sizes.astype(np.int32),
-                    "fingerprint": pa.StructArray.from_arrays(sums, ["a", "b"]),
-                    "prefix": ragged.as_lists(ragged.offsets_of(lengths), prefixes),
-                }
-                if bitmaps:
-                    columns["bitmap"] = _bitmaps(sizes, tokens)
-                yield pa.record_batch(columns)
+            yield from (describe(batch[part]) for part in words.text_slices(batch["text"]))
 
-    passed = rows.drop("text").schema
-    added = StructType.fromDDL(_DESCRIPTION).fields[: 4 if bitmaps else 3]
-    return rows.mapInArrow(describe, StructType(passed.fields + added))
+    added = StructType.fromDDL(f"{_OF_SETS}, {_OF_LINES}" if by_line else _OF_SETS)
+    return rows.mapInArrow(task, StructType(passed.fields + added.fields))
 
 
 def _counter_of(tokens: np.ndarray) -> np.ndarray:
@@ -116,9 +126,14 @@ def _ordered_sets(texts: pa.Array, width: int, levels: np.ndarray) -> tuple[np.n
     return np.bincount(rows[distinct], minlength=len(texts)), tokens[distinct]
 
 
+def bitmap_words(sizes: np.ndarray) -> np.ndarray:
+    """The length of the bitmaps of sets of these sizes."""
+    wanted = np.clip(1.5 * sizes / 64, 1, MAX_BITMAP_WORDS)
+    return 1 << np.ceil(np.log2(wanted)).astype(np.int64)
+
+
 def _bitmaps(sizes: np.ndarray, tokens: np.ndarray) -> pa.Array:
-    wanted_words = np.clip(1.5 * sizes / 64, 1, MAX_BITMAP_WORDS)
-    n_bits = 64 << np.ceil(np.log2(wanted_words)).astype(np.int64)
+    n_bits = 64 * bitmap_words(sizes)
     offsets = ragged.offsets_of(n_bits)
     bits = np.zeros(offsets[-1], bool)
     within = tokens.view(np.int64) & np.repeat(n_bits - 1, sizes)
