@@ -31,7 +31,8 @@ from stopwise.session import cached, concurrently
 from stopwise.sources import workspace
 
 SAMPLE_SHARE = 0.7
-TREES_PER_BATCH = 75
+TREES_PER_BATCH = 50
+BATCHES_AT_ONCE = 6
 # MLlib's deepest tree, and its usual number of thresholds per number and of levels per text.
 MAX_DEPTH = 30
 BINS = 32
@@ -127,7 +128,7 @@ class RandomForest(Learner):
     training rows, so it learns from a random sample of about ``max_rows`` labelled rows at most.
     """
 
-    max_rows: int = 200_000
+    max_rows: int = 50_000
     model_type = ForestModel
     shared_settings = ("mtry",)
 
@@ -196,6 +197,8 @@ class RandomForest(Learner):
                 bootstrap=False,
                 weightCol="weight",
                 maxMemoryInMB=64,
+                # Otherwise every pass sends all the nodes grown so far to every task.
+                cacheNodeIds=True,
                 # MLlib adds the partition's number to the seed, so the batches' lie far apart.
                 seed=self.seed + (number << 32),
             ).fit(rows)
@@ -204,8 +207,8 @@ class RandomForest(Learner):
             return batch.totalNumNodes
 
         with cached(self._vectors(train, recipe, classes)) as rows:
-            batches = enumerate(range(0, trees, TREES_PER_BATCH))
-            sizes = concurrently(spark, [partial(grow_batch, *batch) for batch in batches])
+            steps = [partial(grow_batch, *b) for b in enumerate(range(0, trees, TREES_PER_BATCH))]
+            sizes = concurrently(spark, steps, BATCHES_AT_ONCE)
         return ForestModel(recipe, classes, Ensemble(spark.read.parquet(f"{folder}/nodes"), sizes))
 
     def _vectors(self, train: DataFrame, recipe: Recipe, classes: Classes) -> DataFrame:

@@ -77,12 +77,12 @@ def drop_constant_columns(df: DataFrame) -> DataFrame:
 
 
 def fill_gaps(df: DataFrame, values: Mapping[str, object], number_rule: Rule = finite) -> DataFrame:
-    """Put a constant into each column's gaps. Filled numeric columns become doubles."""
+    """Put a constant into each column's gaps. Numeric columns become doubles, and others text."""
     numbers = set(numeric_columns(df))
     filled = {}
     for name, value in values.items():
-        rule = number_rule if name in numbers else as_stored
-        filled[name] = f"coalesce({rule(quoted(name))}, {literal(value)})"
+        stored = number_rule(quoted(name)) if name in numbers else f"string({quoted(name)})"
+        filled[name] = f"coalesce({stored}, {literal(value)})"
     return with_expressions(df, filled)
 
 
