@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.frames import Keep
-from stopwise.operators.joins import lookup
+from stopwise.operators.joins import ROWS_PER_TASK, lookup
 
 
 def connect(edges: DataFrame, keep: Keep) -> DataFrame:
@@ -17,22 +17,21 @@ def connect(edges: DataFrame, keep: Keep) -> DataFrame:
     the parents of their ends, and it then skips to its grandparent. The passes needed grow with
     the logarithm of the longest path, and no task ever holds a whole component.
     """
+    edges = keep(edges.distinct())
+    # No pass adds edges, so hot nodes need only be looked for if one could overfill a task.
+    join = lookup if edges.count() > ROWS_PER_TASK else lambda a, b, key: a.join(b, key, "left")
+
+    adopted, above = F.col("adopted"), F.coalesce("above", "parent")
+    in_tree = F.col("parent") == adopted
+    node = F.when(in_tree, F.col("node")).otherwise(F.greatest(adopted, above)).alias("node")
     while True:
-        edges = keep(edges.distinct())
         parents = keep(edges.groupBy("node").agg(F.min("parent").alias("adopted")))
-        adopting = lookup(edges, parents, "node")
-        both = lookup(adopting, parents.toDF("parent", "above"), "parent", keys_from=edges)
-
-        adopted, above = F.col("adopted"), F.coalesce("above", "parent")
-        in_tree = F.col("parent") == adopted
         moved = keep(
-            both.select(
-                F.when(in_tree, F.col("node")).otherwise(F.greatest(adopted, above)).alias("node"),
-                F.least(adopted, above).alias("parent"),
-                (~in_tree | F.isnotnull("above")).alias("changed"),
-            )
+            join(join(edges, parents, "node"), parents.toDF("parent", "above"), "parent")
+            .groupBy(node, F.least(adopted, above).alias("parent"))
+            .agg(F.max(~in_tree | F.isnotnull("above")).alias("changed"))
         )
-        if moved.where("changed").isEmpty():
+        if not moved.where("changed").count():
             return edges
         edges = moved.where("node != parent").drop("changed")
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from stopwise.llm import ragged
 from stopwise.sources import workspace
@@ -20,6 +21,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _GROUPED_BYTES = 4 << 20
+_PARTITIONS_PER_NARROW_FILE = 48
 
 
 def doc_id() -> Column:
@@ -81,12 +83,16 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """A function that writes a table to the shared folder and reads it back.
 
     That cuts lineage in a way that survives lost executors. The tables go when the block ends.
+    Partitions are sized for texts, so a table of mere numbers is gathered into fewer files.
     """
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with workspace.scratch_folder(spark, purpose) as folder, releasing_shuffles(spark):
         numbers = itertools.count()
 
         def keep(df: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
+            if all(isinstance(field.dataType, (NumericType, BooleanType)) for field in df.schema):
+                df = df.repartition(n_partitions // _PARTITIONS_PER_NARROW_FILE + 2)
             # These tables hold mostly hashes, for which a dictionary is wasted work.
             df.write.option("parquet.enable.dictionary", False).parquet(path)
             return spark.read.schema(df.schema).parquet(path)
