@@ -28,6 +28,15 @@ def forbid_fitting(monkeypatch):
     return forbid
 
 
+@pytest.fixture(scope="module")
+def extract_dir(spark, small_dir, tmp_path_factory):
+    """Half of the stops: enough for over 1,000 training rows, and searched in half the time."""
+    folder = tmp_path_factory.mktemp("extract")
+    stops = Waves.read(spark, small_dir).train.orderBy("stopid").limit(1500)
+    stops.write.parquet(f"{folder}/model_stops.parquet")
+    return str(folder)
+
+
 def class_sizes(spark, data_dir):
     return dict(Waves.read(spark, data_dir).train.groupBy("stop_mainmode").count().collect())
 
@@ -138,9 +147,9 @@ def test_only_the_repeated_request_is_served_from_the_store(spark, small_dir):
         assert_beats_majority([Row(truth=truths[stop], predicted=run[stop]) for stop in run.index])
 
 
-def test_a_second_comparison_fits_nothing(spark, small_dir, tmp_path, forbid_fitting):
-    first = tuning.train_and_compare_models(spark, small_dir, str(tmp_path))
-    tested = {label: n // 5 for label, n in class_sizes(spark, small_dir).items()}
+def test_a_second_comparison_fits_nothing(spark, extract_dir, tmp_path, forbid_fitting):
+    first = tuning.train_and_compare_models(spark, extract_dir, str(tmp_path))
+    tested = {label: n // 5 for label, n in class_sizes(spark, extract_dir).items()}
     models = first.toPandas().set_index("label").groupby("model")
     assert len(models) == 5
     for _, rows in models:
@@ -150,7 +159,8 @@ def test_a_second_comparison_fits_nothing(spark, small_dir, tmp_path, forbid_fit
         share = rows.support.max() / rows.support.sum()
         assert rows.accuracy.iloc[0] > share and f1.sum() > 2 * share / (1 + share)
     forbid_fitting()
-    assert_rows(tuning.train_and_compare_models(spark, small_dir, str(tmp_path)), first.collect())
+    second = tuning.train_and_compare_models(spark, extract_dir, str(tmp_path))
+    assert_rows(second, first.collect())
 
 
 SEARCHES = {
@@ -169,14 +179,14 @@ def searched(tmp_path_factory):
 
 @pytest.mark.parametrize("name", SEARCHES)
 def test_a_search_reports_its_best_trial_and_is_run_once(
-    spark, small_dir, searched, forbid_fitting, name
+    spark, extract_dir, searched, forbid_fitting, name
 ):
     job, n_trials, rounding = SEARCHES[name]
-    rows = list(by(job(spark, small_dir, str(searched)), "stopid").values())
+    rows = list(by(job(spark, extract_dir, str(searched)), "stopid").values())
     assert_beats_majority([row for row in rows if row.split == "test"])
     trained = Counter(row.truth for row in rows if row.split == "train")
     assert trained == Counter(
-        {label: rounding(4 * n / 5) for label, n in class_sizes(spark, small_dir).items()}
+        {label: rounding(4 * n / 5) for label, n in class_sizes(spark, extract_dir).items()}
     )
     assert all((row.predicted is None) == (row.split == "train") for row in rows)
 
@@ -190,16 +200,16 @@ def test_a_search_reports_its_best_trial_and_is_run_once(
     assert reported.items() <= recorded.items()
 
     forbid_fitting()
-    assert_rows(job(spark, small_dir, str(searched)), rows)
+    assert_rows(job(spark, extract_dir, str(searched)), rows)
 
 
-def test_the_report_counts_the_answers_of_each_search(spark, small_dir, searched, forbid_fitting):
-    report = by(tuning.report_tuned_models(spark, small_dir, str(searched)), "model", "label")
-    labels = sorted(class_sizes(spark, small_dir))
+def test_the_report_counts_the_answers_of_each_search(spark, extract_dir, searched, forbid_fitting):
+    report = by(tuning.report_tuned_models(spark, extract_dir, str(searched)), "model", "label")
+    labels = sorted(class_sizes(spark, extract_dir))
     assert len(report) == len(SEARCHES) * len(labels)
     forbid_fitting()
     for name, (job, _, _) in SEARCHES.items():
-        tested = job(spark, small_dir, str(searched)).where("split = 'test'")
+        tested = job(spark, extract_dir, str(searched)).where("split = 'test'")
         counts = Counter(map(tuple, tested["truth", "predicted"].collect()))
         for label, row in ((label, report[name, label]) for label in labels):
             assert row.confusion_row == [counts[label, answer] for answer in labels]
@@ -240,8 +250,8 @@ def test_boosting_from_the_raw_survey(spark, tiny_dir, tmp_path, forbid_fitting)
     assert len(list(tmp_path.glob("**/model_base/v*"))) == 1
 
 
-def test_the_interrupted_search_has_two_attempts(spark, small_dir):
-    trials = tuning.resume_bayes_search(spark, small_dir).toPandas().sort_values("trial_no")
+def test_the_interrupted_search_has_two_attempts(spark, extract_dir):
+    trials = tuning.resume_bayes_search(spark, extract_dir).toPandas().sort_values("trial_no")
     assert list(zip(trials.phase, trials.attempt)) == [("initial", 1)] * 5 + [("guided", 2)] * 11
     assert not trials.duplicated(["penalty", "mixture"]).any()
     assert trials.best_so_far.equals(trials.macro_f1.cummax())
