@@ -14,7 +14,7 @@ from stopwise.models.forest import RandomForest
 from stopwise.models.linear import ElasticNet, KernelSvm
 from stopwise.models.tree import DecisionTree
 from stopwise.plans import prediction, tuning
-from stopwise.plans.inputs import Waves
+from stopwise.plans.inputs import Waves, read_labelled_stops
 from tests.support import accuracy_and_macro_f1, assert_beats_majority, assert_rows, by
 
 
@@ -38,7 +38,7 @@ def extract_dir(spark, small_dir, tmp_path_factory):
 
 
 def class_sizes(spark, data_dir):
-    return dict(Waves.read(spark, data_dir).train.groupBy("stop_mainmode").count().collect())
+    return dict(read_labelled_stops(spark, data_dir).groupBy("stop_mainmode").count().collect())
 
 
 @pytest.mark.parametrize("name", ["forest", "elastic_net", "svm", "tree", "boosting"])
@@ -256,3 +256,5 @@ def test_the_interrupted_search_has_two_attempts(spark, extract_dir):
     assert not trials.duplicated(["penalty", "mixture"]).any()
     assert trials.best_so_far.equals(trials.macro_f1.cummax())
     assert list(trials.index[trials.is_best]) == [trials.macro_f1.idxmax()]
+    sizes = class_sizes(spark, extract_dir).values()
+    assert trials.accuracy[trials.is_best].item() > max(sizes) / sum(sizes)
