@@ -24,7 +24,7 @@ from stopwise.llm import frames, pieces, ragged, words
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Scanning costs the square of a word's length, so longer words find their minimum in a heap.
 SHORT_WORD_BYTES = 128
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False) -> DataFrame:

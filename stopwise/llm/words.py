@@ -24,6 +24,8 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes, which bound a task's working memory."""
+    # Workers are reused, and Arrow would otherwise hold on to what earlier batches needed.
+    pa.default_memory_pool().release_unused()
     return ragged.bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
