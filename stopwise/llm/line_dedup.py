@@ -151,7 +151,8 @@ def _later_matches(members: DataFrame, threshold: Fraction, keep: frames.Keep) -
         matched = matched.union(keep(verify(tiles.within_strips(unmatched, thinner))))
 
 
-def _later_lines(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _later_lines(rows: pa.RecordBatch, pairs: tiles.Similar) -> pa.RecordBatch:
+    left, right = pairs.left, pairs.right
     order = np.lexsort([rows[name].to_numpy() for name in ("line_no", "text_hash", "id")])
     rank, lines = np.argsort(order), rows["line"].to_numpy()
     later = np.where(rank[left] > rank[right], left, right)[lines[left] != lines[right]]

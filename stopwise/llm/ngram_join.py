@@ -17,6 +17,7 @@ the sizes of its two rows:
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,22 @@ from stopwise.sources.workspace import checkpoint
 
 # Prefixes are taken as for a threshold lower by this share, so that links share many columns.
 _SLACK = Fraction(1, 16)
+_PAIRS = "left_id long, right_id long, jaccard double"
+
+
+class Join(NamedTuple):
+    """``pairs`` of representatives, and the ``members`` for which each of them stands."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+class _Matrix(NamedTuple):
+    """The ``sets`` of all documents, one of the ``rows`` per distinct set, and those in ``blocks``."""
+
+    sets: DataFrame
+    rows: DataFrame
+    blocks: DataFrame
 
 
 def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -53,24 +70,62 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return keyed.join(later.hint("shuffle_hash"), "row_key", "anti").select("row.*")
 
 
-def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Join:
+    """Every link of ``link_documents`` with its similarity, for review or for another grouping.
+
+    The smallest id represents all documents with one set, so copies add no pairs. ``members`` has
+    ``doc_id`` and ``representative`` for every row; the latter is null without an id or words.
+    ``pairs`` has ``left_id``, a larger ``right_id`` and ``jaccard``, once per linked pair. An id
+    that represents several sets has the highest similarity of any. An empty table gives no rows.
+
+    The links within a group of different near copies can grow with the square of its size. Where
+    the groups are enough, ``link_documents`` finds them without listing the links.
+    """
+    fraction = prefixes.as_fraction(threshold)
+    with frames.scratch_tables(docs.sparkSession, "ngram-pairs") as keep:
+        sets, matrix_rows, blocks = _matrix(docs, width, fraction, keep)
+        strips = keep(tiles.count_strips(blocks))
+        tiled = tiles.within_strips(lookup(blocks, strips, "block", "anti"), strips).unionByName(
+            tiles.across_strips(blocks, blocks, strips)
+        )
+        pairs = (
+            tiles.multiply(tiled, width, fraction, _pairs, _PAIRS)
+            .where("left_id < right_id")
+            .groupBy("left_id", "right_id")
+            .agg(F.max("jaccard").alias("jaccard"))
+        )
+        members = lookup(sets, matrix_rows.select("fingerprint", "node"), "fingerprint").select(
+            "doc_id", F.when(F.isnotnull("doc_id"), F.col("node")).alias("representative")
+        )
+        return Join(checkpoint(pairs), checkpoint(members))
+
+
+def _matrix(docs: DataFrame, width: int, threshold: Fraction, keep: frames.Keep) -> _Matrix:
     texts = docs.select(frames.doc_id(), frames.row_key().alias("row_key"), "text")
+    sets = keep(prefixes.describe_sets(texts, width, threshold * (1 - _SLACK), False))
+    rows = keep(
+        sets.where("size > 0 AND doc_id IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(F.min("row_key").alias("row_key"), *(F.first(c).alias(c) for c in ("size", "prefix")))
+        .withColumn("node", F.col("row_key.id"))
+    )
+    wanted = keep(_blocks(rows, threshold, keep))
+    fetched = texts.drop("doc_id").join(wanted.hint("shuffle_hash"), "row_key").distinct()
+    blocks = fetched.select(F.explode("blocks").alias("block"), "node", "text", tiles.weight())
+    return _Matrix(sets, rows, keep(blocks))
+
+
+def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     with frames.scratch_tables(docs.sparkSession, "ngram-join") as keep:
-        described = keep(prefixes.describe_sets(texts, width, threshold * (1 - _SLACK), False))
-        matrix_rows = keep(
-            described.where("size > 0 AND doc_id IS NOT NULL")
-            .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "prefix")))
-        )
-        members = keep(_with_texts(keep(_blocks(matrix_rows, threshold, keep)), texts))
-        roots = _link(members, width, threshold, keep)
+        sets, matrix_rows, blocks = _matrix(docs, width, threshold, keep)
+        roots = _join_shared_ids(_link(blocks, width, threshold, keep), sets, matrix_rows, keep)
 
         component_of_set = matrix_rows.join(roots, "node", "left").select(
             "fingerprint", F.coalesce("parent", "node").alias("root")
         )
         component_id = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
         return checkpoint(
-            lookup(described, component_of_set, "fingerprint").select(
+            lookup(sets, component_of_set, "fingerprint").select(
                 "doc_id",
                 F.col("size").cast("long").alias("n_shingles"),
                 component_id.alias("component_id"),
@@ -80,7 +135,7 @@ def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _blocks(matrix_rows: DataFrame, threshold: Fraction, keep: frames.Keep) -> DataFrame:
-    """Each ``node`` that may have links, with the ``blocks`` in which to look for them."""
+    """Each row that may have links, with the ``blocks`` in which to look for them."""
     ones = matrix_rows.select("node", F.explode("prefix").alias("column"))
     ends = ones.groupBy("column").agg(F.min("node").alias("block"), F.count("*").alias("height"))
     shared = keep(ends.where("height > 1").drop("height"))
@@ -94,20 +149,14 @@ def _blocks(matrix_rows: DataFrame, threshold: Fraction, keep: frames.Keep) -> D
     up_to_here = F.sum("count").over(of_row.orderBy("count", "block"))
     needed = (F.sum("count").over(of_row) > spare) & (2 * up_to_here > spare)
     return (
-        overlaps.join(matrix_rows.select("node", "size"), "node")
+        overlaps.join(matrix_rows.select("node", "row_key", "size"), "node")
         .withColumn("needed", needed)
         .where("needed")
-        .groupBy("node")
+        .groupBy("node", "row_key")
         .agg(F.collect_list("block").alias("blocks"))
     )
 
 
-def _with_texts(blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    nodes = texts.select(F.col("doc_id").alias("node"), "text")
-    wanted = nodes.join(blocks.hint("shuffle_hash"), "node").distinct()
-    return wanted.select(F.explode("blocks").alias("block"), "node", "text", tiles.weight())
-
-
 def _link(members: DataFrame, width: int, threshold: Fraction, keep: frames.Keep) -> DataFrame:
     """The root, as ``parent``, of each ``node`` that has a smaller one in its component."""
 
@@ -130,7 +179,26 @@ def _link(members: DataFrame, width: int, threshold: Fraction, keep: frames.Keep
     return components.connect(roots.union(more), keep)
 
 
-def _spanning_forest(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def _join_shared_ids(
+    roots: DataFrame, sets: DataFrame, matrix_rows: DataFrame, keep: frames.Keep
+) -> DataFrame:
+    """Tie an id that has several texts to the smaller ids that represent some of them."""
+    several = (F.min("row_key.text_hash") < F.max("row_key.text_hash")).alias("several")
+    shared = sets.dropna(subset="doc_id").groupBy("doc_id").agg(several).where("several")
+    if not shared.count():
+        return roots
+    of_shared = keep(lookup(sets.select("doc_id", "fingerprint"), shared, "doc_id", "semi"))
+    placed = lookup(of_shared, matrix_rows.select("fingerprint", "node"), "fingerprint", "inner")
+    ties = placed.where("node < doc_id").select("doc_id", "node")
+    return components.connect(roots.union(ties), keep)
+
+
+def _pairs(rows: pa.RecordBatch, pairs: tiles.Similar) -> pa.RecordBatch:
+    left, right = np.sort(rows["node"].to_numpy()[np.stack([pairs.left, pairs.right])], axis=0)
+    return pa.record_batch({"left_id": left, "right_id": right, "jaccard": pairs.jaccard()})
+
+
+def _spanning_forest(rows: pa.RecordBatch, pairs: tiles.Similar) -> pa.RecordBatch:
     nodes, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    roots = nodes[components.smallest_reachable(len(nodes), place[left], place[right])]
+    roots = nodes[components.smallest_reachable(len(nodes), place[pairs.left], place[pairs.right])]
     return pa.record_batch({"node": nodes[nodes != roots], "parent": roots[nodes != roots]})

@@ -2,13 +2,14 @@
 
 With ``A`` the incidence matrix of texts by shingles, ``A @ A.T`` holds every overlap. A block may
 be of any size, so it is cut into strips of bounded rows and bytes, and a task multiplies a tile of
-one or two strips at a time. Pairs never leave the task: a caller's function sums them up.
+one or two strips at a time. A caller's function decides what of the pairs leaves the task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,21 @@ _THIN_COLUMN = 12
 _PANEL_COLUMNS = 2048
 _PAIRS_AT_ONCE = 1 << 20
 
-Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
+
+class Similar(NamedTuple):
+    """The places of a tile's similar pairs, beside its rows' sizes and its matrix of overlaps."""
+
+    left: np.ndarray
+    right: np.ndarray
+    sizes: np.ndarray
+    overlaps: np.ndarray
+
+    def jaccard(self) -> np.ndarray:
+        shared = self.overlaps[self.left, self.right]
+        return shared / (self.sizes[self.left] + self.sizes[self.right] - shared)
+
+
+Summary = Callable[[pa.RecordBatch, Similar], pa.RecordBatch]
 
 
 def weight() -> Column:
@@ -83,7 +98,7 @@ def _strip(count: str, *salts: str) -> Column:
 def multiply(
     tiled: DataFrame, width: int, threshold: Fraction, summarise: Summary, schema: str
 ) -> DataFrame:
-    """Call ``summarise(rows, left, right)`` with the places of the similar pairs of every tile.
+    """Call ``summarise`` with the rows and the similar pairs of every tile that has some.
 
     Small tiles are multiplied together. A pair found across two of them is as true as any other.
     """
@@ -99,7 +114,7 @@ def multiply(
             bound = threshold.numerator * (sizes[left] + sizes[right])
             similar = overlaps[left, right] * (threshold.numerator + threshold.denominator) >= bound
             if similar.any():
-                yield summarise(rows, left[similar], right[similar])
+                yield summarise(rows, Similar(left[similar], right[similar], sizes, overlaps))
 
     return frames.map_groups(tiled, "tile", products, schema)
 

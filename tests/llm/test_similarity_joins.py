@@ -22,10 +22,13 @@ def similar(a, b, threshold):
     return shared > 0 and 100 * shared >= round(100 * threshold) * (len(a) + len(b) - shared)
 
 
+def shingles(text):
+    words = spaced_words(text)
+    return frozenset(" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) - {""}
+
+
 def linked_by_brute_force(rows, threshold=0.8):
-    sets = {}
-    for doc_id, words in ((doc_id, spaced_words(text)) for doc_id, text in rows):
-        sets[doc_id] = {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {""}
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in itertools.combinations(sets, 2):
         if component[a] != component[b] and similar(sets[a], sets[b], threshold):
@@ -108,6 +111,35 @@ def test_odd_rows_in_the_ngram_join(spark):
     assert ngram_join.link_documents(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_joins_the_copies_of_both(spark):
+    rows = [(1, "first"), (2, "second"), (5, "first"), (5, "second"), (5, "third"), (8, "third")]
+    found = ngram_join.link_documents(documents(spark, [*rows, (9, "alone")])).collect()
+    assert sorted(map(tuple, found)) == [(doc_id, 1, 1) for doc_id, _ in rows] + [(9, 1, 9)]
+
+
+def test_similar_pairs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "STRIP_ROWS", 8)
+    texts = variants(6, 30, (1, 5), (1, 90)) + variants(7, 2, (40, 50), (40, 60))
+    rows = [*enumerate(texts, 10), *ODD_ROWS]
+    first = {}
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and shingles(row[1])):
+        first.setdefault(shingles(text), doc_id)
+
+    found = ngram_join.similar_pairs(with_clashing_columns(documents(spark, rows)))
+    linked = [pair for pair in itertools.combinations(first, 2) if similar(*pair, 0.8)]
+    assert len(linked) > 30
+    assert in_any_order(found.pairs.collect()) == in_any_order(
+        (first[a], first[b], len(a & b) / len(a | b)) for a, b in linked
+    )
+    assert in_any_order(found.members.collect()) == in_any_order(
+        (doc_id, None if doc_id is None else first.get(shingles(text))) for doc_id, text in rows
+    )
+
+
+def test_an_empty_table_has_no_pairs_or_members(spark):
+    assert [part.count() for part in ngram_join.similar_pairs(documents(spark, []))] == [0, 0]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.45, 1.0])
 def test_removed_lines_match_brute_force(spark, threshold):
     lines = variants(3, 90, (1, 6), (1, 30)) + variants(4, 20, (1, 5), (30, 400), 3000, 60)
