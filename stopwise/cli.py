@@ -5,17 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from stopwise.jobs import JOBS
 from stopwise.session import build_session
 from stopwise.sources.tables import publish
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stopwise", description=__doc__)
+def _parser(program: str, jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -27,18 +27,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    program: str = "stopwise",
+    jobs: Mapping[str, Callable] = JOBS,
+) -> None:
+    options = _parser(program, jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stopwise").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     offered = {"out_dir": options.out, "force": getattr(options, "force", False)}
     accepted = {k: v for k, v in offered.items() if k in inspect.signature(job).parameters}
     try:
         result = job(build_session(), options.data_dir, **accepted)
     except FileNotFoundError as error:
-        raise SystemExit(f"stopwise: {error}") from None
+        raise SystemExit(f"{program}: {error}") from None
     if options.out:
         result = publish(result, f"{options.out}/results/{options.job}")
     result.show(options.show, truncate=40)
