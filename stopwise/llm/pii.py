@@ -91,8 +91,8 @@ def sanitise(
 
     Spans are in code points, ordered by start and then as the detectors are, with terms last. A
     term co-occurs with an entity when it stands within ``window`` words of it. It is masked if it
-    does so in two different texts and reveals ``max_disclosure`` or more of the entity's
-    information. That is done in the documents that hold some entity, or else ``everywhere``.
+    reveals ``max_disclosure`` or more of the entity's information, even if the two meet only
+    once. That is done in the documents that hold some entity, or else ``everywhere``.
 
     Every row is returned, and counts as one document even if it repeats or has no id. A null text
     has no spans and stays null. An empty table gives an empty result.
@@ -182,10 +182,9 @@ def _risky_terms(
     )
     pair = F.explode(F.array_distinct(F.flatten(pairs_of_document))).alias("pair")
     together = keep(
-        exposed.select("row_key.text_hash", pair)
+        exposed.select(pair)
         .groupBy("pair")
-        .agg(F.count("*").alias("n_both"), (F.min("text_hash") < F.max("text_hash")).alias("twice"))
-        .where("twice")
+        .agg(F.count("*").alias("n_both"))
         .withColumn("pair", F.split("pair", " ", 2))
         .select(F.col("pair")[0].alias("term"), F.col("pair")[1].alias("entity"), "n_both")
     )
@@ -194,8 +193,8 @@ def _risky_terms(
     terms = docs.select(F.explode(_with_generalisations(_terms(F.col("text")))).alias("term"))
     term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
 
-    counted = lookup(together, keep(entity_counts.where("n_entity > 1")), "entity", "inner")
-    counted = lookup(counted, keep(term_counts.where("n_term > 1")), "term", "inner", together)
+    counted = lookup(together, keep(entity_counts), "entity", "inner")
+    counted = lookup(counted, keep(term_counts), "term", "inner", together)
     information = F.log(docs.count() / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
     disclosing = keep(

@@ -73,10 +73,18 @@ def test_revealing_terms_are_generalised_or_removed(spark, everywhere):
     found = pii.sanitise(documents(spark, list(enumerate(texts))), everywhere=everywhere)
     assert_no_python(found)
     sanitised = [row.sanitised for row in found.orderBy("doc_id").collect()]
-    assert sanitised[0] == "😀 Write to [REMOVED] of mi* at [EMAIL] today"
+    assert sanitised[0] == "😀 Write to [REMOVED] of mi* [REMOVED] [EMAIL] today"
     assert sanitised[1].endswith("and so on [REMOVED]")
     assert sanitised[8] == ("[REMOVED] was away" if everywhere else texts[8])
-    assert sanitised[9:] == ["The only mention of Quux is beside [IP]", *texts[10:]]
+    assert sanitised[9:] == ["The on* [REMOVED] of [REMOVED] is [REMOVED] [IP]", *texts[10:]]
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_name_beside_an_address_that_only_one_text_has_is_removed(spark, copies):
+    texts = ["Write to Quux at q@mail.example"] * copies + ["Write to us at home"] * 20
+    found = pii.sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    expected = ["Write to [REMOVED] at [EMAIL]"] * copies + texts[copies:]
+    assert [row.sanitised for row in found] == expected
 
 
 def test_odd_rows_and_texts_that_trouble_a_regex_engine(spark):
@@ -99,3 +107,4 @@ def test_the_job_reports_the_entities_and_adds_terms(spark, small_dir):
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(expected)
         assert re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans) == expected
         assert bool(row.spans) == bool(expected)
+    assert any(f"{pii.TERM_KIND}:" in row.spans for row in found)
