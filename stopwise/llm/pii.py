@@ -85,50 +85,44 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     max_disclosure: float = 0.9,
     window: int = 10,
-    everywhere: bool = False,
+    everywhere: bool = True,
 ) -> DataFrame:
     """Add ``spans`` (``kind``, ``start``, ``end``, ``replacement``) and the ``sanitised`` text.
 
     Spans are in code points, ordered by start and then as the detectors are, with terms last. A
     term co-occurs with an entity when it stands within ``window`` words of it. It is masked if it
     reveals ``max_disclosure`` or more of the entity's information, even if the two meet only
-    once. That is done in the documents that hold some entity, or else ``everywhere``.
+    once. That is done in all documents, or with ``everywhere=False`` in those that hold an entity.
 
     Every row is returned, and counts as one document even if it repeats or has no id. A null text
     has no spans and stays null. An empty table gives an empty result.
     """
     mentions = F.concat(*(_mentions(d, rank, window) for rank, d in enumerate(detectors)))
-    in_scope = F.lit(everywhere) | (F.size(mentions) > 0)
-    others = docs.drop("spans", "sanitised")
-    exposed = checkpoint(
-        others.where(in_scope).select(
-            F.struct("*").alias("row"), frames.row_key().alias("row_key"), mentions.alias("found")
-        )
-    )
-    text = F.col("row.text")
+    text = F.col("text")
+    in_scope = docs if everywhere else docs.where(F.size(mentions) > 0)
 
     with frames.scratch_tables(docs.sparkSession, "disclosure") as keep:
+        exposed = keep(docs.select(mentions.alias("found")))
         risky = keep(_risky_terms(docs, exposed, max_disclosure, keep))
-        terms = F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
-        occurrences = exposed.select("row_key", F.posexplode(terms).alias("place", "term"))
+        occurrences = in_scope.select(frames.row_key().alias("row_key"), "text").select(
+            "row_key", F.posexplode(_terms(text)).alias("place", "term")
+        )
         masked = checkpoint(
             lookup(occurrences, risky, "term", "inner")
             .groupBy("row_key")
-            .agg(F.collect_set(F.struct("place", "replacement")).alias("masked"))
+            .agg(F.collect_set(F.struct("place", "replacement")).alias("spans"))
         )
 
-    all_spans = _merge(F.col("found"), _term_spans(text, F.col("masked"), len(detectors)))
-    changed = (
-        exposed.join(masked.hint("shuffle_hash"), "row_key", "left")
-        .select("row", all_spans.alias("spans"))
-        .select("row.*", "spans", spans.replace(text, F.col("spans")).alias("sanitised"))
+    all_spans = _merge(mentions, _term_spans(text, F.col("spans"), len(detectors)))
+    return (
+        frames.attach(docs.drop("spans", "sanitised"), masked)
+        .withColumn("spans", all_spans)
+        .withColumn("sanitised", spans.replace(text, F.col("spans")))
     )
-    untouched = others.where(~in_scope).select("*", F.array().cast(_SPANS), "text")
-    return changed.union(untouched)
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
 
 
 def _generalised(term: Column) -> Column:

@@ -16,6 +16,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
+WORD = r"(?:[^\W_]|[\u0300-\u036f])+"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -87,6 +88,13 @@ def test_a_name_beside_an_address_that_only_one_text_has_is_removed(spark, copie
     assert [row.sanitised for row in found] == expected
 
 
+def test_the_job_masks_a_revealing_term_in_a_text_without_an_entity(spark, tmp_path):
+    texts = ["Quux: q@mail.example"] * 8 + ["Quux was away"] + ["Nobody was away"] * 100
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data(spark, str(tmp_path)).collect()
+    assert [row.spans for row in sorted(found)[8:]] == ["term:0:4"] + [""] * 100
+
+
 def test_odd_rows_and_texts_that_trouble_a_regex_engine(spark):
     hard = ["7" * 200_000, "a" * 200_000 + "@", "a@" + "b." * 50_000, "1.2.3.4 " * 10_000]
     rows = ODD_ROWS + [(None, "+4111 1111 1117 a@b.co")] * 2 + list(enumerate(hard, 10))
@@ -106,5 +114,12 @@ def test_the_job_reports_the_entities_and_adds_terms(spark, small_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(expected)
         assert re.findall(r"(?:email|ip|card|phone):\d+:\d+", row.spans) == expected
-        assert bool(row.spans) == bool(expected)
-    assert any(f"{pii.TERM_KIND}:" in row.spans for row in found)
+
+    masked = {
+        (row.doc_id, int(start), int(end))
+        for row in found
+        for start, end in re.findall(r"term:(\d+):(\d+)", row.spans)
+    }
+    exposed = {doc_id for doc_id, text in texts.items() if brute_force(text)}
+    beside = {word.lower() for doc_id in exposed for word in re.findall(WORD, texts[doc_id])}
+    assert masked and {texts[i][start:end].lower() for i, start, end in masked} <= beside
