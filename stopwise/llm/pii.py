@@ -97,12 +97,12 @@ def sanitise(
     Every row is returned, and counts as one document even if it repeats or has no id. A null text
     has no spans and stays null. An empty table gives an empty result.
     """
-    mentions = F.concat(*(_mentions(d, rank, window) for rank, d in enumerate(detectors)))
+    mentions = F.concat(*(_mentions(d, rank) for rank, d in enumerate(detectors)))
     text = F.col("text")
     in_scope = docs if everywhere else docs.where(F.size(mentions) > 0)
 
     with frames.scratch_tables(docs.sparkSession, "disclosure") as keep:
-        exposed = keep(docs.select(mentions.alias("found")))
+        exposed = keep(docs.select(_surroundings(text, mentions, window).alias("found")))
         risky = keep(_risky_terms(docs, exposed, max_disclosure, keep))
         occurrences = in_scope.select(frames.row_key().alias("row_key"), "text").select(
             "row_key", F.posexplode(_terms(text)).alias("place", "term")
@@ -144,15 +144,13 @@ def _span(match: Column, rank: int, kind: str, replacement: Column) -> Column:
     )
 
 
-def _mentions(detector: Detector, rank: int, window: int) -> Column:
-    """For each valid match: its ``span``, the ``entity`` and the terms ``nearby``."""
+def _mentions(detector: Detector, rank: int) -> Column:
+    """For each valid match: its ``span`` and the ``entity``."""
 
     def mention(match: Column) -> Column:
-        sides = (F.reverse(_terms(match["before"])), _terms(match["after"]))
         return F.struct(
             _span(match, rank, detector.kind, F.lit(f"[{detector.kind.upper()}]")).alias("span"),
             F.concat(F.lit(f"{detector.kind}:"), F.lower(match["value"])).alias("entity"),
-            F.concat(*(F.slice(side, 1, window) for side in sides)).alias("nearby"),
         )
 
     text = F.when(F.col("text").rlike(detector.clue), F.col("text")).otherwise("")
@@ -163,6 +161,29 @@ def _mentions(detector: Detector, rank: int, window: int) -> Column:
     return F.transform(valid, mention)
 
 
+def _surroundings(text: Column, mentions: Column, window: int) -> Column:
+    """For each mention: the ``entity``, and as ``nearby`` the ``window`` terms on either side."""
+
+    def around(mention: Column, words: Column) -> Column:
+        def nearby(n_before: Column, n_passed: Column) -> Column:
+            n_taken = F.least(n_before, size)
+            before = F.slice(words, n_before - n_taken + 1, n_taken)
+            both = F.concat(before, F.slice(words, n_passed + 1, size))
+            return F.transform(both, lambda word: F.lower(word["value"]))
+
+        span, size = mention["span"], F.lit(window)
+        n_before = spans.count_leading(words, lambda word: word["start"] < span["start"])
+        n_passed = spans.count_leading(words, lambda word: word["end"] <= span["end"])
+        terms = let(n_before, lambda n: nearby(n, n_passed))
+        return F.struct(mention["entity"].alias("entity"), terms.alias("nearby"))
+
+    def of_text(found: Column) -> Column:
+        located = F.when(F.size(found) > 0, spans.matches(text, _TERM))
+        return let(located, lambda words: F.transform(found, lambda each: around(each, words)))
+
+    return let(mentions, of_text)
+
+
 def _risky_terms(
     docs: DataFrame, exposed: DataFrame, max_disclosure: float, keep: frames.Keep
 ) -> DataFrame:
@@ -218,17 +239,23 @@ def _term_spans(text: Column, masked: Column, rank: int) -> Column:
 
 
 def _merge(mentions: Column, term_spans: Column) -> Column:
-    """All spans in order, without the terms that lie inside an entity."""
-
-    def uncovered(ordered: Column) -> Column:
-        return spans.with_reach(
-            ordered,
-            lambda reach: F.filter(
-                ordered, lambda span, at: (span["kind"] != TERM_KIND) | (span["end"] > reach[at])
-            ),
-        )
+    """All spans in order, without the terms that lie inside an entity.
+
+    A term that runs into an entity is removed, as its first letters could be the entity's own.
+    """
+
+    def settled(ordered: Column, reach: Column) -> Column:
+        def settle(span: Column, at: Column) -> Column:
+            is_term = span["kind"] == TERM_KIND
+            overlaps = (span["start"] < reach[at]) | (F.get(ordered, at + 1)["start"] < span["end"])
+            replacement = F.when(is_term & overlaps, REMOVED).otherwise(span["replacement"])
+            place = (span[name].alias(name) for name in ("kind", "start", "end"))
+            final = F.struct(*place, replacement.alias("replacement"))
+            return F.when(~is_term | (span["end"] > reach[at]), final)
+
+        return F.filter(F.transform(ordered, settle), lambda span: span.isNotNull())
 
-    return F.transform(
-        let(F.sort_array(F.concat(mentions["span"], term_spans)), uncovered),
-        lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "replacement"))),
+    return let(
+        F.sort_array(F.concat(mentions["span"], term_spans)),
+        lambda ordered: spans.with_reach(ordered, lambda reach: settled(ordered, reach)),
     )

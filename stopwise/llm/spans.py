@@ -32,10 +32,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches: ``value``, ``start`` and exclusive ``end``.
-
-    ``before`` and ``after`` are the text up to the neighbouring matches.
-    """
+    """The leftmost non-overlapping matches: ``value``, ``start`` and exclusive ``end``."""
 
     def locate(cut: Column) -> Column:
         found, gaps = cut["found"], cut["gaps"]
@@ -46,8 +43,6 @@ def matches(text: Column, pattern: str) -> Column:
                 found[at].alias("value"),
                 (end - F.length(found[at])).alias("start"),
                 end.alias("end"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 
@@ -55,6 +50,17 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.struct(found.alias("found"), F.split(text, pattern).alias("gaps")), locate)
 
 
+def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many items meet a condition that holds up to some place only, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
+
+    first_power = F.ceil(F.log2(F.greatest(F.size(items), F.lit(1)))).cast("int")
+    return F.aggregate(F.sequence(first_power, F.lit(0)), F.lit(0), advance)
+
+
 def with_reach(spans: Column, body: Callable[[Column], Column]) -> Column:
     """``body(reach)``, where ``reach[i]`` is the furthest end of the first ``i`` sorted spans."""
     return let(running(F.array_prepend(spans["end"], 0), F.greatest), body)

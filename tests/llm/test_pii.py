@@ -1,8 +1,10 @@
 """All names, addresses and numbers here are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -45,6 +47,28 @@ def brute_force(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def revealing_spans(texts):
+    """The id, start and end of every word that the default settings must mask."""
+    n_term, n_entity, n_both, outside = Counter(), Counter(), Counter(), []
+    for doc_id, text in texts.items():
+        words = [(word[0].lower(), *word.span()) for word in re.finditer(WORD, text or "")]
+        found, entities, pairs = brute_force(text), set(), set()
+        for kind, start, end in found:
+            entities.add(entity := (kind, text[start:end].lower()))
+            near = [w for w in words if w[1] < start][-10:] + [w for w in words if w[2] > end][:10]
+            pairs |= {(word[0], entity) for word in near}
+        n_term.update({word[0] for word in words})
+        n_entity.update(entities)
+        n_both.update(pairs)
+        outside += [(doc_id, *w) for w in words if all(w[1] < a or b < w[2] for _, a, b in found)]
+    risky = {
+        term
+        for (term, entity), n in n_both.items()
+        if 1 + math.log(n / n_term[term]) / math.log(len(texts) / n_entity[entity]) >= 0.9
+    }
+    return {(doc_id, start, end) for doc_id, term, start, end in outside if term in risky}
+
+
 def entity_spans(row):
     return [tuple(span)[:3] for span in row.spans if span.kind != pii.TERM_KIND]
 
@@ -95,6 +119,18 @@ def test_the_job_masks_a_revealing_term_in_a_text_without_an_entity(spark, tmp_p
     assert [row.spans for row in sorted(found)[8:]] == ["term:0:4"] + [""] * 100
 
 
+def test_the_window_is_ten_words_whatever_stands_in_it(spark):
+    cases = {
+        "Jane Doe, age 34, card 4111 1111 1111 1111": "[REMOVED] [REMOVED], age 34, card [CARD]",
+        "Far Near{0} 5555 5555 5555 4444{0} Last Out": "Far [REMOVED]{0} [CARD]{0} [REMOVED] Out",
+        "age 4012888888881881Quux": "age [CARD][REMOVED]",
+    }
+    filler = " age 34 card" * 3
+    texts = [text.format(filler) for text in cases] + ["age 34 or 40, no card"] * 20
+    found = sorted(pii.sanitise(documents(spark, list(enumerate(texts)))).collect())
+    assert [row.sanitised for row in found[:3]] == [text.format(filler) for text in cases.values()]
+
+
 def test_odd_rows_and_texts_that_trouble_a_regex_engine(spark):
     hard = ["7" * 200_000, "a" * 200_000 + "@", "a@" + "b." * 50_000, "1.2.3.4 " * 10_000]
     rows = ODD_ROWS + [(None, "+4111 1111 1117 a@b.co")] * 2 + list(enumerate(hard, 10))
@@ -120,6 +156,4 @@ def test_the_job_reports_the_entities_and_adds_terms(spark, small_dir):
         for row in found
         for start, end in re.findall(r"term:(\d+):(\d+)", row.spans)
     }
-    exposed = {doc_id for doc_id, text in texts.items() if brute_force(text)}
-    beside = {word.lower() for doc_id in exposed for word in re.findall(WORD, texts[doc_id])}
-    assert masked and {texts[i][start:end].lower() for i, start, end in masked} <= beside
+    assert masked and masked == revealing_spans(texts)
