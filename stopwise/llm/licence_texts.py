@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from importlib.resources import files
 
 # What a licence asks of those who use a text, from the least to the most.
 TERMS = ("public_domain", "permissive", "share_alike", "copyleft", "restricted", "reserved")
@@ -122,6 +123,21 @@ This {work} is free software: you can redistribute it and/or modify it under the
 (at your option) any later version.
 """
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+UNLICENSE_LINK = "For more information, please refer to <https://unlicense.org>"
+
+
+def full_texts(licence: str) -> list[str]:
+    """A licence's entire text if it has a file, with and without the parts that copies omit."""
+    file = files(__package__).joinpath(f"full_licences/{licence}.txt")
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8")
+    if licence == "Unlicense":
+        return [text, f"{text}\n{UNLICENSE_LINK}"]
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return [text, terms + end, terms] if end else [text]
+
 
 def known_texts() -> list[tuple[str, str, str]]:
     """Rows of licence, terms and text. Licences are named by their SPDX identifiers."""
@@ -159,6 +175,7 @@ def known_texts() -> list[tuple[str, str, str]]:
             f"SPDX-License-Identifier: {licence}",
             *map(" ".join, notices),
             *map("\n".join, itertools.product(headings, bodies.get(licence, []))),
+            *full_texts(licence),
         ]
         rows += [(licence, terms, text) for text in texts]
     return rows

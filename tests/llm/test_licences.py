@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -39,6 +40,23 @@ def test_whole_texts_match_despite_their_layout_but_not_when_reworded(spark):
     assert [row.licence for row in scan(spark, list(cases))] == list(cases.values())
 
 
+def test_long_licences_are_known_by_their_entire_text(spark):
+    def text(licence):
+        return files("stopwise.llm").joinpath(f"full_licences/{licence}.txt").read_text("utf-8")
+
+    by_terms = {
+        "public_domain": ["CC0-1.0", "Unlicense"],
+        "permissive": ["Apache-2.0", "CC-BY-3.0"],
+        "share_alike": ["LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"],
+        "copyleft": ["GPL-2.0", "GPL-3.0"],
+    }
+    cases = {text(name): (name, terms) for terms, names in by_terms.items() for name in names}
+    apache = text("Apache-2.0")
+    for copy in (apache.split("APPENDIX")[0], apache.replace("[yyyy]", "2031 Ada Example")):
+        cases[copy] = cases[apache]
+    assert [(row.licence, row.terms) for row in scan(spark, list(cases))] == list(cases.values())
+
+
 def test_notices_inside_a_text_give_its_strictest_terms(spark):
     header = textwrap.indent(licence_texts.APACHE_HEADER, "# ", lambda line: True)
     texts = [
