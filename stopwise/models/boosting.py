@@ -27,10 +27,9 @@ from stopwise.models.base import (
     spread,
 )
 from stopwise.models.blocks import Block, Blocks, encode_folds
-from stopwise.models.boosting_runs import Outcome, SpreadRows, boost, try_side_by_side
+from stopwise.models.boosting_runs import Outcome, SpreadRows, boost
 from stopwise.models.boosting_trees import Fit, Layout, Router, softmax
 from stopwise.models.ensemble import Ensemble, EnsembleWriter
-from stopwise.operators import sampling
 from stopwise.operators.distribution import Distribution
 from stopwise.operators.recipes import Recipe, boosting_recipe
 from stopwise.session import cached, concurrently
@@ -142,14 +141,11 @@ class BoostedTrees(Learner):
     is target-encoded, and other text becomes indicators.
 
     A model always learns from all rows, spread over the cluster, at one pass per level and round.
-    A search needs a hundred such fits, so it compares its settings on a random sample of about
-    ``search_rows`` labelled rows at most, with a task for each setting and fold. With
-    ``search_rows=None`` each of those fits is spread over all rows as well.
+    So does a search, in which the folds and the settings tried at one time share those passes.
     """
 
     balanced: bool = True
     max_levels: int | None = 50
-    search_rows: int | None = 100_000
     model_type = BoostedModel
     trials_at_once = 4
 
@@ -166,8 +162,8 @@ class BoostedTrees(Learner):
         [recipe], encoded, layouts = self._encode([fold])
 
         fit, writer = self._fit(fold, layouts[0], settings), EnsembleWriter(train.sparkSession)
-        with self._spread(encoded, fold) as blocks:
-            outcome = boost(fit, blocks, writer.append)
+        with self._spread(encoded, [fold]) as blocks:
+            [outcome] = boost([fit], blocks, writer.append)
         log = [
             (round_no, metric, int(side[2:].sum()), side[0] / side[1] if side[1] else None)
             for round_no, sides in enumerate(outcome.progress, 1)
@@ -179,25 +175,14 @@ class BoostedTrees(Learner):
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
         """Each fold stops early on its held-out rows, and is scored at its best round."""
-        if self.search_rows is not None:
-            share = self.search_rows / max(folded.count(), 1)
-            folded = sampling.thin_out(folded, self.key, share, self.seed)
         folds = self.folds(folded)
         _, encoded, layouts = self._encode(folds)
 
-        def on_all_rows(fit: Fit, fold: Fold) -> Outcome:
-            with self._spread(encoded, fold) as blocks:
-                return boost(fit, blocks)
-
         def validate(trials: Sequence[Settings]) -> list[list[Scores]]:
             watching = [settings | {"watch": "held_out"} for settings in trials]
-            runs = [(self._fit(f, layouts[f.number], each), f) for each in watching for f in folds]
-            if self.search_rows is None:
-                steps = [partial(on_all_rows, *run) for run in runs]
-                outcomes = concurrently(folded.sparkSession, steps)
-            else:
-                outcomes = try_side_by_side(encoded, [fit for fit, _ in runs])
-            scores = list(map(_scores, outcomes))
+            fits = [self._fit(f, layouts[f.number], each) for each in watching for f in folds]
+            with self._spread(encoded, folds) as blocks:
+                scores = list(map(_scores, boost(fits, blocks)))
             return [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))]
 
         with cached(encoded):
@@ -212,9 +197,10 @@ class BoostedTrees(Learner):
         encoded = encode_folds(self, folds, recipes)
         return recipes, encoded, _layouts(encoded, folds, recipes)
 
-    def _spread(self, encoded: DataFrame, fold: Fold) -> closing[SpreadRows]:
-        own = encoded.where(F.col("fold") == fold.number)
-        return closing(SpreadRows(Blocks.pack(spread(own, fold.classes.n_rows, "draw"))))
+    def _spread(self, encoded: DataFrame, folds: list[Fold]) -> closing[SpreadRows]:
+        n_rows = sum(fold.classes.n_rows for fold in folds)
+        blocks = Blocks.pack(spread(encoded, n_rows, "draw"))
+        return closing(SpreadRows(encoded.sparkSession, blocks))
 
     def _fit(self, fold: Fold, layout: Layout, settings: Settings) -> Fit:
         classes = fold.classes

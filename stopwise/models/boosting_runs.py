@@ -2,30 +2,32 @@
 
 Rows stay where they are. For each level of a round's trees, one pass adds up gradient histograms
 of the smaller child of every split, and the larger child's follow by subtraction. Leaf values come
-from the same sums, and a round's losses come with the first pass of the next round.
+from the same sums, and a round's losses come with the first pass of the next round. Several fits,
+such as the settings and folds of a search, advance together and share every pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Generator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from stopwise.functions.sql import literal
 from stopwise.models import boosting_trees as trees
-from stopwise.models.blocks import Block, Blocks, as_block
+from stopwise.models.blocks import Block, Blocks, subset
 from stopwise.models.boosting_trees import Fit
+from stopwise.sources import workspace
 
 ROUNDS_PER_CHECKPOINT = 5
 # Histogram slots that one pass fills. More nodes than that are grown part by part, depth first.
 SLOTS_PER_PASS = 1_000_000
 
+# By the number of each fit, a function of what that fit holds of a block.
+Steps = Mapping[int, Callable[[Block], Block]]
+
 
 class Outcome(NamedTuple):
     """``Fit.progress`` after every round that was run, and how many of the rounds to keep."""
@@ -35,75 +37,104 @@ class Outcome(NamedTuple):
 
 
 class SpreadRows:
-    """Blocks all over the cluster. Only their latest state stays cached."""
+    """Blocks all over the cluster. Only their latest state and checkpoint are kept."""
 
-    def __init__(self, blocks: Blocks) -> None:
-        self._blocks, self._n_changes = blocks, 0
-        self._latest, self._earlier = ExitStack(), ExitStack()
+    def __init__(self, spark: SparkSession, blocks: Blocks) -> None:
+        self._spark, self._blocks, self._n_changes = spark, blocks, 0
+        self._latest, self._earlier, self._saved = ExitStack(), ExitStack(), ExitStack()
 
     def change(self, function: Callable[[Block], Block]) -> None:
         self._earlier.enter_context(self._latest.pop_all())
         self._blocks = self._latest.enter_context(Blocks(self._blocks.rdd.map(function)))
         if self._n_changes % ROUNDS_PER_CHECKPOINT == 0:
-            self._blocks.rdd.checkpoint()
+            self._earlier.enter_context(self._saved.pop_all())
+            self._saved.enter_context(workspace.scratch_checkpoint(self._spark, self._blocks.rdd))
         self._n_changes += 1
 
-    def total(self, summarise: Callable[[Block], Mapping]) -> Mapping:
+    def total(self, summaries: Steps) -> dict[int, Block]:
+        """Each fit's sums over all its rows, in one pass."""
         with self._earlier:
-            return self._blocks.total(summarise)
+            sums = self._blocks.total(partial(_summarise, summaries))
+        by_fit: dict[int, Block] = {i: {} for i in summaries}
+        for (i, name), values in sums.items():
+            by_fit[i][name] = values
+        return by_fit
 
     def close(self) -> None:
         self._earlier.close()
         self._latest.close()
+        self._saved.close()
 
 
-class _SampledRows:
-    """The bounded sample on which a task tries one setting of a search."""
+def _at_start(fits: Sequence[Fit], encoded: Block) -> dict[int, Block]:
+    folds = {fold: subset(encoded, encoded["fold"] == fold) for fold in np.unique(encoded["fold"])}
+    return {i: fit.at_start(folds[fit.fold]) for i, fit in enumerate(fits) if fit.fold in folds}
 
-    def __init__(self, block: Block) -> None:
-        self._block = block
 
-    def change(self, function: Callable[[Block], Block]) -> None:
-        self._block = function(self._block)
+def _apply(steps: Steps, held: Mapping[int, Block]) -> dict[int, Block]:
+    return {i: step(held[i]) for i, step in steps.items() if i in held}
+
 
-    def total(self, summarise: Callable[[Block], Mapping]) -> Mapping:
-        return summarise(self._block)
+def _summarise(summaries: Steps, held: Mapping[int, Block]) -> dict[tuple[int, str], np.ndarray]:
+    return {(i, name): sums[name] for i, sums in _apply(summaries, held).items() for name in sums}
 
 
 def boost(
-    fit: Fit, rows: SpreadRows | _SampledRows, take: Callable[[np.ndarray], None] = lambda _: None
-) -> Outcome:
-    """Run the rounds, and hand the node table of each to ``take``."""
-    watched, progress, n_kept = ["train", "held_out"].index(fit.watch), [], 0
-    rows.change(fit.at_start)
-    sums = rows.total(fit.summary)
+    fits: Sequence[Fit], rows: SpreadRows, take: Callable[[np.ndarray], None] = lambda _: None
+) -> list[Outcome]:
+    """Run each fit's rounds on the rows of its fold, and hand every node table to ``take``."""
+    running, round_no = dict(enumerate(fits)), 0
+    progress, n_kept = [[] for _ in fits], [0] * len(fits)
+    rows.change(partial(_at_start, fits))
+    sums = rows.total({i: fit.summary for i, fit in running.items()})
+    smaller = [_right_is_smaller(fit, sums[i]) for i, fit in running.items()]
+
+    while running:
+        round_no, n_slots = round_no + 1, SLOTS_PER_PASS // len(running)
+        grown = _grow_together(
+            {i: _grow(fits[i], round_no, sums[i]["roots"], smaller[i], n_slots) for i in running},
+            rows,
+        )
+        steps = {i: partial(fit.after_round, round_no, grown[i]) for i, fit in running.items()}
+        rows.change(partial(_apply, steps))
+        sums = rows.total({i: fit.summary for i, fit in running.items()})
+        for i, fit in list(running.items()):
+            take(trees.with_cover(grown[i], sums[i]["leaf_weights"], fit.max_depth))
+            progress[i].append(sums[i]["progress"])
+            loss = ["train", "held_out"].index(fit.watch), 0
+            improved = not n_kept[i] or progress[i][-1][loss] < progress[i][n_kept[i] - 1][loss]
+            if kept := fit.patience is None or improved:
+                n_kept[i] = round_no
+            if round_no >= fit.rounds or (not kept and round_no - n_kept[i] >= fit.patience):
+                del running[i]
+    return [Outcome(np.array(rounds), n) for rounds, n in zip(progress, n_kept)]
+
+
+def _right_is_smaller(fit: Fit, sums: Block) -> np.ndarray:
+    """Which child is smaller is only a matter of speed, so the root's shares serve all nodes."""
     rows_below = np.cumsum([0, *sums["slot_rows"]])
     left_rows = rows_below[fit.layout.high] - rows_below[fit.layout.low]
-    # Which child is smaller is only a matter of speed, so the root's shares serve for all nodes.
-    right_is_smaller = 2 * left_rows > sums["progress"][0, 2:].sum()
-
-    for round_no in range(1, fit.rounds + 1):
-        nodes = _grow(fit, rows, round_no, sums["roots"], right_is_smaller)
-        rows.change(partial(fit.after_round, round_no, nodes))
-        sums = rows.total(fit.summary)
-        take(trees.with_cover(nodes, sums["leaf_weights"], fit.max_depth))
-        progress.append(sums["progress"])
-        improved = not n_kept or progress[-1][watched, 0] < progress[n_kept - 1][watched, 0]
-        if fit.patience is None or improved:
-            n_kept = round_no
-        elif round_no - n_kept >= fit.patience:
-            break
-    return Outcome(np.array(progress), n_kept)
+    return 2 * left_rows > sums["progress"][0, 2:].sum()
+
+
+def _grow_together(growing: Mapping[int, Generator], rows: SpreadRows) -> dict[int, np.ndarray]:
+    grown, answers = {}, dict.fromkeys(growing)
+    while answers:
+        wanted = {}
+        for i, sums in answers.items():
+            try:
+                wanted[i] = growing[i].send(sums)
+            except StopIteration as finished:
+                grown[i] = finished.value
+        answers = rows.total(wanted) if wanted else {}
+    return grown
 
 
 def _grow(
-    fit: Fit,
-    rows: SpreadRows | _SampledRows,
-    round_no: int,
-    roots: np.ndarray,
-    right_is_smaller: np.ndarray,
-) -> np.ndarray:
-    offered, at_once = fit.offered_splits(round_no), SLOTS_PER_PASS // roots.shape[1] + 1
+    fit: Fit, round_no: int, roots: np.ndarray, right_is_smaller: np.ndarray, n_slots: int
+) -> Generator[Callable[[Block], Block], Block, np.ndarray]:
+    """Yields each summary that a round needs, is sent its sums, and returns the round's nodes."""
+    offered, at_once = fit.offered_splits(round_no), n_slots // roots.shape[1] + 1
     frontier = np.arange(len(roots))
     nodes = fit.leaves(frontier, roots[:, : fit.layout.starts[1]].sum(axis=1))
     waiting = [(frontier, roots, 1)]
@@ -119,7 +150,7 @@ def _grow(
             continue
         left, small = nodes["left"][frontier[parents]], right_is_smaller[found["split"][parents]]
         router = trees.Router(fit.layout, nodes)
-        counted = rows.total(partial(trees.histograms, router, left + small))["nodes"]
+        counted = (yield partial(trees.histograms, router, left + small))["nodes"]
 
         children = np.concatenate([left + small, left + ~small])
         both = np.concatenate([counted, histograms[parents] - counted])
@@ -127,21 +158,3 @@ def _grow(
         for part in np.split(going, range(at_once, len(going), at_once)):
             waiting.append((children[part], both[part], depth + 1))
     return nodes
-
-
-def try_side_by_side(sample: DataFrame, fits: Sequence[Fit]) -> list[Outcome]:
-    """Give each fit of a search a task, and its fold of a sample that the caller has bounded."""
-
-    def task(number: tuple, rows: pa.Table) -> pa.Table:
-        block = as_block(rows.drop_columns("fit"))
-        progress, n_kept = boost(fits[number[0].as_py()], _SampledRows(block))
-        return pa.table({"fit": number, "progress": [progress.tolist()], "n_kept": [n_kept]})
-
-    of_fold = {fit.fold: [i for i, f in enumerate(fits) if f.fold == fit.fold] for fit in fits}
-    copies = sample.withColumn("fit", F.expr(f"explode({literal(of_fold)}[fold])"))
-    done = (
-        copies.repartitionById(len(fits), "fit")
-        .groupBy("fit")
-        .applyInArrow(task, "fit int, progress array<array<array<double>>>, n_kept long")
-    )
-    return [Outcome(np.array(row.progress), row.n_kept) for row in sorted(done.collect())]

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -44,6 +45,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def scratch_checkpoint(spark: SparkSession, rdd: RDD) -> Iterator[None]:
+    """Checkpoint a new RDD with its next action, and remove those files when the block ends."""
+    if rdd.isCheckpointed():
+        raise ValueError("the RDD has a checkpoint already")
+    rdd.checkpoint()
+    try:
+        yield
+    finally:
+        if written := rdd.getCheckpointFile():
+            system, path = _locate(spark, written)
+            system.delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for intermediate tables, removed when the block ends."""

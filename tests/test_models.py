@@ -1,6 +1,7 @@
 import math
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -232,12 +233,44 @@ def test_no_boosting_task_holds_all_rows_and_the_trees_do_not_depend_on_that(tra
     assert sum(held[0]) == 600 and max(held[0]) < 400 and len(held[1]) == 7
 
 
-def test_a_search_scores_alike_on_its_sample_and_spread_over_all_rows(train):
-    folded, found = stratified_folds(train, "y", "id", k=2), []
-    for search_rows in (600, None):
-        with BoostedTrees(*TASK, search_rows=search_rows).validator(folded) as validate:
-            found.append(validate([{"max_depth": 3, "rounds": 4, "subsample": 0.8}])[0])
-    assert found[0] == [pytest.approx(fold) for fold in found[1]]
+def test_a_search_shares_passes_over_all_rows_and_scores_like_single_fits(train, monkeypatch):
+    folded, learner = stratified_folds(train, "y", "id", k=2), BoostedTrees(*TASK)
+    trials = [{"max_depth": 3, "rounds": 4, "subsample": 0.8}, {"max_depth": 2, "rounds": 2}]
+    total, passes = Blocks.total, []
+
+    def watched(blocks, summarise):
+        passes.append(total(blocks, summarise))
+        return passes[-1]
+
+    with learner.validator(folded) as validate:
+        with monkeypatch.context() as patch:
+            patch.setattr(Blocks, "total", watched)
+            together = validate(trials)
+        assert together[1] == [pytest.approx(fold) for fold in validate(trials[1:])[0]]
+    assert 0 < len(passes) <= 1 + 4 * 3
+    assert [passes[0][i, "progress"][:, 2:].sum() for i in range(4)] == [600] * 4
+
+    fold = learner.folds(folded)[1]
+    model = learner.fit(fold.train, trials[0], fold.rows.where(fold.held_out_sql))
+    losses = [together[0][1][name] for name in ("train_mlogloss", "mlogloss")]
+    assert losses == pytest.approx([loss for *_, loss in model.log[-2:]])
+
+
+def test_boosting_keeps_only_its_latest_checkpoint(spark, train, monkeypatch):
+    change, seen = boosting_runs.SpreadRows.change, []
+
+    def saved():
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+    def watched(rows, function):
+        seen.append(saved())
+        change(rows, function)
+
+    monkeypatch.setattr(boosting_runs.SpreadRows, "change", watched)
+    BoostedTrees(*TASK).fit(train, {"max_depth": 1, "rounds": 12})
+    own = [folders - seen[0] for folders in seen[1:]]
+    assert list(map(len, own)) == [1] * 12 and len(set.union(*own)) == 3
+    assert not set.union(*own) & saved()
 
 
 @pytest.mark.parametrize("slots_per_pass", [boosting_runs.SLOTS_PER_PASS, 200])
