@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.sql import quoted
-from stopwise.operators.classes import Classes
+from stopwise.operators.classes import MAX_CLASSES, Classes
 from stopwise.operators.recipes import Recipe
 from stopwise.operators.sampling import SEED
 from stopwise.sources import workspace
@@ -21,11 +21,32 @@ Settings = dict[str, float]
 Scores = dict[str, float]
 # Takes several settings at once, so that they can share work, and gives each its scores per fold.
 Validator = Callable[[Sequence[Settings]], list[list[Scores]]]
+# Gives the number and settings of a trial that can start now, if there is one.
+NextTrial = Callable[[], tuple[int, Settings] | None]
 
 _SMALLEST_TASK = 10_000
 _ROWS_PER_SPLIT = 1_000_000
 
 
+@dataclass(frozen=True)
+class RollingValidator:
+    """A validator whose trials end at different times, each making room for the next.
+
+    ``roll`` asks for a further trial whenever it has room. As a trial ends, it yields its number and
+    its scores, or else the error that its settings caused.
+    """
+
+    roll: Callable[[NextTrial], Iterator[tuple[int, list[Scores] | Exception]]]
+
+    def __call__(self, trials: Sequence[Settings]) -> list[list[Scores]]:
+        waiting, scores = enumerate(trials), {}
+        for number, outcome in self.roll(lambda: next(waiting, None)):
+            if isinstance(outcome, Exception):
+                raise outcome
+            scores[number] = outcome
+        return [scores[number] for number in range(len(trials))]
+
+
 @dataclass(frozen=True)
 class Model(ABC):
     """A fitted classifier together with its preprocessing."""
@@ -81,15 +102,18 @@ class Learner(ABC):
     """How to learn ``target`` from ``features``. Rows need a class and a unique ``key``.
 
     Trials that agree in the ``shared_settings`` are validated together, as they share their work.
-    A search runs ``trials_at_once`` such families, or else single trials, at the same time.
+
+    A model holds parameters for every class and indicator. With more of them than ``max_classes``
+    or ``max_indicators``, a fit stops with an error instead of running out of memory.
     """
 
     target: str
     key: str
     features: Sequence[str]
     seed: int = SEED
+    max_classes: int = MAX_CLASSES
+    max_indicators: int = 50_000
     shared_settings = None
-    trials_at_once = 1
 
     @property
     @abstractmethod
@@ -102,12 +126,29 @@ class Learner(ABC):
     def validator(self, folded: DataFrame) -> AbstractContextManager[Validator]:
         """Prepare rows with a ``fold`` once for many trials. Each fold gets a recipe of its own."""
 
+    @property
+    def draw_sql(self) -> str:
+        """A random 64-bit number for every row."""
+        return f"xxhash64({self.seed}, {quoted(self.key)})"
+
+    def checked(self, recipe: Recipe) -> Recipe:
+        if recipe.one_hot.width > self.max_indicators:
+            raise ValueError(
+                f"{recipe.one_hot.width} indicators are more than max_indicators allows; "
+                "raise it, or pool or target-encode levels"
+            )
+        return recipe
+
     def classes(self, train: DataFrame) -> Classes:
-        classes = Classes.fit(train, self.target)
+        classes = Classes.fit(train, self.target, self.max_classes)
         if not classes.labels:
             raise ValueError(f"no row has a value in {self.target} to learn from")
         return classes
 
+    def whole(self, train: DataFrame) -> Fold:
+        """All rows as fold 0, which holds none of them out."""
+        return Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
+
     def folds(self, folded: DataFrame) -> list[Fold]:
         """The folds that have rows. All share one class numbering, even if one lacks a class."""
         classes = self.classes(folded)

@@ -7,24 +7,29 @@ is one ``treeReduce``, which needs no query to be planned.
 
 from __future__ import annotations
 
+import gc
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import os
+import pickle
+import socket
+import sys
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stopwise.functions.sql import quoted
-from stopwise.models.base import Fold, Learner
-from stopwise.operators.recipes import Recipe
 from stopwise.sources import workspace
 
 Block = dict[str, np.ndarray]
 
+# The columns that ``Recipe.encode`` makes for a model.
+INPUTS = ["numbers", "positions"]
 # The most sums that meet in one place.
 _FAN_IN = 16
 
@@ -55,40 +60,49 @@ def subset(block: Block, chosen: np.ndarray | slice) -> Block:
     return {name: values[chosen] for name, values in block.items()}
 
 
-def score_rows(
-    encoded: DataFrame,
-    score: Callable[[Block], Block],
-    schema: str,
-    inputs: Sequence[str] = ("numbers", "positions"),
-) -> DataFrame:
-    """Replace the ``inputs`` by the columns that a model computes from them."""
+def with_scores(batch: pa.RecordBatch, scores: Block) -> pa.RecordBatch:
+    """The batch with the columns that a model computed in place of its inputs."""
+    for name, values in scores.items():
+        batch = batch.append_column(name, as_column(values))
+    return batch.drop_columns(INPUTS)
+
+
+def scored_schema(encoded: DataFrame, scores: str) -> StructType:
+    return StructType([*encoded.drop(*INPUTS).schema, *StructType.fromDDL(scores)])
+
+
+def score_rows(encoded: DataFrame, score: Callable[[Block], Block], schema: str) -> DataFrame:
+    """Replace the inputs by the columns that a model computes from them."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scored = batch.drop_columns(list(inputs))
-            for name, values in score(as_block(batch.select(inputs))).items():
-                scored = scored.append_column(name, as_column(values))
-            yield scored
-
-    fields = [*encoded.drop(*inputs).schema, *StructType.fromDDL(schema)]
-    return encoded.mapInArrow(task, StructType(fields))
-
-
-def encode_folds(learner: Learner, folds: Sequence[Fold], recipes: Sequence[Recipe]) -> DataFrame:
-    """Every row once per fold, as that fold's recipe encodes it, with a random ``draw``."""
-    encoded = [
-        recipe.encode(
-            fold.rows,
-            [
-                f"{fold.held_out_sql} AS held_out",
-                f"{fold.number} AS fold",
-                f"{fold.classes.number_sql} AS label",
-                f"xxhash64({learner.seed}, {quoted(learner.key)}) AS draw",
-            ],
-        )
-        for fold, recipe in zip(folds, recipes)
-    ]
-    return reduce(DataFrame.unionByName, encoded)
+        return (with_scores(batch, score(as_block(batch.select(INPUTS)))) for batch in batches)
+
+    return encoded.mapInArrow(task, scored_schema(encoded, schema))
+
+
+def settle_worker() -> None:
+    """Take two fixed delays, of tens of milliseconds each, off this Python worker's later tasks.
+
+    After every task a worker looks for garbage among all its objects, so those of the imported
+    modules are set aside. And TCP holds back the last bytes of a task's output, waiting for more.
+    """
+    modules = str(len(sys.modules))
+    if os.environ.get("STOPWISE_SETTLED_MODULES") != modules:
+        os.environ["STOPWISE_SETTLED_MODULES"] = modules
+        for connection in (each for each in gc.get_objects() if type(each) is socket.socket):
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+        gc.freeze()
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which executors then need not have installed."""
+
+    class Sealed:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Sealed())
 
 
 @dataclass(frozen=True)
@@ -122,6 +136,7 @@ class Blocks:
         depth = max(1, math.ceil(math.log(self.rdd.getNumPartitions(), _FAN_IN)))
 
         def of_partition(blocks: Iterator[Block]) -> Iterator[dict]:
+            settle_worker()
             yield _without_zeros(reduce(_add_by_key, map(summarise, blocks), {}))
 
         def add(one: dict, other: dict) -> dict:

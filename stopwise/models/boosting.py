@@ -2,43 +2,43 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.derived import argmax_class
-from stopwise.functions.missing import finite
-from stopwise.functions.sql import literal
 from stopwise.models import shapley
 from stopwise.models.base import (
     Fold,
     Learner,
     Model,
+    NextTrial,
+    RollingValidator,
     Scores,
     Settings,
-    Validator,
     fold_scores,
-    spread,
 )
-from stopwise.models.blocks import Block, Blocks, encode_folds
-from stopwise.models.boosting_runs import Outcome, SpreadRows, boost
-from stopwise.models.boosting_trees import Fit, Layout, Router, softmax
+from stopwise.models.blocks import Block
+from stopwise.models.boosting_runs import Booster, Run
+from stopwise.models.boosting_trees import Fit, softmax
 from stopwise.models.ensemble import Ensemble, EnsembleWriter
-from stopwise.operators.distribution import Distribution
+from stopwise.models.slots import BinnedRows, Layout, Router, binned_rows
 from stopwise.operators.recipes import Recipe, boosting_recipe
-from stopwise.session import cached, concurrently
+from stopwise.session import concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import from_rows
 
-# Numbers are cut at these quantiles: evenly, and more finely in the tails, where rare classes live.
-_TAIL = [2.0**-power for power in range(7, 13)]
-CUT_QUANTILES = sorted([*(i / 64 for i in range(64)), *_TAIL, *(1 - share for share in _TAIL)])
+# The bytes of per-row state that the live trials of a search may cache for each core.
+STATE_BYTES_PER_CORE = 64 << 20
+TRIALS_PER_COHORT = 10
 
 
 @dataclass(frozen=True)
@@ -49,16 +49,20 @@ class BoostedModel(Model):
     all rounds that were run.
     """
 
-    layout: Layout
     base_margins: np.ndarray
     rounds: Ensemble
     log: list[Sequence]
 
+    @property
+    def layout(self) -> Layout:
+        return self.rounds.layout
+
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         layout, base = self.layout, self.base_margins
         scored = self.rounds.score(
             self.recipe.encode(df, keep),
-            lambda rounds, block: _steps(layout, rounds, layout.slots(block), len(base)).T,
+            ["value"],
+            lambda nodes, slots: _steps(layout, nodes, slots, len(base)).T,
             lambda steps: {"probability": softmax((base + steps).T).T},
             "probability array<double>",
         )
@@ -72,11 +76,10 @@ class BoostedModel(Model):
         layout, base, n_classes = self.layout, self.base_margins, len(self.classes)
         in_order = [self.recipe.sources.index(name) for name in features]
 
-        def add(rounds: list[Block], block: Block) -> np.ndarray:
-            slots = layout.slots(block)
-            expected = sum(shapley.expected_values(nodes, n_classes) for nodes in rounds)
-            values = sum(shapley.contributions(layout, n, slots, n_classes) for n in rounds)
-            steps = _steps(layout, rounds, slots, n_classes)
+        def add(nodes: Block, slots: np.ndarray) -> np.ndarray:
+            expected = shapley.expected_values(nodes, n_classes)
+            values = shapley.contributions(layout, nodes, slots, n_classes)
+            steps = _steps(layout, nodes, slots, n_classes)
             totals = np.stack(np.broadcast_arrays(steps, expected[:, None]), axis=1)
             return np.hstack([totals, values]).reshape(-1, len(slots)).T
 
@@ -92,8 +95,9 @@ class BoostedModel(Model):
         schema = """margin array<double>, probability array<double>, bias array<double>,
             contributions array<array<double>>"""
         figures = "label, margin, probability, bias, contributions"
+        encoded = self.recipe.encode(df, keep)
         return (
-            self.rounds.score(self.recipe.encode(df, keep), add, finish, schema)
+            self.rounds.score(encoded, ["label", "value", "cover"], add, finish, schema)
             .withColumn("label", F.expr(self.classes.labels_sql))
             .selectExpr(f"* EXCEPT ({figures})", f"inline(arrays_zip({figures}))")
         )
@@ -122,15 +126,13 @@ class BoostedModel(Model):
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         self.rounds.save(folder)
-        layout = {name: getattr(self.layout, name) for name in ("cuts", "has_gaps", "widths")}
-        shape = {"layout": layout, "base": list(self.base_margins), "log": self.log}
+        shape = {"base": list(self.base_margins), "log": self.log}
         workspace.write_json(spark, f"{folder}/boosting.json", shape)
 
     @classmethod
     def _load_parameters(cls, spark: SparkSession, folder: str) -> tuple:
         shape = workspace.read_json(spark, f"{folder}/boosting.json")
-        rounds = Ensemble.load(spark, folder)
-        return Layout(**shape["layout"]), np.array(shape["base"]), rounds, shape["log"]
+        return np.array(shape["base"]), Ensemble.load(spark, folder), shape["log"]
 
 
 @dataclass(frozen=True)
@@ -138,114 +140,153 @@ class BoostedTrees(Learner):
     """Settings are the fields of ``Fit``, from ``max_depth`` on.
 
     With ``balanced``, all classes get the same total weight. Text with over ``max_levels`` levels
-    is target-encoded, and other text becomes indicators.
+    is target-encoded, other text becomes indicators, and numbers are cut at ``n_bins`` quantiles.
 
     A model always learns from all rows, spread over the cluster, at one pass per level and round.
-    So does a search, in which the folds and the settings tried at one time share those passes.
+    So does a search. The folds of up to ``trials_at_once`` trials share those passes, or of fewer
+    if their per-row states would not fit into the cluster's memory.
     """
 
     balanced: bool = True
     max_levels: int | None = 50
+    n_bins: int = 64
     model_type = BoostedModel
-    trials_at_once = 4
+    trials_at_once = 20
 
     def fit(
-        self, train: DataFrame, settings: Settings, held_out: DataFrame | None = None
+        self,
+        train: DataFrame,
+        settings: Settings,
+        held_out: DataFrame | None = None,
+        n_rounds: Future[int] | None = None,
     ) -> BoostedModel:
-        """The loss of ``held_out`` rows is logged. It steers nothing unless ``watch`` says so."""
+        """The loss of ``held_out`` rows is logged. It steers nothing unless ``watch`` says so.
+
+        The fit need not wait for a job that finds its ``n_rounds``. It runs ahead, and is cut back.
+        """
         classes, columns = self.classes(train), [self.key, self.target, *self.features]
-        rows = train[columns].withColumn("fold", F.lit(1))
+        rows, spark = train[columns].withColumn("fold", F.lit(1)), train.sparkSession
         if held_out is not None:
             known = held_out[columns].where(f"{classes.number_sql} IS NOT NULL")
             rows = rows.unionByName(known.withColumn("fold", F.lit(0)))
-        fold = Fold(0, rows, classes)
-        [recipe], encoded, layouts = self._encode([fold])
 
-        fit, writer = self._fit(fold, layouts[0], settings), EnsembleWriter(train.sparkSession)
-        with self._spread(encoded, [fold]) as blocks:
-            [outcome] = boost([fit], blocks, writer.append)
+        writer = EnsembleWriter(spark, workspace.new_folder(spark, "trees"))
+        with self._prepared([Fold(0, rows, classes)]) as ([recipe], binned, fits):
+            run = Run(replace(fits[0], **settings), settings, writer.append)
+            with Booster(binned, fits, n_seats=1) as booster:
+                booster.admit(run)
+                while not (run.ended or _has_enough(run, n_rounds)):
+                    booster.run_round()
+        progress = run.progress[: n_rounds and n_rounds.result()]
         log = [
             (round_no, metric, int(side[2:].sum()), side[0] / side[1] if side[1] else None)
-            for round_no, sides in enumerate(outcome.progress, 1)
+            for round_no, sides in enumerate(progress, 1)
             for metric, side in zip(("train_mlogloss", "test_mlogloss"), sides)
         ]
-        rounds = writer.finish(outcome.n_kept)
-        return BoostedModel(recipe, classes, fit.layout, fit.base_margins, rounds, log)
+        rounds = writer.finish(run.fit.layout, min(run.n_kept, len(progress)))
+        return BoostedModel(recipe, classes, run.fit.base_margins, rounds, log)
 
     @contextmanager
-    def validator(self, folded: DataFrame) -> Iterator[Validator]:
+    def validator(self, folded: DataFrame) -> Iterator[RollingValidator]:
         """Each fold stops early on its held-out rows, and is scored at its best round."""
         folds = self.folds(folded)
-        _, encoded, layouts = self._encode(folds)
+        n_rows = sum(fold.classes.n_rows for fold in folds) // (len(folds) - 1)
+        room = STATE_BYTES_PER_CORE * folded.sparkSession.sparkContext.defaultParallelism
+        n_trials = room // (4 * n_rows * len(folds[0].classes) * len(folds))
+        n_seats = max(1, min(n_trials, self.trials_at_once))
+        with self._prepared(folds) as (_, binned, fits):
+            yield RollingValidator(partial(_roll, binned, fits, n_seats))
 
-        def validate(trials: Sequence[Settings]) -> list[list[Scores]]:
-            watching = [settings | {"watch": "held_out"} for settings in trials]
-            fits = [self._fit(f, layouts[f.number], each) for each in watching for f in folds]
-            with self._spread(encoded, folds) as blocks:
-                scores = list(map(_scores, boost(fits, blocks)))
-            return [scores[i : i + len(folds)] for i in range(0, len(scores), len(folds))]
+    @contextmanager
+    def _prepared(self, folds: list[Fold]) -> Iterator[tuple[list[Recipe], BinnedRows, dict]]:
+        """Each fold's recipe, the rows that all share, and each fold's fit with default settings."""
 
-        with cached(encoded):
-            yield validate
+        def default_fit(fold: Fold) -> Fit:
+            classes, view = fold.classes, binned.views[fold.number]
+            weights = np.array(classes.balanced_weights) if self.balanced else np.ones(len(classes))
+            return Fit.of(view, binned.slot_rows[fold.number], weights, classes.sizes, self.seed)
 
-    def _encode(self, folds: list[Fold]) -> tuple[list[Recipe], DataFrame, dict[int, Layout]]:
         steps = [
             partial(boosting_recipe, f.train, self.features, f.classes.number_sql, self.max_levels)
             for f in folds
         ]
         recipes = concurrently(folds[0].rows.sparkSession, steps)
-        encoded = encode_folds(self, folds, recipes)
-        return recipes, encoded, _layouts(encoded, folds, recipes)
-
-    def _spread(self, encoded: DataFrame, folds: list[Fold]) -> closing[SpreadRows]:
-        n_rows = sum(fold.classes.n_rows for fold in folds)
-        blocks = Blocks.pack(spread(encoded, n_rows, "draw"))
-        return closing(SpreadRows(encoded.sparkSession, blocks))
-
-    def _fit(self, fold: Fold, layout: Layout, settings: Settings) -> Fit:
-        classes = fold.classes
-        weights = np.array(classes.balanced_weights) if self.balanced else np.ones(len(classes))
-        totals = np.maximum(weights * classes.sizes, 0.5)
-        base_margins = np.log(totals / totals.sum())
-        return Fit(fold.number, layout, weights, base_margins, self.seed, **settings)
-
-
-def _steps(layout: Layout, rounds: list[Block], slots: np.ndarray, n_classes: int) -> np.ndarray:
-    """What some rounds add to the margin of each class and row."""
-    return sum(n["value"].take(Router(layout, n).leaves(slots, n_classes)) for n in rounds)
-
-
-def _layouts(encoded: DataFrame, folds: list[Fold], recipes: list[Recipe]) -> dict[int, Layout]:
-    """Each fold's slots, from the exact quantiles of its training rows."""
-    names = [name for recipe in recipes for name in recipe.numbers]
-    starts = accumulate((len(recipe.numbers) for recipe in recipes), initial=0)
-    first = {fold.number: start for fold, start in zip(folds, starts)}
-    cells = (
-        encoded.where("NOT held_out")
-        .selectExpr(f"{literal(first)}[fold] AS first", "posexplode(numbers) AS (i, number)")
-        .selectExpr("first + i AS column_no", f"{finite('number')} AS value")
-    )
-    distribution = Distribution.of_cells(cells, names)
-    gaps = distribution.counts.where("value IS NULL").select("column_no", "value")
-    found: list[set] = [set() for _ in names]
-    for column_no, value in distribution.cut_points(CUT_QUANTILES).union(gaps).collect():
-        found[column_no].add(value)
-
-    def layout(fold: Fold, recipe: Recipe) -> Layout:
-        recipe.one_hot.require_model_width()
-        own = found[first[fold.number] :][: len(recipe.numbers)]
-        cuts, has_gaps = [sorted(values - {None}) for values in own], [None in v for v in own]
-        return Layout(cuts, has_gaps, recipe.one_hot.widths)
-
-    return {fold.number: layout(fold, recipe) for fold, recipe in zip(folds, recipes)}
-
-
-def _scores(outcome: Outcome) -> Scores:
+        with binned_rows(self, folds, recipes, self.n_bins) as binned:
+            yield recipes, binned, {fold.number: default_fit(fold) for fold in folds}
+
+
+def _has_enough(run: Run, n_rounds: Future[int] | None) -> bool:
+    return n_rounds is not None and n_rounds.done() and len(run.progress) >= n_rounds.result()
+
+
+def _roll(
+    binned: BinnedRows, fits: dict[int, Fit], n_seats: int, take: NextTrial
+) -> Iterator[tuple[int, list[Scores] | Exception]]:
+    """Keep up to ``n_seats`` trials going, and admit the next one as soon as one ends.
+
+    Trials share the passes of their cohort. Two cohorts take turns on the cores, which would
+    otherwise stand idle while a pass is being scheduled.
+    """
+    with ExitStack() as held:
+        idle = [
+            _Cohort(held.enter_context(Booster(binned, fits, len(seats))), fits, len(seats))
+            for seats in np.array_split(range(n_seats), math.ceil(n_seats / TRIALS_PER_COHORT))
+        ]
+        pool, busy = held.enter_context(ThreadPoolExecutor(len(idle))), {}
+        while True:
+            for cohort in idle:
+                yield from cohort.harvest()
+            for cohort in list(idle):
+                yield from cohort.fill(take)
+                if cohort.live:
+                    idle.remove(cohort)
+                    run_round = inheritable_thread_target(binned.spark)(cohort.booster.run_round)
+                    busy[pool.submit(run_round)] = cohort
+            if not busy:
+                return
+            for finished in wait(busy, return_when=FIRST_COMPLETED).done:
+                finished.result()
+                idle.append(busy.pop(finished))
+
+
+@dataclass(eq=False)
+class _Cohort:
+    """The trials that one booster runs, each as a run per fold."""
+
+    booster: Booster
+    fits: dict[int, Fit]
+    n_seats: int
+    live: dict[int, list[Run]] = field(default_factory=dict)
+
+    def fill(self, take: NextTrial) -> Iterator[tuple[int, Exception]]:
+        """Admit trials while there are seats, and yield those whose settings are refused."""
+        while len(self.live) < self.n_seats and (trial := take()):
+            number, settings = trial[0], trial[1] | {"watch": "held_out"}
+            try:
+                runs = [Run(replace(fit, **settings), settings) for fit in self.fits.values()]
+            except ValueError as error:
+                yield number, error
+                continue
+            self.live[number] = runs
+            for run in runs:
+                self.booster.admit(run)
+
+    def harvest(self) -> Iterator[tuple[int, list[Scores]]]:
+        for number in [n for n, runs in self.live.items() if all(run.ended for run in runs)]:
+            yield number, [_scores(run) for run in self.live.pop(number)]
+
+
+def _steps(layout: Layout, nodes: Block, slots: np.ndarray, n_classes: int) -> np.ndarray:
+    """What a round adds to the margin of each class and row."""
+    return nodes["value"].take(Router(layout, nodes).leaves(slots, n_classes))
+
+
+def _scores(run: Run) -> Scores:
     def of_side(side: np.ndarray) -> Scores:
         n_classes = round(np.sqrt(len(side) - 2))
         return fold_scores(side[2:].reshape(n_classes, -1)) | {"mlogloss": side[0] / side[1]}
 
-    train, scores = map(of_side, outcome.progress[outcome.n_kept - 1])
+    train, scores = map(of_side, run.progress[run.n_kept - 1])
     scores |= {f"train_{name}": train[name] for name in ("mlogloss", "accuracy", "macro_f1")}
     gaps = {f"{m}_gap_points": 100 * (train[m] - scores[m]) for m in ("accuracy", "macro_f1")}
-    return scores | gaps | {"best_round": outcome.n_kept}
+    return scores | gaps | {"best_round": run.n_kept}

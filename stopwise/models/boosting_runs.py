@@ -1,160 +1,178 @@
-"""Growing boosted trees from sums over blocks of rows.
+"""Boosting many fits at once, such as all settings and folds of a search, in shared passes.
 
-Rows stay where they are. For each level of a round's trees, one pass adds up gradient histograms
-of the smaller child of every split, and the larger child's follow by subtraction. Leaf values come
-from the same sums, and a round's losses come with the first pass of the next round. Several fits,
-such as the settings and folds of a search, advance together and share every pass.
+A round takes one pass per level of its deepest tree. The first also applies the last round's trees
+and adds up the losses. Fits join and leave between rounds, so one that stops early makes room for
+the next without holding up the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Mapping, Sequence
-from contextlib import ExitStack
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import SparkSession
 
-from stopwise.models import boosting_trees as trees
-from stopwise.models.blocks import Block, Blocks, subset
-from stopwise.models.boosting_trees import Fit
-from stopwise.sources import workspace
-
-ROUNDS_PER_CHECKPOINT = 5
-# Histogram slots that one pass fills. More nodes than that are grown part by part, depth first.
-SLOTS_PER_PASS = 1_000_000
-
-# By the number of each fit, a function of what that fit holds of a block.
-Steps = Mapping[int, Callable[[Block], Block]]
-
-
-class Outcome(NamedTuple):
-    """``Fit.progress`` after every round that was run, and how many of the rounds to keep."""
-
-    progress: np.ndarray
-    n_kept: int
-
-
-class SpreadRows:
-    """Blocks all over the cluster. Only their latest state and checkpoint are kept."""
-
-    def __init__(self, spark: SparkSession, blocks: Blocks) -> None:
-        self._spark, self._blocks, self._n_changes = spark, blocks, 0
-        self._latest, self._earlier, self._saved = ExitStack(), ExitStack(), ExitStack()
-
-    def change(self, function: Callable[[Block], Block]) -> None:
-        self._earlier.enter_context(self._latest.pop_all())
-        self._blocks = self._latest.enter_context(Blocks(self._blocks.rdd.map(function)))
-        if self._n_changes % ROUNDS_PER_CHECKPOINT == 0:
-            self._earlier.enter_context(self._saved.pop_all())
-            self._saved.enter_context(workspace.scratch_checkpoint(self._spark, self._blocks.rdd))
-        self._n_changes += 1
-
-    def total(self, summaries: Steps) -> dict[int, Block]:
-        """Each fit's sums over all its rows, in one pass."""
-        with self._earlier:
-            sums = self._blocks.total(partial(_summarise, summaries))
-        by_fit: dict[int, Block] = {i: {} for i in summaries}
-        for (i, name), values in sums.items():
-            by_fit[i][name] = values
-        return by_fit
-
-    def close(self) -> None:
-        self._earlier.close()
-        self._latest.close()
-        self._saved.close()
-
-
-def _at_start(fits: Sequence[Fit], encoded: Block) -> dict[int, Block]:
-    folds = {fold: subset(encoded, encoded["fold"] == fold) for fold in np.unique(encoded["fold"])}
-    return {i: fit.at_start(folds[fit.fold]) for i, fit in enumerate(fits) if fit.fold in folds}
-
-
-def _apply(steps: Steps, held: Mapping[int, Block]) -> dict[int, Block]:
-    return {i: step(held[i]) for i, step in steps.items() if i in held}
-
-
-def _summarise(summaries: Steps, held: Mapping[int, Block]) -> dict[tuple[int, str], np.ndarray]:
-    return {(i, name): sums[name] for i, sums in _apply(summaries, held).items() for name in sums}
-
-
-def boost(
-    fits: Sequence[Fit], rows: SpreadRows, take: Callable[[np.ndarray], None] = lambda _: None
-) -> list[Outcome]:
-    """Run each fit's rounds on the rows of its fold, and hand every node table to ``take``."""
-    running, round_no = dict(enumerate(fits)), 0
-    progress, n_kept = [[] for _ in fits], [0] * len(fits)
-    rows.change(partial(_at_start, fits))
-    sums = rows.total({i: fit.summary for i, fit in running.items()})
-    smaller = [_right_is_smaller(fit, sums[i]) for i, fit in running.items()]
-
-    while running:
-        round_no, n_slots = round_no + 1, SLOTS_PER_PASS // len(running)
-        grown = _grow_together(
-            {i: _grow(fits[i], round_no, sums[i]["roots"], smaller[i], n_slots) for i in running},
-            rows,
+from stopwise.models.base import Settings
+from stopwise.models.blocks import Block
+from stopwise.models.boosting_splits import Grove, add_up, joined, pack, with_cover
+from stopwise.models.boosting_trees import Fit, FoldRows
+from stopwise.models.passes import Orders, Passes, lanes_to_fill
+from stopwise.models.slots import BinnedRows
+
+# Histogram slots that a task fills in one pass, and those that it holds unpacked at one time. More
+# nodes than that are grown part by part, depth first.
+SLOTS_PER_PASS = 16_000_000
+_SLOTS_PER_GROVE = 1_000_000
+
+
+@dataclass(eq=False)
+class Run:
+    """A fit in progress: ``FoldRows.progress`` after each round, and how many rounds to keep.
+
+    If its trees are wanted, each round's node table is handed to ``take``.
+    """
+
+    fit: Fit
+    settings: Settings
+    take: Callable[[np.ndarray], None] | None = None
+    progress: list[np.ndarray] = field(default_factory=list)
+    n_kept: int = 0
+    trees: np.ndarray | None = None
+
+    @property
+    def ended(self) -> bool:
+        patience = np.inf if self.fit.patience is None else max(1, self.fit.patience)
+        return len(self.progress) >= min(self.fit.rounds, self.n_kept + patience)
+
+    def record(self, sums: Block) -> None:
+        """Take in how the latest trees did."""
+        self.progress.append(sums["progress"])
+        if self.take is not None:
+            self.take(with_cover(self.trees, sums["leaf_weights"], self.fit.max_depth))
+        loss = ["train", "held_out"].index(self.fit.watch), 0
+        improved = not self.n_kept or self.progress[-1][loss] < self.progress[self.n_kept - 1][loss]
+        if improved or self.fit.patience is None:
+            self.n_kept = len(self.progress)
+
+
+class Booster:
+    """Has ``n_seats`` seats for each fold, and advances the runs in them round by round."""
+
+    def __init__(self, rows: BinnedRows, fits: Mapping[int, Fit], n_seats: int) -> None:
+        self._folds, self._n_seats, self._runs = list(fits), n_seats, {}
+        self._n_classes = fits[self._folds[0]].n_classes
+        n_lanes = min(lanes_to_fill(rows.blocks.rdd), len(fits) * n_seats)
+        self._passes = Passes(rows.spark, rows.blocks.rdd, _Work(fits), n_lanes)
+
+    def __enter__(self) -> Booster:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._passes.__exit__(*error)
+
+    def admit(self, run: Run) -> None:
+        """Seats are numbered fold by fold, so that a lane needs few folds' views of a block."""
+        first = self._folds.index(run.fit.view.fold) * self._n_seats
+        self._runs[min(set(range(first, first + self._n_seats)) - self._runs.keys())] = run
+
+    def run_round(self) -> None:
+        """Score every run's latest trees, and grow the next ones of those that go on."""
+        runs, n_classes = dict(sorted(self._runs.items())), self._n_classes
+        self._passes.advance(
+            self._by_lane(
+                (seat, (seat, run.fit.view.fold, run.trees, run.take is not None))
+                for seat, run in runs.items()
+            )
         )
-        steps = {i: partial(fit.after_round, round_no, grown[i]) for i, fit in running.items()}
-        rows.change(partial(_apply, steps))
-        sums = rows.total({i: fit.summary for i, fit in running.items()})
-        for i, fit in list(running.items()):
-            take(trees.with_cover(grown[i], sums[i]["leaf_weights"], fit.max_depth))
-            progress[i].append(sums[i]["progress"])
-            loss = ["train", "held_out"].index(fit.watch), 0
-            improved = not n_kept[i] or progress[i][-1][loss] < progress[i][n_kept[i] - 1][loss]
-            if kept := fit.patience is None or improved:
-                n_kept[i] = round_no
-            if round_no >= fit.rounds or (not kept and round_no - n_kept[i] >= fit.patience):
-                del running[i]
-    return [Outcome(np.array(rounds), n) for rounds, n in zip(progress, n_kept)]
-
-
-def _right_is_smaller(fit: Fit, sums: Block) -> np.ndarray:
-    """Which child is smaller is only a matter of speed, so the root's shares serve all nodes."""
-    rows_below = np.cumsum([0, *sums["slot_rows"]])
-    left_rows = rows_below[fit.layout.high] - rows_below[fit.layout.low]
-    return 2 * left_rows > sums["progress"][0, 2:].sum()
-
-
-def _grow_together(growing: Mapping[int, Generator], rows: SpreadRows) -> dict[int, np.ndarray]:
-    grown, answers = {}, dict.fromkeys(growing)
-    while answers:
-        wanted = {}
-        for i, sums in answers.items():
-            try:
-                wanted[i] = growing[i].send(sums)
-            except StopIteration as finished:
-                grown[i] = finished.value
-        answers = rows.total(wanted) if wanted else {}
-    return grown
-
-
-def _grow(
-    fit: Fit, round_no: int, roots: np.ndarray, right_is_smaller: np.ndarray, n_slots: int
-) -> Generator[Callable[[Block], Block], Block, np.ndarray]:
-    """Yields each summary that a round needs, is sent its sums, and returns the round's nodes."""
-    offered, at_once = fit.offered_splits(round_no), n_slots // roots.shape[1] + 1
-    frontier = np.arange(len(roots))
-    nodes = fit.leaves(frontier, roots[:, : fit.layout.starts[1]].sum(axis=1))
-    waiting = [(frontier, roots, 1)]
-    while waiting:
-        frontier, histograms, depth = waiting.pop()
-        found = trees.best_splits(fit, histograms, offered[nodes["label"][frontier]])
-        nodes, split = trees.add_level(fit, nodes, frontier, found)
-
-        sides = np.column_stack([found["left"], found["total"] - found["left"]])
-        can_split = split[:, None] & (sides.imag >= 2 * fit.min_child_weight)
-        parents = np.flatnonzero(can_split.any(axis=1))
-        if depth == fit.max_depth or not len(parents):
-            continue
-        left, small = nodes["left"][frontier[parents]], right_is_smaller[found["split"][parents]]
-        router = trees.Router(fit.layout, nodes)
-        counted = (yield partial(trees.histograms, router, left + small))["nodes"]
-
-        children = np.concatenate([left + small, left + ~small])
-        both = np.concatenate([counted, histograms[parents] - counted])
-        going = np.flatnonzero(can_split[np.tile(parents, 2), children - np.tile(left, 2)])
-        for part in np.split(going, range(at_once, len(going), at_once)):
-            waiting.append((children[part], both[part], depth + 1))
-    return nodes
+        n_groves = max(1, min(n_classes, self._passes.n_tasks // len(runs)))
+        n_slots = SLOTS_PER_PASS * self._passes.n_lanes // (len(runs) * n_groves)
+        plans = [
+            _plan(seat, run, range(share, n_classes, n_groves), min(n_slots, _SLOTS_PER_GROVE))
+            for seat, run in runs.items()
+            for share in range(n_groves)
+        ]
+        answers = self._passes.reduce(self._by_lane((k, (*p, None)) for k, p in enumerate(plans)))
+        for first, (seat, run) in zip(range(0, len(plans), n_groves), runs.items()):
+            if run.trees is not None:
+                run.record(answers[first])
+            if run.ended:
+                del self._runs[seat]
+
+        while wanted := [
+            (key, (*plan, answers[key]["wanted"]))
+            for key, plan in enumerate(plans)
+            if "wanted" in answers[key] and plan[0] in self._runs
+        ]:
+            answers |= self._passes.reduce(self._by_lane(wanted), carry=True)
+        for first, run in zip(range(0, len(plans), n_groves), runs.values()):
+            if not run.ended:
+                groves = [answers[first + share]["nodes"] for share in range(n_groves)]
+                run.trees = joined(groves, n_classes) if run.take or n_groves > 1 else groves[0]
+
+    def _by_lane(self, orders: Iterator[tuple[int, tuple]]) -> list[Orders]:
+        """Every order begins with its seat, and a seat always lies in the same lane."""
+        lanes: list[dict] = [{} for _ in range(self._passes.n_lanes)]
+        for key, order in orders:
+            lanes[order[0] * len(lanes) // (len(self._folds) * self._n_seats)][key] = order
+        return lanes
+
+
+def _plan(seat: int, run: Run, labels: range, n_slots: int) -> tuple:
+    """What the tasks must know of a grove. An order adds the paths to count, or None for roots."""
+    at_once = n_slots // run.fit.layout.n_slots + 1
+    return seat, run.fit.view.fold, run.settings, len(run.progress) + 1, labels, at_once
+
+
+@dataclass(frozen=True)
+class _Work:
+    """The tasks' side. A state is filed under its seat, and a sum is histograms and other arrays."""
+
+    fits: Mapping[int, Fit]
+
+    def advance(self, orders: Orders, block: Block, state: dict) -> dict:
+        return {
+            seat: rows.at_start(self.fits[fold])
+            if trees is None
+            else rows.after_round(state[seat], trees, weigh_leaves)
+            for rows, _, (seat, fold, trees, weigh_leaves) in self._with_rows(orders, block)
+        }
+
+    def count(self, orders: Orders, block: Block, state: dict) -> Iterator[tuple[int, tuple]]:
+        for rows, key, order in self._with_rows(orders, block):
+            seat, fold, settings, round_no, labels, _, paths = order
+            fit, log_p, sums = replace(self.fits[fold], **settings), state[seat]["log_p"], {}
+            if paths is not None:
+                yield key, (pack(rows.histograms(fit, round_no, log_p, paths)), sums)
+                continue
+            if labels.start == 0:
+                roots = rows.root_histograms(fit, round_no, log_p)
+                sums = {"progress": rows.progress(log_p)}
+                sums["leaf_weights"] = state[seat].get("leaf_weights", 0)
+            yield key, (pack(np.ascontiguousarray(roots[labels.start :: labels.step])), sums)
+
+    def merge(self, parts: list[tuple]) -> tuple:
+        counted, sums = self._total(parts)
+        return pack(counted), sums
+
+    def choose(self, order: tuple, parts: list[tuple], carried: dict | None) -> tuple[Block, dict]:
+        _, fold, settings, round_no, labels, at_once, paths = order
+        fit, (counted, sums) = replace(self.fits[fold], **settings), self._total(parts)
+        if paths is None:
+            grove = Grove.plant(fit, round_no, labels, counted, at_once)
+        else:
+            grove = Grove(**carried)
+            grove.deepen(fit, counted, at_once)
+        if grove.wanted is None:
+            return sums | {"nodes": grove.nodes}, {}
+        return sums | {"wanted": grove.wanted}, vars(grove)
+
+    def _with_rows(self, orders: Orders, block: Block) -> Iterator[tuple[FoldRows, int, tuple]]:
+        for fold, own in groupby(orders.items(), lambda item: item[1][1]):
+            rows = FoldRows(self.fits[fold], block)
+            yield from ((rows, key, order) for key, order in own)
+
+    @staticmethod
+    def _total(parts: list[tuple]) -> tuple[np.ndarray, Block]:
+        histograms, others = zip(*parts)
+        return add_up(histograms), {name: sum(each[name] for each in others) for name in others[0]}

@@ -1,92 +1,39 @@
-"""The arithmetic of softmax boosting on one block of rows (Chen and Guestrin 2016).
+"""The sums that softmax boosting takes over one block of rows (Chen and Guestrin 2016).
 
-Every input column is cut into slots, and every split asks whether a row's slot lies in a range. A
-gradient and its hessian are kept together as one complex number, to 26 binary places, which makes
-their sums the same however the rows are divided over tasks.
-
-The trees of a round, one per class, share a node table whose first rows are the roots and in which
-a node's right child follows its left one.
+A fit's state is the log probability of every class and row, in four bytes each. A gradient and its
+hessian are whole multiples of 2**-26, which makes their sums the same however the rows are divided
+over tasks. The two are added together, as the parts of one complex number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 
 from stopwise.models.base import confusion
 from stopwise.models.blocks import Block
+from stopwise.models.slots import Layout, Router, SlotView
 
-NODE = np.dtype(
-    [
-        ("label", "i4"),
-        ("left", "i4"),
-        ("split", "i4"),
-        ("value", "f8"),
-        ("cover", "f8"),
-        ("gain", "f8"),
-    ]
-)
-SPLIT = np.dtype([("split", "i8"), ("gain", "f8"), ("left", "c16"), ("total", "c16")])
-
-LEAF_PENALTY = 1.0
-_GRID = 2.0**26
-_SMALLEST_GAIN = 1e-6
+GRID = 2.0**26
 # Array elements that are worked on at a time, so that temporaries stay in the processor's cache.
-_CHUNK = 1 << 15
-
-
-class Layout:
-    """The slots of all columns in one sequence, and the splits that can be made on them.
-
-    A column's first slot is for a missing number, or for a level without an indicator. Split s
-    sends a row left if its slot in ``column[s]`` is in ``[low[s], high[s])``; ``feature[s]`` is the
-    number or indicator that this tests.
-    """
-
-    def __init__(
-        self, cuts: Sequence[Sequence[float]], has_gaps: Sequence[bool], widths: Sequence[int]
-    ) -> None:
-        self.cuts, self.has_gaps, self.widths = cuts, has_gaps, widths
-        sizes = [len(limits) + 2 for limits in cuts] + [width + 1 for width in widths]
-        self.starts = np.cumsum([0, *(sizes or [1])])
-        self.n_slots = int(self.starts[-1])
-        self.n_features = len(cuts) + sum(widths)
-        splits = []
-        for j, (start, size) in enumerate(zip(self.starts, sizes[: len(cuts)])):
-            # Gaps go right, and where training has gaps they may go left instead.
-            splits += [(j, j, start + 1, high) for high in range(start + 2, start + size)]
-            if has_gaps[j]:
-                splits += [(j, j, start, high) for high in range(start + 1, start + size)]
-        feature = len(cuts)
-        for j, width in enumerate(widths, len(cuts)):
-            slot = self.starts[j] + 1
-            splits += [(j, feature + i, slot + i, slot + i + 1) for i in range(width)]
-            feature += width
-        table = np.array(splits or [(0, 0, 0, 0)], np.int32)
-        self.column, self.feature, self.low, self.high = table.T.copy()
-
-    def slots(self, block: Block) -> np.ndarray:
-        """The slot of every row in every column."""
-        numbers, positions = block["numbers"], block["positions"]
-        own = np.zeros((len(numbers), len(self.starts) - 1), np.int64)
-        for j, limits in enumerate(self.cuts):
-            values = numbers[:, j]
-            own[:, j] = np.where(np.isfinite(values), np.searchsorted(limits, values) + 1, 0)
-        firsts = np.cumsum([0, *self.widths])[:-1]
-        texts = slice(len(self.cuts), len(self.cuts) + len(self.widths))
-        own[:, texts] = np.where(positions < 0, 0, positions - firsts + 1)
-        return (own + self.starts[:-1]).astype(np.min_scalar_type(self.n_slots))
+CHUNK = 1 << 15
+# Rows of one slot that are added in one step. So many gradients below 2 fit into 32 bits.
+_BUNDLE = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """One model to boost. It stops after ``patience`` rounds without a lower loss on ``watch``."""
+    """One model to boost. It stops after ``patience`` rounds without a lower loss on ``watch``.
 
-    fold: int
-    layout: Layout
+    ``unlisted`` is a slot of each column that histograms leave out, and ``right_is_smaller`` tells
+    for each split which child to count. Both only save time.
+    """
+
+    view: SlotView
+    unlisted: np.ndarray
+    right_is_smaller: np.ndarray
     class_weights: np.ndarray
     base_margins: np.ndarray
     seed: int
@@ -103,75 +50,30 @@ class Fit:
     def __post_init__(self) -> None:
         if self.max_depth < 1 or self.rounds < 1:
             raise ValueError("boosting needs a depth and a number of rounds of at least 1")
-
-    def offered_splits(self, round_no: int) -> np.ndarray:
-        """For the tree of each class, which splits use the features that it drew."""
-        n_features = max(1, self.layout.n_features)
-        last = max(1, round(self.colsample_bytree * n_features)) - 1
-        random = np.random.default_rng([self.seed, round_no, 0])
-        lots = random.random((len(self.class_weights), n_features))
-        return (lots <= np.partition(lots, last)[:, [last]]).take(self.layout.feature, axis=1)
-
-    def at_start(self, encoded: Block) -> Block:
-        """What a fit holds of a block: its slots, and the margins and gradients by class and row."""
-        block = {name: encoded[name] for name in ("held_out", "label", "draw")}
-        margins = np.tile(self.base_margins[:, None], len(block["label"]))
-        return self._for_round(1, block | {"slots": self.layout.slots(encoded), "margins": margins})
-
-    def after_round(self, round_no: int, nodes: np.ndarray, block: Block) -> Block:
-        reached = Router(self.layout, nodes).leaves(block["slots"], len(self.class_weights))
-        weights = np.tile(self._row_weights(block), len(reached))
-        changed = {
-            "margins": block["margins"] + nodes["value"].take(reached),
-            "leaf_weights": np.bincount(reached.ravel(), weights, len(nodes)),
-        }
-        return self._for_round(round_no + 1, block | changed)
-
-    def _row_weights(self, block: Block) -> np.ndarray:
-        return _on_grid(np.where(block["held_out"], 0.0, self.class_weights[block["label"]]))
-
-    def _for_round(self, round_no: int, block: Block) -> Block:
-        """Set the gradients. They are 0 for held-out rows and those that a tree does not draw."""
-        p, weight = softmax(block["margins"]), self._row_weights(block)
-        if self.subsample < 1:
-            random = np.random.default_rng([self.seed, round_no, 1])
-            odd = random.integers(2**62, size=(len(p), 1)) * 2 + 1
-            weight = weight * (block["draw"] * odd * 2.0**-64 + 0.5 < self.subsample)
-        is_class = block["label"] == np.arange(len(p))[:, None]
-        pairs = np.stack([weight * (p - is_class), 2 * weight * p * (1 - p)], axis=-1)
-        return block | {"gradients": _on_grid(pairs), "walk": None}
-
-    def summary(self, block: Block) -> dict[str, np.ndarray]:
-        """How the last round ended, and the histograms with which the next one begins."""
-        sums = {"progress": self.progress(block), "roots": _root_histograms(self.layout, block)}
-        if "leaf_weights" in block:
-            return sums | {"leaf_weights": block["leaf_weights"]}
-        trained = block["slots"][~block["held_out"]].ravel()
-        return sums | {"slot_rows": np.bincount(trained, minlength=self.layout.n_slots)}
-
-    def leaves(self, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """New leaves, each with a damped Newton step for its summed gradients."""
-        nodes = np.zeros(len(labels), NODE)
-        nodes["label"], nodes["left"] = labels, -1
-        nodes["value"] = -self.eta * sums.real / (sums.imag + LEAF_PENALTY)
-        return nodes
-
-    def progress(self, block: Block) -> np.ndarray:
-        """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
-        margins, label = block["margins"], block["label"]
-        shifted = margins - margins.max(axis=0)
-        loss = np.log(np.exp(shifted).sum(axis=0)) - shifted[label, np.arange(len(label))]
-        weight = np.where(block["held_out"], 1.0, self.class_weights[label])
-        loss, answers = _on_grid(weight * loss), margins.argmax(axis=0)
-        sides = []
-        for side in (~block["held_out"], block["held_out"]):
-            counts = confusion(label[side], answers[side], len(margins))
-            sides.append([loss[side].sum(), weight[side].sum(), *counts.ravel()])
-        return np.array(sides)
-
-
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * _GRID) * (1 / _GRID)
+        if not (0 < self.subsample <= 1 and 0 < self.colsample_bytree <= 1):
+            raise ValueError("the shares of rows and features must be above 0 and at most 1")
+
+    @classmethod
+    def of(
+        cls, view: SlotView, slot_rows: np.ndarray, weights: np.ndarray, sizes: list[int], seed: int
+    ) -> Fit:
+        """A fold's fit with the default settings, from its training rows per slot and per class."""
+        layout, totals = view.layout, np.maximum(weights * sizes, 0.5)
+        fullest = layout.starts[:-1] + [n.argmax() for n in np.split(slot_rows, layout.starts[1:-1])]
+        # The first column is listed in full, as its sum tells what the others lack.
+        fullest[0] = layout.n_slots
+        below = np.cumsum([0, *slot_rows])
+        right_is_smaller = 2 * (below[layout.high] - below[layout.low]) > sum(sizes)
+        margins = np.log(totals / totals.sum())
+        return cls(view, fullest.astype(layout.slot_type), right_is_smaller, weights, margins, seed)
+
+    @property
+    def layout(self) -> Layout:
+        return self.view.layout
+
+    @property
+    def n_classes(self) -> int:
+        return len(self.class_weights)
 
 
 def softmax(margins: np.ndarray) -> np.ndarray:
@@ -180,129 +82,123 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-class Router:
-    """Moves rows down the trees of a round. A leaf leads to itself."""
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * GRID) * (1 / GRID)
+
 
-    def __init__(self, layout: Layout, nodes: np.ndarray | Block) -> None:
-        split, self.is_split, self.n_slots = nodes["split"], nodes["left"] >= 0, layout.n_slots
-        slot_type, self.column = np.min_scalar_type(layout.n_slots), layout.column[split]
-        self.low = layout.low[split].astype(slot_type)
-        self.span = (self.is_split * (layout.high[split] - layout.low[split])).astype(slot_type)
-        self.right = np.where(self.is_split, nodes["left"] + 1, np.arange(len(split)))
+class FoldRows:
+    """A block as one fold sees it. All fits of that fold share it for the length of a pass."""
 
-    def descend(self, slots: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
-        """Move each of the rows on from the node ``at`` to a leaf."""
-        moving = np.flatnonzero(self.is_split.take(at))
-        here, starts = at.take(moving), rows.take(moving) * slots.shape[1]
-        while len(moving):
-            # Slots are unsigned, so one below the range wraps around to above it.
-            slot = slots.take(starts + self.column.take(here))
-            here = self.right.take(here) - (slot - self.low.take(here) < self.span.take(here))
-            at[moving], going = here, np.flatnonzero(self.is_split.take(here))
-            moving, here, starts = moving.take(going), here.take(going), starts.take(going)
+    def __init__(self, fit: Fit, block: Block) -> None:
+        self.layout, self.unlisted, self.slots = fit.layout, fit.unlisted, fit.view(block)
+        self.label, self.draw, self.trained = block["label"], block["draw"], fit.view.trains_on(block)
+        self.weight = _on_grid(fit.class_weights)[self.label] * self.trained
 
-    def leaves(self, slots: np.ndarray, n_classes: int) -> np.ndarray:
-        """The leaf that each row reaches in the tree of each class."""
-        at, rows = np.indices((n_classes, len(slots)))
-        self.descend(slots, rows.ravel(), at.ravel())
-        return at
+    def at_start(self, fit: Fit) -> Block:
+        return {"log_p": np.tile(fit.base_margins.astype(np.float32)[:, None], len(self.label))}
 
+    def after_round(self, state: Block, nodes: np.ndarray, weigh_leaves: bool) -> Block:
+        reached = Router(self.layout, nodes).leaves(self.slots, len(state["log_p"]))
+        margins = state["log_p"] + nodes["value"].take(reached)
+        margins -= margins.max(axis=0)
+        margins -= np.log(np.exp(margins).sum(axis=0))
+        state = {"log_p": margins.astype(np.float32)}
+        if weigh_leaves:
+            weights = np.tile(self.weight, len(reached))
+            state["leaf_weights"] = np.bincount(reached.ravel(), weights, len(nodes))
+        return state
 
-def _root_histograms(layout: Layout, block: Block) -> np.ndarray:
-    """All roots hold all rows, so they share one listing of the rows by slot.
+    def progress(self, log_p: np.ndarray) -> np.ndarray:
+        """For training and for held-out rows: summed loss, summed weight, and confusion counts."""
+        weight, answers = np.where(self.trained, self.weight, 1.0), log_p.argmax(axis=0)
+        loss = _on_grid(-weight * log_p[self.label, np.arange(len(weight))])
+        sides = []
+        for side in (self.trained, ~self.trained):
+            counts = confusion(self.label[side], answers[side], len(log_p))
+            sides.append(np.append([loss @ side, weight @ side], counts))
+        return np.array(sides)
 
-    It leaves out each column's fullest slot, which gets what the others leave of the total.
-    """
-    if "by_slot" not in block:
-        trained = np.flatnonzero(~block["held_out"])
-        cells = block["slots"][trained].ravel()
-        counts = np.bincount(cells, minlength=layout.n_slots)
-        fullest = [start + counts[start:stop].argmax() for start, stop in pairwise(layout.starts)]
-        counts[fullest] = 0
-        listed = np.flatnonzero(counts.take(cells))
-        listed = listed[np.argsort(cells[listed], kind="stable")]
-        block["by_slot"] = trained[listed // block["slots"].shape[1]], counts, fullest
-
-    rows, counts, fullest = block["by_slot"]
-    gradients, filled = block["gradients"].view(complex)[..., 0], np.flatnonzero(counts)
-    sums, starts = np.zeros((len(gradients), layout.n_slots), complex), np.cumsum(counts) - counts
-    for of_class, values in zip(sums, gradients):
-        of_class[filled] = np.add.reduceat(values.take(rows), starts[filled])
-    listed_sums = np.add.reduceat(sums, layout.starts[:-1], axis=1)
-    sums[:, fullest] = gradients.sum(axis=1, keepdims=True) - listed_sums
-    return sums
-
-
-def histograms(router: Router, wanted: np.ndarray, block: Block) -> dict[str, np.ndarray]:
-    """A block's summed gradients per slot, for some of the trees' present leaves."""
-    gradients, slots = block["gradients"].view(complex)[..., 0], block["slots"]
-    if block["walk"] is None:
-        at, rows = (index.copy() for index in np.nonzero(gradients != 0))
-        block["walk"] = at, rows, gradients[at, rows]
-    at, rows, values = block["walk"]
-    router.descend(slots, rows, at)
-
-    offset_of = np.full(len(router.right), -1)
-    offset_of[wanted] = np.arange(len(wanted)) * router.n_slots
-    chosen = np.flatnonzero((offset_of >= 0).take(at))
-    sums = np.zeros(len(wanted) * router.n_slots, complex)
-    for part in np.split(chosen, range(_CHUNK // 8, len(chosen), _CHUNK // 8)):
-        offsets, own = offset_of.take(at.take(part)), values.take(part)
-        for column in slots.take(rows.take(part), axis=0).T:
-            np.add.at(sums, offsets + column, own)
-    return {"nodes": sums.reshape(len(wanted), -1)}
-
-
-def best_splits(fit: Fit, histograms: np.ndarray, offered: np.ndarray) -> np.ndarray:
-    """For each node, the offered split that lowers the loss most, the first on ties."""
-    layout, lightest = fit.layout, max(fit.min_child_weight, 1 / _GRID)
-    found = np.zeros(len(histograms), SPLIT)
-    step = _CHUNK // (2 * len(layout.low)) + 1
-    for i in range(0, len(found), step):
-        part = found[i : i + step]
-        running = np.zeros((len(part), layout.n_slots + 1), complex)
-        np.cumsum(histograms[i : i + step], axis=1, out=running[:, 1:])
-        total = running[:, layout.starts[1:2]]
-        left = running.take(layout.high, axis=1)
-        left -= running.take(layout.low, axis=1)
-        # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
-        g, h = left.real.copy(), left.imag + LEAF_PENALTY
-        other = total.imag + 2 * LEAF_PENALTY - h
-        allowed = np.minimum(h, other) >= lightest + LEAF_PENALTY
-        g -= h * (total.real / (total.imag + 2 * LEAF_PENALTY))
-        g *= g
-        g /= h * other
-        g *= allowed & offered[i : i + step]
-        best = (np.arange(len(part)), g.argmax(axis=1))
-        left, total = left[best], total[:, 0]
-        part["split"], part["left"], part["total"] = best[1], left, total
-        part["gain"] = (g[best] > 0) * (
-            _strength(left) + _strength(total - left) - _strength(total)
-        )
-    return found
-
-
-def _strength(sums: np.ndarray) -> np.ndarray:
-    return sums.real * sums.real / (sums.imag + LEAF_PENALTY)
-
-
-def add_level(
-    fit: Fit, nodes: np.ndarray, frontier: np.ndarray, found: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Make the splits that gain enough. Returns all nodes, and which of the frontier were split."""
-    split = found["gain"] > max(fit.gamma, _SMALLEST_GAIN)
-    parents, found = frontier[split], found[split]
-    sides = np.column_stack([found["left"], found["total"] - found["left"]])
-    grown = np.concatenate([nodes, fit.leaves(nodes["label"][parents].repeat(2), sides.ravel())])
-    grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-    grown["split"][parents], grown["gain"][parents] = found["split"], found["gain"]
-    return grown, split
-
-
-def with_cover(nodes: np.ndarray, leaf_weights: np.ndarray, max_depth: int) -> np.ndarray:
-    """The finished trees, with the weight of the training rows that pass through each node."""
-    nodes, inner = nodes.copy(), np.flatnonzero(nodes["left"] >= 0)
-    nodes["cover"], left = leaf_weights, nodes["left"][inner]
-    for _ in range(max_depth):
-        nodes["cover"][inner] = nodes["cover"][left] + nodes["cover"][left + 1]
-    return nodes
+    def root_histograms(self, fit: Fit, round_no: int, log_p: np.ndarray) -> np.ndarray:
+        """The sums per slot for the tree of every class, in units of the grid."""
+        labels, every_row = np.arange(fit.n_classes)[:, None], slice(None)
+        weight = self.weight * self._drawn(fit, round_no, labels, every_row)
+        kind = np.int32 if fit.class_weights.max() * GRID * _BUNDLE < 2**31 else np.int64
+        by_row = np.zeros((len(self.label) + 1, fit.n_classes, 2), kind)
+        by_row[:-1].T[0], by_row[:-1].T[1] = _gradients(log_p, self.label == labels, weight)
+
+        (bundles, slots), offsets = self._by_slot, labels.T * self.layout.n_slots
+        sums = np.zeros(fit.n_classes * self.layout.n_slots, complex)
+        step = 2 * CHUNK // (_BUNDLE * fit.n_classes) + 1
+        for i in range(0, len(slots), step):
+            added = np.add.reduce(by_row.take(bundles[:, i : i + step], axis=0), dtype=kind)
+            cells = slots[i : i + step, None] + offsets
+            np.add.at(sums, cells.ravel(), added.astype(float).view(complex).ravel())
+        return sums.reshape(fit.n_classes, -1)
+
+    def histograms(self, fit: Fit, round_no: int, log_p: np.ndarray, paths: np.ndarray) -> np.ndarray:
+        """The same for some nodes of one depth.
+
+        A node's path is its class, followed by twice each split on the way to it, plus 1 for right.
+        Testing whole columns against those splits is quicker than storing every row's node.
+        """
+        node, rows = self._members(paths[:, 1:])
+        labels = paths[:, 0].take(node)
+        if fit.subsample < 1:
+            drawn = np.flatnonzero(self._drawn(fit, round_no, labels, rows))
+            node, rows, labels = node.take(drawn), rows.take(drawn), labels.take(drawn)
+        values, is_class = np.empty(len(rows), complex), self.label.take(rows) == labels
+        values.real, values.imag = _gradients(log_p[labels, rows], is_class, self.weight.take(rows))
+
+        sums, offsets = np.zeros(len(paths) * self.layout.n_slots, complex), node * self.layout.n_slots
+        step = CHUNK // self.layout.n_columns + 1
+        for i in range(0, len(rows), step):
+            part = slice(i, i + step)
+            cells = self.slots.take(rows[part], axis=0)
+            listed = np.flatnonzero(cells != self.unlisted)
+            ends = listed.searchsorted(np.arange(0, cells.size + 1, cells.shape[1]))
+            sizes = ends[1:] - ends[:-1]
+            places = offsets[part].repeat(sizes) + cells.take(listed)
+            np.add.at(sums, places, values[part].repeat(sizes))
+        return sums.reshape(len(paths), -1)
+
+    def _members(self, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a node and a training row that takes all its turns."""
+        splits = np.unique(turns >> 1)
+        low, span = self.layout.ranges(splits[:, None])
+        left = np.packbits(self._columns[self.layout.column[splits]] - low < span, axis=1)
+        sides = np.stack([left, ~left], axis=1) & np.packbits(self.trained)
+        inside = np.bitwise_and.reduce(sides[splits.searchsorted(turns.T >> 1), turns.T & 1])
+        pairs = np.flatnonzero(np.unpackbits(inside).view(bool))
+        node = pairs // (8 * inside.shape[1])
+        return node, pairs - node * (8 * inside.shape[1])
+
+    def _drawn(self, fit: Fit, round_no: int, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether each row is in the sample of that class's tree."""
+        odd = np.random.default_rng([fit.seed, round_no, 1]).integers(2**62, size=fit.n_classes)
+        return self.draw[rows] * (2 * odd + 1)[labels] <= int(fit.subsample * 2**64) - 2**63 - 1
+
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        return self.slots.T.copy()
+
+    @cached_property
+    def _by_slot(self) -> tuple[np.ndarray, np.ndarray]:
+        """The training rows of each slot as columns of a matrix, and the slot of each column.
+
+        A slot's last column is filled up with the row after the last.
+        """
+        listed = np.flatnonzero((self.slots != self.unlisted) & self.trained[:, None])
+        cells = self.slots.take(listed)
+        sizes = np.bincount(cells, minlength=self.layout.n_slots)
+        spare = -sizes % _BUNDLE
+        rows = np.full(len(cells) + spare.sum(), len(self.label))
+        places = np.arange(len(cells)) + (np.cumsum(spare) - spare).repeat(sizes)
+        rows[places] = listed.take(cells.argsort(kind="stable")) // self.layout.n_columns
+        slots = np.arange(len(sizes)).repeat((sizes + spare) // _BUNDLE)
+        return rows.reshape(-1, _BUNDLE).T.copy(), slots
+
+
+def _gradients(log_p: np.ndarray, is_class: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hessian is rounded up, so that a slot whose hessians sum to 0 has no rows."""
+    p, weight = np.exp(log_p, dtype=float), weight * GRID
+    return np.rint(weight * (p - is_class)), np.ceil(weight * (2 * p * (1 - p) + 1e-16))

@@ -1,109 +1,142 @@
-"""The nodes of many trees as a table, from which rows are scored a bounded number at a time."""
+"""The nodes of many trees as a Parquet table, through which scoring tasks stream file by file.
+
+The files are written and read with pyarrow, so their folder must be one that pyarrow can open.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.models.blocks import Block, as_block, score_rows, subset
+from stopwise.models.blocks import INPUTS, Block, as_block, scored_schema, subset, with_scores
+from stopwise.models.slots import Layout
 from stopwise.sources import workspace
 
-# The most nodes that are collected and broadcast at once, unless a single set has more.
-NODES_AT_ONCE = 1_000_000
-_CARRIED = "numbers array<double>, positions array<int>, sums array<double>"
+# The most nodes in a file, and so in a task's memory, unless a single set has more.
+NODES_AT_ONCE = 500_000
+# A task gathers this many rows before it goes through the files, which spreads the cost of that.
+_ROWS_AT_ONCE = 30_000
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Sets of trees, such as boosting rounds. ``nodes`` is numbered by ``set_no`` and ``node``."""
+    """Sets of trees, such as boosting rounds. ``files`` lists the sizes of the sets in each file."""
 
-    nodes: DataFrame
-    sizes: Sequence[int]
+    spark: SparkSession
+    folder: str
+    layout: Layout
+    files: Sequence[Sequence[int]]
 
     def __len__(self) -> int:
-        return len(self.sizes)
+        return sum(map(len, self.files))
+
+    @property
+    def nodes(self) -> DataFrame:
+        """All nodes, numbered by ``set_no`` and ``node``."""
+        return self.spark.read.parquet(self.folder).where(F.col("set_no") < len(self))
 
-    def collect(self, first: int, stop: int) -> list[Block]:
-        """The nodes of some sets, each set as one array per column."""
-        chosen = self.nodes.where(F.col("set_no").between(first, stop - 1)).toArrow()
-        nodes = as_block(chosen.sort_by([("set_no", "ascending"), ("node", "ascending")]))
-        del nodes["set_no"], nodes["node"]
-        bounds = pairwise(accumulate(self.sizes[first:stop], initial=0))
-        return [subset(nodes, slice(*ends)) for ends in bounds]
+    def __iter__(self) -> Iterator[Block]:
+        """Each set as one array per column."""
+        return _read_sets(workspace.full_uri(self.spark, self.folder), self.files, None)
 
     def score(
         self,
         encoded: DataFrame,
-        add: Callable[[list[Block], Block], np.ndarray],
+        columns: Sequence[str],
+        add: Callable[[Block, np.ndarray], np.ndarray],
         finish: Callable[[np.ndarray], Block],
         schema: str,
     ) -> DataFrame:
-        """Sum ``add(sets, block)``, a vector per row, over all sets, and ``finish`` the sums.
+        """Sum ``add(nodes, slots)`` over all sets, of which it gets these columns, and ``finish``.
 
-        Rows are never shuffled. They carry their sums from one group of sets to the next.
+        This is one lazy scan of the rows, without a shuffle or a write, however many the trees are.
         """
-        context, inputs = encoded.sparkSession.sparkContext, ["numbers", "positions"]
-        for first, stop in self._groups():
-            sets = context.broadcast(self.collect(first, stop))
-
-            def sums(block: Block, sets=sets) -> np.ndarray:
-                return block.get("sums", 0.0) + add(sets.value, block)
-
-            if stop == len(self):
-                return score_rows(encoded, lambda block: finish(sums(block)), schema, inputs)
-            carried = score_rows(encoded, lambda b: b | {"sums": sums(b)}, _CARRIED, inputs)
-            encoded, inputs = workspace.checkpoint(carried), ["numbers", "positions", "sums"]
-            sets.destroy()
-        raise ValueError("an ensemble needs at least one tree")
-
-    def _groups(self) -> Iterator[tuple[int, int]]:
-        first = held = 0
-        for number, size in enumerate(self.sizes):
-            if held and held + size > NODES_AT_ONCE:
-                yield first, number
-                first, held = number, 0
-            held += size
-        if held:
-            yield first, len(self)
+        uri, layout, files = workspace.full_uri(self.spark, self.folder), self.layout, self.files
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for held in _gathered(batches):
+                slots = [layout.slots(as_block(batch.select(INPUTS))) for batch in held]
+                sums = [0] * len(held)
+                for nodes in _read_sets(uri, files, ["left", "split", *columns]):
+                    sums = [total + add(nodes, own) for total, own in zip(sums, slots)]
+                yield from map(with_scores, held, map(finish, sums))
+
+        return encoded.mapInArrow(task, scored_schema(encoded, schema))
 
     def save(self, folder: str) -> None:
-        self.nodes.write.parquet(f"{folder}/nodes")
-        workspace.write_json(self.nodes.sparkSession, f"{folder}/sizes.json", self.sizes)
+        workspace.copy(self.spark, self.folder, f"{folder}/nodes")
+        shape = {"layout": self.layout.document, "files": self.files}
+        workspace.write_json(self.spark, f"{folder}/ensemble.json", shape)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
-        sizes = workspace.read_json(spark, f"{folder}/sizes.json")
-        return cls(spark.read.parquet(f"{folder}/nodes"), sizes)
+        shape = workspace.read_json(spark, f"{folder}/ensemble.json")
+        return cls(spark, f"{folder}/nodes", Layout(**shape["layout"]), shape["files"])
+
+
+def _file(folder: str, number: int) -> str:
+    return f"{folder}/part-{number:05d}.parquet"
+
+
+def _read_sets(uri: str, files: Sequence[Sequence[int]], columns: list[str] | None) -> Iterator[Block]:
+    system, folder = workspace.file_system(uri)
+    for number, sizes in enumerate(files):
+        with pq.ParquetFile(_file(folder, number), filesystem=system) as file:
+            nodes = as_block(file.read(columns, use_threads=False))
+        yield from (subset(nodes, slice(*ends)) for ends in pairwise(accumulate(sizes, initial=0)))
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _ROWS_AT_ONCE:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 class EnsembleWriter:
-    """Takes sets as they are grown, and writes them to the shared folder before they pile up."""
+    """Takes sets as they are grown, and writes them into a new folder before they pile up."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark, self._folder = spark, workspace.new_folder(spark, "trees")
-        self._sizes: list[int] = []
-        self._waiting: list[pa.Table] = []
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._files: list[list[int]] = []
+        self._waiting: list[np.ndarray] = []
 
     def append(self, nodes: np.ndarray) -> None:
-        numbers = {"set_no": np.full(len(nodes), len(self._sizes)), "node": np.arange(len(nodes))}
-        self._waiting.append(pa.table(numbers | {name: nodes[name] for name in nodes.dtype.names}))
-        self._sizes.append(len(nodes))
-        if sum(map(len, self._waiting)) >= NODES_AT_ONCE:
+        if sum(map(len, self._waiting)) + len(nodes) > NODES_AT_ONCE:
             self._flush()
+        self._waiting.append(nodes)
 
-    def finish(self, n_kept: int) -> Ensemble:
+    def finish(self, layout: Layout, n_kept: int | None = None) -> Ensemble:
+        """The ensemble of all sets, or of the first ``n_kept``."""
         self._flush()
-        nodes = self._spark.read.parquet(self._folder).where(F.col("set_no") < n_kept)
-        return Ensemble(nodes, self._sizes[:n_kept])
+        files = self._files
+        if n_kept is not None:
+            firsts = accumulate(map(len, files), initial=0)
+            files = [sizes[: n_kept - first] for sizes, first in zip(files, firsts) if first < n_kept]
+        return Ensemble(self._spark, self._folder, layout, files)
 
     def _flush(self) -> None:
-        if self._waiting:
-            table = pa.concat_tables(self._waiting).combine_chunks()
-            self._spark.createDataFrame(table).write.mode("append").parquet(self._folder)
-            self._waiting = []
+        if not self._waiting:
+            return
+        sizes, nodes = list(map(len, self._waiting)), np.concatenate(self._waiting)
+        numbers = {
+            "set_no": sum(map(len, self._files)) + np.arange(len(sizes), dtype=np.int32).repeat(sizes),
+            "node": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
+        }
+        table = pa.table(numbers | {name: nodes[name] for name in nodes.dtype.names})
+        system, folder = workspace.file_system(workspace.full_uri(self._spark, self._folder))
+        system.create_dir(folder)
+        pq.write_table(table, _file(folder, len(self._files)), filesystem=system, use_dictionary=False)
+        self._files.append(sizes)
+        self._waiting = []

@@ -1,7 +1,7 @@
-"""A class-weighted random forest of independent, fully grown trees.
+"""A class-weighted random forest of independent, fully grown trees (Breiman 2001).
 
-MLlib grows the trees in batches. Each batch is written to the shared folder as a table of nodes, so
-the whole forest is never held in one place. A row's answer follows from its features alone.
+Batches of trees share their passes over the rows, and go to the shared folder as tables of nodes
+when they are complete. A row's answer follows from its features alone.
 """
 
 from __future__ import annotations
@@ -12,38 +12,33 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopwise.functions.sql import literal, quoted
+from stopwise.functions.sql import literal
+from stopwise.models import gini
 from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores
 from stopwise.models.blocks import Block
-from stopwise.models.ensemble import Ensemble
-from stopwise.models.mllib_nodes import saved_nodes
-from stopwise.operators import sampling
-from stopwise.operators.classes import Classes
-from stopwise.operators.columns import name_columns
-from stopwise.operators.encoding import OneHot, TargetEncode
+from stopwise.models.ensemble import Ensemble, EnsembleWriter
+from stopwise.models.slots import BinnedRows, Layout, Router, binned_rows
+from stopwise.operators.encoding import OneHot
+from stopwise.operators.level_order import order_levels
 from stopwise.operators.recipes import Recipe, forest_recipe
-from stopwise.session import cached, concurrently
+from stopwise.operators.sampling import class_rates
+from stopwise.session import concurrently
 from stopwise.sources import workspace
+from stopwise.sources.tables import from_rows
 
 SAMPLE_SHARE = 0.7
-TREES_PER_BATCH = 50
-BATCHES_AT_ONCE = 6
-# MLlib's deepest tree, and its usual number of thresholds per number and of levels per text.
-MAX_DEPTH = 30
-BINS = 32
-# Every task holds counts for all nodes that are being split, so few large tasks are cheapest.
-_ROWS_PER_TASK = 50_000
-_PATHS_AT_ONCE = 1 << 17
+TREES_PER_BATCH = 25
+# Pairs of a row and a tree that grow at one time. A tree has under twice as many nodes as rows, so
+# this bounds the nodes that are held until they are written.
+PAIRS_AT_ONCE = 16_000_000
 
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """The batches of trees. A node that splits on text lists its left levels as bits."""
+    """The batches of trees."""
 
     batches: Ensemble
 
@@ -55,35 +50,32 @@ class ForestModel(Model):
 
     def answers(self, df: DataFrame, keep: Sequence[str], forests: Sequence[Settings]) -> DataFrame:
         """The class numbers that some smaller forests give: the first ``trees``, cut at ``min_n``."""
-        n_classes, firsts = len(self.classes), _first_positions(self.recipe)
-
-        def add(batches: list[Block], block: Block) -> np.ndarray:
-            levels = np.where(block["positions"] < 0, -1, block["positions"] - firsts)
-            x = np.hstack([block["numbers"], levels])
-            votes = [sum(_votes(b, x, n_classes, **size) for b in batches) for size in forests]
-            return np.hstack(votes).astype(float)
-
-        def finish(votes: np.ndarray) -> Block:
-            winners = votes.reshape(len(votes), len(forests), n_classes).argmax(axis=2)
-            return {"answers": winners.astype(np.int32)}
-
-        return self.batches.score(self.recipe.encode(df, keep), add, finish, "answers array<int>")
+        n_classes, layout = len(self.classes), self.batches.layout
+
+        def add(nodes: Block, slots: np.ndarray) -> np.ndarray:
+            roots = nodes["tree"][: np.ptp(nodes["tree"]) + 1]
+            sizes = [(np.count_nonzero(roots < each["trees"]), each["min_n"]) for each in forests]
+            votes = {size: _votes(layout, nodes, slots, n_classes, *size) for size in set(sizes)}
+            return np.stack([votes[size] for size in sizes], axis=1)
+
+        return self.batches.score(
+            self.recipe.encode(df, keep),
+            ["tree", "answer", "n_rows"],
+            add,
+            lambda votes: {"answers": votes.argmax(axis=2).astype(np.int32)},
+            "answers array<int>",
+        )
 
     def importance(self, features: Sequence[str]) -> DataFrame:
         """Each feature's share of the impurity that all splits remove, and its rank."""
-        places = [list(features).index(name) for name in self.recipe.sources]
-        totals = (
-            self.batches.nodes.where("feature >= 0")
-            .groupBy(F.expr(f"CAST({literal(places)} AS array<int>)[feature] AS column_no"))
-            .agg(F.sum("decrease").alias("decrease"))
-        )
-        share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy()))
-        return (
-            name_columns(totals, features, ["decrease"])
-            .select(F.col("column_name").alias("feature"), F.zeroifnull(share).alias("importance"))
-            .withColumn(
-                "rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-            )
+        sums, sources = dict.fromkeys(features, 0.0), self.recipe.sources
+        by_split = self.batches.nodes.where(F.col("left") >= 0).groupBy("split").sum("decrease")
+        for split, decrease in sorted(by_split.collect()):
+            sums[sources[self.batches.layout.column[split]]] += decrease
+        total = sum(sums.values()) or 1.0
+        rows = [(name, decrease / total) for name, decrease in sums.items()]
+        return from_rows(self.batches.spark, rows, "feature string, importance double").withColumn(
+            "rank_no", F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         )
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
@@ -94,159 +86,119 @@ class ForestModel(Model):
         return (Ensemble.load(spark, folder),)
 
 
-def _first_positions(recipe: Recipe) -> np.ndarray:
-    return np.cumsum([0, *recipe.one_hot.widths])[:-1]
-
-
-def _votes(nodes: Block, x: np.ndarray, n_classes: int, trees: float, min_n: int) -> np.ndarray:
-    """Each row's votes per class from one batch. A node's left child comes right after it."""
-    roots = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
-    roots = roots[nodes["tree"][roots] < trees]
-    splits = (nodes["feature"] >= 0) & (nodes["n_rows"] >= min_n)
-    votes, step = np.zeros((len(x), n_classes), int), _PATHS_AT_ONCE // (len(roots) + 1) + 1
-    for first in range(0, len(x), step):
-        rows, at = (a.ravel() for a in np.meshgrid(np.arange(len(x))[first : first + step], roots))
-        moving = np.flatnonzero(splits[at])
-        while len(moving):
-            here = at[moving]
-            value = x[rows[moving], nodes["feature"][here]]
-            goes_left = value <= nodes["threshold"][here]
-            on_text = np.flatnonzero(np.isnan(nodes["threshold"][here]) & (value >= 0))
-            level = value[on_text].astype(int)
-            goes_left[on_text] = nodes["left_levels"][here[on_text]] >> level & 1
-            at[moving] = np.where(goes_left, here + 1, here + nodes["to_right"][here])
-            moving = moving[splits[at[moving]]]
-        np.add.at(votes.ravel(), rows * n_classes + nodes["answer"][at], 1)
-    return votes
+def _votes(
+    layout: Layout, nodes: Block, slots: np.ndarray, n_classes: int, n_trees: int, min_n: int
+) -> np.ndarray:
+    """Each row's votes per class from the first trees of a batch."""
+    cut = nodes | {"left": np.where(nodes["n_rows"] >= min_n, nodes["left"], -1)}
+    answers = nodes["answer"].take(Router(layout, cut).leaves(slots, n_trees))
+    cells = answers + n_classes * np.arange(len(slots))
+    return np.bincount(cells.ravel(), minlength=len(slots) * n_classes).reshape(-1, n_classes)
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Settings: ``trees``, ``mtry`` features per split, and ``min_n`` rows to split a node.
 
-    A class weighs the median class size over its own. A fully grown tree is about as large as its
-    training rows, so it learns from a random sample of about ``max_rows`` labelled rows at most.
+    A class weighs the median class size over its own. The levels of every text column are put in one
+    order by their class mix, and it is then cut like a number, at ``n_bins`` quantiles.
+
+    A fully grown tree is about as large as its training rows, so it learns from a random sample of
+    about ``max_rows`` labelled rows at most. Small classes enter it whole. The large ones share the
+    rest equally, and their rows weigh as much more as they were thinned.
     """
 
     max_rows: int = 50_000
+    n_bins: int = 32
     model_type = ForestModel
     shared_settings = ("mtry",)
 
     def fit(self, train: DataFrame, settings: Settings) -> ForestModel:
-        folder = workspace.new_folder(train.sparkSession, "forest")
-        classes = self.classes(train)
-        return self._grow(train, self._recipe(train, classes), classes, folder, **settings)
+        folder, folds = workspace.new_folder(train.sparkSession, "forest"), [self.whole(train)]
+        with self._prepared(folds) as (recipes, rows):
+            return self._grow(rows, folds, recipes, folder, **settings)[0]
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
         """Grow one forest per fold and ``mtry``. Smaller ones are its first trees, cut short."""
         spark, folds = folded.sparkSession, self.folds(folded)
-        recipes = concurrently(spark, [partial(self._recipe, f.train, f.classes) for f in folds])
 
-        def score(fold: Fold, recipe: Recipe, mtry: int, sizes: list[Settings]) -> list[dict]:
-            trees, min_n = max(s["trees"] for s in sizes), min(s["min_n"] for s in sizes)
+        def score(fold: Fold, model: ForestModel, sizes: list[Settings]) -> list[dict]:
             counts = np.zeros((len(sizes), len(fold.classes), len(fold.classes)), int)
-            with workspace.scratch_folder(spark, "forest") as folder:
-                model = self._grow(fold.train, recipe, fold.classes, folder, trees, mtry, min_n)
-                answers = model.answers(fold.validation, [f"{fold.classes.number_sql} AS y"], sizes)
-                cells = answers.select(F.posexplode("answers"), "y").groupBy("pos", "y", "col")
-                for *cell, n in cells.count().collect():
-                    counts[tuple(cell)] = n
+            answers = model.answers(fold.validation, [f"{fold.classes.number_sql} AS y"], sizes)
+            cells = answers.select(F.posexplode("answers"), "y").groupBy("pos", "y", "col")
+            for *cell, n in cells.count().collect():
+                counts[tuple(cell)] = n
             return [fold_scores(matrix) for matrix in counts]
 
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
             results = {}
             for mtry in {trial["mtry"] for trial in trials}:
                 family = [i for i, trial in enumerate(trials) if trial["mtry"] == mtry]
-                sizes = [{name: trials[i][name] for name in ("trees", "min_n")} for i in family]
-                by_fold = [score(fold, recipe, mtry, sizes) for fold, recipe in zip(folds, recipes)]
-                results |= zip(family, map(list, zip(*by_fold)))
+                sizes = [trials[i] for i in family]
+                trees, min_n = max(s["trees"] for s in sizes), min(s["min_n"] for s in sizes)
+                with workspace.scratch_folder(spark, "forest") as folder:
+                    models = self._grow(rows, folds, recipes, folder, trees, mtry, min_n)
+                    steps = [partial(score, *pair, sizes) for pair in zip(folds, models)]
+                    results |= zip(family, map(list, zip(*concurrently(spark, steps))))
             return [results[i] for i in range(len(trials))]
 
-        yield validate
+        with self._prepared(folds) as (recipes, rows):
+            yield validate
 
-    def _recipe(self, train: DataFrame, classes: Classes) -> Recipe:
-        """Text is nominal. With too many levels, they are ordered by the commonest class's share."""
-        recipe = forest_recipe(train, self.features)
-        narrow = {name: found for name, found in recipe.one_hot.maps.items() if found.size <= BINS}
-        wide = [name for name in recipe.one_hot.maps if name not in narrow]
-        is_commonest = f"int({classes.number_sql} = {np.argmax(classes.sizes)})"
-        shares = TargetEncode.fit(recipe.prepare(train), wide, is_commonest)
-        steps, numbers = [*recipe.steps, shares], recipe.numbers + shares.outputs
-        return replace(recipe, steps=steps, numbers=numbers, one_hot=OneHot(narrow))
+    @contextmanager
+    def _prepared(self, folds: Sequence[Fold]) -> Iterator[tuple[list[Recipe], BinnedRows]]:
+        """The recipes, which learn from all rows, and the rows that are in some fold's sample."""
+        rows, classes = folds[0].rows, folds[0].classes
+        recipes = concurrently(rows.sparkSession, [partial(self._recipe, fold) for fold in folds])
+        limits = literal(np.max([self._draw_limits(fold) for fold in folds], axis=0).tolist())
+        sampled = f"{self.draw_sql} <= {limits}[{classes.number_sql}]"
+        n_rows = min(classes.n_rows, self.max_rows)
+        with binned_rows(self, folds, recipes, self.n_bins, sampled, n_rows) as binned:
+            yield recipes, binned
+
+    def _recipe(self, fold: Fold) -> Recipe:
+        recipe = forest_recipe(fold.train, self.features)
+        order = order_levels(recipe.prepare(fold.train), list(recipe.one_hot.maps), fold.classes)
+        steps, numbers = [*recipe.steps, order], recipe.numbers + order.outputs
+        return replace(recipe, steps=steps, numbers=numbers, one_hot=OneHot({}))
+
+    def _draw_limits(self, fold: Fold) -> np.ndarray:
+        rates = class_rates(fold.classes.sizes, self.max_rows)
+        return np.array([max(1, int(rate * 2**64)) - 2**63 - 1 for rate in rates], np.int64)
 
     def _grow(
         self,
-        train: DataFrame,
-        recipe: Recipe,
-        classes: Classes,
+        rows: BinnedRows,
+        folds: Sequence[Fold],
+        recipes: Sequence[Recipe],
         folder: str,
         trees: int,
         mtry: int,
         min_n: int,
-    ) -> ForestModel:
-        spark = train.sparkSession
-
-        def grow_batch(number: int, first: int) -> int:
-            batch = RandomForestClassifier(
-                numTrees=min(TREES_PER_BATCH, trees - first),
-                maxDepth=MAX_DEPTH,
-                maxBins=BINS,
-                featureSubsetStrategy=str(max(1, min(mtry, len(recipe.sources)))),
-                subsamplingRate=SAMPLE_SHARE,
-                bootstrap=False,
-                weightCol="weight",
-                maxMemoryInMB=64,
-                # Otherwise every pass sends all the nodes grown so far to every task.
-                cacheNodeIds=True,
-                # MLlib adds the partition's number to the seed, so the batches' lie far apart.
-                seed=self.seed + (number << 32),
-            ).fit(rows)
-            with saved_nodes(spark, batch) as nodes:
-                _node_table(nodes, first, min_n).write.parquet(f"{folder}/nodes/set_no={number}")
-            return batch.totalNumNodes
-
-        with cached(self._vectors(train, recipe, classes)) as rows:
-            steps = [partial(grow_batch, *b) for b in enumerate(range(0, trees, TREES_PER_BATCH))]
-            sizes = concurrently(spark, steps, BATCHES_AT_ONCE)
-        return ForestModel(recipe, classes, Ensemble(spark.read.parquet(f"{folder}/nodes"), sizes))
-
-    def _vectors(self, train: DataFrame, recipe: Recipe, classes: Classes) -> DataFrame:
-        """MLlib's input, in an order that does not depend on how the rows are stored."""
-        sample = sampling.thin_out(train, self.key, self.max_rows / classes.n_rows, self.seed)
-        keep = [f"{classes.number_sql} AS label", f"xxhash64({quoted(self.key)}) AS draw"]
-        n_tasks = min(classes.n_rows, self.max_rows) // _ROWS_PER_TASK + 2
-        rows = recipe.encode(sample, keep).repartition(n_tasks, "draw")
-
-        firsts = f"CAST({literal(_first_positions(recipe).tolist())} AS array<int>)"
-        values = f"concat(numbers, zip_with(positions, {firsts}, (p, first) -> double(p - first)))"
-        levels = [
-            {"idx": index, "num_vals": width}
-            for index, width in enumerate(recipe.one_hot.widths, len(recipe.numbers))
+    ) -> list[ForestModel]:
+        if trees < 1:
+            raise ValueError("a forest needs at least one tree")
+        alike = {"seed": self.seed, "share": SAMPLE_SHARE, "mtry": mtry, "minsplit": min_n}
+        stands = [
+            gini.Stand(
+                fold.number,
+                np.divide(fold.classes.median_weights, class_rates(fold.classes.sizes, self.max_rows)),
+                range(trees)[first : first + TREES_PER_BATCH],
+                draw_limits=self._draw_limits(fold),
+                **alike,
+            )
+            for fold in folds
+            for first in range(0, trees, TREES_PER_BATCH)
+        ]
+        writers = {f.number: EnsembleWriter(rows.spark, f"{folder}/fold-{f.number}") for f in folds}
+        per_batch = TREES_PER_BATCH * SAMPLE_SHARE * min(folds[0].classes.n_rows, self.max_rows)
+        at_once = max(1, int(PAIRS_AT_ONCE / per_batch))
+        for first in range(0, len(stands), at_once):
+            some = stands[first : first + at_once]
+            for stand, nodes in zip(some, gini.grow(rows, some)):
+                writers[stand.fold].append(nodes)
+        return [
+            ForestModel(recipe, f.classes, writers[f.number].finish(rows.views[f.number].layout))
+            for f, recipe in zip(folds, recipes)
         ]
-        attributes = {"num_attrs": max(1, len(recipe.sources))}
-        attributes |= {"attrs": {"nominal": levels}} if levels else {}
-        features = array_to_vector(F.expr(values if recipe.sources else "array(0D)"))
-        return rows.sortWithinPartitions("draw").select(
-            features.alias("features", metadata={"ml_attr": attributes}),
-            F.col("label").alias("label", metadata=classes.ml_metadata),
-            F.expr(f"{literal(classes.median_weights)}[label] AS weight"),
-        )
-
-
-def _node_table(nodes: DataFrame, first_tree: int, min_n: int) -> DataFrame:
-    """What scoring needs of MLlib's nodes. One with fewer than ``min_n`` rows becomes a leaf."""
-    listed = "IF(split.numCategories > 0, split.leftCategoriesOrThreshold, array())"
-    left_levels = f"aggregate({listed}, 0L, (bits, level) -> bits | shiftleft(1L, int(level)))"
-    return nodes.selectExpr(
-        "shiftleft(bigint(treeID), 32) + id AS node",
-        f"treeID + {first_tree} AS tree",
-        f"IF(leftChild >= 0 AND rawCount >= {min_n}, split.featureIndex, -1) AS feature",
-        """nvl(IF(split.numCategories < 0, get(split.leftCategoriesOrThreshold, 0), NULL),
-            double('nan')) AS threshold""",
-        f"{left_levels} AS left_levels",
-        "rightChild - id AS to_right",
-        "int(prediction) AS answer",
-        "int(rawCount) AS n_rows",
-        "gain * aggregate(impurityStats, 0D, (total, weight) -> total + weight) AS decrease",
-    )

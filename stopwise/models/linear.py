@@ -25,7 +25,8 @@ from stopwise.models.base import (
     fold_scores,
     spread,
 )
-from stopwise.models.blocks import Block, Blocks, as_block, encode_folds, score_rows, subset
+from stopwise.models.blocks import Block, Blocks, as_block, broadcast_with_code, score_rows, subset
+from stopwise.models.views import SharedRows, View
 from stopwise.operators.recipes import Recipe, elastic_net_recipe, svm_recipe
 from stopwise.operators.sampling import draw_limit
 from stopwise.session import concurrently
@@ -108,6 +109,16 @@ class LinearModel(Model):
         )
         return scored.withColumn("predicted", F.expr(self.classes.label_sql("predicted")))
 
+    def probabilities(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """For a logistic regression: the ``keep`` expressions and a ``probability`` per class."""
+        inputs, weights = self.inputs, self.weights
+
+        def of_block(block: Block) -> Block:
+            _, p, _ = newton.softmax_loss(newton.scores(weights, inputs.expand(block)), False)
+            return {"probability": p.T}
+
+        return score_rows(self.recipe.encode(df, keep), of_block, "probability array<double>")
+
     def effects(self, df: DataFrame) -> DataFrame:
         """For a logistic regression: every ``coefficient``, and its average ``marginal_effect``.
 
@@ -162,12 +173,10 @@ class _LinearLearner(Learner):
         return problem
 
     def fit(self, train: DataFrame, settings: Settings) -> LinearModel:
-        fold = Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
-        recipe = self._recipe(train)
+        fold, recipe = self.whole(train), self._recipe(train)
         inputs = self._inputs(fold, recipe, **settings)
         problem = self._problem(fold, recipe, inputs, **settings)
-        encoded = spread(encode_folds(self, [fold], [recipe]), fold.classes.n_rows, "draw")
-        with _expanded(Blocks.pack(encoded), {0: inputs}) as blocks:
+        with self._stored([fold], [recipe]) as designs, designs([inputs]) as blocks:
             [weights] = newton.minimise(blocks, [problem], self.tolerance)
         return LinearModel(recipe, fold.classes, inputs, weights)
 
@@ -186,7 +195,7 @@ class _LinearLearner(Learner):
                 for settings in trials
                 for parts in zip(folds, recipes, inputs)
             ]
-            with _expanded(encoded, {f.number: own for f, own in zip(folds, inputs)}) as blocks:
+            with designs(inputs) as blocks:
                 solutions = newton.minimise(blocks, problems, self.tolerance)
                 problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
                 counts = blocks.total(partial(_held_out_confusions, problems))
@@ -198,20 +207,35 @@ class _LinearLearner(Learner):
             runs = groupby(trials, lambda trial: [trial[n] for n in self.shared_settings or ()])
             return [scores for _, alike in runs for scores in validate_alike(list(alike))]
 
-        with Blocks.pack(encode_folds(self, folds, recipes)) as encoded:
+        with self._stored(folds, recipes) as designs:
             yield validate
 
+    @contextmanager
+    def _stored(self, folds: Sequence[Fold], recipes: Sequence[Recipe]) -> Iterator[Callable]:
+        """Cache the rows once. Given each fold's inputs, the result shows them as the folds' designs.
+
+        A design is many times as wide as a stored row, so each pass makes it anew.
+        """
+        spark, shared = folds[0].rows.sparkSession, SharedRows.of(self, folds, recipes)
+
+        @contextmanager
+        def designs(inputs: Sequence[Inputs]) -> Iterator[Blocks]:
+            expand = broadcast_with_code(spark, partial(_designs, shared.views, inputs))
+            try:
+                yield Blocks(stored.rdd.flatMap(lambda block: expand.value(block)))
+            finally:
+                expand.destroy()
 
-def _expanded(encoded: Blocks, inputs: dict[int, Inputs]) -> Blocks:
-    """The blocks as the design of their fold, computed once for all passes."""
+        n_visits = sum(fold.classes.n_rows for fold in folds)
+        with Blocks.pack(spread(shared.table, n_visits, "draw")) as stored:
+            yield designs
 
-    def expand(block: Block) -> Iterator[Block]:
-        for fold in np.unique(block["fold"]):
-            own = subset(block, block["fold"] == fold)
-            kept = {"design": own["fold"], "held_out": own["held_out"], "label": own["label"]}
-            yield kept | inputs[fold].expand(own)
 
-    return Blocks(encoded.rdd.flatMap(expand))
+def _designs(views: dict[int, View], inputs: Sequence[Inputs], block: Block) -> Iterator[Block]:
+    for (fold, view), own in zip(views.items(), inputs):
+        design, held_out = np.full(len(block["fold"]), fold), block["fold"] == fold
+        kept = {"design": design, "held_out": held_out, "label": block["label"]}
+        yield kept | own.expand(view(block))
 
 
 def _held_out_confusions(solved: list[newton.Problem], block: Block) -> dict[int, np.ndarray]:
@@ -263,11 +287,11 @@ class KernelSvm(_LinearLearner):
     shared_settings = ("gamma",)
 
     def _recipe(self, train: DataFrame) -> Recipe:
-        return svm_recipe(train, self.features)
+        return self.checked(svm_recipe(train, self.features)).with_indicator_moments(train)
 
     def _inputs(self, fold: Fold, recipe: Recipe, gamma: float, **_: float) -> Inputs:
         limit = draw_limit(self.n_landmarks, fold.classes.n_rows)
-        drawn = encode_folds(self, [fold], [recipe]).where(f"NOT held_out AND draw <= {limit}")
+        drawn = recipe.encode(fold.train, [f"{self.draw_sql} AS draw"]).where(f"draw <= {limit}")
         sample = drawn.orderBy("draw").limit(self.n_landmarks).toArrow()
         return Inputs.of(recipe).with_kernel(gamma, as_block(sample))
 

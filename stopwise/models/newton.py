@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from stopwise.models.blocks import Block, Blocks, subset
+from stopwise.models.blocks import Block, Blocks, settle_worker, subset
 
 MAX_PASSES = 10_000
 
@@ -234,6 +234,7 @@ def minimise(blocks: Blocks, problems: Sequence[Problem], tolerance: float) -> l
 
 def _advanced(step: tuple[_Descent, np.ndarray]) -> dict:
     """What a summary changes in the state of a descent."""
+    settle_worker()
     descent, summary = step
     before = vars(descent) | {"history": None}
     descent.advance(summary)

@@ -1,112 +1,56 @@
-"""One classification tree: grown by MLlib, then pruned by cost and complexity.
+"""One classification tree, pruned by cost and complexity (Breiman et al. 1984).
 
-MLlib has no complexity parameter and no smallest node to split. Both, and the depth, only decide
-where a grown tree is cut, and that follows from the class counts of its leaves. So a search grows
-one tree per fold and leaf size, and prunes it for each trial without touching the rows again.
+A branch stays only if it saves more than ``cp`` times the root's errors for each of its splits. A
+node with no more errors than that can keep no split, so growth stops there. That changes nothing in
+the pruned tree, and bounds the grown one by ``cp`` and the depth, whatever the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.sql import computed_once, literal
-from stopwise.models.base import Fold, Learner, Model, Settings, Validator, fold_scores, spread
-from stopwise.models.mllib_nodes import saved_nodes
-from stopwise.operators.classes import Classes
+from stopwise.models import gini
+from stopwise.models.base import Fold, Learner, Model, Settings, Validator, confusion, fold_scores
+from stopwise.models.blocks import Block, score_rows, subset
+from stopwise.models.slots import BinnedRows, Layout, Router, binned_rows, by_level
 from stopwise.operators.recipes import Recipe, tree_recipe
-from stopwise.session import cached, concurrently
+from stopwise.session import concurrently
 from stopwise.sources import workspace
 from stopwise.sources.tables import from_rows
 
-MAX_DEPTH = 30
-MAX_BINS = 128
 _RULES = """node_id bigint, parent_id bigint, depth int, feature string, comparison string,
     threshold double, level string, takes_gaps boolean, is_leaf boolean, n_rows bigint,
     predicted string, purity double, rule string"""
 
-# A node of a pruned tree is a dict. It has the class ``counts`` of its training rows and the number
-# of ``grown`` leaves that it covers, and if it splits, a ``feature``, ``threshold`` and ``children``.
-Node = dict
-
-
-def _leaves(node: Node) -> list[Node]:
-    return [leaf for child in node.get("children", ()) for leaf in _leaves(child)] or [node]
-
-
-def _leaf_table(root: Node) -> dict[str, list[int]]:
-    """For each grown leaf: the pruned leaf that it falls in, its answer and its rows."""
-    leaves = _leaves(root)
-    counts = np.array([leaf["counts"] for leaf in leaves])
-    table = {"leaf_id": range(len(leaves)), "answer": counts.argmax(1), "leaf_rows": counts.sum(1)}
-    covered = [leaf["grown"] for leaf in leaves]
-    return {name: np.repeat(values, covered).tolist() for name, values in table.items()}
-
 
 @dataclass(frozen=True)
-class _GrownTree:
-    """A tree's nodes in pre-order, and for its leaves in that order their rows of each class."""
-
-    tree: DecisionTreeClassificationModel
-    nodes: list[Row]
-    train: np.ndarray
-    held_out: np.ndarray
-
-    def prune(self, cp: float, max_depth: int, minsplit: int = 2, **_: float) -> Node:
-        """A branch stays only if it saves more than ``cp`` times the root's errors for each split."""
-
-        def errors(counts: np.ndarray) -> int:
-            return counts.sum() - counts.max()
-
-        price = cp * errors(self.train.sum(axis=0))
-        nodes, leaves = iter(self.nodes), iter(self.train)
-
-        def visit(depth: int) -> tuple[Node, float]:
-            node = next(nodes)
-            if node.feature < 0:
-                counts = next(leaves)
-                return {"counts": counts.tolist(), "grown": 1}, errors(counts)
-            (left, left_cost), (right, right_cost) = visit(depth + 1), visit(depth + 1)
-            counts, cost = np.add(left["counts"], right["counts"]), left_cost + right_cost + price
-            joined = {"counts": counts.tolist(), "grown": left["grown"] + right["grown"]}
-            if depth < max_depth and counts.sum() >= minsplit and cost < errors(counts):
-                split = {"feature": node.feature, "threshold": node.threshold}
-                return joined | split | {"children": [left, right]}, cost
-            return joined, errors(counts)
-
-        return visit(0)[0]
+class TreeModel(Model):
+    """Adds ``leaf_id`` and that leaf's number of training rows, ``leaf_rows``, to its answers.
 
-    def held_out_confusion(self, settings: Settings) -> np.ndarray:
-        answers = _leaf_table(self.prune(**settings))["answer"]
-        return self.held_out.T @ np.eye(self.train.shape[1], dtype=int)[answers]
+    ``nodes`` is the pruned tree. A ``leaf_id`` is the ``node_id`` of its rule.
+    """
 
+    layout: Layout
+    nodes: np.ndarray
 
-@dataclass(frozen=True)
-class TreeModel(Model):
-    """Adds ``leaf_id`` and that leaf's number of training rows, ``leaf_rows``, to its answers."""
+    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        layout, nodes = self.layout, self.nodes
 
-    tree: DecisionTreeClassificationModel
-    root: Node
+        def reached(block: Block) -> Block:
+            [leaf] = Router(layout, nodes).leaves(layout.slots(block), 1)
+            answer, n_rows = nodes["answer"][leaf], nodes["n_rows"][leaf]
+            return {"predicted": answer, "leaf_id": leaf, "leaf_rows": n_rows}
 
-    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        routed = self.tree.transform(self.recipe.assemble(df, keep))
-        routed = routed.selectExpr("* EXCEPT (features, leaf)", computed_once("leaf", "leaf"))
-        table = _leaf_table(self.root)
-        found = {name: f"{literal(values)}[int(leaf)]" for name, values in table.items()}
-        return routed.selectExpr(
-            "* EXCEPT (leaf)",
-            f"{self.classes.label_sql(found['answer'])} AS predicted",
-            f"bigint({found['leaf_id']}) AS leaf_id",
-            f"bigint({found['leaf_rows']}) AS leaf_rows",
-        )
+        schema = "predicted int, leaf_id bigint, leaf_rows bigint"
+        scored = score_rows(self.recipe.encode(df, keep), reached, schema)
+        return scored.withColumn("predicted", F.expr(self.classes.label_sql("predicted")))
 
     def rules(self, spark: SparkSession) -> DataFrame:
         """Every node with the condition that leads to it, in the input's own columns and units.
@@ -114,37 +58,35 @@ class TreeModel(Model):
         Of two children, the one with ``takes_gaps`` gets the rows whose value is missing.
         """
         [fill], numbers = self.recipe.steps, self.recipe.numbers
-        indicators, node_ids = self.recipe.one_hot.levels(spark), count()
+        indicators = self.recipe.one_hot.levels(spark)
 
-        def conditions(feature: int, threshold: float) -> list[tuple]:
+        def conditions(split: int) -> list[tuple]:
+            feature = self.layout.feature[split]
             if feature >= len(numbers):
                 name, level = indicators[feature - len(numbers)]
-                return [(name, "!=", None, level, True), (name, "=", None, level, False)]
-            name = numbers[feature]
+                return [(name, "=", None, level, False), (name, "!=", None, level, True)]
+            name, threshold = numbers[feature], self.layout.threshold(split)
             low = fill.values[name] <= threshold
             return [(name, "<=", threshold, None, low), (name, ">", threshold, None, not low)]
 
-        def describe(node: Node, parent_id: int | None, path: list[tuple]) -> Iterator[tuple]:
-            node_id, counts, is_leaf = next(node_ids), node["counts"], "children" not in node
-            answer, n_rows = self.classes.labels[np.argmax(counts)], sum(counts)
-            place = (node_id, parent_id, len(path), *(path[-1] if path else [None] * 5), is_leaf)
+        def describe(node_id: int, parent_id: int | None, path: list[tuple]) -> Iterator[tuple]:
+            _, left, split, answer, n_rows, errors, _ = self.nodes[node_id].tolist()
+            place = (node_id, parent_id, len(path), *(path[-1] if path else [None] * 5), left < 0)
             rule = " and ".join(_in_words(*condition) for condition in path) or "all rows"
-            yield *place, n_rows, answer, max(counts) / n_rows, rule
-            if not is_leaf:
-                sides = conditions(node["feature"], node["threshold"])
-                for child, condition in zip(node["children"], sides):
-                    yield from describe(child, node_id, [*path, condition])
+            yield *place, n_rows, self.classes.labels[answer], (n_rows - errors) / n_rows, rule
+            for child, condition in enumerate(conditions(split) if left >= 0 else [], left):
+                yield from describe(child, node_id, [*path, condition])
 
-        return from_rows(spark, list(describe(self.root, None, [])), _RULES)
+        return from_rows(spark, list(describe(0, None, [])), _RULES)
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
-        self.tree.save(f"{folder}/tree")
-        workspace.write_json(spark, f"{folder}/pruned.json", self.root)
+        shape = {"layout": self.layout.document, "nodes": self.nodes.tolist()}
+        workspace.write_json(spark, f"{folder}/tree.json", shape)
 
     @classmethod
     def _load_parameters(cls, spark: SparkSession, folder: str) -> tuple:
-        tree = DecisionTreeClassificationModel.load(f"{folder}/tree")
-        return tree, workspace.read_json(spark, f"{folder}/pruned.json")
+        shape = workspace.read_json(spark, f"{folder}/tree.json")
+        return Layout(**shape["layout"]), np.array(list(map(tuple, shape["nodes"])), gini.NODE)
 
 
 def _in_words(name: str, comparison: str, threshold: float, level: str, takes_gaps: bool) -> str:
@@ -152,64 +94,85 @@ def _in_words(name: str, comparison: str, threshold: float, level: str, takes_ga
     return f"({test} or missing)" if takes_gaps else test
 
 
+def prune(grown: np.ndarray, cp: float) -> np.ndarray:
+    """The smallest subtree with the least errors, if a split costs ``cp`` times the root's."""
+    nodes, cost = grown.copy(), grown["errors"].astype(float).tolist()
+    price = cp * cost[0]
+    for node, left in reversed(list(enumerate(grown["left"].tolist()))):
+        if left >= 0 and cost[left] + cost[left + 1] + price < cost[node]:
+            cost[node] = cost[left] + cost[left + 1] + price
+        else:
+            nodes["left"][node] = -1
+    leaves = nodes["left"] < 0
+    nodes["split"][leaves] = nodes["decrease"][leaves] = 0
+    return by_level(nodes, np.zeros(1, int))
+
+
 @dataclass(frozen=True)
 class DecisionTree(Learner):
-    """Settings: ``cp``, ``max_depth``, the smallest leaf ``minbucket``, and ``minsplit``."""
+    """Settings: ``cp``, ``max_depth``, the smallest leaf ``minbucket``, and ``minsplit``.
 
+    Numbers are cut at ``n_bins`` quantiles, and text becomes indicators.
+    """
+
+    n_bins: int = 128
     model_type = TreeModel
-    shared_settings = ("minbucket",)
+    shared_settings = ()
 
     def fit(self, train: DataFrame, settings: Settings) -> TreeModel:
-        fold = Fold(0, train.withColumn("fold", F.lit(1)), self.classes(train))
-        recipe = tree_recipe(train, self.features)
-        with cached(self._vectors(fold, recipe)) as rows:
-            grown = self._grow(rows, fold.classes, settings["minbucket"], settings["max_depth"])
-        return TreeModel(recipe, fold.classes, grown.tree, grown.prune(**settings))
+        return self.fit_folds([self.whole(train)], settings)[0]
+
+    def fit_folds(self, folds: Sequence[Fold], settings: Settings) -> list[TreeModel]:
+        """A model for each fold, all grown in the same passes."""
+        with self._prepared(folds) as (recipes, rows):
+            trees = self._grow(rows, folds, [settings])
+        return [
+            TreeModel(recipe, fold.classes, rows.views[fold.number].layout, trees[fold.number, 0])
+            for fold, recipe in zip(folds, recipes)
+        ]
 
     @contextmanager
     def validator(self, folded: DataFrame) -> Iterator[Validator]:
-        spark, folds = folded.sparkSession, self.folds(folded)
-        recipes = concurrently(spark, [partial(tree_recipe, f.train, self.features) for f in folds])
-        rows = concurrently(spark, [partial(self._vectors, *pair) for pair in zip(folds, recipes)])
-        grown: dict[tuple[int, int], _GrownTree] = {}
+        folds = self.folds(folded)
+        n_classes = len(folds[0].classes)
 
         def validate(trials: Sequence[Settings]) -> list[list[dict]]:
-            needs = [[(i, each["minbucket"]) for i in range(len(folds))] for each in trials]
-            new = sorted({need for trial in needs for need in trial} - grown.keys())
-            steps = [partial(self._grow, rows[i], folds[i].classes, size) for i, size in new]
-            grown.update(zip(new, concurrently(spark, steps)))
+            trees, views = self._grow(rows, folds, trials), rows.views
+
+            def confusions(block: Block) -> dict:
+                counts = {}
+                for (fold, trial), nodes in trees.items():
+                    view, held_out = views[fold], subset(block, block["fold"] == fold)
+                    answers = nodes["answer"][Router(view.layout, nodes).leaves(view(held_out), 1)[0]]
+                    counts[fold, trial] = confusion(held_out["label"], answers, n_classes)
+                return counts
+
+            counts = rows.blocks.total(confusions)
             return [
-                [fold_scores(grown[need].held_out_confusion(settings), True) for need in trial]
-                for settings, trial in zip(trials, needs)
+                [fold_scores(counts[fold.number, trial], True) for fold in folds]
+                for trial in range(len(trials))
             ]
 
-        with ExitStack() as held:
-            for fold_rows in rows:
-                held.enter_context(cached(fold_rows))
+        with self._prepared(folds) as (_, rows):
             yield validate
 
-    def _vectors(self, fold: Fold, recipe: Recipe) -> DataFrame:
-        keep = [f"{fold.held_out_sql} AS held_out", f"{fold.classes.number_sql} AS label"]
-        return recipe.assemble(spread(fold.rows, fold.classes.n_rows, self.key), keep)
+    @contextmanager
+    def _prepared(self, folds: Sequence[Fold]) -> Iterator[tuple[list[Recipe], BinnedRows]]:
+        steps = [partial(tree_recipe, fold.train, self.features) for fold in folds]
+        recipes = concurrently(folds[0].rows.sparkSession, steps)
+        with binned_rows(self, folds, recipes, self.n_bins) as rows:
+            yield recipes, rows
 
     def _grow(
-        self, rows: DataFrame, classes: Classes, smallest_leaf: int, max_depth: int = MAX_DEPTH
-    ) -> _GrownTree:
-        tree = DecisionTreeClassifier(
-            maxDepth=min(max_depth, MAX_DEPTH),
-            maxBins=MAX_BINS,
-            minInstancesPerNode=smallest_leaf,
-            seed=self.seed,
-            leafCol="leaf",
-            predictionCol="",
-            probabilityCol="",
-            rawPredictionCol="",
-        ).fit(rows.where("NOT held_out").withMetadata("label", classes.ml_metadata))
-        with saved_nodes(rows.sparkSession, tree) as saved:
-            threshold = "get(split.leftCategoriesOrThreshold, 0) AS threshold"
-            nodes = sorted(saved.selectExpr("id", "split.featureIndex feature", threshold).collect())
-        counts = np.zeros((2, (len(nodes) + 1) // 2, len(classes)), dtype=int)
-        tallies = tree.transform(rows).groupBy("held_out", "leaf", "label").count()
-        for held_out, leaf, label, n in tallies.collect():
-            counts[int(held_out), int(leaf), label] = n
-        return _GrownTree(tree, nodes, *counts)
+        self, rows: BinnedRows, folds: Sequence[Fold], trials: Sequence[Settings]
+    ) -> dict[tuple[int, int], np.ndarray]:
+        """The pruned tree of every fold and trial."""
+        if min(settings["cp"] for settings in trials) <= 0:
+            raise ValueError("cp must be above 0, as it bounds the size of the tree")
+        stands = {
+            (fold.number, trial): gini.Stand(fold.number, np.ones(len(fold.classes)), **settings)
+            for fold in folds
+            for trial, settings in enumerate(trials)
+        }
+        grown = gini.grow(rows, list(stands.values()))
+        return {key: prune(nodes, stand.cp) for (key, stand), nodes in zip(stands.items(), grown)}

@@ -54,11 +54,11 @@ class Classes:
     sizes: list[int]
 
     @classmethod
-    def fit(cls, train: DataFrame, target: str) -> Classes:
+    def fit(cls, train: DataFrame, target: str, at_most: int = MAX_CLASSES) -> Classes:
         counts = train.groupBy(F.col(quoted(target)).cast("string").alias("label")).count()
-        found = sorted(counts.dropna().orderBy("label").limit(MAX_CLASSES + 1).collect())
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"{target} has over {MAX_CLASSES} values, too many for a class column")
+        found = sorted(counts.dropna().orderBy("label").limit(at_most + 1).collect())
+        if len(found) > at_most:
+            raise ValueError(f"{target} has over {at_most} values, too many for a class column")
         return cls(target, [label for label, _ in found], [size for _, size in found])
 
     def __len__(self) -> int:
@@ -80,11 +80,6 @@ class Classes:
         median = statistics.median([size for size in self.sizes if size] or [0])
         return [median / size if size else 0.0 for size in self.sizes]
 
-    @property
-    def ml_metadata(self) -> dict:
-        """Column metadata that spares MLlib a pass to find the number of classes."""
-        return {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self))}}
-
     @property
     def labels_sql(self) -> str:
         return f"CAST({literal(self.labels)} AS array<string>)"

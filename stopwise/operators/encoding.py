@@ -24,8 +24,6 @@ from stopwise.session import concurrently
 
 LAYOUTS = ("all", "drop_first", "first_full")
 POOLED_LEVEL = "other"
-# A model holds parameters per indicator, so it cannot take more of them than this.
-MAX_MODEL_INDICATORS = 50_000
 
 
 @dataclass(frozen=True)
@@ -185,18 +183,25 @@ class OneHot:
         ranked = self.with_ranks(df).withColumn("positions", F.expr(self.positions_sql))
         return ranked.drop(*(f"{name}_rank" for name in self.maps))
 
-    def require_model_width(self) -> None:
-        if self.width > MAX_MODEL_INDICATORS:
-            raise ValueError(f"{self.width} indicators are too many; pool or target-encode levels")
+    def positions(self, spark: SparkSession) -> dict[str, dict[str, int]]:
+        """Each training level's position, or -1 if it is omitted. The caller bounds the width."""
+        positions, starts = {}, accumulate(self.widths, initial=0)
+        for (name, found), n_omitted, start in zip(self.maps.items(), self._omitted, starts):
+            ranks = found.entries if found.location is None else dict(found.table(spark).collect())
+            positions[name] = {
+                level: start + int(rank) - n_omitted if rank >= n_omitted else -1
+                for level, rank in ranks.items()
+            }
+        return positions
 
     def levels(self, spark: SparkSession) -> list[tuple[str, str]]:
-        """The column and level of each indicator."""
-        self.require_model_width()
-        pairs = []
-        for (name, found), n_omitted in zip(self.maps.items(), self._omitted):
-            levels = found.entries if found.location is None else dict(found.table(spark).collect())
-            pairs += [(name, level) for level in sorted(levels)[n_omitted:]]
-        return pairs
+        """The column and level of each indicator. The caller bounds the width."""
+        return [
+            (name, level)
+            for name, positions in self.positions(spark).items()
+            for level in sorted(positions, key=positions.get)
+            if positions[level] >= 0
+        ]
 
     def names(self, spark: SparkSession) -> list[str]:
         """``NAME=level`` for each indicator."""

@@ -15,6 +15,7 @@ from stopwise.operators.distribution import commonest, value_counts
 from stopwise.operators.joins import lookup
 from stopwise.session import cached
 from stopwise.sources import workspace
+from stopwise.sources.tables import from_rows
 
 # Up to this many levels of a column are collected; more stay in a table.
 INLINE_LEVELS = 512
@@ -79,6 +80,12 @@ class LevelMap:
             table.write.parquet(location)
             return cls(size, location=location)
 
+    @classmethod
+    def of_entries(cls, spark: SparkSession, entries: dict[str, float]) -> LevelMap:
+        if len(entries) <= INLINE_LEVELS:
+            return cls(len(entries), entries)
+        return cls.of(from_rows(spark, list(entries.items()), "level string, number double"))
+
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema("level string, number double").parquet(self.location)
 

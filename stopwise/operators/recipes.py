@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,13 @@ from stopwise.operators.encoding import Fill, OneHot, Pool, Scale, TargetEncode
 from stopwise.operators.levels import LevelMap, Levels, count_levels
 from stopwise.session import concurrently
 from stopwise.sources import workspace
+from stopwise.sources.tables import from_rows
 
 log = logging.getLogger(__name__)
 
 Step = Fill | Pool | Scale | TargetEncode | OneHot
 _STEP_TYPES = {kind.__name__: kind for kind in Step.__args__}
+_SHIFTED = "(position, shift) -> IF(position < 0, -1, position + shift)"
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,6 @@ class Recipe:
 
     def assemble(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` expressions and ``features``: numbers and indicators as an MLlib vector."""
-        self.one_hot.require_model_width()
         numbers = {f"_number{i}": finite(quoted(name)) for i, name in enumerate(self.numbers)}
         # One index more than a column has indicators stands for "none", and the encoder drops it.
         levels = {
@@ -107,24 +108,55 @@ class Recipe:
             )
         )
 
-    def dense_matrix(self, df: DataFrame, keep: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Per row and ``slot``: ``feature`` and ``value``, each input expanded where it stands."""
-        names = self.feature_names(df.sparkSession)
-        moments = self.indicator_moments or [(0.0, 1.0)] * self.one_hot.width
-        inputs = [(name, -1, i, 0.0, 1.0) for i, name in enumerate(self.numbers)]
-        for group, (name, width) in enumerate(zip(self.one_hot.maps, self.one_hot.widths)):
-            first = len(inputs) - len(self.numbers)
-            inputs += [(name, group, i, *moments[i]) for i in range(first, first + width)]
-        in_order = sorted(zip(names, inputs), key=lambda cell: order.index(cell[1][0]))
-        slots = [
-            f"struct({slot}, {literal(feature)}, {group}, {i}, {literal(mean)}, {literal(sd)})"
-            for slot, (feature, (_, group, i, mean, sd)) in enumerate(in_order)
-        ]
-        kind = "struct<slot int, feature string, text_no int, i int, mean double, sd double>"
-        unscaled = "IF(text_no < 0, numbers[i], double(positions[text_no] = i))"
+    def indicator_table(self, train: DataFrame) -> DataFrame:
+        """Each indicator's ``position``, ``feature`` name, and ``mean`` and ``sd`` in training."""
+        names = f"CAST({literal(list(self.one_hot.maps))} AS array<string>)"
+        levels = ", ".join(f"string({quoted(name)})" for name in self.one_hot.maps)
+        share = f"count / {(n_rows := train.count())}"
+        return (
+            self.encode(train, [f"CAST(array({levels}) AS array<string>) AS levels"])
+            .selectExpr("levels", "posexplode(positions) AS (text_no, position)")
+            .where("position >= 0")
+            .groupBy("text_no", "position", F.expr("levels[text_no] AS level"))
+            .count()
+            .selectExpr(
+                *("text_no", "position", f"concat({names}[text_no], '=', level) AS feature"),
+                f"{share} AS mean",
+                f"sqrt({share} * (1 - {share}) * {n_rows} / {max(1, n_rows - 1)}) AS sd",
+            )
+        )
+
+    def with_indicator_moments(self, train: DataFrame) -> Recipe:
+        """The recipe of a model that standardises its indicators. The caller bounds their number."""
+        table = self.indicator_table(train).select("position", "mean", "sd")
+        return replace(self, indicator_moments=[row[1:] for row in sorted(table.collect())])
+
+    def dense_matrix(
+        self, df: DataFrame, keep: Sequence[str], order: Sequence[str], train: DataFrame
+    ) -> DataFrame:
+        """Per row and ``slot``: ``feature`` and ``value``, each input expanded where it stands.
+
+        Indicators are standardised by the training rows. Their names and moments stay a table that
+        is joined by slot, so there may be any number of them.
+        """
+        widths = dict.fromkeys(self.numbers, 1) | dict(zip(self.one_hot.maps, self.one_hot.widths))
+        in_order = sorted(widths, key=list(order).index)
+        starts = dict(zip(in_order, accumulate(map(widths.get, in_order), initial=0)))
+        firsts = accumulate(self.one_hot.widths, initial=0)
+        shifts = [starts[name] - first for name, first in zip(self.one_hot.maps, firsts)]
+        shifts = f"CAST({literal(shifts)} AS array<int>)"
+
+        columns = "slot int, feature string, number_no int, mean double, sd double"
+        numbers = [(starts[name], name, i, 0.0, 1.0) for i, name in enumerate(self.numbers)]
+        indicators = self.indicator_table(train).selectExpr(
+            f"position + {shifts}[text_no]", "feature", "int(NULL)", "mean", "sd"
+        )
+        unscaled = "IF(number_no IS NULL, double(array_contains(ones, slot)), numbers[number_no])"
         return (
             self.encode(df, keep)
-            .selectExpr("*", f"inline(CAST(array({', '.join(slots)}) AS array<{kind}>))")
+            .selectExpr(*keep, "numbers", f"zip_with(positions, {shifts}, {_SHIFTED}) AS ones")
+            .selectExpr("*", f"explode(sequence(0, {self.width - 1})) AS slot")
+            .join(from_rows(df.sparkSession, numbers, columns).union(indicators), "slot")
             .selectExpr(*keep, "slot", "feature", f"({unscaled} - mean) / sd AS value")
         )
 
@@ -230,18 +262,11 @@ def elastic_net_recipe(
 
 
 def svm_recipe(train: DataFrame, features: Sequence[str]) -> Recipe:
-    """Fill gaps, encode without first levels, and standardise numbers and indicators alike."""
+    """Fill gaps, standardise numbers, and encode text without its first levels."""
     summary = _Summary.of(train, features)
     levels = {name: found for name, found in summary.levels.items() if found.counts}
     steps = [Fill(summary.typical_values), Scale(summary.filled_moments)]
-    recipe = Recipe(steps, list(summary.medians), OneHot.fit(train, levels, "drop_first"))
-    names = recipe.one_hot.names(train.sparkSession)
-    ones = recipe.encode(train).select(F.explode("positions").alias("position"))
-    counts = dict(ones.groupBy("position").count().collect())
-    n_rows = max((found.n_rows for found in levels.values()), default=0)
-    shares = [counts[position] / n_rows for position in range(len(names))]
-    moments = [(p, math.sqrt(p * (1 - p) * n_rows / (n_rows - 1))) for p in shares]
-    return replace(recipe, indicator_moments=moments)
+    return Recipe(steps, list(summary.medians), OneHot.fit(train, levels, "drop_first"))
 
 
 def tree_recipe(train: DataFrame, features: Sequence[str]) -> Recipe:

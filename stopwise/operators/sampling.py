@@ -49,9 +49,14 @@ def with_row_key(df: DataFrame, name: str, rows_per_task: int = ROWS_PER_TASK) -
     return checkpoint(copies.select(*map(quoted, df.columns), key))
 
 
-def thin_out(df: DataFrame, key: str, share: float, seed: int = SEED) -> DataFrame:
-    """About this share of the rows, chosen by their keys; all of them for a share of 1 or more."""
-    return df.where(draw(key, "thinning", seed) <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+def class_rates(sizes: Sequence[int], n_rows: int) -> list[float]:
+    """The share of each class in a sample of ``n_rows``: all of the small, equally many of the rest."""
+    room = float(n_rows)
+    for n_left, size in zip(range(len(sizes), 0, -1), sorted(sizes)):
+        if size > room / n_left:
+            return [min(1.0, room / n_left / max(each, 1)) for each in sizes]
+        room -= size
+    return [1.0] * len(sizes)
 
 
 def random_positions(

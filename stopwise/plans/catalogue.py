@@ -65,6 +65,7 @@ BOOSTING_SEARCH = BayesSearch(
     n_guided=15,
     kappa=2.576,
     fixed={"rounds": 100, "patience": 10},
+    batch=8,
 )
 
 BOOSTING_RANDOM_SEARCH = GridSearch(

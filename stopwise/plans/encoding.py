@@ -136,4 +136,4 @@ def svm_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the scaled seven-feature matrix that the support vector classifier trains on."""
     waves = Waves.read(spark, data_dir)
     recipe = recipes.svm_recipe(waves.train, presets.SVM_FEATURES)
-    return recipe.dense_matrix(waves.both, _ROW, presets.SVM_FEATURES)
+    return recipe.dense_matrix(waves.both, _ROW, presets.SVM_FEATURES, waves.train)

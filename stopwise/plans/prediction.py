@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +133,12 @@ def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     learner = learner_for("decision_tree", stops)
 
-    def answer(fold: Fold) -> DataFrame:
-        model = learner.fit(fold.train, GOOD_SETTINGS["decision_tree"])
+    def answer(fold: Fold, model: Model) -> DataFrame:
         answers = model.predict(fold.validation, [*STOP_AND_TRUTH, "fold"])
         return answers.select(presets.STOP_KEY, "truth", "predicted", "fold")
 
-    parts = concurrently(spark, [partial(answer, fold) for fold in learner.folds(folded)])
+    folds = learner.folds(folded)
+    parts = map(answer, folds, learner.fit_folds(folds, GOOD_SETTINGS["decision_tree"]))
     answers = workspace.checkpoint(reduce(DataFrame.unionByName, parts))
     tallies = metrics.class_tallies(metrics.confusion_counts(answers, ["fold"]), ["fold"])
     per_fold = metrics.headline_scores(tallies, ["fold"], F.col("n_true_classes")).selectExpr(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Event
 from typing import TypeVar
@@ -73,6 +73,13 @@ def concurrently(
             failed.set()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run a step beside the block, in the caller's job group. The block's end waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(step))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached while the block runs."""

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow.fs
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +120,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a place where nothing is yet."""
+    tools, settings = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    if not tools.copy(*_locate(spark, source), *_locate(spark, target), False, False, settings):
+        raise OSError(f"could not copy {source} to {target}")
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host that Spark would assume, so that tasks can open it."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path of a ``full_uri``, for use inside tasks."""
+    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write one small document on one line. It appears whole or not at all."""
     folder, _, name = location.rpartition("/")

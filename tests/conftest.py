@@ -3,6 +3,8 @@ import os
 import pytest
 
 from stopwise.session import build_session
+from tests.model_support import SCHEMA, made_up_rows
+from tests.support import INF, NAN, table
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +33,14 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def train(spark):
+    return table(spark, SCHEMA, *made_up_rows(0, 600))
+
+
+@pytest.fixture(scope="session")
+def holdout(spark):
+    odd = [(-1, None, *[None] * 5), (-2, None, NAN, INF, "unseen", 2, 5.0)]
+    return table(spark, SCHEMA, *made_up_rows(1, 200), *odd)

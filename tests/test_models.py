@@ -1,7 +1,7 @@
-import math
-from dataclasses import replace
-from itertools import combinations
-from pathlib import Path
+"""What all five learners have in common, and the two linear ones."""
+
+from dataclasses import astuple, replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,49 +9,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from stopwise.models import boosting_runs, ensemble, forest, linear, shapley, store
+from stopwise.models import linear, passes, store
 from stopwise.models.blocks import Blocks, as_block
 from stopwise.models.boosting import BoostedTrees
 from stopwise.models.boosting_trees import softmax
 from stopwise.models.forest import RandomForest
-from stopwise.models.linear import ElasticNet, KernelSvm
+from stopwise.models.linear import ElasticNet
 from stopwise.models.tree import DecisionTree
+from stopwise.models.views import SharedRows
+from stopwise.operators import recipes
 from stopwise.operators.sampling import stratified_folds
-from tests.support import INF, NAN, accuracy_and_macro_f1, assert_rows, by, table
-
-SCHEMA = "id long, y string, a double, b double, colour string, flat int, nothing double"
-TASK = ("y", "id", ["a", "b", "colour", "flat", "nothing"])
-KEEP = ["id", "y AS truth"]
-MODELS = {
-    "forest": (RandomForest(*TASK), {"trees": 60, "mtry": 2, "min_n": 2}),
-    "elastic_net": (ElasticNet(*TASK), {"penalty": 0.001, "mixture": 0.5}),
-    "svm": (KernelSvm(*TASK), {"cost": 4.0, "gamma": 0.3}),
-    "tree": (DecisionTree(*TASK), {"cp": 0.001, "max_depth": 8, "minbucket": 3}),
-    "boosting": (BoostedTrees(*TASK), {"max_depth": 4, "rounds": 20}),
-}
-
-
-def made_up_rows(seed, n):
-    random = np.random.default_rng(seed)
-    for i in range(n):
-        a, b, colour = random.normal(), random.normal(), random.choice(["red", "green", "it's"])
-        label = "rare" if a > 1.3 else "left" if b + (colour == "red") < 0 else "right"
-        yield i, label, a, None if i % 41 == 0 else b, None if i % 53 == 0 else colour, 1, None
-
-
-@pytest.fixture(scope="module")
-def train(spark):
-    return table(spark, SCHEMA, *made_up_rows(0, 600))
-
-
-@pytest.fixture(scope="module")
-def holdout(spark):
-    odd = [(-1, None, *[None] * 5), (-2, None, NAN, INF, "unseen", 2, 5.0)]
-    return table(spark, SCHEMA, *made_up_rows(1, 200), *odd)
-
-
-def scores(answers):
-    return accuracy_and_macro_f1([(r.truth, r.predicted) for r in answers.collect() if r.truth])
+from stopwise.session import concurrently
+from tests.model_support import KEEP, MODELS, SCHEMA, TASK, scores
+from tests.support import assert_rows, by, table
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -154,230 +124,90 @@ def test_the_svm_reproduces_its_kernel_and_minimises_its_loss(train):
     assert abs(gradient).max() < 1e-2
 
 
-def test_pruning_keeps_leaves_large_and_counts_their_rows(train):
-    learner = MODELS["tree"][0]
-
-    def leaves(**settings):
-        model = learner.fit(train, {"cp": 0.0001, "max_depth": 20, "minbucket": 5} | settings)
-        return model.predict(train, KEEP).groupBy("leaf_id", "leaf_rows", "predicted").count()
-
-    fine = by(leaves(), "leaf_id").values()
-    assert all(row["count"] == row.leaf_rows >= 5 for row in fine)
-    assert len(fine) > leaves(cp=0.15).count() > leaves(minsplit=600).count() == 2
-    assert leaves(cp=0.9).count() == 1
-
-
-def test_the_smallest_leaf_is_the_one_asked_for_on_a_large_table(spark):
-    rows = spark.range(300_000).selectExpr("id", "string(id % 2) AS y", "double(id % 2) AS x")
-    model = DecisionTree("y", "id", ["x"]).fit(rows, {"cp": 0.0001, "max_depth": 2, "minbucket": 3})
-    assert model.tree.getMinInstancesPerNode() == 3
-
-
-@pytest.fixture(scope="module")
-def small_forest(train):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(forest, "TREES_PER_BATCH", 5)
-        return MODELS["forest"][0].fit(train, {"trees": 12, "mtry": 2, "min_n": 2})
-
-
-def test_every_tree_of_the_forest_has_a_sample_of_its_own(small_forest):
-    roots = small_forest.batches.nodes.where("node % 4294967296 = 0").collect()
-    assert sorted(root.tree for root in roots) == list(range(12))
-    assert len({root.decrease for root in roots}) == 12
-    assert np.mean([root.n_rows for root in roots]) == pytest.approx(0.7 * 600, rel=0.03)
-    shares = dict(small_forest.importance(TASK[2])["feature", "importance"].collect())
-    assert sum(shares.values()) == pytest.approx(1) and shares["flat"] == shares["nothing"] == 0
-    assert min(shares["a"], shares["b"]) > shares["colour"] > 0
-
-
-def test_a_forest_answer_depends_on_neither_label_nor_other_rows(small_forest, holdout, monkeypatch):
-    answers = small_forest.predict(holdout, KEEP).where("id < 40").drop("truth").collect()
-    monkeypatch.setattr(ensemble, "NODES_AT_ONCE", 1)
-    relabelled = holdout.where("id < 40").withColumn("y", F.lit("rare"))
-    assert_rows(small_forest.predict(relabelled, KEEP).drop("truth"), answers)
-
-
-def test_votes_from_the_node_table_are_those_of_mllibs_trees(train, monkeypatch):
-    learner, grown, fit = MODELS["forest"][0], [], forest.RandomForestClassifier.fit
-    monkeypatch.setattr(
-        forest.RandomForestClassifier, "fit", lambda *given: grown.append(fit(*given)) or grown[-1]
-    )
-    model = learner.fit(train, {"trees": 1, "mtry": 1, "min_n": 2})
-    expected = grown[0].transform(learner._vectors(train, model.recipe, model.classes))
-    answers = model.answers(train, [model.classes.number_sql], [{"trees": 1, "min_n": 2}])
-    assert_rows(answers, expected.selectExpr("label", "array(int(prediction))").collect())
-    assert model.batches.nodes.where("left_levels > 0").count() > 0
-
-
-def test_the_forest_keeps_to_its_row_bound_and_its_smallest_split(train):
-    model = replace(MODELS["forest"][0], max_rows=200).fit(train, {"trees": 3, "mtry": 2, "min_n": 10})
-    splits = model.batches.nodes.where("feature >= 0")
-    smallest, largest = splits.agg(F.min("n_rows"), F.max("n_rows")).first()
-    assert smallest >= 10 and 100 < largest < 180
-
-
-def test_no_boosting_task_holds_all_rows_and_the_trees_do_not_depend_on_that(train, monkeypatch):
-    settings = {"max_depth": 4, "rounds": 7, "subsample": 0.8, "colsample_bytree": 0.8}
-    held, pack = [], Blocks.pack
-
-    def fit(deal):
-        def watched(encoded):
-            blocks = pack(deal(encoded))
-            held.append(blocks.rdd.map(lambda block: len(block["label"])).glom().map(sum).collect())
-            return blocks
-
-        monkeypatch.setattr(Blocks, "pack", watched)
-        return sorted(MODELS["boosting"][0].fit(train, settings).rounds.nodes.collect())
-
-    assert fit(lambda rows: rows) == fit(lambda rows: rows.repartition(7))
-    assert sum(held[0]) == 600 and max(held[0]) < 400 and len(held[1]) == 7
-
-
-def test_a_search_shares_passes_over_all_rows_and_scores_like_single_fits(train, monkeypatch):
-    folded, learner = stratified_folds(train, "y", "id", k=2), BoostedTrees(*TASK)
-    trials = [{"max_depth": 3, "rounds": 4, "subsample": 0.8}, {"max_depth": 2, "rounds": 2}]
-    total, passes = Blocks.total, []
-
-    def watched(blocks, summarise):
-        passes.append(total(blocks, summarise))
-        return passes[-1]
-
-    with learner.validator(folded) as validate:
-        with monkeypatch.context() as patch:
-            patch.setattr(Blocks, "total", watched)
-            together = validate(trials)
-        assert together[1] == [pytest.approx(fold) for fold in validate(trials[1:])[0]]
-    assert 0 < len(passes) <= 1 + 4 * 3
-    assert [passes[0][i, "progress"][:, 2:].sum() for i in range(4)] == [600] * 4
-
-    fold = learner.folds(folded)[1]
-    model = learner.fit(fold.train, trials[0], fold.rows.where(fold.held_out_sql))
-    losses = [together[0][1][name] for name in ("train_mlogloss", "mlogloss")]
-    assert losses == pytest.approx([loss for *_, loss in model.log[-2:]])
-
-
-def test_boosting_keeps_only_its_latest_checkpoint(spark, train, monkeypatch):
-    change, seen = boosting_runs.SpreadRows.change, []
-
-    def saved():
-        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
-
-    def watched(rows, function):
-        seen.append(saved())
-        change(rows, function)
-
-    monkeypatch.setattr(boosting_runs.SpreadRows, "change", watched)
-    BoostedTrees(*TASK).fit(train, {"max_depth": 1, "rounds": 12})
-    own = [folders - seen[0] for folders in seen[1:]]
-    assert list(map(len, own)) == [1] * 12 and len(set.union(*own)) == 3
-    assert not set.union(*own) & saved()
-
-
-@pytest.mark.parametrize("slots_per_pass", [boosting_runs.SLOTS_PER_PASS, 200])
-def test_every_boosted_split_is_the_best_by_brute_force(train, monkeypatch, slots_per_pass):
-    monkeypatch.setattr(boosting_runs, "SLOTS_PER_PASS", slots_per_pass)
-    monkeypatch.setattr(ensemble, "NODES_AT_ONCE", slots_per_pass // 10)
-    model = MODELS["boosting"][0].fit(train, {"max_depth": 4, "rounds": 3})
-    keep = ["id", f"{model.classes.number_sql} AS label"]
-    rows, layout = as_block(model.recipe.encode(train, keep).toArrow().sort_by("id")), model.layout
-    slots, weights = layout.slots(rows), np.array(model.classes.balanced_weights)[rows["label"]]
-    goes_left = (layout.low <= slots[:, layout.column]) & (slots[:, layout.column] < layout.high)
-    margins = np.tile(model.base_margins[:, None], 600)
-
-    for nodes in model.rounds.collect(0, 3):
-        p, waiting = softmax(margins), [(k, np.ones(600, bool), 0) for k in range(3)]
-        while waiting:
-            at, here, depth = waiting.pop()
-            k, left, split = nodes["label"][at], nodes["left"][at], nodes["split"][at]
-            g = here * weights * (p[k] - (rows["label"] == k))
-            h = here * weights * 2 * p[k] * (1 - p[k])
-            gains = sum((g @ side) ** 2 / (h @ side + 1) for side in (goes_left, ~goes_left))
-            allowed = np.minimum(h @ goes_left, h @ ~goes_left) >= 1
-            gains = (gains - g.sum() ** 2 / (h.sum() + 1)) * allowed
-            assert nodes["cover"][at] == pytest.approx(weights[here].sum())
-            if left < 0:
-                assert depth == 4 or gains.max() < 1e-5
-                margins[k, here] += -0.3 * g.sum() / (h.sum() + 1)
-                continue
-            assert [gains[split], nodes["gain"][at]] == pytest.approx([gains.max()] * 2, abs=1e-4)
-            sides = here & goes_left[:, split], here & ~goes_left[:, split]
-            waiting += [(left + i, side, depth + 1) for i, side in enumerate(sides)]
-
-    answers = model.predict(train, ["id"]).orderBy("id").collect()
-    assert np.array([r.probability for r in answers]) == pytest.approx(softmax(margins).T, abs=1e-6)
-
-
 @pytest.mark.parametrize(
     ("learner", "settings"),
     [
         (BoostedTrees(*TASK), {"max_depth": 2, "rounds": 7, "subsample": 0.8}),
         (ElasticNet(*TASK), {"penalty": 0.05, "mixture": 0.5}),
+        (DecisionTree(*TASK), {"cp": 0.001, "max_depth": 6, "minbucket": 3}),
     ],
 )
 def test_a_fit_is_the_same_if_cached_blocks_are_lost_before_every_pass(
-    train, holdout, monkeypatch, learner, settings
+    spark, train, holdout, monkeypatch, learner, settings
 ):
     undisturbed = learner.fit(train, settings).predict(holdout, KEEP).collect()
-    total = Blocks.total
 
-    def lose_blocks_first(blocks, summarise):
-        blocks.rdd.unpersist(blocking=True)
-        return total(blocks, summarise)
+    def after_a_loss(run_pass):
+        def disturbed(*arguments, **options):
+            for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+                rdd.unpersist(True)
+            return run_pass(*arguments, **options)
+
+        return disturbed
 
-    monkeypatch.setattr(Blocks, "total", lose_blocks_first)
+    monkeypatch.setattr(passes, "STEPS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(Blocks, "total", after_a_loss(Blocks.total))
+    monkeypatch.setattr(passes.Passes, "reduce", after_a_loss(passes.Passes.reduce))
     assert_rows(learner.fit(train, settings).predict(holdout, KEEP), undisturbed)
 
 
-def test_a_boosted_stump_has_the_best_split_and_newton_leaves(spark):
-    x, y = [1.0, 2.0, 3.0, 4.0, 5.0, None, None] * 4, list("aabbbaa") * 4
-    rows = table(spark, "id int, y string, x double", *zip(range(28), y, x))
-    model = BoostedTrees("y", "id", ["x"], balanced=False).fit(
-        rows, {"max_depth": 1, "rounds": 1, "eta": 0.5}
-    )
-    [nodes] = model.rounds.collect(0, 1)
-    p = 4 / 7
-    g, h = np.array([16 * (p - 1), 12 * p]), np.array([16, 12]) * 2 * p * (1 - p)
-    assert nodes["value"][2:4] == pytest.approx(-0.5 * g / (h + 1))
-    assert nodes["gain"][0] == pytest.approx((g * g / (h + 1)).sum())
-
-
-def test_boosting_stops_after_its_patience_and_keeps_the_best_round(train, holdout):
-    noisy = holdout.withColumn("y", F.expr("IF(id % 3 = 0, 'rare', y)"))
-    model = MODELS["boosting"][0].fit(train, {"patience": 4, "watch": "held_out"}, noisy)
-    losses = [loss for _, metric, _, loss in model.log if metric == "test_mlogloss"]
-    assert len(losses) == len(model.rounds) + 4 < 100
-    assert np.argmin(losses) + 1 == len(model.rounds)
-
-
-def test_shapley_values_equal_the_sum_over_all_coalitions(train):
-    model = MODELS["boosting"][0].fit(train, {"max_depth": 7, "rounds": 2, "min_child_weight": 0.1})
-    layout, [nodes] = model.layout, model.rounds.collect(1, 2)
-    slots = layout.slots(as_block(model.recipe.encode(train.where("id < 8")).toArrow()))
-    columns = dict(zip(layout.feature, layout.column))
-
-    def expected(at, row, known):
-        left, split = nodes["left"][at], nodes["split"][at]
-        if left < 0:
-            return nodes["value"][at]
-        if layout.feature[split] in known:
-            goes_left = layout.low[split] <= row[layout.column[split]] < layout.high[split]
-            return expected(left + (not goes_left), row, known)
-        both = sum(nodes["cover"][c] * expected(c, row, known) for c in (left, left + 1))
-        return both / nodes["cover"][at]
-
-    wanted, n = np.zeros((3, slots.shape[1], len(slots))), len(columns)
-    for label, i in np.ndindex(3, len(slots)):
-        for feature, size in ((feature, size) for feature in columns for size in range(n)):
-            for known in combinations(columns.keys() - {feature}, size):
-                change = expected(label, slots[i], {*known, feature}) - expected(
-                    label, slots[i], known
-                )
-                wanted[label, columns[feature], i] += change / (n * math.comb(n - 1, size))
-    assert len(nodes["left"]) > 30
-    assert shapley.contributions(layout, nodes, slots, 3) == pytest.approx(wanted, abs=1e-12)
-    assert shapley.expected_values(nodes, 3) == pytest.approx(
-        [expected(k, None, ()) for k in range(3)]
+RECIPES = {
+    "forest": lambda learner, fold: RandomForest(*astuple(learner)[:3])._recipe(fold),
+    "elastic_net": lambda learner, fold: recipes.elastic_net_recipe(fold.train, learner.features),
+    "svm": lambda learner, fold: recipes.svm_recipe(fold.train, learner.features),
+    "tree": lambda learner, fold: recipes.tree_recipe(fold.train, learner.features),
+    "boosting": lambda learner, fold: recipes.boosting_recipe(
+        fold.train, learner.features, fold.classes.number_sql
+    ),
+}
+
+
+@pytest.mark.parametrize("name", RECIPES)
+def test_a_view_of_the_shared_rows_is_what_the_folds_recipe_encodes(train, holdout, name):
+    rows = train.union(holdout.fillna("left", "y")).selectExpr(
+        "*",
+        "IF(id % 7 = 0 OR id < 0, 1, 2) AS fold",
+        "IF(id % 90 = 0, NULL, string(id)) AS wide",
+        "IF(id % 11 = 0, NULL, string(int(sqrt(abs(id) * 6)))) AS skewed",
+        "IF(id % 13 = 0, NULL, id % 3 = 0) AS flag",
     )
+    learner = DecisionTree("y", "id", [*TASK[2], "wide", "skewed", "flag"])
+    folds = learner.folds(rows)
+    fitted = concurrently(rows.sparkSession, [partial(RECIPES[name], learner, f) for f in folds])
+    shared = SharedRows.of(learner, folds, fitted)
+    stored = as_block(shared.table.toArrow())
+    assert len(stored["label"]) == 802
+
+    def sorted_rows(block):
+        numbers = np.where(np.isfinite(block["numbers"]), block["numbers"], -1e9)
+        return np.array(sorted(np.hstack([numbers, block["positions"]]).tolist()))
+
+    for fold, recipe in zip(folds, fitted):
+        expected = sorted_rows(as_block(recipe.encode(rows).toArrow()))
+        assert sorted_rows(shared.views[fold.number](stored)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_all_folds_are_validated_from_one_cached_copy_of_the_rows(train, monkeypatch, name):
+    (learner, settings), cached, enter = MODELS[name], {}, Blocks.__enter__
+
+    def watched(blocks):
+        enter(blocks)
+        cached[blocks.rdd.id()] = blocks.rdd.map(lambda block: len(block["label"])).sum()
+        return blocks
+
+    monkeypatch.setattr(Blocks, "__enter__", watched)
+    with learner.validator(stratified_folds(train, "y", "id", k=3)) as validate:
+        [folds] = validate([settings | ({"rounds": 2} if name == "boosting" else {})])
+    assert len(folds) == 3 and list(cached.values()) == [600]
+
+
+def test_the_limits_on_classes_and_indicators_are_the_learners_own(train):
+    learner, settings = MODELS["tree"]
+    with pytest.raises(ValueError, match="over 2 values"):
+        replace(learner, max_classes=2).fit(train, settings)
+    with pytest.raises(ValueError, match="max_indicators"):
+        replace(learner, max_indicators=2).fit(train, settings)
 
 
 def test_the_store_fits_only_when_it_must(spark, train, tmp_path):

@@ -1,9 +1,11 @@
 import math
 from dataclasses import replace
+from itertools import combinations, islice
 
 import pytest
 from pyspark.errors import PythonException
 
+from stopwise.models.base import RollingValidator
 from stopwise.plans import catalogue
 from stopwise.tuning.search import GridSearch, History, best_trial, run_search
 
@@ -46,8 +48,20 @@ def test_guided_trials_find_the_peak_within_bounds(spark, tmp_path, kappa):
     assert best_trial(trials, "macro_f1").means["macro_f1"] > 0.998
 
 
-def test_a_resumed_search_repeats_nothing_and_ends_like_an_unbroken_one(spark, tmp_path):
-    search, landscape = catalogue.ELASTIC_NET_SEARCH, Landscape()
+def test_a_batch_begins_with_the_single_proposal_and_then_spreads_out(spark, tmp_path):
+    single = replace(catalogue.ELASTIC_NET_SEARCH, kappa=2.576)
+    search = replace(single, batch=4)
+    trials = run_search(search, Landscape(), History(spark, str(tmp_path)))
+    assert [len(search.propose(trials[:n])) for n in (5, 6, 9, 13, 16)] == [4, 3, 4, 3, 0]
+    batch = search.propose(trials[:5])
+    assert batch[:1] == single.propose(trials[:5])
+    assert min(math.dist(a, b) for a, b in combinations(search._points(batch), 2)) > 0.1
+    assert best_trial(trials, "macro_f1").means["macro_f1"] > 0.995
+
+
+@pytest.mark.parametrize("batch", [1, 4])
+def test_a_resumed_search_repeats_nothing_and_ends_like_an_unbroken_one(spark, tmp_path, batch):
+    search, landscape = replace(catalogue.ELASTIC_NET_SEARCH, batch=batch), Landscape()
     for stop_after in (3, 7, None, None):
         resumed = run_search(search, landscape, History(spark, f"{tmp_path}/a"), stop_after)
     unbroken = run_search(search, Landscape(), History(spark, f"{tmp_path}/b"))
@@ -72,8 +86,8 @@ def test_a_failed_trial_is_recorded_and_the_first_of_tied_trials_wins(spark, tmp
 
 
 @pytest.mark.parametrize("fault", [PythonException("executor lost", "", None), MemoryError()])
-@pytest.mark.parametrize("options", [{}, {"at_once": 3}, {"shared_settings": ["y"]}])
-def test_a_cluster_fault_costs_only_the_unfinished_trials(spark, tmp_path, fault, options):
+@pytest.mark.parametrize("manner", ["single", "rolling", "families"])
+def test_a_cluster_fault_costs_only_the_unfinished_trials(spark, tmp_path, fault, manner):
     search, finished = GridSearch({"x": (1, 2, 3), "y": (10, 20)}, "macro_f1"), []
     history, faults = History(spark, str(tmp_path)), [fault]
 
@@ -83,9 +97,15 @@ def test_a_cluster_fault_costs_only_the_unfinished_trials(spark, tmp_path, fault
         finished.extend(trials)
         return [[{"macro_f1": each["x"] + each["y"]}] * 2 for each in trials]
 
+    def roll(take):
+        while live := list(islice(iter(take, None), 4)):
+            yield from ((number, validate([settings])[0]) for number, settings in reversed(live))
+
+    validator = RollingValidator(roll) if manner == "rolling" else validate
+    options = {"shared_settings": ["y"]} if manner == "families" else {}
     with pytest.raises(type(fault)):
-        run_search(search, validate, history, **options)
+        run_search(search, validator, history, **options)
     assert len(history.load()) == len(finished) >= 3
-    trials = run_search(search, validate, history, **options)
+    trials = run_search(search, validator, history, **options)
     assert len(finished) == 6 and [trial.settings for trial in trials] == search.propose([])
     assert best_trial(trials, "macro_f1").settings == {"x": 3, "y": 20}
