@@ -15,6 +15,9 @@ JOBS = (
     queries.repeated_lines,
     queries.near_copies,
     queries.benchmark_overlap,
+    queries.ranked_documents,
+    queries.text_likelihood,
+    queries.conversation_repairs,
     queries.bpe_round_trip,
     queries.balanced_shards,
     queries.packed_token_files,

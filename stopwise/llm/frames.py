@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -111,18 +111,34 @@ def map_groups(
     That suits millions of small groups. The caller must have bounded the size of each.
     """
 
-    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            cut = ragged.run_offsets(batch[key].to_numpy())[-2]
-            if cut and sum(part.nbytes for part in [*held, batch]) >= _GROUPED_BYTES:
-                yield from function(pa.concat_batches([*held, batch[:cut]]))
-                held, batch = [], batch[cut:]
-            held.append(batch)
-        if held:
-            yield from function(pa.concat_batches(held))
-
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(whole_groups, schema)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in whole_groups(batches, lambda rows: ragged.run_offsets(rows[key].to_numpy())[:-1]):
+            yield from function(groups)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(task, schema)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], firsts: Callable[[pa.RecordBatch], Sequence[int]]
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that cut no group. ``firsts`` finds where a batch's groups begin."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cut = max(firsts(batch)[-1:], default=0)
+        if cut and sum(part.nbytes for part in [*held, batch]) >= _GROUPED_BYTES:
+            yield pa.concat_batches([*held, batch[:cut]])
+            held, batch = [], batch[cut:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def store_blobs(df: DataFrame, folder: str) -> DataFrame:
+    """Write rows of megabytes each, and read them back. Small row groups bound a reader's memory."""
+    sizes = {"block.size": 16 << 20, "page.size.row.check.min": 1, "page.size.row.check.max": 1}
+    options = {f"parquet.{name}": size for name, size in sizes.items()}
+    df.write.options(**options).option("parquet.enable.dictionary", False).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[str], T], source: str) -> Callable[[], T]:

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder with ``documents``, ``labels`` and ``benchmark``.
+"""The corpus operators as jobs on a folder of tables such as ``documents`` and ``benchmark``.
 
 Bulky results such as ids and texts are reported as digests, which two runs can be compared by.
 """
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from stopwise.llm import (
     bpe,
+    conversations,
     decontamination,
     exact_dedup,
     frames,
+    language_model,
+    lexical_search,
     licences,
     line_dedup,
     ngram_join,
@@ -148,5 +151,32 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_documents(read_table(spark, data_dir, "documents"))
 
 
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under an n-gram model that is learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    unseen = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.fit(docs.where(~unseen))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        unseen.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every conversation's faults, and the cheapest edits that make its roles alternate."""
+    return conversations.report(conversations.repair(read_table(spark, data_dir, "conversations")))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(lexical_search.build_index(docs), benchmark)
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

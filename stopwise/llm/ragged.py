@@ -90,3 +90,14 @@ def from_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Integers from 0 up in the smallest type that holds them, followed by a byte with its size."""
+    kind = np.min_scalar_type(numbers.max(initial=0))
+    return numbers.astype(kind.newbyteorder("<")).tobytes() + bytes([kind.itemsize])
+
+
+def from_bytes(stored: pa.Scalar) -> np.ndarray:
+    data = stored.as_buffer()
+    return np.require(np.frombuffer(data[:-1], f"<u{data[-1]}"), requirements="A")
