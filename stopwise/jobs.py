@@ -13,6 +13,7 @@ from stopwise.plans import (
     evaluation,
     features,
     ingestion,
+    planning,
     prediction,
     profiling,
     report,
@@ -33,6 +34,7 @@ _MODULES = (
     encoding,
     splitting,
     prediction,
+    planning,
     tuning,
     evaluation,
     tuning_records,

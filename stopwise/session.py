@@ -38,17 +38,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """A copy of the session for a stream with little state, as each partition is a state store."""
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with some settings changed, which other threads' jobs do not notice."""
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.shuffle.partitions", min(configured, at_most))
     return session
 
 
+def with_few_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A copy of the session for a stream with little state, as each partition is a state store."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return with_settings(spark, {"spark.sql.shuffle.partitions": min(configured, at_most)})
+
+
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
 ) -> list[T]:

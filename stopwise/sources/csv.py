@@ -18,7 +18,7 @@ from stopwise.functions.missing import DELIVERY_TOKENS, EXPORT_TOKENS, finite, w
 from stopwise.functions.sql import computed_once, literal, quoted
 from stopwise.functions.text import is_integer, is_number
 from stopwise.operators.columns import map_columns, name_columns, with_expressions
-from stopwise.sources import workspace
+from stopwise.sources import csv_records, workspace
 from stopwise.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -54,15 +54,36 @@ def read_csv(
     schema: StructType | None = None,
     null_tokens: Sequence[str] = EXPORT_TOKENS,
     multi_line: bool = True,
+    bytes_per_task: int | None = None,
 ) -> DataFrame:
     """Read CSV with a header. Without a schema, types are inferred from all records.
 
-    Pass ``multi_line=False`` if no field holds a line break; large files can then be split.
+    Several tasks share a large file, and it is parsed once, into the shared folder. If no field
+    holds a line break, ``multi_line=False`` reads it in place instead.
     """
+    if multi_line:
+        names = _raw_fields(spark, location, schema, multi_line=True).columns
+        raw = csv_records.read_fields(spark, location, names, _DIALECT, bytes_per_task)
+    else:
+        raw = _raw_fields(spark, location, schema, multi_line=False)
+    return _with_types(raw, schema, null_tokens)
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote, in place. Each of its files came from one task and fits one."""
+    return _with_types(_raw_fields(spark, folder, schema, multi_line=True), schema, EXPORT_TOKENS)
+
+
+def _raw_fields(
+    spark: SparkSession, location: str, schema: StructType | None, multi_line: bool
+) -> DataFrame:
     reader = spark.read.options(**_DIALECT, multiLine=multi_line)
     if schema is not None:
         reader = reader.schema(", ".join(f"{quoted(name)} string" for name in schema.names))
-    raw = reader.csv(workspace.require(spark, location, "CSV input"))
+    return reader.csv(workspace.require(spark, location, "CSV input"))
+
+
+def _with_types(raw: DataFrame, schema: StructType | None, null_tokens: Sequence[str]) -> DataFrame:
     text = map_columns(raw, raw.columns, lambda value: without_codes(value, null_tokens))
     if schema is not None:
         types = {field.name: field.dataType.simpleString() for field in schema}

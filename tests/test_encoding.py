@@ -115,3 +115,20 @@ def test_suffixes_skip_the_names_that_other_levels_have(spark):
     assert_rows(
         levels.sanitize_levels(df, ["t"]), [("t", *pair) for pair in unique_names(stems).items()]
     )
+
+
+def test_a_design_matrix_may_have_sixty_thousand_indicators(spark):
+    n_rows, order = 60_003, ["few", "x", "many"]
+    train = spark.range(n_rows).selectExpr(
+        "id", "string(id % 2) AS few", "double(id) AS x", "lpad(least(id, 60000), 5, '0') AS many"
+    )
+    recipe = recipes.svm_recipe(train, order)
+    matrix = recipe.dense_matrix(train.where("id IN (0, 7, 60002)"), ["id"], order, train).toPandas()
+    values = matrix.pivot(index="slot", columns="id", values="value")
+    names = matrix.groupby("slot").feature.max()
+    assert values.shape == (60_002, 3)
+    assert list(names[[0, 1, 2, 60_001]]) == ["few=1", "x", "many=00001", "many=60000"]
+    assert [list(values.index[2:][values[i][2:] > 0]) for i in values] == [[], [8], [60_001]]
+    share = 3 / n_rows
+    sd = (share * (1 - share) * n_rows / (n_rows - 1)) ** 0.5
+    assert list(values.loc[60_001]) == pytest.approx([-share / sd, -share / sd, (1 - share) / sd])

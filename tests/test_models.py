@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.models import linear, passes, store
@@ -133,13 +134,13 @@ def test_the_svm_reproduces_its_kernel_and_minimises_its_loss(train):
     ],
 )
 def test_a_fit_is_the_same_if_cached_blocks_are_lost_before_every_pass(
-    spark, train, holdout, monkeypatch, learner, settings
+    train, holdout, monkeypatch, learner, settings
 ):
     undisturbed = learner.fit(train, settings).predict(holdout, KEEP).collect()
 
     def after_a_loss(run_pass):
         def disturbed(*arguments, **options):
-            for rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            for rdd in list(SparkSession.active().sparkContext._jsc.getPersistentRDDs().values()):
                 rdd.unpersist(True)
             return run_pass(*arguments, **options)
 
