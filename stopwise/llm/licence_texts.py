@@ -99,6 +99,10 @@ BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission.
 """
+BSD_THIRD_CLAUSE_OF_ONE_AUTHOR = """
+3. The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission.
+"""
 
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -141,13 +145,16 @@ def full_texts(licence: str) -> list[str]:
 
 def known_texts() -> list[tuple[str, str, str]]:
     """Rows of licence, terms and text. Licences are named by their SPDX identifiers."""
-    names = dict(NAMES)
+    names, isc = dict(NAMES), ISC.format(condition=ISC_CONDITION)
     bodies = {
-        "MIT": [MIT],
-        "ISC": [ISC.format(condition=ISC_CONDITION)],
+        "MIT": [MIT, MIT.replace("notice shall", "notice (including the next paragraph) shall")],
+        "ISC": [isc, isc.replace("and/or", "and")],
         "0BSD": [ISC.format(condition="")],
         "BSD-2-Clause": [BSD.format(third_clause="")],
-        "BSD-3-Clause": [BSD.format(third_clause=BSD_THIRD_CLAUSE)],
+        "BSD-3-Clause": [
+            BSD.format(third_clause=clause)
+            for clause in (BSD_THIRD_CLAUSE, BSD_THIRD_CLAUSE_OF_ONE_AUTHOR)
+        ],
         "Apache-2.0": [APACHE_HEADER, APACHE_HEADER.split("\n\n")[0]],
         "MPL-2.0": [MPL_HEADER],
     }

@@ -1,131 +1,163 @@
-"""Recognise licences by the digest of their canonical text.
+"""Recognise licences by the digest of their canonical wording.
 
-Copies of a licence differ in case, punctuation, line wrapping, list numbers, copyright lines and a
-few spellings. Without those they are equal, so a hash join on SHA-256 finds them. The same lookup
-of each whole paragraph and line finds the headers and notices that stand inside other texts.
+In that wording all copies of a licence are equal, so a hash join on SHA-256 finds them. The same
+lookup finds the licences, headers and notices that stand inside other texts, as passages of whole
+lines or sentences. Only a passage that opens like a known text and is as long needs a digest, so
+the cost does not grow with the catalogue.
 
 All of it is DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm import frames, licence_texts
+from stopwise.functions.sql import literal
+from stopwise.llm import frames, licence_texts, licence_wording
+from stopwise.operators.joins import lookup
 from stopwise.sources.tables import from_rows
 from stopwise.sources.workspace import checkpoint
 
 MAX_BROADCAST_DIGESTS = 200_000
+_OPENING_LETTERS = 16
+# The places of a text's digests: its whole wording, the reservation in a notice, then its passages.
+_WHOLE, _RESERVATION = 0, 1
+
 
-# Spellings that licence texts use for one another, without spaces, and the one that stands for both.
-SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "authoris": "authoriz",
-    "behaviour": "behavior",
-    "catalogue": "catalog",
-    "centre": "center",
-    "copyrightowner": "copyrightholder",
-    "favour": "favor",
-    "https": "http",
-    "judgement": "judgment",
-    "labelled": "labeled",
-    "licenc": "licens",
-    "offence": "offense",
-    "organis": "organiz",
-    "practise": "practice",
-    "programme": "program",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-# At the start of a line, after any comment marks: a copyright notice with the "all rights reserved"
-# that follows it, or the number of a list item. A wrapped sentence that merely begins with the word
-# "copyright" is no notice, as no sign, year or placeholder follows.
-_MARKS = r"[^\p{L}\p{N}\n©(]*+"
-_NOTICE = r"(?:copyright[ \t:]*+(?:\(c\)|[©<\[{]|\d{4})|©|\(c\)[ \t]*+\d{4})"
-_IGNORED = (
-    rf"(?dm)^{_MARKS}"
-    rf"(?:{_NOTICE}.*+(?:\n{_MARKS}all rights reserved)?|\(?(?:\d{{1,2}}[.)]|[a-z]\))[ \t])"
-)
-
-
-def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, known: DataFrame | None = None, max_shapes: int = 200_000
+) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, ``licence``, ``licences`` and ``terms``.
 
-    ``digest`` is that of the whole canonical text, and ``licence`` is set if the whole text is a
-    known one. ``licences`` lists, sorted, all that the text or any whole paragraph or line of it
-    is. ``terms`` is the strictest of their terms, or ``unknown``. ``known`` has ``licence``,
-    ``terms`` and ``text``, and replaces the built-in catalogue. If several licences have one text
-    the first by name is reported, and terms outside ``licence_texts.TERMS`` count as strictest.
+    ``digest`` is that of the whole canonical wording, and ``licence`` is set if that is a known
+    one. ``licences`` lists, sorted, all that any run of whole lines or sentences is. ``terms`` is
+    the strictest of their terms, or ``unknown``. An "all rights reserved" after a copyright notice
+    counts only in a text that states nothing else, as many open licences begin that way.
+
+    ``known`` has ``licence``, ``terms`` and ``text``, and replaces the built-in catalogue. If
+    several licences have one text the first by name is reported, and terms outside
+    ``licence_texts.TERMS`` count as strictest. Every task gets the different pairs of an opening
+    and a length that the known texts have; more than ``max_shapes`` of them are an error.
 
     A null or empty text has the digest of the empty string and matches nothing. Rows without an id
-    and repeated rows each get their result. An empty table gives an empty result.
+    and repeated rows each get their result, other columns are ignored, and an empty table gives an
+    empty result. A very long text is read whole, in about ten times its bytes of memory.
     """
     if known is None:
         schema = "licence string, terms string, text string"
         known = from_rows(docs.sparkSession, licence_texts.known_texts(), schema)
-    digests = checkpoint(_known_digests(known))
-    small = digests.count() <= MAX_BROADCAST_DIGESTS
-
-    units = docs.select(
-        frames.doc_id(), F.xxhash64("text").alias("text_hash"), "text"
-    ).select("doc_id", "text_hash", F.posexplode(_unit_digests()).alias("unit", "digest"))
-    whole = F.col("unit") == 0
+    catalogue = checkpoint(_catalogue(known))
+    shapes, digests = _Shapes.of(catalogue, max_shapes), catalogue.drop("opening", "length")
+
+    texts = docs.select(frames.doc_id(), F.xxhash64("text").alias("text_hash"), "text")
+    unit = F.posexplode(_digests(shapes)).alias("unit", "digest")
+    units = texts.select("doc_id", "text_hash", unit).where(F.isnotnull("digest"))
+    if catalogue.count() <= MAX_BROADCAST_DIGESTS:
+        found = units.join(F.broadcast(digests), "digest", "left")
+    else:
+        found = lookup(checkpoint(units), digests, "digest")
+
+    def verdict(among: Column) -> Column:
+        named = F.sort_array(F.collect_set(F.when(among, F.col("licence"))))
+        terms = F.coalesce(F.max(F.when(among, F.col("strictness")))["terms"], F.lit("unknown"))
+        return F.struct(named.alias("licences"), terms.alias("terms"))
+
+    whole, stated = F.col("unit") == _WHOLE, F.col("unit") != _RESERVATION
+    states_any = F.bool_or(stated & F.isnotnull("licence"))
     return (
-        units.join(digests.hint("broadcast" if small else "shuffle_hash"), "digest", "left")
-        .where(whole | F.isnotnull("licence"))
+        found.where(whole | F.isnotnull("licence"))
         .groupBy("doc_id", "text_hash")
         .agg(
             F.max(F.when(whole, F.col("digest"))).alias("digest"),
             F.max(F.when(whole, F.col("licence"))).alias("licence"),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.coalesce(F.max("strictness")["terms"], F.lit("unknown")).alias("terms"),
+            F.when(states_any, verdict(stated)).otherwise(verdict(~stated)).alias("verdict"),
             F.count_if(whole).alias("copies"),
         )
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("text_hash", "copies")
+        .select("doc_id", "digest", "licence", "verdict.*")
     )
 
 
-def _known_digests(known: DataFrame) -> DataFrame:
+def _catalogue(known: DataFrame) -> DataFrame:
+    """A row per ``digest``, with its ``opening``, ``length``, ``licence`` and ``strictness``."""
     order = F.array_position(F.lit(list(licence_texts.TERMS)), F.col("terms"))
     rank = F.when(order > 0, order).otherwise(len(licence_texts.TERMS) + 1)
     entry = F.struct("licence", F.struct(rank.alias("rank"), "terms").alias("strictness"))
+    wording = F.array_join(licence_wording.pieces(frames.text_or_empty()), "")
     return (
         known.where(F.isnotnull("licence"))
-        .select(_letters_by_line().alias("letters"), entry.alias("entry"))
-        .where(F.col("letters").rlike(r"[^\n]"))
-        .groupBy(_digest(F.col("letters")).alias("digest"))
+        .select(F.explode(F.array_remove(F.array(wording), "")).alias("wording"), entry.alias("entry"))
+        .groupBy(
+            F.sha2("wording", 256).alias("digest"),
+            F.left("wording", F.lit(_OPENING_LETTERS)).alias("opening"),
+            F.length("wording").alias("length"),
+        )
         .agg(F.min("entry").alias("entry"))
-        .select("digest", "entry.*")
+        .select("digest", "opening", "length", "entry.*")
     )
 
 
-def _letters_by_line() -> Column:
-    """The text's letters and digits in lower case, still divided by its line feeds."""
-    wording = F.regexp_replace(F.lower(frames.text_or_empty()), _IGNORED, "")
-    unspaced = F.replace(F.replace(wording, F.lit("&"), F.lit("and")), F.lit(" "))
-    return F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}\n]++", "")
+@dataclass(frozen=True)
+class _Shapes:
+    """The ``lengths`` of the known wordings, by their first ``width`` letters."""
+
+    width: int
+    lengths: dict[str, list[int]]
+
+    @classmethod
+    def of(cls, catalogue: DataFrame, max_shapes: int) -> _Shapes:
+        shapes = catalogue.select("opening", "length").distinct().limit(max_shapes + 1).collect()
+        if len(shapes) > max_shapes:
+            raise ValueError(f"the known texts have over {max_shapes} shapes; raise max_shapes")
+        width, lengths = min((len(opening) for opening, _ in shapes), default=0), {}
+        for opening, length in sorted(shapes):
+            lengths.setdefault(opening[:width], []).append(length)
+        return cls(width, lengths)
+
+    def passage_digests(self, pieces: Column) -> Column:
+        """The digests of the runs of whole pieces that have the shape of a known wording."""
+        if not self.lengths:
+            return F.array().cast("array<string>")
+        width = F.lit(self.width)
+
+        def opening(piece: Column, at: Column) -> Column:
+            heads = F.transform(F.slice(pieces, at + 1, width), lambda later: F.left(later, width))
+            head = F.left(piece, width)
+            return F.when(F.length(head) == width, head).otherwise(F.left(F.array_join(heads, ""), width))
+
+        def from_here(opened: Column, at: Column) -> Column:
+            lengths = F.element_at(F.expr(literal(self.lengths)), opened)
+            digests = frames.let(lengths, lambda known: _run_digests(pieces, at, known))
+            return F.when(opened.isin(*self.lengths), digests)
+
+        return F.flatten(F.array_compact(F.transform(F.transform(pieces, opening), from_here)))
+
+
+def _run_digests(pieces: Column, at: Column, lengths: Column) -> Column:
+    """The digests of the runs that begin with piece ``at``, from 0, and have one of the lengths."""
 
+    def tally(n_pieces: Column, n_letters: Column, ends: Column) -> Column:
+        return F.struct(n_pieces.alias("n_pieces"), n_letters.alias("n_letters"), ends.alias("ends"))
 
-def _digest(letters: Column) -> Column:
-    def respell(text: Column, pair: Column) -> Column:
-        return F.when(F.contains(text, pair[0]), F.replace(text, pair[0], pair[1])).otherwise(text)
+    def take(run: Column, piece: Column) -> Column:
+        n_pieces, n_letters = run["n_pieces"] + 1, run["n_letters"] + F.length(piece)
+        ends = F.when(F.array_contains(lengths, n_letters), F.array_append(run["ends"], n_pieces))
+        return tally(n_pieces, n_letters, ends.otherwise(run["ends"]))
 
-    spellings = F.lit([list(pair) for pair in SPELLINGS.items()])
-    return F.sha2(F.aggregate(spellings, F.replace(letters, F.lit("\n")), respell), 256)
+    nothing = tally(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    ends = F.aggregate(F.slice(pieces, at + 1, F.array_max(lengths)), nothing, take)["ends"]
+    return F.transform(ends, lambda n: F.sha2(F.array_join(F.slice(pieces, at + 1, n), ""), 256))
 
 
-def _unit_digests() -> Column:
-    """The digest of the whole text, followed by those of its distinct paragraphs and lines."""
+def _digests(shapes: _Shapes) -> Column:
+    text = frames.text_or_empty()
+    reserved = F.when(licence_wording.reserves_rights(text), F.sha2(F.lit("allrightsreserved"), 256))
 
-    def digests(letters: Column) -> Column:
-        parts = F.concat(F.split(letters, r"\n\n++"), F.split(letters, "\n"))
-        units = F.array_distinct(F.array_prepend(F.array_remove(parts, ""), letters))
-        return F.transform(units, _digest)
+    def digests(pieces: Column) -> Column:
+        whole = F.sha2(F.array_join(pieces, ""), 256)
+        return F.concat(F.array(whole, reserved), F.array_distinct(shapes.passage_digests(pieces)))
 
-    return frames.let(_letters_by_line(), digests)
+    return frames.let(licence_wording.pieces(text), digests)

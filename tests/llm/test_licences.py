@@ -1,6 +1,9 @@
 """The copyright holders and the house licence here are made up."""
 
 import hashlib
+import itertools
+import random
+import re
 import textwrap
 from importlib.resources import files
 
@@ -71,6 +74,88 @@ def test_notices_inside_a_text_give_its_strictest_terms(spark):
     ]
 
 
+def test_a_copyright_notice_takes_nothing_else_with_it(spark):
+    on_one_line, reserved = " ".join(MIT.split()), "LicenseRef-All-Rights-Reserved"
+    cases = {
+        "Copyright 2020 Foo Ltd. All rights reserved.": (None, [reserved], "reserved"),
+        "© 2020 Foo\nAll rights reserved.": (None, [reserved], "reserved"),
+        "Prose.\nCopyright 2020 Foo. Licensed under CC BY-NC 4.0. Ask us for more.": (
+            None,
+            ["CC-BY-NC-4.0"],
+            "restricted",
+        ),
+        f"Copyright (c) 2020 J. R. Foo, Inc. and affiliates. {on_one_line}": ("MIT", ["MIT"], "permissive"),
+        f"MIT License Copyright (c) 2020 Foo {on_one_line}": ("MIT", ["MIT"], "permissive"),
+        "(C) 2020 Foo, all rights reserved. Released under MIT": ("MIT", ["MIT"], "permissive"),
+        "Copyright 2020 Foo. We hope that not all rights reserved matter.": (None, [], "unknown"),
+    }
+    found = scan(spark, list(cases))
+    assert [(row.licence, row.licences, row.terms) for row in found] == list(cases.values())
+    assert found[-1].digest == hashlib.sha256(b"wehopethatnotallrightsreservedmatter").hexdigest()
+
+
+def test_licences_are_found_in_comments_and_among_one_another(spark):
+    comment = textwrap.indent(f"Copyright 2020 Foo\n{MIT}", "# ", lambda line: True)
+    texts = [f"#!/bin/sh\n{comment}echo hello", f"Parts:\n{' '.join(BSD.split())}\nand{MIT}" * 200]
+    assert [(row.licence, row.licences) for row in scan(spark, texts)] == [
+        (None, ["MIT"]),
+        (None, ["BSD-3-Clause", "MIT"]),
+    ]
+
+
+def test_the_holder_may_be_named_inside_the_clauses(spark):
+    def named(text):
+        return re.sub(r"(?i)the\s+(copyright\s+holders?|author)\b", "Ada B. Example, Inc.", text)
+
+    one_author = licence_texts.BSD.format(third_clause=licence_texts.BSD_THIRD_CLAUSE_OF_ONE_AUTHOR)
+    cases = {
+        named(BSD): "BSD-3-Clause",
+        named(one_author).replace(" AND CONTRIBUTORS", ""): "BSD-3-Clause",
+        named(licence_texts.ISC.format(condition=licence_texts.ISC_CONDITION)): "ISC",
+        named(one_author).replace("may not be", "may be"): None,
+    }
+    assert [row.licence for row in scan(spark, list(cases))] == list(cases.values())
+
+
+def test_every_run_of_lines_and_sentences_is_looked_up(spark, monkeypatch):
+    draw = random.Random(0)
+
+    def wording(n_words):
+        return [draw.choice(["ab", "c", "déf", "Licence", "license", "77x"]) for _ in range(n_words)]
+
+    def laid_out(words):
+        gaps = [" ", " ", ", ", ". ", "\n", "\r\n * ", "\n\n", "\nCopyright 2031 Ada Example\n"]
+        return "".join(draw.choice([word, word.upper()]) + draw.choice(gaps) for word in words)
+
+    def pieces(text):
+        plain = text.replace("Copyright 2031 Ada Example", "").lower().replace("licence", "license")
+        return ["".join(filter(str.isalnum, piece)) for piece in re.split(r"\n|\. ", plain)]
+
+    wordings = [wording(n) for n in (3, 3, 4, 5, 8, 13, 40)]
+    entries = [(f"L{n}", "permissive", " ".join(words)) for n, words in enumerate(wordings)]
+    names = {"".join(pieces(text)): name for name, _, text in reversed(entries)}
+    texts = [
+        laid_out(wording(n % 3 * 9) + draw.choice(wordings)[n % 7 == 0 :] + wording(n % 2 * 9))
+        for n in range(300)
+    ]
+    expected = []
+    for cut in map(pieces, texts):
+        runs = {"".join(cut[a:b]) for a, b in itertools.combinations(range(len(cut) + 1), 2)}
+        digest = hashlib.sha256("".join(cut).encode()).hexdigest()
+        expected.append((digest, names.get("".join(cut)), sorted(names[r] for r in runs & set(names))))
+    assert 60 < sum(bool(listed) for _, _, listed in expected) < 240
+
+    known = from_rows(spark, entries, "licence string, terms string, text string")
+    for limit in (licences.MAX_BROADCAST_DIGESTS, 0):
+        monkeypatch.setattr(licences, "MAX_BROADCAST_DIGESTS", limit)
+        assert [(r.digest, r.licence, r.licences) for r in scan(spark, texts, known)] == expected
+
+
+def test_an_empty_catalogue_knows_nothing(spark):
+    known = from_rows(spark, [], "licence string, terms string, text string")
+    assert [row.terms for row in scan(spark, [MIT], known)] == ["unknown"]
+
+
 def test_an_own_catalogue_may_hold_odd_rows(spark):
     entries = [("B", "house", "Ours."), ("A", "house", "OURS"), ("C", "x", None), (None, "x", "Hi")]
     known = from_rows(spark, entries, "licence string, terms string, text string")
