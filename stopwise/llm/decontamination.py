@@ -1,16 +1,16 @@
 """Find the passages of evaluation benchmarks in a corpus.
 
-The benchmark is dealt into blocks of bounded size. Tasks build each block's Wu-Manber tables and
-write them to the shared folder. The tasks that scan the corpus hold one block at a time, so
-documents are never shuffled and the benchmark may be of any size.
+The benchmark is dealt into blocks of bounded size. Tasks build each block's Wu-Manber buckets and
+write them to the shared folder. A worker that scans the corpus reads them once, for all its tasks,
+and searches each text once for all of them. Documents are never shuffled.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm import frames, ragged, words, wu_manber
 from stopwise.llm.words import ALPHANUMERIC, Words
-from stopwise.llm.wu_manber import WuManber
+from stopwise.llm.wu_manber import Block, WuManber
 from stopwise.sources import workspace
 
 _WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
@@ -29,12 +29,21 @@ _CHUNK_BYTES = 4 << 20
 _FIELDS = ["n_words", "n_hit", "item_ids", "spans"]
 
 
+class _Files(NamedTuple):
+    """Where the blocks of a benchmark of ``n_words`` words are."""
+
+    folder: str
+    names: list[str]
+    n_words: int
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 13,
     min_share: Fraction = Fraction(1, 20),
     block_bytes: int = 4 << 20,
+    memory_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated`` to every row.
 
@@ -46,39 +55,43 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item without an id hits words but is not
     listed, and a repeated id is listed once. Without items nothing is hit. Every document is
-    searched on its own, so ids may be null and rows may repeat.
+    searched on its own, so ids may be null and rows may repeat. Columns named like the results are
+    replaced. A very long text is searched whole, in about twenty times its bytes of memory.
+
+    A worker keeps up to ``memory_bytes`` of the benchmark's tables, which are about four times its
+    text. A larger benchmark gives the same result, at the price of reading some blocks again.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    folder, names = _write_blocks(benchmark, window, block_bytes)
+    files = _write_blocks(benchmark, window, block_bytes)
 
-    @F.arrow_udf(f"n_words long, n_hit long, item_ids array<string>, spans {words.SPANS}")
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        system, path = frames.file_system(folder)
+    def tables(folder: str) -> WuManber:
+        def load(number: int) -> Block:
+            return _read_block(folder, files.names[number])
+
+        return WuManber(load, len(files.names), files.n_words, memory_bytes)
 
-        @functools.lru_cache(maxsize=1)
-        def load(name: str) -> WuManber:
-            with pq.ParquetFile(f"{path}/{name}", filesystem=system) as file:
-                return WuManber.from_row(file.read(use_threads=False))
+    of_worker = frames.once_per_worker(docs.sparkSession, tables, files.folder)
 
+    @F.arrow_udf(f"n_words long, n_hit long, item_ids array<string>, spans {words.SPANS}")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in words.text_chunks(batches, _CHUNK_BYTES):
-            yield _findings(Words.split(texts, ALPHANUMERIC), map(load, names))
+            yield _findings(Words.split(texts, ALPHANUMERIC), of_worker())
 
     enough = F.col("n_hit") * min_share.denominator >= F.col("n_words") * min_share.numerator
     found = frames.with_fields(docs, search("text"), _FIELDS)
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def _findings(text: Words, blocks: Iterator[WuManber]) -> pa.StructArray:
-    hit = np.zeros(len(text), bool)
-    met = pa.schema({"row": pa.int64(), "item": pa.string()}).empty_table()
-    for block in blocks:
-        block_hit, block_met = block.search(text)
-        hit |= block_hit
-        met = pa.concat_tables([met, block_met.drop_null().cast(met.schema)])
-        met = met.group_by(["row", "item"], use_threads=False).aggregate([])
+def _read_block(folder: str, name: str) -> Block:
+    system, path = workspace.file_system(folder)
+    with pq.ParquetFile(f"{path}/{name}", filesystem=system) as file:
+        return Block.from_row(file.read(use_threads=False))
+
 
-    met = met.sort_by([("row", "ascending"), ("item", "ascending")])
+def _findings(text: Words, tables: WuManber) -> pa.StructArray:
+    hit, met = tables.search(text)
+    met = met.drop_null().sort_by([("row", "ascending"), ("item", "ascending")])
     listed_at = np.searchsorted(met["row"].to_numpy(), np.arange(len(text.offsets)))
     n_hit = np.diff(ragged.offsets_of(hit)[text.offsets])
     item_ids = ragged.as_lists(listed_at, met["item"].combine_chunks())
@@ -87,8 +100,8 @@ def _findings(text: Words, blocks: Iterator[WuManber]) -> pa.StructArray:
     )
 
 
-def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> tuple[str, list[str]]:
-    """The folder and names of the blocks' files. A long item is cut into overlapping parts."""
+def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> _Files:
+    """A file per block. A long item is cut into overlapping parts."""
     spark = benchmark.sparkSession
     parts_of_item = frames.let(
         F.regexp_extract_all("text", F.lit(_WORD), 0),
@@ -101,12 +114,13 @@ def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> tuple[
     )
     item_id = F.col("item_id").cast("string").alias("item_id")
     parts = benchmark.select(item_id, F.explode(parts_of_item).alias("part")).where("part != ''")
-    n_bytes = parts.agg(F.sum(F.octet_length("part") + 1)).first()[0] or 1
+    sizes = F.octet_length("part") + 1, F.size(F.split("part", " "))
+    n_bytes, n_words = (total or 1 for total in parts.agg(*map(F.sum, sizes)).first())
     block = F.pmod(F.xxhash64("item_id", "part"), F.lit(math.ceil(n_bytes / block_bytes)))
 
     def build(items: pa.Table) -> pa.Table:
         item_ids, texts = (items[name].combine_chunks() for name in ("item_id", "part"))
-        return WuManber.build(item_ids, texts, window).to_row()
+        return Block.build(item_ids, texts, window).to_row()
 
     folder = workspace.new_folder(spark, "benchmark-blocks")
     dealt = parts.distinct().withColumn("block", block)
@@ -114,4 +128,5 @@ def _write_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> tuple[
     blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
     # Spark may also write a file without rows, so the names come from the rows.
     files = spark.read.schema(blocks.schema).parquet(folder).select("_metadata.file_name")
-    return frames.full_uri(spark, folder), sorted(row.file_name for row in files.collect())
+    names = sorted(row.file_name for row in files.collect())
+    return _Files(workspace.full_uri(spark, folder), names, n_words)

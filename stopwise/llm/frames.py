@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -154,15 +153,3 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], T], source: str)
         return shared.value["built"]
 
     return built
-
-
-def full_uri(spark: SparkSession, location: str) -> str:
-    """The location with the scheme and host that Spark would assume, so that tasks can open it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().toASCIIString()
-
-
-def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path of a ``full_uri``, for use inside tasks."""
-    return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

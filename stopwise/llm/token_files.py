@@ -61,10 +61,10 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
 
     with workspace.new_version(spark, folder) as version:
-        uri = frames.full_uri(spark, version)
+        uri = workspace.full_uri(spark, version)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = frames.file_system(uri)
+            system, path = workspace.file_system(uri)
             chunks = _encoded(batches, encoder(), end_id)
             for number, first in enumerate(chunks):
                 name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.pfor"
@@ -87,13 +87,13 @@ def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
     version = workspace.current_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"no token files are published in {folder}")
-    uri = frames.full_uri(spark, version)
+    uri = workspace.full_uri(spark, version)
     files = workspace.read_json(spark, f"{version}/manifest.json")["files"]
     starts = itertools.accumulate((file["n_tokens"] for file in files), initial=0)
     listed = [(number, file["name"], next(starts)) for number, file in enumerate(files)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = frames.file_system(uri)
+        system, path = workspace.file_system(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with system.open_input_file(f"{path}/{entry['name']}") as file:
                 yield from TokenFile(file).batches(entry["start"], as_bytes)

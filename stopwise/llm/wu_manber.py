@@ -1,14 +1,17 @@
 """Wu-Manber search for many windows of words at once (Wu and Manber, 1994).
 
-The alphabet is the benchmark's words, and a block is up to three of them. The shift table says how
-far a search may move on from a block without passing the end of any window. Where it says 0, the
-block's hash selects the bucket of windows that end in it. A hash of the words before the block
+The alphabet is words, and a suffix is up to three of them. The shift table says how far a search
+may move on from a suffix without passing the end of any window. Where it says 0 the search halts,
+and the suffix's hash selects the bucket of windows that end in it. A hash of the whole window
 narrows the bucket, and comparing the words themselves confirms an occurrence.
+
+The windows come in blocks of bounded size. One shift table serves them all, so a text is searched
+once however many blocks there are, and each halt is sent only to the blocks that may own it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -18,136 +21,203 @@ import pyarrow.compute as pc
 from stopwise.llm import ragged
 from stopwise.llm.words import ALPHANUMERIC, Words
 
-BLOCK_WORDS = 3
-SCHEMA = (
-    "vocabulary array<binary>, symbols array<int>, widths array<long>, shifts array<int>, "
-    "keys array<long>, starts array<long>, item_offsets array<long>, items array<string>"
-)
+SUFFIX_WORDS = 3
+SCHEMA = """vocabulary array<binary>, symbols array<int>, offsets array<int>, items array<string>,
+    widths array<int>, keys array<long>, starts array<int>, bounds array<int>, owners array<int>"""
+# The tables that all blocks share take three bytes for each of at most so many slots.
+MAX_SLOTS = 1 << 24
+_ROUTE_BITS = 16
 # A text is searched from many places at once; each cursor covers so many words.
 _LANE_WORDS = 128
+_ROLL = np.uint64(0x100000001B3)
 
 
 @dataclass(frozen=True)
-class WuManber:
-    """The search tables for the windows of some items.
+class Block:
+    """The buckets of the windows of some items.
 
-    ``symbols`` are the items' words as places in ``vocabulary``. Distinct window ``w`` begins at
-    ``starts[w]`` and belongs to ``items[item_offsets[w]:item_offsets[w + 1]]``. Windows are sorted
-    by ``keys``: the slot of the last block, then the hash of the rest. Each of the ``widths`` has
-    its own part of ``shifts``, so that short items do not shorten the skips of full windows.
+    Item ``i`` has the words ``symbols[offsets[i]:offsets[i + 1]]``, as places in ``vocabulary``, and
+    windows of ``widths[i]`` words. Distinct window ``w`` begins at ``starts[w]`` and belongs to the
+    items ``owners[bounds[w]:bounds[w + 1]]``. Windows are sorted by ``keys``, whose upper half is
+    the hash of their suffix, so each bucket is a run of them.
     """
 
     vocabulary: pa.Array
     symbols: np.ndarray
+    offsets: np.ndarray
+    items: pa.Array
     widths: np.ndarray
-    shifts: np.ndarray
     keys: np.ndarray
     starts: np.ndarray
-    item_offsets: np.ndarray
-    items: pa.Array
+    bounds: np.ndarray
+    owners: np.ndarray
 
     @classmethod
-    def build(cls, item_ids: pa.Array, texts: pa.Array, window: int) -> WuManber:
+    def build(cls, item_ids: pa.Array, texts: pa.Array, window: int) -> Block:
         """Index every ``window`` consecutive words of the texts, and shorter texts whole."""
         words = Words.split(texts, ALPHANUMERIC)
-        coded = words.strings().dictionary_encode()
-        symbols, n_words = coded.indices.to_numpy(), np.diff(words.offsets)
-        item_widths = np.minimum(n_words, window)
-        widths = np.unique(item_widths[item_widths > 0])
-        n_slots = min(max(16 * len(symbols), 1 << 12), (1 << 22) // len(widths))
-        shifts = np.repeat(np.maximum(widths - BLOCK_WORDS, 0) + 1, n_slots).astype(np.int32)
-
-        found = []
-        for table, width in enumerate(widths.tolist()):
-            counts = np.where(item_widths == width, n_words - width + 1, 0)
-            starts, items = ragged.ranges(words.offsets[:-1], counts), ragged.owners(counts)
-            block = min(width, BLOCK_WORDS)
-            slots = _slots(symbols, np.arange(len(symbols) - block + 1), block, table, n_slots)
-            for shift in range(width - block, -1, -1):
-                shifts[slots[starts + width - block - shift]] = shift
-
-            keys = _keys(symbols, starts, width - block, slots[starts + width - block])
-            order = np.argsort(keys, kind="stable")
-            keys, starts, items = keys[order], starts[order], items[order]
-            new = np.append(True, ~_equal(symbols, starts[1:], symbols, starts[:-1], width))
-            listed = new | ragged.opens_run(items)
-            found.append((keys[new], starts[new], new[listed], items[listed]))
-
-        keys, starts, opens, items = map(np.concatenate, zip(*found, strict=True))
-        item_offsets = np.append(np.flatnonzero(opens), len(items))
-        tables = (symbols, widths, shifts, keys, starts, item_offsets)
-        return cls(coded.dictionary, *tables, item_ids.take(items))
+        coded, hashes, n_words = words.strings().dictionary_encode(), words.hashes(), np.diff(words.offsets)
+        symbols, widths, found = coded.indices.to_numpy(), np.minimum(n_words, window), []
+        for width in np.unique(widths[widths > 0]).tolist():
+            counts = np.where(widths == width, n_words - width + 1, 0)
+            starts = ragged.ranges(words.offsets[:-1], counts)
+            found.append((_keys(hashes, starts, width), starts, ragged.owners(counts)))
+
+        keys, starts, owners = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, starts, owners = keys[order], starts[order], owners[order]
+        new = ragged.opens_run(keys, widths[owners])
+        for place in range(widths.max()):
+            alike = np.flatnonzero(~new & (place < widths[owners]))
+            new[alike] = symbols[starts[alike] + place] != symbols[starts[alike - 1] + place]
+        listed = new | ragged.opens_run(owners)
+        bounds = np.append(np.flatnonzero(new[listed]), listed.sum())
+        offsets, widths, *buckets = (
+            numbers.astype(np.int32)
+            for numbers in (words.offsets, widths, starts[new], bounds, owners[listed])
+        )
+        return cls(coded.dictionary, symbols, offsets, item_ids, widths, keys[new], *buckets)
 
     def to_row(self) -> pa.Table:
-        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
-        return pa.table({name: ragged.as_lists([0, len(a)], a) for name, a in arrays.items()})
+        return pa.table({name: ragged.as_lists([0, len(a)], a) for name, a in vars(self).items()})
 
     @classmethod
-    def from_row(cls, row: pa.Table) -> WuManber:
+    def from_row(cls, row: pa.Table) -> Block:
         arrays = [row[field.name][0].values for field in fields(cls)]
         return cls(*(a.to_numpy() if pa.types.is_integer(a.type) else a for a in arrays))
 
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in vars(self).values())
+
+    def suffixes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every suffix inside a window of this width, and how far the next end is."""
+        spelled = Words.from_lists(ragged.as_lists([0, len(self.vocabulary)], self.vocabulary))
+        length = min(width, SUFFIX_WORDS)
+        counts = np.where(self.widths == width, np.diff(self.offsets) - length + 1, 0)
+        at, places = ragged.ranges(self.offsets[:-1], counts), ragged.ranges(0, counts)
+        hashes = _hash(spelled.hashes()[self.symbols], at, length, width)
+        return hashes, np.maximum(width - length - places, 0)
+
+    def confirm(
+        self, text: pa.Array, at: np.ndarray, widths: np.ndarray, keys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the halts have the very words of a window, and of which."""
+        halt, window = _with_equal_key(self.keys, keys)
+        same = self.widths[self.owners[self.bounds[window]]] == widths[halt]
+        for place in range(widths.max()):
+            open_ = np.flatnonzero(same & (place < widths[halt]))
+            sought = self.vocabulary.take(self.symbols[self.starts[window[open_]] + place])
+            same[open_] = pc.equal(text.take(at[halt[open_]] + place), sought)
+        return halt[same], window[same]
+
+    def items_met(self, rows: np.ndarray, windows: np.ndarray) -> pa.Table:
+        """The pairs of a ``row`` and an ``item`` that owns one of its windows."""
+        rows, windows = np.divmod(np.unique(rows * len(self.keys) + windows), len(self.keys))
+        counts = self.bounds[windows + 1] - self.bounds[windows]
+        owners = self.owners[ragged.ranges(self.bounds[windows], counts)]
+        pairs = np.unique(np.repeat(rows, counts) * len(self.items) + owners)
+        return pa.table({"row": pairs // len(self.items), "item": self.items.take(pairs % len(self.items))})
+
+
+class WuManber:
+    """Searches for the windows of all blocks, which have about ``n_words`` words between them.
+
+    Each block is loaded once to fill the shift table, and stays while ``memory_bytes`` last. Of
+    further blocks only the keys stay, and they are loaded again just to confirm a window. Once
+    not even the keys fit, a block is loaded for the texts that have a halt routed to it.
+    """
+
+    def __init__(self, load: Callable[[int], Block], n_blocks: int, n_words: int, memory_bytes: int):
+        n_slots = min(max(16 * n_words, 1 << 12), MAX_SLOTS)
+        self._shifts, self._routes = np.full(n_slots, 255, np.uint8), np.zeros(n_slots, np.uint16)
+        self._load, self._n_blocks, self._widths = load, n_blocks, set()
+        self._blocks: dict[int, Block] = {}
+        self._keys: dict[int, np.ndarray] = {}
+        for number in range(n_blocks):
+            block = self._blocks[number] = load(number)
+            self._enter(block, 1 << number % _ROUTE_BITS)
+            memory_bytes -= block.nbytes
+            while memory_bytes < 0 and self._blocks:
+                last, block = self._blocks.popitem()
+                self._keys[last] = block.keys
+                memory_bytes += block.nbytes - block.keys.nbytes
+            if memory_bytes < 0:
+                memory_bytes += self._keys.pop(number).nbytes
+
     def search(self, words: Words) -> tuple[np.ndarray, pa.Table]:
-        """Which words lie in an occurrence, and the (``row``, ``item``) pairs that occur."""
-        text = pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy()
-        hit, met = np.zeros(len(text), bool), [np.zeros(0, np.int64)]
-        for width, at, window in self._occurrences(text):
-            row = np.searchsorted(words.offsets, at, "right") - 1
-            inside = at + width <= words.offsets[row + 1]
-            for place in range(width):
-                hit[at[inside] + place] = True
-            met.append(row[inside] * len(self.keys) + window[inside])
-
-        row, window = np.divmod(np.unique(np.concatenate(met)), len(self.keys))
-        first = self.item_offsets[window]
-        counts = self.item_offsets[window + 1] - first
-        items = self.items.take(ragged.ranges(first, counts))
-        return hit, pa.table({"row": np.repeat(row, counts), "item": items})
-
-    def _occurrences(self, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each width: where occurrences start, and of which window."""
-        n_slots = len(self.shifts) // len(self.widths)
-        for table, width in enumerate(self.widths.tolist()):
-            if width > len(text):
-                return
-            block = min(width, BLOCK_WORDS)
-            cursors = np.arange(0, len(text) - width + 1, _LANE_WORDS)
-            limits = np.append(cursors[1:], len(text) - width + 1)
-            halts = []
-            while len(cursors):
-                slots = _slots(text, cursors + width - block, block, table, n_slots)
-                shift = self.shifts[slots]
-                halts.append((cursors[shift == 0], slots[shift == 0]))
-                cursors = cursors + np.maximum(shift, 1)
-                cursors, limits = cursors[cursors < limits], limits[cursors < limits]
-
-            at, slots = map(np.concatenate, zip(*halts, strict=True))
-            keys = _keys(text, at, width - block, slots)
-            first = np.searchsorted(self.keys, keys)
-            counts = np.searchsorted(self.keys, keys, "right") - first
-            at, window = np.repeat(at, counts), ragged.ranges(first, counts)
-            confirmed = _equal(text, at, self.symbols, self.starts[window], width)
-            yield width, at[confirmed], window[confirmed]
-
-
-def _hash(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """32 bits from each run of symbols."""
-    total = np.zeros(len(starts), np.int64)
+        """Which words lie in an occurrence, and the distinct (``row``, ``item``) pairs that occur."""
+        hit = np.zeros(len(words), bool)
+        met = [pa.schema({"row": pa.int64(), "item": pa.string()}).empty_table()]
+        (at, rows, widths, keys, routes), text = self._routed_halts(words), words.strings()
+        for number in range(self._n_blocks):
+            own = np.flatnonzero(routes >> number % _ROUTE_BITS & 1)
+            if number in self._keys:
+                own = own[np.unique(_with_equal_key(self._keys[number], keys[own])[0])]
+            if len(own):
+                block = self._blocks.get(number) or self._load(number)
+                halt, window = block.confirm(text, at[own], widths[own], keys[own])
+                for place in range(widths.max()):
+                    hit[at[own[halt]] + np.minimum(place, widths[own[halt]] - 1)] = True
+                met.append(block.items_met(rows[own[halt]], window).cast(met[0].schema))
+        return hit, pa.concat_tables(met).group_by(["row", "item"], use_threads=False).aggregate([])
+
+    def _enter(self, block: Block, route: int) -> None:
+        for width in np.unique(block.widths[block.widths > 0]).tolist():
+            hashes, distances = block.suffixes(width)
+            np.minimum.at(self._shifts, self._slots(hashes), np.minimum(distances, 255).astype(np.uint8))
+            self._widths.add(width)
+        for half in _halves(block.keys):
+            self._routes[self._slots(half)] |= route
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes * len(self._shifts) >> 32
+
+    def _routed_halts(self, words: Words) -> np.ndarray:
+        """The first word, text, width and key of each possible window, and a bit per block to ask."""
+        hashes, found = words.hashes(), [np.zeros((5, 0), np.int64)]
+        for width in self._widths:
+            at = self._halts(hashes, width)
+            keys = _keys(hashes, at, width)
+            routes = np.bitwise_and(*(self._routes[self._slots(half)] for half in _halves(keys)))
+            at, keys, routes = (values[routes > 0] for values in (at, keys, routes))
+            rows = np.searchsorted(words.offsets, at, "right") - 1
+            halts = np.stack([at, rows, np.full(len(at), width), keys, routes])
+            found.append(halts[:, at + width <= words.offsets[rows + 1]])
+        return np.concatenate(found, axis=1)
+
+    def _halts(self, hashes: np.ndarray, width: int) -> np.ndarray:
+        length, n_places = min(width, SUFFIX_WORDS), len(hashes) - width + 1
+        cursors = np.arange(0, n_places, _LANE_WORDS)
+        limits, halts = np.minimum(cursors + _LANE_WORDS, n_places), [cursors[:0]]
+        while len(cursors):
+            shift = self._shifts[self._slots(_hash(hashes, cursors + width - length, length, width))]
+            halts.append(cursors[shift == 0])
+            cursors = cursors + np.clip(shift.astype(int), 1, width - length + 1)
+            cursors, limits = cursors[cursors < limits], limits[cursors < limits]
+        return np.concatenate(halts)
+
+
+def _hash(hashes: np.ndarray, starts: np.ndarray, length: int, salt: int) -> np.ndarray:
+    """32 bits from each run of words."""
+    total = np.full(len(starts), salt, np.uint64)
     for place in range(length):
-        total = total * 0x100000001B3 + symbols[starts + place]
-    return (ragged.mix(total.view(np.uint64)) >> 32).view(np.int64)
+        total = total * _ROLL + hashes[starts + place]
+    return (ragged.mix(total) >> 32).view(np.int64)
 
 
-def _slots(symbols: np.ndarray, at: np.ndarray, block: int, table: int, n_slots: int) -> np.ndarray:
-    return table * n_slots + (_hash(symbols, at, block) * n_slots >> 32)
+def _keys(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The width salts the suffix, so that short items do not shorten the skips of full windows."""
+    length = min(width, SUFFIX_WORDS)
+    return _hash(hashes, starts + width - length, length, width) << 32 | _hash(hashes, starts, width, 0)
 
 
-def _keys(symbols: np.ndarray, starts: np.ndarray, prefix: int, slots: np.ndarray) -> np.ndarray:
-    return slots << 32 | _hash(symbols, starts, prefix)
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> 32 & 0xFFFFFFFF, keys & 0xFFFFFFFF
 
 
-def _equal(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray, n: int) -> np.ndarray:
-    same = np.ones(len(at_a), bool)
-    for place in range(n):
-        same &= a[at_a + place] == b[at_b + place]
-    return same
+def _with_equal_key(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a place in ``wanted`` and one in the sorted keys that hold the same key."""
+    first = np.searchsorted(sorted_keys, wanted)
+    counts = np.searchsorted(sorted_keys, wanted, "right") - first
+    return ragged.owners(counts), ragged.ranges(first, counts)

@@ -37,8 +37,16 @@ def search(spark, docs, items, **options):
     return decontamination.find_contamination(docs, benchmark, **options)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_hits_match_brute_force_with_any_number_of_blocks(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"block_bytes": 1 << 20},
+        {"block_bytes": 400},
+        {"block_bytes": 50, "memory_bytes": 4000},
+        {"block_bytes": 400, "memory_bytes": 0},
+    ],
+)
+def test_hits_match_brute_force_with_any_number_of_blocks(spark, monkeypatch, sizes):
     monkeypatch.setattr(decontamination, "_WINDOWS_PER_PART", 9)
     draw = random.Random(1)
 
@@ -51,18 +59,57 @@ def test_hits_match_brute_force_with_any_number_of_blocks(spark, monkeypatch, bl
         (n, prose(draw.randint(0, 200)) + draw.choice(items)[1][draw.randint(0, 3) :] + prose(n % 3))
         for n in range(200)
     ]
-    found = search(spark, documents(spark, rows), items, block_bytes=block_bytes)
+    found = search(spark, documents(spark, rows), items, **sizes)
     assert in_any_order(found.select(COLUMNS).collect()) == in_any_order(brute_force(rows, items))
 
 
 def test_comparison_rejects_what_only_the_hashes_accept(monkeypatch):
-    monkeypatch.setattr(wu_manber, "_hash", lambda symbols, starts, length: 0 * starts)
-    tables = wu_manber.WuManber.build(pa.array(["1", "2"]), pa.array(["a b c d", "d c b a"]), 4)
+    monkeypatch.setattr(wu_manber, "_hash", lambda hashes, starts, length, salt: 0 * starts)
+    block = wu_manber.Block.build(pa.array([*"123"]), pa.array(["a b c d", "d c b a", "c c"]), 4)
+    tables = wu_manber.WuManber(lambda _: block, 1, 10, 1 << 20)
     hit, met = tables.search(Words.split(pa.array(["a c b d", "d c b a"]), ALPHANUMERIC))
     assert hit.tolist() == [False] * 4 + [True] * 4
     assert met.to_pylist() == [{"row": 1, "item": "2"}]
 
 
+def unrelated_items(n_items):
+    return [(n, " ".join(f"i{n}w{at}" for at in range(30))) for n in range(n_items)]
+
+
+@pytest.mark.parametrize("memory_bytes, n_confirming", [(1 << 20, 0), (4 * 18 * 8 * 10, 1)])
+def test_a_worker_reads_each_block_once_for_all_its_texts(spark, monkeypatch, memory_bytes, n_confirming):
+    n_loads, read_block = spark.sparkContext.accumulator(0), decontamination._read_block
+
+    def counted(folder, name):
+        n_loads.add(1)
+        return read_block(folder, name)
+
+    monkeypatch.setattr(decontamination, "_read_block", counted)
+    monkeypatch.setattr(decontamination, "_CHUNK_BYTES", 1)
+    items = unrelated_items(40)
+    rows = [(n, f"clean text {n} " * 9) for n in range(100)] + [(100, items[7][1])]
+    found = search(spark, documents(spark, rows, 1), items, block_bytes=2000, memory_bytes=memory_bytes)
+    assert [row.doc_id for row in found.collect() if row.contaminated] == [100]
+    assert n_loads.value == 4 + n_confirming
+
+
+def test_ten_times_the_blocks_add_no_steps_to_the_scan(monkeypatch):
+    text = Words.split(pa.array([" ".join(f"t{n}" for n in range(50_000))]), ALPHANUMERIC)
+    blocks = [wu_manber.Block.build(pa.array(["1"]), pa.array([t]), 13) for _, t in unrelated_items(20)]
+    searches = [wu_manber.WuManber(blocks.__getitem__, n, 300 * n, 1 << 20) for n in (2, 20)]
+    n_steps, hashed = [], wu_manber._hash
+
+    def counted(hashes, starts, length, salt):
+        n_steps[-1] += len(starts)
+        return hashed(hashes, starts, length, salt)
+
+    monkeypatch.setattr(wu_manber, "_hash", counted)
+    for tables in searches:
+        n_steps.append(0)
+        tables.search(text)
+    assert n_steps[1] < 1.1 * n_steps[0] < len(text) / 8
+
+
 def test_spans_count_code_points_and_no_match_crosses_documents(spark):
     rows = [(1, "😀é: The Quick, brown fox!"), (2, "ends with the quick"), (3, "brown fox begins")]
     docs = from_rows(spark, rows, "doc_id long, text string").coalesce(1)
