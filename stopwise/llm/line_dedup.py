@@ -4,15 +4,17 @@ This is an exact set-similarity join:
 
 1. Each line's tokens are ordered by rarity. Lines with the same set collapse into the first.
 2. Each set is posted under its prefix tokens, and the length, positional and bitmap filters pick
-   from each token's list the blocks of lines that may match.
+   from each token's list the blocks of lines that may match. A list that is too long for one task
+   goes through the same filters in tiles, made only where length and position allow a match.
 3. Only those lines' texts are fetched, and their Jaccard similarity is verified block by block.
 
 A line needs just one earlier match. So a huge block is first thinned out strip by strip, and only
-the few lines that survive are compared with all of it.
+the lines that survive are compared with all of it that their bounds allow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -21,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm import frames, line_filters, prefixes, tiles
+from stopwise.llm import frames, line_filters, prefixes, size_classes, tiles
 from stopwise.operators.joins import lookup
 from stopwise.sources.workspace import checkpoint
 
-# A token's list of about this length is too much for one task, and becomes a block as it is.
-LONGEST_LIST = 100_000
+# A task filters about so many postings of one token's list at a time.
+STRIP_POSTINGS = 25_000
 _SIGHTINGS = 50
 _POSTINGS_PER_PART = 100_000
 _ANY_WORD = r"[^ \t-\r]"
@@ -45,7 +47,8 @@ def remove_repeated_lines(
     Every row is returned, unless ``drop_emptied`` drops those that had words and lost them all. A
     null text stays null and has no lines. Rows without an id come last, and rows with the same id
     are ordered by a hash of their text. Repeats of a whole row count as one document and get the
-    same result. An empty table gives an empty result.
+    same result. An empty table gives an empty result. Columns named like the results are replaced.
+    A very long text is worked on whole, in about twenty times its bytes of memory.
     """
     fraction = prefixes.as_fraction(threshold)
     texts = docs.select(frames.row_key().alias("row_key"), "text")
@@ -59,7 +62,7 @@ def remove_repeated_lines(
             .agg(first.alias("first"))
             .select("first.*", F.monotonically_increasing_id().alias("line"))
         )
-        places = sets.select("line", "row_key", "line_no")
+        places = sets.select("line", "row_key", "line_no", "size")
         members = keep(_with_texts(keep(_candidates(sets, fraction, keep)), places, texts))
         staying = places.join(_later_matches(members, fraction, keep), "line", "anti")
         kept = frames.unused_name(docs, "kept")
@@ -77,38 +80,54 @@ def _lines() -> Column:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction, keep: frames.Keep) -> DataFrame:
-    """Rows (``block``, ``line``) such that every similar pair of sets lies in some block."""
-    spark = sets.sparkSession
+    """Rows of ``block``, ``line`` and its ``largest`` partner there. Every similar pair has a block."""
+    spark, posted = sets.sparkSession, sets.select("line", "size", "prefix", "bitmap")
 
-    # A thin sample finds the long lists. It decides only the way that a list takes.
-    share = min(1.0, _SIGHTINGS / LONGEST_LIST)
+    # A thin sample finds the long lists. It decides only how a list is divided among tasks.
+    share = min(1.0, _SIGHTINGS / STRIP_POSTINGS)
     long_lists = keep(
         sets.sample(share, seed=0)
-        .select("line", F.explode("prefix").alias("hash"))
-        .groupBy(F.shiftrightunsigned("hash", 32).alias("token"))
-        .agg(F.min("line").alias("leader"), F.count("*").alias("seen"))
-        .where(F.col("seen") >= share * LONGEST_LIST)
+        .select(F.explode("prefix").alias("hash"))
+        .groupBy(F.shiftrightunsigned("hash", 32).alias("block"))
+        .agg(F.ceil(F.count("*") / (share * STRIP_POSTINGS)).alias("n_strips"))
+        .where("n_strips > 1")
     )
-    slots = long_lists.select(F.shiftright("token", 32 - line_filters.SLOT_BITS)).distinct()
+    slots = long_lists.select(F.shiftright("block", 32 - line_filters.SLOT_BITS)).distinct()
     is_long = np.zeros(1 << line_filters.SLOT_BITS, bool)
     is_long[slots.toArrow()[0].to_numpy()] = True
     long_slots = spark.sparkContext.broadcast(is_long)
 
+    def postings(post: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        return posted.mapInArrow(
+            lambda batches: (post(batch, long_slots.value, threshold) for batch in batches), schema
+        )
+
     n_postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 0
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_parts = max(int(n_postings) // _POSTINGS_PER_PART, 8 * n_tasks)
-    packed = sets.select("line", "size", "prefix", "bitmap").mapInArrow(
-        lambda batches: (line_filters.post(batch, n_parts, long_slots.value) for batch in batches),
-        line_filters.PACKED,
-    )
-    filters = partial(line_filters.candidate_blocks, threshold=threshold)
-    found = frames.map_groups(packed, "part", filters, "block long, line long")
+    packed = postings(partial(line_filters.post_short, n_parts=n_parts), line_filters.PACKED)
+    filters = partial(line_filters.blocks_of_lists, threshold=threshold)
+    found = frames.map_groups(packed, "part", filters, line_filters.BLOCKS)
     if is_long.any():
-        # The long lists of one group of near copies mostly have one leader, and become one block.
-        leaders = long_lists.select((-1 - F.col("token")).alias("block"), "leader")
-        led = lookup(keep(found), leaders, "block")
-        found = led.select(F.coalesce("leader", "block").alias("block"), "line")
-    return found.distinct()
+        unpacked = keep(postings(line_filters.post_long, line_filters.UNPACKED))
+        found = found.union(_of_long_lists(lookup(unpacked, long_lists, "block"), threshold, keep))
+    return found.groupBy("block", "line").agg(F.max("largest").alias("largest"))
+
+
+def _of_long_lists(postings: DataFrame, threshold: Fraction, keep: frames.Keep) -> DataFrame:
+    """The crowds of a list's strips are one block. Its other lines are filtered against all of it."""
+    strip = F.pmod(F.xxhash64("line"), F.coalesce("n_strips", F.lit(1)))
+    strips = postings.withColumn("tile", F.xxhash64("block", strip)).drop("n_strips")
+    marks = partial(line_filters.with_crowds, threshold=threshold)
+    schema = f"{strips.drop('tile').schema.toDDL()}, crowded boolean"
+    marked = keep(frames.map_groups(strips, "tile", marks, schema))
+
+    crowded, weighed = marked.where("crowded"), marked.withColumn("weight", F.lit(1))
+    leaders = keep(crowded.groupBy("block").agg(F.min("line").alias("leader")))
+    crowds = lookup(crowded, leaders, "block").select("leader", "line", "largest")
+    tiled = size_classes.meet(weighed.where("NOT crowded"), weighed, "line", STRIP_POSTINGS, keep)
+    filters = partial(line_filters.blocks_of_tiles, threshold=threshold)
+    return frames.map_groups(tiled, "tile", filters, line_filters.BLOCKS).union(crowds)
 
 
 def _with_texts(candidates: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -116,7 +135,7 @@ def _with_texts(candidates: DataFrame, places: DataFrame, texts: DataFrame) -> D
     wanted = (
         candidates.join(places, "line")
         .groupBy("row_key")
-        .agg(F.collect_list(F.struct("block", "line", "line_no")).alias("wanted"))
+        .agg(F.collect_list(F.struct("block", "line", "line_no", "size", "largest")).alias("wanted"))
     )
     fetched = frames.let(
         _lines(),
@@ -126,7 +145,8 @@ def _with_texts(candidates: DataFrame, places: DataFrame, texts: DataFrame) -> D
         texts.join(wanted.hint("shuffle_hash"), "row_key")
         .select("row_key", F.inline(fetched))
         .distinct()
-        .select("block", "line", "row_key.*", "line_no", "text", tiles.weight())
+        .select("*", "row_key.*", tiles.weight())
+        .drop("row_key")
     )
 
 
@@ -136,7 +156,8 @@ def _later_matches(members: DataFrame, threshold: Fraction, keep: frames.Keep) -
     def verify(tiled: DataFrame) -> DataFrame:
         return tiles.multiply(tiled, 1, threshold, _later_lines, "line long")
 
-    strips = keep(tiles.count_strips(members))
+    capacity = tiles.capacity(members)
+    strips = keep(tiles.count_strips(members, capacity))
     matched = keep(verify(tiles.within_strips(members, strips)))
     if strips.isEmpty():
         return matched
@@ -145,9 +166,9 @@ def _later_matches(members: DataFrame, threshold: Fraction, keep: frames.Keep) -
     while True:
         n_before = unmatched.count()
         unmatched = keep(unmatched.join(matched, "line", "anti"))
-        thinner = keep(tiles.count_strips(unmatched))
+        thinner = keep(tiles.count_strips(unmatched, capacity))
         if thinner.isEmpty() or 2 * unmatched.count() > n_before:
-            return matched.union(verify(tiles.across_strips(unmatched, crowded, strips)))
+            return matched.union(verify(size_classes.meet(unmatched, crowded, "line", capacity, keep)))
         matched = matched.union(keep(verify(tiles.within_strips(unmatched, thinner))))
 
 

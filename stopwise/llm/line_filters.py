@@ -1,12 +1,19 @@
 """The filters of an exact set-similarity join, on the lists of lines that share a prefix token.
 
 They follow PPJoin (Xiao et al., 2008) and the bitmap filter (Sandes et al., 2020). A similar pair
-passes all of them in the list of the rarest token that it shares.
+passes all of them in the list of the rarest token that it shares. Only the tokens from there on can
+be shared, which gives each posting the ``largest`` size of a partner: the positional filter and the
+upper end of the length filter in one number.
+
+The lines that pass with one another leave a task as a block, never as pairs. A crowd is a sizeable
+share of a list that passes with one and the same line. It is in one block whatever further tests
+would show, so those are spent only on pairs with a line outside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -15,30 +22,27 @@ import pyarrow as pa
 from stopwise.llm import components, prefixes, ragged
 
 # A list is named by half of its token's hash, as a collision only adds candidates.
-POSTING = np.dtype([("line", "<i8"), ("token", "<u4"), ("size", "<i4"), ("position", "<i4")])
+POSTING = np.dtype([("line", "<i8"), ("block", "<u4"), ("size", "<i4"), ("largest", "<i4")])
 PACKED = "part int, postings binary, bitmaps binary"
-# Lists that are too long to filter are told by so many of the leading bits of their names.
+UNPACKED = "line long, block long, size long, largest long, bitmap binary"
+BLOCKS = "block long, line long, largest long"
+# Lists that are too long for one task are told by so many of the leading bits of their names.
 SLOT_BITS = 22
-_UNFILTERED = -1
-# A list with so many passing pairs per line is a group of near copies, and needs no more tests.
-_ALIKE = 8
+_SMALLEST_CROWD = 32
+_MOST_CROWDS = 64
+# Crowds are sought around so many of a list's lines in turn, and around one in 16 at most.
+_PIVOTS = (0, 2, 8, 32, 256)
 _PAIRS_AT_ONCE = 1 << 18
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def post(sets: pa.RecordBatch, n_parts: int, long_slots: np.ndarray) -> pa.RecordBatch:
-    """A posting for every prefix token, packed into one row for each ``part`` of the lists.
-
-    A long list is dealt over all parts.
-    """
-    offsets, tokens = ragged.from_lists(sets["prefix"])
-    row = ragged.owners(np.diff(offsets))
-    postings = np.empty(len(row), POSTING)
-    postings["line"], postings["size"] = (sets[name].to_numpy()[row] for name in ("line", "size"))
-    postings["token"] = tokens.to_numpy().view(np.uint64) >> 32
-    is_long = long_slots[postings["token"] >> (32 - SLOT_BITS)]
-    postings["position"] = np.where(is_long, _UNFILTERED, ragged.ranges(0, np.diff(offsets)))
 
-    parts = ((postings["token"] + is_long * row) % n_parts).astype(np.min_scalar_type(n_parts))
+def post_short(
+    sets: pa.RecordBatch, long_slots: np.ndarray, threshold: Fraction, n_parts: int
+) -> pa.RecordBatch:
+    """The postings of the lists that fit a task, packed into one row for each ``part`` of those."""
+    postings, row = _postings(sets, ~long_slots, threshold)
+    parts = (postings["block"] % n_parts).astype(np.min_scalar_type(n_parts))
     order = np.argsort(parts, kind="stable")
     bounds = ragged.run_offsets(parts[order])
     bitmap_bounds, bitmaps = ragged.from_binary(sets["bitmap"].take(row[order]))
@@ -51,81 +55,136 @@ def post(sets: pa.RecordBatch, n_parts: int, long_slots: np.ndarray) -> pa.Recor
     )
 
 
-def candidate_blocks(parts: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Group the lines that pass with one another, as (``block``, ``line``) and never as pairs.
+def post_long(sets: pa.RecordBatch, long_slots: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+    """The other postings, as a row each. ``block`` names the list."""
+    postings, row = _postings(sets, long_slots, threshold)
+    numbers = {name: postings[name].astype(np.int64) for name in POSTING.names}
+    return pa.record_batch(numbers | {"bitmap": sets["bitmap"].take(row)})
 
-    A block is named by its smallest line, so the many lists that find the same group agree on it.
-    A long list is passed on whole, as block ``-1 - token``.
-    """
-    postings = ragged.from_binary(parts["postings"])[1].view(POSTING)
-    unfiltered = postings[postings["position"] == _UNFILTERED]
-    if len(unfiltered):
-        blocks = -1 - unfiltered["token"].astype(np.int64)
-        yield pa.record_batch({"block": blocks, "line": unfiltered["line"].copy()})
 
+def blocks_of_lists(parts: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Filter whole lists. Every pair that passes lies in one of the blocks."""
+    postings = ragged.from_binary(parts["postings"])[1].view(POSTING)
     lists = _Lists(postings, ragged.from_binary(parts["bitmaps"])[1], threshold)
-    left, right, alike = lists.passing_pairs()
-    lines = postings["line"][lists.order]
+    crowded = lists.crowds()
+    loose, crowd = np.flatnonzero(~crowded), np.flatnonzero(crowded)
+    yield lists.blocks(itertools.chain(lists.ties(crowd), lists.among(loose), lists.between(loose, crowd)))
+
 
-    roots = components.smallest_reachable(len(lines), left, right)
-    roots[alike] = lists.first[alike]
-    passed = np.zeros(len(lines), bool)
-    passed[left] = passed[right] = True
-    blocks = np.full(len(lines), np.iinfo(np.int64).max)
-    np.minimum.at(blocks, roots[passed], lines[passed])
-    if (chosen := passed | alike).any():
-        yield pa.record_batch({"block": blocks[roots[chosen]], "line": lines[chosen]})
+def with_crowds(strips: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Tell the postings of each ``tile``, a strip of a long list, whether they are ``crowded``."""
+    lists = _Lists.of_tiles(strips, threshold)
+    yield strips.drop_columns("tile").take(lists.order).append_column("crowded", pa.array(lists.crowds()))
+
+
+def blocks_of_tiles(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Filter the probes of each ``tile`` of a long list against its members."""
+    lists = _Lists.of_tiles(tiles, threshold)
+    is_probe = np.array(tiles["is_probe"])[lists.order]
+    yield lists.blocks(lists.between(np.flatnonzero(is_probe), np.flatnonzero(~is_probe)))
+
+
+def _postings(sets: pa.RecordBatch, slots: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """A posting for every prefix token in one of the marked slots, and the row that it is from."""
+    offsets, tokens = ragged.from_lists(sets["prefix"])
+    names = (tokens.to_numpy().view(np.uint64) >> 32).view(np.int64)
+    chosen = np.flatnonzero(slots[names >> (32 - SLOT_BITS)])
+    row, (over, under) = ragged.owners(np.diff(offsets))[chosen], threshold.as_integer_ratio()
+    sizes, positions = sets["size"].to_numpy().astype(np.int64)[row], chosen - offsets[row]
+
+    postings = np.empty(len(row), POSTING)
+    postings["line"], postings["block"], postings["size"] = sets["line"].to_numpy()[row], names[chosen], sizes
+    postings["largest"] = np.minimum((sizes - positions) * (over + under) // over - sizes, 2**31 - 1)
+    return postings, row
 
 
 class _Lists:
-    """Postings by token and then size, so that a posting's partners are a run right after it."""
+    """Postings by list and then size, so that those which pass the length filter with one are a run."""
 
     def __init__(self, postings: np.ndarray, bitmaps: np.ndarray, threshold: Fraction):
-        self._over, self._under = threshold.numerator, threshold.denominator
+        self._over, self._under = threshold.as_integer_ratio()
         sizes = postings["size"].astype(np.int64)
-        order = np.argsort(postings["token"].astype(np.int64) << 31 | sizes)
-        self.order = order[postings["position"][order] != _UNFILTERED]
-
-        bounds = ragged.run_offsets(postings["token"][self.order])
-        self._lengths = np.diff(bounds)
-        self._list, self._sizes = ragged.owners(self._lengths), sizes[self.order]
-        self.first = bounds[self._list]
-        keys = self._list << 32 | self._sizes
-
-        # Positional and length filter: only the tokens from this position on can be shared, and
-        # that overlap is enough for partners up to this size.
-        remaining = self._sizes - postings["position"][self.order]
-        self._largest = remaining * (self._over + self._under) // self._over - self._sizes
-        reach = self._list << 32 | np.clip(self._largest, 0, 0xFFFFFFFF)
-        stops = np.searchsorted(keys, reach, "right")
-        self._n_partners = np.maximum(stops - np.arange(1, len(keys) + 1), 0)
+        self.order = np.argsort(postings["block"].astype(np.int64) << 31 | sizes)
+        ordered = postings.take(self.order)
+        self._lines, self._sizes, self._largest = (
+            ordered[name].astype(np.int64) for name in ("line", "size", "largest")
+        )
+        self._lengths = np.diff(ragged.run_offsets(ordered["block"]))
+        self._list = ragged.owners(self._lengths)
+        self._keys = self._list << 32 | self._sizes
 
         widths = prefixes.bitmap_words(sizes)
         starts = ragged.offsets_of(widths)[self.order]
         self._bitmaps = _Bitmaps(bitmaps.view(np.uint64), starts, widths[self.order])
 
-    def passing_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs that pass, and the postings of lists that were given up as all alike."""
-        waiting = np.flatnonzero(self._n_partners)
-        waiting = waiting[np.argsort(waiting - self.first[waiting], kind="stable")]
-        pairs, allowance = [(waiting[:0], waiting[:0])], _ALIKE * self._lengths
-        while len(waiting):
-            part = next(ragged.bounded_slices(self._n_partners[waiting], _PAIRS_AT_ONCE))
-            pairs.append(self._test(waiting[part]))
-            allowance -= np.bincount(self._list[pairs[-1][0]], minlength=len(allowance))
-            waiting = waiting[part.stop :]
-            waiting = waiting[allowance[self._list[waiting]] >= 0]
-        left, right = map(np.concatenate, zip(*pairs, strict=True))
-        return left, right, allowance[self._list] < 0
-
-    def _test(self, smaller: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._n_partners[smaller]
-        left, right = np.repeat(smaller, counts), ragged.ranges(smaller + 1, counts)
-        fits = np.flatnonzero(self._sizes[left] <= self._largest[right])
-        left, right = left[fits], right[fits]
-        allowed = (self._under - self._over) * (self._sizes[left] + self._sizes[right])
-        close = self._bitmaps.differences(left, right) * (self._under + self._over) <= allowed
-        return left[close], right[close]
+    @classmethod
+    def of_tiles(cls, rows: pa.RecordBatch, threshold: Fraction) -> _Lists:
+        postings = np.empty(len(rows), POSTING)
+        for name in POSTING.names:
+            postings[name] = rows[name].to_numpy()
+        postings["block"] = np.cumsum(ragged.opens_run(rows["tile"].to_numpy()))
+        return cls(postings, ragged.from_binary(rows["bitmap"])[1], threshold)
+
+    def crowds(self) -> np.ndarray:
+        """Whether each posting is in a crowd. The answer only saves work, and changes no result."""
+        lengths, crowded = self._lengths[self._list], np.zeros(len(self._list), bool)
+        in_long = np.flatnonzero(lengths >= 2 * _SMALLEST_CROWD)
+        hosts = in_long[self._largest[in_long] >= self._sizes[in_long]]
+        hosts = hosts[np.lexsort([ragged.mix(self._lines[hosts].view(np.uint64)), self._list[hosts]])]
+        turn = ragged.ranges(0, np.diff(ragged.run_offsets(self._list[hosts])))
+        for first, stop in itertools.pairwise(_PIVOTS):
+            due = (turn >= first) & (turn < np.minimum(stop, lengths[hosts] // 16))
+            for left, right in self.between(hosts[due & ~crowded[hosts]], in_long):
+                counts = np.diff(ragged.run_offsets(left))
+                many = counts.repeat(counts) >= np.maximum(lengths[left] // _MOST_CROWDS, _SMALLEST_CROWD)
+                crowded[left[many]] = crowded[right[many]] = True
+        return crowded
+
+    def ties(self, some: np.ndarray) -> Pairs:
+        """Pairs that tie all these postings of a list together, without a test."""
+        bounds = ragged.run_offsets(self._list[some])
+        yield some, some[bounds[:-1]].repeat(np.diff(bounds))
+
+    def among(self, some: np.ndarray) -> Pairs:
+        """The pairs of these postings that pass all filters."""
+        return self._passing(some, some, np.arange(1, len(some) + 1))
+
+    def between(self, probes: np.ndarray, others: np.ndarray) -> Pairs:
+        """The pairs of a probe and one of the others, which are in order, that pass all filters."""
+        smallest = -(-self._sizes[probes] * self._over // self._under)
+        firsts = np.searchsorted(self._keys[others], self._list[probes] << 32 | smallest)
+        return self._passing(probes, others, firsts)
+
+    def blocks(self, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """What the pairs connect, named by its smallest line so that a group's many lists agree."""
+        n, held, n_held = len(self._lines), [], 0
+        passed, roots = np.zeros(n, bool), np.arange(n)
+        for pair in itertools.chain(pairs, [None]):
+            if pair is not None:
+                held.append(pair)
+                n_held += len(pair[0])
+            if held and (pair is None or n_held > max(n, _PAIRS_AT_ONCE)):
+                left, right = map(np.concatenate, zip(*held, strict=True))
+                passed[left] = passed[right] = True
+                roots = components.smallest_reachable(n, roots[left], roots[right])[roots]
+                held, n_held = [], 0
+        names, roots, lines = np.full(n, np.iinfo(np.int64).max), roots[passed], self._lines[passed]
+        np.minimum.at(names, roots, lines)
+        return pa.record_batch({"block": names[roots], "line": lines, "largest": self._largest[passed]})
+
+    def _passing(self, probes: np.ndarray, others: np.ndarray, firsts: np.ndarray) -> Pairs:
+        reach = self._list[probes] << 32 | np.maximum(self._largest[probes], 0)
+        counts = np.searchsorted(self._keys[others], reach, "right") - firsts
+        probes, firsts, counts = probes[counts > 0], firsts[counts > 0], counts[counts > 0]
+        for part in ragged.bounded_slices(counts, _PAIRS_AT_ONCE):
+            left, right = probes[part].repeat(counts[part]), others[ragged.ranges(firsts[part], counts[part])]
+            fits = np.flatnonzero(self._sizes[left] <= self._largest[right])
+            left, right = left[fits], right[fits]
+            allowed = (self._under - self._over) * (self._sizes[left] + self._sizes[right])
+            close = self._bitmaps.differences(left, right) * (self._under + self._over) <= allowed
+            left, right = left[close], right[close]
+            apart = self._lines[left] != self._lines[right]
+            yield left[apart], right[apart]
 
 
 class _Bitmaps:
@@ -142,11 +201,11 @@ class _Bitmaps:
                 folded[word % width, has] |= words[starts[wide[has]] + word]
             self._folded[width] = (np.cumsum(self._widths >= width) - 1, folded)
 
-    def differences(self, smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
+    def differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A lower bound on the tokens that each pair does not share."""
-        counts, widths = np.zeros(len(smaller), np.int64), self._widths[smaller]
+        counts, widths = np.zeros(len(left), np.int64), np.minimum(self._widths[left], self._widths[right])
         for width, (place, folded) in self._folded.items():
             chosen = np.flatnonzero(widths == width)
-            a, b = place[smaller[chosen]], place[larger[chosen]]
+            a, b = place[left[chosen]], place[right[chosen]]
             counts[chosen] = sum(np.bitwise_count(w[a] ^ w[b]).astype(np.int16) for w in folded)
         return counts

@@ -12,10 +12,14 @@ the sizes of its two rows:
    sizes set are discarded, and a tile passes on only a spanning forest of the rest.
 4. In a block of many strips, the tiles between strips are needed only for the rows that are still
    outside its main component. A huge group of near copies therefore costs no more than its size.
+5. Before those tiles are made, a row's overlap is bounded by the columns that other components of
+   its block hold too. Tiles that cannot reach the threshold are left out, so documents that share a
+   template without linking cost no more than their size either.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -24,13 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.llm import components, frames, prefixes, tiles
+from stopwise.llm import components, frames, prefixes, ragged, size_classes, tiles, words
 from stopwise.operators.joins import lookup
 from stopwise.sources.workspace import checkpoint
 
 # Prefixes are taken as for a threshold lower by this share, so that links share many columns.
 _SLACK = Fraction(1, 16)
 _PAIRS = "left_id long, right_id long, jaccard double"
+# So many keys of rows to drop, at 16 bytes each, are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_KEYS = 250_000
 
 
 class Join(NamedTuple):
@@ -57,7 +63,8 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
     A null, empty or blank text has an empty set and is its own component. A row without an id links
     nothing and has a null component. Rows that share an id are one node with the links of all their
-    texts, and each gets a result row. An empty table gives an empty result.
+    texts, and each gets a result row. An empty table gives an empty result, and other columns are
+    ignored. A very long text is worked on whole, in about thirty times its bytes of memory.
     """
     return _components(docs, width, prefixes.as_fraction(threshold)).drop("row_key")
 
@@ -67,7 +74,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     linked = _components(docs, width, prefixes.as_fraction(threshold))
     later = linked.where("doc_id != component_id").select("row_key").distinct()
     keyed = docs.select(F.struct("*").alias("row"), frames.row_key().alias("row_key"))
-    return keyed.join(later.hint("shuffle_hash"), "row_key", "anti").select("row.*")
+    how = "broadcast" if later.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    return keyed.join(later.hint(how), "row_key", "anti").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Join:
@@ -84,10 +92,13 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jo
     fraction = prefixes.as_fraction(threshold)
     with frames.scratch_tables(docs.sparkSession, "ngram-pairs") as keep:
         sets, matrix_rows, blocks = _matrix(docs, width, fraction, keep)
-        strips = keep(tiles.count_strips(blocks))
-        tiled = tiles.within_strips(lookup(blocks, strips, "block", "anti"), strips).unionByName(
-            tiles.across_strips(blocks, blocks, strips)
-        )
+        capacity = tiles.capacity(blocks)
+        strips = keep(tiles.count_strips(blocks, capacity))
+        tiled = tiles.within_strips(lookup(blocks, strips, "block", "anti"), strips)
+        if not strips.isEmpty():
+            apart = lookup(blocks, strips, "block", "semi").withColumn("root", F.col("node"))
+            bounded = keep(_with_bounds(apart, width, fraction, keep))
+            tiled = tiled.union(size_classes.meet(bounded, bounded, "row", capacity, keep)[tiled.columns])
         pairs = (
             tiles.multiply(tiled, width, fraction, _pairs, _PAIRS)
             .where("left_id < right_id")
@@ -163,20 +174,44 @@ def _link(members: DataFrame, width: int, threshold: Fraction, keep: frames.Keep
     def forests(tiled: DataFrame) -> DataFrame:
         return tiles.multiply(tiled, width, threshold, _spanning_forest, "node long, parent long")
 
-    strips = keep(tiles.count_strips(members))
+    capacity = tiles.capacity(members)
+    strips = keep(tiles.count_strips(members, capacity))
     roots = components.connect(forests(tiles.within_strips(members, strips)), keep)
     if strips.isEmpty():
         return roots
 
     crowded = lookup(members, strips, "block", "semi").join(roots, "node", "left")
-    placed = keep(crowded.withColumn("root", F.coalesce("parent", "node")))
-    sizes = placed.groupBy("block", "root").count()
-    main = sizes.groupBy("block").agg(F.max_by("root", "count").alias("main"))
-    outside = keep(lookup(placed, keep(main), "block").where("root != main"))
-    if outside.isEmpty():
+    placed = crowded.withColumn("root", F.coalesce("parent", "node")).drop("parent")
+    sizes = placed.groupBy("block", "root").count().groupBy("block")
+    main = sizes.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n_components"))
+    divided = keep(main.where("n_components > 1").drop("n_components"))
+    if divided.isEmpty():
         return roots
-    more = forests(tiles.across_strips(outside, placed.select(*members.columns), strips))
-    return components.connect(roots.union(more), keep)
+    bounded = keep(_with_bounds(lookup(placed, divided, "block", "inner", members), width, threshold, keep))
+    tiled = size_classes.meet(bounded.where("root != main"), bounded, "row", capacity, keep)
+    more = keep(forests(tiled))
+    return roots if more.isEmpty() else components.connect(roots.union(more), keep)
+
+
+def _with_bounds(members: DataFrame, width: int, threshold: Fraction, keep: frames.Keep) -> DataFrame:
+    """The members that may link with another ``root`` of their block: ``row``, ``size``, ``largest``."""
+    members = members.withColumn("row", F.xxhash64("block", "node", "text"))
+
+    def ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[part] for batch in batches for part in words.text_slices(batch["text"])):
+            place, columns = words.shingles(chunk["text"], width)
+            order = np.argsort(columns, kind="stable")
+            order = np.sort(order[ragged.opens_run(columns[order], place[order])])
+            of_block = columns[order].view(np.int64) ^ chunk["block"].to_numpy()[place[order]]
+            yield chunk.select(["row", "root"]).take(place[order]).append_column("column", pa.array(of_block))
+
+    entries = members.select("block", "row", "root", "text").mapInArrow(ones, "row long, root long, column long")
+    holders = entries.groupBy("column").agg((F.min("root") < F.max("root")).alias("shared"))
+    marked = lookup(entries, keep(holders.where("shared")), "column")
+    counted = marked.groupBy("row").agg(F.count("*").alias("size"), F.count("shared").alias("reach"))
+    enough = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
+    bounds = counted.where(enough).select("row", "size", size_classes.largest_partner("size", "reach", threshold))
+    return members.join(keep(bounds), "row")
 
 
 def _join_shared_ids(

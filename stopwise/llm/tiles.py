@@ -49,16 +49,17 @@ def weight() -> Column:
     return F.greatest(by_bytes, F.lit(1 / STRIP_ROWS)).alias("weight")
 
 
-def count_strips(members: DataFrame) -> DataFrame:
-    """``block``, ``n_strips`` and their ``capacity``, for the blocks that need more than one.
-
-    Where full strips would be too few to keep all tasks busy, they are filled only in part.
-    """
+def capacity(members: DataFrame) -> float:
+    """How far to fill strips: only in part where full ones would be too few to keep all tasks busy."""
     n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_task = (members.agg(F.sum("weight")).first()[0] or 0) / n_tasks
-    capacity = min(max(per_task / 2, _FEWEST_STRIP_ROWS / STRIP_ROWS), 1.0)
-    counted = members.groupBy("block").agg(F.ceil(F.sum("weight") / capacity).alias("n_strips"))
-    return counted.where("n_strips > 1").withColumn("capacity", F.lit(capacity))
+    return min(max(per_task / 2, _FEWEST_STRIP_ROWS / STRIP_ROWS), 1.0)
+
+
+def count_strips(members: DataFrame, filled_to: float) -> DataFrame:
+    """``block`` and ``n_strips``, for the blocks that need more than one."""
+    counted = members.groupBy("block").agg(F.ceil(F.sum("weight") / filled_to).alias("n_strips"))
+    return counted.where("n_strips > 1")
 
 
 def within_strips(members: DataFrame, strips: DataFrame) -> DataFrame:
@@ -69,30 +70,8 @@ def within_strips(members: DataFrame, strips: DataFrame) -> DataFrame:
     """
     deals = F.when(F.isnull("n_strips"), F.lit([0])).otherwise(F.lit([0, 1]))
     dealt = lookup(members, strips, "block").withColumn("deal", F.explode(deals))
-    tile = F.xxhash64("block", "deal", _strip("n_strips", "deal"))
-    return dealt.select(*members.columns, tile.alias("tile"))
-
-
-def across_strips(probes: DataFrame, members: DataFrame, strips: DataFrame) -> DataFrame:
-    """Tiles in which each probe meets every member of its block, for the blocks in ``strips``."""
-    probed = probes.groupBy("block").agg(F.sum("weight").alias("probed"))
-    n_probe_strips = F.ceil(F.col("probed") / F.col("capacity")).alias("n_probe_strips")
-    grid = strips.join(probed, "block").select("block", "n_strips", n_probe_strips)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        places = {own: _strip(own), other: F.col("copy")}
-        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        tile = F.xxhash64("block", places["n_probe_strips"], places["n_strips"])
-        copied = lookup(rows, grid, "block", "inner").withColumn("copy", copies)
-        return copied.select(*members.columns, tile.alias("tile"))
-
-    return dealt(probes, "n_probe_strips", "n_strips").union(
-        dealt(members, "n_strips", "n_probe_strips")
-    )
-
-
-def _strip(count: str, *salts: str) -> Column:
-    return F.pmod(F.xxhash64("block", *salts, "text"), F.coalesce(count, F.lit(1)))
+    strip = F.pmod(F.xxhash64("block", "deal", "text"), F.coalesce("n_strips", F.lit(1)))
+    return dealt.select(*members.columns, F.xxhash64("block", "deal", strip).alias("tile"))
 
 
 def multiply(

@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stopwise.llm import components, frames, line_dedup, ngram_join, queries, tiles
+from stopwise.llm import components, frames, line_dedup, line_filters, ngram_join, queries, tiles
 from stopwise.sources.tables import from_rows, read_table
 from tests.llm.support import (
     ODD_ROWS,
@@ -65,6 +66,19 @@ def in_documents(lines):
     return [(at - 40, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The number of rows in each shuffle into tiles."""
+    counts, map_groups = [], frames.map_groups
+
+    def counted(rows, key, function, schema):
+        counts.extend([rows.count()] if key == "tile" else [])
+        return map_groups(rows, key, function, schema)
+
+    monkeypatch.setattr(frames, "map_groups", counted)
+    return counts
+
+
 def test_overlap_counts_are_the_matrix_product(monkeypatch):
     monkeypatch.setattr(tiles, "_PANEL_COLUMNS", 7)
     draw = np.random.default_rng(0)
@@ -93,6 +107,39 @@ def test_blocks_of_many_strips_lose_no_link(spark, monkeypatch):
     assert_linked(spark, variants(2, 3, (60, 80), (25, 45), most_edits=4))
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_documents_of_one_template_are_tiled_in_proportion(spark, monkeypatch, tiled, with_bare_template):
+    monkeypatch.setattr(tiles, "STRIP_ROWS", 32)
+    template, totals = " ".join(f"t{n}" for n in range(89)), []
+    for n_docs in (1000, 2000):
+        # Any two have a similarity of 0.74, but each has 0.85 with the template, and some a near copy.
+        texts = [template + "".join(f" d{n}w{at}" for at in range(15)) for n in range(n_docs)]
+        texts += [f"{text} more" for text in texts[::10]] + [template] * with_bare_template
+        found = ngram_join.link_documents(documents(spark, list(enumerate(texts))))
+        expected = [*range(n_docs), *range(0, n_docs, 10)] if not with_bare_template else [0] * len(texts)
+        assert [row.component_id for row in found.orderBy("doc_id").collect()] == expected
+        totals.append(sum(tiled) - sum(totals))
+    assert totals[1] <= 2.1 * totals[0] <= 2.1 * 6 * 1100
+
+
+def test_template_documents_of_many_sizes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "STRIP_ROWS", 8)
+    draw, template = random.Random(2), [f"t{n}" for n in range(200)]
+    texts = []
+    for n in range(250):
+        start, n_own = draw.randrange(60), draw.choice([0, *range(8, 30)])
+        own = [f"d{n}w{at}" for at in range(n_own)]
+        texts.append(" ".join(template[start : start + draw.randint(60, 140)] + own))
+    assert_linked(spark, texts)
+
+
+@pytest.mark.parametrize("limit", [ngram_join.MAX_BROADCAST_KEYS, 0])
+def test_near_duplicates_are_dropped_by_either_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(ngram_join, "MAX_BROADCAST_KEYS", limit)
+    kept = ngram_join.drop_near_duplicates(documents(spark, [(2, "a b"), (1, "A b"), (3, "c")]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = [f"w{n}" for n in range(14)]
     texts = [" ".join(words), " ".join(words[:12]).upper(), " ".join(words[3:]), "a b", "A\tB\n"]
@@ -146,13 +193,33 @@ def test_removed_lines_match_brute_force(spark, threshold):
     assert_cut(spark, in_documents(lines), threshold)
 
 
-@pytest.mark.parametrize("longest_list", [line_dedup.LONGEST_LIST, 20])
-def test_huge_groups_of_near_copies_lose_no_match(spark, monkeypatch, longest_list):
+@pytest.mark.parametrize("strip_postings", [line_dedup.STRIP_POSTINGS, 20])
+def test_huge_groups_of_near_copies_lose_no_match(spark, monkeypatch, strip_postings):
     monkeypatch.setattr(tiles, "STRIP_ROWS", 8)
-    monkeypatch.setattr(line_dedup, "LONGEST_LIST", longest_list)
+    monkeypatch.setattr(line_dedup, "STRIP_POSTINGS", strip_postings)
     assert_cut(spark, in_documents(variants(5, 3, (120, 150), (10, 30), most_edits=5)))
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.55])
+def test_crowds_and_loners_of_long_lists_lose_no_match(spark, monkeypatch, threshold):
+    monkeypatch.setattr(tiles, "STRIP_ROWS", 8)
+    monkeypatch.setattr(line_dedup, "STRIP_POSTINGS", 40)
+    monkeypatch.setattr(line_filters, "_SMALLEST_CROWD", 4)
+    monkeypatch.setattr(line_filters, "_PAIRS_AT_ONCE", 50)
+    lines = variants(8, 2, (150, 160), (12, 25), 60, 6) + variants(9, 300, (1, 3), (2, 40), 60)
+    assert_cut(spark, in_documents(random.Random(0).sample(lines, len(lines))), threshold)
+
+
+@pytest.mark.parametrize("bare_template", [[], [(-1, "posted by in the general forum as message")]])
+def test_template_lines_are_filtered_and_shuffled_in_proportion(spark, monkeypatch, tiled, bare_template):
+    monkeypatch.setattr(line_dedup, "STRIP_POSTINGS", 500)
+    line = F.format_string("posted by user%d in the general forum as message m%d", "id", "id")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), line.alias("text"))
+    found = line_dedup.remove_repeated_lines(docs.union(documents(spark, bare_template)))
+    assert found.where("size(removed_lines) > 0").count() == 20_000 * len(bare_template)
+    assert sum(tiled) <= (6 if bare_template else 1.01) * 20_000
+
+
 def test_a_line_goes_even_if_its_earlier_match_went_too(spark):
     lines = ["a b c d", "", "a b c d e", " ", "A b c d e f", "d c b a a"]
     found = line_dedup.remove_repeated_lines(documents(spark, [(1, "\n".join(lines))])).first()
