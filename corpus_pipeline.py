@@ -3,12 +3,14 @@
 A stage is a function of the session, the documents that the stage before it kept, and the folder
 of the input tables. All but the last return the columns they were given.
 Null and empty texts pass through every stage and end without tokens. A row without an id is never
-dropped as a near copy, repeats of a whole row share one fate, and an empty table stays empty.
+dropped as a near copy, repeats of a whole row share one fate, and an empty table stays empty. A very
+long text is worked on whole, and further columns pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,10 +75,21 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
-    folder = workspace.new_folder(spark, "corpus")
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    A stage's table is removed once the next one is complete, so only the last remains.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as in_use:
+        for name, stage in filters:
+            with in_use.pop_all():
+                folder = in_use.enter_context(workspace.scratch_folder(spark, "corpus"))
+                docs = _stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        folder = workspace.new_folder(spark, "corpus")
+        return _stored(last_stage(spark, docs, sf_dir), f"{folder}/{last_name}")
+
+
+def _stored(docs: DataFrame, path: str) -> DataFrame:
+    docs.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
