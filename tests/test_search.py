@@ -1,6 +1,9 @@
 import math
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import combinations, islice
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -109,3 +112,15 @@ def test_a_cluster_fault_costs_only_the_unfinished_trials(spark, tmp_path, fault
     trials = run_search(search, validator, history, **options)
     assert len(finished) == 6 and [trial.settings for trial in trials] == search.propose([])
     assert best_trial(trials, "macro_f1").settings == {"x": 3, "y": 20}
+
+
+def test_guided_trials_are_proposed_in_a_process_that_has_just_forked():
+    script = """
+import subprocess
+from stopwise.plans.catalogue import BOOSTING_SEARCH as search
+from stopwise.tuning.search import Trial
+trials = [Trial(n, 1, own, [{"macro_f1": n / 9}]) for n, own in enumerate(search.propose([]))]
+subprocess.run(["true"], preexec_fn=int)
+assert search.propose(trials)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=120, check=True)
