@@ -22,8 +22,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,7 @@ from stopwise.sources import workspace
 # Text bytes that a task works on at a time, and those whose n-grams of one order fill a shard.
 PARCEL_BYTES = 4 << 20
 SHARD_BYTES = 24 << 20
+_PARCELS_PER_TASK = 8
 _HEAPS_FACTOR, _HEAPS_POWER = 4.0, 0.75
 _MERGED_AT_ONCE = 4_000_000
 _END = np.uint64(0x6A09E667F3BCC908)
@@ -53,10 +55,12 @@ class Model:
     """``shards`` is a table in the shared folder. ``n_types`` counts the different training tokens.
 
     Each shard has the filter of its ``common`` n-grams, which is broadcast, that of its ``rare``
-    ones, and the exact counts of its tokens, against which the model can be judged.
+    ones, and the exact counts of its tokens, against which the model can be judged. Those of the
+    ``n_shards`` that got no n-gram have no row.
     """
 
     shards: DataFrame
+    n_shards: int
     order: int
     base: float
     n_tokens: int
@@ -83,12 +87,12 @@ def fit(docs: DataFrame, order: int = 2, base: float = 2.0, broadcast_bytes: int
     def build(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _shard(key[0].as_py(), parts, scale, allowance)
 
-    shards = docs.select("text").mapInArrow(count, _COUNTS).groupBy("shard").applyInArrow(build, _SHARDS)
+    counted = docs.select("text").mapInArrow(count, _COUNTS)
+    shards = _grouped(counted, n_shards, "shard").applyInArrow(build, _SHARDS)
     with frames.releasing_shuffles(docs.sparkSession):
         shards = frames.store_blobs(shards, workspace.new_folder(docs.sparkSession, "language-model"))
     totals = shards.agg(*(F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_types"))).first()
-    every_shard = docs.sparkSession.range(n_shards).toDF("shard").join(shards, "shard", "left")
-    return Model(every_shard, order, base, *totals)
+    return Model(shards, n_shards, order, base, *totals)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -126,15 +130,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.table({"row": rows} | sums)
 
     # A model that is small beside the scored texts is copied, so no task gets all their questions.
-    n_bytes, n_shards = parcels.agg(F.sum("n_bytes")).first()[0] or 1, len(common.value[2])
-    n_copies = math.ceil(order * n_bytes / (2 * SHARD_BYTES * n_shards))
+    n_bytes = parcels.agg(F.sum("n_bytes")).first()[0] or 1
+    n_copies = math.ceil(order * n_bytes / (2 * SHARD_BYTES * model.n_shards))
     questions = parcels.mapInArrow(ask, _QUESTIONS).withColumn("copy", F.pmod(F.hash("parcel"), n_copies))
     copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy")
-    shards = model.shards.select("shard", "rare", "tokens", "counts", copies).groupBy("shard", "copy")
-    answers = questions.groupBy("shard", "copy").cogroup(shards).applyInArrow(_answers, _ANSWERS)
-
-    added = StructType.fromDDL(_SCORES)
-    scored = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    shards = model.shards.select("shard", "rare", "tokens", "counts", copies)
+    asked, held = (_grouped(side, model.n_shards * n_copies, "shard", "copy") for side in (questions, shards))
+    # The answers are small. Storing them frees the far larger questions before the texts are moved.
+    with frames.releasing_shuffles(spark):
+        answers = asked.cogroup(held).applyInArrow(_answers, _ANSWERS)
+        answers = frames.store_blobs(answers, workspace.new_folder(spark, "n-gram-counts"))
+
+    added, n_tasks = StructType.fromDDL(_SCORES), math.ceil(n_bytes / (_PARCELS_PER_TASK * PARCEL_BYTES))
+    scored = _grouped(parcels, n_tasks, "parcel").cogroup(_grouped(answers, n_tasks, "parcel"))
     scored = scored.applyInArrow(finish, StructType(boxed.schema.fields + added.fields))
     kept = (f"row.{quoted(name)}" for name in docs.columns if name.lower() not in added.names)
     return scored.select(*kept, *added.names)
@@ -163,6 +171,12 @@ class _Ngrams:
         return cls(keys, n_before >= np.arange(order)[:, None], ragged.offsets_of(n_tokens))
 
 
+def _grouped(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """Tasks grow in number with the data, whatever the session's setting, and fill the cluster."""
+    n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism * 2)
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
 def _n_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(frames.text_or_empty()) + 1)).first()[0] or 1
 
@@ -239,9 +253,9 @@ def _shard(number: int, parts: Iterable[pa.RecordBatch], scale: Scale, allowance
 
 def _common(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What is broadcast: the words and offsets of a ``Filter``, and which shards hold more."""
-    filled = F.coalesce("common", F.lit(bytes(8))), F.coalesce("has_rare", F.lit(False))
-    _, filters, has_rare = model.shards.select("shard", *filled).toArrow().sort_by("shard").columns
-    return *_joined(filters, np.uint64), has_rare.to_numpy()
+    held = model.shards.select("shard", "common", "has_rare").toArrow()
+    every = held.take(pc.index_in(np.arange(model.n_shards), held["shard"]))
+    return *_joined(every["common"].fill_null(bytes(8)), np.uint64), every["has_rare"].fill_null(False).to_numpy()
 
 
 def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
