@@ -32,6 +32,7 @@ Block = dict[str, np.ndarray]
 INPUTS = ["numbers", "positions"]
 # The most sums that meet in one place.
 _FAN_IN = 16
+_PROMPT_TCP = [getattr(socket, name) for name in ("TCP_NODELAY", "TCP_QUICKACK") if hasattr(socket, name)]
 
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,18 +82,24 @@ def score_rows(encoded: DataFrame, score: Callable[[Block], Block], schema: str)
 
 
 def settle_worker() -> None:
-    """Take two fixed delays, of tens of milliseconds each, off this Python worker's later tasks.
+    """Take fixed delays, of tens of milliseconds each, off a short task. Call it before reading input.
 
     After every task a worker looks for garbage among all its objects, so those of the imported
-    modules are set aside. And TCP holds back the last bytes of a task's output, waiting for more.
+    modules are set aside. And unless the session uses Unix domain sockets, TCP holds back the last
+    bytes of a task's input and output, while it waits for an acknowledgement that it delays itself.
     """
     modules = str(len(sys.modules))
     if os.environ.get("STOPWISE_SETTLED_MODULES") != modules:
         os.environ["STOPWISE_SETTLED_MODULES"] = modules
-        for connection in (each for each in gc.get_objects() if type(each) is socket.socket):
-            with suppress(OSError):
-                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, 1)
+        found = (each.fileno() for each in gc.get_objects() if type(each) is socket.socket)
+        os.environ.setdefault("STOPWISE_CONNECTIONS", " ".join(map(str, found)))
         gc.freeze()
+        # Having freed one large array, the C library keeps the memory of later ones for reuse.
+        np.empty(30 << 20, np.uint8)
+    for number in os.environ["STOPWISE_CONNECTIONS"].split():
+        with suppress(OSError), socket.fromfd(int(number), socket.AF_INET, socket.SOCK_STREAM) as connection:
+            for option in _PROMPT_TCP:
+                connection.setsockopt(socket.IPPROTO_TCP, option, 1)
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:

@@ -1,7 +1,7 @@
 """Growing some trees of a boosting round from their summed histograms, in the task that owns them.
 
-That task keeps the trees and their open nodes' histograms from pass to pass. It asks only for the
-smaller child of every split, as the larger one's histogram follows by subtraction.
+The trees and their open nodes' histograms are carried from pass to pass. Only the smaller child of
+every split is counted, as the larger one's histogram follows by subtraction.
 """
 
 from __future__ import annotations
@@ -76,7 +76,6 @@ class Grove:
 
     def deepen(self, fit: Fit, counted: np.ndarray, at_once: int) -> None:
         paths, children, totals, parents = self.waiting.pop()
-        counted = _with_unlisted(fit, counted, totals[: len(paths)])
         histograms = np.concatenate([counted, add_up([parents]) - counted])
         paths = np.concatenate([paths, paths])
         paths[len(counted) :, -1] ^= 1

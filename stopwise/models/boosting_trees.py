@@ -27,7 +27,7 @@ _BUNDLE = 16
 class Fit:
     """One model to boost. It stops after ``patience`` rounds without a lower loss on ``watch``.
 
-    ``unlisted`` is a slot of each column that histograms leave out, and ``right_is_smaller`` tells
+    ``unlisted`` is a slot of each column that roots leave uncounted, and ``right_is_smaller`` tells
     for each split which child to count. Both only save time.
     """
 
@@ -150,27 +150,31 @@ class FoldRows:
         values.real, values.imag = _gradients(log_p[labels, rows], is_class, self.weight.take(rows))
 
         sums, offsets = np.zeros(len(paths) * self.layout.n_slots, complex), node * self.layout.n_slots
-        step = CHUNK // self.layout.n_columns + 1
-        for i in range(0, len(rows), step):
-            part = slice(i, i + step)
-            cells = self.slots.take(rows[part], axis=0)
-            listed = np.flatnonzero(cells != self.unlisted)
-            ends = listed.searchsorted(np.arange(0, cells.size + 1, cells.shape[1]))
-            sizes = ends[1:] - ends[:-1]
-            places = offsets[part].repeat(sizes) + cells.take(listed)
-            np.add.at(sums, places, values[part].repeat(sizes))
+        for part in (slice(i, i + CHUNK // 4) for i in range(0, len(rows), CHUNK // 4)):
+            own, firsts, added = rows[part], offsets[part], values[part]
+            for column in self._columns:
+                np.add.at(sums, firsts + column.take(own), added)
         return sums.reshape(len(paths), -1)
 
     def _members(self, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a node and a training row that takes all its turns."""
         splits = np.unique(turns >> 1)
         low, span = self.layout.ranges(splits[:, None])
-        left = np.packbits(self._columns[self.layout.column[splits]] - low < span, axis=1)
-        sides = np.stack([left, ~left], axis=1) & np.packbits(self.trained)
-        inside = np.bitwise_and.reduce(sides[splits.searchsorted(turns.T >> 1), turns.T & 1])
-        pairs = np.flatnonzero(np.unpackbits(inside).view(bool))
-        node = pairs // (8 * inside.shape[1])
-        return node, pairs - node * (8 * inside.shape[1])
+        sides, step = np.empty((len(splits), 2, -(-len(self.label) // 8)), np.uint8), 8 * CHUNK // len(self.label) + 1
+        for part in (slice(i, i + step) for i in range(0, len(splits), step)):
+            slots = self._columns[self.layout.column[splits[part]]]
+            slots -= low[part]
+            sides[part, 0] = np.packbits(slots < span[part], axis=1)
+        np.invert(sides[:, 0], out=sides[:, 1])
+
+        sides, inside = sides.reshape(2 * len(splits), -1), np.packbits(self.trained)
+        for taken in 2 * splits.searchsorted(turns.T >> 1) + (turns.T & 1):
+            inside = inside & sides.take(taken, axis=0)
+        filled = np.flatnonzero(inside != 0)
+        bits = np.flatnonzero(np.unpackbits(inside.take(filled)).view(bool))
+        node = filled // inside.shape[1]
+        first_row = 8 * (filled - node * inside.shape[1])
+        return node.take(bits >> 3), first_row.take(bits >> 3) + (bits & 7)
 
     def _drawn(self, fit: Fit, round_no: int, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Whether each row is in the sample of that class's tree."""

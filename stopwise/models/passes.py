@@ -7,17 +7,24 @@ shuffled to the task that owns their nodes. Only what that task chooses leaves t
 
 Many fits share a pass. They are dealt into lanes, and a task works on one lane of one partition, so
 that a table with few partitions still keeps all cores busy.
+
+A fit makes thousands of passes, one after the other, so little must happen between two of them. A
+pass finds its orders in a folder of its own, which lets it be planned while the one before it runs.
+What its tasks carry over to the next pass goes there too, where no lost executor can take it along.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+import uuid
 from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import Any, Protocol
+from functools import cache
+from typing import Any, NamedTuple, Protocol
 
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import CPickleSerializer
@@ -60,6 +67,14 @@ def lanes_to_fill(rows: RDD) -> int:
     return math.ceil(rows.context.defaultParallelism / rows.getNumPartitions())
 
 
+class _Pass(NamedTuple):
+    """A planned pass: its folder, its shuffled ``sums``, and the ``answers`` that follow from them."""
+
+    folder: str
+    sums: RDD
+    answers: RDD
+
+
 class Passes:
     """Runs ``work`` on cached rows that are stored ``one_by_one``. Orders come as one per lane.
 
@@ -71,29 +86,36 @@ class Passes:
         self._spark, self.n_lanes = spark, n_lanes
         self.n_tasks = n_lanes * rows.getNumPartitions()
         self._rows = spark.sparkContext.union([rows] * n_lanes)
-        self._tasks = broadcast_with_code(spark, _Tasks(work, rows.getNumPartitions()))
         self.state: RDD | None = None
-        self.carried: RDD | None = None
         self._zipped, self._n_steps = self._rows.map(lambda block: (block, {})), 0
-        self._since_checkpoint, self._shuffles, self._outdated = (ExitStack() for _ in range(3))
+        self._carried: dict[int, str] = {}
+        self._planned: Future[_Pass] | None = None
+
+        self._held, self._since_checkpoint, self._outdated = ExitStack(), ExitStack(), ExitStack()
+        self._tasks = broadcast_with_code(spark, _Tasks(work, rows.getNumPartitions()))
+        self._held.callback(self._tasks.destroy)
+        folder = self._held.enter_context(workspace.scratch_folder(spark, "passes"))
+        self._folder = workspace.full_uri(spark, folder)
+        self._helper = self._held.enter_context(ThreadPoolExecutor(1))
+        self._tidied = self._helper.submit(lambda: None)
 
     def __enter__(self) -> Passes:
         return self
 
     def __exit__(self, *_: object) -> None:
-        with self._since_checkpoint, self._shuffles, self._outdated:
-            self._retire(self.state, self.carried)
-        self._tasks.destroy()
+        with self._held, self._since_checkpoint, self._outdated:
+            self._retire_state()
+            self._tidied.result()
 
     def advance(self, orders: Sequence[Orders]) -> None:
         """Replace the states. They are computed by the next pass."""
-        self._retire(self.state)
+        self._retire_state()
         tasks, sent = self._tasks, self._spark.sparkContext.broadcast(orders)
         states = self._zipped.mapPartitionsWithIndex(
             lambda index, pairs: tasks.value.advance(sent.value, index, pairs)
         )
         self.state = one_by_one(states).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._zipped, self._n_steps = self._rows.zip(self.state), self._n_steps + 1
+        self._zipped, self._n_steps, self._planned = self._rows.zip(self.state), self._n_steps + 1, None
         if self._n_steps % STEPS_PER_CHECKPOINT == 0:
             self._outdated.enter_context(self._since_checkpoint.pop_all())
             saved = workspace.scratch_checkpoint(self._spark, self.state)
@@ -103,37 +125,57 @@ class Passes:
     def reduce(self, orders: Sequence[Orders], carry: bool = False) -> dict[int, Any]:
         """One pass: the answer for each key. Keys should be numbered from 0 without many gaps.
 
-        With ``carry``, a key goes to the same task as in the last pass, and finds what it left there.
+        With ``carry``, a key finds what it left in the last pass.
         """
-        self._retire(self.carried)
-        if carry:
-            n_reducers = self.carried.partitioner.numPartitions
-        else:
-            n_reducers = min(self.n_tasks, sum(map(len, orders)))
-            self._outdated.enter_context(self._shuffles.pop_all())
-        tasks = self._tasks
-        sums = self._zipped.mapPartitionsWithIndex(
-            lambda index, pairs: tasks.value.count(orders, index, pairs)
-        ).partitionBy(n_reducers, int)
-        self._shuffles.callback(sums.cleanShuffleDependencies)
-
-        chosen = (sums.union(self.carried) if carry else sums).mapPartitions(
-            lambda records: tasks.value.choose(orders, records), preservesPartitioning=True
-        )
-        # Stored like the sums, it can be read together with the next ones without being unpacked.
-        self.carried = chosen._reserialize(sums._jrdd_deserializer)
-        self.carried.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        with self._outdated:
-            return dict(self.carried.mapPartitions(lambda kept: tasks.value.answers(kept)).collect())
+        n_reducers = min(self.n_tasks, sum(map(len, orders)))
+        current = self._planned.result() if self._planned else self._plan(self._zipped, n_reducers)
+        _write(f"{current.folder}/orders", (orders, self._carried if carry else {}))
+        self._planned = self._helper.submit(self._plan, self._zipped, n_reducers) if carry else None
+        found = current.answers.collect()
+
+        self._tidied.result()
+        self._tidied = self._helper.submit(self._outdated.pop_all().close)
+        self._outdated.callback(_release, current)
+        self._carried = {key: file for key, _, file in found}
+        return {key: answer for key, answer, _ in found}
 
-    def _retire(self, *cached: RDD | None) -> None:
-        for rdd in filter(None, cached):
-            self._outdated.callback(rdd.unpersist)
+    def _plan(self, pairs: RDD, n_reducers: int) -> _Pass:
+        tasks, folder = self._tasks, f"{self._folder}/{uuid.uuid4().hex}"
+        system, path = workspace.file_system(folder)
+        system.create_dir(path)
+        counted = pairs.mapPartitionsWithIndex(lambda i, own: tasks.value.count(folder, i, own))
+        sums = counted.partitionBy(n_reducers, int)
+        answers = sums.mapPartitions(lambda records: tasks.value.choose(folder, records))
+        # This hands the plan to the JVM now, and not when the pass is due.
+        answers.id()
+        return _Pass(folder, sums, answers)
+
+    def _retire_state(self) -> None:
+        if self.state is not None:
+            self._outdated.callback(self.state.unpersist)
+
+
+def _release(done: _Pass) -> None:
+    done.sums.cleanShuffleDependencies()
+    system, path = workspace.file_system(done.folder)
+    system.delete_dir(path)
+
+
+def _write(uri: str, value: object) -> None:
+    system, path = workspace.file_system(uri)
+    with system.open_output_stream(path) as file:
+        file.write(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+
+
+def _read(uri: str) -> Any:
+    system, path = workspace.file_system(uri)
+    with system.open_input_file(path) as file:
+        return pickle.loads(file.read())
 
 
 @dataclass(frozen=True)
 class _Tasks:
-    """The task side of ``Passes``. What is carried over for a key is filed under its complement."""
+    """The task side of ``Passes``."""
 
     work: Work
     n_partitions: int
@@ -142,23 +184,24 @@ class _Tasks:
         settle_worker()
         return (self.work.advance(orders[index // self.n_partitions], *pair) for pair in pairs)
 
-    def count(self, orders: Sequence[Orders], index: int, pairs: Iterable) -> Iterator[tuple]:
-        own = orders[index // self.n_partitions]
+    def count(self, folder: str, index: int, pairs: Iterable) -> Iterator[tuple]:
+        own = _read(f"{folder}/orders")[0][index // self.n_partitions]
         parts = self._gather(sums for pair in pairs for sums in self.work.count(own, *pair))
         while parts:
             key, some = parts.popitem()
             yield key, some[0] if len(some) == 1 else self.work.merge(some)
 
-    def choose(self, orders: Sequence[Orders], records: Iterable[tuple]) -> Iterator[tuple]:
-        parts, by_key = self._gather(records), ChainMap(*orders)
-        for key in [key for key in parts if key >= 0]:
-            carried = pickle.loads(parts.pop(~key)[0][1]) if ~key in parts else None
-            answer, carried = self.work.choose(by_key[key], parts.pop(key), carried)
-            yield ~key, (answer, pickle.dumps(carried, pickle.HIGHEST_PROTOCOL))
-
-    def answers(self, kept: Iterable[tuple]) -> Iterator[tuple]:
-        settle_worker()
-        return ((~key, answer) for key, (answer, _) in kept)
+    def choose(self, folder: str, records: Iterable[tuple]) -> list[tuple[int, Any, str]]:
+        """Each key's answer, and the file with what it carries over. Every attempt has its own file."""
+        parts, (orders, files), read = self._gather(records), _read(f"{folder}/orders"), cache(_read)
+        by_key, file, answers, kept = ChainMap(*orders), f"{folder}/{uuid.uuid4().hex}", [], {}
+        for key in list(parts):
+            carried = read(files[key]).pop(key) if key in files else None
+            answer, kept[key] = self.work.choose(by_key[key], parts.pop(key), carried)
+            answers.append((key, answer, file))
+        if any(kept.values()):
+            _write(file, kept)
+        return answers
 
     def _gather(self, records: Iterable[tuple]) -> dict[int, list]:
         settle_worker()
