@@ -25,7 +25,7 @@ from stopwise.models.base import (
     fold_scores,
     spread,
 )
-from stopwise.models.blocks import Block, Blocks, as_block, broadcast_with_code, score_rows, subset
+from stopwise.models.blocks import Block, Blocks, as_block, score_rows, subset
 from stopwise.models.views import SharedRows, View
 from stopwise.operators.recipes import Recipe, elastic_net_recipe, svm_recipe
 from stopwise.operators.sampling import draw_limit
@@ -176,8 +176,9 @@ class _LinearLearner(Learner):
         fold, recipe = self.whole(train), self._recipe(train)
         inputs = self._inputs(fold, recipe, **settings)
         problem = self._problem(fold, recipe, inputs, **settings)
-        with self._stored([fold], [recipe]) as designs, designs([inputs]) as blocks:
-            [weights] = newton.minimise(blocks, [problem], self.tolerance)
+        with self._stored([fold], [recipe]) as (blocks, views):
+            designs = _Designs(views, {fold.number: inputs})
+            [weights] = newton.minimise(train.sparkSession, blocks, designs, [problem], self.tolerance)
         return LinearModel(recipe, fold.classes, inputs, weights)
 
     @contextmanager
@@ -195,10 +196,10 @@ class _LinearLearner(Learner):
                 for settings in trials
                 for parts in zip(folds, recipes, inputs)
             ]
-            with designs(inputs) as blocks:
-                solutions = newton.minimise(blocks, problems, self.tolerance)
-                problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
-                counts = blocks.total(partial(_held_out_confusions, problems))
+            designs = _Designs(views, dict(zip(views, inputs)))
+            solutions = newton.minimise(spark, blocks, designs, problems, self.tolerance)
+            problems = [replace(p, start=weights) for p, weights in zip(problems, solutions)]
+            counts = blocks.total(partial(_held_out_confusions, designs, problems))
             solved.extend(problems)
             for first in range(0, len(problems), len(folds)):
                 yield [fold_scores(counts[first + i]) for i in range(len(folds))]
@@ -207,44 +208,37 @@ class _LinearLearner(Learner):
             runs = groupby(trials, lambda trial: [trial[n] for n in self.shared_settings or ()])
             return [scores for _, alike in runs for scores in validate_alike(list(alike))]
 
-        with self._stored(folds, recipes) as designs:
+        with self._stored(folds, recipes) as (blocks, views):
             yield validate
 
     @contextmanager
-    def _stored(self, folds: Sequence[Fold], recipes: Sequence[Recipe]) -> Iterator[Callable]:
-        """Cache the rows once. Given each fold's inputs, the result shows them as the folds' designs.
-
-        A design is many times as wide as a stored row, so each pass makes it anew.
-        """
-        spark, shared = folds[0].rows.sparkSession, SharedRows.of(self, folds, recipes)
+    def _stored(self, folds: Sequence[Fold], recipes: Sequence[Recipe]) -> Iterator[tuple[Blocks, dict]]:
+        """The rows, cached once, and each fold's view of them."""
+        shared, n_visits = SharedRows.of(self, folds, recipes), sum(f.classes.n_rows for f in folds)
+        with Blocks.pack(spread(shared.table, n_visits, "draw")) as stored:
+            yield stored, shared.views
 
-        @contextmanager
-        def designs(inputs: Sequence[Inputs]) -> Iterator[Blocks]:
-            expand = broadcast_with_code(spark, partial(_designs, shared.views, inputs))
-            try:
-                yield Blocks(stored.rdd.flatMap(lambda block: expand.value(block)))
-            finally:
-                expand.destroy()
 
-        n_visits = sum(fold.classes.n_rows for fold in folds)
-        with Blocks.pack(spread(shared.table, n_visits, "draw")) as stored:
-            yield designs
+@dataclass(frozen=True)
+class _Designs:
+    """Each fold's inputs for a stored block. They are many times as wide, so each pass makes them anew."""
 
+    views: dict[int, View]
+    inputs: dict[int, Inputs]
 
-def _designs(views: dict[int, View], inputs: Sequence[Inputs], block: Block) -> Iterator[Block]:
-    for (fold, view), own in zip(views.items(), inputs):
-        design, held_out = np.full(len(block["fold"]), fold), block["fold"] == fold
-        kept = {"design": design, "held_out": held_out, "label": block["label"]}
-        yield kept | own.expand(view(block))
+    def __call__(self, fold: int, block: Block, held_out: bool = False) -> Block:
+        rows = subset(block, (block["fold"] == fold) == held_out)
+        return {"label": rows["label"]} | self.inputs[fold].expand(self.views[fold](rows))
 
 
-def _held_out_confusions(solved: list[newton.Problem], block: Block) -> dict[int, np.ndarray]:
-    held_out = subset(block, block["held_out"])
-    return {
-        i: confusion(held_out["label"], _answers(problem.start, held_out), len(problem.start))
-        for i, problem in enumerate(solved)
-        if problem.design == block["design"][0]
-    }
+def _held_out_confusions(designs: _Designs, solved: list[newton.Problem], block: Block) -> dict:
+    counts = {}
+    for fold in designs.views:
+        rows = designs(fold, block, held_out=True)
+        for i, problem in enumerate(solved):
+            if problem.design == fold:
+                counts[i] = confusion(rows["label"], _answers(problem.start, rows), len(problem.start))
+    return counts
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@
 With the weak penalties and rare classes used here, a first-order method needs hundreds of passes
 for every fit. Here a pass also adds up each class's curvature matrix, which brings that to a few
 dozen, and one pass serves all folds and settings at once. The steps are those of OWL-QN (Andrew and
-Gao 2007), started from the measured curvature instead of the identity.
+Gao 2007), started from the measured curvature instead of the identity. Each problem's sums meet in
+one task, which takes its step, so only weights are ever collected.
 
 Only the first inputs are a dense matrix with a full curvature. Further indicators stay sparse and
 get its diagonal, so memory grows with their number and not with its square.
@@ -11,20 +12,27 @@ get its diagonal, so memory grows with their number and not with its square.
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
+from pyspark.sql import SparkSession
 
-from stopwise.models.blocks import Block, Blocks, settle_worker, subset
+from stopwise.models.blocks import Block, Blocks
+from stopwise.models.passes import Orders, Passes, lanes_to_fill
 
 MAX_PASSES = 10_000
 
 # Step lengths that are tried together in one pass. Curvature is measured at the first.
 _STEPS = np.array([1.0, 2.0, 0.6, 0.3, 0.1])
 _MEMORY = 10
-_CURVATURE_BYTES_PER_PASS = 48 << 20
+_CURVATURE_BYTES_PER_TASK = 48 << 20
+
+# From the number of a design and a stored block: its training rows as that design's inputs.
+Designs = Callable[[int, Block], Block]
 
 
 def softmax_loss(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -48,7 +56,7 @@ def squared_hinge_loss(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.nda
 class Problem:
     """Minimise a fold's mean loss + l1 * sum|w| + l2 / 2 * sum w², sparing the intercepts.
 
-    It is posed on the blocks with this ``design`` number. A block has a ``dense`` matrix of
+    It is posed on the blocks as its ``design`` shows them. A block then has a ``dense`` matrix of
     ``n_dense`` columns, the first of which is 1, and lists in ``sparse`` which of the further inputs
     are 1, filled up with -1. ``start`` has a row per class.
     """
@@ -113,10 +121,6 @@ class _Descent:
     def finished(self) -> bool:
         return self.n_stalled >= 2 or self.reach < 1e-6 or self.n_passes >= MAX_PASSES
 
-    @property
-    def request(self) -> tuple[Problem, np.ndarray, bool]:
-        return self.problem, self.candidates, self.wants_curvature
-
     def advance(self, summary: np.ndarray) -> None:
         """Move to the best candidate if it is an improvement, and choose the next candidates."""
         self.n_passes += 1
@@ -212,42 +216,51 @@ def _symmetric(upper: np.ndarray, n_classes: int, width: int) -> np.ndarray:
     return upper.reshape(n_classes, -1).take(place, axis=1)
 
 
-def minimise(blocks: Blocks, problems: Sequence[Problem], tolerance: float) -> list[np.ndarray]:
-    """The weights that solve each problem on the rows of its design that are not held out.
+def minimise(
+    spark: SparkSession, blocks: Blocks, designs: Designs, problems: Sequence[Problem], tolerance: float
+) -> list[np.ndarray]:
+    """The weights that solve each problem.
 
     A problem is solved once two steps in a row each lower its objective by a share below the
     tolerance.
     """
-    descents = [_Descent(problem, tolerance) for problem in problems]
-    largest = max(4 * problem.start.size * problem.n_dense for problem in problems)
-    at_once = max(1, _CURVATURE_BYTES_PER_PASS // largest)
-    while unfinished := [i for i, descent in enumerate(descents) if not descent.finished]:
-        requests = {i: descents[i].request for i in unfinished[:at_once]}
-        summaries = blocks.total(_summariser(requests))
-        # A task per problem solves for its next step, on the one core that Spark gives a task.
-        steps = [(descents[i], summary) for i, summary in summaries.items()]
-        states = blocks.rdd.context.parallelize(steps, len(steps)).map(_advanced).collect()
-        for i, state in zip(summaries, states):
-            vars(descents[i]).update(state)
-    return [descent.weights for descent in descents]
-
-
-def _advanced(step: tuple[_Descent, np.ndarray]) -> dict:
-    """What a summary changes in the state of a descent."""
-    settle_worker()
-    descent, summary = step
-    before = vars(descent) | {"history": None}
-    descent.advance(summary)
-    return {name: value for name, value in vars(descent).items() if value is not before[name]}
-
-
-def _summariser(requests: dict[int, tuple[Problem, np.ndarray, bool]]) -> Callable:
-    def summarise(block: Block) -> dict[int, np.ndarray]:
-        train = subset(block, ~block["held_out"])
-        return {
-            i: _summary(train, problem.loss, candidates, curved)
-            for i, (problem, candidates, curved) in requests.items()
-            if problem.design == block["design"][0]
-        }
-
-    return summarise
+    n_bytes = sum(4 * problem.start.size * problem.n_dense for problem in problems)
+    n_lanes = max(lanes_to_fill(blocks.rdd), math.ceil(n_bytes / _CURVATURE_BYTES_PER_TASK))
+    by_design = sorted(range(len(problems)), key=lambda i: problems[i].design)
+    orders, solutions = {i: (i, problems[i].start[None], True) for i in by_design}, {}
+    work = _Work(designs, problems, tolerance)
+    with Passes(spark, blocks.rdd, work, min(n_lanes, len(problems))) as passes:
+        while orders:
+            lanes = np.array_split(list(orders), passes.n_lanes)
+            answers = passes.reduce([{i: orders[i] for i in lane.tolist()} for lane in lanes], carry=True)
+            solutions |= {i: weights for i, (weights, _) in answers.items()}
+            orders = {i: answers[i][1] for i in orders if answers[i][1]}
+    return [solutions[i] for i in range(len(problems))]
+
+
+@dataclass(frozen=True)
+class _Work:
+    """The tasks' side. An order is a problem's number, its candidates, and whether to add curvature."""
+
+    designs: Designs
+    problems: Sequence[Problem]
+    tolerance: float
+
+    def count(self, orders: Orders, block: Block, state: dict) -> Iterator[tuple[int, np.ndarray]]:
+        for design, own in groupby(orders.values(), lambda order: self.problems[order[0]].design):
+            train = self.designs(design, block)
+            for i, candidates, curved in own:
+                yield i, _summary(train, self.problems[i].loss, candidates, curved)
+
+    def merge(self, parts: list[np.ndarray]) -> np.ndarray:
+        return sum(parts)
+
+    def choose(self, order: tuple, parts: list[np.ndarray], carried: dict | None) -> tuple[tuple, dict]:
+        """The weights so far with the next order, if there is one, and the state of the descent."""
+        descent = _Descent(self.problems[order[0]], self.tolerance)
+        vars(descent).update(carried or {})
+        descent.advance(self.merge(parts))
+        if descent.finished:
+            return (descent.weights, None), {}
+        state = {name: value for name, value in vars(descent).items() if name != "problem"}
+        return (descent.weights, (order[0], descent.candidates, descent.wants_curvature)), state

@@ -1,9 +1,9 @@
 """Passes over cached blocks whose sums are reduced by key on the executors.
 
-Tree learners need two things that ``Blocks.total`` does not give them. They keep a little state per
-row, such as its margins or its node, and their histograms are too large to collect. So the rows are
-cached once and never change, the state is a second RDD that is zipped with them, and histograms are
-shuffled to the task that owns their nodes. Only what that task chooses leaves the executors.
+Learners need two things that ``Blocks.total`` does not give them. They may keep a little state per
+row, such as its margins or its node, and their histograms or matrices are too large to collect. So
+the rows are cached once and never change, the state is a second RDD that is zipped with them, and
+sums are shuffled to the task that owns their key. Only what that task chooses leaves the executors.
 
 Many fits share a pass. They are dealt into lanes, and a task works on one lane of one partition, so
 that a table with few partitions still keeps all cores busy.
@@ -45,7 +45,7 @@ class Work(Protocol):
     """What a learner does inside the tasks."""
 
     def advance(self, orders: Orders, block: Block, state: dict) -> dict:
-        """The block's next state. The first one follows from an empty one."""
+        """The block's next state, if the learner keeps one. The first follows from an empty one."""
 
     def count(self, orders: Orders, block: Block, state: dict) -> Iterator[tuple[int, Any]]:
         """The block's sums for each key."""

@@ -178,7 +178,8 @@ def drop_rows_near_complete(df: DataFrame, rate: float = 0.001) -> DataFrame:
     names = sorted(row.column_name for row in near_complete)
     values = [(not_nan if name in numbers else as_stored)(quoted(name)) for name in names]
     has_gap = " OR ".join(f"{value} IS NULL" for value in values) or "false"
-    log.info("Dropped %d rows with gaps in: %s", df.where(has_gap).count(), ", ".join(names))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Dropped %d rows with gaps in: %s", df.where(has_gap).count(), ", ".join(names))
     return df.where(f"NOT ({has_gap})")
 
 
