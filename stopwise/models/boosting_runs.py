@@ -15,7 +15,7 @@ import numpy as np
 
 from stopwise.models.base import Settings
 from stopwise.models.blocks import Block
-from stopwise.models.boosting_splits import Grove, add_up, joined, pack, with_cover
+from stopwise.models.boosting_splits import Grove, add_up, joined, pack, set_bits, with_cover
 from stopwise.models.boosting_trees import Fit, FoldRows
 from stopwise.models.passes import Orders, Passes, lanes_to_fill
 from stopwise.models.slots import BinnedRows
@@ -119,7 +119,7 @@ class Booster:
 
 
 def _plan(seat: int, run: Run, labels: range, n_slots: int) -> tuple:
-    """What the tasks must know of a grove. An order adds the paths to count, or None for roots."""
+    """What the tasks must know of a grove. An order adds what it has ``wanted``, or None for roots."""
     at_once = n_slots // run.fit.layout.n_slots + 1
     return seat, run.fit.view.fold, run.settings, len(run.progress) + 1, labels, at_once
 
@@ -140,10 +140,11 @@ class _Work:
 
     def count(self, orders: Orders, block: Block, state: dict) -> Iterator[tuple[int, tuple]]:
         for rows, key, order in self._with_rows(orders, block):
-            seat, fold, settings, round_no, labels, _, paths = order
+            seat, fold, settings, round_no, labels, _, wanted = order
             fit, log_p, sums = replace(self.fits[fold], **settings), state[seat]["log_p"], {}
-            if paths is not None:
-                yield key, (pack(rows.histograms(fit, round_no, log_p, paths)), sums)
+            if wanted is not None:
+                paths, cells = wanted
+                yield key, (pack(rows.histograms(fit, round_no, log_p, paths).take(set_bits(cells))), sums)
                 continue
             if labels.start == 0:
                 roots = rows.root_histograms(fit, round_no, log_p)
@@ -156,9 +157,9 @@ class _Work:
         return pack(counted), sums
 
     def choose(self, order: tuple, parts: list[tuple], carried: dict | None) -> tuple[Block, dict]:
-        _, fold, settings, round_no, labels, at_once, paths = order
+        _, fold, settings, round_no, labels, at_once, wanted = order
         fit, (counted, sums) = replace(self.fits[fold], **settings), self._total(parts)
-        if paths is None:
+        if wanted is None:
             grove = Grove.plant(fit, round_no, labels, counted, at_once)
         else:
             grove = Grove(**carried)

@@ -2,6 +2,9 @@
 
 The trees and their open nodes' histograms are carried from pass to pass. Only the smaller child of
 every split is counted, as the larger one's histogram follows by subtraction.
+
+A slot that is of no use to a node is of none to its children, since hessians only shrink. So only
+the useful ``cells`` are listed, each numbered by its node and slot, and only those are asked for.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from stopwise.models.boosting_trees import CHUNK, GRID, Fit
-from stopwise.models.slots import by_level
+from stopwise.models.slots import Layout, by_level
 
 NODE = np.dtype(
     [
@@ -30,15 +33,19 @@ _TOO_LARGE = np.iinfo(np.int32).min
 
 # Histograms for the journey: their shape, a bit per slot that is filled, the sums of those slots in
 # 32 bits, and apart from them the sums that are too large for that.
-Packed = tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]
+Packed = tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]
+
 
+def set_bits(bits: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(bits).view(bool))
 
-def pack(histograms: np.ndarray, wanted: np.ndarray | None = None) -> Packed:
-    wanted = histograms.imag != 0 if wanted is None else wanted
-    sums = histograms.take(np.flatnonzero(wanted)).view(float)
+
+def pack(histograms: np.ndarray) -> Packed:
+    filled = histograms.imag != 0
+    sums = histograms.take(np.flatnonzero(filled)).view(float)
     overflowing = np.flatnonzero(abs(sums) >= -_TOO_LARGE)
     large, sums[overflowing] = sums[overflowing], _TOO_LARGE
-    return histograms.shape, np.packbits(wanted), sums.astype(np.int32), large
+    return histograms.shape, np.packbits(filled), sums.astype(np.int32), large
 
 
 def add_up(parts: Sequence[Packed]) -> np.ndarray:
@@ -46,8 +53,8 @@ def add_up(parts: Sequence[Packed]) -> np.ndarray:
     for _, filled, small, large in parts:
         sums = small.astype(float)
         if len(large):
-            sums[small == _TOO_LARGE] = large
-        np.add.at(total.ravel(), np.flatnonzero(np.unpackbits(filled).view(bool)), sums.view(complex))
+            sums[np.flatnonzero(small == _TOO_LARGE)] = large
+        np.add.at(total.ravel(), set_bits(filled), sums.view(complex))
     return total
 
 
@@ -55,56 +62,62 @@ def add_up(parts: Sequence[Packed]) -> np.ndarray:
 class Grove:
     """The trees of some classes while they grow.
 
-    ``offered`` has, for each class, a bit per slot whose feature its tree drew. ``waiting`` is a
-    stack of split nodes: the path to the child to be counted, both children's numbers and sums with
-    that one first, and the nodes' own histograms. Its top is what the next pass must count.
+    ``waiting`` is a stack of split nodes: the path to the child to be counted, a bit per useful cell,
+    the sums in those cells, and both children's numbers and totals, with the counted one first. Its
+    top is what the next pass must count.
     """
 
     nodes: np.ndarray
-    offered: np.ndarray
-    waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray, Packed]]
+    waiting: list[tuple[np.ndarray, ...]]
 
     @classmethod
     def plant(
         cls, fit: Fit, round_no: int, labels: range, counted: np.ndarray, at_once: int
     ) -> Grove:
         totals, labels = counted[:, : fit.layout.starts[1]].sum(axis=1), np.array(labels, np.int32)
-        grove = cls(_leaves(fit, labels, totals), _offered_slots(fit, round_no), [])
-        histograms = _with_unlisted(fit, counted, totals)
-        grove._split(fit, np.arange(len(labels)), labels[:, None], histograms, totals, at_once)
+        grove, histograms = cls(_leaves(fit, labels, totals), []), _with_unlisted(fit, counted, totals)
+        cells = np.flatnonzero(_offered_slots(fit, round_no, labels))
+        grove._split(fit, np.arange(len(labels)), labels[:, None], cells, histograms.take(cells), totals, at_once)
         return grove
 
     def deepen(self, fit: Fit, counted: np.ndarray, at_once: int) -> None:
-        paths, children, totals, parents = self.waiting.pop()
-        histograms = np.concatenate([counted, add_up([parents]) - counted])
+        paths, useful, parents, children, totals = self.waiting.pop()
+        cells = (set_bits(useful) + [[0], [len(paths) * fit.layout.n_slots]]).ravel()
         paths = np.concatenate([paths, paths])
-        paths[len(counted) :, -1] ^= 1
-        self._split(fit, children, paths, histograms, totals, at_once)
+        paths[len(paths) // 2 :, -1] ^= 1
+        self._split(fit, children, paths, cells, np.append(counted, parents - counted), totals, at_once)
 
     @property
-    def wanted(self) -> np.ndarray | None:
-        """The paths of the nodes to count next; None once the trees are complete."""
-        return self.waiting[-1][0] if self.waiting else None
+    def wanted(self) -> tuple[np.ndarray, ...] | None:
+        """The paths of the nodes to count next and the bits of their cells; None once all is grown."""
+        return self.waiting[-1][:2] if self.waiting else None
 
     def _split(
         self,
         fit: Fit,
         numbers: np.ndarray,
         paths: np.ndarray,
-        histograms: np.ndarray,
+        cells: np.ndarray,
+        sums: np.ndarray,
         totals: np.ndarray,
         at_once: int,
     ) -> None:
         """Make the splits that gain enough, and stack them ``at_once`` nodes at a time."""
         layout, lightest = fit.layout, max(fit.min_child_weight * GRID, 1)
-        # A slot that is of no use here is of no use further down: hessians only shrink.
-        least = np.where(np.arange(layout.n_slots) < layout.starts[len(layout.cuts)], 1, lightest)
-        useful = np.unpackbits(self.offered[paths[:, 0]], axis=1, count=layout.n_slots).view(bool)
-        useful &= histograms.imag >= least
-        step = 2 * CHUNK // layout.n_slots + 1
-        parts = (slice(first, first + step) for first in range(0, len(numbers), step))
-        found = [_best_splits(fit, histograms[p], useful[p], totals[p], lightest) for p in parts]
-        split, left, gain = map(np.concatenate, zip(*found))
+        firsts = np.arange(len(numbers) + 1) * layout.n_slots
+        sizes = np.diff(cells.searchsorted(firsts))
+        slots, hessians = cells - firsts[:-1].repeat(sizes), sums.imag.copy()
+        is_useful = (hessians >= lightest) | (hessians > 0) & (slots < layout.starts[len(layout.cuts)])
+        useful = np.flatnonzero(is_useful & (totals.imag >= 2 * lightest).repeat(sizes))
+        slots, sums, bounds = slots.take(useful), sums.take(useful), useful.searchsorted(np.cumsum([0, *sizes]))
+
+        split, left = np.zeros(len(numbers), np.int32), np.zeros(len(numbers), complex)
+        having = np.flatnonzero(np.diff(bounds))
+        for some in filter(len, np.split(having, np.flatnonzero(np.diff(2 * bounds[having] // CHUNK)) + 1)):
+            own = slice(bounds[some[0]], bounds[some[-1] + 1])
+            starts = bounds[some] - own.start
+            split[some], left[some] = _best_splits(layout, slots[own], sums[own], starts, totals[some], lightest)
+        gain = _strength(left) + _strength(totals - left) - _strength(totals)
 
         made = np.flatnonzero(gain > max(fit.gamma, _SMALLEST_GAIN))
         sides = np.column_stack([left, totals - left])[made]
@@ -121,8 +134,12 @@ class Grove:
             small = fit.right_is_smaller[split[parents]].astype(np.int32)
             turn, in_order = 2 * split[parents] + small, np.array([small, 1 - small])
             family = (lefts[some] + in_order).ravel(), sides[some, in_order].ravel()
-            kept = pack(histograms[parents], useful[parents])
-            self.waiting.append((np.column_stack([paths[parents], turn]), *family, kept))
+            sizes = np.diff(bounds)[parents]
+            kept = (bounds[parents + 1] - np.cumsum(sizes)).repeat(sizes) + np.arange(sizes.sum())
+            listed = np.zeros(len(parents) * layout.n_slots, bool)
+            listed[firsts[: len(parents)].repeat(sizes) + slots.take(kept)] = True
+            onward = np.column_stack([paths[parents], turn])
+            self.waiting.append((onward, np.packbits(listed), sums.take(kept), *family))
 
 
 def _leaves(fit: Fit, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -133,16 +150,17 @@ def _leaves(fit: Fit, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def _offered_slots(fit: Fit, round_no: int) -> np.ndarray:
+def _offered_slots(fit: Fit, round_no: int, labels: np.ndarray) -> np.ndarray:
+    """For each of these classes, the slots whose feature its tree drew."""
     layout, n_features = fit.layout, max(1, fit.layout.n_features)
     last = max(1, round(fit.colsample_bytree * n_features)) - 1
-    lots = np.random.default_rng([fit.seed, round_no, 0]).random((fit.n_classes, n_features))
+    lots = np.random.default_rng([fit.seed, round_no, 0]).random((fit.n_classes, n_features))[labels]
     # A slot in which no split ends gets a spare feature that is never drawn.
-    drawn = np.zeros((fit.n_classes, n_features + 1), bool)
+    drawn = np.zeros((len(labels), n_features + 1), bool)
     drawn[:, :-1] = lots <= np.partition(lots, last)[:, [last]]
     feature = np.full(layout.n_slots, n_features)
     feature[layout.high - 1] = layout.feature
-    return np.packbits(drawn.take(feature, axis=1), axis=1)
+    return drawn.take(feature, axis=1)
 
 
 def _with_unlisted(fit: Fit, counted: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -152,35 +170,48 @@ def _with_unlisted(fit: Fit, counted: np.ndarray, totals: np.ndarray) -> np.ndar
     return counted
 
 
+def _strength(sums: np.ndarray) -> np.ndarray:
+    return sums.real * sums.real / (sums.imag + LEAF_PENALTY * GRID) / GRID
+
+
 def _best_splits(
-    fit: Fit, histograms: np.ndarray, useful: np.ndarray, totals: np.ndarray, lightest: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node: the split that lowers the loss most, the first on ties, its left sum and gain."""
-    layout, penalty, each = fit.layout, LEAF_PENALTY * GRID, np.arange(len(totals))
-    running = np.zeros((len(totals), layout.n_slots + 1), complex)
-    np.cumsum(histograms, axis=1, out=running[:, 1:])
-
-    def left_sums(node: np.ndarray, split: np.ndarray) -> np.ndarray:
-        start = node * running.shape[1]
-        ends = (running.take(start + end.take(split)) for end in (layout.high, layout.low))
-        return np.subtract(*ends)
-
-    candidates = np.flatnonzero(useful.take(layout.high - 1, axis=1))
-    node = candidates // len(layout.low)
-    left = left_sums(node, candidates - node * len(layout.low))
+    layout: Layout, slots: np.ndarray, sums: np.ndarray, starts: np.ndarray, totals: np.ndarray, lightest: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node: the split that lowers the loss most, the first on ties, and its left sum.
+
+    A node's cells begin at its place in ``starts``. The sum is 0 where no split is allowed.
+    """
+    sizes, penalty = np.diff(starts, append=len(slots)), LEAF_PENALTY * GRID
+    running = sums.copy()
+    running[starts[1:]] -= np.add.reduceat(sums, starts)[:-1]
+    np.cumsum(running, out=running)
+
+    # A run is the cells that can lie to the left together: a number's, or a single indicator.
+    opens_at, opens = layout.opens_at.take(slots), np.ones(len(slots), bool)
+    np.not_equal(opens_at[1:], opens_at[:-1], out=opens[1:])
+    opens[starts] = True
+    runs = np.flatnonzero(opens)
+    lengths, first_sums = np.diff(runs, append=len(slots)), sums.take(runs)
+    gaps_left = running - (running.take(runs) - first_sums).repeat(lengths)
+    gaps_right = gaps_left - (first_sums * layout.is_gap.take(slots.take(runs))).repeat(lengths)
+
     # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
-    both, h = totals.imag + 2 * penalty, left.imag + penalty
-    other, g = both.take(node) - h, left.real - h * (totals.real / both).take(node)
-    merit = np.zeros((len(totals), len(layout.low)))
-    merit.ravel()[candidates] = g * g / (h * other) * (np.minimum(h, other) >= lightest + penalty)
-
-    def strength(sums: np.ndarray) -> np.ndarray:
-        return sums.real * sums.real / (sums.imag + penalty) / GRID
-
-    best = merit.argmax(axis=1)
-    left = left_sums(each, best)
-    gain = strength(left := left * (merit[each, best] > 0)) + strength(totals - left)
-    return best.astype(np.int32), left, gain - strength(totals)
+    both = totals.imag + 2 * penalty
+    mean, both, merits = (totals.real / both).repeat(sizes), both.repeat(sizes), np.empty((2, len(slots)))
+    for merit, left in zip(merits, (gaps_right, gaps_left)):
+        h = left.imag + penalty
+        other, g = both - h, left.real - h * mean
+        np.divide(g * g, h * other, out=merit)
+        merit *= np.minimum(h, other) >= lightest + penalty
+
+    highest = np.maximum.reduceat(merits, starts, axis=1).max(axis=0)
+    side, cell = np.divmod(np.flatnonzero(merits == np.where(highest > 0, highest, -1).repeat(sizes)), len(slots))
+    tied = layout.ending_in[side, slots[cell]]
+    # Of the splits that tie, the first is assigned last.
+    order, node = np.argsort(-tied), starts.searchsorted(cell, "right") - 1
+    split, left = np.zeros(len(starts), np.int32), np.zeros(len(starts), complex)
+    split[node[order]], left[node[order]] = tied[order], np.where(side, gaps_left[cell], gaps_right[cell])[order]
+    return split, left
 
 
 def joined(groves: Sequence[np.ndarray], n_classes: int) -> np.ndarray:

@@ -92,7 +92,11 @@ class FoldRows:
     def __init__(self, fit: Fit, block: Block) -> None:
         self.layout, self.unlisted, self.slots = fit.layout, fit.unlisted, fit.view(block)
         self.label, self.draw, self.trained = block["label"], block["draw"], fit.view.trains_on(block)
-        self.weight = _on_grid(fit.class_weights)[self.label] * self.trained
+        self.weight = _on_grid(fit.class_weights).take(self.label) * self.trained
+        # For each turn, a bit per row that takes it. Only those of tested splits are filled in.
+        self._takers = np.empty((2 * len(self.layout.low), -(-len(self.label) // 8)), np.uint8)
+        self._is_tested = np.zeros(len(self.layout.low), bool)
+        self._lots: dict[int, np.ndarray] = {}
 
     def at_start(self, fit: Fit) -> Block:
         return {"log_p": np.tile(fit.base_margins.astype(np.float32)[:, None], len(self.label))}
@@ -147,39 +151,41 @@ class FoldRows:
             drawn = np.flatnonzero(self._drawn(fit, round_no, labels, rows))
             node, rows, labels = node.take(drawn), rows.take(drawn), labels.take(drawn)
         values, is_class = np.empty(len(rows), complex), self.label.take(rows) == labels
-        values.real, values.imag = _gradients(log_p[labels, rows], is_class, self.weight.take(rows))
+        values.real, values.imag = _gradients(log_p.take(labels * len(self.label) + rows), is_class, self.weight.take(rows))
 
         sums, offsets = np.zeros(len(paths) * self.layout.n_slots, complex), node * self.layout.n_slots
-        for part in (slice(i, i + CHUNK // 4) for i in range(0, len(rows), CHUNK // 4)):
-            own, firsts, added = rows[part], offsets[part], values[part]
-            for column in self._columns:
-                np.add.at(sums, firsts + column.take(own), added)
+        step = CHUNK // (2 * self.layout.n_columns) + 1
+        for part in (slice(i, i + step) for i in range(0, len(rows), step)):
+            cells = self.slots.take(rows[part], axis=0).astype(np.intp)
+            cells += offsets[part, None]
+            np.add.at(sums, cells.ravel(), values[part].repeat(cells.shape[1]))
         return sums.reshape(len(paths), -1)
 
     def _members(self, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a node and a training row that takes all its turns."""
-        splits = np.unique(turns >> 1)
-        low, span = self.layout.ranges(splits[:, None])
-        sides, step = np.empty((len(splits), 2, -(-len(self.label) // 8)), np.uint8), 8 * CHUNK // len(self.label) + 1
-        for part in (slice(i, i + step) for i in range(0, len(splits), step)):
-            slots = self._columns[self.layout.column[splits[part]]]
-            slots -= low[part]
-            sides[part, 0] = np.packbits(slots < span[part], axis=1)
-        np.invert(sides[:, 0], out=sides[:, 1])
-
-        sides, inside = sides.reshape(2 * len(splits), -1), np.packbits(self.trained)
-        for taken in 2 * splits.searchsorted(turns.T >> 1) + (turns.T & 1):
-            inside = inside & sides.take(taken, axis=0)
+        self._test(np.unique((turns >> 1)[~self._is_tested[turns >> 1]]))
+        inside = np.packbits(self.trained)
+        for turn in turns.T:
+            inside = inside & self._takers.take(turn, axis=0)
         filled = np.flatnonzero(inside != 0)
         bits = np.flatnonzero(np.unpackbits(inside.take(filled)).view(bool))
         node = filled // inside.shape[1]
         first_row = 8 * (filled - node * inside.shape[1])
         return node.take(bits >> 3), first_row.take(bits >> 3) + (bits & 7)
 
+    def _test(self, splits: np.ndarray) -> None:
+        self._is_tested[splits], step = True, 4 * CHUNK // len(self.label) + 1
+        for some in (splits[i : i + step] for i in range(0, len(splits), step)):
+            slots, (low, span) = self._columns[self.layout.column[some]], self.layout.ranges(some[:, None])
+            left = np.packbits(np.subtract(slots, low, out=slots) < span, axis=1)
+            self._takers[2 * some], self._takers[2 * some + 1] = left, ~left
+
     def _drawn(self, fit: Fit, round_no: int, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Whether each row is in the sample of that class's tree."""
-        odd = np.random.default_rng([fit.seed, round_no, 1]).integers(2**62, size=fit.n_classes)
-        return self.draw[rows] * (2 * odd + 1)[labels] <= int(fit.subsample * 2**64) - 2**63 - 1
+        if round_no not in self._lots:
+            lots = np.random.default_rng([fit.seed, round_no, 1]).integers(2**62, size=fit.n_classes)
+            self._lots[round_no] = 2 * lots + 1
+        return self.draw[rows] * self._lots[round_no].take(labels) <= int(fit.subsample * 2**64) - 2**63 - 1
 
     @cached_property
     def _columns(self) -> np.ndarray:

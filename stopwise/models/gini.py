@@ -282,7 +282,7 @@ def _best_splits(
     cell = keys // n_classes
     label, node = keys - cell * n_classes, cell // layout.n_slots
     slot, node_class = cell - node * layout.n_slots, node * n_classes + label
-    opens_at, split_at = _left_ranges(layout)
+    opens_at, split_at = layout.opens_at, layout.ending_in[1]
     # The counts that can lie to the left together: a number's slots, or a single indicator.
     run = cell - slot + opens_at.take(slot)
     lasts = _run_ends(run)
@@ -328,16 +328,6 @@ def _best_splits(
     return split, per_class(goes_left), totals
 
 
-def _left_ranges(layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    """For each slot: the first one that goes left with it, and the split that ends in it or -1."""
-    opens_at, split_at = np.arange(layout.n_slots), np.full(layout.n_slots, -1)
-    numbers = layout.starts[: len(layout.cuts) + 1]
-    opens_at[: numbers[-1]] = numbers[:-1].repeat(np.diff(numbers))
-    splits = np.flatnonzero(layout.high > layout.low)
-    split_at[layout.high[splits] - 1] = splits
-    return opens_at, split_at
-
-
 def _first_column_ends(layout: Layout, node: np.ndarray, slot: np.ndarray) -> np.ndarray:
     """For each count, where the first column of its node ends. That column holds every row once."""
     lasts = _run_ends(node)

@@ -27,6 +27,8 @@ from stopwise.sources import workspace
 
 # Besides the even quantiles, numbers are cut at these shares from either end: rare classes live there.
 _TAIL = [2.0**-power for power in range(7, 13)]
+# Cells that are looked up at a time, so that temporaries stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 15
 
 
 class Layout:
@@ -35,6 +37,9 @@ class Layout:
     A column's first slot is for a missing number, or for a level without an indicator. Split s
     sends a row left if its slot in ``column[s]`` is in ``[low[s], high[s])``; ``feature[s]`` is the
     number or indicator that this tests.
+
+    For each slot, ``opens_at`` is the first that can go left with it, and ``ending_in`` has the splits
+    whose last it is, or -1: the one that sends gaps right, and the one that sends them left.
     """
 
     def __init__(
@@ -60,6 +65,13 @@ class Layout:
         table = np.array(splits or [(0, 0, 0, 0)], np.int32)
         self.column, self.feature, self.low, self.high = table.T.copy()
 
+        numbers, self.opens_at = self.starts[: len(cuts) + 1], np.arange(self.n_slots, dtype=self.slot_type)
+        self.is_gap = np.isin(self.opens_at, numbers[:-1])
+        self.opens_at[: numbers[-1]] = numbers[:-1].repeat(np.diff(numbers))
+        self.ending_in, each = np.full((2, self.n_slots), -1, np.int32), np.arange(len(splits))
+        self.ending_in[:, self.high[each] - 1] = each
+        self.ending_in[0, self.high[each[::-1]] - 1] = each[::-1]
+
     @property
     def document(self) -> dict:
         """The arguments that make this layout again."""
@@ -155,8 +167,10 @@ class SlotView:
 
     def __call__(self, block: Block) -> np.ndarray:
         bins = block["bins"]
-        in_order = np.array_equal(self.sources, np.arange(bins.shape[1]))
-        return self.slot_of_bin.take(bins if in_order else bins.take(self.sources, axis=1))
+        if not np.array_equal(self.sources, np.arange(bins.shape[1])):
+            bins = bins.take(self.sources, axis=1)
+        parts = np.array_split(bins, bins.size // _CELLS_AT_ONCE + 1)
+        return np.concatenate([self.slot_of_bin.take(part, mode="clip") for part in parts])
 
     def trains_on(self, block: Block) -> np.ndarray:
         return block["fold"] != self.fold
