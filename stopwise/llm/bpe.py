@@ -33,6 +33,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False)
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. Nothing is added, cut or padded, and an
     added token's string in a text becomes that token. A null or empty text has no ids and decodes
     to the empty text. Every row is encoded on its own, so ids may be null and rows may repeat.
+    Columns named like the results are replaced. A very long text is encoded whole, in memory in
+    proportion to its length.
     """
     definition = docs.sparkSession.sparkContext.broadcast(pieces.read_definition(tokenizer))
     names = ["ids", "decoded"] if decoded else ["ids"]

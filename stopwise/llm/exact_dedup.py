@@ -125,7 +125,8 @@ def insert(
     """Publish a version of the folder's index that also holds these rows.
 
     Texts are compared unchanged, and null counts as empty. Every row is indexed, also one without
-    an id or one that repeats. An empty table adds nothing. Other columns are not stored.
+    an id or one that repeats. An empty table adds nothing. Other columns are not stored. A very
+    long text is stored and compared whole.
     """
     spark = docs.sparkSession
     rows = docs.select(

@@ -95,7 +95,8 @@ def sanitise(
     once. That is done in all documents, or with ``everywhere=False`` in those that hold an entity.
 
     Every row is returned, and counts as one document even if it repeats or has no id. A null text
-    has no spans and stays null. An empty table gives an empty result.
+    has no spans and stays null. An empty table gives an empty result. Columns named like the results
+    are replaced. A very long text is searched whole, in about fifty times its bytes of heap.
     """
     mentions = F.concat(*(_mentions(d, rank) for rank, d in enumerate(detectors)))
     text = F.col("text")

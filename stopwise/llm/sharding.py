@@ -51,7 +51,8 @@ def assign_shards(
 
     A row's size is its text's UTF-8 bytes plus 16. A null text counts as empty, and a null key or
     id comes first. Rows that agree in key and id get adjacent slots of one shard. With few rows
-    some shards stay empty, and an empty table gives an empty result.
+    some shards stay empty, and an empty table gives an empty result. Columns named like the results
+    are replaced. A very long text is never cut, so it can leave its shard above its share.
     """
     if not 1 <= n_shards <= MAX_RANGES:
         raise ValueError(f"n_shards must be between 1 and {MAX_RANGES}")

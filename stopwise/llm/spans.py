@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.frames import let
 
+# A text is cut into strips of so many code points, which make any position quick to reach.
+_STRIP = 128
+
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of non-negative integers, by doubling the distance looked back."""
@@ -69,9 +72,12 @@ def with_reach(spans: Column, body: Callable[[Column], Column]) -> Column:
 def replace(text: Column, spans: Column) -> Column:
     """Put each span's ``replacement`` in its place. Spans are sorted by start and may overlap."""
 
-    def stitch(characters: Column, reach: Column) -> Column:
+    def stitch(strips: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            first, n_strips = ((count / _STRIP).cast("int") for count in (start, length))
+            around = F.array_join(F.slice(strips, first + 1, n_strips + 2), "")
+            return F.substring(around, start % _STRIP + 1, length)
 
         pieces = F.transform(
             spans,
@@ -80,11 +86,11 @@ def replace(text: Column, spans: Column) -> Column:
                 F.concat(between(reach[at], span["start"]), span["replacement"]),
             ),
         )
-        rest = between(F.element_at(reach, -1), F.size(characters))
+        rest = between(F.element_at(reach, -1), F.size(strips) * _STRIP)
         return F.concat(F.array_join(pieces, ""), rest)
 
     stitched = let(
-        F.split(text, ""),
-        lambda characters: with_reach(spans, lambda reach: stitch(characters, reach)),
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRIP}}}"), 0),
+        lambda strips: with_reach(spans, lambda reach: stitch(strips, reach)),
     )
     return F.when(F.size(spans) > 0, stitched).otherwise(text)

@@ -51,6 +51,7 @@ def write_tokens(
     ``end_id`` follows each document, so it is all that a null or empty text leaves. Rows without an
     id come first, rows with the same id are ordered by a hash of their text, and a repeated row is
     written each time. An empty table gives a manifest without files. Other columns are not stored.
+    A very long text is encoded whole, in memory in proportion to its length, and lies in one file.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")

@@ -62,7 +62,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     The score combines the three largest forward-backward marginals of the whole text. Spans are the
     runs of words whose marginal is 0.5 or more, in code points. A null text or one without words
-    scores 0. Only the text is read, so ids may be null and rows may repeat.
+    scores 0. Only the text is read, so ids may be null and rows may repeat. Columns named like the
+    results are replaced. A very long text is tagged whole, in about fifty times its bytes of memory.
     """
     (bias, *factors), strongest = model.combination, F.col("score")
     log_odds = bias + sum(factor * strongest[place] for place, factor in enumerate(factors))

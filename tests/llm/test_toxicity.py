@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,28 @@ def test_forward_backward_equals_enumerating_all_taggings(monkeypatch, lane):
     assert lattice.pair_marginals() == pytest.approx(mass @ pairs / mass.sum())
 
 
+def test_scores_and_offsets_equal_enumerating_all_taggings(spark):
+    draw, model = random.Random(3), toxicity.Model(random_weights(), (-2.0, 1.5, 1.0, 0.5))
+    words, gaps = ["a", "Bb", "ćĆc", "日本", "x9", "longerthaneight"], [" ", ", ", " 😀", "—", "\n_"]
+    texts = ["".join(draw.choice(gaps) + draw.choice(words) for _ in range(n % 10 + 1)) for n in range(60)]
+    found = toxicity.score(documents(spark, list(enumerate(texts))), model).collect()
+    assert {row.predicted for row in found} == {0, 1}
+    for row in found:
+        located = list(re.finditer(r"[^\W_]+", row.text))
+        alone = (Words.from_lists(pa.array([[word[0].lower()]])) for word in located)
+        scores = [model.weights[[*np.ravel(crf.features(word)), crf.BIAS]].sum() for word in alone]
+        tags = np.array(list(itertools.product([0, 1], repeat=len(located))))
+        n_pairs = (tags[:, 1:] * tags[:, :-1]).sum(axis=1)
+        mass = np.exp(tags @ scores + model.weights[crf.TRANSITION] * n_pairs)
+        marginals = mass @ tags / mass.sum()
+
+        log_odds = np.dot(model.combination, [1, *sorted(marginals, reverse=True), 0, 0][:4])
+        assert (row.score, row.predicted) == (pytest.approx(1 / (1 + np.exp(-log_odds))), log_odds >= 0)
+        runs = itertools.groupby(zip(located, marginals), lambda pair: pair[1] >= 0.5)
+        inside = [[word for word, _ in run] for is_inside, run in runs if is_inside]
+        assert row.spans == [(run[0].start(), run[-1].end()) for run in inside]
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     words, weights = Words.from_lists(pa.array(SENTENCES)), random_weights()
     tags = np.array([0, 1, 1, 1, 1, 0, 1, 0, 0, 1], bool)
