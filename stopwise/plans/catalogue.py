@@ -49,6 +49,7 @@ TREE_SEARCH = BayesSearch(
     n_guided=17,
     kappa=2.576,
     caps={"minbucket": ("minsplit", 3)},
+    batch=6,
 )
 
 BOOSTING_SEARCH = BayesSearch(
