@@ -255,7 +255,8 @@ def _common(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What is broadcast: the words and offsets of a ``Filter``, and which shards hold more."""
     held = model.shards.select("shard", "common", "has_rare").toArrow()
     every = held.take(pc.index_in(np.arange(model.n_shards), held["shard"]))
-    return *_joined(every["common"].fill_null(bytes(8)), np.uint64), every["has_rare"].fill_null(False).to_numpy()
+    filters, has_rare = every["common"].fill_null(bytes(8)), every["has_rare"].fill_null(False)
+    return *_joined(filters, np.uint64), has_rare.to_numpy()
 
 
 def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,7 @@ from stopwise.sources.workspace import checkpoint
 
 # Prefixes are taken as for a threshold lower by this share, so that links share many columns.
 _SLACK = Fraction(1, 16)
+_ONES = "row long, root long, column long"
 _PAIRS = "left_id long, right_id long, jaccard double"
 # So many keys of rows to drop, at 16 bytes each, are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_KEYS = 250_000
@@ -205,13 +206,13 @@ def _with_bounds(members: DataFrame, width: int, threshold: Fraction, keep: fram
             of_block = columns[order].view(np.int64) ^ chunk["block"].to_numpy()[place[order]]
             yield chunk.select(["row", "root"]).take(place[order]).append_column("column", pa.array(of_block))
 
-    entries = members.select("block", "row", "root", "text").mapInArrow(ones, "row long, root long, column long")
+    entries = members.select("block", "row", "root", "text").mapInArrow(ones, _ONES)
     holders = entries.groupBy("column").agg((F.min("root") < F.max("root")).alias("shared"))
     marked = lookup(entries, keep(holders.where("shared")), "column")
     counted = marked.groupBy("row").agg(F.count("*").alias("size"), F.count("shared").alias("reach"))
     enough = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
-    bounds = counted.where(enough).select("row", "size", size_classes.largest_partner("size", "reach", threshold))
-    return members.join(keep(bounds), "row")
+    largest = size_classes.largest_partner("size", "reach", threshold)
+    return members.join(keep(counted.where(enough).select("row", "size", largest)), "row")
 
 
 def _join_shared_ids(

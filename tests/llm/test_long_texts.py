@@ -88,7 +88,8 @@ def test_decontamination_and_its_stage(spark, docs, tmp_path):
 def test_personal_data(docs, text):
     found = pii.sanitise(docs, window=1)
     ending = "writes [REMOVED] [EMAIL]\n[REMOVED] under MIT"
-    assert of_long(found, "spans[1].start", f"right(sanitised, {len(ending)})") == (text.index("ada@"), ending)
+    start, masked = of_long(found, "spans[1].start", f"right(sanitised, {len(ending)})")
+    assert (start, masked) == (text.index("ada@"), ending)
 
 
 def test_exact_copies(with_near_copy, text):
@@ -122,7 +123,8 @@ def test_language_model_scores(docs):
 
 def test_ranked_search(spark, docs):
     asked = from_rows(spark, [(1, "grobnak")], "item_id long, text string")
-    assert [row.doc_id for row in lexical_search.search(lexical_search.build_index(docs), asked).collect()] == [1]
+    found = lexical_search.search(lexical_search.build_index(docs), asked)
+    assert [row.doc_id for row in found.collect()] == [1]
 
 
 def test_conversation_repair(docs, text):
