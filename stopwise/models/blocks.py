@@ -97,9 +97,9 @@ def settle_worker() -> None:
         # Having freed one large array, the C library keeps the memory of later ones for reuse.
         np.empty(30 << 20, np.uint8)
     for number in os.environ["STOPWISE_CONNECTIONS"].split():
-        with suppress(OSError), socket.fromfd(int(number), socket.AF_INET, socket.SOCK_STREAM) as connection:
+        with suppress(OSError), socket.fromfd(int(number), socket.AF_INET, socket.SOCK_STREAM) as copy:
             for option in _PROMPT_TCP:
-                connection.setsockopt(socket.IPPROTO_TCP, option, 1)
+                copy.setsockopt(socket.IPPROTO_TCP, option, 1)
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:

@@ -4,13 +4,14 @@ The trees and their open nodes' histograms are carried from pass to pass. Only t
 every split is counted, as the larger one's histogram follows by subtraction.
 
 A slot that is of no use to a node is of none to its children, since hessians only shrink. So only
-the useful ``cells`` are listed, each numbered by its node and slot, and only those are asked for.
+the useful cells, pairs of a node and a slot, are kept, and only those are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -58,6 +59,85 @@ def add_up(parts: Sequence[Packed]) -> np.ndarray:
     return total
 
 
+class _Cells(NamedTuple):
+    """The useful cells of some nodes. Node n has those from ``bounds[n]`` to ``bounds[n + 1]``."""
+
+    slots: np.ndarray
+    sums: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def useful(cls, fit: Fit, places: np.ndarray, sums: np.ndarray, totals: np.ndarray) -> _Cells:
+        """From the sums at some places, in order, of a matrix with a row of slots per node."""
+        firsts, hessians = np.arange(len(totals) + 1) * fit.layout.n_slots, sums.imag.copy()
+        bounds = places.searchsorted(firsts)
+        slots = places - firsts[:-1].repeat(np.diff(bounds))
+        of_number = slots < fit.layout.starts[len(fit.layout.cuts)]
+        may_split = (totals.imag >= 2 * fit.lightest).repeat(np.diff(bounds))
+        useful = np.flatnonzero(may_split & ((hessians >= fit.lightest) | of_number & (hessians > 0)))
+        return cls(slots.take(useful), sums.take(useful), useful.searchsorted(bounds))
+
+    def of_nodes(self, nodes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+        """A bit for every slot of these nodes that tells whether it is useful, and the sums of those."""
+        sizes = np.diff(self.bounds)[nodes]
+        own = (self.bounds[nodes + 1] - np.cumsum(sizes)).repeat(sizes) + np.arange(sizes.sum())
+        is_useful = np.zeros(len(nodes) * n_slots, bool)
+        is_useful[(np.arange(len(nodes)) * n_slots).repeat(sizes) + self.slots.take(own)] = True
+        return np.packbits(is_useful), self.sums.take(own)
+
+    def best_splits(self, fit: Fit, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node: the split that lowers the loss most, the first on ties, and its left sum.
+
+        The sum is 0 where no split is allowed. A few nodes are searched at a time.
+        """
+        split, left = np.zeros(len(totals), np.int32), np.zeros(len(totals), complex)
+        having = np.flatnonzero(np.diff(self.bounds))
+        cuts = np.flatnonzero(np.diff(2 * self.bounds[having] // CHUNK)) + 1
+        for some in filter(len, np.split(having, cuts)):
+            own = slice(self.bounds[some[0]], self.bounds[some[-1] + 1])
+            part = _Cells(self.slots[own], self.sums[own], np.append(self.bounds[some], own.stop) - own.start)
+            split[some], left[some] = part._search(fit, totals[some])
+        return split, left
+
+    def _search(self, fit: Fit, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes, penalty, lefts = np.diff(self.bounds), LEAF_PENALTY * GRID, self._left_sums(fit.layout)
+        # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
+        both, merits = totals.imag + 2 * penalty, np.empty(lefts.shape)
+        mean, both = (totals.real / both).repeat(sizes), both.repeat(sizes)
+        for merit, left in zip(merits, lefts):
+            h = left.imag + penalty
+            other, g = both - h, left.real - h * mean
+            np.divide(g * g, h * other, out=merit)
+            merit *= np.minimum(h, other) >= fit.lightest + penalty
+
+        highest = np.maximum.reduceat(merits, self.bounds[:-1], axis=1).max(axis=0)
+        best = np.flatnonzero(merits == np.where(highest > 0, highest, -1).repeat(sizes))
+        side, cell = np.divmod(best, len(self.slots))
+        tied, node = fit.layout.ending_in[side, self.slots[cell]], self.bounds.searchsorted(cell, "right") - 1
+        # Of the splits that tie, the first is assigned last.
+        order = np.argsort(-tied)
+        split, left = np.zeros(len(totals), np.int32), np.zeros(len(totals), complex)
+        split[node[order]], left[node[order]] = tied[order], lefts.take(best[order])
+        return split, left
+
+    def _left_sums(self, layout: Layout) -> np.ndarray:
+        """What goes left if a split ends in each cell: without the gaps of its column, and with them."""
+        starts, running = self.bounds[:-1], self.sums.copy()
+        running[starts[1:]] -= np.add.reduceat(self.sums, starts)[:-1]
+        np.cumsum(running, out=running)
+
+        # A run is the cells that can lie to the left together: a number's, or a single indicator.
+        opens_at, opens = layout.opens_at.take(self.slots), np.ones(len(self.slots), bool)
+        np.not_equal(opens_at[1:], opens_at[:-1], out=opens[1:])
+        opens[starts] = True
+        runs = np.flatnonzero(opens)
+        lengths, first_sums = np.diff(runs, append=len(opens)), self.sums.take(runs)
+        gaps, lefts = first_sums * layout.is_gap[self.slots[runs]], np.empty((2, len(opens)), complex)
+        np.subtract(running, (running.take(runs) - first_sums).repeat(lengths), out=lefts[1])
+        np.subtract(lefts[1], gaps.repeat(lengths), out=lefts[0])
+        return lefts
+
+
 @dataclass
 class Grove:
     """The trees of some classes while they grow.
@@ -75,17 +155,19 @@ class Grove:
         cls, fit: Fit, round_no: int, labels: range, counted: np.ndarray, at_once: int
     ) -> Grove:
         totals, labels = counted[:, : fit.layout.starts[1]].sum(axis=1), np.array(labels, np.int32)
-        grove, histograms = cls(_leaves(fit, labels, totals), []), _with_unlisted(fit, counted, totals)
-        cells = np.flatnonzero(_offered_slots(fit, round_no, labels))
-        grove._split(fit, np.arange(len(labels)), labels[:, None], cells, histograms.take(cells), totals, at_once)
+        offered = np.flatnonzero(_offered_slots(fit, round_no, labels))
+        cells = _Cells.useful(fit, offered, _with_unlisted(fit, counted, totals).take(offered), totals)
+        grove = cls(_leaves(fit, labels, totals), [])
+        grove._split(fit, np.arange(len(labels)), labels[:, None], cells, totals, at_once)
         return grove
 
     def deepen(self, fit: Fit, counted: np.ndarray, at_once: int) -> None:
         paths, useful, parents, children, totals = self.waiting.pop()
-        cells = (set_bits(useful) + [[0], [len(paths) * fit.layout.n_slots]]).ravel()
+        places = (set_bits(useful) + [[0], [len(paths) * fit.layout.n_slots]]).ravel()
+        cells = _Cells.useful(fit, places, np.append(counted, parents - counted), totals)
         paths = np.concatenate([paths, paths])
         paths[len(paths) // 2 :, -1] ^= 1
-        self._split(fit, children, paths, cells, np.append(counted, parents - counted), totals, at_once)
+        self._split(fit, children, paths, cells, totals, at_once)
 
     @property
     def wanted(self) -> tuple[np.ndarray, ...] | None:
@@ -97,28 +179,13 @@ class Grove:
         fit: Fit,
         numbers: np.ndarray,
         paths: np.ndarray,
-        cells: np.ndarray,
-        sums: np.ndarray,
+        cells: _Cells,
         totals: np.ndarray,
         at_once: int,
     ) -> None:
         """Make the splits that gain enough, and stack them ``at_once`` nodes at a time."""
-        layout, lightest = fit.layout, max(fit.min_child_weight * GRID, 1)
-        firsts = np.arange(len(numbers) + 1) * layout.n_slots
-        sizes = np.diff(cells.searchsorted(firsts))
-        slots, hessians = cells - firsts[:-1].repeat(sizes), sums.imag.copy()
-        is_useful = (hessians >= lightest) | (hessians > 0) & (slots < layout.starts[len(layout.cuts)])
-        useful = np.flatnonzero(is_useful & (totals.imag >= 2 * lightest).repeat(sizes))
-        slots, sums, bounds = slots.take(useful), sums.take(useful), useful.searchsorted(np.cumsum([0, *sizes]))
-
-        split, left = np.zeros(len(numbers), np.int32), np.zeros(len(numbers), complex)
-        having = np.flatnonzero(np.diff(bounds))
-        for some in filter(len, np.split(having, np.flatnonzero(np.diff(2 * bounds[having] // CHUNK)) + 1)):
-            own = slice(bounds[some[0]], bounds[some[-1] + 1])
-            starts = bounds[some] - own.start
-            split[some], left[some] = _best_splits(layout, slots[own], sums[own], starts, totals[some], lightest)
+        split, left = cells.best_splits(fit, totals)
         gain = _strength(left) + _strength(totals - left) - _strength(totals)
-
         made = np.flatnonzero(gain > max(fit.gamma, _SMALLEST_GAIN))
         sides = np.column_stack([left, totals - left])[made]
         lefts = len(self.nodes) + 2 * np.arange(len(made))
@@ -127,19 +194,15 @@ class Grove:
         for name, values in (("left", lefts), ("split", split[made]), ("gain", gain[made])):
             self.nodes[name][numbers[made]] = values
 
-        going = np.flatnonzero((sides.imag >= 2 * lightest).any(axis=1))
+        going = np.flatnonzero((sides.imag >= 2 * fit.lightest).any(axis=1))
         for first in range(0, len(going) if paths.shape[1] < fit.max_depth else 0, at_once):
             some = going[first : first + at_once]
             parents = made[some]
             small = fit.right_is_smaller[split[parents]].astype(np.int32)
-            turn, in_order = 2 * split[parents] + small, np.array([small, 1 - small])
+            onward = np.column_stack([paths[parents], 2 * split[parents] + small])
+            in_order = np.array([small, 1 - small])
             family = (lefts[some] + in_order).ravel(), sides[some, in_order].ravel()
-            sizes = np.diff(bounds)[parents]
-            kept = (bounds[parents + 1] - np.cumsum(sizes)).repeat(sizes) + np.arange(sizes.sum())
-            listed = np.zeros(len(parents) * layout.n_slots, bool)
-            listed[firsts[: len(parents)].repeat(sizes) + slots.take(kept)] = True
-            onward = np.column_stack([paths[parents], turn])
-            self.waiting.append((onward, np.packbits(listed), sums.take(kept), *family))
+            self.waiting.append((onward, *cells.of_nodes(parents, fit.layout.n_slots), *family))
 
 
 def _leaves(fit: Fit, labels: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -174,46 +237,6 @@ def _strength(sums: np.ndarray) -> np.ndarray:
     return sums.real * sums.real / (sums.imag + LEAF_PENALTY * GRID) / GRID
 
 
-def _best_splits(
-    layout: Layout, slots: np.ndarray, sums: np.ndarray, starts: np.ndarray, totals: np.ndarray, lightest: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node: the split that lowers the loss most, the first on ties, and its left sum.
-
-    A node's cells begin at its place in ``starts``. The sum is 0 where no split is allowed.
-    """
-    sizes, penalty = np.diff(starts, append=len(slots)), LEAF_PENALTY * GRID
-    running = sums.copy()
-    running[starts[1:]] -= np.add.reduceat(sums, starts)[:-1]
-    np.cumsum(running, out=running)
-
-    # A run is the cells that can lie to the left together: a number's, or a single indicator.
-    opens_at, opens = layout.opens_at.take(slots), np.ones(len(slots), bool)
-    np.not_equal(opens_at[1:], opens_at[:-1], out=opens[1:])
-    opens[starts] = True
-    runs = np.flatnonzero(opens)
-    lengths, first_sums = np.diff(runs, append=len(slots)), sums.take(runs)
-    gaps_left = running - (running.take(runs) - first_sums).repeat(lengths)
-    gaps_right = gaps_left - (first_sums * layout.is_gap.take(slots.take(runs))).repeat(lengths)
-
-    # Within a node, gain rises with (g - h * mean)² / (h * other), which is cheaper to compare.
-    both = totals.imag + 2 * penalty
-    mean, both, merits = (totals.real / both).repeat(sizes), both.repeat(sizes), np.empty((2, len(slots)))
-    for merit, left in zip(merits, (gaps_right, gaps_left)):
-        h = left.imag + penalty
-        other, g = both - h, left.real - h * mean
-        np.divide(g * g, h * other, out=merit)
-        merit *= np.minimum(h, other) >= lightest + penalty
-
-    highest = np.maximum.reduceat(merits, starts, axis=1).max(axis=0)
-    side, cell = np.divmod(np.flatnonzero(merits == np.where(highest > 0, highest, -1).repeat(sizes)), len(slots))
-    tied = layout.ending_in[side, slots[cell]]
-    # Of the splits that tie, the first is assigned last.
-    order, node = np.argsort(-tied), starts.searchsorted(cell, "right") - 1
-    split, left = np.zeros(len(starts), np.int32), np.zeros(len(starts), complex)
-    split[node[order]], left[node[order]] = tied[order], np.where(side, gaps_left[cell], gaps_right[cell])[order]
-    return split, left
-
-
 def joined(groves: Sequence[np.ndarray], n_classes: int) -> np.ndarray:
     """One node table for a round whose classes were dealt to these groves in turn."""
     sizes, labels = np.array([len(nodes) for nodes in groves]), np.arange(n_classes)

@@ -75,6 +75,11 @@ class Fit:
     def n_classes(self) -> int:
         return len(self.class_weights)
 
+    @property
+    def lightest(self) -> float:
+        """The least sum of hessians that a child needs, in units of the grid."""
+        return max(self.min_child_weight * GRID, 1)
+
 
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from margins that have a row per class."""
@@ -151,7 +156,8 @@ class FoldRows:
             drawn = np.flatnonzero(self._drawn(fit, round_no, labels, rows))
             node, rows, labels = node.take(drawn), rows.take(drawn), labels.take(drawn)
         values, is_class = np.empty(len(rows), complex), self.label.take(rows) == labels
-        values.real, values.imag = _gradients(log_p.take(labels * len(self.label) + rows), is_class, self.weight.take(rows))
+        own_log_p = log_p.take(labels * len(self.label) + rows)
+        values.real, values.imag = _gradients(own_log_p, is_class, self.weight.take(rows))
 
         sums, offsets = np.zeros(len(paths) * self.layout.n_slots, complex), node * self.layout.n_slots
         step = CHUNK // (2 * self.layout.n_columns) + 1
