@@ -121,7 +121,7 @@ class _Cells(NamedTuple):
         return split, left
 
     def _left_sums(self, layout: Layout) -> np.ndarray:
-        """What goes left if a split ends in each cell: without the gaps of its column, and with them."""
+        """What goes left if a split ends in each cell: without gaps, and if there are any, with them."""
         starts, running = self.bounds[:-1], self.sums.copy()
         running[starts[1:]] -= np.add.reduceat(self.sums, starts)[:-1]
         np.cumsum(running, out=running)
@@ -132,10 +132,9 @@ class _Cells(NamedTuple):
         opens[starts] = True
         runs = np.flatnonzero(opens)
         lengths, first_sums = np.diff(runs, append=len(opens)), self.sums.take(runs)
-        gaps, lefts = first_sums * layout.is_gap[self.slots[runs]], np.empty((2, len(opens)), complex)
-        np.subtract(running, (running.take(runs) - first_sums).repeat(lengths), out=lefts[1])
-        np.subtract(lefts[1], gaps.repeat(lengths), out=lefts[0])
-        return lefts
+        running -= (running.take(runs) - first_sums).repeat(lengths)
+        gaps = first_sums * layout.is_gap.take(self.slots.take(runs))
+        return np.stack([running - gaps.repeat(lengths), running]) if gaps.any() else running[None]
 
 
 @dataclass
