@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
 
 # The functions that run in tasks travel with their job, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
