@@ -58,9 +58,12 @@ OPENING_WORDS = (
 # ends with its line, before an opening word, or before the next sentence; an initial ends none.
 _SIGN = r"(?i:copyright[ \t:]*+(?:\(c\)|[©<\[{]|\d{4})|©|\(c\)[ \t]*+\d{4})"
 _NEXT_SENTENCE = r"(?<=[^ .][^ .]\.) ++[A-Z][a-z]*+ [a-z]"
-_NOTICE = rf"{_SIGN}[^\n]*?(?=\n|\z|(?i:\b(?:{OPENING_WORDS})\b)|{_NEXT_SENTENCE})"
+_OPENING = rf"(?i:\b(?:{OPENING_WORDS})\b)"
+_NOTICE = rf"{_SIGN}[^\n]*?(?=\n|\z|{_OPENING}|{_NEXT_SENTENCE})"
 _GAP = r"[^\p{L}\p{N}]++"
-_RESERVATION = rf"(?i:(?:{_GAP})?all{_GAP}rights{_GAP}reserved)"
+# A second line of holders belongs to the notice if the reservation follows it.
+_SECOND_LINE = rf"\n(?:(?!{_OPENING})[^\n]){{1,{LONGEST_HOLDER}}}?"
+_RESERVATION = rf"(?i:(?:{_SECOND_LINE})??(?:{_GAP})?all{_GAP}rights{_GAP}reserved)"
 _LIST_MARK = r"(?dm)(?:^[^\p{L}\p{N}\n(]*+|[.:;][ \t]++)\(?(?:\d{1,2}[.)]|[a-z]\))(?=\s)"
 
 

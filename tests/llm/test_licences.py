@@ -86,6 +86,8 @@ def test_a_copyright_notice_takes_nothing_else_with_it(spark):
         ),
         f"Copyright (c) 2020 J. R. Foo, Inc. and affiliates. {on_one_line}": ("MIT", ["MIT"], "permissive"),
         f"MIT License Copyright (c) 2020 Foo {on_one_line}": ("MIT", ["MIT"], "permissive"),
+        f"Copyright 2020 Foo,\n Bar and Baz. All rights\n reserved.{MIT}": ("MIT", ["MIT"], "permissive"),
+        "© 2020 Foo\nReleased under MIT. Enjoy.\n© Bar\nAll rights reserved.": (None, ["MIT"], "permissive"),
         "(C) 2020 Foo, all rights reserved. Released under MIT": ("MIT", ["MIT"], "permissive"),
         "Copyright 2020 Foo. We hope that not all rights reserved matter.": (None, [], "unknown"),
     }
