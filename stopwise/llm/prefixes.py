@@ -98,10 +98,13 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
         yield from _as_rows(totals)
 
     summed = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add_up, schema)
-    counts = np.zeros(1 << RARITY_BITS, np.float32).reshape(-1, _COUNTERS_PER_ROW)
-    for parts, found in map(_from_rows, summed.toArrow().to_batches()):
-        counts[parts] = found
-    return np.minimum(8 * np.log2(1 + counts - counts.min()), 255).astype(np.uint8).ravel()
+    # Row by row, so that no further copy of all the counters is made.
+    rows = [row for batch in summed.toArrow().to_batches() for row in zip(*_from_rows(batch))]
+    levels = np.zeros(1 << RARITY_BITS, np.uint8).reshape(-1, _COUNTERS_PER_ROW)
+    lowest = min(counts.min() for _, counts in rows) if len(rows) == len(levels) else 0
+    for part, counts in rows:
+        levels[part] = np.minimum(8 * np.log2(1 + counts - lowest), 255)
+    return levels.ravel()
 
 
 def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
