@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stopwise.llm import ragged
+from stopwise.llm import ragged, vector_sums
 from stopwise.llm.words import Words
 from stopwise.session import cached
 
@@ -25,6 +25,7 @@ SUFFIX_BYTES = (4,)
 N_WEIGHTS = (1 << FEATURE_BITS) + 2
 BIAS, TRANSITION = -2, -1
 
+_N_SUMS = 1 + 2 * N_WEIGHTS
 _MAX_TASKS = 16
 _LANE_WORDS = 64
 _WORDS_AT_ONCE = 1 << 17
@@ -120,7 +121,7 @@ def derivatives(words: Words, tags: np.ndarray, weights: np.ndarray) -> np.ndarr
 def fit(tagged: DataFrame, penalty: float = 0.3, max_passes: int = 20) -> np.ndarray:
     """Learn weights from rows of ``tokens`` and boolean ``tags`` of equal length.
 
-    Each pass adds up the derivatives of all rows in at most 16 tasks, which return one vector each.
+    Each pass adds up the derivatives of all rows in at most 16 tasks, and collects only their total.
     Rows with a null list or lists of unequal length teach nothing, and a null tag is outside.
     """
     context = tagged.sparkSession.sparkContext
@@ -132,23 +133,22 @@ def fit(tagged: DataFrame, penalty: float = 0.3, max_passes: int = 20) -> np.nda
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
             shared = context.broadcast(weights)
-            found = rows.mapInArrow(lambda b: _add_up(b, shared.value), "sums binary").toArrow()
+            sums = vector_sums.total(rows, lambda own: _add_up(own, shared.value), _N_SUMS, np.float64)
             shared.destroy()
-            sums = sum(np.frombuffer(row.as_buffer()) for row in found["sums"])
             gradient, curvature = sums[1:].reshape(2, -1)
             return sums[0], gradient, curvature
 
         return minimise(objective, centre, penalty, max_passes)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(1 + 2 * N_WEIGHTS)
+def _add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+    sums = np.zeros(_N_SUMS)
     for batch in batches:
         lengths = np.diff(ragged.from_lists(batch["tags"])[0])
         for part in ragged.bounded_slices(lengths, _WORDS_AT_ONCE):
             tags = batch["tags"][part].flatten().fill_null(False).to_numpy(zero_copy_only=False)
             sums += derivatives(Words.from_lists(batch["tokens"][part]), tags, weights)
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    return sums
 
 
 def minimise(derive: Callable, centre: np.ndarray, penalty: float, max_passes: int) -> np.ndarray:

@@ -16,12 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stopwise.llm import ragged, words
+from stopwise.llm import ragged, vector_sums, words
 
 # Shingles are counted in 2 ** RARITY_BITS hashed counters, and one byte of each is broadcast.
 RARITY_BITS = 22
 MAX_BITMAP_WORDS = 32
-_COUNTERS_PER_ROW = 1 << 13
 _OF_SETS = "size int, fingerprint struct<a: long, b: long>, prefix array<long>"
 _OF_LINES = "line_no int, bitmap binary"
 
@@ -82,39 +81,18 @@ def _counter_of(tokens: np.ndarray) -> np.ndarray:
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
     """For each counter, one byte that grows with the logarithm of its count over all texts."""
-    schema = "part long, counts binary"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(1 << RARITY_BITS, np.float32)
         for chunk in words.text_chunks(batch["text"] for batch in batches):
             np.add.at(counts, _counter_of(words.shingles(chunk, width)[1]), np.float32(1))
-        yield from _as_rows(dict(enumerate(counts.reshape(-1, _COUNTERS_PER_ROW))))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(*_from_rows(batch), strict=True):
-                totals[part] = totals.get(part, 0) + counts
-        yield from _as_rows(totals)
-
-    summed = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add_up, schema)
-    # Row by row, so that no further copy of all the counters is made.
-    rows = [row for batch in summed.toArrow().to_batches() for row in zip(*_from_rows(batch))]
-    levels = np.zeros(1 << RARITY_BITS, np.uint8).reshape(-1, _COUNTERS_PER_ROW)
-    lowest = min(counts.min() for _, counts in rows) if len(rows) == len(levels) else 0
-    for part, counts in rows:
-        levels[part] = np.minimum(8 * np.log2(1 + counts - lowest), 255)
-    return levels.ravel()
-
-
-def _as_rows(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if filled := {part: counts.tobytes() for part, counts in parts.items() if counts.any()}:
-        yield pa.record_batch({"part": list(filled), "counts": list(filled.values())})
+        return counts
 
+    def as_levels(counts: np.ndarray) -> np.ndarray:
+        # In a large corpus every counter holds many rare shingles, which the least of them reveals.
+        return np.minimum(8 * np.log2(1 + (counts - counts.min())), 255).astype(np.uint8)
 
-def _from_rows(batch: pa.RecordBatch) -> tuple[list[int], np.ndarray]:
-    counts = ragged.from_binary(batch["counts"])[1].view(np.float32)
-    return batch["part"].to_pylist(), counts.reshape(-1, _COUNTERS_PER_ROW)
+    return vector_sums.total(texts, count, 1 << RARITY_BITS, np.float32, as_levels)
 
 
 def _ordered_sets(texts: pa.Array, width: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
