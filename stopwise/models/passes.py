@@ -62,6 +62,18 @@ def one_by_one(rdd: RDD) -> RDD:
     return rdd._reserialize(CPickleSerializer())
 
 
+def to_owners(sums: RDD, n_owners: int) -> RDD:
+    """Shuffle pairs of a whole-number key and a sum, so that all sums of a key meet in one task.
+
+    The sums are pickled already. Spark would wrap those bytes with Kryo, and set Kryo up anew in
+    every task for every owner, which takes longer than sending them. Java's serializer needs no setup.
+    """
+    owned = sums.partitionBy(n_owners, int)
+    plain = sums.context._jsc.env().closureSerializer()
+    owned._jrdd.rdd().dependencies().head().rdd().setSerializer(plain)
+    return owned
+
+
 def lanes_to_fill(rows: RDD) -> int:
     """How many lanes give every core a task."""
     return math.ceil(rows.context.defaultParallelism / rows.getNumPartitions())
@@ -144,7 +156,7 @@ class Passes:
         system, path = workspace.file_system(folder)
         system.create_dir(path)
         counted = pairs.mapPartitionsWithIndex(lambda i, own: tasks.value.count(folder, i, own))
-        sums = counted.partitionBy(n_reducers, int)
+        sums = to_owners(counted, n_reducers)
         answers = sums.mapPartitions(lambda records: tasks.value.choose(folder, records))
         # This hands the plan to the JVM now, and not when the pass is due.
         answers.id()
