@@ -162,9 +162,11 @@ class FoldRows:
         sums, offsets = np.zeros(len(paths) * self.layout.n_slots, complex), node * self.layout.n_slots
         step = CHUNK // (2 * self.layout.n_columns) + 1
         for part in (slice(i, i + step) for i in range(0, len(rows), step)):
-            cells = self.slots.take(rows[part], axis=0).astype(np.intp)
-            cells += offsets[part, None]
-            np.add.at(sums, cells.ravel(), values[part].repeat(cells.shape[1]))
+            cells, starts = self.slots.take(rows[part], axis=0).astype(np.intp), offsets[part]
+            # Most parts lie within one large node, where the slots are the cells.
+            if starts[0] < starts[-1]:
+                cells += starts[:, None] - starts[0]
+            np.add.at(sums[starts[0] :], cells.ravel(), values[part].repeat(cells.shape[1]))
         return sums.reshape(len(paths), -1)
 
     def _members(self, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
