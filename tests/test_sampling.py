@@ -90,3 +90,17 @@ def test_the_jobs_cover_every_labelled_stop(spark, small_dir, tiny_dir):
     assert sample.distinct().count() == 1000 and sample.exceptAll(stops[sample.columns]).isEmpty()
     n_labelled = splitting.random_folds(spark, tiny_dir).count()
     assert splitting.sample_stops(spark, tiny_dir).count() == n_labelled
+
+
+def test_a_split_leaves_rows_where_they_lie_and_equals_a_ranking_of_them(spark):
+    rows = spark.range(0, 500, 1, 3).selectExpr("nullif(id, 7) AS id", "string(id % 3) AS y")
+    placed = sampling.random_positions(rows, "id", "split", ["y"])
+    split = sampling.stratified_split(rows, "y", "id")
+    assert_rows(split, placed.select("id", "y", sampling.split_side()).collect())
+    assert [row.id for row in split.collect()] == [row.id for row in rows.collect()]
+
+
+def test_a_split_has_exact_sizes_even_if_a_key_repeats(spark):
+    rows = table(spark, "id string, y string", *[("same", "a")] * 10)
+    sides = Counter(row.split for row in sampling.stratified_split(rows, "y", "id").collect())
+    assert sides == {"train": 8, "test": 2}
