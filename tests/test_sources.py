@@ -113,3 +113,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_rows_of_one_task_are_exported_in_files_of_bounded_size(spark, tmp_path):
+    rows = spark.range(0, 25, 1, 1).selectExpr("id", "'two\\nlines' AS note")
+    csv.write_csv(rows, f"{tmp_path}/out", fields_per_file=20)
+    back = csv.read_export(spark, f"{tmp_path}/out")
+    assert len(back.inputFiles()) == 3
+    assert_rows(back, rows.collect())
