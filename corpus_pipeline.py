@@ -5,6 +5,9 @@ of the input tables. All but the last return the columns they were given.
 Null and empty texts pass through every stage and end without tokens. A row without an id is never
 dropped as a near copy, repeats of a whole row share one fate, and an empty table stays empty. A very
 long text is worked on whole, and further columns pass unchanged, whatever their names.
+
+A stage that still has Python work to do when its result is read lowers the size of the session's
+Arrow batches, which bounds the executors' memory. ``run`` puts that setting back when it ends.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import bpe, decontamination, line_dedup, ngram_join, queries, toxicity
+from stopwise.llm import bpe, decontamination, line_dedup, memory, ngram_join, queries, toxicity
 from stopwise.sources import workspace
 from stopwise.sources.tables import read_table
 
@@ -27,6 +30,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's labelled documents, and drop those that score 0.5 or more."""
+    memory.limit_batches(spark)
     scored = toxicity.score(_boxed(docs), queries.fit_toxicity(spark, sf_dir))
     return scored.where("predicted = 0").select("row.*")
 
@@ -50,6 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is text of the benchmark."""
+    memory.limit_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = decontamination.find_contamination(_boxed(docs), benchmark)
     return found.where("NOT contaminated").select("row.*")
@@ -57,6 +62,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: its token ``ids``, their number, and whether they decode to its text."""
+    memory.limit_batches(spark)
     return bpe.encode(docs, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -81,7 +87,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with ExitStack() as in_use:
+    with memory.small_batches(spark), ExitStack() as in_use:
         for name, stage in filters:
             with in_use.pop_all():
                 folder = in_use.enter_context(workspace.scratch_folder(spark, "corpus"))

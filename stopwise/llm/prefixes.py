@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stopwise.llm import ragged, vector_sums, words
+from stopwise.llm import memory, ragged, vector_sums, words
 
 # Shingles are counted in 2 ** RARITY_BITS hashed counters, and one byte of each is broadcast.
 RARITY_BITS = 22
@@ -70,6 +70,7 @@ def describe_sets(rows: DataFrame, width: int, threshold: Fraction, by_line: boo
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (describe(batch[part]) for part in words.text_slices(batch["text"]))
+        memory.release()
 
     added = StructType.fromDDL(f"{_OF_SETS}, {_OF_LINES}" if by_line else _OF_SETS)
     return rows.mapInArrow(task, StructType(passed.fields + added.fields))

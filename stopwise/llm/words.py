@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stopwise.llm import ragged
+from stopwise.llm import memory, ragged
 
 CHUNK_BYTES = 1 << 20
 SPANS = "array<struct<start: int, end: int>>"
@@ -33,6 +33,7 @@ def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterat
     for texts in batches:
         for part in text_slices(texts, limit):
             yield texts[part]
+    memory.release()
 
 
 @dataclass(frozen=True)
